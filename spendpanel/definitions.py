@@ -10,6 +10,11 @@ from pathlib import Path
 _FILES = {path.stem: path for path in Path(__file__).parent.rglob("*.sql")}
 
 
+def has_definition(name: str) -> bool:
+    """Whether the job of that name has a SQL definition."""
+    return name in _FILES
+
+
 def definition(name: str) -> str:
     """One self-contained query for the named definition."""
     return self_contained(_FILES[name].read_text(encoding="utf-8"))

@@ -16,6 +16,7 @@ FINE_DECIMAL = "decimal(30,15)"
 
 _DIGITS = r"(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)"
 _EXPONENT = r"(?:[eE][+-]?[0-9]++)?"
+_FOREIGN_TO_AMOUNTS = "[^0-9,. -]"
 
 
 def _cast_if(text: Column, pattern: str, data_type: DataType | str = "double") -> Column:
@@ -23,9 +24,19 @@ def _cast_if(text: Column, pattern: str, data_type: DataType | str = "double") -
     return F.when(text.rlike(rf"\A(?:{pattern})\z"), text.try_cast(data_type))
 
 
+def _replace(text: Column | str, replacements: dict[str, str]) -> Column:
+    """Replace literal characters in turn, which is much faster than ``translate`` or a pattern."""
+    for old, new in replacements.items():
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
+
+
 def _comma_as_decimal_mark(text: Column | str) -> Column:
-    """Delete grouping dots and turn commas into points."""
-    return F.translate(text, ",.", ".")
+    return _replace(text, {".": "", ",": "."})
+
+
+def _if_plausible(number: Column) -> Column:
+    return F.when((number > -LARGEST_MAGNITUDE) & (number < LARGEST_MAGNITUDE), number)
 
 
 def ledger_amount(text: Column | str) -> Column:
@@ -35,12 +46,15 @@ def ledger_amount(text: Column | str) -> Column:
     group thousands. Two consequences are deliberate, and ``ledger_amount_audit`` counts both:
     ``1 234,56`` is unreadable, and brackets or a typographic minus lose their sign.
     """
-    spaced = F.regexp_replace(text, r"(?U)[\s\u200b&&[^ ]]", " ")
-    kept = F.trim(F.regexp_replace(spaced, "[^0-9,. -]+", ""))
+    usual = _replace(text, {"\xa0": " "})
+    spaced = F.regexp_replace(usual, r"(?U)[\s\x{200B}]", " ")
+    stripped = F.regexp_replace(spaced, _FOREIGN_TO_AMOUNTS, "")
+    # Few lines hold anything foreign, and the test is cheaper than the two replacements.
+    kept = F.trim(F.when(usual.rlike(_FOREIGN_TO_AMOUNTS), stripped).otherwise(usual))
     plain = (
         F.when(kept.rlike(",[0-9]{1,2}$"), _comma_as_decimal_mark(kept))
-        .when(kept.rlike(r"\.[0-9]{1,2}$"), F.translate(kept, ",", ""))
-        .otherwise(F.translate(kept, " ,.", ""))
+        .when(kept.rlike(r"\.[0-9]{1,2}$"), _replace(kept, {",": ""}))
+        .otherwise(_replace(kept, {" ": "", ",": "", ".": ""}))
     )
     return plain.try_cast(MONEY)
 
@@ -48,8 +62,7 @@ def ledger_amount(text: Column | str) -> Column:
 def european_number(text: Column | str) -> Column:
     """Read a statistics cell whose thousands are grouped by dots or any white space."""
     plain = _comma_as_decimal_mark(F.regexp_replace(text, r"(?U)\s+", ""))
-    number = _cast_if(plain, f"[+-]?{_DIGITS}{_EXPONENT}")
-    return F.when(F.abs(number) < LARGEST_MAGNITUDE, number)
+    return _if_plausible(_cast_if(plain, f"[+-]?{_DIGITS}{_EXPONENT}"))
 
 
 def accounting_number(text: Column, data_type: str = "double") -> Column:
@@ -57,11 +70,10 @@ def accounting_number(text: Column, data_type: str = "double") -> Column:
 
     Units such as ``%`` are ignored. Brackets count only as the very first and last character.
     """
-    plain = F.regexp_replace(F.translate(text, "\u2212,.", "-."), "[^0-9.-]+", "")
-    number = _cast_if(plain, f"-?{_DIGITS}", data_type)
-    size = F.abs(number)
-    bracketed = text.startswith("(") & text.endswith(")")
-    return F.when(size < LARGEST_MAGNITUDE, F.when(bracketed, -size).otherwise(number))
+    marked = _comma_as_decimal_mark(_replace(text, {"\N{MINUS SIGN}": "-"}))
+    plain = F.regexp_replace(marked, "[^0-9.-]", "")
+    number = _if_plausible(_cast_if(plain, f"-?{_DIGITS}", data_type))
+    return F.when(text.like("(%)"), -F.abs(number)).otherwise(number)
 
 
 def decimal_comma_number(text: Column | str) -> Column:

@@ -1,4 +1,6 @@
-"""Trimming, and the keys on which differently spelled municipality names meet."""
+"""Trimming, the keys on which differently spelled names meet, and fingerprints of rows."""
+
+from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -38,3 +40,12 @@ def mun_key(name: Column | str) -> Column:
 def without_brackets(label: Column | str) -> Column:
     """Drop all from the first ``(`` to the last ``)``, with the white space before it, and trim."""
     return trim_white_space(F.regexp_replace(label, r"(?Us)\s*+\(.*\)", ""))
+
+
+def fingerprint(columns: Iterable[str]) -> Column:
+    """SHA-256 of the columns, so that equal rows can be found by shuffling 32 bytes of each.
+
+    The values are hashed as a JSON array, in which nulls and boundaries are unambiguous.
+    """
+    content = F.expr(f"array({', '.join(f'string(`{name}`)' for name in columns)})")
+    return F.unhex(F.sha2(F.to_json(content), 256))

@@ -35,9 +35,10 @@ def fit_per_group(rows: DataFrame, groups: Sequence[str], model: PanelModel) ->
     fits = solve_each_row(sums, len(model.regressors)).withColumn(
         "df_residual", F.expr("n_rows - n_entities - n_kept")
     )
+    # A filter on df_residual alone would be pushed below the solution and repeat all of it inline.
     return (
         _one_row_per_term(fits, model)
-        .where("estimate IS NOT NULL AND df_residual >= 1")
+        .where("IF(df_residual >= 1, estimate, NULL) IS NOT NULL")
         .selectExpr(
             *groups,
             "term",

@@ -74,7 +74,10 @@ class _Incidence:
 
     def _times(self, vector: DataFrame, source: str, target: str) -> DataFrame:
         vector = vector.toDF(source, "value")
-        joined = self._entries.join(F.broadcast(vector) if self._broadcast else vector, source)
+        if self._broadcast:
+            joined = self._entries.join(F.broadcast(vector), source)
+        else:
+            joined = join_on(self._entries, vector, [source])
         return joined.selectExpr(f"{target} AS id", "weight * value AS value")
 
 

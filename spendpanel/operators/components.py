@@ -13,7 +13,7 @@ def with_component(nodes: DataFrame, node: str, links: DataFrame, name: str) ->
     ``links`` has two columns of nodes. Direction, repeats, loops and links to null do not matter.
     """
     smallest = _stars(links).toDF(node, name)
-    return nodes.join(smallest, node, "left").withColumn(name, F.coalesce(name, node))
+    return join_on(nodes, smallest, [node], "left").withColumn(name, F.coalesce(name, node))
 
 
 def _stars(links: DataFrame) -> DataFrame:

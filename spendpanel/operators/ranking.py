@@ -14,13 +14,13 @@ def keep_first(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
 
     As an aggregate, this drops repeats before the shuffle, however often a key recurs.
     """
-    others = rows.drop(*keys).columns
+    others = [name for name in rows.columns if name not in keys]
     return rows.groupBy(*keys).agg(*(F.min_by(name, order).alias(name) for name in others))
 
 
 def keep_last(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Like ``keep_first``, for the row with the highest ``order``."""
-    others = rows.drop(*keys).columns
+    others = [name for name in rows.columns if name not in keys]
     return rows.groupBy(*keys).agg(*(F.max_by(name, order).alias(name) for name in others))
 
 

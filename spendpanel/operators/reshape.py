@@ -1,7 +1,7 @@
 """Changing a table's shape: wide statistical tables to long ones, and rows to subtotals."""
 
 import re
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,21 +20,32 @@ def year_columns(names: Sequence[str]) -> dict[int, str]:
     return dict(sorted(found.items()))
 
 
-def unpivot_years(
-    wide: DataFrame, ids: Sequence[str], value: str, time: str = "fiscal_year"
+def unpivot_years(wide: DataFrame, ids: Sequence[str], value: str) -> DataFrame:
+    """One row per row and year column, with its ``fiscal_year``. Missing cells keep their row."""
+    cells = [F.expr(f"`{name}` AS `{year}`") for year, name in _required_years(wide).items()]
+    long = wide.unpivot(list(ids), cells, "fiscal_year", value)
+    return long.withColumn("fiscal_year", F.col("fiscal_year").cast("int"))
+
+
+def combine_years(
+    wide: DataFrame, key: str, aggregate: Callable[[str], Column], value: str
 ) -> DataFrame:
-    """One row per row and year column, missing cells included.
+    """One row per key and ``fiscal_year``, with the ``aggregate`` of that year's cells.
 
-    Unlike ``DataFrame.unpivot``, a generator keeps the partitioning of its input, so a later
-    window over ``ids`` needs no shuffle of its own.
+    Rows are combined while still wide, so one row per key is shuffled instead of one per cell.
+    Unlike ``unpivot``, a generator keeps that partitioning for a later window over the key.
     """
+    years = _required_years(wide)
+    combined = wide.groupBy(key).agg(*(aggregate(f"`{name}`") for name in years.values()))
+    cells = ", ".join(f"struct({year} AS fiscal_year, `{year}` AS `{value}`)" for year in years)
+    return combined.toDF(key, *map(str, years)).selectExpr(key, f"inline(array({cells}))")
+
+
+def _required_years(wide: DataFrame) -> dict[int, str]:
     years = year_columns(wide.columns)
     if not years:
         raise ValueError(f"no year columns among {wide.columns}")
-    cells = ", ".join(
-        f"struct({year} AS `{time}`, `{name}` AS `{value}`)" for year, name in years.items()
-    )
-    return wide.select(*ids, F.expr(f"inline(array({cells}))"))
+    return years
 
 
 def split_coded_labels(

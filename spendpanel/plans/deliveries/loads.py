@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from spendpanel.functions.numbers import decimal_comma_number, whole_number
 from spendpanel.functions.text import trim_padding
+from spendpanel.operators.joins import join_on
 from spendpanel.runtime import run_together
 from spendpanel.sources.delivered import (
     checked_lines,
@@ -125,7 +126,7 @@ def store_delivery(store: Store, kind: str, rows: DataFrame, lines: DataFrame) -
 
 def _add_new_files(table: StoredTable, rows: DataFrame) -> StoredTable:
     if table.exists():
-        rows = rows.join(table.read().select("file_id").distinct(), "file_id", "left_anti")
+        rows = join_on(rows, table.read().select("file_id").distinct(), ["file_id"], "left_anti")
     return table.append(rows)
 
 

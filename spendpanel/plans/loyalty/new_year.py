@@ -7,6 +7,7 @@ from spendpanel.operators.reshape import year_columns
 from spendpanel.plans.loyalty.panel import (
     MIN_VALID_YEARS,
     build_panel,
+    panel_from_report,
     population_spine,
     select_sample,
 )
@@ -18,9 +19,8 @@ def store_panel_and_sample(
     store: Store, reported: DataFrame, population: DataFrame, min_valid_years: int = MIN_VALID_YEARS
 ) -> None:
     """Build and store the panel and the sample that ``add_year`` later extends."""
-    panel = build_panel(resolve_shares(reported), population_spine(population))
-    stored = store["loyalty_panel"].replace(panel).read()
-    store["analysis_sample"].replace(select_sample(stored, min_valid_years))
+    panel = store["loyalty_panel"].replace(panel_from_report(reported, population)).read()
+    store["analysis_sample"].replace(select_sample(panel, min_valid_years))
 
 
 def add_year(

@@ -5,18 +5,13 @@ from pyspark.sql import functions as F
 
 from spendpanel.functions.arithmetic import per_positive
 from spendpanel.functions.text import panel_key
-from spendpanel.operators.reshape import unpivot_years, year_columns
+from spendpanel.operators.reshape import combine_years
 from spendpanel.operators.series import history
-from spendpanel.plans.loyalty.reported import (
-    PANEL_KEY,
-    read_resolved_shares,
-    resolve_shares,
-    yearly_turnover,
-)
+from spendpanel.plans.loyalty.reported import PANEL_KEY, resolve_shares, yearly_turnover
 from spendpanel.plans.market.ledger import read_staffing_sales
 from spendpanel.plans.market.shares import MARKET_SHARE_SCHEMA, market_shares
 from spendpanel.sources.store import Store
-from spendpanel.sources.tables import POPULATION
+from spendpanel.sources.tables import POPULATION, REPORTED_SHARES
 
 MIN_VALID_YEARS = 2
 
@@ -24,13 +19,10 @@ MIN_VALID_YEARS = 2
 def population_spine(population: DataFrame) -> DataFrame:
     """Every municipality with every year and its inhabitants, from the wide population table.
 
-    Names that clean to the same municipality are merged before the years are unpivoted.
+    Where several names clean to the same municipality, the largest figure counts.
     """
-    cells = year_columns(population.columns).values()
-    merged = population.groupBy(panel_key("municipality").alias("municipality")).agg(
-        *(F.max(f"`{cell}`").alias(cell) for cell in cells)
-    )
-    return unpivot_years(merged, ["municipality"], "inhabitants")
+    cleaned = population.withColumn("municipality", panel_key("municipality"))
+    return combine_years(cleaned, "municipality", F.max, "inhabitants")
 
 
 def build_panel(resolved: DataFrame, spine: DataFrame) -> DataFrame:
@@ -61,6 +53,11 @@ def build_panel(resolved: DataFrame, spine: DataFrame) -> DataFrame:
     )
 
 
+def panel_from_report(reported: DataFrame, population: DataFrame) -> DataFrame:
+    """The loyalty panel of raw share lines and a wide population table."""
+    return build_panel(resolve_shares(reported), population_spine(population))
+
+
 def with_valid_years(panel: DataFrame) -> DataFrame:
     """Add ``valid_years``, the municipality's number of years with a valid loyalty."""
     count = F.count("loyalty_adj").over(Window.partitionBy("municipality"))
@@ -75,7 +72,8 @@ def select_sample(panel: DataFrame, min_valid_years: int = MIN_VALID_YEARS) -> D
 
 def read_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loyalty panel of the share report and population table in ``data_dir``."""
-    return build_panel(read_resolved_shares(spark, data_dir), population_long(spark, data_dir))
+    population = POPULATION.read(spark, data_dir)
+    return panel_from_report(REPORTED_SHARES.read(spark, data_dir), population)
 
 
 def population_long(spark: SparkSession, data_dir: str) -> DataFrame:

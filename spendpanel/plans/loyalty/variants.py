@@ -1,4 +1,4 @@
-"""Loyalty measured in other ways: to corporate groups, per service area and over longer spans."""
+"""Loyalty measured in other ways: to groups and firms, per service area, and over longer spans."""
 
 from itertools import combinations
 
@@ -12,11 +12,13 @@ from spendpanel.operators.shares import loyalty_from, retained_share, total_vari
 from spendpanel.plans.loyalty.reported import read_resolved_shares
 from spendpanel.plans.market.ledger import (
     RELATION,
+    market_lines,
     money_as_double,
     read_staffing_lines,
     revenue_by,
 )
-from spendpanel.sources.tables import POPULATION
+from spendpanel.plans.names.lineage import firms
+from spendpanel.sources.tables import INVOICE_LEDGER, POPULATION
 
 
 def loyalty_to_groups(lines: DataFrame) -> DataFrame:
@@ -35,6 +37,13 @@ def loyalty_per_function_area(lines: DataFrame) -> DataFrame:
     return money_as_double(kept.withColumnRenamed("n_members", "n_suppliers"))
 
 
+def loyalty_to_firms(lines: DataFrame, identities: DataFrame) -> DataFrame:
+    """Loyalty with all names of one firm, as ``identities`` gives them, taken as one supplier."""
+    named = join_on(lines, identities.select("supplier", "firm"), ["supplier"], "left")
+    kept = retained_share(_positive_revenue(named, "firm"), ["municipality"], ["firm"], "revenue")
+    return kept.drop("revenue").withColumnRenamed("n_members", "n_firms")
+
+
 def _positive_revenue(lines: DataFrame, *keys: Column | str) -> DataFrame:
     placed = lines.where("municipality IS NOT NULL AND fiscal_year IS NOT NULL")
     buyer = panel_key("municipality").alias("municipality")
@@ -87,6 +96,12 @@ def corporate_group_loyalty(spark: SparkSession, data_dir: str) -> DataFrame:
     return loyalty_to_groups(read_staffing_lines(spark, data_dir))
 
 
+def firm_loyalty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure loyalty so that a supplier's change of name does not count as switching."""
+    ledger = INVOICE_LEDGER.read(spark, data_dir)
+    return loyalty_to_firms(market_lines(ledger), firms(ledger))
+
+
 def function_area_loyalty(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure supplier loyalty separately for each service area within a municipality."""
     return loyalty_per_function_area(read_staffing_lines(spark, data_dir))

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendpanel.functions.arithmetic import sum_or_zero
+from spendpanel.functions.text import fingerprint
 from spendpanel.plans.market.ledger import in_market, money_as_double, with_amount
 from spendpanel.sources.tables import INVOICE_LEDGER, LEDGER_SOURCE_COLUMNS
 
@@ -12,12 +13,17 @@ def audit_amounts(ledger: DataFrame) -> DataFrame:
     """Count and sum the doubtful lines per municipality and year.
 
     Equal lines are first folded into one with a count. All but one of them are re-sent, so no
-    ordering within a group of copies is needed, and each distinct amount is read only once.
+    ordering within a group of copies is needed.
     """
-    distinct = with_amount(ledger.groupBy(*LEDGER_SOURCE_COLUMNS).agg(F.count("*").alias("copies")))
+    content = fingerprint(LEDGER_SOURCE_COLUMNS)
+    distinct = (
+        with_amount(ledger)
+        .groupBy(content, "municipality", "fiscal_year", "revenue", "amount")
+        .agg(F.count("*").alias("copies"))
+    )
     copies, amount, text = F.col("copies"), F.col("amount"), F.col("revenue")
     has_digit = F.coalesce(text.rlike("[0-9]"), F.lit(False))
-    sign_lost = (amount > 0) & (text.contains("\u2212") | text.contains("("))
+    sign_lost = (amount > 0) & (text.contains("\N{MINUS SIGN}") | text.contains("("))
 
     def lines_where(condition: Column) -> Column:
         return sum_or_zero(F.when(condition, copies))

@@ -65,6 +65,22 @@ def tenure_spells(purchases: DataFrame) -> DataFrame:
     return spells.drop("run").withColumn("ongoing", F.col("last_year") == _latest_year(purchases))
 
 
+def retention_by_cohort(purchases: DataFrame) -> DataFrame:
+    """Of the spells that began in a year, how many were still unbroken in each later year.
+
+    A cohort has rows for as long as any of its spells lasts. The earliest cohort also holds the
+    relations that began before the ledger does.
+    """
+    lengths = tenure_spells(purchases).groupBy("first_year", "last_year").count()
+    lasting = (
+        lengths.withColumn("fiscal_year", F.explode(F.sequence("first_year", "last_year")))
+        .groupBy("first_year", "fiscal_year")
+        .agg(F.sum("count").alias("n_lasting"))
+    )
+    started = F.first("n_lasting").over(history("first_year"))
+    return lasting.withColumn("retention", F.col("n_lasting") / started)
+
+
 def _latest_year(purchases: DataFrame) -> Column:
     return purchases.select(F.max("fiscal_year")).scalar()
 
@@ -82,3 +98,8 @@ def supplier_wins_losses(spark: SparkSession, data_dir: str) -> DataFrame:
 def supplier_tenure_spells(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find each unbroken run of years in which a municipality bought staffing from a supplier."""
     return tenure_spells(read_purchases(spark, data_dir))
+
+
+def supplier_retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how quickly staffing relations end, by the year in which they began."""
+    return retention_by_cohort(read_purchases(spark, data_dir))

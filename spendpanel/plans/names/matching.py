@@ -1,6 +1,6 @@
 """How well the sources' municipality names match, and what to do about those that don't."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -56,12 +56,19 @@ def suggest_matches(names: DataFrame, other_names: DataFrame) -> DataFrame:
     )
 
 
-def _read_names(spark: SparkSession, data_dir: str, table: tables.InputTable) -> DataFrame:
-    """The municipality names of an input table, as one column."""
-    rows = table.read(spark, data_dir)
-    if table in (tables.HEALTH_COSTS, tables.OPERATING_RESULTS):
-        return split_coded_labels(rows, "municipality").select("mun_name")
-    return rows.select("kommunenavn" if "kommunenavn" in table.columns else "municipality")
+def _read_names(
+    spark: SparkSession, data_dir: str, sources: Collection[tables.InputTable]
+) -> list[DataFrame]:
+    """The municipality names of each input table, as one column."""
+    names = []
+    for table, rows in zip(sources, tables.read_all(spark, data_dir, sources), strict=True):
+        if table in (tables.HEALTH_COSTS, tables.OPERATING_RESULTS):
+            names.append(split_coded_labels(rows, "municipality").select("mun_name"))
+        elif table in (tables.ELECTION_2015, tables.ELECTION_2019):
+            names.append(rows.select("kommunenavn"))
+        else:
+            names.append(rows.select("municipality"))
+    return names
 
 
 def municipality_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -73,7 +80,7 @@ def municipality_keys(spark: SparkSession, data_dir: str) -> DataFrame:
         tables.ELECTION_2015,
         tables.ELECTION_2019,
     )
-    return spelling_keys(_read_names(spark, data_dir, table) for table in sources)
+    return spelling_keys(_read_names(spark, data_dir, sources))
 
 
 def name_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -86,12 +93,9 @@ def name_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         "in_election_2015": tables.ELECTION_2015,
         "in_election_2019": tables.ELECTION_2019,
     }
-    return coverage({flag: _read_names(spark, data_dir, table) for flag, table in sources.items()})
+    return coverage(dict(zip(sources, _read_names(spark, data_dir, sources.values()), strict=True)))
 
 
 def name_match_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Suggest the nearest cost-table name for each panel municipality without an exact match."""
-    return suggest_matches(
-        _read_names(spark, data_dir, tables.POPULATION),
-        _read_names(spark, data_dir, tables.HEALTH_COSTS),
-    )
+    return suggest_matches(*_read_names(spark, data_dir, [tables.POPULATION, tables.HEALTH_COSTS]))

@@ -5,12 +5,16 @@ seats that its predecessors reported under their own names. Here every source is
 to the areas that the ledger's lineage gives, and the study's measures are computed on those.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendpanel.functions.arithmetic import finite_max, or_zero
 from spendpanel.functions.numbers import FINE_DECIMAL, accounting_number, european_number
 from spendpanel.functions.text import mun_key, trim_white_space, without_brackets
+from spendpanel.models.fixed_effects import coefficient_table, fit_within
+from spendpanel.models.panel import panel_moments
 from spendpanel.operators.joins import join_on, stack, with_group_values
 from spendpanel.operators.reshape import split_coded_labels, unpivot_years
 from spendpanel.plans.covariates.costs import build_cost_features
@@ -19,34 +23,59 @@ from spendpanel.plans.elections.blocs import majority_change, seats_by_bloc
 from spendpanel.plans.loyalty.panel import build_panel, population_long, select_sample
 from spendpanel.plans.loyalty.reported import PANEL_KEY, read_resolved_shares
 from spendpanel.plans.names.lineage import constant_border_areas, name_links
+from spendpanel.plans.study.frame import LOYALTY_MODEL
 from spendpanel.runtime import materialize
 from spendpanel.sources import tables
 
 AREA_YEAR = ["area", "fiscal_year"]
 
 
-def area_directory(links: DataFrame) -> DataFrame:
-    """Map each ``mun_key`` that the ledger knows to its ``area``.
+def member_sizes(links: DataFrame, spine: DataFrame) -> DataFrame:
+    """The inhabitants that each name stands for, as ``size``.
 
-    Sources that drop bracketed qualifiers are served by the bare name too, unless it is another
-    municipality's full name or would lead to more than one area.
+    A present municipality has its mean population. That of former ones is unknown, so they share
+    each successor's equally. Sizes are the same in all years, or a shift of weight between members
+    would look like a change in cost.
     """
-    names = constant_border_areas(links)
-    keys = stack(
-        names.select(mun_key(name).alias("mun_key"), "area", F.lit(is_bare).alias("is_bare"))
-        for name, is_bare in ((F.col("mun_name"), False), (without_brackets("mun_name"), True))
+    present = (
+        spine.where("inhabitants > 0")
+        .groupBy(F.col("municipality").alias("present"))
+        .agg(F.avg("inhabitants").alias("size"))
+    )
+    successions = with_group_values(links.where("present != former"), ["present"], n_former=F.count("*"))
+    inherited = join_on(successions, present, ["present"]).selectExpr(
+        "former AS mun_name", "size / n_former AS inherited"
     )
-    area = F.coalesce(
-        F.min(F.when(~F.col("is_bare"), F.col("area"))),
-        F.when(F.min("area") == F.max("area"), F.min("area")),
+    return (
+        stack([present.withColumnRenamed("present", "mun_name"), inherited])
+        .groupBy("mun_name")
+        .agg(F.coalesce(F.max("size"), F.sum("inherited")).alias("size"))
+    )
+
+
+def area_directory(links: DataFrame, spine: DataFrame) -> DataFrame:
+    """Map each ``mun_key`` that the ledger knows to its ``area`` and ``size``.
+
+    Some sources drop a name's bracketed qualifier or one of its two languages. Those short forms
+    are listed too, unless they are another's full name or would lead to more than one area.
+    """
+    members = constant_border_areas(links).join(member_sizes(links, spine), "mun_name", "left")
+    full, bare = mun_key("mun_name"), mun_key(without_brackets("mun_name"))
+    forms = F.array_union(F.array(full, bare), F.split(bare, " - "))
+    keys = members.select(F.explode(forms).alias("mun_key"), full.alias("full"), "area", "size")
+    member = F.struct("area", "size")
+    chosen = F.coalesce(
+        F.max(F.when(F.col("mun_key") == F.col("full"), member)),
+        F.when(F.min("area") == F.max("area"), F.max(member)),
     )
-    return materialize(keys.groupBy("mun_key").agg(area.alias("area")).dropna())
+    directory = keys.groupBy("mun_key").agg(chosen.alias("member")).where("member IS NOT NULL")
+    return materialize(directory.select("mun_key", "member.*"))
 
 
 def with_area(rows: DataFrame, name: Column | str, directory: DataFrame) -> DataFrame:
-    """Add the ``mun_key`` and ``area`` of a name. One that the ledger lacks is its own area."""
+    """Add a name's ``mun_key``, ``area`` and ``size``. One that the ledger lacks is its own area."""
     located = join_on(rows.withColumn("mun_key", mun_key(name)), directory, ["mun_key"], "left")
-    return located.withColumn("area", F.coalesce("area", F.upper("mun_key")))
+    return located.withColumn("area", F.coalesce("area", F.upper("mun_key"))).fillna({"size": 1})
 
 
 def area_sample(resolved: DataFrame, spine: DataFrame, directory: DataFrame) -> DataFrame:
@@ -75,16 +104,16 @@ def area_sample(resolved: DataFrame, spine: DataFrame, directory: DataFrame) ->
 def area_means(wide: DataFrame, value: Column, directory: DataFrame) -> DataFrame:
     """The mean ``value`` of a wide table's ``cell`` over each area's reporting members, per year.
 
-    Both statistics are ratios, so members are averaged and not added. They count equally, as the
-    population of former municipalities is unknown. Repeated rows of one member count once.
+    Both statistics are ratios, so members are not added but averaged, weighted by their size.
+    Repeated rows of one member count once.
     """
     # Years of validity are dropped from a label, but a county that tells namesakes apart is kept.
     label = F.regexp_replace(trim_white_space("municipality"), r"^[0-9]{4}|\([^()]*[0-9][^()]*\)", "")
     coded = split_coded_labels(wide, "municipality")
-    cells = unpivot_years(with_area(coded, label, directory), ["area", "mun_key"], "cell")
-    members = cells.groupBy(*AREA_YEAR, "mun_key").agg(F.avg(value).alias("value"))
+    cells = unpivot_years(with_area(coded, label, directory), ["area", "mun_key", "size"], "cell")
+    members = cells.groupBy(*AREA_YEAR, "mun_key", "size").agg(F.avg(value).alias("value"))
     return members.groupBy(F.col("area").alias("mun_name"), "fiscal_year").agg(
-        F.avg("value").alias("value")
+        F.expr("sum(size * value) / sum(size) FILTER (WHERE value IS NOT NULL) AS value")
     )
 
 
@@ -126,11 +155,19 @@ def merged_area_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     def read(table: tables.InputTable) -> DataFrame:
         return table.read(spark, data_dir)
 
-    directory = area_directory(name_links(read(tables.INVOICE_LEDGER)))
+    spine = population_long(spark, data_dir)
+    directory = area_directory(name_links(read(tables.INVOICE_LEDGER)), spine)
     result = counted_result(accounting_number(F.col("cell")))
     return area_frame(
-        area_sample(read_resolved_shares(spark, data_dir), population_long(spark, data_dir), directory),
+        area_sample(read_resolved_shares(spark, data_dir), spine, directory),
         area_means(read(tables.HEALTH_COSTS), european_number("cell"), directory),
         area_means(read(tables.OPERATING_RESULTS), result, directory),
         area_majorities(read(tables.ELECTION_2015), read(tables.ELECTION_2019), directory),
     )
+
+
+def merged_area_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate the fixed-effects loyalty model on constant-border areas, which mergers don't thin."""
+    model = replace(LOYALTY_MODEL, entity="area")
+    rows = merged_area_panel(spark, data_dir).select(*AREA_YEAR, *model.variables).dropna()
+    return coefficient_table(spark, fit_within(panel_moments(rows, model)))

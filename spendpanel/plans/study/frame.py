@@ -10,16 +10,33 @@ from spendpanel.models.panel import PanelModel, demean, dimensions
 from spendpanel.operators.joins import join_on, stack
 from spendpanel.operators.ranking import exact_quantiles
 from spendpanel.operators.series import history
-from spendpanel.plans.covariates.costs import NAME_YEAR, read_cost_features
-from spendpanel.plans.covariates.results import read_result_features
+from spendpanel.plans.covariates.costs import (
+    NAME_YEAR,
+    build_cost_features,
+    parse_costs,
+    read_cost_features,
+)
+from spendpanel.plans.covariates.results import (
+    build_result_features,
+    parse_results,
+    read_result_features,
+)
 from spendpanel.plans.loyalty.panel import (
     MIN_VALID_YEARS,
+    panel_from_report,
     read_panel,
     select_sample,
     with_valid_years,
 )
 from spendpanel.runtime import materialize, report_table
 from spendpanel.sources.store import Store
+from spendpanel.sources.tables import (
+    HEALTH_COSTS,
+    OPERATING_RESULTS,
+    POPULATION,
+    REPORTED_SHARES,
+    read_all,
+)
 
 LOYALTY_MODEL = PanelModel(
     entity="mun_key",
@@ -43,14 +60,22 @@ class Prepared(NamedTuple):
     operating_result_features: DataFrame
 
     @classmethod
-    def from_inputs(cls, spark: SparkSession, data_dir: str) -> "Prepared":
-        """Plan the three tables from the raw inputs, without storing them."""
+    def from_tables(
+        cls, reported: DataFrame, population: DataFrame, costs: DataFrame, results: DataFrame
+    ) -> "Prepared":
+        """Plan the three tables from raw share lines and the three wide tables."""
         return cls(
-            select_sample(read_panel(spark, data_dir)),
-            read_cost_features(spark, data_dir),
-            read_result_features(spark, data_dir),
+            select_sample(panel_from_report(reported, population)),
+            build_cost_features(parse_costs(costs)),
+            build_result_features(parse_results(results)),
         )
 
+    @classmethod
+    def from_inputs(cls, spark: SparkSession, data_dir: str) -> "Prepared":
+        """Plan the three tables from the inputs in ``data_dir``, without storing them."""
+        inputs = (REPORTED_SHARES, POPULATION, HEALTH_COSTS, OPERATING_RESULTS)
+        return cls.from_tables(*read_all(spark, data_dir, inputs))
+
     @classmethod
     def load(cls, store: Store) -> "Prepared":
         """Read the three tables as earlier stages stored them."""

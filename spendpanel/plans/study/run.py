@@ -1,17 +1,17 @@
 """The whole study, from raw tables to model results, as a run that can be stopped and resumed."""
 
 from collections.abc import Callable
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendpanel.operators.joins import stack
-from spendpanel.plans.covariates.costs import NAME_YEAR, read_cost_features
-from spendpanel.plans.covariates.results import read_result_features
-from spendpanel.plans.elections.blocs import bloc_change
-from spendpanel.plans.loyalty.panel import read_panel, select_sample
-from spendpanel.plans.market.ledger import read_staffing_sales
+from spendpanel.plans.covariates.costs import NAME_YEAR, build_cost_features, parse_costs
+from spendpanel.plans.covariates.results import build_result_features, parse_results
+from spendpanel.plans.elections.blocs import compare_elections
+from spendpanel.plans.loyalty.panel import panel_from_report, select_sample
+from spendpanel.plans.market.ledger import market_lines, supplier_sales
 from spendpanel.plans.market.shares import (
     followed,
     in_report_order,
@@ -20,9 +20,9 @@ from spendpanel.plans.market.shares import (
 )
 from spendpanel.plans.study.frame import Prepared, join_covariates
 from spendpanel.plans.study.regressions import run_models
-from spendpanel.runtime import materialize, run_together
+from spendpanel.runtime import materialize, report_table, run_together
+from spendpanel.sources import tables
 from spendpanel.sources.store import Store, StoredTable
-from spendpanel.sources.tables import SUPPLIER_WATCHLIST
 
 STAGES = (
     "ledger_market_share",
@@ -36,6 +36,16 @@ STAGES = (
     "model_frame",
     "loyalty_study",
 )
+_INPUTS = (
+    tables.INVOICE_LEDGER,
+    tables.SUPPLIER_WATCHLIST,
+    tables.REPORTED_SHARES,
+    tables.POPULATION,
+    tables.HEALTH_COSTS,
+    tables.OPERATING_RESULTS,
+    tables.ELECTION_2015,
+    tables.ELECTION_2019,
+)
 
 
 def run_study(
@@ -60,31 +70,37 @@ def run_study(
 def _prepare(store: Store, data_dir: str) -> None:
     """The eight stages that read the inputs, as five independent branches."""
     spark = store.spark
-    # Planning checks every input for its columns, before anything is written.
-    sales = read_staffing_sales(spark, data_dir)
-    watchlist = SUPPLIER_WATCHLIST.read(spark, data_dir)
-    panel = read_panel(spark, data_dir)
-    costs = read_cost_features(spark, data_dir)
-    results = read_result_features(spark, data_dir)
-    changes = bloc_change(spark, data_dir)
+    # Opening the inputs checks them all for their columns, before anything is written.
+    ledger, watchlist, reported, population, costs, results, earlier, later = tables.read_all(
+        spark, data_dir, _INPUTS
+    )
+
+    @cache
+    def sales() -> DataFrame:
+        return materialize(supplier_sales(market_lines(ledger)))
 
     def market_stages() -> None:
-        summed = cache(lambda: materialize(sales))
-        shares = _stage(store, "ledger_market_share", lambda: in_report_order(market_shares(summed())))
-        _stage(store, "supplier_ranking", lambda: ranked_suppliers(summed()))
+        shares = _stage(store, "ledger_market_share", lambda: in_report_order(market_shares(sales())))
+        _stage(store, "supplier_ranking", lambda: ranked_suppliers(sales()))
         _stage(store, "watchlist_market_share", lambda: followed(shares.read(), watchlist))
 
     def loyalty_stages() -> None:
-        stored = _stage(store, "loyalty_panel", lambda: panel)
-        _stage(store, "analysis_sample", lambda: select_sample(stored.read()))
+        panel = _stage(store, "loyalty_panel", lambda: panel_from_report(reported, population))
+        _stage(store, "analysis_sample", lambda: select_sample(panel.read()))
+
+    def cost_features() -> DataFrame:
+        return build_cost_features(parse_costs(costs)).orderBy(*NAME_YEAR)
+
+    def result_features() -> DataFrame:
+        return build_result_features(parse_results(results)).orderBy(*NAME_YEAR)
 
     run_together(
         spark,
         market_stages,
         loyalty_stages,
-        lambda: _stage(store, "cost_features", lambda: costs.orderBy(*NAME_YEAR)),
-        lambda: _stage(store, "operating_result_features", lambda: results.orderBy(*NAME_YEAR)),
-        lambda: _stage(store, "bloc_change", lambda: changes),
+        partial(_stage, store, "cost_features", cost_features),
+        partial(_stage, store, "operating_result_features", result_features),
+        partial(_stage, store, "bloc_change", lambda: compare_elections(earlier, later)),
     )
 
 
@@ -95,17 +111,21 @@ def _stage(store: Store, name: str, compute: Callable[[], DataFrame]) -> StoredT
 
 def describe_stages(store: Store) -> DataFrame:
     """The number of rows and of distinct years in each stored stage."""
-    summaries = []
-    for name in STAGES:
-        table = store[name].read()
-        has_years = "fiscal_year" in table.columns
-        n_years = F.count_distinct("fiscal_year") if has_years else F.lit(None).cast("bigint")
-        summaries.append(
-            table.select(
-                F.lit(name).alias("stage"), F.count("*").alias("n_rows"), n_years.alias("n_years")
-            )
+    stored = dict(zip(STAGES, run_together(store.spark, *(store[name].read for name in STAGES))))
+    dated = {name: "fiscal_year" in table.columns for name, table in stored.items()}
+    # A row per stage goes in too, so that an empty stage is reported.
+    parts = [report_table(store.spark, dated.items(), "stage string, dated boolean")]
+    for name, table in stored.items():
+        years = ["fiscal_year"] if dated[name] else []
+        parts.append(table.select(F.lit(name).alias("stage"), *years))
+    return (
+        stack(parts)
+        .groupBy("stage")
+        .agg(
+            (F.count("*") - 1).alias("n_rows"),
+            F.when(F.bool_or("dated"), F.count_distinct("fiscal_year")).alias("n_years"),
         )
-    return stack(summaries)
+    )
 
 
 def full_study_restart(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -1,12 +1,8 @@
 """CSV files on storage: the sources' two dialects, and a lossless hand-over format."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from spendpanel.functions.numbers import decimal_comma_number
-
 _HAND_OVER = {
     "header": True,
     "escape": '"',
@@ -42,9 +38,9 @@ def read_comma_csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.csv(path, header=True, escape='"', nullValue="NA", emptyValue="NA")
 
 
-def read_semicolon_csv(spark: SparkSession, path: str, numbers: Sequence[str] = ()) -> DataFrame:
-    """Read semicolon CSV with trimmed fields; the ``numbers`` columns use a decimal comma."""
-    rows = spark.read.csv(
+def read_semicolon_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Like ``read_comma_csv``, for semicolon CSV, whose fields are also trimmed."""
+    return spark.read.csv(
         path,
         sep=";",
         header=True,
@@ -54,4 +50,3 @@ def read_semicolon_csv(spark: SparkSession, path: str, numbers: Sequence[str] =
         ignoreLeadingWhiteSpace=True,
         ignoreTrailingWhiteSpace=True,
     )
-    return rows.withColumns({name: decimal_comma_number(f"`{name}`") for name in numbers})

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spendpanel.operators.joins import join_on
-from spendpanel.runtime import new_run_folder, run_together
+from spendpanel.operators.joins import join_on, stack
+from spendpanel.runtime import list_paths, new_run_folder, run_together
 from spendpanel.sources.csv_files import read_typed_csv, write_csv
 
 # Reading applies pending upserts with a join; after this many the table is written out afresh.
@@ -94,14 +94,13 @@ class StoredTable:
         """
         change = rows.withColumn(_REMOVED, F.lit(False))
         if cleared is not None:
-            markers = cleared.select(*keys, F.lit(True).alias(_REMOVED))
-            change = change.unionByName(markers, allowMissingColumns=True)
+            change = stack([change, cleared.select(*keys, F.lit(True).alias(_REMOVED))])
         versions = self._current()
         if not versions:
             return self.replace(rows, batch_id)
         if len(versions) > MAX_PENDING_UPSERTS:
             untouched = join_on(self.read(), change.select(*keys).distinct(), keys, "left_anti")
-            return self.replace(untouched.unionByName(rows), batch_id)
+            return self.replace(stack([untouched, rows]), batch_id)
         return self._write(change.withMetadata(_REMOVED, {"keys": list(keys)}), "upsert", batch_id)
 
     def _write(self, rows: DataFrame, change: str, batch_id: int | None) -> "StoredTable":
@@ -136,14 +135,9 @@ class StoredTable:
         return self._list("/_SUCCESS")
 
     def _list(self, marker: str) -> list[_Version]:
-        pattern = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path}/{_VERSION}=*{marker}")
-        file_system = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration())
-        versions = []
-        for status in file_system.globStatus(pattern) or []:
-            name = status.getPath().toString().removesuffix(marker).rpartition("=")[2]
-            number, change, batch = name.split("-")
-            versions.append(_Version(int(number), change, batch))
-        return sorted(versions)
+        paths = list_paths(self.spark, f"{self.path}/{_VERSION}=*{marker}")
+        names = (path.removesuffix(marker).rpartition("=")[2].split("-") for path in paths)
+        return sorted(_Version(int(number), change, batch) for number, change, batch in names)
 
 
 class CsvTable(StoredTable):

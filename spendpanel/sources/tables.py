@@ -1,11 +1,13 @@
 """The input tables and their declared schemas."""
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from spendpanel.operators.reshape import year_columns
+from spendpanel.runtime import run_together
 
 
 class MissingColumnsError(ValueError):
@@ -24,10 +26,6 @@ class InputTable:
     columns: dict[str, str]
     year_type: str | None = None
 
-    def path(self, data_dir: str) -> str:
-        """Where the table lies in a data folder."""
-        return f"{data_dir}/{self.name}.parquet"
-
     def types(self, found: Sequence[str]) -> dict[str, str]:
         """The declared type of each needed column, after checking that all are among ``found``."""
         missing = [name for name in self.columns if name not in found]
@@ -43,8 +41,11 @@ class InputTable:
 
         The stored names are checked first, as Spark would read a missing column as all null.
         """
-        path = self.path(data_dir)
-        types = self.types(spark.read.parquet(path).columns)
+        path = table_path(data_dir, self.name)
+        stored = spark.read.parquet(path)
+        types = self.types(stored.columns)
+        if stored.dtypes == list(types.items()):
+            return stored
         return spark.read.schema(as_ddl(types)).parquet(path)
 
     def stream(
@@ -57,6 +58,16 @@ class InputTable:
         return reader.parquet(inbox)
 
 
+def read_all(spark: SparkSession, data_dir: str, tables: Iterable[InputTable]) -> list[DataFrame]:
+    """Open and check several tables side by side, as each takes a listing and a small job."""
+    return run_together(spark, *(partial(table.read, spark, data_dir) for table in tables))
+
+
+def table_path(data_dir: str, name: str) -> str:
+    """Where an input table lies in a data folder."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def as_ddl(types: dict[str, str]) -> str:
     """Write column types as a schema string."""
     return ", ".join(f"`{name}` {data_type}" for name, data_type in types.items())

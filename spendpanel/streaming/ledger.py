@@ -1,10 +1,11 @@
 """Streams over arriving ledger lines: market shares, daily arrivals and re-sent lines."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from spendpanel.functions.arithmetic import sum_or_zero
+from spendpanel.functions.text import fingerprint
 from spendpanel.operators.joins import join_on, with_group_values
 from spendpanel.plans.market.ledger import (
     MARKET,
@@ -103,7 +104,8 @@ def maintain_resent_lines(ledger: DataFrame, store: Store, every: str | None = N
         originals.upsert(new_originals, ["fingerprint"], batch_id=batch_id)
 
     arrivals = ledger.select(
-        _fingerprint().alias("fingerprint"), F.struct("received_at", "line_no").alias("line")
+        fingerprint(LEDGER_SOURCE_COLUMNS).alias("fingerprint"),
+        F.struct("received_at", "line_no").alias("line"),
     )
     return start_merging(arrivals, store, "resent_lines", merge, every)
 
@@ -116,9 +118,3 @@ def current_resent_lines(store: Store) -> DataFrame:
         "original.line_no AS original_line_no",
         "original.received_at AS original_received_at",
     )
-
-
-def _fingerprint() -> Column:
-    """SHA-256 of the 23 source columns, as JSON so that nulls and boundaries are unambiguous."""
-    content = F.array(*(F.col(name).cast("string") for name in LEDGER_SOURCE_COLUMNS))
-    return F.unhex(F.sha2(F.to_json(content), 256))

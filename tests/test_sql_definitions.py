@@ -24,6 +24,7 @@ JOBS = [
     suppliers.supplier_trends,
     suppliers.supplier_wins_losses,
     suppliers.supplier_tenure_spells,
+    suppliers.supplier_retention_cohorts,
     audit.ledger_amount_audit,
     reported.resolved_shares,
     reported.aligned_shares,
@@ -33,6 +34,7 @@ JOBS = [
     panel.loyalty_panel,
     panel.analysis_sample,
     variants.corporate_group_loyalty,
+    variants.firm_loyalty,
     variants.function_area_loyalty,
     variants.loyalty_horizons,
     flows.share_flows,
