@@ -13,7 +13,7 @@ from spendpanel import plans
 from spendpanel.plans.study.run import describe_stages, run_study
 from spendpanel.session import build_session
 from spendpanel.sources import tables
-from spendpanel.sources.ingest import CSV_READERS, import_csv
+from spendpanel.sources.ingest import EXPORTS, import_csv
 from spendpanel.sources.store import Store
 from spendpanel.streaming import elections, ledger, loyalty
 
@@ -67,7 +67,7 @@ def _study(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _import(spark: SparkSession, options: argparse.Namespace) -> None:
-    import_csv(spark, options.table, options.csv_path, options.data_dir)
+    import_csv(spark, options.table, options.csv_path, options.data_dir, options.multi_line)
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -99,9 +99,10 @@ def _parser() -> argparse.ArgumentParser:
     study.set_defaults(action=_study)
 
     load = commands.add_parser("import", help="store a CSV export as an input table")
-    load.add_argument("table", choices=CSV_READERS)
+    load.add_argument("table", choices=EXPORTS)
     load.add_argument("csv_path", help="a CSV file, or a folder of files with the same header")
     load.add_argument("data_dir", help="folder of input tables")
+    load.add_argument("--multi-line", action="store_true", help="allow line breaks inside quotes")
     load.set_defaults(action=_import)
 
     stream = commands.add_parser("stream", help="keep a table current as files arrive")

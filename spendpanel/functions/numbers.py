@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 # Figures of this size or more are misread text, not money. Both decimal types end just below it.
-LARGEST_MAGNITUDE = 1e15
+LARGEST_MAGNITUDE = 10**15
 MONEY = "decimal(17,2)"
 FINE_DECIMAL = "decimal(30,15)"
 

@@ -30,6 +30,7 @@ class WithinFit:
     """A fixed-effects fit. ``model`` has the kept regressors: none if there were too few rows."""
 
     model: PanelModel
+    dropped: tuple[str, ...]
     estimates: np.ndarray
     inverse: np.ndarray
     n_rows: int
@@ -70,13 +71,15 @@ def fit_within(moments: PanelMoments, regressors: Sequence[str] | None = None) -
     solution = solve(cross)
     kept = [model.regressors[place] for place in solution.kept]
     df_residual = moments.n_rows - moments.n_entities - len(kept)
+    dropped = tuple(name for name in model.regressors if name not in kept)
     if df_residual < 1:
-        log.warning("cannot fit %s on %s: too few rows", model.response, ", ".join(model.regressors))
+        log.warning("cannot fit %s on %s: too few rows", model.response, model.regressors)
         kept, solution = [], solve(cross[-1:, -1:])
-    elif dropped := [name for name in model.regressors if name not in kept]:
+    elif dropped:
         log.warning("dropped as collinear in the fit of %s: %s", model.response, ", ".join(dropped))
     return WithinFit(
         model=model.using(kept),
+        dropped=dropped,
         estimates=solution.estimates,
         inverse=solution.inverse,
         n_rows=moments.n_rows,
@@ -92,9 +95,9 @@ def coefficient_table(spark: SparkSession, fit: WithinFit) -> DataFrame:
     rows = zip(fit.terms, fit.estimates, fit.std_errors, strict=True)
     t_value = F.try_divide("estimate", "std_error")
     df_residual = F.lit(fit.df_residual).cast("bigint")
-    return report_table(spark, rows, "term string, estimate double, std_error double").withColumns(
-        {"t_value": t_value, "p_value": t_two_sided(t_value, df_residual), "df_residual": df_residual}
-    )
+    p_value = t_two_sided(t_value, df_residual)
+    table = report_table(spark, rows, "term string, estimate double, std_error double")
+    return table.withColumns({"t_value": t_value, "p_value": p_value, "df_residual": df_residual})
 
 
 def score(rows: DataFrame, fit: WithinFit) -> DataFrame:
@@ -131,8 +134,8 @@ def goodness_of_fit(rows: DataFrame, fits: Mapping[str, WithinFit]) -> DataFrame
     ).withColumn("f_p_value", f_upper_tail(*map(F.col, ("f_statistic", "n_terms", "df_residual"))))
     residuals = (
         _demean_for(rows, fits)
-        .select(*(fit.residual().alias(name) for name, fit in fits.items()))
-        .unpivot([], list(fits), "model", "residual")
+        .select(_entity(fits), *(fit.residual().alias(name) for name, fit in fits.items()))
+        .unpivot(_entity(fits), list(fits), "model", "residual")
     )
     quartiles = exact_quantiles(residuals, ["model"], "residual", RESIDUAL_QUANTILES)
     return tests.drop("n_terms").join(quartiles, "model")
@@ -152,8 +155,7 @@ def clustered_errors(rows: DataFrame, fits: Mapping[str, WithinFit]) -> DataFram
             pulls.append(F.sum(leverage * fit.residual()).alias(f"pull_{len(pulls)}"))
     errors = []
     if terms:
-        entity = next(iter(fits.values())).model.entity
-        per_entity = _demean_for(rows, fits).groupBy(entity).agg(*pulls)
+        per_entity = _demean_for(rows, fits).groupBy(_entity(fits)).agg(*pulls)
         lengths = (f"sqrt(sum(pull_{i} * pull_{i}))" for i in range(len(pulls)))
         errors = per_entity.selectExpr(*lengths).first()
     return report_table(
@@ -166,7 +168,7 @@ def clustered_errors(rows: DataFrame, fits: Mapping[str, WithinFit]) -> DataFram
 def effect_tests(
     spark: SparkSession, moments: PanelMoments, within: WithinFit, with_periods: WithinFit
 ) -> DataFrame:
-    """F tests of the ``entity`` effects against a pooled fit, and then of the ``period`` effects."""
+    """F tests of the ``entity`` effects against a pooled fit, then of the ``period`` effects."""
     comparisons = []
     if within.df_residual >= 1:
         variables = within.model.variables
@@ -186,8 +188,12 @@ def effect_tests(
     return tests.withColumn("p_value", f_upper_tail(*map(F.col, ("f_statistic", "df1", "df2"))))
 
 
+def _entity(fits: Mapping[str, WithinFit]) -> str:
+    [entity] = {fit.model.entity for fit in fits.values()}
+    return entity
+
+
 def _demean_for(rows: DataFrame, fits: Mapping[str, WithinFit]) -> DataFrame:
     """Demean, in one window, all variables that any of the fits uses."""
-    models = [fit.model for fit in fits.values()]
-    variables = dict.fromkeys(name for model in models for name in model.variables)
-    return demean(rows, [models[0].entity], list(variables))
+    variables = dict.fromkeys(name for fit in fits.values() for name in fit.model.variables)
+    return demean(rows, [_entity(fits)], list(variables))

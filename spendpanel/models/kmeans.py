@@ -43,7 +43,8 @@ def cluster(points: DataFrame, features: Sequence[str], k: int) -> Column:
         if empty:
             centres[min(empty)], previous = _farthest_point(points, features, centres), F.lit(-1)
             continue
-        if sum(found.joined for found in clusters) <= SETTLED * sum(found.size for found in clusters):
+        moved = sum(found.joined for found in clusters) / sum(found.size for found in clusters)
+        if moved <= SETTLED:
             return previous
         centres, previous = np.array([found.mean for found in sorted(clusters)]), label
     log.warning("k-means has not settled after %d steps", MAX_STEPS)
@@ -77,5 +78,5 @@ def _nearest(features: Sequence[str], centres: np.ndarray) -> Column:
 
 
 def _farthest_point(points: DataFrame, features: Sequence[str], centres: np.ndarray) -> list[float]:
-    by_distance = points.orderBy(F.array_min(_squared_distances(features, centres)).desc(), *features)
-    return list(by_distance.select(*features).first())
+    distance = F.array_min(_squared_distances(features, centres))
+    return list(points.orderBy(distance.desc(), *features).select(*features).first())

@@ -29,8 +29,8 @@ def cells(size: int) -> list[str]:
 
 def weighted_sum(weights: Sequence[float], columns: Sequence[str]) -> Column:
     """The sum of the columns, each times its weight."""
-    terms = (f"{float(weight)!r}D * `{name}`" for weight, name in zip(weights, columns, strict=True))
-    return F.expr(" + ".join(["0D", *terms]))
+    pairs = zip(weights, columns, strict=True)
+    return F.expr(" + ".join(["0D", *(f"{float(weight)!r}D * `{name}`" for weight, name in pairs)]))
 
 
 def cross_products(columns: Sequence[str], weight: str | None = None) -> list[Column]:

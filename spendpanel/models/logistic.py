@@ -7,6 +7,7 @@ beforehand. Here each step is one aggregation, and both cases are recognised and
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -48,7 +49,8 @@ def fit_logistic(
     ``rows`` are read once per step and should be materialised. For an intercept, include a column
     of ones. If there is no finite maximum, that is logged and the result is ``None``.
     """
-    n_rows, loss, gradient, hessian = _derivatives(rows, response, terms, np.zeros(len(terms)), penalty)
+    evaluate = partial(_derivatives, rows, response, penalty=penalty)
+    n_rows, loss, gradient, hessian = evaluate(terms, np.zeros(len(terms)))
     kept = independent_columns(hessian)
     if not kept:
         log.warning("cannot fit the logistic model of %s: there are no rows", response)
@@ -64,7 +66,7 @@ def fit_logistic(
     for _ in range(MAX_STEPS):
         if step @ mean_cross @ step < SMALLEST_STEP**2:
             return LogisticFit(terms, estimates + step)
-        _, new_loss, gradient, hessian = _derivatives(rows, response, terms, estimates + step, penalty)
+        _, new_loss, gradient, hessian = evaluate(terms, estimates + step)
         if new_loss > loss * (1 + 1e-12):
             step = step / 2
         elif len(independent_columns(hessian)) < len(terms):
@@ -82,7 +84,8 @@ def _derivatives(
     # Both p and 1 - p are computed directly, so that neither is rounded to 0 far out in a tail.
     scored = (
         rows.withColumn("_z", weighted_sum(estimates, terms))
-        .selectExpr("*", f"double(`{response}`) AS _y", "1 / (1 + exp(-_z)) AS _p", "1 / (1 + exp(_z)) AS _q")
+        .withColumn("_y", F.col(response).cast("double"))
+        .selectExpr("*", "1 / (1 + exp(-_z)) AS _p", "1 / (1 + exp(_z)) AS _q")
         .selectExpr("*", "_y * _q - (1 - _y) * _p AS _error", "_p * _q AS _weight")
     )
     sums = scored.select(

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendpanel.models.least_squares import as_matrix, cross_products, index_pairs
+from spendpanel.runtime import materialize
 
 # A deviation below this part of the mean is the rounding error of averaging equal values.
 ROUNDING_NOISE = 1e-12
@@ -40,8 +41,16 @@ def index_violations(rows: DataFrame, entity: str, time: str) -> DataFrame:
     return counted.where(f"n_rows > 1 OR `{entity}` IS NULL OR `{time}` IS NULL")
 
 
+def checked_panel(rows: DataFrame, model: PanelModel) -> DataFrame:
+    """The model's complete rows, materialised. A repeated or missing key is an error."""
+    panel = materialize(rows.select(model.entity, model.time, *model.variables))
+    if found := index_violations(panel, model.entity, model.time).first():
+        raise ValueError(f"not a panel, for example: {found.asDict()}")
+    return panel.dropna()
+
+
 def dimensions(rows: DataFrame, entity: str, time: str) -> DataFrame:
-    """One row with the panel's numbers of rows, entities and periods, and whether it is balanced."""
+    """The panel's numbers of rows, entities and periods, and whether it is balanced."""
     margins = rows.groupingSets([[entity], [time]], entity, time).agg(
         F.count("*").alias("size"), (F.grouping(time) == 1).alias("is_entity")
     )

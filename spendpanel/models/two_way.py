@@ -34,13 +34,16 @@ def two_way_effects(
     conjugate gradients solve. All vectors are tables; two dot products per step are collected.
     """
     cells = materialize(
-        rows.groupBy(first, second).agg(F.count("*").alias("n_rows"), F.sum(response).alias("total"))
+        rows.groupBy(first, second).agg(
+            F.count("*").alias("n_rows"), F.sum(response).alias("total")
+        )
     )
     levels = materialize(
         cells.unpivot(["n_rows", "total"], [first, second], "side", "name")
         .groupBy("side", "name")
         .agg(F.sum("n_rows").alias("n_rows"), F.sum("total").alias("total"))
-        .withColumns({"id": F.monotonically_increasing_id(), "scale": F.sqrt(F.col("n_rows") + penalty)})
+        .withColumn("id", F.monotonically_increasing_id())
+        .withColumn("scale", F.sqrt(F.col("n_rows") + penalty))
     )
     n_levels, mean = levels.selectExpr("count(*)", "sum(total) / sum(n_rows)").first()
     levels = levels.withColumn("target", (F.col("total") - F.col("n_rows") * mean) / F.col("scale"))
@@ -57,19 +60,20 @@ class _Incidence:
     """The scaled matrix ``W`` of row counts. Its products come as ``(id, value)`` terms to sum."""
 
     def __init__(self, cells: DataFrame, firsts: DataFrame, seconds: DataFrame, broadcast: bool):
-        entries = cells.toDF("first", "second", "weight", "total")
+        entries = cells.toDF("first", "second", "n_rows", "total")
         for side, levels in (("first", firsts), ("second", seconds)):
-            named = levels.selectExpr(f"name AS {side}", f"id AS {side}_id", f"scale AS {side}_scale")
+            named = levels.select("name", "id", "scale").toDF(side, f"{side}_id", f"{side}_scale")
             entries = join_on(entries, named, [side])
-        self._entries = materialize(
-            entries.selectExpr("first_id", "second_id", "weight / first_scale / second_scale AS weight")
-        )
+        weight = F.expr("n_rows / first_scale / second_scale AS weight")
+        self._entries = materialize(entries.select("first_id", "second_id", weight))
         self._broadcast = broadcast
 
     def to_first(self, vector: DataFrame) -> DataFrame:
+        """``W`` times a vector over the second factor's levels."""
         return self._times(vector, "second_id", "first_id")
 
     def to_second(self, vector: DataFrame) -> DataFrame:
+        """``W'`` times a vector over the first factor's levels."""
         return self._times(vector, "first_id", "second_id")
 
     def _times(self, vector: DataFrame, source: str, target: str) -> DataFrame:
@@ -106,7 +110,8 @@ def _conjugate_gradients(matrix: _Incidence, right_side: DataFrame, max_steps: i
                 F.expr("sum(residual) - sum(value) AS image"),
             )
         )
-        size, curvature = state.selectExpr("sum(residual * residual)", "sum(residual * image)").first()
+        products = state.selectExpr("sum(residual * residual)", "sum(residual * image)")
+        size, curvature = products.first()
         if not size or (goal and size <= goal):
             break
         if goal is None:

@@ -37,9 +37,11 @@ def exact_quantiles(
     """Exact, linearly interpolated quantiles per group, one column per entry of ``quantiles``.
 
     Spark's ``percentile`` gathers all of a group's values in one task. This ranks them across
-    tasks and picks the two neighbours of each wanted position.
+    tasks and picks the two neighbours of each wanted position. Ties are broken by the other columns
+    of ``rows``, which lets the sort spread even one very common value over several tasks.
     """
-    values = rows.select(*within, F.col(value).alias("_value")).where("_value IS NOT NULL")
+    tie = F.xxhash64(F.lit(0), *(name for name in rows.columns if name != value)).alias("_tie")
+    values = rows.select(*within, F.col(value).alias("_value"), tie).where("_value IS NOT NULL")
     results = []
     for name, probability in quantiles.items():
         position = f"1 + {probability}D * (_group_size - 1)"
@@ -47,10 +49,10 @@ def exact_quantiles(
         above = f"max(_value) FILTER (WHERE _rank = ceil({position}))"
         fraction = f"max({position} - floor({position}))"
         results.append(F.expr(f"{below} + {fraction} * ({above} - {below})").alias(name))
-    return _ranked(values, [F.asc("_value")], within).groupBy(*within).agg(*results)
+    return _ranked(values, ["_value", "_tie"], within).groupBy(*within).agg(*results)
 
 
-def _ranked(rows: DataFrame, order: Sequence[Column], within: Sequence[str]) -> DataFrame:
+def _ranked(rows: DataFrame, order: Sequence[Column | str], within: Sequence[str]) -> DataFrame:
     """Add ``_rank`` and ``_group_size`` by a distributed sort.
 
     The sort cuts each group into slices, one per partition. A row's rank is its place in its slice

@@ -22,9 +22,8 @@ def year_columns(names: Sequence[str]) -> dict[int, str]:
 
 def unpivot_years(wide: DataFrame, ids: Sequence[str], value: str) -> DataFrame:
     """One row per row and year column, with its ``fiscal_year``. Missing cells keep their row."""
-    cells = [F.expr(f"`{name}` AS `{year}`") for year, name in _required_years(wide).items()]
-    long = wide.unpivot(list(ids), cells, "fiscal_year", value)
-    return long.withColumn("fiscal_year", F.col("fiscal_year").cast("int"))
+    # Passed through the generator, computed ids are evaluated once per row and not once per cell.
+    return wide.select(_year_cells(_required_years(wide), value, ids))
 
 
 def combine_years(
@@ -32,13 +31,20 @@ def combine_years(
 ) -> DataFrame:
     """One row per key and ``fiscal_year``, with the ``aggregate`` of that year's cells.
 
-    Rows are combined while still wide, so one row per key is shuffled instead of one per cell.
-    Unlike ``unpivot``, a generator keeps that partitioning for a later window over the key.
+    Rows are combined while still wide, so one row per key is shuffled instead of one per cell,
+    and a later window over the key needs no shuffle of its own.
     """
     years = _required_years(wide)
-    combined = wide.groupBy(key).agg(*(aggregate(f"`{name}`") for name in years.values()))
-    cells = ", ".join(f"struct({year} AS fiscal_year, `{year}` AS `{value}`)" for year in years)
-    return combined.toDF(key, *map(str, years)).selectExpr(key, f"inline(array({cells}))")
+    combined = wide.groupBy(key).agg(*(aggregate(name).alias(name) for name in years.values()))
+    return combined.select(key, _year_cells(years, value))
+
+
+def _year_cells(years: Mapping[int, str], value: str, ids: Sequence[str] = ()) -> Column:
+    cells = (
+        ", ".join([*ids, f"{year} AS fiscal_year", f"`{name}` AS `{value}`"])
+        for year, name in years.items()
+    )
+    return F.expr(f"inline(array({', '.join(f'struct({cell})' for cell in cells)}))")
 
 
 def _required_years(wide: DataFrame) -> dict[int, str]:

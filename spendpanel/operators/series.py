@@ -15,7 +15,9 @@ def history(*keys: str, time: str = "fiscal_year") -> WindowSpec:
     return Window.partitionBy(*keys).orderBy(time)
 
 
-def in_previous_period(value: Column | str, window: WindowSpec, time: str = "fiscal_year") -> Column:
+def in_previous_period(
+    value: Column | str, window: WindowSpec, time: str = "fiscal_year"
+) -> Column:
     """The value exactly one period earlier. Unlike ``lag``, this never bridges a gap."""
     return F.when(F.lag(time).over(window) + 1 == F.col(time), F.lag(value).over(window))
 

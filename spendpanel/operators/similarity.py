@@ -21,7 +21,9 @@ PROPORTION_STEPS = (1, 6)
 REPRESENTATIVES = 4
 
 
-def nearest_by_overlap(weights: DataFrame, entity: str, scope: str, member: str, weight: str) -> DataFrame:
+def nearest_by_overlap(
+    weights: DataFrame, entity: str, scope: str, member: str, weight: str
+) -> DataFrame:
     """For each entity, a ``peer`` in the same ``scope`` with nearly the largest ``overlap``.
 
     The choice of peer is approximate; the overlap given for it is exact. The peer is null only if

@@ -41,7 +41,8 @@ def ledger_rows(lines: DataFrame) -> DataFrame:
     columns = []
     for place, (name, data_type) in enumerate(LEDGER_SOURCE_COLUMNS.items()):
         text = F.col("texts")[place]
-        columns.append((text if data_type == "string" else whole_number(text, data_type)).alias(name))
+        value = text if data_type == "string" else whole_number(text, data_type)
+        columns.append(value.alias(name))
     return lines.withColumn("texts", texts).select(
         "file_id", "file_line", accepted.alias("accepted"), *columns
     )
@@ -93,7 +94,8 @@ def election_rows(lines: DataFrame) -> DataFrame:
     columns = []
     for place, name in enumerate(ELECTION_TEXTS | ELECTION_NUMBERS):
         text = F.col("texts")[place]
-        columns.append((decimal_comma_number(text) if name in ELECTION_NUMBERS else text).alias(name))
+        value = decimal_comma_number(text) if name in ELECTION_NUMBERS else text
+        columns.append(value.alias(name))
     accepted = lines.where("reason IS NULL").withColumn("texts", texts)
     return accepted.select("file_id", "file_line", *columns)
 

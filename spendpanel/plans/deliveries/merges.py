@@ -93,7 +93,9 @@ def market_share_restatement(
     return restate_market_shares(store, files)
 
 
-def cost_revision_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def cost_revision_merge(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Store the published cost cells and features, then merge the revised figures into them."""
     files = COST_FILES.read(spark, data_dir)
     store = Store(spark, out_dir)

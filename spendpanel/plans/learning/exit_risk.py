@@ -87,9 +87,12 @@ def _features() -> dict[str, Column]:
 def supplier_exit_risk(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, year: int = 2023
 ) -> DataFrame:
-    """Give each staffing purchase of ``year`` its risk of ending, and store ``exit_risk_scores``."""
+    """Give each staffing purchase of ``year`` its risk of ending.
+
+    How well the model and its baseline foresaw the exits is stored as ``exit_risk_scores``.
+    """
     risks = exit_risks(read_purchases(spark, data_dir), year)
     scores = area_under_curve(risks, "exited", ["risk", "baseline"])
     stored = Store(spark, out_dir)["exit_risk_scores"].replace(scores)
-    log.info("area under the ROC curve for exits in %d: %s", year + 1, dict(stored.read().collect()))
+    log.info("ROC areas for exits in %d: %s", year + 1, dict(stored.read().collect()))
     return risks.drop("baseline")

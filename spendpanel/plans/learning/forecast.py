@@ -26,7 +26,9 @@ PRIOR_YEARS = 3
 PENALTY = 5.0
 
 
-def forecast_loyalty(panel: DataFrame, costs: DataFrame, results: DataFrame, year: int) -> DataFrame:
+def forecast_loyalty(
+    panel: DataFrame, costs: DataFrame, results: DataFrame, year: int
+) -> DataFrame:
     """Predict loyalty in ``year`` from earlier years: ``actual``, ``predicted`` and ``baseline``.
 
     A ridge regression learns how loyalty has departed from the baseline. Every row's features
@@ -77,8 +79,9 @@ def _with_past(panel: DataFrame, costs: DataFrame, results: DataFrame) -> DataFr
     )
     years = history("municipality")
     past = years.rowsBetween(Window.unboundedPreceding, -1)
-    joined = panel.withColumn("mun_key", mun_key("municipality")).join(covariates, MODEL_KEY, "left")
-    return joined.select(
+    keyed = panel.withColumn("mun_key", mun_key("municipality"))
+    suppliers_if_active = F.when(F.col("active"), F.col("log_num_suppliers"))
+    rows = keyed.join(covariates, MODEL_KEY, "left").select(
         "municipality",
         "fiscal_year",
         F.col("loyalty_adj").alias("actual"),
@@ -86,16 +89,20 @@ def _with_past(panel: DataFrame, costs: DataFrame, results: DataFrame) -> DataFr
         F.count("loyalty_adj").over(past).alias("past_years"),
         F.last("loyalty_adj", ignorenulls=True).over(past).alias("last_loyalty"),
         F.lag("log_num_suppliers").over(years).alias("last_log_suppliers"),
-        F.avg(F.when(F.col("active"), F.col("log_num_suppliers"))).over(past).alias("usual_log_suppliers"),
+        F.avg(suppliers_if_active).over(past).alias("usual_log_suppliers"),
         F.lag("surplus").over(years).alias("last_surplus"),
         F.lag("cost_change").over(years).alias("last_cost_change"),
-    ).where("actual IS NOT NULL")
+    )
+    return rows.where("actual IS NOT NULL")
 
 
 def loyalty_forecast(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, year: int = 2024
 ) -> DataFrame:
-    """Predict loyalty in ``year`` from earlier years, and store the errors as ``forecast_errors``."""
+    """Predict loyalty in ``year`` from the years before it.
+
+    The errors of the model and of its baseline are stored as ``forecast_errors``.
+    """
     forecasts = forecast_loyalty(
         read_panel(spark, data_dir),
         read_cost_features(spark, data_dir),

@@ -39,7 +39,7 @@ def audit_reported_shares(reported: DataFrame) -> DataFrame:
 
 
 def reconcile_revenue(lines: DataFrame, reported: DataFrame) -> DataFrame:
-    """Each supplier's revenue by the ledger's market ``lines`` beside its first reported revenue."""
+    """Each supplier's revenue by the ledger's ``lines`` beside its first reported revenue."""
     both = stack(
         [
             lines.select(*SHARE_KEY, "amount", F.lit(True).alias("invoiced")),

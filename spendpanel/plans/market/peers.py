@@ -14,5 +14,5 @@ def nearest_buyers(purchases: DataFrame) -> DataFrame:
 
 
 def approx_nearest_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find for each municipality and year a peer with nearly the most similar staffing suppliers."""
+    """Find for each municipality and year a peer with nearly the most similar supplier mix."""
     return nearest_buyers(read_purchases(spark, data_dir))

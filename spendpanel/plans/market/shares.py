@@ -36,8 +36,14 @@ def market_shares(sales: DataFrame) -> DataFrame:
 
 
 def in_report_order(shares: DataFrame) -> DataFrame:
-    """Order market shares by year, municipality and falling share, nulls last."""
-    return shares.orderBy(*map(F.asc_nulls_last, MARKET), F.desc_nulls_last("market_share"))
+    """Order market shares by year, municipality and falling share, nulls last.
+
+    Most shares of a very large market round to 0. The supplier breaks those ties, or the sort
+    would have to keep them all in one task.
+    """
+    return shares.orderBy(
+        *map(F.asc_nulls_last, MARKET), F.desc_nulls_last("market_share"), "supplier"
+    )
 
 
 def followed(shares: DataFrame, watchlist: DataFrame) -> DataFrame:
@@ -70,7 +76,9 @@ def _largest_first(revenue: str) -> list[Column]:
     return [F.desc(revenue), F.asc_nulls_last("supplier")]
 
 
-def ledger_market_share(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def ledger_market_share(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Store staffing market shares, the supplier ranking and the watchlist view; return the shares.
 
     The ledger is scanned once for all three tables. A rerun replaces them.

@@ -10,11 +10,11 @@ from dataclasses import replace
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendpanel.functions.arithmetic import finite_max, or_zero
+from spendpanel.functions.arithmetic import finite_max
 from spendpanel.functions.numbers import FINE_DECIMAL, accounting_number, european_number
 from spendpanel.functions.text import mun_key, trim_white_space, without_brackets
 from spendpanel.models.fixed_effects import coefficient_table, fit_within
-from spendpanel.models.panel import panel_moments
+from spendpanel.models.panel import checked_panel, panel_moments
 from spendpanel.operators.joins import join_on, stack, with_group_values
 from spendpanel.operators.reshape import split_coded_labels, unpivot_years
 from spendpanel.plans.covariates.costs import build_cost_features
@@ -42,7 +42,9 @@ def member_sizes(links: DataFrame, spine: DataFrame) -> DataFrame:
         .groupBy(F.col("municipality").alias("present"))
         .agg(F.avg("inhabitants").alias("size"))
     )
-    successions = with_group_values(links.where("present != former"), ["present"], n_former=F.count("*"))
+    successions = with_group_values(
+        links.where("present != former"), ["present"], n_former=F.count("*")
+    )
     inherited = join_on(successions, present, ["present"]).selectExpr(
         "former AS mun_name", "size / n_former AS inherited"
     )
@@ -73,7 +75,7 @@ def area_directory(links: DataFrame, spine: DataFrame) -> DataFrame:
 
 
 def with_area(rows: DataFrame, name: Column | str, directory: DataFrame) -> DataFrame:
-    """Add a name's ``mun_key``, ``area`` and ``size``. One that the ledger lacks is its own area."""
+    """Add a name's ``mun_key``, ``area`` and ``size``. An unknown name is its own area."""
     located = join_on(rows.withColumn("mun_key", mun_key(name)), directory, ["mun_key"], "left")
     return located.withColumn("area", F.coalesce("area", F.upper("mun_key"))).fillna({"size": 1})
 
@@ -91,7 +93,10 @@ def area_sample(resolved: DataFrame, spine: DataFrame, directory: DataFrame) ->
     pooled = (
         join_on(resolved, members, PANEL_KEY)
         .groupBy(F.col("area").alias("municipality"), "fiscal_year", "supplier")
-        .agg(F.expr("sum(share * (spending / total)) AS share"), F.max("total").alias("total_revenue"))
+        .agg(
+            F.expr("sum(share * (spending / total)) AS share"),
+            F.max("total").alias("total_revenue"),
+        )
     )
     area_spine = (
         with_area(spine, "municipality", directory)
@@ -108,7 +113,8 @@ def area_means(wide: DataFrame, value: Column, directory: DataFrame) -> DataFram
     Repeated rows of one member count once.
     """
     # Years of validity are dropped from a label, but a county that tells namesakes apart is kept.
-    label = F.regexp_replace(trim_white_space("municipality"), r"^[0-9]{4}|\([^()]*[0-9][^()]*\)", "")
+    code_or_years = r"^[0-9]{4}|\([^()]*[0-9][^()]*\)"
+    label = F.regexp_replace(trim_white_space("municipality"), code_or_years, "")
     coded = split_coded_labels(wide, "municipality")
     cells = unpivot_years(with_area(coded, label, directory), ["area", "mun_key", "size"], "cell")
     members = cells.groupBy(*AREA_YEAR, "mun_key", "size").agg(F.avg(value).alias("value"))
@@ -119,13 +125,13 @@ def area_means(wide: DataFrame, value: Column, directory: DataFrame) -> DataFram
 
 def area_majorities(earlier: DataFrame, later: DataFrame, directory: DataFrame) -> DataFrame:
     """Each area's seats and leading bloc in 2015 and 2019, over all of its councils."""
-    figures = ("left_seats", "right_seats", "other_seats", "majority")
-    before, after = (
-        seats_by_bloc(with_area(election.where("antall_mandater > 0"), "kommunenavn", directory), ["area"])
-        .withColumnsRenamed({name: f"{name}_{year}" for name in figures})
-        for year, election in ((2015, earlier), (2019, later))
-    )
-    return before.join(after, "area", "full")
+
+    def area_seats(election: DataFrame, year: int) -> DataFrame:
+        won = with_area(election.where("antall_mandater > 0"), "kommunenavn", directory)
+        seats = seats_by_bloc(won, ["area"])
+        return seats.withColumnsRenamed({name: f"{name}_{year}" for name in seats.columns[1:]})
+
+    return area_seats(earlier, 2015).join(area_seats(later, 2019), "area", "full")
 
 
 def area_frame(
@@ -140,12 +146,13 @@ def area_frame(
         "mun_name AS area", "fiscal_year", "total_value AS operating_result", "surplus_lag1"
     )
     measures = ("inhabitants", "num_suppliers", "total_revenue", "loyalty_adj", "log_num_suppliers")
+    change = majority_change(F.col("majority_2015"), F.col("majority_2019"))
     return (
         sample.select(*AREA_YEAR, *measures)
         .join(cost_features.where("hcpi_change IS NOT NULL"), AREA_YEAR)
         .join(result_features, AREA_YEAR, "left")
         .join(majorities, "area", "left")
-        .withColumn("change_majority", majority_change(F.col("majority_2015"), F.col("majority_2019")))
+        .withColumn("change_majority", change)
     )
 
 
@@ -167,7 +174,7 @@ def merged_area_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merged_area_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the fixed-effects loyalty model on constant-border areas, which mergers don't thin."""
+    """Estimate the fixed-effects loyalty model on areas with constant borders."""
     model = replace(LOYALTY_MODEL, entity="area")
-    rows = merged_area_panel(spark, data_dir).select(*AREA_YEAR, *model.variables).dropna()
+    rows = checked_panel(merged_area_panel(spark, data_dir), model)
     return coefficient_table(spark, fit_within(panel_moments(rows, model)))

@@ -118,7 +118,7 @@ def index_frame(prepared: Prepared) -> DataFrame:
 
 
 def repeated_keys(index: DataFrame) -> DataFrame:
-    """The keys that occur more than once in the model frame. The models set all their rows aside."""
+    """The keys that occur more than once in the model frame. The models set their rows aside."""
     return index.where("n_rows > 1").select(*MODEL_KEY, "n_rows", "n_names")
 
 
@@ -159,8 +159,9 @@ def trace_exclusions(panel: DataFrame, costs: DataFrame, results: DataFrame) ->
 def describe(rows: DataFrame, model: PanelModel) -> DataFrame:
     """Location and spread of each variable, the spread split between and within entities."""
     variables = [model.response, *model.regressors]
-    values = materialize(rows.select(model.entity, *variables)).unpivot(
-        model.entity, [F.col(name).cast("double").alias(name) for name in variables], "variable", "value"
+    doubles = [F.col(name).cast("double") for name in variables]
+    values = materialize(rows.select(model.entity, *doubles)).unpivot(
+        model.entity, variables, "variable", "value"
     )
     demeaned = demean(values, [model.entity, "variable"], ["value"])
     over_rows = demeaned.groupBy("variable").agg(
@@ -208,7 +209,7 @@ def read_estimation_rows(spark: SparkSession, data_dir: str, *extra: str) -> Dat
 
 
 def model_frame(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the prepared tables, and join the loyalty sample with lagged surplus and cost change."""
+    """Store the prepared tables, and join the sample with lagged surplus and cost change."""
     return join_covariates(Prepared.from_inputs(spark, data_dir).stored_in(Store(spark, out_dir)))
 
 

@@ -31,7 +31,7 @@ from spendpanel.plans.study.frame import (
     read_estimation_rows,
     repeated_keys,
 )
-from spendpanel.runtime import materialize
+from spendpanel.runtime import materialize, report_table, run_together
 from spendpanel.sources.store import Store
 
 
@@ -59,14 +59,20 @@ class StudyFits:
 def run_models(store: Store) -> DataFrame:
     """Fit all models on the stored prepared tables, giving one row per reported figure.
 
-    Keys that are set aside for being repeated are stored as ``panel_key_violations``.
+    Keys that are set aside for being repeated are stored as ``panel_key_violations``. Dropped
+    regressors and models that could not be fitted are stored as ``model_notes``.
     """
     spark = store.spark
     columns = (*MODEL_KEY, "n_rows", "n_names", *LOYALTY_MODEL.variables)
     index = materialize(index_frame(Prepared.load(store)).select(*columns))
-    store["panel_key_violations"].replace(repeated_keys(index))
     fits = StudyFits(estimation_rows(index))
     random = fit_random(fits.moments, fits.within)
+    statistics, *_ = run_together(
+        spark,
+        fits.statistics,
+        lambda: store["panel_key_violations"].replace(repeated_keys(index)),
+        lambda: store["model_notes"].replace(_notes(spark, fits, random)),
+    )
     reports = [
         ("panel", frame_dimensions(index)),
         ("within", coefficient_table(spark, fits.within).drop("df_residual")),
@@ -76,7 +82,17 @@ def run_models(store: Store) -> DataFrame:
         ("hausman", hausman_table(spark, random).drop("positive_definite")),
     ]
     tables = [report.withColumn("model", F.lit(model)) for model, report in reports]
-    return stack(map(_as_figures, [*tables, fits.statistics()]))
+    return stack(map(_as_figures, [*tables, statistics]))
+
+
+def _notes(spark: SparkSession, fits: StudyFits, random: RandomFit | None) -> DataFrame:
+    notes = [] if random else [("random", "all", "variance components not determined")]
+    for name, fit in fits.by_name.items():
+        if fit.df_residual < 1:
+            notes.append((name, "all", "too few rows"))
+        else:
+            notes += [(name, term, "dropped as collinear") for term in fit.dropped]
+    return report_table(spark, notes, "model string, term string, note string")
 
 
 def _as_figures(report: DataFrame) -> DataFrame:

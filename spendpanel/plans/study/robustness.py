@@ -55,7 +55,7 @@ def sweep_specifications(rows: DataFrame) -> DataFrame:
 
 
 def usual_counties(ledger: DataFrame) -> DataFrame:
-    """Each ``mun_key`` with the county on most of its ledger lines, ties going to the first name."""
+    """Each ``mun_key`` with the county on most of its ledger lines, the first name on a tie."""
     spellings = ledger.select("municipality", "county").dropna().groupBy("municipality", "county")
     return (
         spellings.count()

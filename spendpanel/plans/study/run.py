@@ -80,7 +80,8 @@ def _prepare(store: Store, data_dir: str) -> None:
         return materialize(supplier_sales(market_lines(ledger)))
 
     def market_stages() -> None:
-        shares = _stage(store, "ledger_market_share", lambda: in_report_order(market_shares(sales())))
+        _stage(store, "ledger_market_share", lambda: in_report_order(market_shares(sales())))
+        shares = store["ledger_market_share"]
         _stage(store, "supplier_ranking", lambda: ranked_suppliers(sales()))
         _stage(store, "watchlist_market_share", lambda: followed(shares.read(), watchlist))
 

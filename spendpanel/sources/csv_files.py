@@ -30,23 +30,28 @@ def read_typed_csv(
     )
 
 
-def read_comma_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read comma CSV with a header as text columns; ``NA`` and empty fields are null.
+def read_text_csv(
+    spark: SparkSession,
+    path: str,
+    separator: str = ",",
+    multi_line: bool = False,
+    strict: bool = True,
+) -> DataFrame:
+    """Read CSV with a header as text columns, in which ``NA`` and empty fields are null.
 
-    Types are never guessed, as that would turn ``12.500`` into 12.5 and ``0301`` into 301.
+    Types are never guessed, as that would turn ``12.500`` into 12.5 and ``0301`` into 301. Fields
+    of semicolon files are trimmed. ``multi_line`` allows line breaks inside quotes, at the price
+    of one task per file. If ``strict``, a line with the wrong number of fields is an error.
     """
-    return spark.read.csv(path, header=True, escape='"', nullValue="NA", emptyValue="NA")
-
-
-def read_semicolon_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Like ``read_comma_csv``, for semicolon CSV, whose fields are also trimmed."""
     return spark.read.csv(
         path,
-        sep=";",
+        sep=separator,
         header=True,
         escape='"',
         nullValue="NA",
         emptyValue="NA",
-        ignoreLeadingWhiteSpace=True,
-        ignoreTrailingWhiteSpace=True,
+        ignoreLeadingWhiteSpace=separator == ";",
+        ignoreTrailingWhiteSpace=separator == ";",
+        multiLine=multi_line,
+        mode="FAILFAST" if strict else "PERMISSIVE",
     )

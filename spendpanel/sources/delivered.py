@@ -36,8 +36,8 @@ def missing_as_null(text: Column) -> Column:
 def with_header(files: DataFrame, separator: str) -> DataFrame:
     """Add ``header``, the trimmed names in each file's first line; null for broken quoting."""
     first_line = F.regexp_extract("file_text", r"(?s)\A\x{FEFF}?(.*?)(?:\r?\n|\z)", 1)
-    names = F.transform(split_fields(first_line, separator), lambda name: trim_padding(unquote(name)))
-    return files.withColumn("header", names)
+    fields = split_fields(first_line, separator)
+    return files.withColumn("header", F.transform(fields, lambda name: trim_padding(unquote(name))))
 
 
 def header_position(name: str) -> Column:

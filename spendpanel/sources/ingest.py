@@ -1,6 +1,7 @@
 """Turning the sources' CSV exports into the input tables that the jobs read."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,15 +10,17 @@ from spendpanel.functions.numbers import decimal_comma_number, decimal_point_num
 from spendpanel.operators.ranking import with_rank
 from spendpanel.operators.reshape import year_columns
 from spendpanel.sources import tables
-from spendpanel.sources.csv_files import read_comma_csv, read_semicolon_csv
+from spendpanel.sources.csv_files import read_text_csv
 
+SHARE_HEADERS = ("Municipality", "Name", "Year", "Revenue", "TotalRevenue", "MarketShare")
+ELECTION_HEADERS = ("Kommunenavn", "Partikode", "Antall mandater")
 
-def read_ledger_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A ledger export, whose 23 columns are named by position. It was received when last changed."""
-    export = read_comma_csv(spark, path)
+
+def _ledger(export: DataFrame) -> DataFrame:
+    """Name the 23 columns by position, and take the file's time for the time of arrival."""
     types = tables.LEDGER_SOURCE_COLUMNS
     if len(export.columns) != len(types):
-        raise tables.MissingColumnsError(f"{path} has {len(export.columns)} columns, not {len(types)}")
+        raise tables.MissingColumnsError(f"a ledger export must have {len(types)} columns")
     received_at = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
     lines = export.select(F.monotonically_increasing_id(), "*", received_at)
     return lines.toDF(*tables.INVOICE_LEDGER.columns).withColumns(
@@ -25,78 +28,83 @@ def read_ledger_csv(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_share_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A share report, with ``line_no`` in the order of file names and of lines within a file."""
-    export = read_comma_csv(spark, path)
-    place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
-    headers = ("Municipality", "Name", "Year", "Revenue", "TotalRevenue", "MarketShare")
-    lines = _with_headers(export.withColumn("place", place), headers, path)
-    percentage = F.col("SharePct") if "SharePct" in lines.columns else F.lit(None).cast("string")
-    return (
-        with_rank(lines, [F.asc("place")], "line_no")
-        .select(
-            "line_no",
-            "Municipality",
-            "Name",
-            decimal_point_number("Year").try_cast("int"),
-            decimal_point_number("Revenue"),
-            decimal_point_number("TotalRevenue"),
-            "MarketShare",
-            percentage,
-        )
-        .toDF(*tables.REPORTED_SHARES.columns)
+def _shares(export: DataFrame) -> DataFrame:
+    """Type a share report, and number its lines in the order of file names and within files."""
+    split = ("_metadata.file_path", "_metadata.file_block_start")
+    placed = export.withColumn("place", F.struct(*split, F.monotonically_increasing_id()))
+    lines = with_rank(_with_headers(placed, SHARE_HEADERS), [F.asc("place")], "line_no")
+    typed = lines.select(
+        "line_no",
+        "Municipality",
+        "Name",
+        decimal_point_number("Year").try_cast("int"),
+        decimal_point_number("Revenue"),
+        decimal_point_number("TotalRevenue"),
+        "MarketShare",
+        "SharePct" if "SharePct" in lines.columns else F.lit(None).cast("string"),
     )
+    return typed.toDF(*tables.REPORTED_SHARES.columns)
 
 
-def read_statistics_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A wide table: its ``Municipality`` labels, and its year columns as text named ``x<year>``."""
-    export = _with_headers(read_comma_csv(spark, path), ["Municipality"], path)
-    years = year_columns(export.columns)
+def _statistics(export: DataFrame) -> DataFrame:
+    """Keep a wide table's labels, and its year columns as text named ``x<year>``."""
+    wide = _with_headers(export, ["Municipality"])
+    years = year_columns(wide.columns)
     names = ["municipality", *(f"x{year}" for year in years)]
-    return export.select("Municipality", *years.values()).toDF(*names)
+    return wide.select("Municipality", *years.values()).toDF(*names)
 
 
-def read_population_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A wide table of inhabitants. Fractions are cut off, and unreadable cells are null."""
-    wide = read_statistics_csv(spark, path).where("municipality IS NOT NULL")
+def _population(export: DataFrame) -> DataFrame:
+    """Read a wide table of inhabitants. Fractions are cut off, and unreadable cells are null."""
+    wide = _statistics(export).where("municipality IS NOT NULL")
     cells = year_columns(wide.columns).values()
     return wide.withColumns({name: decimal_point_number(name).try_cast("int") for name in cells})
 
 
-def read_election_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A semicolon-separated election result, with one row per municipality and party list."""
-    headers = ("Kommunenavn", "Partikode", "Antall mandater")
-    export = _with_headers(read_semicolon_csv(spark, path), headers, path)
-    results = export.select(*headers).toDF(*tables.ELECTION_2015.columns)
-    return results.withColumn("antall_mandater", decimal_comma_number("antall_mandater").try_cast("int"))
+def _election(export: DataFrame) -> DataFrame:
+    results = _with_headers(export, ELECTION_HEADERS)
+    seats = decimal_comma_number("Antall mandater").try_cast("int")
+    return results.select("Kommunenavn", "Partikode", seats).toDF(*tables.ELECTION_2015.columns)
 
 
-def read_watchlist_csv(spark: SparkSession, path: str) -> DataFrame:
-    """A list of suppliers to follow, under the header ``Name``."""
-    export = _with_headers(read_comma_csv(spark, path), ["Name"], path)
-    return export.select(F.col("Name").alias("supplier")).dropna().distinct()
+def _watchlist(export: DataFrame) -> DataFrame:
+    return _with_headers(export, ["Name"]).selectExpr("Name AS supplier").dropna().distinct()
 
 
-def _with_headers(export: DataFrame, needed: Iterable[str], path: str) -> DataFrame:
+def _with_headers(export: DataFrame, needed: Iterable[str]) -> DataFrame:
     """Trim the headers, and refuse a file that lacks any of those needed."""
     headers = [name.strip() for name in export.columns]
     if missing := [name for name in needed if name not in headers]:
-        raise tables.MissingColumnsError(f"{path} lacks {', '.join(missing)}")
+        raise tables.MissingColumnsError(f"the export lacks {', '.join(missing)}")
     return export.toDF(*headers)
 
 
-CSV_READERS = {
-    tables.INVOICE_LEDGER.name: read_ledger_csv,
-    tables.REPORTED_SHARES.name: read_share_csv,
-    tables.POPULATION.name: read_population_csv,
-    tables.HEALTH_COSTS.name: read_statistics_csv,
-    tables.OPERATING_RESULTS.name: read_statistics_csv,
-    tables.ELECTION_2015.name: read_election_csv,
-    tables.ELECTION_2019.name: read_election_csv,
-    tables.SUPPLIER_WATCHLIST.name: read_watchlist_csv,
+class _Export(NamedTuple):
+    convert: Callable[[DataFrame], DataFrame]
+    separator: str = ","
+    has_footnotes: bool = False
+
+
+EXPORTS = {
+    tables.INVOICE_LEDGER.name: _Export(_ledger),
+    tables.REPORTED_SHARES.name: _Export(_shares),
+    tables.POPULATION.name: _Export(_population),
+    tables.HEALTH_COSTS.name: _Export(_statistics, has_footnotes=True),
+    tables.OPERATING_RESULTS.name: _Export(_statistics, has_footnotes=True),
+    tables.ELECTION_2015.name: _Export(_election, ";"),
+    tables.ELECTION_2019.name: _Export(_election, ";"),
+    tables.SUPPLIER_WATCHLIST.name: _Export(_watchlist),
 }
 
 
-def import_csv(spark: SparkSession, name: str, csv_path: str, data_dir: str) -> None:
-    """Store a CSV file, or a folder of them, as the input table ``name``, which must be new."""
-    CSV_READERS[name](spark, csv_path).write.parquet(tables.table_path(data_dir, name))
+def read_export(spark: SparkSession, name: str, path: str, multi_line: bool = False) -> DataFrame:
+    """Read a CSV file, or a folder of files with the same header, as the input table ``name``."""
+    convert, separator, has_footnotes = EXPORTS[name]
+    return convert(read_text_csv(spark, path, separator, multi_line, strict=not has_footnotes))
+
+
+def import_csv(
+    spark: SparkSession, name: str, path: str, data_dir: str, multi_line: bool = False
+) -> None:
+    """Store an export in ``data_dir`` as the input table ``name``, which must not exist yet."""
+    read_export(spark, name, path, multi_line).write.parquet(tables.table_path(data_dir, name))

@@ -21,6 +21,7 @@ from spendpanel.sources.csv_files import read_typed_csv, write_csv
 MAX_PENDING_UPSERTS = 16
 
 _VERSION = "table_version"
+_NUMBER = f"int(left({_VERSION}, 9))"
 _REMOVED = "key_removed"
 
 
@@ -55,20 +56,22 @@ class StoredTable:
         return [self._folder(version) for version in self._current()]
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that agree with a row of ``matching`` in its columns."""
+        """The current rows, or only those that agree with a row of ``matching`` in its columns.
+
+        In a table that takes upserts, those columns must be among its keys.
+        """
         versions = self._current()
         if not versions:
             raise FileNotFoundError(f"no finished table at {self.path}")
         upserts = [version for version in versions if version.change == "upsert"]
         schema = self._schema((upserts or versions)[-1])
-        rows = self._scan(versions, schema)
-        if matching is not None:
-            rows = join_on(rows, matching, matching.columns, "left_semi")
+        rows = _restrict(self._scan(versions, schema), matching)
         if upserts:
             keys = schema[_REMOVED].metadata["keys"]
-            newest = self._scan(upserts, schema).groupBy(*keys).agg(F.max(_VERSION).alias("_newest"))
+            changes = _restrict(self._scan(upserts, schema), matching)
+            newest = changes.groupBy(*keys).agg(F.expr(f"max({_NUMBER}) AS _newest"))
             rows = join_on(rows, newest, keys, "left").where(
-                f"(_newest IS NULL OR {_VERSION} >= _newest) AND {_REMOVED} IS NOT TRUE"
+                f"{_NUMBER} >= coalesce(_newest, 0) AND {_REMOVED} IS NOT TRUE"
             )
         return rows.drop(_VERSION, _REMOVED, "_newest")
 
@@ -140,6 +143,10 @@ class StoredTable:
         return sorted(_Version(int(number), change, batch) for number, change, batch in names)
 
 
+def _restrict(rows: DataFrame, matching: DataFrame | None) -> DataFrame:
+    return rows if matching is None else join_on(rows, matching, matching.columns, "left_semi")
+
+
 class CsvTable(StoredTable):
     """A table that is handed over as comma CSV with a header, and is only ever replaced whole."""
 

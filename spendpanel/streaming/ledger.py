@@ -7,13 +7,14 @@ from pyspark.sql.streaming import StreamingQuery
 from spendpanel.functions.arithmetic import sum_or_zero
 from spendpanel.functions.text import fingerprint
 from spendpanel.operators.joins import join_on, with_group_values
+from spendpanel.operators.ranking import keep_first
 from spendpanel.plans.market.ledger import (
     MARKET,
     amount_in_market,
     in_market,
-    market_lines,
     money_as_double,
     supplier_sales,
+    with_amount,
 )
 from spendpanel.plans.market.shares import with_market_share
 from spendpanel.runtime import materialize
@@ -32,16 +33,17 @@ def maintain_market_shares(
     """Add arriving lines to the stored shares, rewriting only the markets that they touch."""
     table = store["running_market_share"]
 
+    def summands(rows: DataFrame, amount: str) -> DataFrame:
+        return rows.select("supplier", *MARKET, F.col(amount).cast(_RUNNING_SUM).alias("amount"))
+
     def merge(batch: DataFrame, batch_id: int) -> None:
-        arrived = materialize(supplier_sales(batch))
-        amount = F.col("revenue").cast(_RUNNING_SUM).alias("amount")
-        amounts = arrived.select("supplier", *MARKET, amount)
+        amounts = summands(with_amount(batch), "amount")
         if table.exists():
-            stored = table.read(arrived.select(*MARKET).distinct())
-            amounts = stored.select("supplier", *MARKET, amount).union(amounts)
+            touched = table.read(batch.select(*MARKET).distinct())
+            amounts = amounts.union(summands(touched, "revenue"))
         table.upsert(with_market_share(supplier_sales(amounts)), MARKET, batch_id=batch_id)
 
-    lines = market_lines(ledger).select("supplier", *MARKET, "amount")
+    lines = ledger.where(in_market()).select("supplier", *MARKET, "revenue")
     return start_merging(lines, store, "market_share", merge, every)
 
 
@@ -78,30 +80,32 @@ def maintain_arrivals(ledger: DataFrame, store: Store, every: str | None = None)
     return start_merging(daily_arrivals(ledger), store, "arrivals", merge, every)
 
 
-def maintain_resent_lines(ledger: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+def maintain_resent_lines(
+    ledger: DataFrame, store: Store, every: str | None = None
+) -> StreamingQuery:
     """Flag lines that repeat an earlier one, however long ago it came.
 
-    The earliest line of each content is remembered under its fingerprint. Should a still earlier
-    one turn up, it takes over: the former original is flagged and its copies are pointed anew.
+    Every line that was the earliest of its content on arrival is logged under its fingerprint.
+    When one displaces another, the former original is flagged and its copies are pointed anew.
     """
     originals, flagged = store["original_lines"], store["resent_lines"]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        lines = batch.withColumn("known", F.lit(False))
+        lines = materialize(batch).withColumn("known", F.lit(False))
         if originals.exists():
-            lines = materialize(lines)
-            known = originals.read(lines.select("fingerprint").distinct())
-            lines = known.withColumn("known", F.lit(True)).union(lines)
+            logged = originals.read(lines.select("fingerprint").distinct())
+            known = keep_first(logged, ["fingerprint"], "line")
+            lines = lines.union(known.withColumn("known", F.lit(True)))
         judged = materialize(with_group_values(lines, ["fingerprint"], original=F.min("line")))
         copies = judged.where("line != original").drop("known")
-        new_originals = judged.where("line = original AND NOT known").select("fingerprint", "line")
         if flagged.exists():
             displaced = judged.where("line != original AND known").select("fingerprint", "original")
-            stale = flagged.read(displaced.select("fingerprint")).drop("original")
-            copies = join_on(stale, displaced, ["fingerprint"]).unionByName(copies)
+            pointed_anew = join_on(flagged.read().drop("original"), displaced, ["fingerprint"])
+            copies = copies.unionByName(pointed_anew)
         # The originals go last: until they are written, a replay computes the same flags.
         flagged.upsert(copies, ["line"], batch_id=batch_id)
-        originals.upsert(new_originals, ["fingerprint"], batch_id=batch_id)
+        first = judged.where("line = original AND NOT known")
+        originals.append(first.select("fingerprint", "line"), batch_id)
 
     arrivals = ledger.select(
         fingerprint(LEDGER_SOURCE_COLUMNS).alias("fingerprint"),

@@ -66,7 +66,8 @@ def random_effects(rows: pd.DataFrame, within: DenseFit) -> tuple[tuple, DenseFi
     sizes = rows.groupby("mun_key").one.transform("size").to_numpy()
     x = means[:, :-1]
     sigma2_e = within.rss / within.df
-    excess = least_squares(x, means[:, -1], []).rss - (rows.mun_key.nunique() - x.shape[1]) * sigma2_e
+    between = least_squares(x, means[:, -1], [])
+    excess = between.rss - (rows.mun_key.nunique() - x.shape[1]) * sigma2_e
     trace = np.trace(np.linalg.solve(x.T @ x, (x.T * sizes) @ x))
     sigma2_u = max(0.0, excess / (len(rows) - trace))
     theta = 1 - np.sqrt(sigma2_e / (sigma2_e + sizes * sigma2_u))

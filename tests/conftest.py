@@ -24,6 +24,8 @@ def spark(tmp_path_factory):
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         # Far from UTC, so that any dependence on the time zone shows.
         "spark.sql.session.timeZone": "Pacific/Auckland",
+        # Generated code that does not compile is an error here, not a silent slowdown.
+        "spark.sql.codegen.fallback": "false",
         "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", settings)

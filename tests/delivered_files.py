@@ -45,7 +45,8 @@ def split_line(line: str, separator: str) -> list[str] | None:
 
 
 def read_files(duck, name: str, separator: str) -> Iterator[Line]:
-    for file_id, text in duck.sql(f"SELECT file_id, coalesce(file_text, '') FROM {name}").fetchall():
+    files = duck.sql(f"SELECT file_id, coalesce(file_text, '') FROM {name}")
+    for file_id, text in files.fetchall():
         first, *rest = text.removeprefix("\ufeff").replace("\r\n", "\n").split("\n")
         header = split_line(first, separator)
         header = header and [field.strip(" \t") for field in header]

@@ -9,7 +9,17 @@ import pyarrow.parquet as pq
 YEARS = range(2017, 2025)
 
 # Names that CSV quoting, trimming or null markers could damage.
-AWKWARD_NAMES = ["", " ", "NA", "\\N", 'say "hi", twice', "two\nlines", "cr\r\nlf", "#hash", "end\\"]
+AWKWARD_NAMES = [
+    "",
+    " ",
+    "NA",
+    "\\N",
+    'say "hi", twice',
+    "two\nlines",
+    "cr\r\nlf",
+    "#hash",
+    "end\\",
+]
 AWKWARD_AMOUNTS = ["999999999999999,99", "1000000000000000", "-,5", "- 5", "1,2,3", ". 5,5", "5."]
 
 
@@ -20,7 +30,8 @@ def _sale(municipality, year, supplier, revenue, **more):
 
 def _share(municipality, year, supplier, share, revenue=1.0, total=10.0, pct=None):
     key = {"municipality": municipality, "fiscal_year": year, "supplier": supplier}
-    return key | {"revenue": revenue, "total_revenue": total, "market_share": share, "share_pct": pct}
+    stated = {"market_share": share, "share_pct": pct}
+    return key | stated | {"revenue": revenue, "total_revenue": total}
 
 
 def _wide(label, *cells):
@@ -35,11 +46,10 @@ def _files(*texts):
     return [{"file_name": "odd.csv", "file_text": text} for text in texts]
 
 
-def ledger_line(municipality="Tie", year="2020", supplier="A", revenue="5", area="Bemanning") -> str:
+def ledger_line(municipality="Tie", year="2020", supplier="A", revenue="5", area="Bemanning"):
     """One line of a ledger file."""
-    fields = [""] * 23
-    fields[1], fields[3], fields[6], fields[9], fields[16] = supplier, year, municipality, revenue, area
-    return ",".join(fields)
+    fields = {1: supplier, 3: year, 6: municipality, 9: revenue, 16: area}
+    return ",".join(fields.get(place, "") for place in range(23))
 
 
 ODD_ROWS = {
@@ -129,14 +139,16 @@ ODD_ROWS = {
         ),
     ),
     "cost_files": _files(
-        '2019,"\tX2019",x2020,Municipality,Municipality,2026\n1,2,3,0001 Tie,b,4\n5,6,7,0001 Tie,c,NA',
+        '2019,"\tX2019",x2020,Municipality,Municipality,2026\n'
+        "1,2,3,0001 Tie,b,4\n5,6,7,0001 Tie,c,NA",
         "municipality,2019\n0001 Tie,1",
         'Municipality,"2019\n0001 Tie,1',
         "Municipality,Note\n0001 Tie,1",
         "Municipality,2017,2021,2024\n0009 New,1,2,4",
     ),
     "election_files": _files(
-        'Antall mandater;" Kommunenavn";Partikode\n+1.0,5;" NA ";A\n1e3;Tie;A\n,5;Tie; H\n1,2,3;Tie;V',
+        'Antall mandater;" Kommunenavn";Partikode\n'
+        '+1.0,5;" NA ";A\n1e3;Tie;A\n,5;Tie; H\n1,2,3;Tie;V',
         "\nonly one field",
         'Kommunenavn;"Partikode\nTie;A',
         "Kommunenavn;Antall mandater\nGone;3",

@@ -27,7 +27,10 @@ def test_distinct_counts_are_within_five_percent(spark, data_dir, duck):
 
 def test_repeating_and_reordering_lines_changes_no_estimate(spark):
     lines = spark.range(0, 60_000, numPartitions=1).selectExpr(
-        "'C' AS county", "2020 AS fiscal_year", "string(id) AS supplier", "string(id % 900) AS municipality"
+        "'C' AS county",
+        "2020 AS fiscal_year",
+        "string(id) AS supplier",
+        "string(id % 900) AS municipality",
     )
     shuffled = lines.union(lines).repartition(5, F.xxhash64("supplier"))
     once, twice = (sketches.distinct_counts(rows).drop("n_lines") for rows in (lines, shuffled))
@@ -38,7 +41,8 @@ def test_amount_quantiles_stand_near_their_positions(spark, data_dir, defined):
     groups = {}
     for line in records(defined("exact_amounts")):
         if line["amount"] is not None:
-            groups.setdefault((line["main_area"], line["fiscal_year"]), []).append(float(line["amount"]))
+            key = (line["main_area"], line["fiscal_year"])
+            groups.setdefault(key, []).append(float(line["amount"]))
     found = tuples(sketches.approx_amount_quantiles(spark, data_dir))
     assert len(found) == len(groups)
     for area, year, n, smallest, *quantiles, largest in found:
@@ -62,5 +66,6 @@ def test_peers_are_nearly_the_best_and_their_overlaps_exact(spark, data_dir, def
     assert sorted(row[:2] for row in found) == sorted(bought.groupby(market).groups)
     for buyer, year, peer, overlap in found:
         assert (peer is None) == ((buyer, year) not in best)
-        assert overlap == pytest.approx(0 if peer is None else overlaps[buyer, year, peer], abs=1e-9)
+        exact = 0 if peer is None else overlaps[buyer, year, peer]
+        assert overlap == pytest.approx(exact, abs=1e-9)
     assert np.mean([row[3] >= best.get(row[:2], 0) - 0.05 for row in found]) >= 0.95

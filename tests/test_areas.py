@@ -22,13 +22,18 @@ def test_a_merger_and_a_division_form_one_area(spark, data_dir, tmp_path):
         ]
 
     def seats(*rows):
-        return [dict(zip(("kommunenavn", "partikode", "antall_mandater"), row, strict=True)) for row in rows]
+        return [
+            dict(zip(("kommunenavn", "partikode", "antall_mandater"), row, strict=True))
+            for row in rows
+        ]
 
     links = [("North", "Old"), ("South (Shire)", "Old"), ("North", "Isle - Suolu")]
     sales = [("North", 2019, "X", 30.0), ("North", 2020, "X", 10.0), ("North", 2021, "X", 10.0)]
     sales += [("South (Shire)", year, "Y", 10.0) for year in (2019, 2020, 2021)]
     inputs = {
-        "invoice_ledger": [{"municipality": now, "original_municipality": then} for now, then in links],
+        "invoice_ledger": [
+            {"municipality": now, "original_municipality": then} for now, then in links
+        ],
         "reported_shares": [
             {"line_no": n, "municipality": buyer, "fiscal_year": year, "supplier": seller}
             | {"market_share": "1", "total_revenue": total}
@@ -42,12 +47,16 @@ def test_a_merger_and_a_division_form_one_area(spark, data_dir, tmp_path):
             ("0004 South (Shire) (2020-)", ".", "160"),
             ("0005 South (Elsewhere)", "999", "999"),
         ),
-        "operating_results_wide": wide(("0001 Old", "1", "."), ("0002 Isle", "(2)", "."), ("0003 North", ".", "-1")),
+        "operating_results_wide": wide(
+            ("0001 Old", "1", "."), ("0002 Isle", "(2)", "."), ("0003 North", ".", "-1")
+        ),
         "election_2015": seats(("OLD", "A", 5), ("Isle", "H", 3)),
         "election_2019": seats(("North", "A", 4), ("South", "H", 6)),
     }
     for name, rows in inputs.items():
-        schema = pa.schema(field.with_nullable(True) for field in pq.read_schema(f"{data_dir}/{name}.parquet"))
+        schema = pa.schema(
+            field.with_nullable(True) for field in pq.read_schema(f"{data_dir}/{name}.parquet")
+        )
         pq.write_table(pa.Table.from_pylist(rows, schema), tmp_path / f"{name}.parquet")
 
     [found] = records(merged_area_panel(spark, str(tmp_path)).where("fiscal_year = 2020"))

@@ -29,8 +29,13 @@ def test_every_job_is_listed_with_what_it_does(capsys):
 
 
 def test_elections_from_semicolon_files(imported, tmp_path):
-    imported(tables.ELECTION_2015, '\ufeffKommunenavn;;Partikode;Antall mandater\r\n" Å;by";x; RØDT ;1.000,0\r\n')
-    imported(tables.ELECTION_2019, 'Antall mandater;Partikode;Kommunenavn\n2;H;"å;by"\nNA;A;"å;by"\n')
+    imported(
+        tables.ELECTION_2015,
+        '\ufeffKommunenavn;;Partikode;Antall mandater\r\n" Å;by";x; RØDT ;1.000,0\r\n',
+    )
+    imported(
+        tables.ELECTION_2019, 'Antall mandater;Partikode;Kommunenavn\n2;H;"å;by"\nNA;A;"å;by"\n'
+    )
     cli.main(["run", "bloc_change", str(tmp_path), "--save", str(tmp_path / "result")])
     found = [tuple(row.values()) for row in pq.read_table(tmp_path / "result").to_pylist()]
     assert found == [("Å;BY", "Left", "Right", "Left_to_Right")]
@@ -38,14 +43,18 @@ def test_elections_from_semicolon_files(imported, tmp_path):
 
 def test_wide_files_keep_their_text_and_lose_other_columns(imported):
     text = '\ufeffMunicipality,X2018, 2017 ,Note\r\n0101 Aby,12.500,"",n\r\nBby,NA,7,n\r\n'
-    assert_same_rows(imported(tables.HEALTH_COSTS, text), [("0101 Aby", None, "12.500"), ("Bby", "7", None)])
+    assert_same_rows(
+        imported(tables.HEALTH_COSTS, text), [("0101 Aby", None, "12.500"), ("Bby", "7", None)]
+    )
     assert_same_rows(imported(tables.POPULATION, text), [("0101 Aby", None, 12), ("Bby", 7, None)])
 
 
 def test_share_lines_are_numbered_in_file_order_across_splits(imported, settings):
     settings({"spark.sql.files.maxPartitionBytes": "512"})
     lines = "".join(f"S{number},Aby,2020,1e2,Inf,0.5\n" for number in range(1, 201))
-    shares = imported(tables.REPORTED_SHARES, "Name,Municipality,Year,Revenue,TotalRevenue,MarketShare\n" + lines)
+    shares = imported(
+        tables.REPORTED_SHARES, "Name,Municipality,Year,Revenue,TotalRevenue,MarketShare\n" + lines
+    )
     expected = [(n, "Aby", f"S{n}", 2020, 100.0, float("inf"), "0.5", None) for n in range(1, 201)]
     assert_same_rows(shares, expected)
 
@@ -57,8 +66,17 @@ def test_ledger_columns_are_named_by_position(imported):
     assert_same_rows(found, [("A", 2020, "Tie", "1,50", None)])
 
 
-@pytest.mark.parametrize("reader", [ingest.read_ledger_csv, ingest.read_share_csv, ingest.read_election_csv])
-def test_files_with_other_columns_are_refused(spark, tmp_path, reader):
+def test_a_line_break_in_a_field_is_read_or_refused_but_never_lost(spark, tmp_path):
+    path = tmp_path / "ledger.csv"
+    path.write_text(",".join(map(str, range(23))) + "\n" + ledger_line(supplier='"two\nlines"'))
+    with pytest.raises(Exception, match="MALFORMED"):
+        ingest.import_csv(spark, "invoice_ledger", str(path), str(tmp_path))
+    ledger = ingest.read_export(spark, "invoice_ledger", str(path), multi_line=True)
+    assert_same_rows(ledger.select("supplier", "revenue"), [("two\nlines", "5")])
+
+
+@pytest.mark.parametrize("name", ingest.EXPORTS)
+def test_files_with_other_columns_are_refused(spark, tmp_path, name):
     (tmp_path / "other.csv").write_text("a,b\n1,2\n")
     with pytest.raises(tables.MissingColumnsError):
-        reader(spark, str(tmp_path / "other.csv"))
+        ingest.read_export(spark, name, str(tmp_path / "other.csv"))

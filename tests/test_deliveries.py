@@ -40,10 +40,14 @@ def cost_lines(duck):
     cells = []
     for line in read_files(duck, "cost_files", ","):
         if line.fits_header and "Municipality" in line.header:
-            years = [name[-4:] if re.fullmatch("X?[0-9]{4}", name) else None for name in line.header]
+            years = [
+                name[-4:] if re.fullmatch("X?[0-9]{4}", name) else None for name in line.header
+            ]
             label = line.text(line.header.index("Municipality"))
             for year in set(years) - {None}:
-                cells.append((line.file_id, line.number, int(year), label, line.text(years.index(year))))
+                cells.append(
+                    (line.file_id, line.number, int(year), label, line.text(years.index(year)))
+                )
     return cells
 
 
@@ -87,19 +91,25 @@ def restated_shares(data_dir, ledger_lines, tmp_path_factory):
         """)
         duck.execute(f"""
             CREATE OR REPLACE VIEW invoice_ledger AS
-            FROM '{data_dir}/invoice_ledger.parquet' ANTI JOIN winners USING (municipality, fiscal_year)
+            FROM '{data_dir}/invoice_ledger.parquet'
+            ANTI JOIN winners USING (municipality, fiscal_year)
             UNION ALL BY NAME FROM winners
         """)
         return duck.sql(f"""
             SELECT *, EXISTS (
-                FROM winners w WHERE w.municipality = s.municipality AND w.fiscal_year = s.fiscal_year
+                FROM winners w
+                WHERE w.municipality = s.municipality AND w.fiscal_year = s.fiscal_year
             )
             FROM ({definition("ledger_market_share")}) s
         """).fetchall()
 
 
-def test_restatement_ignores_older_files_that_come_again(spark, data_dir, restated_shares, tmp_path):
-    assert_same_rows(merges.market_share_restatement(spark, data_dir, str(tmp_path)), restated_shares)
+def test_restatement_ignores_older_files_that_come_again(
+    spark, data_dir, restated_shares, tmp_path
+):
+    assert_same_rows(
+        merges.market_share_restatement(spark, data_dir, str(tmp_path)), restated_shares
+    )
     older = LEDGER_FILES.read(spark, data_dir).where("file_id <= 40")
     assert_same_rows(merges.restate_market_shares(Store(spark, tmp_path), older), restated_shares)
 
@@ -130,7 +140,9 @@ COST_COLUMNS = ("mun_name", "fiscal_year", "total_cost", "total_cost_lag1", "rev
 
 
 def test_cost_revisions_refresh_later_years(spark, data_dir, revised_costs):
-    assert_same_rows(merges.cost_revision_merge(spark, data_dir).select(*COST_COLUMNS), revised_costs)
+    assert_same_rows(
+        merges.cost_revision_merge(spark, data_dir).select(*COST_COLUMNS), revised_costs
+    )
 
 
 def test_cost_files_may_come_in_reverse_order(spark, data_dir, revised_costs):

@@ -34,7 +34,8 @@ READINGS = [
     ("1" + "0" * 15, None, None, None),
     ("9" * 400, None, None, None),
     ("0" * 60 + "7", 7.0, 7.0, 7.0),
-    *((cell, None, None, None) for cell in (".", "..", "", "-", "NaN", "\N{ARABIC-INDIC DIGIT ONE}", None)),
+    ("\N{ARABIC-INDIC DIGIT ONE}", None, None, None),
+    *((cell, None, None, None) for cell in (".", "..", "", "-", "NaN", None)),
 ]
 
 
@@ -79,7 +80,8 @@ def test_ratios_are_rounded_exactly(table):
     rows = [(Decimal(a) / 100, Decimal(b) / 100, float(round(Fraction(a, b), 4))) for a, b in cents]
     rows.append((Decimal(1), Decimal(0), None))
     pairs = table("part decimal(27,2), total decimal(37,2)", [row[:2] for row in rows])
-    assert tuples(pairs.select("*", arithmetic.rounded_ratio(F.col("part"), F.col("total")))) == rows
+    ratio = arithmetic.rounded_ratio(F.col("part"), F.col("total"))
+    assert tuples(pairs.select("*", ratio)) == rows
 
 
 def test_missing_values_stay_missing(table):

@@ -21,7 +21,8 @@ def test_forecast_beats_its_baseline_without_seeing_the_year(spark, data_dir, de
     valid = pd.DataFrame(records(defined("loyalty_panel"))).dropna(subset="loyalty_adj")
     actual = valid[valid.fiscal_year == 2024].set_index("municipality").loyalty_adj.sort_index()
     past = valid[valid.fiscal_year < 2024]
-    own = past.groupby("municipality").loyalty_adj.agg(["sum", "count"]).reindex(actual.index).fillna(0)
+    own = past.groupby("municipality").loyalty_adj.agg(["sum", "count"])
+    own = own.reindex(actual.index).fillna(0)
     baseline = (own["sum"] + 3 * past.loyalty_adj.mean()) / (own["count"] + 3)
     errors = [((guess - actual) ** 2).mean() for guess in (found.predicted, baseline)]
 
@@ -50,13 +51,18 @@ def test_exit_risk_beats_its_baseline_without_seeing_the_year(spark, data_dir, d
     revenue = bought[bought.fiscal_year == 2023].revenue.astype(float)
     exited = ~revenue.index.isin(bought[bought.fiscal_year == 2024].index)
     baseline = -revenue / revenue.groupby("municipality").transform("sum")
-    areas = {"risk": area_under_curve(exited, found.risk), "baseline": area_under_curve(exited, baseline)}
+    areas = {
+        "risk": area_under_curve(exited, found.risk),
+        "baseline": area_under_curve(exited, baseline),
+    }
 
     assert list(found.index) == list(revenue.index)
     assert list(found.exited) == list(exited)
     assert found.risk.between(0, 1).all()
     assert areas["risk"] > areas["baseline"]
-    assert_same_rows(Store(spark, tmp_path)["exit_risk_scores"].read(), areas.items(), tolerance=1e-3)
+    assert_same_rows(
+        Store(spark, tmp_path)["exit_risk_scores"].read(), areas.items(), tolerance=1e-3
+    )
 
     blind = exit_risk.exit_risks(read_purchases(spark, data_dir).where("fiscal_year < 2024"), 2023)
     assert_same_rows(blind.drop("exited", "baseline"), result.drop("exited"))
@@ -90,7 +96,9 @@ def test_segments_are_settled_ordered_and_independent_of_layout(spark, data_dir)
     assert_same_rows(segments.segment_buyers(shuffled), result)
 
 
-@pytest.mark.parametrize("loyalties", [[], [0.5] * 3, [0.9, 0.1, 0.9], [0.0] * 50 + [0.1, 0.2, 0.3, 1.0]])
+@pytest.mark.parametrize(
+    "loyalties", [[], [0.5] * 3, [0.9, 0.1, 0.9], [0.0] * 50 + [0.1, 0.2, 0.3, 1.0]]
+)
 def test_few_distinct_buyers_get_a_segment_each(table, loyalties):
     sample = table(
         "municipality string, loyalty_adj double, log_num_suppliers double, total_revenue double",

@@ -41,7 +41,9 @@ def population(table):
 
 def test_entering_and_leaving_the_market_is_masked(reported, population):
     panel = panel_from_report(reported, population)
-    found = panel.where("municipality = 'A'").select("fiscal_year", "num_suppliers", "tvd", "loyalty_adj")
+    found = panel.where("municipality = 'A'").select(
+        "fiscal_year", "num_suppliers", "tvd", "loyalty_adj"
+    )
     expected = [
         (2017, 2, 0.5, None),
         (2018, 2, 0.4, 0.6),
@@ -56,10 +58,17 @@ def test_entering_and_leaving_the_market_is_masked(reported, population):
 def test_a_new_year_brings_in_earlier_rows_and_can_be_added_twice(spark, reported, population):
     store = Store(spark)
     store_panel_and_sample(store, reported.where("fiscal_year < 2021"), population.drop("x2021"))
-    expected = [("A", 2018, 0.6, False), ("A", 2019, 1.0, False), ("B", 2018, 0.0, True), ("B", 2021, 0.5, True)]
+    expected = [
+        ("A", 2018, 0.6, False),
+        ("A", 2019, 1.0, False),
+        ("B", 2018, 0.0, True),
+        ("B", 2021, 0.5, True),
+    ]
     for _ in range(2):
         sample = add_year(store, reported, population, 2021)
-        assert_same_rows(sample.select("municipality", "fiscal_year", "loyalty_adj", "added"), expected)
+        assert_same_rows(
+            sample.select("municipality", "fiscal_year", "loyalty_adj", "added"), expected
+        )
     assert_same_rows(store["loyalty_panel"].read(), panel_from_report(reported, population))
     with pytest.raises(ValueError, match="no column for 2022"):
         add_year(store, reported, population, 2022)

@@ -8,6 +8,7 @@ from spendpanel.models import fixed_effects, random_effects, refits
 from spendpanel.models.logistic import fit_logistic
 from spendpanel.models.panel import (
     PanelModel,
+    checked_panel,
     dimensions,
     index_violations,
     panel_moments,
@@ -45,7 +46,8 @@ def test_unbalanced_panel_gives_the_known_figures(spark, panel):
     within, random = fit_both(panel)
     assert_same_rows(dimensions(panel, "e", "t"), [(13, 5, 3, 2, 3, False)])
     assert (*within.estimates, *within.std_errors) == pytest.approx((1.59420290, 0.13372882))
-    assert (within.df_residual, within.tss, within.rss) == pytest.approx((7, 61.3333333, 2.87922705))
+    assert within.df_residual == 7
+    assert (within.tss, within.rss) == pytest.approx((61.3333333, 2.87922705))
     expected = {
         random_effects.variance_table: [(0.41131815, 7.78092821, 0.83953020, 0.86841099)],
         random_effects.random_coefficient_table: [
@@ -55,7 +57,8 @@ def test_unbalanced_panel_gives_the_known_figures(spark, panel):
     }
     for report, rows in expected.items():
         assert_same_rows(report(spark, random), rows, tolerance=1e-7)
-    assert random_effects.hausman_table(spark, random).first().chi_squared == pytest.approx(0.64428554)
+    hausman = random_effects.hausman_table(spark, random).first()
+    assert hausman.chi_squared == pytest.approx(0.64428554)
 
 
 def test_period_effects_are_indicators_not_period_means(panel):
@@ -83,9 +86,12 @@ def test_collinear_regressors_are_dropped_and_reported(panel, caplog):
 def test_a_perfect_fit_has_no_test_statistics(spark, panel):
     rows = panel.selectExpr("e", "t", "x", "x / 10 + ln(ascii(e)) AS y")
     within, random = fit_both(rows)
-    assert_same_rows(fixed_effects.coefficient_table(spark, within), [("x", 0.1, 0.0, None, None, 7)])
+    assert_same_rows(
+        fixed_effects.coefficient_table(spark, within), [("x", 0.1, 0.0, None, None, 7)]
+    )
     statistics = records(fixed_effects.goodness_of_fit(rows, {"within": within}))[0]
-    assert (statistics["r_squared"], statistics["f_statistic"], statistics["f_p_value"]) == (1, None, None)
+    assert statistics["r_squared"] == 1
+    assert statistics["f_statistic"] is statistics["f_p_value"] is None
     assert random is None
 
 
@@ -114,6 +120,13 @@ def test_an_empty_panel_is_still_described(table):
 def test_repeated_and_missing_keys_are_reported(table):
     panel = table(SCHEMA, [*ROWS, ROWS[0], (None, 1, 0, 0), ("a", None, 0, 0)])
     assert_same_rows(index_violations(panel, "e", "t"), [("a", 1, 2), (None, 1, 1), ("a", None, 1)])
+    with pytest.raises(ValueError, match="not a panel"):
+        checked_panel(panel, MODEL)
+
+
+def test_incomplete_rows_are_left_out(table):
+    panel = table(SCHEMA, [*ROWS, ("f", 1, None, 1), ("f", 2, 1, float("nan"))])
+    assert_same_rows(checked_panel(panel, MODEL), table(SCHEMA, ROWS))
 
 
 def test_leaving_out_an_extreme_entity_stays_exact(table):
@@ -154,7 +167,9 @@ def test_two_way_effects_without_broadcasts_equal_a_dense_solve(table, caplog):
     frame = pd.DataFrame(rows, columns=["buyer", "seller", "y"])
     x = pd.get_dummies(frame[["buyer", "seller"]], dtype=float)
     effects = np.linalg.solve(x.T @ x + np.eye(x.shape[1]), x.T @ (frame.y - frame.y.mean()))
-    expected = [(*name.split("_"), int(x[name].sum()), b) for name, b in zip(x, effects, strict=True)]
+    expected = [
+        (*name.split("_"), int(x[name].sum()), b) for name, b in zip(x, effects, strict=True)
+    ]
     arguments = (table("buyer string, seller string, y double", rows), "buyer", "seller", "y")
 
     assert_same_rows(two_way_effects(*arguments, max_broadcast_levels=0), expected)

@@ -10,7 +10,8 @@ from tests.helpers import assert_same_rows, records
 
 def close_to(search, candidates):
     similar = (text for text in candidates if len(set(text) ^ set(search)) <= 4)
-    measured = ((edit_distance(search, text), text) for text in similar if abs(len(text) - len(search)) <= 2)
+    similar = (text for text in similar if abs(len(text) - len(search)) <= 2)
+    measured = ((edit_distance(search, text), text) for text in similar)
     return sorted(pair for pair in measured if pair[0] <= 2)
 
 
@@ -20,7 +21,8 @@ def test_near_matches_finds_every_close_pair_at_any_length(table):
     def edited(text):
         for _ in range(chance.randint(0, 3)):
             place = chance.randint(0, len(text))
-            text = text[:place] + chance.choice(["", *letters]) + text[place + chance.randint(0, 1) :]
+            inserted, deleted = chance.choice(["", *letters]), chance.randint(0, 1)
+            text = text[:place] + inserted + text[place + deleted :]
         return text
 
     lengths = [*range(7), *range(LONGEST_BY_DELETION - 3, LONGEST_BY_DELETION + 5), 120]

@@ -37,24 +37,38 @@ def test_first_and_last_rows_stay_whole(table):
 def test_ranks_run_on_across_partitions(table, settings):
     settings(MANY_PARTITIONS)
     sizes = {"hot": 700, None: 150, "small": 3, "single": 1}
-    expected = [(group, -rank, rank) for group, size in sizes.items() for rank in range(1, size + 1)]
-    rows = table("g string, v int", [row[:2] for row in random.Random(0).sample(expected, len(expected))])
+    expected = [
+        (group, -rank, rank) for group, size in sizes.items() for rank in range(1, size + 1)
+    ]
+    rows = table(
+        "g string, v int", [row[:2] for row in random.Random(0).sample(expected, len(expected))]
+    )
     assert_same_rows(with_rank(rows, [F.desc("v")], "rank", within=["g"]), expected)
 
 
 def test_quantiles_are_exact_across_partitions(table, settings):
     settings(MANY_PARTITIONS)
     chance, wanted = random.Random(0), {"a": 0.0, "b": 0.25, "c": 0.5, "d": 0.9, "e": 1.0}
-    groups = {"hot": [0.0] * 300 + [chance.gauss() for _ in range(502)], None: [1.0, 4.0], "one": [7.0]}
+    groups = {
+        "hot": [0.0] * 300 + [chance.gauss() for _ in range(502)],
+        None: [1.0, 4.0],
+        "one": [7.0],
+    }
     rows = [(group, value) for group, values in groups.items() for value in [*values, None]]
-    expected = [(group, *np.quantile(values, list(wanted.values()))) for group, values in groups.items()]
-    assert_same_rows(exact_quantiles(table("g string, v double", rows), ["g"], "v", wanted), expected)
+    expected = [
+        (group, *np.quantile(values, list(wanted.values()))) for group, values in groups.items()
+    ]
+    assert_same_rows(
+        exact_quantiles(table("g string, v double", rows), ["g"], "v", wanted), expected
+    )
 
 
 def test_alignment_shows_exits_and_never_bridges_a_gap(table):
     last = 2**31 - 1
     rows = [(None, 1, 10), (None, 2, None), (None, 4, 40), ("b", None, 1), ("c", last, 5)]
-    aligned = align_previous_period(table("key string, fiscal_year int, v int", rows), ["key"], ["v"])
+    aligned = align_previous_period(
+        table("key string, fiscal_year int, v int", rows), ["key"], ["v"]
+    )
     expected = [
         (None, 1, True, 10, None),
         (None, 2, True, None, 10),

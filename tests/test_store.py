@@ -31,8 +31,12 @@ def test_a_rerun_replaces_and_a_half_written_table_is_not_seen(spark, table, tmp
 def test_upserts_replace_whole_groups(spark, table, tmp_path, monkeypatch, most_pending, n_folders):
     monkeypatch.setattr(store_module, "MAX_PENDING_UPSERTS", most_pending)
     stored = Store(spark, tmp_path)["t"]
-    stored.upsert(table(SCHEMA, [("a", 1), ("a", 2), (None, 3), ("b", 4), ("c", 5), ("e", 0)]), ["key"])
-    stored.upsert(table(SCHEMA, [("a", 6), ("d", 7)]), ["key"], cleared=table("key string", zip("ab")))
+    stored.upsert(
+        table(SCHEMA, [("a", 1), ("a", 2), (None, 3), ("b", 4), ("c", 5), ("e", 0)]), ["key"]
+    )
+    stored.upsert(
+        table(SCHEMA, [("a", 6), ("d", 7)]), ["key"], cleared=table("key string", zip("ab"))
+    )
     stored.upsert(table(SCHEMA, [(None, 8)]), ["key"], cleared=table("key string", zip("c")))
     stored.upsert(table(SCHEMA, [("b", 9)]), ["key"])
     expected = [("a", 6), (None, 8), ("b", 9), ("d", 7), ("e", 0)]

@@ -31,15 +31,17 @@ def deliver(spark, tmp_path, monkeypatch):
 
     def run(table, start, batches):
         def work_off():
-            start(table.stream(spark, str(inbox), 1), Store(spark, tmp_path / "out")).awaitTermination()
+            stream = table.stream(spark, str(inbox), files_per_batch=1)
+            start(stream, Store(spark, tmp_path / "out")).awaitTermination()
 
         for number, batch in enumerate(batches):
             if number == len(batches) - 1:
                 work_off()
             pq.write_table(batch, inbox / f"{number}.parquet")
-        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="made-up"):
+        with monkeypatch.context() as patch:
             patch.setattr(StoredTable, "_save", save_and_fail)
-            work_off()
+            with pytest.raises(StreamingQueryException, match="made-up"):
+                work_off()
         work_off()
         return Store(spark, tmp_path / "out")
 
@@ -98,11 +100,16 @@ def test_the_latest_election_file_counts_whenever_it_arrives(deliver, read_input
 
     def batch(files):
         header = "Kommunenavn;Partikode;Antall mandater\n"
-        rows = [{"file_id": n, "file_name": "f", "file_text": header + text} for n, text in files.items()]
+        rows = [
+            {"file_id": n, "file_name": "f", "file_text": header + text}
+            for n, text in files.items()
+        ]
         return pa.Table.from_pylist(rows, schema)
 
     batches = [
-        batch({2: "Aby;A;1\nBby;A;1\nCby;A;9", 3: "Aby;H;2,5\nAby;H;2,5\nAby;FRP;1\nCby;A;0\nNA;A;4"}),
+        batch(
+            {2: "Aby;A;1\nBby;A;1\nCby;A;9", 3: "Aby;H;2,5\nAby;H;2,5\nAby;FRP;1\nCby;A;0\nNA;A;4"}
+        ),
         batch({1: "Aby;A;9\nCby;A;9\nDby;A;3\nDby;V;3", 4: "Bby;SV;7\ntoo;short"}),
     ]
     store = deliver(tables.ELECTION_FILES, elections.maintain_majorities, batches)
