@@ -15,6 +15,7 @@ def join_on(
     Spark shuffles a null-safe join on derived keys, so the join has exchanges of its own and does
     not share them with an aggregate before or after it. Adaptive execution only splits the hot
     partitions of joins with that shape, which makes this the join to use wherever a key may be hot.
+    Two such joins in a row on the same keys do share an exchange, and should be merged into one.
     """
     renamed = {key: f"_right_{key}" for key in keys}
     condition = " AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items())

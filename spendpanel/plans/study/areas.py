@@ -42,10 +42,9 @@ def member_sizes(links: DataFrame, spine: DataFrame) -> DataFrame:
         .groupBy(F.col("municipality").alias("present"))
         .agg(F.avg("inhabitants").alias("size"))
     )
-    successions = with_group_values(
-        links.where("present != former"), ["present"], n_former=F.count("*")
-    )
-    inherited = join_on(successions, present, ["present"]).selectExpr(
+    successions = links.where("present != former")
+    successors = successions.groupBy("present").agg(F.count("*").alias("n_former"))
+    inherited = join_on(successions, successors.join(present, "present"), ["present"]).selectExpr(
         "former AS mun_name", "size / n_former AS inherited"
     )
     return (

@@ -65,15 +65,10 @@ class StoredTable:
             raise FileNotFoundError(f"no finished table at {self.path}")
         upserts = [version for version in versions if version.change == "upsert"]
         schema = self._schema((upserts or versions)[-1])
-        rows = _restrict(self._scan(versions, schema), matching)
+        rows = self._scan(versions, schema)
         if upserts:
-            keys = schema[_REMOVED].metadata["keys"]
-            changes = _restrict(self._scan(upserts, schema), matching)
-            newest = changes.groupBy(*keys).agg(F.expr(f"max({_NUMBER}) AS _newest"))
-            rows = join_on(rows, newest, keys, "left").where(
-                f"{_NUMBER} >= coalesce(_newest, 0) AND {_REMOVED} IS NOT TRUE"
-            )
-        return rows.drop(_VERSION, _REMOVED, "_newest")
+            return _apply_upserts(rows, self._scan(upserts, schema), matching)
+        return _restrict(rows, matching).drop(_VERSION)
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> "StoredTable":
         """Make ``rows`` the whole table."""
@@ -147,6 +142,20 @@ def _restrict(rows: DataFrame, matching: DataFrame | None) -> DataFrame:
     return rows if matching is None else join_on(rows, matching, matching.columns, "left_semi")
 
 
+def _apply_upserts(rows: DataFrame, changes: DataFrame, matching: DataFrame | None) -> DataFrame:
+    """Keep, of each key's rows, those of the last write that touched the key."""
+    keys = changes.schema[_REMOVED].metadata["keys"]
+    touched = _restrict(changes, matching).select(*keys, F.expr(f"{_NUMBER} AS _newest"))
+    if matching is not None and set(matching.columns) == set(keys):
+        # One join does both jobs, since a hot key cannot be split across two on the same keys.
+        touched, how = stack([touched, matching]), "inner"
+    else:
+        rows, how = _restrict(rows, matching), "left"
+    newest = touched.groupBy(*keys).agg(F.max("_newest").alias("_newest"))
+    current = f"{_NUMBER} >= coalesce(_newest, 0) AND {_REMOVED} IS NOT TRUE"
+    return join_on(rows, newest, keys, how).where(current).drop(_VERSION, _REMOVED, "_newest")
+
+
 class CsvTable(StoredTable):
     """A table that is handed over as comma CSV with a header, and is only ever replaced whole."""
 
