@@ -3,42 +3,22 @@
 Each source writes numbers its own way, and the same text can mean different things: ``12.5`` is
 12.5 in the ledger but 125 in the statistics tables. The readers are therefore kept apart. All
 of them give null for text they cannot read and never raise, whatever the session's ANSI mode.
+
+The readers leave it to Spark's cast to judge the order of digits, signs and points. They only keep
+other characters away from it, as it would also accept ``1d`` or ``NaN``.
 """
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
 # Figures of this size or more are misread text, not money. Both decimal types end just below it.
 LARGEST_MAGNITUDE = 10**15
 MONEY = "decimal(17,2)"
 FINE_DECIMAL = "decimal(30,15)"
 
-_DIGITS = r"(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)"
-_EXPONENT = r"(?:[eE][+-]?[0-9]++)?"
 _FOREIGN_TO_AMOUNTS = "[^0-9,. -]"
 
 
-def _cast_if(text: Column, pattern: str, data_type: DataType | str = "double") -> Column:
-    """Cast only text that matches in full; Spark's cast alone also accepts ``1d`` or ``NaN``."""
-    return F.when(text.rlike(rf"\A(?:{pattern})\z"), text.try_cast(data_type))
-
-
-def _replace(text: Column | str, replacements: dict[str, str]) -> Column:
-    """Replace literal characters in turn, which is much faster than ``translate`` or a pattern."""
-    for old, new in replacements.items():
-        text = F.replace(text, F.lit(old), F.lit(new))
-    return text
-
-
-def _comma_as_decimal_mark(text: Column | str) -> Column:
-    return _replace(text, {".": "", ",": "."})
-
-
-def _if_plausible(number: Column) -> Column:
-    return F.when((number > -LARGEST_MAGNITUDE) & (number < LARGEST_MAGNITUDE), number)
-
-
 def ledger_amount(text: Column | str) -> Column:
     """Read a ledger amount as exact money, guessing the decimal mark from how the text ends.
 
@@ -46,7 +26,7 @@ def ledger_amount(text: Column | str) -> Column:
     group thousands. Two consequences are deliberate, and ``ledger_amount_audit`` counts both:
     ``1 234,56`` is unreadable, and brackets or a typographic minus lose their sign.
     """
-    usual = _replace(text, {"\xa0": " "})
+    usual = _replace(text, {"\N{NO-BREAK SPACE}": " "})
     spaced = F.regexp_replace(usual, r"(?U)[\s\x{200B}]", " ")
     stripped = F.regexp_replace(spaced, _FOREIGN_TO_AMOUNTS, "")
     # Few lines hold anything foreign, and the test is cheaper than the two replacements.
@@ -60,9 +40,10 @@ def ledger_amount(text: Column | str) -> Column:
 
 
 def european_number(text: Column | str) -> Column:
-    """Read a statistics cell whose thousands are grouped by dots or any white space."""
-    plain = _comma_as_decimal_mark(F.regexp_replace(text, r"(?U)\s+", ""))
-    return _if_plausible(_cast_if(plain, f"[+-]?{_DIGITS}{_EXPONENT}"))
+    """Read a statistics cell: a decimal comma, and thousands grouped by dots or white space."""
+    plain = _comma_as_decimal_mark(F.regexp_replace(text, r"(?U)\s", ""))
+    is_numeric = _matches(text, r"(?U)[\s.,+-]*+[0-9][0-9.,\seE+-]*+")
+    return _if_plausible(F.when(is_numeric, plain.try_cast("double")))
 
 
 def accounting_number(text: Column, data_type: str = "double") -> Column:
@@ -71,22 +52,42 @@ def accounting_number(text: Column, data_type: str = "double") -> Column:
     Units such as ``%`` are ignored. Brackets count only as the very first and last character.
     """
     marked = _comma_as_decimal_mark(_replace(text, {"\N{MINUS SIGN}": "-"}))
-    plain = F.regexp_replace(marked, "[^0-9.-]", "")
-    number = _if_plausible(_cast_if(plain, f"-?{_DIGITS}", data_type))
-    return F.when(text.like("(%)"), -F.abs(number)).otherwise(number)
+    number = F.regexp_replace(marked, "[^0-9.-]", "").try_cast(data_type)
+    signed = F.when(text.like("(%)"), -F.abs(number)).otherwise(number)
+    # About half of all cells are marked missing, and a cast that fails is slow.
+    return _if_plausible(F.when(text.rlike("[0-9]"), signed))
 
 
 def decimal_comma_number(text: Column | str) -> Column:
     """Read a field of a semicolon-separated file: grouping dots, decimal comma, no exponent."""
-    return _cast_if(_comma_as_decimal_mark(text), f"[+-]?{_DIGITS}")
+    return F.when(_matches(text, "[0-9.,+-]++"), _comma_as_decimal_mark(text).try_cast("double"))
 
 
 def decimal_point_number(text: Column | str) -> Column:
     """Read a number as programs write it: decimal point, optional exponent, or an infinity."""
-    trimmed = F.btrim(text, F.lit(" \t\n\x0b\x0c\r"))
-    return _cast_if(trimmed, f"[+-]?(?:{_DIGITS}{_EXPONENT}|(?i:inf|infinity))")
+    is_numeric = _matches(text, r"\s*+[+-]?(?:[0-9.eE+-]++|(?i:inf|infinity))\s*+")
+    return F.when(is_numeric, F.trim(text).try_cast("double"))
 
 
-def whole_number(text: Column | str, data_type: DataType | str) -> Column:
+def whole_number(text: Column | str, data_type: str) -> Column:
     """Read optionally signed digits that fit the integer type."""
-    return _cast_if(F.trim(text), "[+-]?[0-9]++", data_type)
+    return F.when(_matches(text, " *+[+-]?[0-9]++ *+"), F.trim(text).try_cast(data_type))
+
+
+def _matches(text: Column | str, pattern: str) -> Column:
+    return F.rlike(text, F.lit(rf"\A(?:{pattern})\z"))
+
+
+def _replace(text: Column | str, replacements: dict[str, str]) -> Column:
+    """Replace literal characters in turn, which is faster than ``translate`` or a pattern."""
+    for old, new in replacements.items():
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
+
+
+def _comma_as_decimal_mark(text: Column | str) -> Column:
+    return _replace(text, {".": "", ",": "."})
+
+
+def _if_plausible(number: Column) -> Column:
+    return F.when((number > -LARGEST_MAGNITUDE) & (number < LARGEST_MAGNITUDE), number)

@@ -53,9 +53,10 @@ def seats_by_bloc(
     results: DataFrame, councils: Sequence[Column | str], blocs: Blocs = NATIONAL_BLOCS
 ) -> DataFrame:
     """Add up the seats won per council and bloc, and name the leading bloc."""
-    seats = F.col("antall_mandater")
-    bloc = blocs.of(trim_padding("partikode"))
-    totals = results.groupBy(*councils).agg(
+    trimmed = results.withColumn("partikode", trim_padding("partikode"))
+    sided = trimmed.withColumn("bloc", blocs.of(F.col("partikode")))
+    seats, bloc = F.col("antall_mandater"), F.col("bloc")
+    totals = sided.groupBy(*councils).agg(
         *(
             sum_or_zero(F.when((bloc == name) & (seats > 0), seats)).alias(f"{name.lower()}_seats")
             for name in ("Left", "Right", "Other")

@@ -20,15 +20,25 @@ from spendpanel.operators.reshape import split_coded_labels, unpivot_years
 from spendpanel.plans.covariates.costs import build_cost_features
 from spendpanel.plans.covariates.results import build_result_features, counted_result
 from spendpanel.plans.elections.blocs import majority_change, seats_by_bloc
-from spendpanel.plans.loyalty.panel import build_panel, population_long, select_sample
-from spendpanel.plans.loyalty.reported import PANEL_KEY, read_resolved_shares
+from spendpanel.plans.loyalty.panel import build_panel, population_spine, select_sample
+from spendpanel.plans.loyalty.reported import PANEL_KEY, resolve_shares
 from spendpanel.plans.names.lineage import constant_border_areas, name_links
 from spendpanel.plans.study.frame import LOYALTY_MODEL
-from spendpanel.runtime import materialize
+from spendpanel.runtime import materialize, run_together
 from spendpanel.sources import tables
 
 AREA_YEAR = ["area", "fiscal_year"]
 
+_INPUTS = (
+    tables.INVOICE_LEDGER,
+    tables.REPORTED_SHARES,
+    tables.POPULATION,
+    tables.HEALTH_COSTS,
+    tables.OPERATING_RESULTS,
+    tables.ELECTION_2015,
+    tables.ELECTION_2019,
+)
+
 
 def member_sizes(links: DataFrame, spine: DataFrame) -> DataFrame:
     """The inhabitants that each name stands for, as ``size``.
@@ -105,18 +115,22 @@ def area_sample(resolved: DataFrame, spine: DataFrame, directory: DataFrame) ->
     return select_sample(build_panel(pooled, area_spine)).withColumnRenamed("municipality", "area")
 
 
-def area_means(wide: DataFrame, value: Column, directory: DataFrame) -> DataFrame:
-    """The mean ``value`` of a wide table's ``cell`` over each area's reporting members, per year.
+def area_cells(wide: DataFrame, value: Column, directory: DataFrame) -> DataFrame:
+    """The ``value`` of each ``cell`` of a wide table, with the area and size of its member."""
+    # Years of validity are dropped from a label, but a county that tells namesakes apart is kept.
+    code_or_years = r"^[0-9]{4}|\([^()]*[0-9][^()]*\)"
+    name = F.regexp_replace(trim_white_space("municipality"), code_or_years, "")
+    members = with_area(split_coded_labels(wide, "municipality"), name, directory)
+    return unpivot_years(members, ["area", "mun_key", "size"], "cell").withColumn("value", value)
+
+
+def area_means(cells: DataFrame) -> DataFrame:
+    """The mean ``value`` over each area's reporting members, per year.
 
     Both statistics are ratios, so members are not added but averaged, weighted by their size.
     Repeated rows of one member count once.
     """
-    # Years of validity are dropped from a label, but a county that tells namesakes apart is kept.
-    code_or_years = r"^[0-9]{4}|\([^()]*[0-9][^()]*\)"
-    label = F.regexp_replace(trim_white_space("municipality"), code_or_years, "")
-    coded = split_coded_labels(wide, "municipality")
-    cells = unpivot_years(with_area(coded, label, directory), ["area", "mun_key", "size"], "cell")
-    members = cells.groupBy(*AREA_YEAR, "mun_key", "size").agg(F.avg(value).alias("value"))
+    members = cells.groupBy(*AREA_YEAR, "mun_key", "size").agg(F.avg("value").alias("value"))
     return members.groupBy(F.col("area").alias("mun_name"), "fiscal_year").agg(
         F.expr("sum(size * value) / sum(size) FILTER (WHERE value IS NOT NULL) AS value")
     )
@@ -157,18 +171,21 @@ def area_frame(
 
 def merged_area_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the model frame with one row per constant-border area and year."""
-
-    def read(table: tables.InputTable) -> DataFrame:
-        return table.read(spark, data_dir)
-
-    spine = population_long(spark, data_dir)
-    directory = area_directory(name_links(read(tables.INVOICE_LEDGER)), spine)
-    result = counted_result(accounting_number(F.col("cell")))
+    ledger, reported, population, costs, results, earlier, later = tables.read_all(
+        spark, data_dir, _INPUTS
+    )
+    spine = population_spine(population)
+    directory, resolved = run_together(
+        spark,
+        lambda: area_directory(name_links(ledger), spine),
+        lambda: materialize(resolve_shares(reported)),
+    )
+    result_cells = area_cells(results, accounting_number(F.col("cell")), directory)
     return area_frame(
-        area_sample(read_resolved_shares(spark, data_dir), spine, directory),
-        area_means(read(tables.HEALTH_COSTS), european_number("cell"), directory),
-        area_means(read(tables.OPERATING_RESULTS), result, directory),
-        area_majorities(read(tables.ELECTION_2015), read(tables.ELECTION_2019), directory),
+        area_sample(resolved, spine, directory),
+        area_means(area_cells(costs, european_number("cell"), directory)),
+        area_means(result_cells.withColumn("value", counted_result(F.col("value")))),
+        area_majorities(earlier, later, directory),
     )
 
 

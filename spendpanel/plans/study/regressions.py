@@ -12,7 +12,7 @@ from spendpanel.models.fixed_effects import (
     goodness_of_fit,
     score,
 )
-from spendpanel.models.panel import PanelMoments, panel_moments, with_period_effects
+from spendpanel.models.panel import panel_moments, with_period_effects
 from spendpanel.models.random_effects import (
     RandomFit,
     fit_random,
@@ -38,10 +38,14 @@ from spendpanel.sources.store import Store
 class StudyFits:
     """The fixed-effects models without and with year effects, from one set of moments."""
 
-    def __init__(self, rows: DataFrame):
-        """Fit on estimation rows, which are read more than once and should be materialised."""
+    def __init__(self, rows: DataFrame, with_between: bool = False):
+        """Fit on estimation rows, which are read more than once and should be materialised.
+
+        ``with_between`` also gathers the moments that pooled and random-effects fits need.
+        """
+        between = LOYALTY_MODEL.variables if with_between else ()
         self.rows, model = with_period_effects(rows, LOYALTY_MODEL)
-        self.moments: PanelMoments = panel_moments(self.rows, model, LOYALTY_MODEL.variables)
+        self.moments = panel_moments(self.rows, model, between)
         self.within = fit_within(self.moments, LOYALTY_MODEL.regressors)
         self.within_year = fit_within(self.moments)
 
@@ -65,7 +69,7 @@ def run_models(store: Store) -> DataFrame:
     spark = store.spark
     columns = (*MODEL_KEY, "n_rows", "n_names", *LOYALTY_MODEL.variables)
     index = materialize(index_frame(Prepared.load(store)).select(*columns))
-    fits = StudyFits(estimation_rows(index))
+    fits = StudyFits(estimation_rows(index), with_between=True)
     random = fit_random(fits.moments, fits.within)
     statistics, *_ = run_together(
         spark,
@@ -103,8 +107,8 @@ def _as_figures(report: DataFrame) -> DataFrame:
     return report.selectExpr("model", term, f"stack({len(figures)}, {pairs}) AS (statistic, value)")
 
 
-def _read_fits(spark: SparkSession, data_dir: str) -> StudyFits:
-    return StudyFits(materialize(read_estimation_rows(spark, data_dir)))
+def _read_fits(spark: SparkSession, data_dir: str, with_between: bool = False) -> StudyFits:
+    return StudyFits(materialize(read_estimation_rows(spark, data_dir)), with_between)
 
 
 def _read_random_fit(spark: SparkSession, data_dir: str) -> RandomFit | None:
@@ -168,6 +172,6 @@ def clustered_standard_errors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def effects_f_tests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Test whether municipality effects, and then year effects, are needed at all."""
-    fits = _read_fits(spark, data_dir)
+    fits = _read_fits(spark, data_dir, with_between=True)
     tests = effect_tests(spark, fits.moments, fits.within, fits.within_year)
     return tests.replace({"entity": "municipality", "period": "year"}, subset="effect")

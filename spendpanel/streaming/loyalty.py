@@ -1,10 +1,14 @@
 """The loyalty panel, kept current as reported share lines arrive."""
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from spendpanel.operators.joins import join_on
 from spendpanel.operators.ranking import keep_first
+from spendpanel.operators.reshape import year_columns
 from spendpanel.plans.loyalty.panel import build_panel, population_spine
 from spendpanel.plans.loyalty.reported import PANEL_KEY, SHARE_KEY, settle_shares
 from spendpanel.runtime import materialize, report_table
@@ -17,22 +21,33 @@ def maintain_loyalty_panel(
 ) -> StreamingQuery:
     """Keep the table ``loyalty_panel`` equal to the panel of all lines that have arrived.
 
-    Each batch is added to a log of lines. Its municipalities are then recomputed from that log and
-    rewritten from their earliest touched year on, as a line also changes the year after its own.
+    Each batch is added to a log of lines. A line changes its own year and the next panel year, so
+    each municipality is recomputed from the log for just the span of years that the batch reaches.
     """
     log, panel = store["share_lines"], store["loyalty_panel"]
     spine = population_spine(population)
     lines = settle_shares(reported).select(*SHARE_KEY, "line_no", "share", "total_revenue")
     if not panel.exists():
         panel.replace(build_panel(report_table(store.spark, [], lines.schema.toDDL()), spine))
+    # Neighbouring panel years are further apart than 1 only if the population table skips years.
+    step = max((b - a for a, b in pairwise(year_columns(population.columns))), default=1)
+    year = F.col("fiscal_year").cast("bigint")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        arrived = materialize(batch.dropna(subset=PANEL_KEY))
-        log.append(arrived, batch_id)
-        touched = arrived.groupBy("municipality").agg(F.min("fiscal_year").alias("since"))
-        resolved = keep_first(log.read(touched.select("municipality")), SHARE_KEY, "line_no")
-        rebuilt = build_panel(resolved, spine.join(touched, "municipality", "left_semi"))
-        changed = rebuilt.join(touched, "municipality").where("fiscal_year >= since").drop("since")
-        panel.upsert(changed, PANEL_KEY, batch_id=batch_id)
-
-    return start_merging(lines, store, "loyalty_panel", merge, every)
+        log.append(batch, batch_id)
+        spans = materialize(
+            batch.groupBy("municipality").agg(
+                F.min(year).alias("since"), (F.max(year) + step).alias("until")
+            )
+        )
+
+        def in_span(rows: DataFrame, lead_in: int) -> DataFrame:
+            inside = year.between(F.col("since") - lead_in, F.col("until"))
+            joined = join_on(rows, spans, ["municipality"])
+            return joined.where(inside).drop("since", "until")
+
+        resolved = keep_first(in_span(log.read(), step), SHARE_KEY, "line_no")
+        rebuilt = build_panel(resolved, in_span(spine, step))
+        panel.upsert(in_span(rebuilt, 0), PANEL_KEY, batch_id=batch_id)
+
+    return start_merging(lines.dropna(subset=PANEL_KEY), store, "loyalty_panel", merge, every)

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 from decimal import Decimal
 from fractions import Fraction
 
@@ -53,6 +54,54 @@ def test_each_source_has_its_own_reading(table, settings, ansi):
     assert_same_rows(found, READINGS)
 
 
+def read_step_by_step(cell: str) -> tuple:
+    """The six readers' rules in plain Python, each validating its whole grammar."""
+    digits, exponent = r"([0-9]+\.?[0-9]*|\.[0-9]+)", "([eE][+-]?[0-9]+)?"
+
+    def number(plain, grammar, limit=None):
+        if re.fullmatch(grammar, plain) and (limit is None or abs(float(plain)) < limit):
+            return float(plain)
+        return None
+
+    pointed = cell.replace(".", "").replace(",", ".")
+    signed = re.sub("[^0-9.-]", "", pointed.replace("\N{MINUS SIGN}", "-"))
+    if cell.startswith("(") and cell.endswith(")") and not signed.startswith("-"):
+        signed = "-" + signed
+    amount = re.sub("[^0-9,. -]", "", re.sub(r"[\s\N{ZERO WIDTH SPACE}]", " ", cell)).strip()
+    if re.search(",[0-9]{1,2}$", amount):
+        amount = amount.replace(".", "").replace(",", ".")
+    else:
+        amount = re.sub("," if re.search(r"\.[0-9]{1,2}$", amount) else "[ ,.]", "", amount)
+    return (
+        number(amount.strip(), f"-?{digits}", 1e15),
+        number(re.sub(r"\s", "", pointed), f"[+-]?{digits}{exponent}", 1e15),
+        number(signed, f"-?{digits}", 1e15),
+        number(pointed, f"[+-]?{digits}"),
+        number(cell.strip(" \t\n\v\f\r"), f"(?i)[+-]?({digits}{exponent}|inf|infinity)"),
+        number(cell.strip(" "), "[+-]?[0-9]+", 2**31),
+    )
+
+
+def test_readers_follow_their_rules_on_random_text(table):
+    # Made-up junk, assembled from the pieces that numbers and their dirt consist of.
+    pieces = [*"0159" * 3, "250", *".,-" * 3, *" +eEd()\t\n\v\xa0", "Inf", "inity", "NaN"]
+    pieces += ["\N{MINUS SIGN}", "\N{ZERO WIDTH SPACE}", "\N{FULLWIDTH DIGIT ONE}"]
+    chance = random.Random(0)
+    texts = {"".join(chance.choices(pieces, k=chance.randint(1, 7))) for _ in range(40_000)}
+    cell = F.col("cell")
+    cells = table("cell string", zip(texts)).repartition(4)
+    found = cells.select(
+        cell,
+        numbers.ledger_amount(cell).cast("double"),
+        numbers.european_number(cell),
+        numbers.accounting_number(cell, numbers.FINE_DECIMAL).cast("double"),
+        numbers.decimal_comma_number(cell),
+        numbers.decimal_point_number(cell),
+        numbers.whole_number(cell, "int"),
+    )
+    assert [row for row in tuples(found) if row[1:] != read_step_by_step(row[0])] == []
+
+
 def test_keys_follow_unicode(table):
     rows = [
         ("\xa0Øvre \t Ål\x85", "\xa0ØVRE \t ÅL\x85", "ØVRE \t ÅL", "øvre ål"),

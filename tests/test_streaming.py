@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -66,10 +67,13 @@ def test_arrivals_count_each_line_once(deliver, read_input, defined):
 
 def test_late_share_lines_correct_the_panel(spark, data_dir, deliver, read_input, defined):
     population = tables.POPULATION.read(spark, data_dir)
+    lines = read_input(tables.REPORTED_SHARES)
+    # The last batch is thin, so that it touches single years of municipalities.
+    is_late = np.arange(len(lines)) % 25 == 0
     store = deliver(
         tables.REPORTED_SHARES,
-        lambda lines, store: loyalty.maintain_loyalty_panel(lines, population, store),
-        interleaved_halves(read_input(tables.REPORTED_SHARES)),
+        lambda stream, store: loyalty.maintain_loyalty_panel(stream, population, store),
+        [lines.filter(~is_late), lines.filter(is_late)],
     )
     assert_same_rows(store["loyalty_panel"].read(), defined("loyalty_panel"))
 
