@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendpanel.functions.arithmetic import rounded_ratio
+from spendpanel.operators.joins import join_on
 from spendpanel.operators.ranking import with_rank
 from spendpanel.operators.shares import with_rounded_share
 from spendpanel.plans.market.ledger import (
@@ -11,6 +13,7 @@ from spendpanel.plans.market.ledger import (
     read_staffing_lines,
     read_staffing_sales,
     revenue_by,
+    supplier_sales,
 )
 from spendpanel.runtime import materialize, run_together
 from spendpanel.sources.store import Store
@@ -46,9 +49,17 @@ def in_report_order(shares: DataFrame) -> DataFrame:
     )
 
 
-def followed(shares: DataFrame, watchlist: DataFrame) -> DataFrame:
-    """The shares of listed suppliers. Filtering comes last, so totals still count everyone."""
-    return shares.join(watchlist, "supplier", "left_semi")
+def followed(rows: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """The rows of the listed suppliers."""
+    return rows.join(watchlist, "supplier", "left_semi")
+
+
+def followed_shares(lines: DataFrame, watchlist: DataFrame) -> DataFrame:
+    """The listed suppliers' market shares, without summing every other supplier on its own."""
+    totals = revenue_by(lines, *MARKET).withColumnRenamed("revenue", "total_revenue")
+    sales = join_on(supplier_sales(followed(lines, watchlist)), totals, MARKET, "left")
+    share = rounded_ratio(F.col("revenue"), F.col("total_revenue"))
+    return money_as_double(sales.withColumn("market_share", share))
 
 
 def ranked_suppliers(sales: DataFrame) -> DataFrame:
@@ -98,13 +109,13 @@ def ledger_market_share(
 
 def supplier_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all staffing suppliers by their revenue over all years and municipalities."""
-    return ranked_suppliers(read_staffing_sales(spark, data_dir))
+    return ranked_suppliers(revenue_by(read_staffing_lines(spark, data_dir), "supplier"))
 
 
 def watchlist_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show the market shares of the followed suppliers, measured against the whole market."""
-    shares = market_shares(read_staffing_sales(spark, data_dir))
-    return followed(shares, SUPPLIER_WATCHLIST.read(spark, data_dir))
+    watchlist = SUPPLIER_WATCHLIST.read(spark, data_dir)
+    return followed_shares(read_staffing_lines(spark, data_dir), watchlist)
 
 
 def county_supplier_ranking(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,15 +28,8 @@ from spendpanel.plans.loyalty.panel import (
     select_sample,
     with_valid_years,
 )
-from spendpanel.runtime import materialize, report_table
+from spendpanel.runtime import materialize, report_table, run_together
 from spendpanel.sources.store import Store
-from spendpanel.sources.tables import (
-    HEALTH_COSTS,
-    OPERATING_RESULTS,
-    POPULATION,
-    REPORTED_SHARES,
-    read_all,
-)
 
 LOYALTY_MODEL = PanelModel(
     entity="mun_key",
@@ -73,8 +66,13 @@ class Prepared(NamedTuple):
     @classmethod
     def from_inputs(cls, spark: SparkSession, data_dir: str) -> "Prepared":
         """Plan the three tables from the inputs in ``data_dir``, without storing them."""
-        inputs = (REPORTED_SHARES, POPULATION, HEALTH_COSTS, OPERATING_RESULTS)
-        return cls.from_tables(*read_all(spark, data_dir, inputs))
+        planned = run_together(
+            spark,
+            lambda: select_sample(read_panel(spark, data_dir)),
+            lambda: read_cost_features(spark, data_dir),
+            lambda: read_result_features(spark, data_dir),
+        )
+        return cls(*planned)
 
     @classmethod
     def load(cls, store: Store) -> "Prepared":

@@ -1,6 +1,8 @@
 """Whether the study's findings hold with other measures, samples, controls and link function."""
 
-from itertools import product
+from collections import defaultdict
+from functools import partial
+from itertools import chain, product
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,40 +20,44 @@ from spendpanel.plans.study.frame import (
     SURPLUS_MEASURES,
     read_estimation_rows,
 )
-from spendpanel.runtime import materialize, report_table, spread
+from spendpanel.runtime import materialize, report_table, run_together
 from spendpanel.sources.tables import INVOICE_LEDGER
 
 # The first year that was budgeted by the councils elected in 2019.
 FIRST_YEAR_IN_OFFICE = 2020
 
-_CHOICES = {
-    "supplier_term": SUPPLIER_MEASURES,
-    "surplus_term": SURPLUS_MEASURES,
-    "cost_term": COST_MEASURES,
-}
+_MEASURES = (*SUPPLIER_MEASURES, *SURPLUS_MEASURES, *COST_MEASURES)
 
 
 def sweep_specifications(rows: DataFrame) -> DataFrame:
-    """Fit every combination of measures, each on the rows that have its own three.
+    """Fit every combination of measures, each on the materialised rows that have its own three.
 
-    Rows are repeated per specification only after the shuffle by municipality.
+    Specifications that lose the same rows share one pass, whose moments cover all their measures.
     """
-    model = LOYALTY_MODEL.using([f"{choice}_value" for choice in _CHOICES])
-    specifications = []
-    for measures in product(*_CHOICES.values()):
-        fields = (
-            f"'{measure}' AS {choice}, double({measure}) AS {choice}_value"
-            for choice, measure in zip(_CHOICES, measures, strict=True)
-        )
-        specifications.append(f"struct({', '.join(fields)})")
-    repeated = spread(rows, model.entity).selectExpr(
-        model.entity, model.response, f"inline(array({', '.join(specifications)}))"
+    spark = rows.sparkSession
+    checks = (f"bool_or({name} IS NULL) AS {name}" for name in _MEASURES)
+    has_gaps = rows.selectExpr(*checks).first()
+    by_gaps = defaultdict(list)
+    for measures in product(SUPPLIER_MEASURES, SURPLUS_MEASURES, COST_MEASURES):
+        by_gaps[tuple(name for name in measures if has_gaps[name])].append(measures)
+
+    def fit_together(specifications: list[tuple[str, ...]]) -> list[tuple]:
+        used = list(dict.fromkeys(chain(*specifications)))
+        moments = panel_moments(rows.dropna(subset=used), LOYALTY_MODEL.using(used))
+        found = []
+        for measures in specifications:
+            fit = fit_within(moments, measures)
+            for term, estimate, error in zip(fit.terms, fit.estimates, fit.std_errors, strict=True):
+                found.append((*measures, term, fit.n_rows, estimate, error))
+        return found
+
+    fitted = run_together(spark, *(partial(fit_together, group) for group in by_gaps.values()))
+    return report_table(
+        spark,
+        chain(*fitted),
+        "supplier_term string, surplus_term string, cost_term string, term string,"
+        " n_rows bigint, estimate double, std_error double",
     )
-    fits = fit_per_group(repeated.dropna(), list(_CHOICES), model)
-    measure = F.coalesce(
-        *(F.when(F.col("term") == f"{choice}_value", F.col(choice)) for choice in _CHOICES)
-    )
-    return fits.select(*_CHOICES, measure.alias("term"), "n_rows", "estimate", "std_error")
 
 
 def usual_counties(ledger: DataFrame) -> DataFrame:
@@ -86,8 +92,7 @@ def fractional_logit(rows: DataFrame, model: PanelModel) -> DataFrame:
 
 def specification_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refit the fixed-effects model with every alternative supplier, surplus and cost measure."""
-    measures = (*SUPPLIER_MEASURES, *SURPLUS_MEASURES, *COST_MEASURES)
-    return sweep_specifications(read_estimation_rows(spark, data_dir, *measures))
+    return sweep_specifications(materialize(read_estimation_rows(spark, data_dir, *_MEASURES)))
 
 
 def county_fixed_effects(spark: SparkSession, data_dir: str) -> DataFrame:

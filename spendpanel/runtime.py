@@ -52,6 +52,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, through Parquet, so that Spark knows the true size of the result.
+
+    A checkpoint inherits its plan's size estimate, and a join is estimated at the product of its
+    sides. In a loop of self-joins that number soon has millions of digits and stalls planning.
+    """
+    folder = new_run_folder(rows.sparkSession)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
     """Distribute rows over all cores ahead of a step that multiplies them.
 

@@ -15,9 +15,9 @@ _HAND_OVER = {
 _UNUSED_NULL_MARKER = "\ufdd0\ufdd1"
 
 
-def write_csv(rows: DataFrame, path: str) -> None:
+def write_csv(rows: DataFrame, path: str, **options: str) -> None:
     """Write comma CSV with a header to a new folder, keeping padding, empty text and nulls."""
-    rows.write.options(**_HAND_OVER).csv(path)
+    rows.write.options(**_HAND_OVER, **options).csv(path)
 
 
 def read_typed_csv(

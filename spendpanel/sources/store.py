@@ -20,6 +20,7 @@ from spendpanel.sources.csv_files import read_typed_csv, write_csv
 # Reading applies pending upserts with a join; after this many the table is written out afresh.
 MAX_PENDING_UPSERTS = 16
 
+_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 _VERSION = "table_version"
 _NUMBER = f"int(left({_VERSION}, 9))"
 _REMOVED = "key_removed"
@@ -90,15 +91,14 @@ class StoredTable:
         Keys listed in ``cleared`` lose their stored rows even if ``rows`` has none for them. Only
         the change is written. All upserts to a table must use the same keys.
         """
-        change = rows.withColumn(_REMOVED, F.lit(False))
-        if cleared is not None:
-            change = stack([change, cleared.select(*keys, F.lit(True).alias(_REMOVED))])
         versions = self._current()
         if not versions:
             return self.replace(rows, batch_id)
         if len(versions) > MAX_PENDING_UPSERTS:
-            untouched = join_on(self.read(), change.select(*keys).distinct(), keys, "left_anti")
-            return self.replace(stack([untouched, rows]), batch_id)
+            self.replace(self.read())
+        change = rows.withColumn(_REMOVED, F.lit(False))
+        if cleared is not None:
+            change = stack([change, cleared.select(*keys, F.lit(True).alias(_REMOVED))])
         return self._write(change.withMetadata(_REMOVED, {"keys": list(keys)}), "upsert", batch_id)
 
     def _write(self, rows: DataFrame, change: str, batch_id: int | None) -> "StoredTable":
@@ -111,7 +111,7 @@ class StoredTable:
         return self
 
     def _save(self, rows: DataFrame, folder: str) -> None:
-        rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+        rows.write.options(**_MARK_SUCCESS).parquet(folder)
 
     def _scan(self, versions: list[_Version], schema: StructType) -> DataFrame:
         reader = self.spark.read.schema(schema).option("basePath", self.path)
@@ -164,7 +164,7 @@ class CsvTable(StoredTable):
         self._declared = StructType.fromDDL(schema)
 
     def _save(self, rows: DataFrame, folder: str) -> None:
-        write_csv(rows.select(*self._declared.names), folder)
+        write_csv(rows.select(*self._declared.names), folder, **_MARK_SUCCESS)
 
     def _scan(self, versions: list[_Version], schema: StructType) -> DataFrame:
         return read_typed_csv(self.spark, [self._folder(version) for version in versions], schema)

@@ -158,6 +158,9 @@ def test_tail_probabilities_match_tabulated_critical_values(spark):
         distributions.t_two_sided(F.lit(0.0), F.lit(10)),
         distributions.t_two_sided(F.lit(500.0), F.lit(10**6)),
         distributions.chi_squared_upper_tail(F.lit(0.0), F.lit(3)),
+        distributions.chi_squared_upper_tail(F.lit(1e12), F.lit(3)),
+        distributions.f_upper_tail(F.lit(1.0), F.lit(10**8), F.lit(10**8)),
         distributions.t_two_sided(F.lit(None), F.lit(10)),
     )
-    assert_same_rows(found, [(0.05, 0.05, 0.05, 0.05, 1.0, 0.0, 1.0, None)], tolerance=1e-6)
+    expected = (0.05, 0.05, 0.05, 0.05, 1.0, 0.0, 1.0, 0.0, 0.5, None)
+    assert_same_rows(found, [expected], tolerance=1e-6)

@@ -97,3 +97,11 @@ def test_components_follow_long_chains_hubs_and_cycles(table):
     expected = {(node, min(group)) for group in groups for node in group}
     nodes = table("node int", [row[:1] for row in expected])
     assert_same_rows(with_component(nodes, "node", table("a int, b int", links), "root"), expected)
+
+
+def test_a_chain_of_thousands_does_not_stall_planning(spark):
+    nodes = spark.range(5000).toDF("node")
+    links = nodes.selectExpr("node", "node + 1")
+    assert_same_rows(
+        with_component(nodes, "node", links, "root").groupBy("root").count(), [(0, 5000)]
+    )

@@ -27,7 +27,7 @@ def test_a_rerun_replaces_and_a_half_written_table_is_not_seen(spark, table, tmp
     assert (emptied.dtypes, emptied.count()) == ([("key", "string"), ("n", "int")], 0)
 
 
-@pytest.mark.parametrize(("most_pending", "n_folders"), [(16, 4), (1, 2)])
+@pytest.mark.parametrize(("most_pending", "n_folders"), [(16, 4), (2, 2)])
 def test_upserts_replace_whole_groups(spark, table, tmp_path, monkeypatch, most_pending, n_folders):
     monkeypatch.setattr(store_module, "MAX_PENDING_UPSERTS", most_pending)
     stored = Store(spark, tmp_path)["t"]
