@@ -44,8 +44,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
     options = _parser().parse_args(arguments)
     if options.command == "list":
-        for name, job in find_jobs().items():
-            print(f"{name}: {inspect.getdoc(job).splitlines()[0]}")
+        summaries = {name: inspect.getdoc(job).splitlines()[0] for name, job in find_jobs().items()}
+        print("".join(f"{name}: {summary}\n" for name, summary in summaries.items()), end="")
         return
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
     logging.getLogger("spendpanel").setLevel(logging.INFO)

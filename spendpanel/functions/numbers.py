@@ -30,13 +30,21 @@ def ledger_amount(text: Column | str) -> Column:
     spaced = F.regexp_replace(usual, r"(?U)[\s\x{200B}]", " ")
     stripped = F.regexp_replace(spaced, _FOREIGN_TO_AMOUNTS, "")
     # Few lines hold anything foreign, and the test is cheaper than the two replacements.
-    kept = F.trim(F.when(usual.rlike(_FOREIGN_TO_AMOUNTS), stripped).otherwise(usual))
-    plain = (
-        F.when(kept.rlike(",[0-9]{1,2}$"), _comma_as_decimal_mark(kept))
-        .when(kept.rlike(r"\.[0-9]{1,2}$"), _replace(kept, {",": ""}))
-        .otherwise(_replace(kept, {" ": "", ",": "", ".": ""}))
+    return _by_ending(F.trim(F.when(usual.rlike(_FOREIGN_TO_AMOUNTS), stripped).otherwise(usual)))
+
+
+def repaired_amount(text: Column | str) -> Column:
+    """Read a ledger amount as it was probably meant.
+
+    Beyond ``ledger_amount``, this knows spaces before a decimal mark, ``500,-`` for whole kroner,
+    exponents, and credit notes marked by brackets, U+2212 or a trailing hyphen.
+    """
+    figure = F.regexp_substr(text, F.lit(r"(?s)[0-9](?:.*[0-9])?"))
+    size = F.when(figure.rlike("[0-9][eE][+]?[0-9]"), figure.try_cast(MONEY)).otherwise(
+        _by_ending(F.regexp_replace(figure, "[^0-9,.]", ""))
     )
-    return plain.try_cast(MONEY)
+    is_credit = F.rlike(text, F.lit("(?<!,)-|[(\N{MINUS SIGN}]"))
+    return F.when(is_credit, -size).otherwise(size)
 
 
 def european_number(text: Column | str) -> Column:
@@ -74,6 +82,16 @@ def whole_number(text: Column | str, data_type: str) -> Column:
     return F.when(_matches(text, " *+[+-]?[0-9]++ *+"), F.trim(text).try_cast(data_type))
 
 
+def _by_ending(figure: Column) -> Column:
+    """Money whose decimal mark is the comma or dot before its last one or two digits, if any."""
+    plain = (
+        F.when(figure.rlike(",[0-9]{1,2}$"), _comma_as_decimal_mark(figure))
+        .when(figure.rlike(r"\.[0-9]{1,2}$"), _replace(figure, {",": ""}))
+        .otherwise(_replace(figure, {" ": "", ",": "", ".": ""}))
+    )
+    return plain.try_cast(MONEY)
+
+
 def _matches(text: Column | str, pattern: str) -> Column:
     return F.rlike(text, F.lit(rf"\A(?:{pattern})\z"))
 

@@ -64,15 +64,21 @@ def dimensions(rows: DataFrame, entity: str, time: str) -> DataFrame:
     return shape.withColumn("balanced", F.expr("n_rows = n_entities * n_periods"))
 
 
+def periods(rows: DataFrame, time: str) -> list[int]:
+    """The panel's periods, in order."""
+    found = rows.select(time).distinct().orderBy(time).take(MAX_PERIODS + 1)
+    if len(found) > MAX_PERIODS:
+        raise ValueError(f"{time} has more than {MAX_PERIODS} periods")
+    return [row[time] for row in found]
+
+
 def with_period_effects(rows: DataFrame, model: PanelModel) -> tuple[DataFrame, PanelModel]:
     """Add an indicator ``year_<t>`` for each period but the earliest, to both rows and model.
 
     In an unbalanced panel, subtracting period means instead would give other slopes.
     """
-    found = rows.select(model.time).distinct().orderBy(model.time).take(MAX_PERIODS + 1)
-    if len(found) > MAX_PERIODS:
-        raise ValueError(f"{model.time} has more than {MAX_PERIODS} periods")
-    indicators = {f"year_{t}": (F.col(model.time) == t).cast("double") for (t,) in found[1:]}
+    later = periods(rows, model.time)[1:]
+    indicators = {f"year_{t}": (F.col(model.time) == t).cast("double") for t in later}
     return rows.withColumns(indicators), model.using([*model.regressors, *indicators])
 
 

@@ -27,7 +27,10 @@ def keep_last(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
 def with_rank(
     rows: DataFrame, order: Sequence[Column], name: str, within: Sequence[str] = ()
 ) -> DataFrame:
-    """Number the rows 1, 2, 3 and so on in the given order, overall or ``within`` groups."""
+    """Number the rows 1, 2, 3 and so on in the given order, overall or ``within`` groups.
+
+    The order should have no ties: tied rows are numbered arbitrarily, and are sorted in one task.
+    """
     return _ranked(rows, order, within).select(*rows.columns, F.col("_rank").alias(name))
 
 

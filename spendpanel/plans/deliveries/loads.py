@@ -1,13 +1,16 @@
 """Loading delivered files into typed tables, with bad lines set aside in quarantine tables."""
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendpanel.functions.numbers import decimal_comma_number, whole_number
 from spendpanel.functions.text import trim_padding
-from spendpanel.operators.joins import join_on
-from spendpanel.runtime import run_together
+from spendpanel.operators.joins import join_on, stack
 from spendpanel.sources.delivered import (
+    accepted,
     checked_lines,
     field_at,
     header_position,
@@ -35,17 +38,14 @@ def check_ledger_files(files: DataFrame) -> DataFrame:
 
 
 def ledger_rows(lines: DataFrame) -> DataFrame:
-    """Name and type the fields of checked ledger lines by position; rejected lines are all null."""
-    accepted = F.col("reason").isNull()
-    texts = F.when(accepted, F.transform("fields", lambda field: missing_as_null(unquote(field))))
+    """One row per accepted line of checked ledger files, named and typed by position."""
+    texts = F.transform("fields", lambda field: missing_as_null(unquote(field)))
     columns = []
     for place, (name, data_type) in enumerate(LEDGER_SOURCE_COLUMNS.items()):
-        text = F.col("texts")[place]
+        text = F.get("texts", place)
         value = text if data_type == "string" else whole_number(text, data_type)
         columns.append(value.alias(name))
-    return lines.withColumn("texts", texts).select(
-        "file_id", "file_line", accepted.alias("accepted"), *columns
-    )
+    return accepted(lines).withColumn("texts", texts).select("file_id", "file_line", *columns)
 
 
 def check_cost_files(files: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def check_cost_files(files: DataFrame) -> DataFrame:
 
 def cost_rows(lines: DataFrame) -> DataFrame:
     """One row of raw text per accepted line and year column of checked cost files."""
-    cells = lines.where("reason IS NULL").select("*", F.inline("year_positions"))
+    cells = accepted(lines).select("*", F.inline("year_positions"))
     return cells.select(
         "file_id",
         "file_line",
@@ -93,11 +93,10 @@ def election_rows(lines: DataFrame) -> DataFrame:
     texts = F.transform("positions", lambda place: missing_as_null(trim_padding(field_at(place))))
     columns = []
     for place, name in enumerate(ELECTION_TEXTS | ELECTION_NUMBERS):
-        text = F.col("texts")[place]
+        text = F.get("texts", place)
         value = decimal_comma_number(text) if name in ELECTION_NUMBERS else text
         columns.append(value.alias(name))
-    accepted = lines.where("reason IS NULL").withColumn("texts", texts)
-    return accepted.select("file_id", "file_line", *columns)
+    return accepted(lines).withColumn("texts", texts).select("file_id", "file_line", *columns)
 
 
 def _broken_header() -> Column:
@@ -113,40 +112,57 @@ def _year_and_position(year: Column) -> Column:
     return F.struct(year.alias("fiscal_year"), position.alias("position"))
 
 
-def store_delivery(store: Store, kind: str, rows: DataFrame, lines: DataFrame) -> StoredTable:
-    """Add ``rows`` to ``<kind>_rows`` and the rejected ``lines`` to ``<kind>_quarantine``.
+class Delivery(NamedTuple):
+    """A kind of delivered file: where its lines are stored, and how they are checked and typed."""
+
+    table: str
+    quarantine: str
+    check: Callable[[DataFrame], DataFrame]
+    rows: Callable[[DataFrame], DataFrame]
+
+
+LEDGER_DELIVERY = Delivery("ledger_rows", "ledger_quarantine", check_ledger_files, ledger_rows)
+COST_DELIVERY = Delivery("cost_rows", "cost_quarantine", check_cost_files, cost_rows)
+ELECTION_DELIVERY = Delivery(
+    "election_rows", "election_quarantine", check_election_files, election_rows
+)
+
+
+def load_files(store: Store, delivery: Delivery, files: DataFrame) -> StoredTable:
+    """Load the files that are not loaded yet, and return the table of all accepted rows.
 
-    Each table skips the files it already has, so a load can be repeated or resumed after a stop.
+    The quarantine is written first, so a file with accepted rows is known to be complete. A load
+    can therefore be repeated, or resumed after a stop, without adding any line twice.
     """
-    table, _ = run_together(
-        store.spark,
-        lambda: _add_new_files(store[f"{kind}_rows"], rows),
-        lambda: _add_new_files(store[f"{kind}_quarantine"], rejected(lines)),
-    )
-    return table
+    table, quarantine = store[delivery.table], store[delivery.quarantine]
+    lines = delivery.check(_of_other_files(files, table))
+    quarantine.append(_of_other_files(rejected(lines), quarantine))
+    return table.append(delivery.rows(lines))
 
 
-def _add_new_files(table: StoredTable, rows: DataFrame) -> StoredTable:
-    if table.exists():
-        rows = join_on(rows, table.read().select("file_id").distinct(), ["file_id"], "left_anti")
-    return table.append(rows)
+def _of_other_files(rows: DataFrame, table: StoredTable) -> DataFrame:
+    if not table.exists():
+        return rows
+    return join_on(rows, table.read().select("file_id").distinct(), ["file_id"], "left_anti")
 
 
 def ledger_file_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load delivered ledger files, and return all their lines marked as accepted or not."""
-    lines = check_ledger_files(LEDGER_FILES.read(spark, data_dir))
-    rows = ledger_rows(lines)
-    store_delivery(Store(spark, out_dir), "ledger", rows.where("accepted").drop("accepted"), lines)
-    return rows
+    store = Store(spark, out_dir)
+    typed = load_files(store, LEDGER_DELIVERY, LEDGER_FILES.read(spark, data_dir)).read()
+    set_aside = store[LEDGER_DELIVERY.quarantine].read()
+    return stack([typed, set_aside]).selectExpr(
+        "file_id", "file_line", "reason IS NULL AS accepted", *LEDGER_SOURCE_COLUMNS
+    )
 
 
 def cost_file_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load wide cost files, whose year columns differ, into one long table of raw cells."""
-    lines = check_cost_files(COST_FILES.read(spark, data_dir))
-    return store_delivery(Store(spark, out_dir), "cost", cost_rows(lines), lines).read()
+    files = COST_FILES.read(spark, data_dir)
+    return load_files(Store(spark, out_dir), COST_DELIVERY, files).read()
 
 
 def election_file_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load semicolon-separated election files, picking their columns by header name."""
-    lines = check_election_files(ELECTION_FILES.read(spark, data_dir))
-    return store_delivery(Store(spark, out_dir), "election", election_rows(lines), lines).read()
+    files = ELECTION_FILES.read(spark, data_dir)
+    return load_files(Store(spark, out_dir), ELECTION_DELIVERY, files).read()

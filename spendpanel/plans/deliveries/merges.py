@@ -11,13 +11,7 @@ from spendpanel.functions.numbers import european_number
 from spendpanel.operators.joins import join_on
 from spendpanel.operators.reshape import split_coded_labels
 from spendpanel.plans.covariates.costs import CELL_KEY, build_cost_features, cost_cells
-from spendpanel.plans.deliveries.loads import (
-    check_cost_files,
-    check_ledger_files,
-    cost_rows,
-    ledger_rows,
-    store_delivery,
-)
+from spendpanel.plans.deliveries.loads import COST_DELIVERY, LEDGER_DELIVERY, load_files
 from spendpanel.plans.market.ledger import (
     MARKET,
     market_lines,
@@ -36,17 +30,10 @@ def restate_market_shares(store: Store, files: DataFrame) -> DataFrame:
     The latest file that mentions a municipality-year replaces it whole, even if that leaves it
     without suppliers. All replacements are one write, so a stop leaves none of them half done.
     """
-    lines = check_ledger_files(files)
-    accepted = ledger_rows(lines).where("accepted").drop("accepted")
-    loaded = store_delivery(store, "ledger", accepted, lines)
-    mentioned = accepted.select(*MARKET).distinct()
-    latest = materialize(
-        loaded.read(mentioned)
-        .dropna(subset=MARKET)
-        .groupBy(*MARKET)
-        .agg(F.max("file_id").alias("file_id"))
-    )
-    valid_lines = join_on(loaded.read(), latest, [*MARKET, "file_id"], "left_semi")
+    loaded = load_files(store, LEDGER_DELIVERY, files).read()
+    winners = loaded.dropna(subset=MARKET).groupBy(*MARKET).agg(F.max("file_id").alias("file_id"))
+    latest = _won_by(winners, files)
+    valid_lines = join_on(loaded, latest, [*MARKET, "file_id"], "left_semi")
     shares = market_shares(supplier_sales(market_lines(valid_lines)))
     table = store["ledger_market_share"]
     table.upsert(shares.withColumn("restated", F.lit(True)), MARKET, cleared=latest)
@@ -65,8 +52,7 @@ def revise_costs(store: Store, files: DataFrame) -> DataFrame:
     The last readable figure for a code, name and year wins. All years of a revised name are
     recomputed, because lags and volatility reach forward.
     """
-    lines = check_cost_files(files)
-    loaded = store_delivery(store, "cost", cost_rows(lines), lines).read()
+    loaded = load_files(store, COST_DELIVERY, files).read()
     revisions = split_coded_labels(loaded, "label").withColumn("cost", european_number("cell"))
     winners = (
         revisions.where("cost IS NOT NULL")
@@ -74,8 +60,7 @@ def revise_costs(store: Store, files: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("file_id", "file_line", "cost")).alias("winner"))
         .select(*CELL_KEY, "winner.file_id", "winner.cost")
     )
-    # Winners from other deliveries are in the table already.
-    changed = materialize(winners.join(files, "file_id", "left_semi").drop("file_id"))
+    changed = _won_by(winners, files).drop("file_id")
     cells = store["cost_cells"].upsert(changed.withColumn("revised", F.lit(True)), CELL_KEY)
     refreshed = build_cost_features(
         cells.read(changed.select("mun_name").distinct()), F.bool_or("revised").alias("revised")
@@ -83,6 +68,11 @@ def revise_costs(store: Store, files: DataFrame) -> DataFrame:
     return store["cost_features"].upsert(refreshed, ["mun_name"]).read().fillna({"revised": False})
 
 
+def _won_by(winners: DataFrame, files: DataFrame) -> DataFrame:
+    """The winners that come from these files. The others were applied with their own delivery."""
+    return materialize(winners.join(files, "file_id", "left_semi"))
+
+
 def market_share_restatement(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:

@@ -3,24 +3,27 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendpanel.functions.arithmetic import sum_or_zero
+from spendpanel.functions.arithmetic import rounded_ratio, sum_or_zero
+from spendpanel.functions.numbers import repaired_amount
 from spendpanel.functions.text import fingerprint
-from spendpanel.plans.market.ledger import in_market, money_as_double, with_amount
+from spendpanel.operators.joins import with_group_values
+from spendpanel.plans.market.ledger import MARKET, in_market, money_as_double, with_amount
 from spendpanel.sources.tables import INVOICE_LEDGER, LEDGER_SOURCE_COLUMNS
 
 
-def audit_amounts(ledger: DataFrame) -> DataFrame:
-    """Count and sum the doubtful lines per municipality and year.
+def distinct_lines(ledger: DataFrame) -> DataFrame:
+    """Fold equal lines into one, with their number as ``copies``.
 
-    Equal lines are first folded into one with a count. All but one of them are re-sent, so no
-    ordering within a group of copies is needed.
+    All but one of them are re-sent, so no ordering within a group of copies is needed.
     """
-    content = fingerprint(LEDGER_SOURCE_COLUMNS)
-    distinct = (
-        with_amount(ledger)
-        .groupBy(content, "municipality", "fiscal_year", "revenue", "amount")
-        .agg(F.count("*").alias("copies"))
-    )
+    content = fingerprint(LEDGER_SOURCE_COLUMNS).alias("fingerprint")
+    lines = with_amount(ledger).groupBy(content, "supplier", *MARKET, "revenue", "amount")
+    return lines.agg(F.count("*").alias("copies"))
+
+
+def audit_amounts(ledger: DataFrame) -> DataFrame:
+    """Count and sum the doubtful lines per municipality and year."""
+    markets = distinct_lines(ledger).groupBy("municipality", "fiscal_year")
     copies, amount, text = F.col("copies"), F.col("amount"), F.col("revenue")
     has_digit = F.coalesce(text.rlike("[0-9]"), F.lit(False))
     sign_lost = (amount > 0) & (text.contains("\N{MINUS SIGN}") | text.contains("("))
@@ -28,7 +31,7 @@ def audit_amounts(ledger: DataFrame) -> DataFrame:
     def lines_where(condition: Column) -> Column:
         return sum_or_zero(F.when(condition, copies))
 
-    audit = distinct.groupBy("municipality", "fiscal_year").agg(
+    audit = markets.agg(
         F.sum(copies).alias("n_lines"),
         lines_where(~has_digit).alias("n_missing"),
         lines_where(has_digit & amount.isNull()).alias("n_unreadable"),
@@ -41,6 +44,31 @@ def audit_amounts(ledger: DataFrame) -> DataFrame:
     return money_as_double(audit)
 
 
+def shares_with_corrections(ledger: DataFrame) -> DataFrame:
+    """Revenue and share as usual, beside those with amounts repaired and copies counted once."""
+    sales = (
+        distinct_lines(ledger)
+        .groupBy("supplier", *MARKET)
+        .agg(
+            sum_or_zero(F.col("amount") * F.col("copies")).alias("revenue"),
+            sum_or_zero(repaired_amount("revenue")).alias("corrected_revenue"),
+        )
+    )
+    totals = with_group_values(
+        sales, MARKET, total=F.sum("revenue"), corrected_total=F.sum("corrected_revenue")
+    )
+    shares = {
+        "market_share": rounded_ratio(F.col("revenue"), F.col("total")),
+        "corrected_share": rounded_ratio(F.col("corrected_revenue"), F.col("corrected_total")),
+    }
+    return money_as_double(totals.withColumns(shares).drop("total", "corrected_total"))
+
+
 def ledger_amount_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show where staffing totals suffer from unreadable amounts, lost signs and re-sent lines."""
     return audit_amounts(INVOICE_LEDGER.read(spark, data_dir).where(in_market()))
+
+
+def corrected_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far each staffing share would move if the audit's findings were put right."""
+    return shares_with_corrections(INVOICE_LEDGER.read(spark, data_dir).where(in_market()))

@@ -1,4 +1,5 @@
 -- uses: staffing_sales
+-- This lists every pair of connected names, so use it only where the groups are small.
 WITH RECURSIVE registrations AS (
     SELECT DISTINCT supplier, org_number FROM invoice_ledger WHERE supplier IS NOT NULL
 ), links(a, b) AS (

@@ -1,16 +1,17 @@
 """Whether the study's findings hold with other measures, samples, controls and link function."""
 
 from collections import defaultdict
+from collections.abc import Mapping
 from functools import partial
 from itertools import chain, product
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendpanel.functions.text import mun_key
 from spendpanel.models.fixed_effects import coefficient_table, fit_within
 from spendpanel.models.logistic import fit_logistic
-from spendpanel.models.panel import PanelModel, demean, panel_moments, with_period_effects
+from spendpanel.models.panel import PanelModel, demean, panel_moments, periods, with_period_effects
 from spendpanel.models.refits import bootstrap, fit_per_group, leave_each_out
 from spendpanel.plans.elections.blocs import FLIPS, bloc_change, change_per_municipality
 from spendpanel.plans.study.frame import (
@@ -23,8 +24,8 @@ from spendpanel.plans.study.frame import (
 from spendpanel.runtime import materialize, report_table, run_together
 from spendpanel.sources.tables import INVOICE_LEDGER
 
-# The first year that was budgeted by the councils elected in 2019.
-FIRST_YEAR_IN_OFFICE = 2020
+# A new council first sets the budget of the year after its election.
+ELECTION_YEAR = 2019
 
 _MEASURES = (*SUPPLIER_MEASURES, *SURPLUS_MEASURES, *COST_MEASURES)
 
@@ -73,12 +74,19 @@ def usual_counties(ledger: DataFrame) -> DataFrame:
 
 
 def with_majority_flip(rows: DataFrame, changes: DataFrame) -> DataFrame:
-    """The rows of municipalities with a clear election outcome, and their ``flipped_after``."""
+    """The rows of municipalities with a clear election outcome, and whether it ``flipped``."""
     change = F.col("change_majority")
     clear = change_per_municipality(changes).where(change.isin("NoChange", *FLIPS))
-    flipped = change.isin(*FLIPS) & (F.col("fiscal_year") >= FIRST_YEAR_IN_OFFICE)
-    matched = rows.join(clear.withColumnRenamed("municipality", "mun_name"), "mun_name")
-    return matched.withColumn("flipped_after", flipped.cast("int")).drop("change_majority")
+    outcomes = clear.select("municipality", change.isin(*FLIPS)).toDF("mun_name", "flipped")
+    return rows.join(outcomes, "mun_name").drop("mun_name")
+
+
+def flip_effects(rows: DataFrame, spans: Mapping[str, Column]) -> DataFrame:
+    """The model with year effects, and a term for flipped municipalities in each named span."""
+    dated, model = with_period_effects(rows, LOYALTY_MODEL)
+    terms = {name: (F.col("flipped") & span).cast("int") for name, span in spans.items()}
+    moments = panel_moments(dated.withColumns(terms), model.using([*model.regressors, *terms]))
+    return coefficient_table(rows.sparkSession, fit_within(moments))
 
 
 def fractional_logit(rows: DataFrame, model: PanelModel) -> DataFrame:
@@ -103,13 +111,25 @@ def county_fixed_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     return fits.withColumnRenamed("n_entities", "n_municipalities")
 
 
+def _read_flip_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    rows = read_estimation_rows(spark, data_dir, "mun_name")
+    return materialize(with_majority_flip(rows, bloc_change(spark, data_dir)))
+
+
 def bloc_change_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate whether loyalty shifted where the leading bloc flipped, against where it did not."""
-    rows = read_estimation_rows(spark, data_dir, "mun_name")
-    compared = materialize(with_majority_flip(rows, bloc_change(spark, data_dir)).drop("mun_name"))
-    compared, model = with_period_effects(compared, LOYALTY_MODEL)
-    moments = panel_moments(compared, model.using([*model.regressors, "flipped_after"]))
-    return coefficient_table(spark, fit_within(moments))
+    after = F.col("fiscal_year") > ELECTION_YEAR
+    return flip_effects(_read_flip_rows(spark, data_dir), {"flipped_after": after})
+
+
+def bloc_change_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimate the loyalty gap of flipped municipalities in each year, against the election year.
+
+    A gap before the election would cast doubt on ``bloc_change_effect``.
+    """
+    rows = _read_flip_rows(spark, data_dir)
+    years = [year for year in periods(rows, "fiscal_year") if year != ELECTION_YEAR]
+    return flip_effects(rows, {f"flipped_{year}": F.col("fiscal_year") == year for year in years})
 
 
 def municipality_influence(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,6 +79,11 @@ def checked_lines(files: DataFrame, separator: str, width: Column, file_fault: C
     return materialize(judged.withColumn("raw_text", raw_text).drop("width", "file_fault"))
 
 
+def accepted(lines: DataFrame) -> DataFrame:
+    """The checked lines whose fields can be used."""
+    return lines.where("reason IS NULL")
+
+
 def rejected(lines: DataFrame) -> DataFrame:
     """The checked lines that belong in quarantine."""
     return lines.where("reason IS NOT NULL").select(*QUARANTINE_COLUMNS)

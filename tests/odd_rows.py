@@ -134,6 +134,7 @@ ODD_ROWS = {
                 ledger_line(supplier='"a"b'),
                 ledger_line(supplier="lone\rreturn"),
                 ledger_line() + ",",
+                '"a",b,' * 20_000,
                 " ",
             ]
         ),

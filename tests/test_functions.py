@@ -102,6 +102,14 @@ def test_readers_follow_their_rules_on_random_text(table):
     assert [row for row in tuples(found) if row[1:] != read_step_by_step(row[0])] == []
 
 
+def test_repaired_amounts_keep_their_sign_and_size(table):
+    rows = [("1 234,56", 1234.56), ("1.500,-", 1500.0), ("kr. 50", 50.0), ("1.25E+05", 125000.0)]
+    rows += [(credit, -7.5) for credit in ("(7,5)", "\N{MINUS SIGN}7,5", "7,5-", "-kr 7.50")]
+    rows += [("500,--", -500.0), ("-", None), (None, None)]
+    cells = table("cell string", [row[:1] for row in rows])
+    assert_same_rows(cells.select("cell", numbers.repaired_amount("cell").cast("double")), rows)
+
+
 def test_keys_follow_unicode(table):
     rows = [
         ("\xa0Øvre \t Ål\x85", "\xa0ØVRE \t ÅL\x85", "ØVRE \t ÅL", "øvre ål"),

@@ -26,6 +26,7 @@ JOBS = [
     suppliers.supplier_tenure_spells,
     suppliers.supplier_retention_cohorts,
     audit.ledger_amount_audit,
+    audit.corrected_market_share,
     reported.resolved_shares,
     reported.aligned_shares,
     reported.share_turnover,
