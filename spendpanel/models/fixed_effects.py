@@ -12,7 +12,7 @@ from spendpanel.functions.distributions import f_upper_tail, t_two_sided
 from spendpanel.models.least_squares import solve, weighted_sum
 from spendpanel.models.panel import PanelModel, PanelMoments, demean, deviation_names
 from spendpanel.operators.ranking import exact_quantiles
-from spendpanel.runtime import report_table
+from spendpanel.runtime import materialize, report_table
 
 log = logging.getLogger(__name__)
 
@@ -132,11 +132,10 @@ def goodness_of_fit(rows: DataFrame, fits: Mapping[str, WithinFit]) -> DataFrame
         "1 - try_divide(rss, tss) * (n_rows - 1) / df_residual AS adj_r_squared",
         "try_divide((tss - rss) / n_terms, rss / df_residual) AS f_statistic",
     ).withColumn("f_p_value", f_upper_tail(*map(F.col, ("f_statistic", "n_terms", "df_residual"))))
-    residuals = (
-        _demean_for(rows, fits)
-        .select(_entity(fits), *(fit.residual().alias(name) for name, fit in fits.items()))
-        .unpivot(_entity(fits), list(fits), "model", "residual")
-    )
+    columns = (fit.residual().alias(name) for name, fit in fits.items())
+    # Computed again after a lost executor, a residual's last bits, and so its place, could differ.
+    scored = materialize(_demean_for(rows, fits).select(_entity(fits), *columns))
+    residuals = scored.unpivot(_entity(fits), list(fits), "model", "residual")
     quartiles = exact_quantiles(residuals, ["model"], "residual", RESIDUAL_QUANTILES)
     return tests.drop("n_terms").join(quartiles, "model")
 

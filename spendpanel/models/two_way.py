@@ -1,117 +1,146 @@
-"""Ridge regression on two crossed factors, with an effect for every level of each."""
+"""Ridge regression on two crossed factors, with an effect for every level of each.
+
+Vectors are tables of ``(id, pieces, value)`` with one row per level. ``pieces`` says into how many
+parts the level's entries are cut, so that a level with very many of them is shared between tasks.
+"""
 
 import logging
+from collections.abc import Callable
+from contextlib import closing
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendpanel.operators.joins import join_on, stack
-from spendpanel.runtime import materialize
+from spendpanel.runtime import materialize, spread
 
 log = logging.getLogger(__name__)
 
 MAX_STEPS = 500
 # The fit ends when the residual of the normal equations has shrunk by this factor.
 TOLERANCE = 1e-10
-# A vector of this many (id, value) pairs takes about 50 MB; longer ones are joined by shuffle.
+# A vector of this many levels takes about 50 MB when broadcast; longer ones are shuffled.
 MAX_BROADCAST_LEVELS = 1_000_000
+ENTRIES_PER_PIECE = 250_000
+
+_LEVEL = ("id", "pieces")
 
 
 def two_way_effects(
-    rows: DataFrame,
-    first: str,
-    second: str,
-    response: str,
-    penalty: float = 1.0,
-    max_steps: int = MAX_STEPS,
-    max_broadcast_levels: int = MAX_BROADCAST_LEVELS,
+    rows: DataFrame, first: str, second: str, response: str, penalty: float = 1.0
 ) -> DataFrame:
     """Split the centred response into effects of two factors: ``(side, name, n_rows, effect)``.
 
     The effects minimise the squared errors plus ``penalty`` times their own squares. With each
     effect scaled by the root of its level's penalised row count, the normal equations read
     ``a + W b = f`` and ``W'a + b = g``. Eliminating ``a`` leaves ``(I - W'W) b = g - W'f``, which
-    conjugate gradients solve. All vectors are tables; two dot products per step are collected.
+    conjugate gradients solve. Only two dot products per step are collected.
     """
-    cells = materialize(
-        rows.groupBy(first, second).agg(
-            F.count("*").alias("n_rows"), F.sum(response).alias("total")
-        )
-    )
+    pairs = rows.groupBy(first, second)
+    cells = materialize(pairs.agg(F.count("*").alias("n_rows"), F.sum(response).alias("total")))
     levels = materialize(
         cells.unpivot(["n_rows", "total"], [first, second], "side", "name")
         .groupBy("side", "name")
-        .agg(F.sum("n_rows").alias("n_rows"), F.sum("total").alias("total"))
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.sum("total").alias("total"),
+            F.sqrt(F.sum("n_rows") + penalty).alias("scale"),
+            F.ceil(F.count("*") / ENTRIES_PER_PIECE).alias("pieces"),
+        )
         .withColumn("id", F.monotonically_increasing_id())
-        .withColumn("scale", F.sqrt(F.col("n_rows") + penalty))
     )
     n_levels, mean = levels.selectExpr("count(*)", "sum(total) / sum(n_rows)").first()
-    levels = levels.withColumn("target", (F.col("total") - F.col("n_rows") * mean) / F.col("scale"))
     firsts, seconds = (levels.where(F.col("side") == side) for side in (first, second))
-    matrix = _Incidence(cells, firsts, seconds, broadcast=n_levels <= max_broadcast_levels)
+    centred = ((F.col("total") - F.col("n_rows") * mean) / F.col("scale")).alias("value")
+    f, g = firsts.select(*_LEVEL, centred), seconds.select(*_LEVEL, centred)
+
+    entries = _scaled_entries(cells, firsts, seconds)
+    broadcast = n_levels <= MAX_BROADCAST_LEVELS
+    with (
+        closing(_Matrix(entries, "first", "second", broadcast)) as w,
+        closing(_Matrix(entries, "second", "first", broadcast)) as transposed,
+    ):
+        b = _conjugate_gradients(
+            lambda vector: transposed.terms(_summed(w.terms(vector))),
+            right_side=_minus(g, transposed.terms(f)),
+        )
+        effects = materialize(b.union(_minus(f, w.terms(b))))
+    return levels.join(effects, "id").selectExpr(
+        "side", "name", "n_rows", "value / scale AS effect"
+    )
 
-    right_side = _minus(seconds, "target", matrix.to_second(firsts.select("id", "target")))
-    solved = _conjugate_gradients(matrix, right_side, max_steps)
-    scaled = solved.union(_minus(firsts, "target", matrix.to_first(solved)))
-    return levels.join(scaled, "id").selectExpr("side", "name", "n_rows", "value / scale AS effect")
 
+def _scaled_entries(cells: DataFrame, firsts: DataFrame, seconds: DataFrame) -> DataFrame:
+    """The non-zero entries of ``W``, with both levels of each."""
+    entries = cells.toDF("first_name", "second_name", "weight", "total")
+    for side, levels in (("first", firsts), ("second", seconds)):
+        named = levels.select("name", F.struct(*_LEVEL), "scale").toDF(
+            f"{side}_name", side, "scale"
+        )
+        entries = join_on(entries, named, [f"{side}_name"])
+        entries = entries.withColumn("weight", F.col("weight") / F.col("scale")).drop("scale")
+    return materialize(entries.select("first", "second", "weight"))
 
-class _Incidence:
-    """The scaled matrix ``W`` of row counts. Its products come as ``(id, value)`` terms to sum."""
 
-    def __init__(self, cells: DataFrame, firsts: DataFrame, seconds: DataFrame, broadcast: bool):
-        entries = cells.toDF("first", "second", "n_rows", "total")
-        for side, levels in (("first", firsts), ("second", seconds)):
-            named = levels.select("name", "id", "scale").toDF(side, f"{side}_id", f"{side}_scale")
-            entries = join_on(entries, named, [side])
-        weight = F.expr("n_rows / first_scale / second_scale AS weight")
-        self._entries = materialize(entries.select("first_id", "second_id", weight))
-        self._broadcast = broadcast
+class _Matrix:
+    """A sparse matrix whose cached entries stay where they are, however often it is multiplied.
 
-    def to_first(self, vector: DataFrame) -> DataFrame:
-        """``W`` times a vector over the second factor's levels."""
-        return self._times(vector, "second_id", "first_id")
+    Short vectors are broadcast. For long ones the entries are partitioned by column, once.
+    """
 
-    def to_second(self, vector: DataFrame) -> DataFrame:
-        """``W'`` times a vector over the first factor's levels."""
-        return self._times(vector, "first_id", "second_id")
+    def __init__(self, entries: DataFrame, row: str, column: str, broadcast: bool):
+        self._broadcast = broadcast
+        entries = entries.selectExpr(
+            f"{row}.*",
+            f"{column}.id AS source",
+            f"pmod(xxhash64({row}.id), {column}.pieces) AS piece",
+            "weight",
+        )
+        if not broadcast:
+            entries = spread(entries, "source", "piece").sortWithinPartitions("source", "piece")
+        self._entries = entries.persist()
 
-    def _times(self, vector: DataFrame, source: str, target: str) -> DataFrame:
-        vector = vector.toDF(source, "value")
+    def terms(self, vector: DataFrame) -> DataFrame:
+        """The product with a vector, as terms that are still to be summed per level."""
         if self._broadcast:
-            joined = self._entries.join(F.broadcast(vector), source)
+            factors = vector.selectExpr("id AS source", "value")
+            joined = self._entries.join(F.broadcast(factors), "source")
         else:
-            joined = join_on(self._entries, vector, [source])
-        return joined.selectExpr(f"{target} AS id", "weight * value AS value")
+            pieces = "explode(sequence(0, pieces - 1)) AS piece"
+            factors = vector.selectExpr("id AS source", pieces, "value")
+            joined = self._entries.join(factors.hint("merge"), ["source", "piece"])
+        return joined.selectExpr(*_LEVEL, "weight * value AS value")
+
+    def close(self) -> None:
+        """Release the cache."""
+        self._entries.unpersist()
+
 
+def _summed(terms: DataFrame) -> DataFrame:
+    return terms.groupBy(*_LEVEL).agg(F.sum("value").alias("value"))
 
-def _minus(vector: DataFrame, column: str, terms: DataFrame) -> DataFrame:
-    """A column of a vector table less a sum of terms, as ``(id, value)``."""
-    signed = terms.selectExpr("id", "-value AS value").union(vector.select("id", column))
-    return signed.groupBy("id").agg(F.sum("value").alias("value"))
 
+def _minus(vector: DataFrame, terms: DataFrame) -> DataFrame:
+    return _summed(vector.union(terms.withColumn("value", -F.col("value"))))
 
-def _conjugate_gradients(matrix: _Incidence, right_side: DataFrame, max_steps: int) -> DataFrame:
-    """Solve ``(I - W'W) x = right_side``, in the one-reduction form of Chronopoulos and Gear.
 
-    ``image`` and ``direction_image`` are the matrix applied to the residual and to the direction.
+def _conjugate_gradients(
+    product: Callable[[DataFrame], DataFrame], right_side: DataFrame
+) -> DataFrame:
+    """Solve ``x - product(x) = right_side``, in the one-reduction form of Chronopoulos and Gear.
+
+    ``image`` and ``direction_image`` are the left side applied to the residual and the direction.
     """
-    state = right_side.selectExpr(
-        "id", "value AS residual", "0D AS solution", "0D AS direction", "0D AS direction_image"
-    )
+    carried = ("residual", "solution", "direction", "direction_image")
+    state = right_side.selectExpr("*", "0D", "0D", "0D").toDF(*_LEVEL, *carried)
+    sums = [F.sum(name).alias(name) for name in carried]
+    sums.append(F.expr("sum(residual) - sum(value) AS image"))
     goal = previous_size = step = None
-    for _ in range(max_steps):
-        halfway = matrix.to_first(state.select("id", "residual")).groupBy("id").sum("value")
-        state = materialize(
-            stack([state, matrix.to_second(halfway)])
-            .groupBy("id")
-            .agg(
-                *(F.sum(name).alias(name) for name in state.columns[1:]),
-                F.expr("sum(residual) - sum(value) AS image"),
-            )
-        )
-        products = state.selectExpr("sum(residual * residual)", "sum(residual * image)")
-        size, curvature = products.first()
+    for _ in range(MAX_STEPS):
+        terms = product(state.selectExpr(*_LEVEL, "residual AS value"))
+        state = materialize(stack([state, terms]).groupBy(*_LEVEL).agg(*sums))
+        dot_products = state.selectExpr("sum(residual * residual)", "sum(residual * image)")
+        size, curvature = dot_products.first()
         if not size or (goal and size <= goal):
             break
         if goal is None:
@@ -123,12 +152,12 @@ def _conjugate_gradients(matrix: _Incidence, right_side: DataFrame, max_steps: i
         direction = f"(residual + {carry!r}D * direction)"
         direction_image = f"(image + {carry!r}D * direction_image)"
         state = state.selectExpr(
-            "id",
+            *_LEVEL,
             f"residual - {step!r}D * {direction_image} AS residual",
             f"solution + {step!r}D * {direction} AS solution",
             f"{direction} AS direction",
             f"{direction_image} AS direction_image",
         )
     else:
-        log.warning("the two-way effects have not converged after %d steps", max_steps)
-    return state.selectExpr("id", "solution AS value")
+        log.warning("the two-way effects have not converged after %d steps", MAX_STEPS)
+    return state.selectExpr(*_LEVEL, "solution AS value")

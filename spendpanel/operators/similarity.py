@@ -42,11 +42,13 @@ def nearest_by_overlap(
         .where(F.col("place") <= REPRESENTATIVES)
         .selectExpr("cell", "id AS peer_id", "w1 AS p1", "w2 AS p2", "w3 AS p3")
     )
+    # The last term is below 1e-9. It only breaks ties, so that a retried task chooses the same.
+    shared = F.expr("least(w1, p1) + least(w2, p2) + least(w3, p3) + peer_id * 1e-28")
     chosen = (
         join_on(filed, representatives.hint("merge"), ["cell"])
         .where("id != peer_id")
         .groupBy("id", "scope")
-        .agg(F.expr("max_by(peer_id, least(w1, p1) + least(w2, p2) + least(w3, p3)) AS peer_id"))
+        .agg(F.max_by("peer_id", shared).alias("peer_id"))
     )
     peers = vectors.toDF("peer", "scope", "member", "peer_weight", "peer_id")
     paired = join_on(vectors, chosen, ["id", "scope"], "left")

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendpanel.functions.text import mun_key
-from spendpanel.models.panel import PanelModel, demean, dimensions
+from spendpanel.models.descriptives import describe
+from spendpanel.models.panel import PanelModel, dimensions
 from spendpanel.operators.joins import join_on, stack
-from spendpanel.operators.ranking import exact_quantiles
 from spendpanel.operators.series import history
 from spendpanel.plans.covariates.costs import (
     NAME_YEAR,
@@ -28,7 +28,7 @@ from spendpanel.plans.loyalty.panel import (
     select_sample,
     with_valid_years,
 )
-from spendpanel.runtime import materialize, report_table, run_together
+from spendpanel.runtime import materialize, run_together
 from spendpanel.sources.store import Store
 
 LOYALTY_MODEL = PanelModel(
@@ -154,38 +154,6 @@ def trace_exclusions(panel: DataFrame, costs: DataFrame, results: DataFrame) ->
     return traced.select("municipality", "fiscal_year", outcome.alias("outcome"))
 
 
-def describe(rows: DataFrame, model: PanelModel) -> DataFrame:
-    """Location and spread of each variable, the spread split between and within entities."""
-    variables = [model.response, *model.regressors]
-    doubles = [F.col(name).cast("double") for name in variables]
-    values = materialize(rows.select(model.entity, *doubles)).unpivot(
-        model.entity, variables, "variable", "value"
-    )
-    demeaned = demean(values, [model.entity, "variable"], ["value"])
-    over_rows = demeaned.groupBy("variable").agg(
-        F.count("*").alias("n_rows"),
-        F.avg("value").alias("mean_value"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-        F.stddev_samp("value").alias("overall_sd"),
-        F.stddev_samp("within_value").alias("within_sd"),
-    )
-    over_entities = (
-        values.groupBy("variable", model.entity)
-        .agg(F.avg("value").alias("value"))
-        .groupBy("variable")
-        .agg(F.stddev_samp("value").alias("between_sd"))
-    )
-    medians = exact_quantiles(values, ["variable"], "value", {"median_value": 0.5})
-    empty = report_table(
-        rows.sparkSession, [(name, 0) for name in variables], "variable string, n_rows bigint"
-    )
-    figures = ["n_rows", "mean_value", "min_value", "median_value", "max_value"]
-    figures += ["overall_sd", "between_sd", "within_sd"]
-    parts = stack([empty, over_rows, over_entities, medians])
-    return parts.groupBy("variable").agg(*(F.max(name).alias(name) for name in figures))
-
-
 def _keyed(prepared: Prepared) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The sample, the costs that have a change, and the results, each under the model's key."""
     sample = prepared.analysis_sample.withColumnRenamed("municipality", "mun_name")

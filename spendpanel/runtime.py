@@ -15,6 +15,8 @@ from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_SMALLEST_SPREAD_BYTES = 64 * 1024
+_FEWEST_SPREAD_PARTITIONS = 8
 _setup_lock = threading.Lock()
 
 
@@ -64,14 +66,17 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Distribute rows over all cores ahead of a step that multiplies them.
+    """Distribute rows widely ahead of a step that multiplies them or is costly per byte.
 
-    Adaptive execution sizes partitions by the bytes that go in, so it would otherwise leave such
-    a step to very few tasks.
+    Adaptive execution sizes partitions by the bytes that go in, so it would leave such a step to
+    very few tasks. Only inputs that Spark estimates to be tiny get fewer than all partitions.
     """
     spark = rows.sparkSession
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartition(max(shuffle_partitions, spark.sparkContext.defaultParallelism), *keys)
+    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    available = max(configured, spark.sparkContext.defaultParallelism)
+    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    useful = max(estimate // _SMALLEST_SPREAD_BYTES, _FEWEST_SPREAD_PARTITIONS)
+    return rows.repartition(min(available, useful), *keys)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:

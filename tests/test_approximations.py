@@ -69,3 +69,23 @@ def test_peers_are_nearly_the_best_and_their_overlaps_exact(spark, data_dir, def
         exact = 0 if peer is None else overlaps[buyer, year, peer]
         assert overlap == pytest.approx(exact, abs=1e-9)
     assert np.mean([row[3] >= best.get(row[:2], 0) - 0.05 for row in found]) >= 0.95
+
+
+def test_peers_are_found_when_everyone_shares_a_supplier(table):
+    chance = np.random.default_rng(0)
+    bought = chance.random((1500, 30)) < 1 / np.arange(1, 31)
+    revenue = bought * chance.lognormal(size=bought.shape)
+    weights = revenue / revenue.sum(axis=1, keepdims=True)
+    purchases = table(
+        "municipality string, supplier string, fiscal_year int, revenue double",
+        [
+            (str(buyer), str(seller), 2020, revenue[buyer, seller])
+            for buyer, seller in np.argwhere(bought)
+        ],
+    )
+    shortfalls = []
+    for buyer, _, _, overlap in tuples(peers.nearest_buyers(purchases)):
+        overlaps = np.minimum(weights, weights[int(buyer)]).sum(axis=1)
+        shortfalls.append(np.delete(overlaps, int(buyer)).max() - overlap)
+    assert len(shortfalls) == len(weights)
+    assert np.quantile(shortfalls, 0.9) <= 0.05

@@ -1,6 +1,7 @@
 """File loads against a character-by-character reader, and merges against full recomputation."""
 
 import re
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spendpanel.definitions import definition
-from spendpanel.plans.covariates.costs import cost_cells
+from spendpanel.plans.covariates import costs
 from spendpanel.plans.deliveries import loads, merges
 from spendpanel.sources.store import Store
 from spendpanel.sources.tables import COST_FILES, LEDGER_FILES, LEDGER_SOURCE_COLUMNS
@@ -115,40 +116,32 @@ def test_restatement_ignores_older_files_that_come_again(
 
 
 @pytest.fixture(scope="module")
-def revised_costs(defined, cost_lines):
-    """``(mun_name, fiscal_year, total_cost, total_cost_lag1, revised)`` after all revisions."""
+def revised_costs(defined, cost_lines, tmp_path_factory):
+    """The cost features of cells into which the winning revisions have been swapped."""
     winners = {}
     for _, _, year, label, cell in sorted(cost_lines):
         coded = re.fullmatch("([0-9]{4})(.*)", re.sub(r"\s*\(.*\)", "", label or "").strip())
         number = re.sub(r"[\s.]", "", cell or "").replace(",", ".")
         if coded and re.fullmatch(r"[+-]?[0-9]+\.?[0-9]*", number):
             winners[coded[1], coded[2].strip(), year] = float(number)
-    cells = [(*cell, False) for cell in defined("cost_cells").fetchall() if cell[:3] not in winners]
-    groups = {}
-    for _, name, year, cost, revised in cells + [(*key, c, True) for key, c in winners.items()]:
-        groups.setdefault((name, year), []).append((cost, revised))
-    rows, last = [], {}
-    for (name, year), found in sorted(groups.items()):
-        costs = [cost for cost, _ in found if cost is not None]
-        total = sum(costs) if costs else None
-        rows.append((name, year, total, last.get(name), any(revised for _, revised in found)))
-        last[name] = total
-    return rows
-
-
-COST_COLUMNS = ("mun_name", "fiscal_year", "total_cost", "total_cost_lag1", "revised")
+    cells = [cell for cell in defined("cost_cells").fetchall() if cell[:3] not in winners]
+    cells += [(*key, cost) for key, cost in winners.items()]
+    path = tmp_path_factory.mktemp("revised") / "cost_cells.parquet"
+    pq.write_table(pa.table(list(zip(*cells, strict=True)), [*costs.CELL_KEY, "cost"]), path)
+    features = Path(costs.__file__).with_name("cost_features.sql").read_text(encoding="utf-8")
+    revised = {key[1:] for key in winners}
+    with connect_duckdb(path.parent) as duck:
+        return [(*row, row[:2] in revised) for row in duck.sql(features).fetchall()]
 
 
 def test_cost_revisions_refresh_later_years(spark, data_dir, revised_costs):
-    assert_same_rows(
-        merges.cost_revision_merge(spark, data_dir).select(*COST_COLUMNS), revised_costs
-    )
+    assert_same_rows(merges.cost_revision_merge(spark, data_dir), revised_costs)
 
 
 def test_cost_files_may_come_in_reverse_order(spark, data_dir, revised_costs):
     store, files = Store(spark), COST_FILES.read(spark, data_dir)
-    merges.store_cost_tables(store, cost_cells(spark, data_dir))
+    merges.store_cost_tables(store, costs.cost_cells(spark, data_dir))
     is_late = F.col("file_id") > 3
     merges.revise_costs(store, files.where(is_late))
     result = merges.revise_costs(store, files.where(~is_late))
-    assert_same_rows(result.select(*COST_COLUMNS), revised_costs)
+    assert_same_rows(result, revised_costs)

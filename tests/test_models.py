@@ -4,7 +4,8 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from spendpanel.models import fixed_effects, random_effects, refits
+from spendpanel.models import fixed_effects, random_effects, refits, two_way
+from spendpanel.models.descriptives import describe
 from spendpanel.models.logistic import fit_logistic
 from spendpanel.models.panel import (
     PanelModel,
@@ -15,7 +16,6 @@ from spendpanel.models.panel import (
     with_period_effects,
 )
 from spendpanel.models.two_way import two_way_effects
-from spendpanel.plans.study.frame import describe
 from tests.brute_force import dummy_fit
 from tests.helpers import assert_same_rows, records, tuples
 
@@ -162,7 +162,9 @@ def test_logistic_fit_reports_separated_data(table, caplog):
     assert fit_logistic(rows.limit(0), "y", ["one", "x"]) is None
 
 
-def test_two_way_effects_without_broadcasts_equal_a_dense_solve(table, caplog):
+def test_two_way_effects_without_broadcasts_equal_a_dense_solve(table, caplog, monkeypatch):
+    monkeypatch.setattr(two_way, "MAX_BROADCAST_LEVELS", 0)
+    monkeypatch.setattr(two_way, "ENTRIES_PER_PIECE", 1)
     rows = [("a", "p", 1.0), ("a", "p", 2.0), ("a", "a", 7.0), ("b", "a", 4.0), ("c", "r", -3.0)]
     frame = pd.DataFrame(rows, columns=["buyer", "seller", "y"])
     x = pd.get_dummies(frame[["buyer", "seller"]], dtype=float)
@@ -172,8 +174,9 @@ def test_two_way_effects_without_broadcasts_equal_a_dense_solve(table, caplog):
     ]
     arguments = (table("buyer string, seller string, y double", rows), "buyer", "seller", "y")
 
-    assert_same_rows(two_way_effects(*arguments, max_broadcast_levels=0), expected)
+    assert_same_rows(two_way_effects(*arguments), expected)
     assert "not converged" not in caplog.text
-    two_way_effects(*arguments, max_steps=1)
+    monkeypatch.setattr(two_way, "MAX_STEPS", 1)
+    two_way_effects(*arguments)
     assert "not converged" in caplog.text
     assert tuples(two_way_effects(arguments[0].limit(0), *arguments[1:])) == []

@@ -62,7 +62,9 @@ JOBS = [
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda job: job.__name__)
 def test_job_matches_its_definition(spark, data_dir, defined, job):
-    assert_same_rows(job(spark, data_dir), defined(job.__name__))
+    expected = defined(job.__name__)
+    assert expected.fetchall()
+    assert_same_rows(job(spark, data_dir), expected)
 
 
 def test_ledger_panel_is_the_panel_of_the_ledgers_own_shares(spark, data_dir, tmp_path):
