@@ -62,7 +62,7 @@ def two_way_effects(
     ):
         b = _conjugate_gradients(
             lambda vector: transposed.terms(_summed(w.terms(vector))),
-            right_side=_minus(g, transposed.terms(f)),
+            right_side=materialize(_minus(g, transposed.terms(f))),
         )
         effects = materialize(b.union(_minus(f, w.terms(b))))
     return levels.join(effects, "id").selectExpr(
@@ -77,7 +77,7 @@ def _scaled_entries(cells: DataFrame, firsts: DataFrame, seconds: DataFrame) ->
         named = levels.select("name", F.struct(*_LEVEL), "scale").toDF(
             f"{side}_name", side, "scale"
         )
-        entries = join_on(entries, named, [f"{side}_name"])
+        entries = join_on(entries, named, [f"{side}_name"], "left")
         entries = entries.withColumn("weight", F.col("weight") / F.col("scale")).drop("scale")
     return materialize(entries.select("first", "second", "weight"))
 
