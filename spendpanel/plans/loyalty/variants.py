@@ -17,6 +17,7 @@ from spendpanel.plans.market.ledger import (
     money_as_double,
     read_staffing_lines,
     revenue_by,
+    supplier_sales,
 )
 from spendpanel.plans.names.lineage import firms
 from spendpanel.sources.tables import INVOICE_LEDGER, POPULATION
@@ -40,7 +41,8 @@ def loyalty_per_function_area(lines: DataFrame) -> DataFrame:
 
 def loyalty_to_firms(lines: DataFrame, identities: DataFrame) -> DataFrame:
     """Loyalty with all names of one firm, as ``identities`` gives them, taken as one supplier."""
-    named = join_on(lines, identities.select("supplier", "firm"), ["supplier"], "left")
+    sales = supplier_sales(lines).withColumnRenamed("revenue", "amount")
+    named = join_on(sales, identities.select("supplier", "firm"), ["supplier"], "left")
     kept = retained_share(_positive_revenue(named, "firm"), ["municipality"], ["firm"], "revenue")
     return kept.drop("revenue").withColumnRenamed("n_members", "n_firms")
 

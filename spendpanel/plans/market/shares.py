@@ -55,9 +55,12 @@ def followed(rows: DataFrame, watchlist: DataFrame) -> DataFrame:
 
 
 def followed_shares(lines: DataFrame, watchlist: DataFrame) -> DataFrame:
-    """The listed suppliers' market shares, without summing every other supplier on its own."""
+    """The listed suppliers' market shares, without summing every other supplier on its own.
+
+    While the list is small enough to broadcast, Spark applies it before the sales are summed.
+    """
     totals = revenue_by(lines, *MARKET).withColumnRenamed("revenue", "total_revenue")
-    sales = join_on(supplier_sales(followed(lines, watchlist)), totals, MARKET, "left")
+    sales = join_on(followed(supplier_sales(lines), watchlist), totals, MARKET, "left")
     share = rounded_ratio(F.col("revenue"), F.col("total_revenue"))
     return money_as_double(sales.withColumn("market_share", share))
 

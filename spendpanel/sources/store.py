@@ -59,7 +59,7 @@ class StoredTable:
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that agree with a row of ``matching`` in its columns.
 
-        In a table that takes upserts, those columns must be among its keys.
+        The rows of ``matching`` must be distinct.
         """
         versions = self._current()
         if not versions:
@@ -145,15 +145,14 @@ def _restrict(rows: DataFrame, matching: DataFrame | None) -> DataFrame:
 def _apply_upserts(rows: DataFrame, changes: DataFrame, matching: DataFrame | None) -> DataFrame:
     """Keep, of each key's rows, those of the last write that touched the key."""
     keys = changes.schema[_REMOVED].metadata["keys"]
-    touched = _restrict(changes, matching).select(*keys, F.expr(f"{_NUMBER} AS _newest"))
+    newest = changes.groupBy(*keys).agg(F.expr(f"max({_NUMBER}) AS _newest"))
     if matching is not None and set(matching.columns) == set(keys):
-        # One join does both jobs, since a hot key cannot be split across two on the same keys.
-        touched, how = stack([touched, matching]), "inner"
+        # The rows take one join, since a hot key cannot be split across two on the same keys.
+        dated = join_on(rows, join_on(matching, newest, keys, "left"), keys)
     else:
-        rows, how = _restrict(rows, matching), "left"
-    newest = touched.groupBy(*keys).agg(F.max("_newest").alias("_newest"))
+        dated = join_on(_restrict(rows, matching), newest, keys, "left")
     current = f"{_NUMBER} >= coalesce(_newest, 0) AND {_REMOVED} IS NOT TRUE"
-    return join_on(rows, newest, keys, how).where(current).drop(_VERSION, _REMOVED, "_newest")
+    return dated.where(current).drop(_VERSION, _REMOVED, "_newest")
 
 
 class CsvTable(StoredTable):
