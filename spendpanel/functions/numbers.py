@@ -4,7 +4,7 @@ Each source writes numbers its own way, and the same text can mean different thi
 12.5 in the ledger but 125 in the statistics tables. The readers are therefore kept apart. All
 of them give null for text they cannot read and never raise, whatever the session's ANSI mode.
 
-The readers leave it to Spark's cast to judge the order of digits, signs and points. They only keep
+The readers leave it to Spark's cast to check the order of digits, signs and points. They only keep
 other characters away from it, as it would also accept ``1d`` or ``NaN``.
 """
 

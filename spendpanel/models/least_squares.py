@@ -49,7 +49,7 @@ def as_matrix(sums: Row, size: int) -> np.ndarray:
 
 
 def independent_columns(cross: np.ndarray, sizes: np.ndarray | None = None) -> list[int]:
-    """The columns not determined by earlier ones, judged against ``sizes`` or their own squares."""
+    """The columns not determined by earlier ones, relative to ``sizes`` or their own squares."""
     sizes = np.diag(cross) if sizes is None else sizes
     remainder, kept = cross, []
     for column in range(len(cross)):

@@ -7,7 +7,7 @@ from spendpanel.runtime import spread
 
 MAX_DISTANCE = 2
 # A text of n characters has about n * n / 2 deletion variants; longer texts are cut into thirds.
-LONGEST_BY_DELETION = 40
+LONGEST_BY_DELETION = 64
 
 
 def near_matches(searches: DataFrame, candidates: DataFrame) -> DataFrame:

@@ -34,7 +34,7 @@ def add_year(
 
     Only the share lines of that year and the one before are read. A municipality that qualifies
     only now also brings its earlier rows into the sample. ``added`` marks the rows that entered
-    with this year. Adding a year twice changes nothing.
+    with this year. Years must be added in order, and adding one twice changes nothing.
     """
     years = list(year_columns(population.columns))
     if year not in years:

@@ -74,9 +74,9 @@ def checked_lines(files: DataFrame, separator: str, width: Column, file_fault: C
     line_fault = F.when(F.col("fields").isNull(), "broken quoting").when(
         F.size("fields") != F.col("width"), "wrong number of fields"
     )
-    judged = parsed.withColumn("reason", F.coalesce("file_fault", line_fault))
+    checked = parsed.withColumn("reason", F.coalesce("file_fault", line_fault))
     raw_text = F.when(F.col("reason").isNotNull(), F.col("raw_text"))
-    return materialize(judged.withColumn("raw_text", raw_text).drop("width", "file_fault"))
+    return materialize(checked.withColumn("raw_text", raw_text).drop("width", "file_fault"))
 
 
 def accepted(lines: DataFrame) -> DataFrame:

@@ -17,8 +17,10 @@ from spendpanel.operators.joins import join_on, stack
 from spendpanel.runtime import list_paths, new_run_folder, run_together
 from spendpanel.sources.csv_files import read_typed_csv, write_csv
 
-# Reading applies pending upserts with a join; after this many the table is written out afresh.
+# After this many changes a table is written out afresh. Upserts cost every reader a join, while
+# appends only add folders to list.
 MAX_PENDING_UPSERTS = 16
+MAX_PENDING_APPENDS = 256
 
 _MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
 _VERSION = "table_version"
@@ -77,6 +79,8 @@ class StoredTable:
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> "StoredTable":
         """Add ``rows`` to the table."""
+        if len(self._current()) > MAX_PENDING_APPENDS:
+            self.replace(self.read())
         return self._write(rows, "append", batch_id)
 
     def upsert(

@@ -96,15 +96,15 @@ def maintain_resent_lines(
             logged = originals.read(lines.select("fingerprint").distinct())
             known = keep_first(logged, ["fingerprint"], "line")
             lines = lines.union(known.withColumn("known", F.lit(True)))
-        judged = materialize(with_group_values(lines, ["fingerprint"], original=F.min("line")))
-        copies = judged.where("line != original").drop("known")
+        placed = materialize(with_group_values(lines, ["fingerprint"], original=F.min("line")))
+        copies = placed.where("line != original").drop("known")
         if flagged.exists():
-            displaced = judged.where("line != original AND known").select("fingerprint", "original")
+            displaced = placed.where("line != original AND known").select("fingerprint", "original")
             pointed_anew = join_on(flagged.read().drop("original"), displaced, ["fingerprint"])
             copies = copies.unionByName(pointed_anew)
         # The originals go last: until they are written, a replay computes the same flags.
         flagged.upsert(copies, ["line"], batch_id=batch_id)
-        first = judged.where("line = original AND NOT known")
+        first = placed.where("line = original AND NOT known")
         originals.append(first.select("fingerprint", "line"), batch_id)
 
     arrivals = ledger.select(

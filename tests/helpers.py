@@ -41,10 +41,15 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     assert len(got) == len(wanted), f"got {len(got)} rows, expected {len(wanted)}"
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """The query's physical plan as it stands."""
+    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+
+
 def final_plan(rows: DataFrame) -> str:
     """Run a query and return the physical plan that adaptive execution settled on."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return physical_plan(rows)
 
 
 def _same(value, other, tolerance: float) -> bool:

@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from spendpanel.models import fixed_effects, random_effects, refits, two_way
+from spendpanel.models import fixed_effects, kmeans, random_effects, refits, two_way
 from spendpanel.models.descriptives import describe
 from spendpanel.models.logistic import fit_logistic
 from spendpanel.models.panel import (
@@ -180,3 +180,10 @@ def test_two_way_effects_without_broadcasts_equal_a_dense_solve(table, caplog, m
     two_way_effects(*arguments)
     assert "not converged" in caplog.text
     assert tuples(two_way_effects(arguments[0].limit(0), *arguments[1:])) == []
+
+
+def test_kmeans_moves_a_centre_that_has_no_points(table, monkeypatch):
+    monkeypatch.setattr(kmeans, "_seeds", lambda *_: np.array([[0.0], [1.0], [500.0]]))
+    points = table("x double", zip([0.0, 0.1, 1.0, 1.1, 9.0]))
+    found = points.withColumn("label", kmeans.cluster(points, ["x"], 3))
+    assert_same_rows(found, [(0.0, 0), (0.1, 0), (1.0, 1), (1.1, 1), (9.0, 2)])

@@ -1,5 +1,7 @@
 """Every job that has a SQL definition returns that definition's rows."""
 
+import re
+
 import pytest
 
 from spendpanel.definitions import definition
@@ -10,7 +12,7 @@ from spendpanel.plans.loyalty import flows, panel, reported, variants
 from spendpanel.plans.market import audit, ledger, shares, structure, suppliers
 from spendpanel.plans.names import lineage, matching
 from spendpanel.plans.study import frame
-from tests.helpers import assert_same_rows, connect_duckdb
+from tests.helpers import assert_same_rows, connect_duckdb, physical_plan
 
 JOBS = [
     ledger.ledger_amounts,
@@ -64,7 +66,9 @@ JOBS = [
 def test_job_matches_its_definition(spark, data_dir, defined, job):
     expected = defined(job.__name__)
     assert expected.fetchall()
-    assert_same_rows(job(spark, data_dir), expected)
+    result = job(spark, data_dir)
+    assert_same_rows(result, expected)
+    assert not re.search("Python|InPandas|Cartesian|NestedLoop", physical_plan(result))
 
 
 def test_ledger_panel_is_the_panel_of_the_ledgers_own_shares(spark, data_dir, tmp_path):

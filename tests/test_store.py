@@ -45,11 +45,13 @@ def test_upserts_replace_whole_groups(spark, table, tmp_path, monkeypatch, most_
     assert len(stored.folders()) == n_folders
 
 
-def test_a_batch_is_written_once(spark, table):
+def test_a_batch_is_written_once_even_across_a_rewrite(spark, table, monkeypatch):
+    monkeypatch.setattr(store_module, "MAX_PENDING_APPENDS", 1)
     stored = Store(spark)["t"]
-    for batch_id in (0, 0, 1):
+    for batch_id in (0, 0, 1, 1):
         stored.append(table(SCHEMA, [("a", batch_id)]), batch_id)
     assert_same_rows(stored.read(), [("a", 0), ("a", 1)])
+    assert len(stored.folders()) == 1
 
 
 def test_csv_hand_over_loses_nothing(spark, table):

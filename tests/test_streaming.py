@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from spendpanel.plans.loyalty.panel import panel_from_report
 from spendpanel.sources import tables
 from spendpanel.sources.store import Store, StoredTable
 from spendpanel.streaming import elections, ledger, loyalty
@@ -78,6 +79,21 @@ def test_late_share_lines_correct_the_panel(spark, data_dir, deliver, read_input
     assert_same_rows(store["loyalty_panel"].read(), defined("loyalty_panel"))
 
 
+def test_a_late_line_reaches_across_a_year_that_the_panel_skips(
+    spark, data_dir, deliver, read_input
+):
+    population = tables.POPULATION.read(spark, data_dir).drop("x2020")
+    lines = read_input(tables.REPORTED_SHARES)
+    is_late = lines["fiscal_year"].to_numpy() == 2019
+    store = deliver(
+        tables.REPORTED_SHARES,
+        lambda stream, store: loyalty.maintain_loyalty_panel(stream, population, store),
+        [lines.filter(~is_late), lines.filter(is_late)],
+    )
+    expected = panel_from_report(tables.REPORTED_SHARES.read(spark, data_dir), population)
+    assert_same_rows(store["loyalty_panel"].read(), expected)
+
+
 def test_an_original_that_arrives_last_takes_over_its_copies(deliver, read_input):
     schema = read_input(tables.INVOICE_LEDGER).schema
 
