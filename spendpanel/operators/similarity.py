@@ -1,10 +1,12 @@
 """Approximate nearest neighbours among sparse weight vectors that sum to 1.
 
-Two vectors overlap by the sum, over their common members, of the smaller weight. Comparing all
-holders of a popular member with each other would be quadratic. Most of an overlap, though, comes
-from at most three members. Among vectors that hold those in about the same proportions, the one
-that holds most of them serves everyone about best. So vectors are filed in cells by combination
-and proportions, and each is compared only with the heaviest few of its cells.
+Two vectors overlap by the sum, over their common members, of the smaller weight. Most of an
+overlap comes from at most three members, so vectors meet on combinations of up to three.
+
+Comparing all holders of a popular combination would be quadratic, and is not needed. A holder is
+passed over only if two others are at least as heavy in the combination's first member and nearly
+equal in the rest. Whoever is searching, one of those two serves within ``TOLERANCE`` as well. How
+many holders are left depends on that tolerance alone, not on the amount of data.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -14,11 +16,9 @@ from spendpanel.functions.arithmetic import or_zero
 from spendpanel.operators.joins import join_on
 from spendpanel.runtime import materialize, spread
 
-# Only members of this weight are combined, so a vector has at most 20 of them.
+TOLERANCE = 0.05
+# Lighter members count only on their own, so a vector has at most 20 members to combine.
 MAJOR_WEIGHT = 0.05
-# Each combination is filed once regardless of proportions, and once by sixths of its weight.
-PROPORTION_STEPS = (1, 6)
-REPRESENTATIVES = 4
 
 
 def nearest_by_overlap(
@@ -26,26 +26,21 @@ def nearest_by_overlap(
 ) -> DataFrame:
     """For each entity, a ``peer`` in the same ``scope`` with nearly the largest ``overlap``.
 
-    The choice of peer is approximate; the overlap given for it is exact. The peer is null only if
-    the entity shares no member with any other.
+    The overlap is exact for the chosen peer. It is at least the best that any other entity has
+    through one member, and at most ``TOLERANCE`` below the best through two or three major ones.
+    The peer is null only if the entity shares no member with any other.
     """
     vectors = materialize(
         weights.select(entity, scope, member, weight, F.xxhash64(entity)).toDF(
             "entity", "scope", "member", "weight", "id"
         )
     )
-    filed = _file_in_cells(vectors)
-    # Spark applies the rank limit on the map side too, so a crowded cell sends little.
-    heaviest_first = Window.partitionBy("cell").orderBy(F.expr("w1 + w2 + w3").desc(), "id")
-    representatives = (
-        filed.withColumn("place", F.row_number().over(heaviest_first))
-        .where(F.col("place") <= REPRESENTATIVES)
-        .selectExpr("cell", "id AS peer_id", "w1 AS p1", "w2 AS p2", "w3 AS p3")
-    )
+    holders = _combinations(vectors)
     # The last term is below 1e-9. It only breaks ties, so that a retried task chooses the same.
     shared = F.expr("least(w1, p1) + least(w2, p2) + least(w3, p3) + peer_id * 1e-28")
+    # Size estimates do not see that combining multiplies rows; the hint rules out a broadcast.
     chosen = (
-        join_on(filed, representatives.hint("merge"), ["cell"])
+        join_on(holders, _contenders(holders).hint("merge"), ["combination"])
         .where("id != peer_id")
         .groupBy("id", "scope")
         .agg(F.max_by("peer_id", shared).alias("peer_id"))
@@ -60,11 +55,9 @@ def nearest_by_overlap(
     )
 
 
-def _file_in_cells(vectors: DataFrame) -> DataFrame:
-    """One row per vector and cell: every member alone, and major members in twos and threes."""
-    alone = vectors.selectExpr(
-        "id", "scope", "xxhash64(scope, member) AS cell", "weight AS w1", "0D AS w2", "0D AS w3"
-    )
+def _combinations(vectors: DataFrame) -> DataFrame:
+    """Each vector's weights in every member alone, and in its major members by twos and threes."""
+    alone = vectors.selectExpr("id", "scope", "xxhash64(scope, member)", "weight", "0D", "0D")
     majors = (
         spread(vectors.where(F.col("weight") >= MAJOR_WEIGHT), "id", "scope")
         .groupBy("id", "scope")
@@ -84,8 +77,18 @@ def _file_in_cells(vectors: DataFrame) -> DataFrame:
             "items[j].weight AS w2",
             "coalesce(get(items, k).weight, 0) AS w3",
         )
-        .withColumn("steps", F.explode(F.lit(list(PROPORTION_STEPS))))
     )
-    proportions = ", ".join(f"floor(steps * {w} / (w1 + w2 + w3))" for w in ("w1", "w2", "w3"))
-    cell = f"xxhash64(combination, steps, {proportions})"
-    return alone.union(combined.selectExpr("id", "scope", cell, "w1", "w2", "w3"))
+    return combined.union(alone)
+
+
+def _contenders(holders: DataFrame) -> DataFrame:
+    """The holders of each combination that no two others can stand in for."""
+    step = F.when(F.col("w3") == 0, TOLERANCE).otherwise(TOLERANCE / 2)
+    nearly_equal = F.xxhash64("combination", *(F.floor(F.col(w) / step) for w in ("w2", "w3")))
+    # Spark applies the rank limit on the map side too, so a popular combination sends little.
+    place = F.row_number().over(Window.partitionBy(nearly_equal).orderBy(F.desc("w1"), "id"))
+    return (
+        holders.withColumn("place", place)
+        .where("place <= 2")
+        .selectExpr("combination", "id AS peer_id", "w1 AS p1", "w2 AS p2", "w3 AS p3")
+    )

@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from spendpanel.operators.similarity import MAJOR_WEIGHT, TOLERANCE
 from spendpanel.plans.market import peers, sketches
 from tests.helpers import assert_same_rows, records, tuples
 
@@ -85,7 +86,9 @@ def test_peers_are_found_when_everyone_shares_a_supplier(table):
     )
     shortfalls = []
     for buyer, _, _, overlap in tuples(peers.nearest_buyers(purchases)):
-        overlaps = np.minimum(weights, weights[int(buyer)]).sum(axis=1)
-        shortfalls.append(np.delete(overlaps, int(buyer)).max() - overlap)
+        shared = np.minimum(np.delete(weights, int(buyer), axis=0), weights[int(buyer)])
+        top_three = np.sort(shared * (shared >= MAJOR_WEIGHT))[:, -3:].sum(axis=1)
+        assert overlap + 1e-8 >= max(shared.max(), top_three.max() - TOLERANCE)
+        shortfalls.append(shared.sum(axis=1).max() - overlap)
     assert len(shortfalls) == len(weights)
     assert np.quantile(shortfalls, 0.9) <= 0.05
