@@ -55,11 +55,18 @@ def read_cost_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cost_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reshape the wide health cost table into numeric cells, one per coded row and year."""
+    """The health cost table as numbers, before any rows are added up.
+
+    One row per coded row and year. A missing or unreadable cell has a null cost.
+    """
     return parse_costs(HEALTH_COSTS.read(spark, data_dir))
 
 
 def cost_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store and return each municipality's yearly cost level, lag, change and volatility."""
+    """Cost pressure per municipality and year: level, change and three-year volatility.
+
+    ``hcpi`` stands for health cost per inhabitant, and the models use the absolute relative change.
+    The table is stored in order of name and year, and a rerun replaces it.
+    """
     features = read_cost_features(spark, data_dir).orderBy(*NAME_YEAR)
     return Store(spark, out_dir)["cost_features"].replace(features).read()

@@ -46,13 +46,20 @@ def read_result_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def operating_result_cells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reshape the wide operating result table into numeric cells, with reported zeros recoded."""
+    """The operating result table as numbers, before any rows are added up.
+
+    ``value`` is the cell as read, and ``counted_value`` is what the sums use.
+    """
     return parse_results(OPERATING_RESULTS.read(spark, data_dir), "double")
 
 
 def operating_result_features(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store and return each municipality's yearly result, surplus flags and lagged surplus."""
+    """Budget room per municipality and year: the result, and flags for a surplus.
+
+    The models use last year's flag, which was known when this year's purchases were made. The table
+    is stored in order of name and year, and a rerun replaces it.
+    """
     features = read_result_features(spark, data_dir).orderBy(*NAME_YEAR)
     return Store(spark, out_dir)["operating_result_features"].replace(features).read()

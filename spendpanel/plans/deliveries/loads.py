@@ -147,7 +147,11 @@ def _of_other_files(rows: DataFrame, table: StoredTable) -> DataFrame:
 
 
 def ledger_file_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load delivered ledger files, and return all their lines marked as accepted or not."""
+    """Take in delivered ledger files, and account for every line of them.
+
+    Sound lines go to ``ledger_rows`` and the others to ``ledger_quarantine``. The result has both,
+    told apart by ``accepted``.
+    """
     store = Store(spark, out_dir)
     typed = load_files(store, LEDGER_DELIVERY, LEDGER_FILES.read(spark, data_dir)).read()
     set_aside = store[LEDGER_DELIVERY.quarantine].read()
@@ -157,12 +161,20 @@ def ledger_file_load(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def cost_file_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load wide cost files, whose year columns differ, into one long table of raw cells."""
+    """Take in delivered cost files, as one row per line and year.
+
+    Cells stay text, so that the stored ``cost_rows`` show what was sent. Bad lines and files go to
+    ``cost_quarantine``.
+    """
     files = COST_FILES.read(spark, data_dir)
     return load_files(Store(spark, out_dir), COST_DELIVERY, files).read()
 
 
 def election_file_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Load semicolon-separated election files, picking their columns by header name."""
+    """Take in delivered election files, whatever the order of their columns.
+
+    Sound lines go to ``election_rows``, which is returned. Bad lines and files go to
+    ``election_quarantine``.
+    """
     files = ELECTION_FILES.read(spark, data_dir)
     return load_files(Store(spark, out_dir), ELECTION_DELIVERY, files).read()

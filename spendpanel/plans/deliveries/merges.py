@@ -76,7 +76,11 @@ def _won_by(winners: DataFrame, files: DataFrame) -> DataFrame:
 def market_share_restatement(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store the ledger's market shares, then merge the restated municipality-years into them."""
+    """Market shares brought up to date with the municipalities' corrected ledgers.
+
+    The ledger's own shares are stored first and the files merged into them. ``restated`` marks the
+    rows that come from a file.
+    """
     files = LEDGER_FILES.read(spark, data_dir)
     store = Store(spark, out_dir)
     store["ledger_market_share"].replace(market_shares(read_staffing_sales(spark, data_dir)))
@@ -86,7 +90,11 @@ def market_share_restatement(
 def cost_revision_merge(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store the published cost cells and features, then merge the revised figures into them."""
+    """Cost features brought up to date with the revised figures that were delivered.
+
+    The published cells and features are stored first and the files merged into them. ``revised``
+    marks the years whose own figure changed.
+    """
     files = COST_FILES.read(spark, data_dir)
     store = Store(spark, out_dir)
     store_cost_tables(store, cost_cells(spark, data_dir))

@@ -119,7 +119,10 @@ def summarise_by_change(sample: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def bloc_seats(spark: SparkSession, data_dir: str, blocs: Blocs = NATIONAL_BLOCS) -> DataFrame:
-    """Add up council seats by bloc and name the leading bloc, per municipality and election."""
+    """The balance of each council in 2015 and in 2019: seats left, right and other.
+
+    Names keep their case, so two spellings of a municipality give two rows.
+    """
     return stack(
         council_seats(table.read(spark, data_dir), blocs).select(
             F.lit(year).alias("election_year"), "*"
@@ -129,12 +132,18 @@ def bloc_seats(spark: SparkSession, data_dir: str, blocs: Blocs = NATIONAL_BLOCS
 
 
 def bloc_change(spark: SparkSession, data_dir: str, blocs: Blocs = NATIONAL_BLOCS) -> DataFrame:
-    """Classify how each municipality's leading bloc changed between 2015 and 2019."""
+    """Whether power changed sides in each council of 2015 at the election of 2019.
+
+    A council that is gone by 2019, usually through a merger, is ``Unclear``.
+    """
     earlier, later = ELECTION_2015.read(spark, data_dir), ELECTION_2019.read(spark, data_dir)
     return compare_elections(earlier, later, blocs)
 
 
 def loyalty_by_bloc_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare loyalty and spending between municipalities whose majority changed and the rest."""
+    """A first look at politics and purchasing: sample means by election outcome and year.
+
+    Municipalities that the elections do not identify are kept, as ``Ambiguous`` or ``Unmatched``.
+    """
     sample = select_sample(read_panel(spark, data_dir))
     return summarise_by_change(sample, bloc_change(spark, data_dir))

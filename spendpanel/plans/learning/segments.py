@@ -33,5 +33,8 @@ def segment_buyers(sample: DataFrame, n_segments: int = 5) -> DataFrame:
 
 
 def buyer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group municipalities into five segments with similar loyalty, supplier count and spending."""
+    """Five types of buyer, by average loyalty, number of suppliers and spending.
+
+    One row per municipality of the sample. Segment 1 is the least loyal on average.
+    """
     return segment_buyers(select_sample(read_panel(spark, data_dir)))

@@ -16,5 +16,9 @@ def size_factors(purchases: DataFrame) -> DataFrame:
 
 
 def buyer_supplier_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Separate staffing purchase size into a municipality effect and a supplier effect."""
+    """Who makes purchases large: a size factor for every municipality and supplier.
+
+    Each is net of its trading partners. A factor of 2 means twice the typical purchase, and parties
+    with few purchases are drawn towards 1.
+    """
     return size_factors(read_purchases(spark, data_dir))

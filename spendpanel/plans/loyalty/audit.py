@@ -61,11 +61,18 @@ def reconcile_revenue(lines: DataFrame, reported: DataFrame) -> DataFrame:
 
 
 def reported_share_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate the reported shares of each municipality and year."""
+    """The quality of the share report, per municipality and year.
+
+    A sound market has nothing dropped, one total, and a ``share_sum`` near 1. A conflict is a
+    repeated line that states another revenue.
+    """
     return audit_reported_shares(REPORTED_SHARES.read(spark, data_dir))
 
 
 def share_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reconcile each supplier's reported revenue with the revenue that the ledger gives."""
+    """Where the share report and the ledger disagree about a supplier's revenue.
+
+    One row per municipality, year and supplier of either source; ``found_in`` says which have it.
+    """
     reported = REPORTED_SHARES.read(spark, data_dir)
     return reconcile_revenue(read_staffing_lines(spark, data_dir), reported)

@@ -56,5 +56,9 @@ def flows_between_suppliers(aligned: DataFrame, tile_size: int = TILE_SIZE) -> D
 
 
 def share_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate which suppliers take share from which, over all municipalities and years."""
+    """Who competes with whom: the share that passed from each supplier to each other one.
+
+    The report does not say where lost share went, so it is attributed to the market's gainers in
+    proportion to their gains.
+    """
     return flows_between_suppliers(align_shares(read_resolved_shares(spark, data_dir)))

@@ -77,12 +77,19 @@ def read_panel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def population_long(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List all municipality-years that the panel is built on, with their inhabitants."""
+    """Inhabitants per municipality and year. These rows are the panel's rows.
+
+    A year stays even if its figure is 0 or missing, so that lags never skip one.
+    """
     return population_spine(POPULATION.read(spark, data_dir))
 
 
 def loyalty_panel(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store and return the panel of supplier loyalty, activity and spending per inhabitant."""
+    """The study's central table: loyalty, supplier count and spending per municipality-year.
+
+    It has every municipality and year of the population table, whether or not anything was bought.
+    The table is stored, and a rerun replaces it.
+    """
     return Store(spark, out_dir)["loyalty_panel"].replace(read_panel(spark, data_dir)).read()
 
 
@@ -92,7 +99,11 @@ def analysis_sample(
     out_dir: str | None = None,
     min_valid_years: int = MIN_VALID_YEARS,
 ) -> DataFrame:
-    """Store and return the valid loyalty rows of municipalities with enough of them to model."""
+    """The part of the panel from which a within-municipality model can learn.
+
+    These are the years with a valid loyalty, for municipalities with at least ``min_valid_years``
+    of them. The table is stored, and a rerun replaces it.
+    """
     sample = select_sample(read_panel(spark, data_dir), min_valid_years)
     return Store(spark, out_dir)["analysis_sample"].replace(sample).read()
 
@@ -100,10 +111,10 @@ def analysis_sample(
 def ledger_loyalty_panel(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Go from raw invoices to the stored loyalty panel, handing the shares over as CSV.
+    """The loyalty panel as the invoices give it, independent of the share report.
 
-    Shares are computed per spelling of a municipality. Where spellings meet in the panel, the one
-    that sorts first counts.
+    The market shares are stored as CSV on the way, for use outside Spark. They are computed per
+    spelling of a municipality; where spellings meet in the panel, the one that sorts first counts.
     """
     store = Store(spark, out_dir)
     spine = population_long(spark, data_dir)

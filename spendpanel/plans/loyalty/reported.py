@@ -87,21 +87,35 @@ def read_resolved_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resolved_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep the first reported line per supplier, municipality and year, and settle its share."""
+    """The share report without its repeats, with one usable share on each line.
+
+    Later lines for the same municipality, year and supplier are ignored, even if the first has no
+    share. ``line_no`` leads back to the report.
+    """
     return read_resolved_shares(spark, data_dir).drop("total_revenue")
 
 
 def aligned_shares(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Put each share beside last year's, so that entering and leaving suppliers both show."""
+    """This year's and last year's share of every relation: the detail behind turnover.
+
+    A supplier that has left gets one more row, with a share of 0.
+    """
     return align_shares(read_resolved_shares(spark, data_dir))
 
 
 def share_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how much of each municipality's spending moved between suppliers in each year."""
+    """Raw loyalty: one minus the part of spending that changed hands since last year.
+
+    One row per municipality and year. Entering or leaving the market shows as turnover here; use
+    ``loyalty_panel`` for analysis.
+    """
     turnover = yearly_turnover(read_resolved_shares(spark, data_dir))
     return turnover.select(*PANEL_KEY, "tvd", "loyalty")
 
 
 def market_year_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count suppliers and recover the reported total for each municipality and year."""
+    """The size of each market by the share report: its suppliers and its total.
+
+    The report repeats the total on every line, not always alike. The largest counts.
+    """
     return yearly_facts(read_resolved_shares(spark, data_dir))

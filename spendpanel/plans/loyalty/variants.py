@@ -95,7 +95,10 @@ def loyalty_between_years(resolved: DataFrame, population: DataFrame) -> DataFra
 
 
 def corporate_group_loyalty(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure loyalty so that moving between sister companies does not count as switching."""
+    """Loyalty to owners: a move within a corporate group is not a switch.
+
+    From the ledger, with one row per municipality and year that follows a year with purchases.
+    """
     return loyalty_to_groups(read_staffing_lines(spark, data_dir))
 
 
@@ -106,11 +109,19 @@ def firm_loyalty(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def function_area_loyalty(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure supplier loyalty separately for each service area within a municipality."""
+    """Loyalty per service area, since the areas of a municipality may buy on their own.
+
+    From the ledger, with one row per municipality, area and year that follows a year with
+    purchases.
+    """
     return loyalty_per_function_area(read_staffing_lines(spark, data_dir))
 
 
 def loyalty_horizons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show how loyalty fades over longer spans of years."""
+    """Loyalty over one, two and more years, to tell lasting moves from passing ones.
+
+    One row per municipality and two years in which it bought. Horizon 1 is the panel's
+    ``loyalty_adj``.
+    """
     population = POPULATION.read(spark, data_dir)
     return loyalty_between_years(read_resolved_shares(spark, data_dir), population)

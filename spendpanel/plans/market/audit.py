@@ -65,7 +65,11 @@ def shares_with_corrections(ledger: DataFrame) -> DataFrame:
 
 
 def ledger_amount_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show where staffing totals suffer from unreadable amounts, lost signs and re-sent lines."""
+    """How far each municipality-year's staffing total can be trusted.
+
+    Counts the lines that add nothing, that add with the wrong sign or that add twice, with the sums
+    at stake.
+    """
     return audit_amounts(INVOICE_LEDGER.read(spark, data_dir).where(in_market()))
 
 

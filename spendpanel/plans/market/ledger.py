@@ -86,12 +86,20 @@ def read_purchases(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ledger_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read every ledger line's mixed-format revenue text as a number."""
+    """The amount that each ledger line counts with.
+
+    One row per line of any market. Look here first when a total seems wrong: text that cannot be
+    read has a null amount and adds nothing anywhere.
+    """
     lines = with_amount(INVOICE_LEDGER.read(spark, data_dir))
     return money_as_double(lines.select("line_no", "amount"))
 
 
 def revenue_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sum staffing revenue at four grains, from service area up to supplier, in one scan."""
+    """Staffing revenue from service area up to supplier, for drilling into a total.
+
+    ``grain`` names the level of a row, and keys below that level are null. Every level adds up to
+    the same sum.
+    """
     detail = revenue_by(read_staffing_lines(spark, data_dir), *REVENUE_GRAINS["detail"])
     return money_as_double(at_grains(detail, REVENUE_GRAINS, F.sum("revenue").alias("revenue")))

@@ -14,5 +14,8 @@ def nearest_buyers(purchases: DataFrame) -> DataFrame:
 
 
 def approx_nearest_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find for each municipality and year a peer with nearly the most similar supplier mix."""
+    """A benchmark for each municipality and year: another with much the same suppliers.
+
+    ``overlap`` is the part of their spending that the two distribute alike, from 0 to 1.
+    """
     return nearest_buyers(read_purchases(spark, data_dir))

@@ -93,9 +93,11 @@ def _largest_first(revenue: str) -> list[Column]:
 def ledger_market_share(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Store staffing market shares, the supplier ranking and the watchlist view; return the shares.
+    """Who gets how much of each municipality's staffing money, year by year.
 
-    The ledger is scanned once for all three tables. A rerun replaces them.
+    Returns one row per supplier, year and municipality as the ledger spells them. That table is
+    stored together with ``supplier_ranking`` and ``watchlist_market_share``, all from one scan of
+    the ledger. A rerun replaces them.
     """
     watchlist = SUPPLIER_WATCHLIST.read(spark, data_dir)
     sales = materialize(read_staffing_sales(spark, data_dir))
@@ -111,16 +113,26 @@ def ledger_market_share(
 
 
 def supplier_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank all staffing suppliers by their revenue over all years and municipalities."""
+    """The national league table of staffing suppliers, over the whole period.
+
+    Every supplier has a rank of its own, also with a total of 0 or less.
+    """
     return ranked_suppliers(revenue_by(read_staffing_lines(spark, data_dir), "supplier"))
 
 
 def watchlist_market_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the market shares of the followed suppliers, measured against the whole market."""
+    """The market share rows of the suppliers on the watchlist.
+
+    Totals still count every supplier, so a share does not depend on who else is listed.
+    """
     watchlist = SUPPLIER_WATCHLIST.read(spark, data_dir)
     return followed_shares(read_staffing_lines(spark, data_dir), watchlist)
 
 
 def county_supplier_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each staffing supplier's share, rank and number of buyers in every county and year."""
+    """A league table of staffing suppliers for each county and year.
+
+    Beside share and rank, the number of buyers tells broad suppliers from those with one large
+    customer.
+    """
     return ranked_suppliers_by_county(read_staffing_lines(spark, data_dir))

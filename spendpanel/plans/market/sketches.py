@@ -71,10 +71,18 @@ def amount_quantiles(ledger: DataFrame) -> DataFrame:
 
 
 def approx_market_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the numbers of suppliers and buyers per county and year, with subtotals."""
+    """The size of the whole health market in suppliers, buyers and relations between them.
+
+    Given per county and year, for each alone, and overall. Line counts are exact; the others have a
+    standard error below 1%.
+    """
     return distinct_counts(INVOICE_LEDGER.read(spark, data_dir))
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the distribution of line amounts per market and year, to spot misread amounts."""
+    """Typical and extreme line amounts for each market and year.
+
+    A maximum far above ``p99`` usually points to a misread decimal mark. Only the four quantiles
+    are approximate.
+    """
     return amount_quantiles(INVOICE_LEDGER.read(spark, data_dir))

@@ -59,10 +59,17 @@ def leaders(sales: DataFrame) -> DataFrame:
 
 
 def market_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Measure how concentrated each municipality's staffing purchases are in each year."""
+    """How dependent each municipality is on a few suppliers, per year.
+
+    Only purchases count, so credit notes cannot push a weight outside 0 to 1. An ``hhi`` of 1 means
+    a single supplier.
+    """
     return concentration(read_purchases(spark, data_dir))
 
 
 def market_leader_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Name each municipality's largest staffing supplier per year, and flag changes of leader."""
+    """Each municipality's main supplier per year, and whether it is a new one.
+
+    The change is ``Unclear`` after a year without purchases. Equal revenues go to the first name.
+    """
     return leaders(read_staffing_sales(spark, data_dir))

@@ -86,17 +86,28 @@ def _latest_year(purchases: DataFrame) -> Column:
 
 
 def supplier_trends(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow each staffing supplier's national revenue and share over the years."""
+    """A yearly series for each supplier: national revenue, share, growth and volatility.
+
+    Years without sales are not filled in, so ``previous_year`` says what a row is compared with.
+    """
     return trends(read_staffing_lines(spark, data_dir))
 
 
 def supplier_wins_losses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Explain each staffing supplier's yearly change by municipalities won, kept and lost."""
+    """Where each supplier's growth came from: new customers, existing ones or departures.
+
+    One row per supplier and year. Won revenue plus the change among those kept, less lost revenue,
+    is the whole change.
+    """
     return wins_and_losses(read_purchases(spark, data_dir))
 
 
 def supplier_tenure_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find each unbroken run of years in which a municipality bought staffing from a supplier."""
+    """How long buying relations last, as one row per spell of consecutive years.
+
+    A spell is ``ongoing`` if it reaches the ledger's last year, so its true length is not known
+    yet.
+    """
     return tenure_spells(read_purchases(spark, data_dir))
 
 

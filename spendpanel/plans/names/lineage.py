@@ -55,10 +55,17 @@ def firms(ledger: DataFrame) -> DataFrame:
 
 
 def municipality_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Group former and present municipalities into areas with constant borders."""
+    """Which municipalities, former and present, cover the same ground.
+
+    The ledger gives each line's buyer both then and now. Names that it connects, in any number of
+    steps, form one area.
+    """
     return constant_border_areas(name_links(INVOICE_LEDGER.read(spark, data_dir)))
 
 
 def supplier_identity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace suppliers through changes of name and number, so that a firm's revenue is whole."""
+    """Which supplier names are one firm, and that firm's whole staffing revenue.
+
+    One row per name. A firm goes by the first of its names in sort order.
+    """
     return firms(INVOICE_LEDGER.read(spark, data_dir))

@@ -72,7 +72,10 @@ def _read_names(
 
 
 def municipality_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List every spelling of a municipality with the three matching keys that the jobs use."""
+    """How each spelling of a municipality is matched, for tracing a join that failed.
+
+    One row per spelling in the ledger, share report, population table and elections.
+    """
     sources = (
         tables.INVOICE_LEDGER,
         tables.REPORTED_SHARES,
@@ -84,7 +87,11 @@ def municipality_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def name_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show which sources know each municipality, revealing the names that matching loses."""
+    """A checklist of the six sources that have each municipality name.
+
+    A name that is in the population table but not in the costs drops out of the models without
+    notice.
+    """
     sources = {
         "in_population": tables.POPULATION,
         "in_shares": tables.REPORTED_SHARES,
@@ -97,5 +104,9 @@ def name_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def name_match_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Suggest the nearest cost-table name for each panel municipality without an exact match."""
+    """Likely misspellings: the closest cost-table name for each unmatched municipality.
+
+    A suggestion is at most two edits away. Review it by hand, above all where ``n_nearest`` is more
+    than 1.
+    """
     return suggest_matches(*_read_names(spark, data_dir, [tables.POPULATION, tables.HEALTH_COSTS]))

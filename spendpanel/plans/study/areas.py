@@ -170,7 +170,11 @@ def area_frame(
 
 
 def merged_area_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rebuild the model frame with one row per constant-border area and year."""
+    """A model frame that survives mergers, with one row per area and year.
+
+    Beside the model's variables it has the area's inhabitants, spending, mean cost and result, and
+    its seats in both elections.
+    """
     ledger, reported, population, costs, results, earlier, later = tables.read_all(
         spark, data_dir, _INPUTS
     )

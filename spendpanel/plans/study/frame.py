@@ -175,22 +175,35 @@ def read_estimation_rows(spark: SparkSession, data_dir: str, *extra: str) -> Dat
 
 
 def model_frame(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the prepared tables, and join the sample with lagged surplus and cost change."""
+    """The regression table: loyalty with supplier count, lagged surplus and cost change.
+
+    The three prepared tables are stored first. Rows without a cost change are lost, and names that
+    share a key multiply rows; ``panel_key_violations`` lists those.
+    """
     return join_covariates(Prepared.from_inputs(spark, data_dir).stored_in(Store(spark, out_dir)))
 
 
 def panel_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report every municipality-year that occurs more than once in the model frame."""
+    """The municipality-years that the models must leave out for having several rows.
+
+    They arise where different spellings share a key. An empty result means a valid panel.
+    """
     return repeated_keys(index_frame(Prepared.from_inputs(spark, data_dir)))
 
 
 def panel_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Describe the panel's shape: municipalities, years, rows and whether it is balanced."""
+    """The size of the panel that the models see, in one row.
+
+    Repeated keys are already set aside. It is ``balanced`` if no municipality lacks a year.
+    """
     return frame_dimensions(index_frame(Prepared.from_inputs(spark, data_dir)))
 
 
 def sample_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace every panel row to the regression, giving the first reason for which it drops out."""
+    """Why each municipality-year of the panel is or is not in the regression.
+
+    Counting by ``outcome`` gives the attrition table for a report.
+    """
     return trace_exclusions(
         materialize(read_panel(spark, data_dir)),
         read_cost_features(spark, data_dir),
@@ -199,5 +212,8 @@ def sample_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_frame_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the study's descriptive statistics, between and within municipalities."""
+    """The table of descriptive statistics for the four model variables.
+
+    A fixed-effects model can only use ``within_sd``, so a small one warns of an imprecise slope.
+    """
     return describe(read_estimation_rows(spark, data_dir), LOYALTY_MODEL)

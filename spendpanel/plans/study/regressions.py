@@ -118,60 +118,93 @@ def _read_random_fit(spark: SparkSession, data_dir: str) -> RandomFit | None:
 
 
 def loyalty_study(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Store the prepared tables, then report the panel's shape, three models and Hausman's test."""
+    """Every figure of the modelling stage, as ``(model, term, statistic, value)``.
+
+    Covers the panel's size, fixed effects without and with years, random effects and Hausman's
+    test. The prepared tables are stored first.
+    """
     store = Store(spark, out_dir)
     Prepared.from_inputs(spark, data_dir).stored_in(store)
     return run_models(store)
 
 
 def fixed_effects_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the loyalty model with a separate intercept for every municipality."""
+    """The main model: what moves loyalty within a municipality over time.
+
+    One row per regressor. Anything lasting about a municipality is absorbed by its own intercept.
+    Repeated keys are set aside, and collinear regressors are dropped with a warning.
+    """
     moments = panel_moments(read_estimation_rows(spark, data_dir), LOYALTY_MODEL)
     return coefficient_table(spark, fit_within(moments))
 
 
 def year_effects_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the loyalty model with both municipality and year effects."""
+    """The main model with year effects too, which absorb shocks that hit everyone.
+
+    One row per regressor, and one per year after the first.
+    """
     rows = materialize(read_estimation_rows(spark, data_dir))
     moments = panel_moments(*with_period_effects(rows, LOYALTY_MODEL))
     return coefficient_table(spark, fit_within(moments))
 
 
 def variance_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Split unexplained loyalty into lasting municipality variance and yearly noise."""
+    """How much unexplained loyalty belongs to the municipality, and how much to the year.
+
+    A ``theta`` near 1 makes the random-effects model like the fixed one, and near 0 like a pooled
+    fit.
+    """
     return variance_table(spark, _read_random_fit(spark, data_dir))
 
 
 def random_effects_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate the loyalty model with random municipality effects."""
+    """The loyalty model that also draws on differences between municipalities.
+
+    It is more precise than the main model, but valid only if ``hausman_test`` does not reject it.
+    """
     return random_coefficient_table(spark, _read_random_fit(spark, data_dir))
 
 
 def hausman_test(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test whether the random-effects slopes differ from the fixed-effects slopes."""
+    """Whether random effects can be trusted; a small p-value speaks for fixed effects.
+
+    Read the statistic with care where ``positive_definite`` is false.
+    """
     return hausman_table(spark, _read_random_fit(spark, data_dir))
 
 
 def fit_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Report fit, the overall F test and the residual quartiles of both fixed-effects models."""
+    """How well the two fixed-effects models fit, with one row for each.
+
+    R squared refers to the variation within municipalities. The residual quartiles are exact.
+    """
     return _read_fits(spark, data_dir).statistics()
 
 
 def fitted_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every observation: its municipality's effect, fitted loyalty and residual."""
+    """What the main model expects for each observation, and by how much it misses.
+
+    Use it to find outliers, or municipalities that are loyal beyond what the regressors explain.
+    """
     rows = materialize(read_estimation_rows(spark, data_dir))
     scored = score(rows, fit_within(panel_moments(rows, LOYALTY_MODEL)))
     return scored.withColumnRenamed("effect", "municipality_effect")
 
 
 def clustered_standard_errors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give standard errors that let a municipality's errors be correlated over the years."""
+    """Standard errors that hold even if a municipality's years are not independent.
+
+    They stand beside the classical ones for every term of both fixed-effects models.
+    """
     fits = _read_fits(spark, data_dir)
     return clustered_errors(fits.rows, fits.by_name)
 
 
 def effects_f_tests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Test whether municipality effects, and then year effects, are needed at all."""
+    """Whether the extra intercepts earn their place: first municipalities', then years'.
+
+    A small p-value says that they do. A test that cannot be computed has no row.
+    """
     fits = _read_fits(spark, data_dir, with_between=True)
     tests = effect_tests(spark, fits.moments, fits.within, fits.within_year)
     return tests.replace({"entity": "municipality", "period": "year"}, subset="effect")

@@ -99,12 +99,19 @@ def fractional_logit(rows: DataFrame, model: PanelModel) -> DataFrame:
 
 
 def specification_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Refit the fixed-effects model with every alternative supplier, surplus and cost measure."""
+    """The main model in 16 variants, to see if the findings hang on the choice of measures.
+
+    One row per variant and regressor. A variant uses fewer rows if one of its measures has gaps.
+    """
     return sweep_specifications(materialize(read_estimation_rows(spark, data_dir, *_MEASURES)))
 
 
 def county_fixed_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit the fixed-effects loyalty model separately for every county."""
+    """The main model county by county, to see if the slopes differ by region.
+
+    A municipality belongs to the county on most of its ledger lines. Counties with too few rows are
+    left out.
+    """
     counties = usual_counties(INVOICE_LEDGER.read(spark, data_dir))
     rows = read_estimation_rows(spark, data_dir).join(counties, "mun_key")
     fits = fit_per_group(rows, ["county"], LOYALTY_MODEL)
@@ -117,7 +124,11 @@ def _read_flip_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bloc_change_effect(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimate whether loyalty shifted where the leading bloc flipped, against where it did not."""
+    """The effect of a change of power on loyalty, as a difference in differences.
+
+    ``flipped_after`` compares councils that changed sides in 2019 with those that did not, from
+    2020 on.
+    """
     after = F.col("fiscal_year") > ELECTION_YEAR
     return flip_effects(_read_flip_rows(spark, data_dir), {"flipped_after": after})
 
@@ -133,13 +144,20 @@ def bloc_change_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def municipality_influence(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give the fixed-effects estimates with each municipality left out in turn."""
+    """What the main model's slopes would be without each municipality.
+
+    One row per municipality and term. A value far from the full estimate marks a finding that rests
+    on one place.
+    """
     rows = materialize(read_estimation_rows(spark, data_dir))
     return leave_each_out(rows, fit_within(panel_moments(rows, LOYALTY_MODEL)).model)
 
 
 def bootstrap_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give 95% intervals for the fixed-effects slopes from 1,000 resamples of municipalities."""
+    """95% intervals for the main model's slopes that assume no error distribution.
+
+    They come from 1,000 resamples of whole municipalities, and are the same on every run.
+    """
     rows = materialize(read_estimation_rows(spark, data_dir))
     fit = fit_within(panel_moments(rows, LOYALTY_MODEL))
     estimates = coefficient_table(spark, fit).select("term", "estimate")
@@ -147,5 +165,9 @@ def bootstrap_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fractional_logit_loyalty(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit a loyalty model whose predictions stay between 0 and 1."""
+    """The loyalty model on a logit scale, which respects that loyalty is a fraction.
+
+    Municipality means of the regressors take the place of fixed effects. A fit that does not
+    converge gives a warning and no rows.
+    """
     return fractional_logit(read_estimation_rows(spark, data_dir), LOYALTY_MODEL)

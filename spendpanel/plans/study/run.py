@@ -130,6 +130,10 @@ def describe_stages(store: Store) -> DataFrame:
 
 
 def full_study_restart(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Run the study in two sittings, stopping before the models, and describe what is stored."""
+    """Store all ten stages of the study, with a stop and a restart before the models.
+
+    This rehearses recovery, and returns the size of each stored stage. For an ordinary run, call
+    ``run_study``.
+    """
     first_sitting = run_study(spark, data_dir, out_dir, stop_before_models=True)
     return describe_stages(run_study(spark, data_dir, first_sitting.root))
