@@ -6,8 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spendpanel.functions.arithmetic import sum_or_zero
 from spendpanel.functions.text import fingerprint
-from spendpanel.operators.joins import join_on, with_group_values
-from spendpanel.operators.ranking import keep_first
+from spendpanel.operators.joins import join_on, stack
 from spendpanel.plans.market.ledger import (
     MARKET,
     amount_in_market,
@@ -91,21 +90,31 @@ def maintain_resent_lines(
     originals, flagged = store["original_lines"], store["resent_lines"]
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        lines = materialize(batch).withColumn("known", F.lit(False))
+        arrived = materialize(batch)
+        lines = arrived.withColumn("logged", F.lit(False))
         if originals.exists():
-            logged = originals.read(lines.select("fingerprint").distinct())
-            known = keep_first(logged, ["fingerprint"], "line")
-            lines = lines.union(known.withColumn("known", F.lit(True)))
-        placed = materialize(with_group_values(lines, ["fingerprint"], original=F.min("line")))
-        copies = placed.where("line != original").drop("known")
+            logged = originals.read(arrived.select("fingerprint").distinct())
+            lines = lines.union(logged.withColumn("logged", F.lit(True)))
+        contents = materialize(
+            lines.groupBy("fingerprint").agg(
+                F.count("*").alias("n_lines"),
+                F.min("line").alias("original"),
+                F.expr("min(line) FILTER (WHERE logged) AS former"),
+            )
+        )
+        repeated = contents.where("n_lines > 1").select("fingerprint", "original")
+        displaced = contents.where("former != original")
+        copies = [
+            join_on(arrived, repeated, ["fingerprint"]).where("line != original"),
+            displaced.withColumnRenamed("former", "line"),
+        ]
         if flagged.exists():
-            displaced = placed.where("line != original AND known").select("fingerprint", "original")
-            pointed_anew = join_on(flagged.read().drop("original"), displaced, ["fingerprint"])
-            copies = copies.unionByName(pointed_anew)
+            copies.append(join_on(flagged.read().drop("original"), displaced, ["fingerprint"]))
+        flags = stack(rows.select("fingerprint", "line", "original") for rows in copies)
         # The originals go last: until they are written, a replay computes the same flags.
-        flagged.upsert(copies, ["line"], batch_id=batch_id)
-        first = placed.where("line = original AND NOT known")
-        originals.append(first.select("fingerprint", "line"), batch_id)
+        flagged.upsert(flags, ["line"], batch_id=batch_id)
+        first = contents.where("former IS DISTINCT FROM original")
+        originals.append(first.selectExpr("fingerprint", "original AS line"), batch_id)
 
     arrivals = ledger.select(
         fingerprint(LEDGER_SOURCE_COLUMNS).alias("fingerprint"),

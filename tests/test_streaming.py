@@ -107,10 +107,11 @@ def test_an_original_that_arrives_last_takes_over_its_copies(deliver, read_input
     batches = [
         batch((1, 5, "A"), (2, 6, "A"), (3, 5, None), (4, 5, "")),
         batch(),
+        batch((9, 3, "A")),
         batch((5, 1, "A"), (6, 5, None), (7, 9, "B"), (8, 7, "A")),
     ]
     store = deliver(tables.INVOICE_LEDGER, ledger.maintain_resent_lines, batches)
-    expected = [(1, 5, 5, 1), (2, 6, 5, 1), (8, 7, 5, 1), (6, 5, 3, 5)]
+    expected = [(1, 5, 5, 1), (2, 6, 5, 1), (8, 7, 5, 1), (9, 3, 5, 1), (6, 5, 3, 5)]
     flagged = [(line, day(own), original, day(first)) for line, own, original, first in expected]
     assert_same_rows(ledger.current_resent_lines(store), flagged)
 
