@@ -6,13 +6,14 @@ import pytest
 
 from spendpanel.plans.loyalty.panel import read_panel
 from spendpanel.plans.market.ledger import market_lines, read_staffing_sales, supplier_sales
+from spendpanel.plans.market.peers import approx_nearest_buyers
 from spendpanel.plans.market.shares import market_shares, supplier_ranking
 from spendpanel.plans.market.structure import market_concentration
 from spendpanel.plans.study.robustness import county_fixed_effects
 from spendpanel.sources.store import Store
 from spendpanel.sources.tables import SUPPLIER_WATCHLIST
 from spendpanel.streaming.sink import start_merging
-from tests.helpers import final_plan
+from tests.helpers import assert_same_rows, final_plan
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -58,6 +59,16 @@ def test_nothing_runs_in_python_in_one_task_or_as_a_product(spark, data_dir, set
     assert not re.search("Python|InPandas|SinglePartition|Cartesian|Broadcast", plan)
 
 
+@pytest.mark.parametrize("job", [supplier_ranking, approx_nearest_buyers])
+def test_losing_all_shuffle_output_changes_no_result(spark, data_dir, settings, job):
+    settings(NO_BROADCASTS | {"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    result = job(spark, data_dir)
+    before = result.collect()
+    environment = spark._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert_same_rows(result.collect(), before)
+
+
 def test_micro_batches_keep_adaptive_execution(spark, table, tmp_path):
     table("supplier string", [("A",)]).write.parquet(str(tmp_path / "inbox"))
     plans = []
