@@ -5,7 +5,8 @@ WITH totals AS (
     SELECT *, lag(total_cost) OVER w AS total_cost_lag1,
         total_cost - lag(total_cost) OVER w AS hcpi_diff,
         if(lag(total_cost) OVER w > 0, total_cost / lag(total_cost) OVER w - 1, NULL) AS hcpi_pct,
-        if(row_number() OVER w > 2, stddev_samp(total_cost) OVER (w ROWS 2 PRECEDING), NULL) AS hcpi_vol3
+        if(row_number() OVER w > 2, stddev_samp(total_cost) OVER (w ROWS 2 PRECEDING), NULL)
+            AS hcpi_vol3
     FROM totals
     WINDOW w AS (PARTITION BY mun_name ORDER BY fiscal_year)
 )

@@ -1,5 +1,6 @@
 -- uses: bloc_seats
-SELECT upper(a.kommunenavn) AS municipality, a.majority AS majority_2015, b.majority AS majority_2019,
+SELECT upper(a.kommunenavn) AS municipality, a.majority AS majority_2015,
+    b.majority AS majority_2019,
     CASE WHEN a.majority = b.majority THEN 'NoChange'
         WHEN a.majority != 'Other' AND b.majority != 'Other' THEN a.majority || '_to_' || b.majority
         ELSE 'Unclear' END AS change_majority

@@ -2,10 +2,11 @@ WITH results AS (
     SELECT 2015 AS election_year, * FROM election_2015 UNION ALL SELECT 2019, * FROM election_2019
 ), seats AS (
     SELECT election_year, trim(kommunenavn, E' \t') AS council,
-        sum(antall_mandater * (trim(partikode, E' \t') IN ('A', 'SV', 'RØDT', 'MDG', 'SP') IS TRUE)::INT) AS l,
-        sum(antall_mandater * (trim(partikode, E' \t') IN ('H', 'FrP', 'V', 'KrF') IS TRUE)::INT) AS r,
+        sum(if(party IN ('A', 'SV', 'RØDT', 'MDG', 'SP'), antall_mandater, 0)) AS l,
+        sum(if(party IN ('H', 'FrP', 'V', 'KrF'), antall_mandater, 0)) AS r,
         sum(antall_mandater) AS total
-    FROM results WHERE antall_mandater > 0 GROUP BY ALL
+    FROM (SELECT *, trim(partikode, E' \t') AS party FROM results)
+    WHERE antall_mandater > 0 GROUP BY ALL
 )
 SELECT election_year, council AS kommunenavn, l::BIGINT AS left_seats, r::BIGINT AS right_seats,
     (total - l - r)::BIGINT AS other_seats,

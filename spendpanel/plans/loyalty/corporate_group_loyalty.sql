@@ -1,6 +1,7 @@
 -- uses: staffing_lines
 WITH members AS (
-    SELECT regexp_replace(upper(municipality), '^[\s\v\x{85}\pZ]+|[\s\v\x{85}\pZ]+$', '', 'g') AS buyer,
+    SELECT regexp_replace(upper(municipality), '^[\s\v\x{85}\pZ]+|[\s\v\x{85}\pZ]+$', '', 'g')
+        AS buyer,
         fiscal_year,
         coalesce('group ' || nullif(supplier_group, ''), 'firm ' || supplier, 'unknown') AS member,
         sum(amount) AS sold

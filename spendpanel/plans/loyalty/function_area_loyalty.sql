@@ -1,6 +1,7 @@
 -- uses: staffing_lines
 WITH sales AS (
-    SELECT regexp_replace(upper(municipality), '^[\s\v\x{85}\pZ]+|[\s\v\x{85}\pZ]+$', '', 'g') AS buyer,
+    SELECT regexp_replace(upper(municipality), '^[\s\v\x{85}\pZ]+|[\s\v\x{85}\pZ]+$', '', 'g')
+        AS buyer,
         function_area, fiscal_year, supplier, sum(amount) AS sold
     FROM staffing_lines
     WHERE municipality IS NOT NULL AND fiscal_year IS NOT NULL
@@ -14,7 +15,8 @@ SELECT t.buyer AS municipality, t.function_area, t.fiscal_year, count(*) AS n_su
     sum(t.sold)::DOUBLE AS revenue, sum(least(t.weight, coalesce(p.weight, 0))) AS loyalty
 FROM weights t
 LEFT JOIN weights p ON p.buyer = t.buyer AND p.fiscal_year = t.fiscal_year - 1
-    AND p.function_area IS NOT DISTINCT FROM t.function_area AND p.supplier IS NOT DISTINCT FROM t.supplier
+    AND p.function_area IS NOT DISTINCT FROM t.function_area
+    AND p.supplier IS NOT DISTINCT FROM t.supplier
 SEMI JOIN weights e ON e.buyer = t.buyer AND e.fiscal_year = t.fiscal_year - 1
     AND e.function_area IS NOT DISTINCT FROM t.function_area
 GROUP BY ALL

@@ -1,7 +1,8 @@
 -- Reported lines under their cleaned municipality, each with the first line of its key.
 WITH cleaned AS (
     SELECT * REPLACE (
-        regexp_replace(upper(municipality), '^[\s\v\x{85}\pZ]+|[\s\v\x{85}\pZ]+$', '', 'g') AS municipality
+        regexp_replace(upper(municipality), '^[\s\v\x{85}\pZ]+|[\s\v\x{85}\pZ]+$', '', 'g')
+            AS municipality
     )
     FROM reported_shares
 )

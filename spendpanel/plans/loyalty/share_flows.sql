@@ -13,6 +13,7 @@ WITH markets AS (
 )
 SELECT l.supplier AS from_supplier, g.supplier AS to_supplier,
     sum(-l.change * g.change / volume) AS flow, count(*) AS n_markets
-FROM moves l JOIN moves g USING (municipality, fiscal_year) JOIN volumes USING (municipality, fiscal_year)
+FROM moves l JOIN moves g USING (municipality, fiscal_year)
+JOIN volumes USING (municipality, fiscal_year)
 WHERE l.change < 0 AND g.change > 0
 GROUP BY ALL

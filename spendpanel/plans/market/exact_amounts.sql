@@ -13,5 +13,6 @@ WITH cleaned AS (
     FROM cleaned
 )
 SELECT * EXCLUDE (plain),
-    if(regexp_full_match(plain, '-?(\d+\.?\d*|\.\d+)'), try_cast(plain AS DECIMAL(17, 2)), NULL) AS amount
+    if(regexp_full_match(plain, '-?(\d+\.?\d*|\.\d+)'), try_cast(plain AS DECIMAL(17, 2)), NULL)
+        AS amount
 FROM marked

@@ -1,9 +1,10 @@
 -- This lists every pair of connected names, so use it only where the groups are small.
 WITH RECURSIVE pairs AS (
     SELECT DISTINCT
-        nullif(regexp_replace(upper(municipality), '^[\s\v\x{85}\pZ]+|[\s\v\x{85}\pZ]+$', '', 'g'), '')
-            AS present,
-        nullif(regexp_replace(upper(original_municipality), '^[\s\v\x{85}\pZ]+|[\s\v\x{85}\pZ]+$', '', 'g'), '')
+        nullif(regexp_replace(upper(municipality), '^[\s\v\x{85}\pZ]+|[\s\v\x{85}\pZ]+$', '', 'g'),
+            '') AS present,
+        nullif(regexp_replace(upper(original_municipality), '^[\s\v\x{85}\pZ]+|[\s\v\x{85}\pZ]+$',
+            '', 'g'), '')
             AS former
     FROM invoice_ledger
 ), links(a, b) AS (

@@ -29,7 +29,11 @@ _DAY_KEY = ["received_day", "fiscal_year"]
 def maintain_market_shares(
     ledger: DataFrame, store: Store, every: str | None = None
 ) -> StreamingQuery:
-    """Add arriving lines to the stored shares, rewriting only the markets that they touch."""
+    """Add arriving lines to the stored shares, rewriting only the markets that they touch.
+
+    A batch that is replayed after a stop is not added again. The source must deliver each
+    ``line_no`` once; a re-sent line has a number of its own, and counts again.
+    """
     table = store["running_market_share"]
 
     def summands(rows: DataFrame, amount: str) -> DataFrame:
