@@ -14,9 +14,10 @@ class LicenseRule(NamedTuple):
     sentences: str
 
 
-# A sentence with none of these is ordinary text. Every sentence below contains one.
-LEGAL_WORDS = (
-    "licen copyright © reserved permission redistribut warrant liab software endorse domain commons"
+# Every sentence below contains one of these, so a text without any need not be cut up at all.
+CUES = (
+    "licen copyright © under governed reserved permission redistribut warrant liable software"
+    " domain gnu mpl"
 ).split()
 
 # Patterns see a sentence in lower case, with "licence" as "license", "v" or "version" dropped

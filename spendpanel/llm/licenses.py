@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendpanel.llm.corpus import let, texts
-from spendpanel.llm.license_rules import LEGAL_WORDS, RULES, SENTENCES, LicenseRule
+from spendpanel.llm.license_rules import CUES, RULES, SENTENCES, LicenseRule
 
 NO_LICENSE, UNKNOWN_LICENSE = "NONE", "UNKNOWN"
 
@@ -33,31 +33,31 @@ def scan_licenses(
     documents: DataFrame,
     sentences: Mapping[str, str] = SENTENCES,
     rules: Sequence[LicenseRule] = RULES,
-    legal_words: Sequence[str] = LEGAL_WORDS,
+    cues: Sequence[str] = CUES,
 ) -> DataFrame:
     """Per row: ``doc_id``, ``license``, its ``category``, all ``licenses`` and ``sentence_ids``.
 
     The whole ``text`` is read. ``sentence_ids`` has ``text`` for a run of ordinary sentences, which
-    no rule reaches across, and ``unknown`` for a sentence with a legal word but no identifier.
+    no rule reaches across, and ``unknown`` for any other sentence about a licence or copyright.
     ``licenses`` lists each matched licence once, in the order of the rules, and ``license`` is the
-    first. With no match it is ``UNKNOWN`` if the text has a legal word and else ``NONE``, as for a
-    null or empty text. Null and repeated ids are passed through; an empty table gives no rows.
+    first, or ``UNKNOWN`` if no rule fits. A null, empty or wholly ordinary text has ``NONE`` and no
+    identifiers. Null and repeated ids are passed through, and an empty table gives no rows.
     """
 
-    def is_legal(text: Column) -> Column:
+    def has_cue(text: Column) -> Column:
         def mentions(lowered: Column) -> Column:
-            return reduce(or_, map(lowered.contains, legal_words))
+            return reduce(or_, map(lowered.contains, cues))
 
         return let(F.lower(text), mentions)
 
     def identify(sentence: Column) -> Column:
         known = let(_normalised(sentence), lambda normal: _identifiers(normal, sentences))
-        return F.when(is_legal(sentence), known).when(sentence.rlike(r"\p{L}{2}"), "text")
+        return F.when(has_cue(sentence), known).when(sentence.rlike(r"\p{L}{2}"), "text")
 
     text = F.col("text")
     split = F.split(F.regexp_replace(text, _COMMENT_LEADER, ""), _SENTENCE_BREAK)
-    sequence = F.when(is_legal(text), F.concat_ws(" ", F.transform(split, identify))).otherwise("")
-    sequence = F.regexp_replace(sequence, r"\btext(?: text\b)++", "text")
+    sequence = F.when(has_cue(text), F.concat_ws(" ", F.transform(split, identify))).otherwise("")
+    sequence = F.regexp_replace(sequence, r"^(?:text ?)++$|\btext (?=text\b)", "")
     identified = texts(documents).select("doc_id", sequence.alias("sequence"))
 
     silent = F.col("sequence") == ""
@@ -89,7 +89,8 @@ def _identifiers(normal: Column, sentences: Mapping[str, str]) -> Column:
         return F.coalesce(*tries)
 
     phrases = F.regexp_extract_all(normal, F.lit(rf"\b(?:{'|'.join(sentences.values())})\b"), 0)
-    return F.regexp_replace(F.concat_ws(" ", F.transform(phrases, name)), "^$", "unknown")
+    unmatched = F.when(normal.rlike("licens|copyright"), "unknown").otherwise("text")
+    return F.regexp_replace(F.concat_ws(" ", F.transform(phrases, name)), F.lit("^$"), unmatched)
 
 
 def _apply_rules(sequence: Column, rules: Sequence[LicenseRule]) -> Column:
