@@ -14,15 +14,17 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendpanel.llm.corpus import let
+from spendpanel.llm.corpus import broadcast_if_few, let
+from spendpanel.operators.ranking import with_rank
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 SYSTEM, ASSISTANT = "system", "assistant"
 # The two markers and two line ends of a turn.
 TEMPLATE_TOKENS = 4
+# So many consecutive turn numbers of a conversation are put in order by one task.
+RUN_TURNS = 4096
 
 _LINE_END_IN_ROLE = "<|newline|>"
-_TURN_NUMBERS_PER_RUN = 4096
 
 
 def estimate_tokens(text: Column) -> Column:
@@ -62,13 +64,18 @@ def format_windows(
     Turns without a number come last, ties are ordered by role and text, and a repeated row is
     another turn. An empty table gives no windows.
     """
+
+    def tokens_of(turn: Column) -> Column:
+        return count_tokens(turn["role"]) + count_tokens(turn["text"]) + TEMPLATE_TOKENS
+
     role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
     written_role = F.replace(escape(role), F.lit("\n"), F.lit(_LINE_END_IN_ROLE))
-    tokens = count_tokens(F.col("role")) + count_tokens(F.col("text")) + TEMPLATE_TOKENS
     turns = conversations.select(
         "conv_id", "turn", written_role.alias("role"), escape(text).alias("text")
-    ).withColumn("tokens", tokens.cast("long"))
-    segments = _segments(_with_prefix_sums(turns), segment_turns, history_turns)
+    )
+    placed = _with_places(turns.withColumn("tokens", tokens_of(F.struct("role", "text"))))
+    segments = _segments(placed, segment_turns, history_turns)
+    segments = segments.withColumn("system_tokens", tokens_of(F.col("system")))
     windows = F.transform(_spans(budget, history_turns, history_tokens), _render)
     return segments.select("conv_id", F.inline(windows))
 
@@ -93,43 +100,51 @@ def read_back(windows: DataFrame) -> DataFrame:
     )
 
 
-def _with_prefix_sums(turns: DataFrame) -> DataFrame:
-    """Add each turn's ``place``, the tokens ``before`` it, and its conversation's ``system`` turn.
+def _with_places(turns: DataFrame) -> DataFrame:
+    """Add each turn's ``place`` in its conversation, and that conversation's ``system`` turn.
 
-    Sums are taken within runs of turn numbers and then over the runs' totals, so no window function
-    holds a whole conversation.
+    Turns are counted within runs of turn numbers and then over the runs' totals, so no window
+    function holds a whole conversation.
     """
-    block = F.floor(F.col("turn") / _TURN_NUMBERS_PER_RUN).alias("block")
+    block = F.floor(F.col("turn") / RUN_TURNS).alias("block")
     turns = turns.withColumn("run", F.struct("conv_id", block))
-    opening = f"min(struct(turn, role, IF(role = '{SYSTEM}', text, '') AS text, tokens)) AS opening"
-    totals = turns.groupBy("run").agg(
-        F.count("*").alias("n"), F.sum("tokens").alias("tokens"), F.expr(opening)
-    )
-    so_far = (Window.unboundedPreceding, Window.currentRow)
+    opening = f"min(struct(turn, role, IF(role = '{SYSTEM}', text, '') AS text)) AS opening"
+    totals = turns.groupBy("run").agg(F.count("*").alias("n"), F.expr(opening))
     runs = Window.partitionBy("run.conv_id").orderBy(F.asc_nulls_last("run.block"))
-    runs = runs.rowsBetween(*so_far)
     first = F.first("opening").over(runs)
     offsets = totals.select(
         "run",
-        (F.sum("n").over(runs) - F.col("n")).alias("earlier_turns"),
-        (F.sum("tokens").over(runs) - F.col("tokens")).alias("earlier_tokens"),
+        (F.sum("n").over(runs) - F.col("n")).alias("earlier"),
         F.when(first["role"] == SYSTEM, first).alias("system"),
     )
-    run = Window.partitionBy("run").orderBy("turn", "role", "text").rowsBetween(*so_far)
-    return turns.join(offsets, "run").withColumns(
-        {
-            "place": F.col("earlier_turns") + F.row_number().over(run) - 1,
-            "before": F.col("earlier_tokens") + F.sum("tokens").over(run) - F.col("tokens"),
-        }
-    )
+    placed = _ranked_in_runs(turns).join(offsets, "run")
+    return placed.withColumn("place", F.expr("earlier + rank - 1"))
+
+
+def _ranked_in_runs(turns: DataFrame) -> DataFrame:
+    """Add ``rank``. A run that repeated or missing numbers have swollen is sorted across tasks."""
+    order = ["turn", "role", "text"]
+    swollen = broadcast_if_few(turns.groupBy("run").count().where(f"count > {2 * RUN_TURNS}"))
+    rank = F.row_number().over(Window.partitionBy("run").orderBy(*order))
+    if swollen.count() == 0:
+        return turns.withColumn("rank", rank)
+    tied = turns.join(swollen, "run", "left_semi").withColumn("copy", F.spark_partition_id())
+    spread = with_rank(tied, [*map(F.asc, order), F.asc("copy")], "rank", within=["run"])
+    others = turns.join(swollen, "run", "left_anti").withColumn("rank", rank)
+    return others.unionByName(spread.drop("copy"))
 
 
 def _segments(placed: DataFrame, size: int, history: int) -> DataFrame:
-    """One row per ``size`` turns. Its ``turns`` start with ``borrowed`` earlier ones as history."""
+    """One row per ``size`` turns, which its ``turns`` list after ``borrowed`` earlier ones.
+
+    Each turn has the prefix sum of the tokens ``before`` it in that list.
+    """
     reached = f"explode(sequence(place DIV {size}, (place + {history}) DIV {size}))"
+    so_far = F.sum("tokens").over(Window.partitionBy("conv_id", "segment").orderBy("place"))
     return (
         placed.withColumn("system", F.expr(f"IF(place % {size} = 0, system, NULL)"))
         .withColumn("segment", F.expr(reached))
+        .withColumn("before", so_far - F.col("tokens"))
         .groupBy("conv_id", "segment")
         .agg(
             F.expr("sort_array(collect_list(struct(place, before, tokens, role, text))) AS turns"),
@@ -147,7 +162,7 @@ def _repeats_system(start: Column) -> Column:
 def _cost(start: Column, last: Column) -> Column:
     """The tokens of a window over these turns of a segment, from their prefix sums."""
     turns = F.col("turns")
-    system = F.when(_repeats_system(start), F.col("system.tokens")).otherwise(0)
+    system = F.when(_repeats_system(start), F.col("system_tokens")).otherwise(0)
     return system + turns[last]["before"] + turns[last]["tokens"] - turns[start]["before"]
 
 
