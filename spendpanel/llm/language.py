@@ -20,9 +20,8 @@ from spendpanel.llm.corpus import texts
 from spendpanel.runtime import report_table
 
 UNDETERMINED = "und"
-# With the number of features, this bounds the size of a model.
-MAX_LANGUAGES = 256
-FEATURE_BITS = 13
+# These bound a model to 64 MB. Anything larger is refused, not cut down.
+MAX_LANGUAGES, MAX_MACHINES, FEATURE_BITS = 256, 2048, 13
 
 # ISO 639-1 codes of languages that are easily confused. Any other is a family of its own.
 FAMILIES = {
@@ -106,6 +105,8 @@ def fit_languages(
     duels = list(combinations(learned.values(), 2))
     for members in learned.values():
         duels += combinations([(member,) for member in members], 2)
+    if len(duels) > MAX_MACHINES:
+        raise ValueError(f"{len(duels)} machines are too many; group more languages into families")
     if not duels:
         return LanguageModel(learned, {})
 
