@@ -200,7 +200,21 @@ def archived_pages(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return responses.unionByName(resolved, allowMissingColumns=True).drop("response")
 
 
-def _literal_table(spark: SparkSession, rows: Iterable[Sequence[str]], names: list[str]):
+JOBS = (
+    license_scan,
+    chat_windows,
+    benchmark_contamination,
+    language_id,
+    url_verdicts,
+    suffix_tree_scores,
+    packing_index,
+    simhash_groups,
+    quality_verdicts,
+    archived_pages,
+)
+
+
+def _literal_table(spark: SparkSession, rows: Iterable[Sequence], names: list[str]) -> DataFrame:
     """A few rows of strings, as constants of the plan."""
     values = F.array(*(F.lit(list(row)) for row in rows)).cast("array<array<string>>")
     listed = spark.range(1).select(F.explode(values).alias("row"))
