@@ -1,24 +1,30 @@
 """Approximate nearest neighbours among sparse weight vectors that sum to 1.
 
-Two vectors overlap by the sum, over their common members, of the smaller weight. Most of an
-overlap comes from at most three members, so vectors meet on combinations of up to three.
+Two vectors overlap by the sum, over their common members, of the smaller weight. With overlap s,
+they draw the same weighted MinHash sample with probability s / (2 - s) (Ioffe, "Improved Consistent
+Sampling, Weighted Minhash and L1 Sketching", 2010). Sorting all vectors by a run of such samples
+therefore tends to put similar ones side by side, and every member can contribute to that.
 
-Comparing all holders of a popular combination would be quadratic, and is not needed. A holder is
-passed over only if two others are at least as heavy in the combination's first member and nearly
-equal in the rest. Whoever is searching, one of those two serves within ``TOLERANCE`` as well. How
-many holders are left depends on that tolerance alone, not on the amount of data.
+Neighbours in such an order are candidates, and candidates are compared by their true overlap. A
+vector has the same few neighbours however many share its samples, so a member that everyone holds
+is neither a hot key nor a reason to leave anyone out. The number of orders is doubled until new
+ones stop finding better peers.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendpanel.functions.arithmetic import or_zero
-from spendpanel.operators.joins import join_on
-from spendpanel.runtime import materialize, spread
+from spendpanel.operators.joins import join_on, with_group_values
+from spendpanel.runtime import materialize_as_table, spread
 
-TOLERANCE = 0.05
-# Lighter members count only on their own, so a vector has at most 20 members to combine.
-MAJOR_WEIGHT = 0.05
+# The search ends when doubling it gains more than GAIN for fewer than UNSETTLED of the entities.
+GAIN, UNSETTLED = 0.04, 0.04
+
+_FIRST_ORDERS = 8
+_SAMPLES_PER_ORDER = 6
+_NEIGHBOURS_PER_SIDE = 2
+_VECTOR = ["scope", "id"]
 
 
 def nearest_by_overlap(
@@ -26,69 +32,100 @@ def nearest_by_overlap(
 ) -> DataFrame:
     """For each entity, a ``peer`` in the same ``scope`` with nearly the largest ``overlap``.
 
-    The overlap is exact for the chosen peer. It is at least the best that any other entity has
-    through one member, and at most ``TOLERANCE`` below the best through two or three major ones.
-    The peer is null only if the entity shares no member with any other.
+    Weights must be positive. The overlap is exact for the chosen peer, and at least the best that
+    any other entity has through one member. The peer is null only if no member is shared.
     """
-    vectors = materialize(
-        weights.select(entity, scope, member, weight, F.xxhash64(entity)).toDF(
-            "entity", "scope", "member", "weight", "id"
-        )
-    )
-    holders = _combinations(vectors)
-    # The last term is below 1e-9. It only breaks ties, so that a retried task chooses the same.
-    shared = F.expr("least(w1, p1) + least(w2, p2) + least(w3, p3) + peer_id * 1e-28")
-    # Size estimates do not see that combining multiplies rows; the hint rules out a broadcast.
-    chosen = (
-        join_on(holders, _contenders(holders).hint("merge"), ["combination"])
-        .where("id != peer_id")
-        .groupBy("id", "scope")
-        .agg(F.max_by("peer_id", shared).alias("peer_id"))
-    )
-    peers = vectors.toDF("peer", "scope", "member", "peer_weight", "peer_id")
-    paired = join_on(vectors, chosen, ["id", "scope"], "left")
+    named = weights.select(entity, scope, F.xxhash64(member), weight)
+    vectors = materialize_as_table(_with_ids(named.toDF("entity", "scope", "member", "weight")))
+    orders = range(_FIRST_ORDERS)
+    pairs = _heaviest_holders(vectors).union(_neighbours(vectors, orders))
+    best = materialize_as_table(_choose(_measure(pairs, vectors)))
+    while best.select(F.avg(F.col("gained").cast("int")) > UNSETTLED).first()[0]:
+        orders = range(orders.stop, 2 * orders.stop)
+        offers = _measure(_neighbours(vectors, orders), vectors)
+        held = best.drop("gained").withColumn("is_new", F.lit(False))
+        best = materialize_as_table(_choose(offers.unionByName(held)))
+
+    entities = vectors.select("entity", *_VECTOR).distinct()
+    chosen = join_on(entities, best, _VECTOR, "left")
+    peers = entities.toDF("peer", "scope", "peer_id")
     return (
-        join_on(paired, peers, ["peer_id", "scope", "member"], "left")
-        .groupBy("entity", "scope")
-        .agg(F.max("peer"), F.sum(F.least("weight", or_zero("peer_weight"))))
+        join_on(chosen, peers, ["scope", "peer_id"], "left")
+        .select("entity", "scope", "peer", or_zero("overlap"))
         .toDF(entity, scope, "peer", "overlap")
     )
 
 
-def _combinations(vectors: DataFrame) -> DataFrame:
-    """Each vector's weights in every member alone, and in its major members by twos and threes."""
-    alone = vectors.selectExpr("id", "scope", "xxhash64(scope, member)", "weight", "0D", "0D")
-    majors = (
-        spread(vectors.where(F.col("weight") >= MAJOR_WEIGHT), "id", "scope")
-        .groupBy("id", "scope")
-        .agg(F.expr("sort_array(collect_list(struct(xxhash64(member) AS key, weight))) AS items"))
-    )
-    # A third place past the end of the list stands for no third member.
-    combined = (
-        majors.where("size(items) >= 2")
-        .selectExpr("*", "explode(sequence(1, size(items) - 1)) AS j")
-        .selectExpr("*", "explode(sequence(0, j - 1)) AS i")
-        .selectExpr("*", "explode(sequence(j + 1, size(items))) AS k")
-        .selectExpr(
-            "id",
-            "scope",
-            "xxhash64(scope, items[i].key, items[j].key, get(items, k).key) AS combination",
-            "items[i].weight AS w1",
-            "items[j].weight AS w2",
-            "coalesce(get(items, k).weight, 0) AS w3",
-        )
+def _with_ids(vectors: DataFrame) -> DataFrame:
+    """Add an ``id`` whose top bits are the order of magnitude of the vector's length."""
+    sized = with_group_values(vectors, ["entity", "scope"], size=F.count("*"))
+    number = "shiftleft(ceil(log2(size)), 57) | shiftrightunsigned(xxhash64(entity), 7)"
+    return sized.withColumn("id", F.expr(number)).drop("size")
+
+
+def _heaviest_holders(vectors: DataFrame) -> DataFrame:
+    """Pair each holder of a member with the heaviest one, which covers rare members exactly."""
+    heaviest = F.max(F.struct("weight", "id"))["id"]
+    return with_group_values(vectors, ["scope", "member"], other=heaviest).select(*_VECTOR, "other")
+
+
+def _sample(number: int) -> Column:
+    """Aggregate: one consistent weighted sample of a vector, as a hash of member and level."""
+
+    def uniform(draw: int) -> str:
+        bits = f"shiftrightunsigned(xxhash64(seed, {5 * number + draw}), 12)"
+        return f"(({bits} + 0.5D) / {2**52}D)"
+
+    rate, phase = f"(-ln({uniform(0)} * {uniform(1)}))", uniform(2)
+    level = f"floor(ln(weight) / {rate} + {phase})"
+    cost = f"ln(-ln({uniform(3)} * {uniform(4)})) - {rate} * ({level} - {phase} + 1)"
+    return F.expr(f"min_by(hash(member, {level}), {cost}) AS sample_{number}")
+
+
+def _neighbours(vectors: DataFrame, orders: range) -> DataFrame:
+    """Pair the vectors that stand close in each of these orders."""
+    sampled = (
+        spread(vectors, *_VECTOR)
+        .withColumn("order", F.expr(f"explode(sequence({orders.start}, {orders.stop - 1}))"))
+        .withColumn("seed", F.xxhash64("member", "order"))
+        .groupBy(*_VECTOR, "order")
+        .agg(*map(_sample, range(_SAMPLES_PER_ORDER)))
     )
-    return combined.union(alone)
+    samples = sampled.drop(*_VECTOR, "order").columns
+    ranking = ["order", "scope", *samples, F.xxhash64("id", "order")]
+    sliced = materialize_as_table(sampled).repartitionByRange(*ranking)
+    line = Window.partitionBy("slice", "order", "scope").orderBy(*ranking[2:])
+    before = F.array(*(F.lag("id", k + 1).over(line) for k in range(_NEIGHBOURS_PER_SIDE)))
+    beside = sliced.withColumn("slice", F.spark_partition_id()).withColumn("before", before)
+    return beside.select(*_VECTOR, F.explode("before").alias("other"))
 
 
-def _contenders(holders: DataFrame) -> DataFrame:
-    """The holders of each combination that no two others can stand in for."""
-    step = F.when(F.col("w3") == 0, TOLERANCE).otherwise(TOLERANCE / 2)
-    nearly_equal = F.xxhash64("combination", *(F.floor(F.col(w) / step) for w in ("w2", "w3")))
-    # Spark applies the rank limit on the map side too, so a popular combination sends little.
-    place = F.row_number().over(Window.partitionBy(nearly_equal).orderBy(F.desc("w1"), "id"))
+def _measure(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
+    """Offer each side of a pair the other, with their true overlap if that is positive.
+
+    The members of the shorter vector, which has the smaller id, are looked up in the longer one.
+    """
+    ordered = pairs.where("id != other").selectExpr(
+        "scope", "least(id, other) AS id", "greatest(id, other) AS other"
+    )
+    own = vectors.select(*_VECTOR, "member", "weight")
+    theirs = own.toDF("scope", "other", "member", "other_weight")
     return (
-        holders.withColumn("place", place)
-        .where("place <= 2")
-        .selectExpr("combination", "id AS peer_id", "w1 AS p1", "w2 AS p2", "w3 AS p3")
+        join_on(join_on(ordered.distinct(), own, _VECTOR), theirs, ["scope", "other", "member"])
+        .groupBy(*_VECTOR, "other")
+        .agg(F.sum(F.least("weight", "other_weight")).alias("overlap"))
+        .selectExpr("scope", "stack(2, id, other, other, id) AS (id, peer_id)", "overlap")
+        .withColumn("is_new", F.lit(True))
+    )
+
+
+def _choose(offers: DataFrame) -> DataFrame:
+    """Each vector's best offer, and whether it has ``gained`` much over the one it held."""
+    # Rounding keeps the last bits of a sum, which vary from run to run, out of the choice.
+    best = F.max(F.struct(F.round("overlap", 12), "peer_id", "overlap"))
+    held = F.max(F.when(F.col("is_new"), 0).otherwise(F.col("overlap")))
+    return offers.groupBy(*_VECTOR).agg(
+        best["peer_id"].alias("peer_id"),
+        best["overlap"].alias("overlap"),
+        (best["overlap"] - held > GAIN).alias("gained"),
     )

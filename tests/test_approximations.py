@@ -5,7 +5,6 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from spendpanel.operators.similarity import MAJOR_WEIGHT, TOLERANCE
 from spendpanel.plans.market import peers, sketches
 from tests.helpers import assert_same_rows, records, tuples
 
@@ -72,23 +71,47 @@ def test_peers_are_nearly_the_best_and_their_overlaps_exact(spark, data_dir, def
     assert np.mean([row[3] >= best.get(row[:2], 0) - 0.05 for row in found]) >= 0.95
 
 
-def test_peers_are_found_when_everyone_shares_a_supplier(table):
-    chance = np.random.default_rng(0)
+def spread_out(chance, n_used, n_suppliers):
+    bought = chance.random((400, n_suppliers)).argsort(axis=1) < n_used
+    return bought * chance.uniform(0.5, 1.5, bought.shape)
+
+
+def with_twins(chance):
+    halves = [spread_out(chance, 30, 200)[:200]] * 2
+    return np.vstack(halves) * chance.uniform(0.8, 1.2, (400, 200))
+
+
+def one_shared_by_all(chance):
     bought = chance.random((1500, 30)) < 1 / np.arange(1, 31)
-    revenue = bought * chance.lognormal(size=bought.shape)
+    return bought * chance.lognormal(size=bought.shape)
+
+
+MARKET_SHAPES = {
+    "8 of 24": lambda chance: spread_out(chance, 8, 24),
+    "12 of 40": lambda chance: spread_out(chance, 12, 40),
+    "30 of 200": lambda chance: spread_out(chance, 30, 200),
+    "near twins": with_twins,
+    "one shared by all": one_shared_by_all,
+}
+
+
+@pytest.mark.parametrize("shape", MARKET_SHAPES)
+def test_peers_are_nearly_the_best_however_spending_is_spread(table, shape):
+    revenue = MARKET_SHAPES[shape](np.random.default_rng(0))
     weights = revenue / revenue.sum(axis=1, keepdims=True)
     purchases = table(
         "municipality string, supplier string, fiscal_year int, revenue double",
         [
             (str(buyer), str(seller), 2020, revenue[buyer, seller])
-            for buyer, seller in np.argwhere(bought)
+            for buyer, seller in np.argwhere(revenue)
         ],
     )
     shortfalls = []
-    for buyer, _, _, overlap in tuples(peers.nearest_buyers(purchases)):
-        shared = np.minimum(np.delete(weights, int(buyer), axis=0), weights[int(buyer)])
-        top_three = np.sort(shared * (shared >= MAJOR_WEIGHT))[:, -3:].sum(axis=1)
-        assert overlap + 1e-8 >= max(shared.max(), top_three.max() - TOLERANCE)
+    for buyer, _, peer, overlap in tuples(peers.nearest_buyers(purchases)):
+        own = weights[int(buyer)]
+        shared = np.minimum(np.delete(weights, int(buyer), axis=0), own)
+        assert overlap == pytest.approx(np.minimum(own, weights[int(peer)]).sum(), abs=1e-9)
+        assert peer != buyer and overlap + 1e-8 >= shared.max()
         shortfalls.append(shared.sum(axis=1).max() - overlap)
     assert len(shortfalls) == len(weights)
-    assert np.quantile(shortfalls, 0.9) <= 0.05
+    assert np.quantile(shortfalls, 0.95) <= 0.05
