@@ -3,61 +3,106 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendpanel.runtime import spread
+from spendpanel.operators.joins import stack
+from spendpanel.runtime import materialize_as_table, spread
 
 MAX_DISTANCE = 2
 # A text of n characters has about n * n / 2 deletion variants; longer texts are cut into thirds.
 LONGEST_BY_DELETION = 64
+# A third that more texts than this share on both sides is taken out, and the rest is split again.
+CROWDED = 16
+
+_LONGEST_REST_BY_DELETION = 16
 
 
 def near_matches(searches: DataFrame, candidates: DataFrame) -> DataFrame:
     """All ``(search, candidate, distance)`` with a Levenshtein distance of at most 2.
 
-    Both inputs have one text column. Texts meet on signatures that any two texts this close must
-    share, and only those that meet are measured.
+    Both inputs have one text column. Only the ``candidate_pairs`` are measured.
     """
-    searches = spread(searches.toDF("text"), "text").distinct()
-    candidates = spread(candidates.toDF("text"), "text").distinct()
-    length = F.length("text")
-    probes = _deletions(searches.where(length <= LONGEST_BY_DELETION + MAX_DISTANCE)).union(
-        _thirds(searches.where(length > LONGEST_BY_DELETION - MAX_DISTANCE), slack=MAX_DISTANCE)
-    )
-    index = _deletions(candidates.where(length <= LONGEST_BY_DELETION)).union(
-        _thirds(candidates.where(length > LONGEST_BY_DELETION), slack=0)
-    )
-    # Size estimates do not see that signatures multiply rows; the hint rules out a broadcast.
-    met = probes.toDF("search", "signature").join(
-        index.toDF("candidate", "signature").hint("merge"), "signature"
-    )
-    pairs = met.select("search", "candidate").distinct()
+    pairs = candidate_pairs(searches, candidates)
     measured = pairs.withColumn("distance", F.levenshtein("search", "candidate", MAX_DISTANCE))
     return measured.where("distance >= 0")
 
 
+def candidate_pairs(searches: DataFrame, candidates: DataFrame) -> DataFrame:
+    """The ``(search, candidate)`` that meet on a signature which any two close texts must share.
+
+    Where two close texts share a third, what is left of them without it is just as close. Texts
+    that crowd on a common third can therefore go on with their ``rest``, and no match is lost.
+    """
+    probes, index = (
+        spread(texts.toDF("text"), "text").distinct().selectExpr("text", "text", "0L")
+        for texts in (searches, candidates)
+    )
+    met, longest = [], LONGEST_BY_DELETION
+    while True:
+        probes, index = (side.toDF("text", "rest", "signature") for side in (probes, index))
+        length = F.length("rest")
+        short_probes = _deletions(probes.where(length <= longest + MAX_DISTANCE))
+        short_index = _deletions(index.where(length <= longest))
+        probes = _thirds(probes.where(length > longest - MAX_DISTANCE), slack=MAX_DISTANCE)
+        index = _thirds(index.where(length > longest), slack=0)
+        crowded = materialize_as_table(_crowded(probes).join(_crowded(index), "signature"))
+        calm_index = index.join(crowded, "signature", "left_anti")
+        met.append(_meet(stack([short_probes, probes]), stack([short_index, calm_index])))
+        if crowded.count() == 0:
+            return stack(met).distinct()
+        probes, index = (_going_on(side, crowded) for side in (probes, index))
+        longest = _LONGEST_REST_BY_DELETION
+
+
+def _meet(probes: DataFrame, index: DataFrame) -> DataFrame:
+    # Size estimates do not see that signatures multiply rows; the hint rules out a broadcast.
+    listed = index.selectExpr("text AS candidate", "signature").hint("merge")
+    met = probes.selectExpr("text AS search", "signature").join(listed, "signature")
+    return met.drop("signature")
+
+
+def _crowded(thirds: DataFrame) -> DataFrame:
+    holders = thirds.groupBy("signature").agg(F.count_distinct("text").alias("n_texts"))
+    return holders.where(F.col("n_texts") > CROWDED).select("signature")
+
+
+def _going_on(thirds: DataFrame, crowded: DataFrame) -> DataFrame:
+    rests = thirds.join(crowded, "signature", "left_semi").select(*thirds.columns).distinct()
+    return spread(materialize_as_table(rests), "text")
+
+
 def _deletions(texts: DataFrame) -> DataFrame:
-    """Each text with up to two characters deleted. Close texts have such a variant in common.
+    """Each rest with up to two characters deleted. Close texts have such a variant in common.
 
     Deleting the place after the last character deletes nothing, which gives the shorter cases.
     """
     return (
-        texts.selectExpr("text", "explode(sequence(1, length(text) + 1)) AS one")
-        .selectExpr("text", "one", "overlay(text, '', one, 1) AS shorter")
-        .selectExpr("text", "shorter", "explode(sequence(one, length(shorter) + 1)) AS other")
-        .selectExpr("text", "xxhash64(overlay(shorter, '', other, 1)) AS signature")
+        texts.selectExpr("*", "explode(sequence(1, length(rest) + 1)) AS one")
+        .selectExpr("*", "overlay(rest, '', one, 1) AS shorter")
+        .selectExpr("*", "explode(sequence(one, length(shorter) + 1)) AS other")
+        .selectExpr("text", "xxhash64(signature, overlay(shorter, '', other, 1)) AS signature")
     )
 
 
 def _thirds(texts: DataFrame, slack: int) -> DataFrame:
-    """Each third of a text. Two edits leave one third whole, moved by at most two places.
+    """Each third of a rest, and what it leaves. Two edits keep one third whole and near its place.
 
-    With ``slack``, this gives the pieces at which the thirds of any close text could stand.
+    With ``slack``, this gives the pieces at which the thirds of any close text could stand: the
+    shift before a piece and the change in length after it take an edit per character.
     """
     offsets = f"explode(sequence({-slack}, {slack}))"
-    start, end = "size * part DIV 3", "size * (part + 1) DIV 3"
-    piece = f"substr(text, 1 + {start} + shift, {end} - {start})"
     return (
-        texts.selectExpr("text", f"{offsets} AS growth")
-        .selectExpr("text", "length(text) + growth AS size", f"{offsets} AS shift")
+        texts.selectExpr("*", f"{offsets} AS growth")
+        .selectExpr("*", "length(rest) + growth AS size", f"{offsets} AS shift")
         .selectExpr("*", "explode(array(0, 1, 2)) AS part")
-        .selectExpr("text", f"xxhash64(size, part, {piece}) AS signature")
+        .selectExpr(
+            "*",
+            "int(size * part DIV 3 + shift) AS start",
+            "int(size * (part + 1) DIV 3 - size * part DIV 3) AS width",
+        )
+        .where(f"abs(shift) + abs(shift + growth) <= {slack}")
+        .where("start >= 0 AND start + width <= length(rest)")
+        .selectExpr(
+            "text",
+            "overlay(rest, '', start + 1, width) AS rest",
+            "xxhash64(signature, size, part, substr(rest, start + 1, width)) AS signature",
+        )
     )

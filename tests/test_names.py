@@ -2,10 +2,12 @@
 
 import random
 
-from spendpanel.operators.edit_distance import LONGEST_BY_DELETION, near_matches
+import pytest
+
+from spendpanel.operators.edit_distance import LONGEST_BY_DELETION, candidate_pairs, near_matches
 from spendpanel.plans.names.matching import name_match_suggestions
 from tests.brute_force import edit_distance
-from tests.helpers import assert_same_rows, records
+from tests.helpers import assert_same_rows, records, tuples
 
 
 def close_to(search, candidates):
@@ -15,7 +17,9 @@ def close_to(search, candidates):
     return sorted(pair for pair in measured if pair[0] <= 2)
 
 
-def test_near_matches_finds_every_close_pair_at_any_length(table):
+@pytest.mark.parametrize("crowded", [16, 0])
+def test_near_matches_finds_every_close_pair_at_any_length(table, monkeypatch, crowded):
+    monkeypatch.setattr("spendpanel.operators.edit_distance.CROWDED", crowded)
     chance, letters = random.Random(0), "abø\U0001f600"
 
     def edited(text):
@@ -33,6 +37,16 @@ def test_near_matches_finds_every_close_pair_at_any_length(table):
     assert_same_rows(found, expected)
 
 
+def test_long_names_with_a_common_start_do_not_all_meet(table):
+    chance = random.Random(0)
+    names = ["x" * 40 + "".join(chance.choices("abcdefgh", k=30)) for _ in range(1200)]
+    misspelt = [name[:50] + name[51:] + "y" for name in names]
+    sides = (table("name string", zip(side)) for side in (misspelt, names))
+    pairs = tuples(candidate_pairs(*sides))
+    assert set(zip(misspelt, names, strict=True)) <= set(pairs)
+    assert len(pairs) < 3 * len(names)
+
+
 def test_suggestions_are_the_nearest_unclaimed_names(spark, data_dir, defined):
     known = records(defined("name_coverage"))
     candidates = [row["mun_key"] for row in known if row["in_costs"] and not row["in_population"]]
