@@ -15,8 +15,6 @@ log = logging.getLogger(__name__)
 MAX_STEPS = 100
 # The clusters have settled when a step moves at most this part of the points.
 SETTLED = 0.01
-SEEDING_POINTS = 256
-SEEDING_STEPS = 25
 
 
 def cluster(points: DataFrame, features: Sequence[str], k: int) -> Column:
@@ -52,16 +50,23 @@ def cluster(points: DataFrame, features: Sequence[str], k: int) -> Column:
 
 
 def _seeds(points: DataFrame, features: Sequence[str], k: int) -> np.ndarray:
-    """Starting centres, fitted to the few distinct points that have the lowest hashes."""
+    """Starting centres by k-means++ (Arthur and Vassilvitskii, 2007), one pass for each.
+
+    Every distinct point gets an exponential waiting time from its hash, shortened by its squared
+    distance from the centres so far. The first to arrive is thus drawn in proportion to that.
+    """
     # Rounding keeps the last bits of a sum, which vary from run to run, out of the hash.
-    distinct = points.select(*(F.round(name, 9).alias(name) for name in features)).distinct()
-    chosen = np.array(distinct.orderBy(F.xxhash64(*features), *features).take(SEEDING_POINTS))
-    centres = chosen[:k].copy()
-    for _ in range(SEEDING_STEPS if len(chosen) > k else 0):
-        labels = np.linalg.norm(chosen[:, None] - centres, axis=2).argmin(axis=1)
-        for label in np.unique(labels):
-            centres[label] = chosen[labels == label].mean(axis=0)
-    return centres
+    rounded = points.select(*(F.round(name, 9).alias(name) for name in features))
+    centres: list[list[float]] = []
+    for draw in range(k):
+        uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(draw), *features), 12) + 0.5) / 2**52
+        pull = F.array_min(_squared_distances(features, np.array(centres))) if centres else F.lit(1)
+        wait = F.try_divide(-F.log(uniform), pull)
+        [chosen] = rounded.agg(F.min_by(F.array(*features), wait)).first()
+        if chosen is None:
+            break
+        centres.append(chosen)
+    return np.array(centres)
 
 
 def _squared_distances(features: Sequence[str], centres: np.ndarray) -> Column:

@@ -2,28 +2,26 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SCORE_LEVELS = 100_000
+from spendpanel.operators.ranking import with_running_sum
 
 
 def area_under_curve(rows: DataFrame, outcome: str, scores: Sequence[str]) -> DataFrame:
-    """The area under the ROC curve of each score in [0, 1], as ``(predictor, auc)``.
+    """The exact area under the ROC curve of each score, as ``(predictor, auc)``.
 
-    Scores are counted at a fixed number of levels, which bounds the running sum's window. Ties
-    count half. The area is null unless both outcomes occur.
+    Ties count half. The area is null unless both outcomes occur.
     """
     levels = (
         rows.unpivot(outcome, list(scores), "predictor", "score")
-        .groupBy("predictor", F.floor(F.col("score") * SCORE_LEVELS).alias("level"))
+        .groupBy("predictor", "score")
         .agg(
             F.count_if(outcome).cast("double").alias("hits"),
-            F.count_if(~F.col(outcome)).cast("double").alias("misses"),
+            F.count_if(~F.col(outcome)).alias("misses"),
         )
     )
-    beaten = F.sum("misses").over(Window.partitionBy("predictor").orderBy("level"))
-    ranked = levels.withColumn("beaten", beaten - F.col("misses") / 2)
+    ranked = with_running_sum(levels, "misses", ["score"], "reached", within=["predictor"])
     return ranked.groupBy("predictor").agg(
-        F.expr("try_divide(sum(hits * beaten), sum(hits) * sum(misses)) AS auc")
+        F.expr("try_divide(sum(hits * (reached - misses / 2)), sum(hits) * sum(misses)) AS auc")
     )

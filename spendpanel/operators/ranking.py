@@ -1,4 +1,4 @@
-"""First rows, ranks and exact quantiles of groups that may be too large for one task."""
+"""First rows, ranks, running sums and quantiles of groups that may be too large for one task."""
 
 from collections.abc import Mapping, Sequence
 
@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from spendpanel.operators.joins import join_on
 from spendpanel.runtime import materialize
 
+_SLICE = ["_group", "_slice"]
+
 
 def keep_first(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
     """Keep the row with the lowest ``order`` per key; ``order`` must not tie within a key.
@@ -34,6 +36,21 @@ def with_rank(
     return _ranked(rows, order, within).select(*rows.columns, F.col("_rank").alias(name))
 
 
+def with_running_sum(
+    rows: DataFrame, value: str, order: Sequence[str], name: str, within: Sequence[str] = ()
+) -> DataFrame:
+    """Add the sum of ``value`` up to and including each row, in an order that has no ties.
+
+    Windows run over one slice of the sorted rows, and over the slices' totals.
+    """
+    placed = _sliced(rows, order, within)
+    totals = placed.groupBy(*_SLICE).agg(F.sum(value).alias("total"))
+    earlier = F.sum("total").over(Window.partitionBy("_group").orderBy("_slice")) - F.col("total")
+    inside = F.sum(value).over(Window.partitionBy(*_SLICE).orderBy("_place"))
+    joined = placed.join(totals.select(*_SLICE, earlier.alias("_earlier")), _SLICE)
+    return joined.select(*rows.columns, (F.col("_earlier") + inside).alias(name))
+
+
 def exact_quantiles(
     rows: DataFrame, within: Sequence[str], value: str, quantiles: Mapping[str, float]
 ) -> DataFrame:
@@ -55,14 +72,13 @@ def exact_quantiles(
     return _ranked(values, ["_value", "_tie"], within).groupBy(*within).agg(*results)
 
 
-def _ranked(rows: DataFrame, order: Sequence[Column | str], within: Sequence[str]) -> DataFrame:
-    """Add ``_rank`` and ``_group_size`` by a distributed sort.
+def _sliced(rows: DataFrame, order: Sequence[Column | str], within: Sequence[str]) -> DataFrame:
+    """Sort across tasks, which cuts each ``_group`` into one ``_slice`` per partition.
 
-    The sort cuts each group into slices, one per partition. A row's rank is its place in its slice
-    plus the sizes of the slices before; the only window runs over those sizes. The sorted rows are
-    checkpointed because range boundaries are sampled and would differ if computed again.
+    The sorted rows are checkpointed because range boundaries are sampled and would differ if
+    computed again.
     """
-    placed = materialize(
+    return materialize(
         rows.orderBy(*within, *order).withColumns(
             {
                 "_group": F.struct(*within) if within else F.lit(0),
@@ -71,7 +87,16 @@ def _ranked(rows: DataFrame, order: Sequence[Column | str], within: Sequence[str
             }
         )
     )
-    slices = placed.groupBy("_group", "_slice").agg(
+
+
+def _ranked(rows: DataFrame, order: Sequence[Column | str], within: Sequence[str]) -> DataFrame:
+    """Add ``_rank`` and ``_group_size``.
+
+    A row's rank is its place in its slice plus the sizes of the slices before; the only window
+    runs over those sizes.
+    """
+    placed = _sliced(rows, order, within)
+    slices = placed.groupBy(*_SLICE).agg(
         F.count("*").alias("size"), F.max("_place").alias("last_place")
     )
     group = Window.partitionBy("_group")
@@ -81,6 +106,6 @@ def _ranked(rows: DataFrame, order: Sequence[Column | str], within: Sequence[str
         (F.sum("size").over(group.orderBy("_slice")) - F.col("last_place")).alias("_offset"),
         F.sum("size").over(group).alias("_group_size"),
     )
-    return join_on(placed, offsets, ["_group", "_slice"], "left").withColumn(
+    return join_on(placed, offsets, _SLICE, "left").withColumn(
         "_rank", F.col("_place") + F.col("_offset")
     )

@@ -5,6 +5,8 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from spendpanel.models import scoring
+from spendpanel.models.kmeans import cluster
 from spendpanel.plans.covariates.costs import read_cost_features
 from spendpanel.plans.covariates.results import read_result_features
 from spendpanel.plans.learning import exit_risk, forecast, segments, size_effects
@@ -60,14 +62,29 @@ def test_exit_risk_beats_its_baseline_without_seeing_the_year(spark, data_dir, d
     assert list(found.exited) == list(exited)
     assert found.risk.between(0, 1).all()
     assert areas["risk"] > areas["baseline"]
-    assert_same_rows(
-        Store(spark, tmp_path)["exit_risk_scores"].read(), areas.items(), tolerance=1e-3
-    )
+    assert_same_rows(Store(spark, tmp_path)["exit_risk_scores"].read(), areas.items())
 
     blind = exit_risk.exit_risks(read_purchases(spark, data_dir).where("fiscal_year < 2024"), 2023)
     assert_same_rows(blind.drop("exited", "baseline"), result.drop("exited"))
 
 
+def test_the_roc_area_is_exact_for_ties_and_scores_near_one(table, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    chance = np.random.default_rng(0)
+    rows = pd.DataFrame({"hit": chance.random(2000) < 0.3})
+    rows["perfect"] = 1 - 1e-7 * (chance.random(2000) + ~rows.hit)
+    rows["tied"] = 1 - 1e-12 * chance.integers(0, 40 + 10 * ~rows.hit)
+    scored = table("hit boolean, perfect double, tied double", rows.itertuples(index=False))
+    expected = [("perfect", 1.0), ("tied", area_under_curve(rows.hit, rows.tied))]
+    assert_same_rows(scoring.area_under_curve(scored, "hit", ["perfect", "tied"]), expected)
+
+
+def test_a_few_distant_points_among_very_many_get_their_own_cluster(spark):
+    points = spark.range(20_000).selectExpr("IF(id < 3, 1e6 + id, id / 20000D) AS x")
+    sizes = points.groupBy(cluster(points, ["x"], 2)).count().select("count")
+    assert_same_rows(sizes, [(3,), (19_997,)])
+
+
 def test_size_effects_satisfy_their_normal_equations(spark, data_dir, defined):
     bought = pd.DataFrame(records(defined("purchases")))
     found = pd.DataFrame(records(size_effects.buyer_supplier_effects(spark, data_dir)))
