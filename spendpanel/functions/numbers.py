@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 # Figures of this size or more are misread text, not money. Both decimal types end just below it.
 LARGEST_MAGNITUDE = 10**15
 MONEY = "decimal(17,2)"
-FINE_DECIMAL = "decimal(30,15)"
+# Twenty places hold all 17 digits of any double that matters in a sum of hundredths.
+FINE_DECIMAL = "decimal(35,20)"
 
 _FOREIGN_TO_AMOUNTS = "[^0-9,. -]"
 

@@ -1,7 +1,7 @@
 """Changing a table's shape: wide statistical tables to long ones, and rows to subtotals."""
 
 import re
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -39,6 +39,27 @@ def combine_years(
     return combined.select(key, _year_cells(years, value))
 
 
+def aggregate_years(
+    rows: DataFrame, keys: Sequence[str], years: Collection[int] | None, **aggregates: str
+) -> DataFrame:
+    """One row per key and ``fiscal_year``, with the given SQL aggregate calls.
+
+    If the ``years`` are known, others are left out and a key's years are aggregated side by side.
+    Rows are still combined before the shuffle, and a later window over the keys needs no second.
+    """
+    if years is None:
+        named = (F.expr(call).alias(name) for name, call in aggregates.items())
+        return rows.groupBy(*keys, "fiscal_year").agg(*named)
+
+    def of_year(year: int) -> str:
+        calls = {**aggregates, "_n_rows": "count(*)"}.items()
+        fields = (f"{call} FILTER (WHERE fiscal_year = {year}) AS {name}" for name, call in calls)
+        return f"struct({year} AS fiscal_year, {', '.join(fields)})"
+
+    wide = rows.groupBy(*keys).agg(F.expr(f"array({', '.join(map(of_year, years))}) AS _years"))
+    return wide.select(*keys, F.inline_outer("_years")).where("_n_rows > 0").drop("_n_rows")
+
+
 def _year_cells(years: Mapping[int, str], value: str, ids: Sequence[str] = ()) -> Column:
     cells = (
         ", ".join([*ids, f"{year} AS fiscal_year", f"`{name}` AS `{value}`"])

@@ -1,12 +1,19 @@
 """Health cost per inhabitant: its level, lag, change and volatility."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Collection
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendpanel.functions.arithmetic import growth
 from spendpanel.functions.numbers import european_number
 from spendpanel.functions.text import mun_key
-from spendpanel.operators.reshape import split_coded_labels, unpivot_years
+from spendpanel.operators.reshape import (
+    aggregate_years,
+    split_coded_labels,
+    unpivot_years,
+    year_columns,
+)
 from spendpanel.operators.series import history, rolling_sd
 from spendpanel.sources.store import Store
 from spendpanel.sources.tables import HEALTH_COSTS
@@ -25,13 +32,15 @@ def parse_costs(wide: DataFrame) -> DataFrame:
     return text_cells(wide).select(*CELL_KEY, european_number("cell").alias("cost"))
 
 
-def build_cost_features(cells: DataFrame, *extra: Column) -> DataFrame:
+def build_cost_features(
+    cells: DataFrame, known_years: Collection[int] | None = None, **extra: str
+) -> DataFrame:
     """Sum cells per name and year, and compare each year with the name's previous one.
 
     Codes are ignored, which joins up the rows of a municipality whose code changed. Any ``extra``
-    aggregates of the cells become the last columns.
+    SQL aggregates of the cells become the last columns. ``known_years`` saves a shuffle.
     """
-    totals = cells.groupBy(*NAME_YEAR).agg(F.sum("cost").alias("total_cost"), *extra)
+    totals = aggregate_years(cells, ["mun_name"], known_years, total_cost="sum(cost)", **extra)
     years = history("mun_name")
     cost = F.col("total_cost")
     previous = F.lag(cost).over(years)
@@ -45,13 +54,18 @@ def build_cost_features(cells: DataFrame, *extra: Column) -> DataFrame:
         rolling_sd(cost, years, 3).alias("hcpi_vol3"),
         mun_key("mun_name").alias("mun_key"),
         F.abs(change).alias("hcpi_change"),
-        *totals.drop(*NAME_YEAR, "total_cost").columns,
+        *extra,
     )
 
 
+def costs_from_wide(wide: DataFrame) -> DataFrame:
+    """The cost features of a wide health cost table."""
+    return build_cost_features(parse_costs(wide), year_columns(wide.columns))
+
+
 def read_cost_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cost features of the health cost table in ``data_dir``."""
-    return build_cost_features(cost_cells(spark, data_dir))
+    return costs_from_wide(HEALTH_COSTS.read(spark, data_dir))
 
 
 def cost_cells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,35 +1,44 @@
 """Operating results, and whether a municipality ran a surplus."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendpanel.functions.arithmetic import sum_or_zero
+from spendpanel.functions.arithmetic import or_zero
 from spendpanel.functions.numbers import FINE_DECIMAL, accounting_number
+from spendpanel.operators.reshape import aggregate_years, year_columns
 from spendpanel.operators.series import history
 from spendpanel.plans.covariates.costs import CELL_KEY, NAME_YEAR, text_cells
 from spendpanel.sources.store import Store
 from spendpanel.sources.tables import OPERATING_RESULTS
 
 
-def counted_result(value: Column) -> Column:
-    """A reported 0 is taken for a small surplus that was rounded away, and counts as 1."""
-    return F.when(value == 0, 1).otherwise(value)
+def counted_result(value: Column, cell: Column) -> Column:
+    """A reported 0 is taken for a small surplus that was rounded away, and counts as 1.
+
+    The cell's text decides, since a figure too fine for the value's type also reads as 0.
+    """
+    return F.when((value == 0) & ~cell.rlike("[1-9]"), 1).otherwise(value)
 
 
 def parse_results(wide: DataFrame, data_type: str = FINE_DECIMAL) -> DataFrame:
     """The wide operating result table as numeric cells, exact decimals by default."""
-    value = accounting_number(F.col("cell"), data_type).alias("value")
-    cells = text_cells(wide).select(*CELL_KEY, value)
-    return cells.withColumn("counted_value", counted_result(F.col("value")))
+    cells = text_cells(wide).withColumn("value", accounting_number(F.col("cell"), data_type))
+    counted = counted_result(F.col("value"), F.col("cell"))
+    return cells.select(*CELL_KEY, "value", counted.alias("counted_value"))
 
 
-def build_result_features(cells: DataFrame) -> DataFrame:
+def build_result_features(
+    cells: DataFrame, known_years: Collection[int] | None = None
+) -> DataFrame:
     """Sum cells per name and year, round to two places, and flag surpluses.
 
-    A year with only missing cells sums to 0: no surplus, but no deficit either.
+    A year with only missing cells sums to 0: no surplus, but no deficit either. ``known_years``
+    saves a shuffle.
     """
-    total = F.bround(sum_or_zero("counted_value"), 2).cast("double")
-    totals = cells.groupBy(*NAME_YEAR).agg(total.alias("total_value"))
+    sums = aggregate_years(cells, ["mun_name"], known_years, total_value="sum(counted_value)")
+    totals = sums.withColumn("total_value", F.bround(or_zero("total_value"), 2).cast("double"))
     surplus = (F.col("total_value") > 0).cast("int")
     return totals.withColumns(
         {
@@ -40,9 +49,14 @@ def build_result_features(cells: DataFrame) -> DataFrame:
     )
 
 
+def results_from_wide(wide: DataFrame) -> DataFrame:
+    """The surplus features of a wide operating result table."""
+    return build_result_features(parse_results(wide), year_columns(wide.columns))
+
+
 def read_result_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The surplus features of the operating result table in ``data_dir``."""
-    return build_result_features(parse_results(OPERATING_RESULTS.read(spark, data_dir)))
+    return results_from_wide(OPERATING_RESULTS.read(spark, data_dir))
 
 
 def operating_result_cells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,22 @@
 """The municipality-by-year loyalty panel, and the sample of it that can be modelled."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendpanel.functions.arithmetic import per_positive
 from spendpanel.functions.text import panel_key
-from spendpanel.operators.reshape import combine_years
+from spendpanel.operators.joins import stack
+from spendpanel.operators.reshape import combine_years, unpivot_years, year_columns
 from spendpanel.operators.series import history
-from spendpanel.plans.loyalty.reported import PANEL_KEY, resolve_shares, yearly_turnover
+from spendpanel.plans.loyalty.reported import (
+    PANEL_KEY,
+    aligned_facts,
+    resolve_shares,
+    resolve_years,
+    sum_up_years,
+)
 from spendpanel.plans.market.ledger import read_staffing_sales
 from spendpanel.plans.market.shares import MARKET_SHARE_SCHEMA, market_shares
 from spendpanel.sources.store import Store
@@ -25,14 +34,21 @@ def population_spine(population: DataFrame) -> DataFrame:
     return combine_years(cleaned, "municipality", F.max, "inhabitants")
 
 
-def build_panel(resolved: DataFrame, spine: DataFrame) -> DataFrame:
+def build_panel(
+    resolved: DataFrame, spine: DataFrame, known_years: Collection[int] | None = None
+) -> DataFrame:
     """Attach supplier counts, totals and loyalty to the spine, and derive the panel's measures.
 
     ``loyalty_adj`` keeps loyalty only where the municipality bought in both years. Elsewhere the
     turnover would measure entry into or exit from the market, not a change of supplier.
+
+    Spine and shares meet in one aggregate, not in a join. With the spine's ``known_years``, that
+    aggregate's shuffle serves the lags as well.
     """
-    joined = spine.join(yearly_turnover(resolved), PANEL_KEY, "left")
-    facts = joined.fillna(0, ["num_suppliers", "total_revenue"])
+    rows = stack([aligned_facts(resolved), spine.withColumn("in_spine", F.lit(True))])
+    extra = {"inhabitants": "max(inhabitants)", "in_spine": "bool_or(in_spine)"}
+    joined = sum_up_years(rows, known_years, **extra).where("in_spine")
+    facts = joined.fillna(0, ["total_revenue"])
     years = history("municipality")
     suppliers, revenue = F.col("num_suppliers"), F.col("total_revenue")
     active = revenue > 0
@@ -55,7 +71,11 @@ def build_panel(resolved: DataFrame, spine: DataFrame) -> DataFrame:
 
 def panel_from_report(reported: DataFrame, population: DataFrame) -> DataFrame:
     """The loyalty panel of raw share lines and a wide population table."""
-    return build_panel(resolve_shares(reported), population_spine(population))
+    years = year_columns(population.columns)
+    cleaned = population.withColumn("municipality", panel_key("municipality"))
+    cells = unpivot_years(cleaned, ["municipality"], "inhabitants")
+    compared = sorted({year - back for year in years for back in (0, 1)})
+    return build_panel(resolve_years(reported, compared), cells, years)
 
 
 def with_valid_years(panel: DataFrame) -> DataFrame:

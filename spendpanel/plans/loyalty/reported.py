@@ -1,5 +1,7 @@
 """From reported share lines to each municipality's yearly turnover between suppliers."""
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +16,9 @@ from spendpanel.functions.arithmetic import (
 from spendpanel.functions.numbers import decimal_point_number
 from spendpanel.functions.text import panel_key
 from spendpanel.operators.ranking import keep_first
+from spendpanel.operators.reshape import aggregate_years
 from spendpanel.operators.series import align_previous_period
-from spendpanel.operators.shares import loyalty_from, total_variation
+from spendpanel.operators.shares import loyalty_from
 from spendpanel.plans.market.ledger import RELATION
 from spendpanel.sources.tables import REPORTED_SHARES
 
@@ -48,6 +51,12 @@ def resolve_shares(lines: DataFrame, order: str = "line_no") -> DataFrame:
     return keep_first(settled, SHARE_KEY, order)
 
 
+def resolve_years(lines: DataFrame, years: Collection[int]) -> DataFrame:
+    """``resolve_shares`` for these years, shuffled so that aligning them needs no other shuffle."""
+    firsts = {name: f"min_by({name}, line_no)" for name in ("share", "total_revenue")}
+    return aggregate_years(settle_shares(lines), RELATION, years, **firsts)
+
+
 def align_shares(resolved: DataFrame) -> DataFrame:
     """Each supplier's share beside that of the calendar year before, 0 where there is none."""
     return align_previous_period(resolved, RELATION, ["share"]).select(
@@ -57,28 +66,40 @@ def align_shares(resolved: DataFrame) -> DataFrame:
 
 def yearly_facts(resolved: DataFrame) -> DataFrame:
     """The number of suppliers and the reported total per municipality and year."""
-    return resolved.groupBy(*PANEL_KEY).agg(*_facts(is_supplier=F.lit(True)))
+    total = finite_max(F.col("total_revenue")).alias("total_revenue")
+    return resolved.groupBy(*PANEL_KEY).agg(F.count("*").alias("num_suppliers"), total)
 
 
-def yearly_turnover(resolved: DataFrame) -> DataFrame:
-    """The yearly facts together with ``tvd`` and ``loyalty``, from one aggregation.
+def aligned_facts(resolved: DataFrame) -> DataFrame:
+    """What each relation adds to a year: whether it is ``present``, and how far it ``moved``."""
+    return align_previous_period(resolved, RELATION, ["share", "total_revenue"]).select(
+        *PANEL_KEY,
+        "present",
+        nan_as_null(F.col("total_revenue")).alias("total_revenue"),
+        F.abs(or_zero("share") - or_zero("previous_share")).alias("moved"),
+    )
+
+
+def sum_up_years(
+    aligned: DataFrame, known_years: Collection[int] | None = None, **extra: str
+) -> DataFrame:
+    """From ``aligned_facts``, the yearly facts with ``tvd``, ``loyalty`` and any ``extra`` ones.
 
     A municipality's first year and the year after its last have rows too, in which everything
     seems to have moved. The panel masks both.
     """
-    aligned = align_previous_period(resolved, RELATION, ["share", "total_revenue"])
-    years = aligned.groupBy(*PANEL_KEY).agg(
-        *_facts(is_supplier=F.col("present")),
-        total_variation("share", "previous_share").alias("tvd"),
+    years = aggregate_years(
+        aligned,
+        ["municipality"],
+        known_years,
+        num_suppliers="count_if(present)",
+        total_revenue="max(total_revenue)",
+        tvd="sum(moved / 2)",
+        **extra,
+    )
+    return years.withColumns(
+        {"total_revenue": finite(F.col("total_revenue")), "loyalty": loyalty_from(F.col("tvd"))}
     )
-    return years.withColumn("loyalty", loyalty_from(F.col("tvd")))
-
-
-def _facts(is_supplier: Column) -> list[Column]:
-    return [
-        F.count_if(is_supplier).alias("num_suppliers"),
-        finite_max(F.col("total_revenue")).alias("total_revenue"),
-    ]
 
 
 def read_resolved_shares(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +130,7 @@ def share_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     One row per municipality and year. Entering or leaving the market shows as turnover here; use
     ``loyalty_panel`` for analysis.
     """
-    turnover = yearly_turnover(read_resolved_shares(spark, data_dir))
+    turnover = sum_up_years(aligned_facts(read_resolved_shares(spark, data_dir)))
     return turnover.select(*PANEL_KEY, "tvd", "loyalty")
 
 

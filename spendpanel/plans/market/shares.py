@@ -1,10 +1,9 @@
 """Each supplier's share of each municipality's yearly spending, and rankings of suppliers."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendpanel.functions.arithmetic import rounded_ratio
-from spendpanel.operators.joins import join_on
 from spendpanel.operators.ranking import with_rank
 from spendpanel.operators.shares import with_rounded_share
 from spendpanel.plans.market.ledger import (
@@ -55,14 +54,15 @@ def followed(rows: DataFrame, watchlist: DataFrame) -> DataFrame:
 
 
 def followed_shares(lines: DataFrame, watchlist: DataFrame) -> DataFrame:
-    """The listed suppliers' market shares, without summing every other supplier on its own.
-
-    While the list is small enough to broadcast, Spark applies it before the sales are summed.
-    """
-    totals = revenue_by(lines, *MARKET).withColumnRenamed("revenue", "total_revenue")
-    sales = join_on(followed(supplier_sales(lines), watchlist), totals, MARKET, "left")
+    """The listed suppliers' market shares, from one scan that sums all others as one supplier."""
+    listed = watchlist.select(F.col("supplier").alias("listed")).distinct()
+    marked = lines.join(listed, F.col("supplier") == F.col("listed"), "left")
+    sales = supplier_sales(marked.withColumn("supplier", F.col("listed")))
+    # A market now has at most one row more than the watchlist, so a window can hold it.
+    total = F.sum("revenue").over(Window.partitionBy(*MARKET))
+    totals = sales.withColumn("total_revenue", total).where("supplier IS NOT NULL")
     share = rounded_ratio(F.col("revenue"), F.col("total_revenue"))
-    return money_as_double(sales.withColumn("market_share", share))
+    return money_as_double(totals.withColumn("market_share", share))
 
 
 def ranked_suppliers(sales: DataFrame) -> DataFrame:
@@ -100,13 +100,13 @@ def ledger_market_share(
     the ledger. A rerun replaces them.
     """
     watchlist = SUPPLIER_WATCHLIST.read(spark, data_dir)
-    sales = materialize(read_staffing_sales(spark, data_dir))
-    shares = market_shares(sales)
+    exact = materialize(with_market_share(read_staffing_sales(spark, data_dir)))
+    shares = money_as_double(exact)
     store = Store(spark, out_dir)
     run_together(
         spark,
         lambda: store["ledger_market_share"].replace(in_report_order(shares)),
-        lambda: store["supplier_ranking"].replace(ranked_suppliers(sales)),
+        lambda: store["supplier_ranking"].replace(ranked_suppliers(exact)),
         lambda: store["watchlist_market_share"].replace(followed(shares, watchlist)),
     )
     return store["ledger_market_share"].read()

@@ -184,11 +184,11 @@ def merged_area_panel(spark: SparkSession, data_dir: str) -> DataFrame:
         lambda: area_directory(name_links(ledger), spine),
         lambda: materialize(resolve_shares(reported)),
     )
-    result_cells = area_cells(results, accounting_number(F.col("cell")), directory)
+    result = counted_result(accounting_number(F.col("cell")), F.col("cell"))
     return area_frame(
         area_sample(resolved, spine, directory),
         area_means(area_cells(costs, european_number("cell"), directory)),
-        area_means(result_cells.withColumn("value", counted_result(F.col("value")))),
+        area_means(area_cells(results, result, directory)),
         area_majorities(earlier, later, directory),
     )
 

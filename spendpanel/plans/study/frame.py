@@ -10,17 +10,8 @@ from spendpanel.models.descriptives import describe
 from spendpanel.models.panel import PanelModel, dimensions
 from spendpanel.operators.joins import join_on, stack
 from spendpanel.operators.series import history
-from spendpanel.plans.covariates.costs import (
-    NAME_YEAR,
-    build_cost_features,
-    parse_costs,
-    read_cost_features,
-)
-from spendpanel.plans.covariates.results import (
-    build_result_features,
-    parse_results,
-    read_result_features,
-)
+from spendpanel.plans.covariates.costs import NAME_YEAR, costs_from_wide, read_cost_features
+from spendpanel.plans.covariates.results import read_result_features, results_from_wide
 from spendpanel.plans.loyalty.panel import (
     MIN_VALID_YEARS,
     panel_from_report,
@@ -59,8 +50,8 @@ class Prepared(NamedTuple):
         """Plan the three tables from raw share lines and the three wide tables."""
         return cls(
             select_sample(panel_from_report(reported, population)),
-            build_cost_features(parse_costs(costs)),
-            build_result_features(parse_results(results)),
+            costs_from_wide(costs),
+            results_from_wide(results),
         )
 
     @classmethod
@@ -85,6 +76,29 @@ class Prepared(NamedTuple):
         return self.load(store)
 
 
+def save_prepared(
+    store: Store,
+    reported: DataFrame,
+    population: DataFrame,
+    costs: DataFrame,
+    results: DataFrame,
+    min_valid_years: int = MIN_VALID_YEARS,
+) -> None:
+    """Store the panel, its sample and both covariate tables, in place of any earlier run's."""
+
+    def save_panel_and_sample() -> None:
+        panel = store["loyalty_panel"].replace(panel_from_report(reported, population))
+        store["analysis_sample"].replace(select_sample(panel.read(), min_valid_years))
+
+    def save_covariates() -> None:
+        store.replace_all(
+            cost_features=costs_from_wide(costs).orderBy(*NAME_YEAR),
+            operating_result_features=results_from_wide(results).orderBy(*NAME_YEAR),
+        )
+
+    run_together(store.spark, save_panel_and_sample, save_covariates)
+
+
 def join_covariates(prepared: Prepared) -> DataFrame:
     """The model frame: each sample row with every cost change and lagged surplus of its key."""
     sample, costs, results = _keyed(prepared)

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendpanel.operators.joins import stack
-from spendpanel.plans.covariates.costs import NAME_YEAR, build_cost_features, parse_costs
-from spendpanel.plans.covariates.results import build_result_features, parse_results
+from spendpanel.plans.covariates.costs import NAME_YEAR, costs_from_wide
+from spendpanel.plans.covariates.results import results_from_wide
 from spendpanel.plans.elections.blocs import compare_elections
 from spendpanel.plans.loyalty.panel import panel_from_report, select_sample
 from spendpanel.plans.market.ledger import market_lines, supplier_sales
@@ -90,10 +90,10 @@ def _prepare(store: Store, data_dir: str) -> None:
         _stage(store, "analysis_sample", lambda: select_sample(panel.read()))
 
     def cost_features() -> DataFrame:
-        return build_cost_features(parse_costs(costs)).orderBy(*NAME_YEAR)
+        return costs_from_wide(costs).orderBy(*NAME_YEAR)
 
     def result_features() -> DataFrame:
-        return build_result_features(parse_results(results)).orderBy(*NAME_YEAR)
+        return results_from_wide(results).orderBy(*NAME_YEAR)
 
     run_together(
         spark,

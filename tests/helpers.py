@@ -1,11 +1,24 @@
-"""Comparing results from Spark, DuckDB and plain Python."""
+"""Writing small inputs, and comparing results from Spark, DuckDB and plain Python."""
 
 import math
 from decimal import Decimal
 from pathlib import Path
 
 import duckdb
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from spendpanel.sources.tables import InputTable, as_ddl, table_path
+
+
+def write_input(folder: Path, table: InputTable, rows: list[dict]) -> None:
+    """Store rows as an input table. Lines are numbered in order, and other columns left null."""
+    schema = to_arrow_schema(StructType.fromDDL(as_ddl(table.types([*table.columns, *rows[0]]))))
+    numbered = [row | {"line_no": number} for number, row in enumerate(rows)]
+    pq.write_table(pa.Table.from_pylist(numbered, schema), table_path(folder, table.name))
 
 
 def connect_duckdb(data_dir: str):
@@ -52,6 +65,18 @@ def final_plan(rows: DataFrame) -> str:
     return physical_plan(rows)
 
 
+def shuffle_sizes(rows: DataFrame) -> list[list[int]]:
+    """For each shuffle of a query that has run, last first, the bytes of each partition."""
+    sizes, nodes = [], [rows._jdf.queryExecution().executedPlan().executedPlan()]
+    for node in nodes:
+        if node.nodeName() == "ShuffleQueryStage":
+            sizes.append(list(node.mapStats().get().bytesByPartitionId()))
+        if node.nodeName().endswith("QueryStage"):
+            nodes.append(node.plan())
+        nodes += [node.children().apply(place) for place in range(node.children().size())]
+    return sizes
+
+
 def _same(value, other, tolerance: float) -> bool:
     if isinstance(value, float) and isinstance(other, float | int | Decimal):
         return math.isclose(value, other, rel_tol=tolerance, abs_tol=tolerance)

@@ -4,18 +4,25 @@ import re
 
 import pytest
 
-from spendpanel.plans.loyalty.panel import read_panel
+from spendpanel.plans.covariates.costs import read_cost_features
+from spendpanel.plans.covariates.results import read_result_features
+from spendpanel.plans.loyalty.panel import panel_from_report, read_panel
 from spendpanel.plans.market.ledger import market_lines, read_staffing_sales, supplier_sales
 from spendpanel.plans.market.peers import approx_nearest_buyers
-from spendpanel.plans.market.shares import market_shares, supplier_ranking
+from spendpanel.plans.market.shares import market_shares, supplier_ranking, watchlist_market_share
 from spendpanel.plans.market.structure import market_concentration
 from spendpanel.plans.study.robustness import county_fixed_effects
 from spendpanel.sources.store import Store
 from spendpanel.sources.tables import SUPPLIER_WATCHLIST
 from spendpanel.streaming.sink import start_merging
-from tests.helpers import assert_same_rows, final_plan
+from tests.helpers import assert_same_rows, final_plan, shuffle_sizes
 
 NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+SMALL_PARTITIONS = NO_BROADCASTS | {
+    "spark.sql.shuffle.partitions": "32",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+}
 
 
 def test_market_shares_scan_five_ledger_columns_once(spark, data_dir):
@@ -26,14 +33,7 @@ def test_market_shares_scan_five_ledger_columns_once(spark, data_dir):
 
 
 def test_a_market_with_a_third_of_all_rows_is_split_between_tasks(spark, settings):
-    settings(
-        NO_BROADCASTS
-        | {
-            "spark.sql.shuffle.partitions": "32",
-            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
-            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
-        }
-    )
+    settings(SMALL_PARTITIONS)
     ledger = spark.range(90_000).selectExpr(
         "md5(string(id)) AS supplier",
         "2020 AS fiscal_year",
@@ -44,8 +44,37 @@ def test_a_market_with_a_third_of_all_rows_is_split_between_tasks(spark, setting
     assert "skew=true" in final_plan(market_shares(supplier_sales(market_lines(ledger))))
 
 
-def test_the_panel_reads_each_input_once(spark, data_dir):
-    assert final_plan(read_panel(spark, data_dir)).count("FileScan") == 2
+def test_the_watchlist_scans_the_ledger_once(spark, data_dir):
+    plan = final_plan(watchlist_market_share(spark, data_dir))
+    assert len(re.findall("FileScan.*main_area", plan)) == 1
+
+
+@pytest.mark.parametrize("read_features", [read_cost_features, read_result_features])
+def test_a_covariate_table_takes_one_shuffle(spark, data_dir, read_features):
+    assert final_plan(read_features(spark, data_dir)).count("Exchange") == 1
+
+
+def test_the_panel_reads_each_input_once_and_shuffles_twice(spark, data_dir):
+    plan = final_plan(read_panel(spark, data_dir))
+    assert (plan.count("FileScan"), plan.count("Exchange")) == (2, 2)
+
+
+def test_a_buyer_with_a_third_of_all_lines_is_combined_before_it_meets_in_a_task(spark, settings):
+    settings(SMALL_PARTITIONS)
+    reported = spark.range(90_000).selectExpr(
+        "id AS line_no",
+        "IF(id % 3 = 0, '0', string(id DIV 900)) AS municipality",
+        "md5(string(id)) AS supplier",
+        "2020 AS fiscal_year",
+        "1D AS revenue",
+        "1e5 AS total_revenue",
+    )
+    population = spark.range(100).selectExpr("string(id) AS municipality", "9 AS x2020")
+    panel = panel_from_report(reported, population)
+    assert max(row.num_suppliers for row in panel.collect()) == 30_600
+    by_buyer, by_relation = shuffle_sizes(panel)
+    assert max(by_relation) < 1.2 * sum(by_relation) / 32
+    assert max(by_buyer) < min(by_relation) / 4
 
 
 def test_the_largest_suppliers_are_picked_before_the_shuffle(spark, data_dir):
