@@ -19,7 +19,8 @@ from spendpanel.sources.delivered import (
     unquote,
     with_header,
 )
-from spendpanel.sources.store import Store, StoredTable
+from spendpanel.sources.maintained import MaintainedTable
+from spendpanel.sources.store import Store
 from spendpanel.sources.tables import (
     COST_FILES,
     ELECTION_FILES,
@@ -128,22 +129,33 @@ ELECTION_DELIVERY = Delivery(
 )
 
 
-def load_files(store: Store, delivery: Delivery, files: DataFrame) -> StoredTable:
+def load_files(store: Store, delivery: Delivery, files: DataFrame) -> MaintainedTable:
     """Load the files that are not loaded yet, and return the table of all accepted rows.
 
     The quarantine is written first, so a file with accepted rows is known to be complete. A load
     can therefore be repeated, or resumed after a stop, without adding any line twice.
     """
-    table, quarantine = store[delivery.table], store[delivery.quarantine]
-    lines = delivery.check(_of_other_files(files, table))
-    quarantine.append(_of_other_files(rejected(lines), quarantine))
+    table, quarantine = store.maintained(delivery.table), store.maintained(delivery.quarantine)
+    lines = delivery.check(_of_other_files(files, table, files))
+    quarantine.append(_of_other_files(rejected(lines), quarantine, files))
     return table.append(delivery.rows(lines))
 
 
-def _of_other_files(rows: DataFrame, table: StoredTable) -> DataFrame:
+def rows_from(files: DataFrame, table: MaintainedTable) -> DataFrame:
+    """The stored rows of these files.
+
+    File ids rise from one delivery to the next, so their range lets the scan skip earlier ones.
+    """
+    first, last = files.agg(F.min("file_id"), F.max("file_id")).first()
+    nearby = table.read().where(F.col("file_id").between(first, last))
+    return join_on(nearby, files.select("file_id"), ["file_id"], "left_semi")
+
+
+def _of_other_files(rows: DataFrame, table: MaintainedTable, files: DataFrame) -> DataFrame:
     if not table.exists():
         return rows
-    return join_on(rows, table.read().select("file_id").distinct(), ["file_id"], "left_anti")
+    loaded = rows_from(files, table).select("file_id").distinct()
+    return join_on(rows, loaded, ["file_id"], "left_anti")
 
 
 def ledger_file_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -154,7 +166,7 @@ def ledger_file_load(spark: SparkSession, data_dir: str, out_dir: str | None = N
     """
     store = Store(spark, out_dir)
     typed = load_files(store, LEDGER_DELIVERY, LEDGER_FILES.read(spark, data_dir)).read()
-    set_aside = store[LEDGER_DELIVERY.quarantine].read()
+    set_aside = store.maintained(LEDGER_DELIVERY.quarantine).read()
     return stack([typed, set_aside]).selectExpr(
         "file_id", "file_line", "reason IS NULL AS accepted", *LEDGER_SOURCE_COLUMNS
     )

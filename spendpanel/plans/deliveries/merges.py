@@ -1,9 +1,12 @@
 """Merging delivered corrections into stored tables.
 
-Both merges first load their files, then decide what holds from all files loaded so far. Deliveries
-can therefore be applied in any order and any number of times, and only what they touch is written.
+Both merges keep a table of the file that last won each key, and compare only the new files with it.
+Deliveries can therefore be applied in any order and any number of times, and each reads and writes
+only the partitions that it touches.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +14,7 @@ from spendpanel.functions.numbers import european_number
 from spendpanel.operators.joins import join_on
 from spendpanel.operators.reshape import split_coded_labels
 from spendpanel.plans.covariates.costs import CELL_KEY, build_cost_features, cost_cells
-from spendpanel.plans.deliveries.loads import COST_DELIVERY, LEDGER_DELIVERY, load_files
+from spendpanel.plans.deliveries.loads import COST_DELIVERY, LEDGER_DELIVERY, load_files, rows_from
 from spendpanel.plans.market.ledger import (
     MARKET,
     market_lines,
@@ -20,57 +23,67 @@ from spendpanel.plans.market.ledger import (
 )
 from spendpanel.plans.market.shares import market_shares
 from spendpanel.runtime import materialize
+from spendpanel.sources.maintained import MaintainedTable
 from spendpanel.sources.store import Store
 from spendpanel.sources.tables import COST_FILES, LEDGER_FILES
 
 
 def restate_market_shares(store: Store, files: DataFrame) -> DataFrame:
-    """Apply ledger files to the stored ``ledger_market_share`` table, and return that table.
+    """Apply ledger files to the maintained ``ledger_market_share`` table, and return that table.
 
     The latest file that mentions a municipality-year replaces it whole, even if that leaves it
     without suppliers. All replacements are one write, so a stop leaves none of them half done.
     """
-    loaded = load_files(store, LEDGER_DELIVERY, files).read()
-    winners = loaded.dropna(subset=MARKET).groupBy(*MARKET).agg(F.max("file_id").alias("file_id"))
-    latest = _won_by(winners, files)
-    valid_lines = join_on(loaded, latest, [*MARKET, "file_id"], "left_semi")
+    delivered = rows_from(files, load_files(store, LEDGER_DELIVERY, files))
+    offers = delivered.dropna(subset=MARKET).groupBy(*MARKET).agg(F.max("file_id").alias("file_id"))
+    latest = _record_winners(store.maintained("restating_files", MARKET), offers, MARKET)
+    valid_lines = join_on(delivered, latest, [*MARKET, "file_id"], "left_semi")
     shares = market_shares(supplier_sales(market_lines(valid_lines)))
-    table = store["ledger_market_share"]
-    table.upsert(shares.withColumn("restated", F.lit(True)), MARKET, cleared=latest)
+    table = store.maintained("ledger_market_share", MARKET)
+    table.upsert(shares.withColumn("restated", F.lit(True)), latest.select(*MARKET))
     return table.read().fillna({"restated": False})
 
 
 def store_cost_tables(store: Store, cells: DataFrame) -> None:
     """Store the cells and features that ``revise_costs`` later changes."""
-    stored = store["cost_cells"].replace(cells).read()
-    store["cost_features"].replace(build_cost_features(stored))
+    stored = store.maintained("cost_cells", ["mun_name"]).replace(cells).read()
+    store.maintained("cost_features", ["mun_name"]).replace(build_cost_features(stored))
 
 
 def revise_costs(store: Store, files: DataFrame) -> DataFrame:
-    """Apply cost files to the stored ``cost_cells``, and return the refreshed ``cost_features``.
+    """Apply cost files to the maintained ``cost_cells``, and return the new ``cost_features``.
 
     The last readable figure for a code, name and year wins. All years of a revised name are
     recomputed, because lags and volatility reach forward.
     """
-    loaded = load_files(store, COST_DELIVERY, files).read()
-    revisions = split_coded_labels(loaded, "label").withColumn("cost", european_number("cell"))
-    winners = (
+    delivered = rows_from(files, load_files(store, COST_DELIVERY, files))
+    revisions = split_coded_labels(delivered, "label").withColumn("cost", european_number("cell"))
+    offers = (
         revisions.where("cost IS NOT NULL")
         .groupBy(*CELL_KEY)
-        .agg(F.max(F.struct("file_id", "file_line", "cost")).alias("winner"))
-        .select(*CELL_KEY, "winner.file_id", "winner.cost")
-    )
-    changed = _won_by(winners, files).drop("file_id")
-    cells = store["cost_cells"].upsert(changed.withColumn("revised", F.lit(True)), CELL_KEY)
-    refreshed = build_cost_features(
-        cells.read(changed.select("mun_name").distinct()), F.bool_or("revised").alias("revised")
+        .agg(F.max(F.struct("file_id", "file_line", "cost")).alias("last"))
+        .select(*CELL_KEY, "last.file_id", "last.cost")
     )
-    return store["cost_features"].upsert(refreshed, ["mun_name"]).read().fillna({"revised": False})
+    changed = _record_winners(store.maintained("revising_files", CELL_KEY), offers, CELL_KEY)
+    cells, features = store.maintained("cost_cells"), store.maintained("cost_features")
+    cells.upsert(changed.drop("file_id").withColumn("revised", F.lit(True)), changed[CELL_KEY])
+    names = changed.select("mun_name").distinct()
+    refreshed = build_cost_features(cells.read(names), revised="bool_or(revised)")
+    return features.upsert(refreshed, names).read().fillna({"revised": False})
 
 
-def _won_by(winners: DataFrame, files: DataFrame) -> DataFrame:
-    """The winners that come from these files. The others were applied with their own delivery."""
-    return materialize(winners.join(files, "file_id", "left_semi"))
+def _record_winners(winners: MaintainedTable, offers: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The offers that no later file has beaten, after noting their files in ``winners``.
+
+    A file does not beat itself, so a delivery that was stopped half-way can be applied again.
+    """
+    offers = materialize(offers)
+    if winners.exists():
+        held = winners.read(offers.select(*keys)).withColumnRenamed("file_id", "held_by")
+        beaten = join_on(offers, held, keys).where("held_by > file_id").select(*keys)
+        offers = materialize(join_on(offers, beaten, keys, "left_anti"))
+    winners.upsert(offers.select(*keys, "file_id"), offers.select(*keys))
+    return offers
 
 
 def market_share_restatement(
@@ -83,7 +96,8 @@ def market_share_restatement(
     """
     files = LEDGER_FILES.read(spark, data_dir)
     store = Store(spark, out_dir)
-    store["ledger_market_share"].replace(market_shares(read_staffing_sales(spark, data_dir)))
+    shares = market_shares(read_staffing_sales(spark, data_dir))
+    store.maintained("ledger_market_share", MARKET).replace(shares)
     return restate_market_shares(store, files)
 
 

@@ -14,13 +14,16 @@ from spendpanel.plans.loyalty.panel import (
 from spendpanel.plans.loyalty.reported import PANEL_KEY, resolve_shares
 from spendpanel.sources.store import Store
 
+_TABLES = ("loyalty_panel", "analysis_sample")
+
 
 def store_panel_and_sample(
     store: Store, reported: DataFrame, population: DataFrame, min_valid_years: int = MIN_VALID_YEARS
 ) -> None:
     """Build and store the panel and the sample that ``add_year`` later extends."""
-    panel = store["loyalty_panel"].replace(panel_from_report(reported, population)).read()
-    store["analysis_sample"].replace(select_sample(panel, min_valid_years))
+    panel, sample = (store.maintained(name, PANEL_KEY) for name in _TABLES)
+    panel.replace(panel_from_report(reported, population))
+    sample.replace(select_sample(panel.read(), min_valid_years))
 
 
 def add_year(
@@ -44,11 +47,11 @@ def add_year(
     both_years = build_panel(
         resolve_shares(reported.where(recent)), population_spine(population).where(recent)
     )
-    panel, sample = store["loyalty_panel"], store["analysis_sample"]
-    panel.upsert(both_years.where(F.col("fiscal_year") == year), PANEL_KEY)
+    panel, sample = map(store.maintained, _TABLES)
+    panel.upsert(both_years.where(F.col("fiscal_year") == year))
 
     qualifying = select_sample(panel.read(), min_valid_years)
     entering = qualifying.join(sample.read(), PANEL_KEY, "left_anti")
-    sample.upsert(entering.withColumn("entered_with", F.lit(year)), PANEL_KEY)
+    sample.upsert(entering.withColumn("entered_with", F.lit(year)))
     added = F.col("entered_with").eqNullSafe(year)
     return sample.read().withColumn("added", added).drop("entered_with")

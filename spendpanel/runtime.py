@@ -41,13 +41,6 @@ def new_run_folder(spark: SparkSession) -> str:
     return f"{shared_folder(spark).rstrip('/')}/run-{uuid.uuid4().hex}"
 
 
-def list_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """The paths that match a glob pattern, on any file system that Spark can read."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return [status.getPath().toString() for status in found or []]
-
-
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and cut their lineage, in a way that survives lost executors."""
     shared_folder(rows.sparkSession)

@@ -1,198 +1,106 @@
-"""Result tables as folders of Parquet, changed in all-or-nothing steps.
-
-Every write goes to a new numbered subfolder of its table and counts once Spark has put its
-``_SUCCESS`` marker there. A stopped write is therefore never seen, a table can be computed from
-its own earlier state, and nothing is ever deleted.
-"""
+"""Result tables at fixed paths, as plain folders that any tool can read."""
 
+import uuid
 from collections.abc import Sequence
+from datetime import UTC, datetime
 from functools import partial
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spendpanel.operators.joins import join_on, stack
-from spendpanel.runtime import list_paths, new_run_folder, run_together
+from spendpanel.runtime import new_run_folder, run_together
 from spendpanel.sources.csv_files import read_typed_csv, write_csv
+from spendpanel.sources.folders import exists, move, write_note
+from spendpanel.sources.maintained import MaintainedTable
 
-# After this many changes a table is written out afresh. Upserts cost every reader a join, while
-# appends only add folders to list.
-MAX_PENDING_UPSERTS = 16
-MAX_PENDING_APPENDS = 256
-
-_MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
-_VERSION = "table_version"
-_NUMBER = f"int(left({_VERSION}, 9))"
-_REMOVED = "key_removed"
-
-
-class _Version(NamedTuple):
-    number: int
-    change: str
-    batch: str
-
-    @property
-    def folder(self) -> str:
-        return f"{_VERSION}={self.number:09d}-{self.change}-{self.batch}"
+FINISHED_MARKER = "_FINISHED"
+HISTORY_FOLDER = "history"
 
 
 class StoredTable:
-    """One result table, for one writer at a time.
+    """A table that is only ever replaced whole, by one writer at a time.
 
-    ``batch_id`` makes a streaming write happen once: when a micro-batch is replayed after a stop,
-    a table that already has it is left alone.
+    New rows are written to a folder under ``history`` and take the table's path when they are
+    complete, so the path never shows a stopped write or two runs at once. The rows they replace go
+    back to their own folder under ``history``: nothing is deleted, and a run can be undone.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, root: str, name: str):
         self.spark = spark
-        self.path = path
-        self._schemas: dict[_Version, StructType] = {}
+        self.path = f"{root}/{name}"
+        self._history = f"{root}/{HISTORY_FOLDER}/{name}"
+        self._schema: StructType | None = None
 
     def exists(self) -> bool:
-        """Whether any write has finished."""
-        return bool(self._finished())
+        """Whether a finished table stands at the path."""
+        return exists(self.spark, f"{self.path}/{FINISHED_MARKER}")
 
-    def folders(self) -> list[str]:
-        """The subfolders that make up the current table; any others may be expired."""
-        return [self._folder(version) for version in self._current()]
-
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that agree with a row of ``matching`` in its columns.
-
-        The rows of ``matching`` must be distinct.
-        """
-        versions = self._current()
-        if not versions:
+    def read(self) -> DataFrame:
+        """The current rows."""
+        if not self.exists():
             raise FileNotFoundError(f"no finished table at {self.path}")
-        upserts = [version for version in versions if version.change == "upsert"]
-        schema = self._schema((upserts or versions)[-1])
-        rows = self._scan(versions, schema)
-        if upserts:
-            return _apply_upserts(rows, self._scan(upserts, schema), matching)
-        return _restrict(rows, matching).drop(_VERSION)
-
-    def replace(self, rows: DataFrame, batch_id: int | None = None) -> "StoredTable":
-        """Make ``rows`` the whole table."""
-        return self._write(rows, "replace", batch_id)
-
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> "StoredTable":
-        """Add ``rows`` to the table."""
-        if len(self._current()) > MAX_PENDING_APPENDS:
-            self.replace(self.read())
-        return self._write(rows, "append", batch_id)
-
-    def upsert(
-        self,
-        rows: DataFrame,
-        keys: Sequence[str],
-        cleared: DataFrame | None = None,
-        batch_id: int | None = None,
-    ) -> "StoredTable":
-        """Let ``rows`` take the place of all stored rows that have the same ``keys``.
-
-        Keys listed in ``cleared`` lose their stored rows even if ``rows`` has none for them. Only
-        the change is written. All upserts to a table must use the same keys.
-        """
-        versions = self._current()
-        if not versions:
-            return self.replace(rows, batch_id)
-        if len(versions) > MAX_PENDING_UPSERTS:
-            self.replace(self.read())
-        change = rows.withColumn(_REMOVED, F.lit(False))
-        if cleared is not None:
-            change = stack([change, cleared.select(*keys, F.lit(True).alias(_REMOVED))])
-        return self._write(change.withMetadata(_REMOVED, {"keys": list(keys)}), "upsert", batch_id)
-
-    def _write(self, rows: DataFrame, change: str, batch_id: int | None) -> "StoredTable":
-        batch = "job" if batch_id is None else f"batch{batch_id}"
-        if batch_id is None or all(version.batch != batch for version in self._finished()):
-            started = self._list("")
-            version = _Version(started[-1].number + 1 if started else 1, change, batch)
-            self._save(rows, self._folder(version))
-            self._schemas[version] = rows.schema
+        return self._scan()
+
+    def replace(self, rows: DataFrame) -> "StoredTable":
+        """Make ``rows`` the whole table. Anything at the path that no store wrote is refused."""
+        replacing = self.exists()
+        if not replacing and exists(self.spark, self.path):
+            raise FileExistsError(f"{self.path} is not a stored table; choose another folder")
+        run = f"{self._history}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        self._save(rows, f"{run}-new")
+        write_note(self.spark, f"{run}-new/{FINISHED_MARKER}", "")
+        if replacing:
+            move(self.spark, self.path, f"{run}-replaced")
+        move(self.spark, f"{run}-new", self.path)
         return self
 
     def _save(self, rows: DataFrame, folder: str) -> None:
-        rows.write.options(**_MARK_SUCCESS).parquet(folder)
-
-    def _scan(self, versions: list[_Version], schema: StructType) -> DataFrame:
-        reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, versions))
-
-    def _schema(self, version: _Version) -> StructType:
-        return self._schemas.get(version) or self.spark.read.parquet(self._folder(version)).schema
+        rows.write.parquet(folder)
+        self._schema = rows.schema
 
-    def _folder(self, version: _Version) -> str:
-        return f"{self.path}/{version.folder}"
-
-    def _current(self) -> list[_Version]:
-        """The last finished replacement and all finished writes after it."""
-        finished = self._finished()
-        starts = [place for place, version in enumerate(finished) if version.change == "replace"]
-        return finished[max(starts, default=0) :]
-
-    def _finished(self) -> list[_Version]:
-        return self._list("/_SUCCESS")
-
-    def _list(self, marker: str) -> list[_Version]:
-        paths = list_paths(self.spark, f"{self.path}/{_VERSION}=*{marker}")
-        names = (path.removesuffix(marker).rpartition("=")[2].split("-") for path in paths)
-        return sorted(_Version(int(number), change, batch) for number, change, batch in names)
-
-
-def _restrict(rows: DataFrame, matching: DataFrame | None) -> DataFrame:
-    return rows if matching is None else join_on(rows, matching, matching.columns, "left_semi")
-
-
-def _apply_upserts(rows: DataFrame, changes: DataFrame, matching: DataFrame | None) -> DataFrame:
-    """Keep, of each key's rows, those of the last write that touched the key."""
-    keys = changes.schema[_REMOVED].metadata["keys"]
-    newest = changes.groupBy(*keys).agg(F.expr(f"max({_NUMBER}) AS _newest"))
-    if matching is not None and set(matching.columns) == set(keys):
-        # The rows take one join, since a hot key cannot be split across two on the same keys.
-        dated = join_on(rows, join_on(matching, newest, keys, "left"), keys)
-    else:
-        dated = join_on(_restrict(rows, matching), newest, keys, "left")
-    current = f"{_NUMBER} >= coalesce(_newest, 0) AND {_REMOVED} IS NOT TRUE"
-    return dated.where(current).drop(_VERSION, _REMOVED, "_newest")
+    def _scan(self) -> DataFrame:
+        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
+        return reader.parquet(self.path)
 
 
 class CsvTable(StoredTable):
-    """A table that is handed over as comma CSV with a header, and is only ever replaced whole."""
+    """A table that is handed over as comma CSV with a header."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        super().__init__(spark, path)
-        self._declared = StructType.fromDDL(schema)
+    def __init__(self, spark: SparkSession, root: str, name: str, schema: str):
+        super().__init__(spark, root, name)
+        self._schema = StructType.fromDDL(schema)
 
     def _save(self, rows: DataFrame, folder: str) -> None:
-        write_csv(rows.select(*self._declared.names), folder, **_MARK_SUCCESS)
+        write_csv(rows.select(*self._schema.names), folder)
 
-    def _scan(self, versions: list[_Version], schema: StructType) -> DataFrame:
-        return read_typed_csv(self.spark, [self._folder(version) for version in versions], schema)
-
-    def _schema(self, version: _Version) -> StructType:
-        return self._declared
+    def _scan(self) -> DataFrame:
+        return read_typed_csv(self.spark, self.path, self._schema)
 
 
 class Store:
     """An output folder with one subfolder per table.
 
-    Without ``root``, a new folder below the cluster's shared folder is used.
+    Without ``root``, a new folder below the cluster's shared folder is used. ``buckets`` is the
+    number of partitions per year that new maintained tables get; by default it follows the
+    session's shuffle partitions.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None):
+    def __init__(self, spark: SparkSession, root: str | None = None, buckets: int | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/") if root else new_run_folder(spark)
+        self.buckets = buckets or max(int(spark.conf.get("spark.sql.shuffle.partitions")) // 32, 2)
         self._tables: dict[str, StoredTable] = {}
 
     def __getitem__(self, name: str) -> StoredTable:
-        return self._tables.setdefault(name, StoredTable(self.spark, f"{self.root}/{name}"))
+        return self._tables.setdefault(name, StoredTable(self.spark, self.root, name))
 
     def csv(self, name: str, schema: str) -> CsvTable:
         """The CSV table of that name, read with the declared ``schema``."""
-        return CsvTable(self.spark, f"{self.root}/{name}", schema)
+        return CsvTable(self.spark, self.root, name, schema)
+
+    def maintained(self, name: str, keys: Sequence[str] = ()) -> MaintainedTable:
+        """The table of that name that merges or streams change; a new one is split by ``keys``."""
+        return MaintainedTable(self.spark, f"{self.root}/maintained/{name}", keys, self.buckets)
 
     def replace_all(self, **tables: DataFrame) -> None:
         """Replace several independent tables side by side."""

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 from spendpanel.operators.ranking import keep_last
 from spendpanel.plans.deliveries.loads import check_election_files, election_rows
 from spendpanel.plans.elections.blocs import NATIONAL_BLOCS, Blocs, seats_by_bloc
+from spendpanel.runtime import materialize
 from spendpanel.sources.delivered import rejected
 from spendpanel.sources.store import Store
 from spendpanel.streaming.sink import start_merging
@@ -19,21 +20,22 @@ def maintain_majorities(
     A council whose latest file gives it no seats is stored too, so that an older file which
     arrives later cannot bring it back. Rejected lines go to ``election_quarantine``.
     """
-    table = store["election_seats"]
+    table = store.maintained("election_seats", ["kommunenavn"])
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         lines = check_election_files(batch)
-        store["election_quarantine"].append(rejected(lines), batch_id)
+        store.maintained("election_quarantine").append(rejected(lines), batch_id)
         named = election_rows(lines).where("kommunenavn IS NOT NULL")
-        seats = seats_by_bloc(named, ["kommunenavn", "file_id"], blocs)
+        seats = materialize(seats_by_bloc(named, ["kommunenavn", "file_id"], blocs))
+        councils = seats.select("kommunenavn").distinct()
         if table.exists():
-            seats = table.read(named.select("kommunenavn").distinct()).unionByName(seats)
-        latest = keep_last(seats, ["kommunenavn"], "file_id")
-        table.upsert(latest, ["kommunenavn"], batch_id=batch_id)
+            seats = table.read(councils).unionByName(seats)
+        table.upsert(keep_last(seats, ["kommunenavn"], "file_id"), councils, batch_id)
 
     return start_merging(files, store, "election_majority", merge, every)
 
 
 def current_majorities(store: Store) -> DataFrame:
     """The councils with seats, as ``maintain_majorities`` last left them."""
-    return store["election_seats"].read().where("left_seats + right_seats + other_seats > 0")
+    councils = store.maintained("election_seats").read()
+    return councils.where("left_seats + right_seats + other_seats > 0")

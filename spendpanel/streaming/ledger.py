@@ -24,27 +24,29 @@ from spendpanel.streaming.sink import start_merging
 # Stored sums keep one type, however often they are added to.
 _RUNNING_SUM = "decimal(38,2)"
 _DAY_KEY = ["received_day", "fiscal_year"]
+# Copies share their year, so a batch needs only the fingerprints of its own years.
+_CONTENT = ["fiscal_year", "fingerprint"]
 
 
 def maintain_market_shares(
     ledger: DataFrame, store: Store, every: str | None = None
 ) -> StreamingQuery:
-    """Add arriving lines to the stored shares, rewriting only the markets that they touch.
+    """Add arriving lines to the stored shares, reading only the partitions that they touch.
 
     A batch that is replayed after a stop is not added again. The source must deliver each
     ``line_no`` once; a re-sent line has a number of its own, and counts again.
     """
-    table = store["running_market_share"]
+    table = store.maintained("running_market_share", MARKET)
 
-    def summands(rows: DataFrame, amount: str) -> DataFrame:
-        return rows.select("supplier", *MARKET, F.col(amount).cast(_RUNNING_SUM).alias("amount"))
+    def summands(sales: DataFrame) -> DataFrame:
+        return sales.selectExpr("supplier", *MARKET, f"CAST(revenue AS {_RUNNING_SUM}) AS amount")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        amounts = summands(with_amount(batch), "amount")
+        amounts = materialize(summands(supplier_sales(with_amount(batch))))
+        markets = amounts.select(*MARKET).distinct()
         if table.exists():
-            touched = table.read(batch.select(*MARKET).distinct())
-            amounts = amounts.union(summands(touched, "revenue"))
-        table.upsert(with_market_share(supplier_sales(amounts)), MARKET, batch_id=batch_id)
+            amounts = amounts.union(summands(table.read(markets)))
+        table.upsert(with_market_share(supplier_sales(amounts)), markets, batch_id)
 
     lines = ledger.where(in_market()).select("supplier", *MARKET, "revenue")
     return start_merging(lines, store, "market_share", merge, every)
@@ -52,7 +54,7 @@ def maintain_market_shares(
 
 def current_market_shares(store: Store) -> DataFrame:
     """The market share table as ``maintain_market_shares`` last left it."""
-    return money_as_double(store["running_market_share"].read())
+    return money_as_double(store.maintained("running_market_share").read())
 
 
 def daily_arrivals(ledger: DataFrame) -> DataFrame:
@@ -73,12 +75,12 @@ def daily_arrivals(ledger: DataFrame) -> DataFrame:
 
 def maintain_arrivals(ledger: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep the table ``ledger_arrivals`` current. Its state is one small row per day and year."""
-    table = store["ledger_arrivals"]
+    table = store.maintained("ledger_arrivals", _DAY_KEY)
 
     def merge(changed_days: DataFrame, batch_id: int) -> None:
         # Totals replace totals, so a replayed batch does no harm. It must not be skipped, as Spark
         # saves the aggregation's state only when the batch is computed.
-        table.upsert(changed_days, _DAY_KEY)
+        table.upsert(changed_days)
 
     return start_merging(daily_arrivals(ledger), store, "arrivals", merge, every)
 
@@ -91,36 +93,39 @@ def maintain_resent_lines(
     Every line that was the earliest of its content on arrival is logged under its fingerprint.
     When one displaces another, the former original is flagged and its copies are pointed anew.
     """
-    originals, flagged = store["original_lines"], store["resent_lines"]
+    originals = store.maintained("original_lines", _CONTENT)
+    flagged = store.maintained("resent_lines", _CONTENT)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         arrived = materialize(batch)
         lines = arrived.withColumn("logged", F.lit(False))
         if originals.exists():
-            logged = originals.read(arrived.select("fingerprint").distinct())
+            logged = originals.read(arrived.select(*_CONTENT).distinct())
             lines = lines.union(logged.withColumn("logged", F.lit(True)))
         contents = materialize(
-            lines.groupBy("fingerprint").agg(
+            lines.groupBy(*_CONTENT).agg(
                 F.count("*").alias("n_lines"),
                 F.min("line").alias("original"),
                 F.expr("min(line) FILTER (WHERE logged) AS former"),
             )
         )
-        repeated = contents.where("n_lines > 1").select("fingerprint", "original")
+        repeated = contents.where("n_lines > 1").select(*_CONTENT, "original")
         displaced = contents.where("former != original")
         copies = [
-            join_on(arrived, repeated, ["fingerprint"]).where("line != original"),
+            join_on(arrived, repeated, _CONTENT).where("line != original"),
             displaced.withColumnRenamed("former", "line"),
         ]
         if flagged.exists():
-            copies.append(join_on(flagged.read().drop("original"), displaced, ["fingerprint"]))
-        flags = stack(rows.select("fingerprint", "line", "original") for rows in copies)
+            earlier = flagged.read(displaced.select(*_CONTENT)).drop("original")
+            copies.append(join_on(earlier, displaced, _CONTENT))
+        flags = materialize(stack(rows.select(*_CONTENT, "line", "original") for rows in copies))
         # The originals go last: until they are written, a replay computes the same flags.
-        flagged.upsert(flags, ["line"], batch_id=batch_id)
+        flagged.upsert(flags, flags.drop("original"), batch_id)
         first = contents.where("former IS DISTINCT FROM original")
-        originals.append(first.selectExpr("fingerprint", "original AS line"), batch_id)
+        originals.append(first.selectExpr(*_CONTENT, "original AS line"), batch_id)
 
     arrivals = ledger.select(
+        "fiscal_year",
         fingerprint(LEDGER_SOURCE_COLUMNS).alias("fingerprint"),
         F.struct("received_at", "line_no").alias("line"),
     )
@@ -129,7 +134,7 @@ def maintain_resent_lines(
 
 def current_resent_lines(store: Store) -> DataFrame:
     """The lines that ``maintain_resent_lines`` has flagged, each with its original."""
-    return store["resent_lines"].read().selectExpr(
+    return store.maintained("resent_lines").read().selectExpr(
         "line.line_no",
         "line.received_at",
         "original.line_no AS original_line_no",

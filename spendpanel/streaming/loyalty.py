@@ -19,35 +19,35 @@ from spendpanel.streaming.sink import start_merging
 def maintain_loyalty_panel(
     reported: DataFrame, population: DataFrame, store: Store, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the table ``loyalty_panel`` equal to the panel of all lines that have arrived.
+    """Keep the maintained table ``loyalty_panel`` equal to the panel of all lines so far.
 
     Each batch is added to a log of lines. A line changes its own year and the next panel year, so
-    each municipality is recomputed from the log for just the span of years that the batch reaches.
+    only those rows are recomputed, from the partitions of the log and of the panel that hold the
+    years around it. The population table is read once, to make the panel's rows.
     """
-    log, panel = store["share_lines"], store["loyalty_panel"]
-    spine = population_spine(population)
+    log = store.maintained("share_lines", PANEL_KEY)
+    panel = store.maintained("loyalty_panel", PANEL_KEY)
     lines = settle_shares(reported).select(*SHARE_KEY, "line_no", "share", "total_revenue")
     if not panel.exists():
-        panel.replace(build_panel(report_table(store.spark, [], lines.schema.toDDL()), spine))
+        no_lines = report_table(store.spark, [], lines.schema.toDDL())
+        panel.replace(build_panel(no_lines, population_spine(population)))
     # Neighbouring panel years are further apart than 1 only if the population table skips years.
     step = max((b - a for a, b in pairwise(year_columns(population.columns))), default=1)
-    year = F.col("fiscal_year").cast("bigint")
+
+    def years_around(keys: DataFrame, back: int) -> DataFrame:
+        shifted = keys.withColumn("shift", F.expr(f"explode(sequence({-back}, {step}))"))
+        near = shifted.selectExpr("municipality", "try_add(fiscal_year, shift) AS fiscal_year")
+        return near.distinct()
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        log.append(batch, batch_id)
-        spans = materialize(
-            batch.groupBy("municipality").agg(
-                F.min(year).alias("since"), (F.max(year) + step).alias("until")
-            )
+        arrived = materialize(batch)
+        log.append(arrived, batch_id)
+        keys = materialize(arrived.select(*PANEL_KEY).distinct())
+        needed, changed = years_around(keys, step), years_around(keys, 0)
+        rebuilt = build_panel(
+            keep_first(log.read(needed), SHARE_KEY, "line_no"),
+            panel.read(needed).select(*PANEL_KEY, "inhabitants"),
         )
-
-        def in_span(rows: DataFrame, lead_in: int) -> DataFrame:
-            inside = year.between(F.col("since") - lead_in, F.col("until"))
-            joined = join_on(rows, spans, ["municipality"])
-            return joined.where(inside).drop("since", "until")
-
-        resolved = keep_first(in_span(log.read(), step), SHARE_KEY, "line_no")
-        rebuilt = build_panel(resolved, in_span(spine, step))
-        panel.upsert(in_span(rebuilt, 0), PANEL_KEY, batch_id=batch_id)
+        panel.upsert(join_on(rebuilt, changed, PANEL_KEY, "left_semi"), changed, batch_id)
 
     return start_merging(lines.dropna(subset=PANEL_KEY), store, "loyalty_panel", merge, every)

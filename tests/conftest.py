@@ -8,6 +8,7 @@ import pytest
 from spendpanel.definitions import definition
 from spendpanel.runtime import report_table
 from spendpanel.session import build_session
+from spendpanel.sources.maintained import MaintainedTable
 from tests.helpers import connect_duckdb
 from tests.odd_rows import copy_with_odd_rows
 
@@ -60,6 +61,20 @@ def table(spark):
     return lambda schema, rows: report_table(spark, rows, schema)
 
 
+@pytest.fixture
+def scanned_partitions(monkeypatch):
+    """The partitions of maintained tables whose files Spark has been given to read."""
+    scan, seen = MaintainedTable._scan, set()
+
+    def recording(*arguments):
+        rows = scan(*arguments)
+        seen.update(Path(file).parent.name for file in rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(MaintainedTable, "_scan", recording)
+    return seen
+
+
 @pytest.fixture
 def settings(spark):
     """Change session settings for one test."""

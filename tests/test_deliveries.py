@@ -12,9 +12,10 @@ from spendpanel.definitions import definition
 from spendpanel.plans.covariates import costs
 from spendpanel.plans.deliveries import loads, merges
 from spendpanel.sources.store import Store
-from spendpanel.sources.tables import COST_FILES, LEDGER_FILES, LEDGER_SOURCE_COLUMNS
+from spendpanel.sources.tables import COST_FILES, LEDGER_FILES, LEDGER_SOURCE_COLUMNS, as_ddl
 from tests.delivered_files import election_rows, read_files
-from tests.helpers import assert_same_rows, connect_duckdb, records
+from tests.helpers import assert_same_rows, connect_duckdb, physical_plan, records
+from tests.odd_rows import ledger_line
 
 
 def whole(text, bits):
@@ -58,14 +59,14 @@ def test_ledger_load_quarantines_and_can_be_repeated(spark, data_dir, ledger_lin
     assert_same_rows(result, [row for row, _ in ledger_lines])
     store = Store(spark, tmp_path)
     accepted = [row[:2] + row[3:] for row, _ in ledger_lines if row[2]]
-    assert_same_rows(store["ledger_rows"].read(), accepted)
-    quarantine = store["ledger_quarantine"].read().select("file_id", "file_line", "raw_text")
+    assert_same_rows(store.maintained("ledger_rows").read(), accepted)
+    quarantine = store.maintained("ledger_quarantine").read()["file_id", "file_line", "raw_text"]
     assert_same_rows(quarantine, [(*row[:2], raw) for row, raw in ledger_lines if not row[2]])
 
 
 def test_cost_load_reads_each_files_own_header(spark, data_dir, cost_lines, tmp_path):
     assert_same_rows(loads.cost_file_load(spark, data_dir, str(tmp_path)), cost_lines)
-    quarantine = records(Store(spark, tmp_path)["cost_quarantine"].read())
+    quarantine = records(Store(spark, tmp_path).maintained("cost_quarantine").read())
     assert {(row["raw_text"], row["reason"]) for row in quarantine} >= {
         ("municipality,2019", "no Municipality column"),
         ("0001 Tie,1", "no Municipality column"),
@@ -138,6 +139,25 @@ def test_cost_revisions_refresh_later_years(spark, data_dir, revised_costs):
     assert_same_rows(merges.cost_revision_merge(spark, data_dir), revised_costs)
 
 
+def test_a_delivery_is_compared_only_with_the_winners_of_its_own_markets(
+    spark, data_dir, table, tmp_path
+):
+    merges.market_share_restatement(spark, data_dir, str(tmp_path))
+    # With the files of all other years made unreadable, touching any of them would fail.
+    for file in tmp_path.rglob("key_partition=*_*/*.parquet"):
+        if not file.parent.name.startswith("key_partition=20_"):
+            file.write_bytes(b"deliberately corrupted")
+    text = "header\n" + ledger_line(supplier="New")
+    files = table(as_ddl(LEDGER_FILES.columns), [(10**6, "late.csv", text)])
+    store = Store(spark, tmp_path)
+    merges.restate_market_shares(store, files)
+    market = table("fiscal_year int, municipality string", [(2020, "Tie")])
+    restated = store.maintained("ledger_market_share").read(market)
+    assert_same_rows(restated, [("New", 2020, "Tie", 5.0, 5.0, 1.0, True)])
+    plan = physical_plan(loads.rows_from(files, store.maintained("ledger_rows")))
+    assert "GreaterThanOrEqual(file_id,1000000)" in plan
+
+
 def test_cost_files_may_come_in_reverse_order(spark, data_dir, revised_costs):
     store, files = Store(spark), COST_FILES.read(spark, data_dir)
     merges.store_cost_tables(store, costs.cost_cells(spark, data_dir))

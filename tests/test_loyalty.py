@@ -69,7 +69,8 @@ def test_a_new_year_brings_in_earlier_rows_and_can_be_added_twice(spark, reporte
         assert_same_rows(
             sample.select("municipality", "fiscal_year", "loyalty_adj", "added"), expected
         )
-    assert_same_rows(store["loyalty_panel"].read(), panel_from_report(reported, population))
+    panel = store.maintained("loyalty_panel").read()
+    assert_same_rows(panel, panel_from_report(reported, population))
     with pytest.raises(ValueError, match="no column for 2022"):
         add_year(store, reported, population, 2022)
 

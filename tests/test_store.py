@@ -1,12 +1,11 @@
 """Stored tables change in all-or-nothing steps, and work goes to the shared folder."""
 
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 
 from spendpanel.runtime import materialize, shared_folder
-from spendpanel.sources import store as store_module
+from spendpanel.sources import maintained
 from spendpanel.sources.store import Store
 from tests.helpers import assert_same_rows
 from tests.odd_rows import AWKWARD_NAMES
@@ -14,43 +13,57 @@ from tests.odd_rows import AWKWARD_NAMES
 SCHEMA = "key string, n int"
 
 
+def failing_rows(spark):
+    n = "IF(id < 3, 9, int(raise_error('made-up failure'))) AS n"
+    return spark.range(0, 4, numPartitions=4).selectExpr("'a' AS key", n)
+
+
 def test_a_rerun_replaces_and_a_half_written_table_is_not_seen(spark, table, tmp_path):
     stored = Store(spark, tmp_path)["t"]
     assert not stored.exists()
     with pytest.raises(FileNotFoundError):
         stored.read()
-    for n in (1, 2, 3):
-        stored.replace(table(SCHEMA, [("a", n)]))
-    Path(stored.folders()[-1], "_SUCCESS").unlink()
+    stored.replace(table(SCHEMA, [("a", 1)]))
+    stored.replace(stored.read().selectExpr("key", "n + 1 AS n"))
+    with pytest.raises(Exception, match="made-up failure"):
+        stored.replace(failing_rows(spark))
     assert_same_rows(Store(spark, tmp_path)["t"].read(), [("a", 2)])
+    assert_same_rows(spark.read.parquet(str(tmp_path / "t")), [("a", 2)])
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/history/t/*-replaced"), [("a", 1)])
     emptied = stored.replace(table(SCHEMA, [])).read()
     assert (emptied.dtypes, emptied.count()) == ([("key", "string"), ("n", "int")], 0)
 
 
-@pytest.mark.parametrize(("most_pending", "n_folders"), [(16, 4), (2, 2)])
-def test_upserts_replace_whole_groups(spark, table, tmp_path, monkeypatch, most_pending, n_folders):
-    monkeypatch.setattr(store_module, "MAX_PENDING_UPSERTS", most_pending)
-    stored = Store(spark, tmp_path)["t"]
-    stored.upsert(
-        table(SCHEMA, [("a", 1), ("a", 2), (None, 3), ("b", 4), ("c", 5), ("e", 0)]), ["key"]
-    )
-    stored.upsert(
-        table(SCHEMA, [("a", 6), ("d", 7)]), ["key"], cleared=table("key string", zip("ab"))
-    )
-    stored.upsert(table(SCHEMA, [(None, 8)]), ["key"], cleared=table("key string", zip("c")))
-    stored.upsert(table(SCHEMA, [("b", 9)]), ["key"])
+def test_a_folder_that_no_store_wrote_is_left_alone(spark, table, tmp_path):
+    (tmp_path / "t").mkdir()
+    (tmp_path / "t" / "notes.txt").write_text("mine")
+    with pytest.raises(FileExistsError):
+        Store(spark, tmp_path)["t"].replace(table(SCHEMA, []))
+    assert (tmp_path / "t" / "notes.txt").read_text() == "mine"
+
+
+@pytest.mark.parametrize("buckets", [1, 64])
+def test_upserts_replace_whole_groups(spark, table, tmp_path, buckets):
+    stored = Store(spark, tmp_path, buckets).maintained("t", ["key"])
+    stored.upsert(table(SCHEMA, [("a", 1), ("a", 2), (None, 3), ("b", 4), ("c", 5), ("e", 0)]))
+    stored.upsert(table(SCHEMA, [("a", 6), ("d", 7)]), table("key string", zip("abd")))
+    stored.upsert(table(SCHEMA, [(None, 8)]), table("key string", [(None,), ("c",)]))
+    with pytest.raises(Exception, match="made-up failure"):
+        stored.upsert(failing_rows(spark), table("key string", zip("ae")))
+    reopened = Store(spark, tmp_path).maintained("t").upsert(table(SCHEMA, [("b", 9)]))
     expected = [("a", 6), (None, 8), ("b", 9), ("d", 7), ("e", 0)]
-    assert_same_rows(Store(spark, tmp_path)["t"].read(), expected)
+    assert_same_rows(reopened.read(), expected)
+    assert_same_rows(spark.read.parquet(*stored.folders()), expected)
     assert_same_rows(stored.read(table("key string", [(None,), ("c",)])), [(None, 8)])
-    assert len(stored.folders()) == n_folders
+    assert len(stored.folders()) <= buckets
 
 
 def test_a_batch_is_written_once_even_across_a_rewrite(spark, table, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_PENDING_APPENDS", 1)
-    stored = Store(spark)["t"]
-    for batch_id in (0, 0, 1, 1):
+    monkeypatch.setattr(maintained, "MAX_PENDING_APPENDS", 1)
+    stored = Store(spark).maintained("t")
+    for batch_id in (0, 0, 1, 1, 2, 2):
         stored.append(table(SCHEMA, [("a", batch_id)]), batch_id)
-    assert_same_rows(stored.read(), [("a", 0), ("a", 1)])
+    assert_same_rows(stored.read(), [("a", 0), ("a", 1), ("a", 2)])
     assert len(stored.folders()) == 1
 
 

@@ -4,13 +4,16 @@ from datetime import datetime
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from spendpanel.cli import STREAMS
 from spendpanel.plans.loyalty.panel import panel_from_report
 from spendpanel.sources import tables
-from spendpanel.sources.store import Store, StoredTable
+from spendpanel.sources.maintained import MaintainedTable
+from spendpanel.sources.store import Store
 from spendpanel.streaming import elections, ledger, loyalty
 from tests.helpers import assert_same_rows
 
@@ -25,7 +28,7 @@ def deliver(spark, tmp_path, monkeypatch):
     """Feed batches to a job, which dies once, just after its first write of the last batch."""
     inbox = tmp_path / "inbox"
     inbox.mkdir()
-    save = StoredTable._save
+    save = MaintainedTable._commit
 
     def save_and_fail(*arguments):
         save(*arguments)
@@ -41,7 +44,7 @@ def deliver(spark, tmp_path, monkeypatch):
                 work_off()
             pq.write_table(batch, inbox / f"{number}.parquet")
         with monkeypatch.context() as patch:
-            patch.setattr(StoredTable, "_save", save_and_fail)
+            patch.setattr(MaintainedTable, "_commit", save_and_fail)
             with pytest.raises(StreamingQueryException, match="made-up"):
                 work_off()
         work_off()
@@ -63,7 +66,7 @@ def test_market_shares_count_each_line_once(deliver, read_input, defined):
 def test_arrivals_count_each_line_once(deliver, read_input, defined):
     batches = interleaved_halves(read_input(tables.INVOICE_LEDGER))
     store = deliver(tables.INVOICE_LEDGER, ledger.maintain_arrivals, batches)
-    assert_same_rows(store["ledger_arrivals"].read(), defined("daily_arrivals"))
+    assert_same_rows(store.maintained("ledger_arrivals").read(), defined("daily_arrivals"))
 
 
 def test_late_share_lines_correct_the_panel(spark, data_dir, deliver, read_input, defined):
@@ -76,7 +79,7 @@ def test_late_share_lines_correct_the_panel(spark, data_dir, deliver, read_input
         lambda stream, store: loyalty.maintain_loyalty_panel(stream, population, store),
         [lines.filter(~is_late), lines.filter(is_late)],
     )
-    assert_same_rows(store["loyalty_panel"].read(), defined("loyalty_panel"))
+    assert_same_rows(store.maintained("loyalty_panel").read(), defined("loyalty_panel"))
 
 
 def test_a_late_line_reaches_across_a_year_that_the_panel_skips(
@@ -91,7 +94,29 @@ def test_a_late_line_reaches_across_a_year_that_the_panel_skips(
         [lines.filter(~is_late), lines.filter(is_late)],
     )
     expected = panel_from_report(tables.REPORTED_SHARES.read(spark, data_dir), population)
-    assert_same_rows(store["loyalty_panel"].read(), expected)
+    assert_same_rows(store.maintained("loyalty_panel").read(), expected)
+
+
+@pytest.mark.parametrize(
+    ("name", "most_partitions"), [("market_share", 1), ("resent_lines", 1), ("loyalty_panel", 3)]
+)
+def test_a_one_line_batch_touches_only_its_own_partitions(
+    spark, data_dir, read_input, scanned_partitions, tmp_path, name, most_partitions
+):
+    source, maintain = STREAMS[name]
+    fixed = [tables.POPULATION.read(spark, data_dir)] if name == "loyalty_panel" else []
+    lines = read_input(source)
+    late = lines.filter((pc.field("municipality") == "Tie") & (pc.field("fiscal_year") > 2017))
+    (tmp_path / "inbox").mkdir()
+    for number, batch in enumerate([lines, late[:1].set_column(0, "line_no", [[10**9]])]):
+        scanned_partitions.clear()
+        before = set(tmp_path.rglob("key_partition=*"))
+        pq.write_table(batch, tmp_path / "inbox" / f"{number}.parquet")
+        stream = source.stream(spark, str(tmp_path / "inbox"))
+        maintain(stream, *fixed, Store(spark, tmp_path / "out", buckets=3)).awaitTermination()
+    written = {folder.name for folder in set(tmp_path.rglob("key_partition=*")) - before}
+    assert len({folder.name for folder in before}) >= 24
+    assert written and 1 <= len(scanned_partitions | written) <= most_partitions
 
 
 def test_an_original_that_arrives_last_takes_over_its_copies(deliver, read_input):
@@ -141,4 +166,4 @@ def test_the_latest_election_file_counts_whenever_it_arrives(deliver, read_input
     ]
     assert_same_rows(elections.current_majorities(store), expected)
     quarantined = [(4, "f", 3, "wrong number of fields", "too;short")]
-    assert_same_rows(store["election_quarantine"].read(), quarantined)
+    assert_same_rows(store.maintained("election_quarantine").read(), quarantined)
