@@ -67,7 +67,9 @@ def _study(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _import(spark: SparkSession, options: argparse.Namespace) -> None:
-    import_csv(spark, options.table, options.csv_path, options.data_dir, options.multi_line)
+    import_csv(
+        spark, options.table, options.csv_path, options.data_dir, options.multi_line, options.append
+    )
 
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -77,7 +79,8 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
         if not options.data_dir:
             raise SystemExit("the loyalty panel needs --data-dir for the population table")
         inputs.append(tables.POPULATION.read(spark, options.data_dir))
-    maintain(*inputs, Store(spark, options.out_dir), options.every).awaitTermination()
+    store = Store(spark, options.out_dir, options.buckets)
+    maintain(*inputs, store, options.every).awaitTermination()
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -100,9 +103,10 @@ def _parser() -> argparse.ArgumentParser:
 
     load = commands.add_parser("import", help="store a CSV export as an input table")
     load.add_argument("table", choices=EXPORTS)
-    load.add_argument("csv_path", help="a CSV file, or a folder of files with the same header")
+    load.add_argument("csv_path", help="a CSV file, or a folder of them")
     load.add_argument("data_dir", help="folder of input tables")
     load.add_argument("--multi-line", action="store_true", help="allow line breaks inside quotes")
+    load.add_argument("--append", action="store_true", help="add to the ledger or share table")
     load.set_defaults(action=_import)
 
     stream = commands.add_parser("stream", help="keep a table current as files arrive")
@@ -112,5 +116,6 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--data-dir", help="folder of the population table")
     stream.add_argument("--every", help='keep running at this interval, such as "5 minutes"')
     stream.add_argument("--files-per-batch", type=int)
+    stream.add_argument("--buckets", type=int, help="partitions per year for new tables")
     stream.set_defaults(action=_stream)
     return parser

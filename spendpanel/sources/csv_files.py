@@ -1,8 +1,15 @@
 """CSV files on storage: the sources' two dialects, and a lossless hand-over format."""
 
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+ORIGIN = "_origin"
 
+_MALFORMED = "_malformed"
 _HAND_OVER = {
     "header": True,
     "escape": '"',
@@ -15,9 +22,9 @@ _HAND_OVER = {
 _UNUSED_NULL_MARKER = "\ufdd0\ufdd1"
 
 
-def write_csv(rows: DataFrame, path: str, **options: str) -> None:
+def write_csv(rows: DataFrame, path: str) -> None:
     """Write comma CSV with a header to a new folder, keeping padding, empty text and nulls."""
-    rows.write.options(**_HAND_OVER, **options).csv(path)
+    rows.write.options(**_HAND_OVER).csv(path)
 
 
 def read_typed_csv(
@@ -30,28 +37,64 @@ def read_typed_csv(
     )
 
 
+def files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    """The non-empty files at ``path``, in groups that have the same first line."""
+    lines = spark.read.text(path)
+    if len(lines.inputFiles()) < 2:
+        return [[path]]
+    opening = lines.where("_metadata.file_block_start = 0 AND trim(value) != ''").select(
+        F.col("_metadata.file_path").alias("file"), "value", F.monotonically_increasing_id()
+    )
+    headers = opening.toDF("file", "line", "place").groupBy("file").agg(F.min_by("line", "place"))
+    groups: dict[str, list[str]] = {}
+    for file, header in sorted(headers.collect()):
+        # Spark reports a file as an encoded address, but opens it by a glob pattern.
+        groups.setdefault(header, []).append(re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(file)))
+    return list(groups.values()) if len(groups) > 1 else [[path]]
+
+
 def read_text_csv(
     spark: SparkSession,
-    path: str,
+    files: list[str],
     separator: str = ",",
     multi_line: bool = False,
-    strict: bool = True,
+    has_footnotes: bool = False,
 ) -> DataFrame:
-    """Read CSV with a header as text columns, in which ``NA`` and empty fields are null.
+    """Read one of ``files_by_header`` as text columns, in which ``NA`` and empty fields are null.
 
     Types are never guessed, as that would turn ``12.500`` into 12.5 and ``0301`` into 301. Fields
     of semicolon files are trimmed. ``multi_line`` allows line breaks inside quotes, at the price
-    of one task per file. If ``strict``, a line with the wrong number of fields is an error.
+    of one task per file. A last column, ``ORIGIN``, says where each line stood.
+
+    A line with the wrong number of fields is an error, whichever columns a query goes on to use.
+    With ``has_footnotes``, such a line is left out instead if none of its fields is a figure.
     """
-    return spark.read.csv(
-        path,
-        sep=separator,
-        header=True,
-        escape='"',
-        nullValue="NA",
-        emptyValue="NA",
-        ignoreLeadingWhiteSpace=separator == ";",
-        ignoreTrailingWhiteSpace=separator == ";",
-        multiLine=multi_line,
-        mode="FAILFAST" if strict else "PERMISSIVE",
+    options = {
+        "sep": separator,
+        "header": True,
+        "escape": '"',
+        "nullValue": "NA",
+        "emptyValue": "NA",
+        "ignoreLeadingWhiteSpace": separator == ";",
+        "ignoreTrailingWhiteSpace": separator == ";",
+        "multiLine": multi_line,
+        # A parser that skips unused fields cannot count them.
+        "columnPruning": False,
+    }
+    origin = F.expr(
+        "struct(_metadata.file_path, _metadata.file_block_start,"
+        " _metadata.file_modification_time AS modified)"
     )
+    # A filter that is pushed into the parser would drop a shifted line before it is refused. Spark
+    # moves no filter past this one, as it is not deterministic.
+    unfiltered = F.spark_partition_id() >= 0
+    lines = spark.read.options(**options).csv(files, mode="FAILFAST")
+    if not has_footnotes:
+        return lines.withColumn(ORIGIN, origin).where(unfiltered)
+    schema = StructType([*lines.schema, StructField(_MALFORMED, StringType())])
+    lines = spark.read.options(**options).csv(files, schema, columnNameOfCorruptRecord=_MALFORMED)
+    malformed = F.col(_MALFORMED)
+    has_figure = malformed.rlike(rf"{separator}[^\p{{L}}\d{separator}]*+\d\P{{L}}*?({separator}|$)")
+    refusal = F.raise_error(F.concat(F.lit("MALFORMED: wrong number of fields in "), malformed))
+    is_sound = F.when(has_figure, refusal).otherwise(malformed.isNull())
+    return lines.withColumn(ORIGIN, origin).where(is_sound & unfiltered).drop(_MALFORMED)

@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendpanel.functions.numbers import decimal_comma_number, decimal_point_number, whole_number
+from spendpanel.operators.joins import stack
 from spendpanel.operators.ranking import with_rank
 from spendpanel.operators.reshape import year_columns
 from spendpanel.sources import tables
-from spendpanel.sources.csv_files import read_text_csv
+from spendpanel.sources.csv_files import ORIGIN, files_by_header, read_text_csv
+from spendpanel.sources.folders import exists
 
 SHARE_HEADERS = ("Municipality", "Name", "Year", "Revenue", "TotalRevenue", "MarketShare")
 ELECTION_HEADERS = ("Kommunenavn", "Partikode", "Antall mandater")
@@ -19,22 +21,17 @@ ELECTION_HEADERS = ("Kommunenavn", "Partikode", "Antall mandater")
 def _ledger(export: DataFrame) -> DataFrame:
     """Name the 23 columns by position, and take the file's time for the time of arrival."""
     types = tables.LEDGER_SOURCE_COLUMNS
-    if len(export.columns) != len(types):
+    if len(export.drop(ORIGIN).columns) != len(types):
         raise tables.MissingColumnsError(f"a ledger export must have {len(types)} columns")
-    received_at = F.col("_metadata.file_modification_time").cast("timestamp_ntz")
-    lines = export.select(F.monotonically_increasing_id(), "*", received_at)
-    return lines.toDF(*tables.INVOICE_LEDGER.columns).withColumns(
-        {name: whole_number(name, kind) for name, kind in types.items() if kind != "string"}
-    )
+    numbers = {name: whole_number(name, kind) for name, kind in types.items() if kind != "string"}
+    received_at = F.col(ORIGIN)["modified"].cast("timestamp_ntz")
+    return export.toDF(*types, ORIGIN).withColumns(numbers | {"received_at": received_at})
 
 
 def _shares(export: DataFrame) -> DataFrame:
-    """Type a share report, and number its lines in the order of file names and within files."""
-    split = ("_metadata.file_path", "_metadata.file_block_start")
-    placed = export.withColumn("place", F.struct(*split, F.monotonically_increasing_id()))
-    lines = with_rank(_with_headers(placed, SHARE_HEADERS), [F.asc("place")], "line_no")
+    lines = _with_headers(export, SHARE_HEADERS)
     typed = lines.select(
-        "line_no",
+        ORIGIN,
         "Municipality",
         "Name",
         decimal_point_number("Year").try_cast("int"),
@@ -43,7 +40,7 @@ def _shares(export: DataFrame) -> DataFrame:
         "MarketShare",
         "SharePct" if "SharePct" in lines.columns else F.lit(None).cast("string"),
     )
-    return typed.toDF(*tables.REPORTED_SHARES.columns)
+    return typed.toDF(ORIGIN, *list(tables.REPORTED_SHARES.columns)[1:])
 
 
 def _statistics(export: DataFrame) -> DataFrame:
@@ -68,7 +65,7 @@ def _election(export: DataFrame) -> DataFrame:
 
 
 def _watchlist(export: DataFrame) -> DataFrame:
-    return _with_headers(export, ["Name"]).selectExpr("Name AS supplier").dropna().distinct()
+    return _with_headers(export, ["Name"]).selectExpr("Name AS supplier").dropna()
 
 
 def _with_headers(export: DataFrame, needed: Iterable[str]) -> DataFrame:
@@ -89,6 +86,7 @@ EXPORTS = {
     tables.INVOICE_LEDGER.name: _Export(_ledger),
     tables.REPORTED_SHARES.name: _Export(_shares),
     tables.POPULATION.name: _Export(_population),
+    tables.FORMER_POPULATION.name: _Export(_population),
     tables.HEALTH_COSTS.name: _Export(_statistics, has_footnotes=True),
     tables.OPERATING_RESULTS.name: _Export(_statistics, has_footnotes=True),
     tables.ELECTION_2015.name: _Export(_election, ";"),
@@ -97,14 +95,58 @@ EXPORTS = {
 }
 
 
-def read_export(spark: SparkSession, name: str, path: str, multi_line: bool = False) -> DataFrame:
-    """Read a CSV file, or a folder of files with the same header, as the input table ``name``."""
+def read_export(
+    spark: SparkSession,
+    name: str,
+    path: str,
+    multi_line: bool = False,
+    after_line: int | None = None,
+) -> DataFrame:
+    """Read a CSV file, or a folder of them, as the input table ``name``.
+
+    Every file is read by its own header, and a line with the wrong number of fields is an error.
+    Line numbers start above ``after_line``. Share lines are numbered in the order of file names
+    and within files. Ledger lines only need numbers of their own: without ``after_line`` they start
+    at a 62-bit hash of the files' names, sizes and times, which keeps separate imports apart.
+    """
     convert, separator, has_footnotes = EXPORTS[name]
-    return convert(read_text_csv(spark, path, separator, multi_line, strict=not has_footnotes))
+    rows = stack(
+        convert(read_text_csv(spark, files, separator, multi_line, has_footnotes))
+        for files in files_by_header(spark, path)
+    )
+    if name == tables.INVOICE_LEDGER.name:
+        start = _delivery_number(spark, path) if after_line is None else after_line + 1
+        numbered = rows.withColumn("line_no", F.monotonically_increasing_id() + start)
+        return numbered.select(*tables.INVOICE_LEDGER.columns)
+    if name == tables.REPORTED_SHARES.name:
+        placed = rows.withColumn("place", F.monotonically_increasing_id())
+        ranked = with_rank(placed, [F.asc(ORIGIN), F.asc("place")], "rank")
+        numbered = ranked.withColumn("line_no", F.col("rank") + (after_line or 0))
+        return numbered.select(*tables.REPORTED_SHARES.columns)
+    return rows.distinct() if name == tables.SUPPLIER_WATCHLIST.name else rows
 
 
 def import_csv(
-    spark: SparkSession, name: str, path: str, data_dir: str, multi_line: bool = False
+    spark: SparkSession,
+    name: str,
+    path: str,
+    data_dir: str,
+    multi_line: bool = False,
+    append: bool = False,
 ) -> None:
-    """Store an export in ``data_dir`` as the input table ``name``, which must not exist yet."""
-    read_export(spark, name, path, multi_line).write.parquet(tables.table_path(data_dir, name))
+    """Store an export in ``data_dir`` as the input table ``name``, which must not exist yet.
+
+    With ``append``, ledger or share lines are added to the table and numbered after its last.
+    """
+    target, after_line = tables.table_path(data_dir, name), None
+    if append and name not in (tables.INVOICE_LEDGER.name, tables.REPORTED_SHARES.name):
+        raise ValueError(f"{name} has no numbered lines to append to")
+    if append and exists(spark, target):
+        [after_line] = spark.read.parquet(target).agg(F.max("line_no")).first()
+    rows = read_export(spark, name, path, multi_line, after_line)
+    rows.write.parquet(target, mode="append" if append else "error")
+
+
+def _delivery_number(spark: SparkSession, path: str) -> int:
+    files = spark.read.format("binaryFile").load(path)
+    return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0] % 2**62

@@ -119,6 +119,7 @@ REPORTED_SHARES = InputTable(
     },
 )
 POPULATION = InputTable("population_wide", {"municipality": "string"}, year_type="int")
+FORMER_POPULATION = InputTable("former_population_wide", {"municipality": "string"}, "int")
 HEALTH_COSTS = InputTable("health_costs_wide", {"municipality": "string"}, year_type="string")
 OPERATING_RESULTS = InputTable(
     "operating_results_wide", {"municipality": "string"}, year_type="string"

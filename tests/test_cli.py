@@ -4,10 +4,13 @@ import pyarrow.parquet as pq
 import pytest
 
 from spendpanel import cli
+from spendpanel.plans.market.ledger import market_lines, supplier_sales
 from spendpanel.sources import ingest, tables
 from tests.helpers import assert_same_rows
 from tests.odd_rows import ledger_line
 
+LEDGER_HEADER = ",".join(map(str, range(23)))
+
 
 @pytest.fixture
 def imported(spark, tmp_path):
@@ -75,6 +78,58 @@ def test_a_line_break_in_a_field_is_read_or_refused_but_never_lost(spark, tmp_pa
     assert_same_rows(ledger.select("supplier", "revenue"), [("two\nlines", "5")])
 
 
+@pytest.fixture
+def folder_of(spark, tmp_path):
+    """Read made-up CSV texts as one folder of files."""
+
+    def read(name, *texts):
+        for number, text in enumerate(texts):
+            (tmp_path / f"part [{number}] å%.csv").write_bytes(text.encode())
+        return ingest.read_export(spark, name, str(tmp_path))
+
+    return read
+
+
+def test_each_comma_file_is_read_by_its_own_header(folder_of):
+    costs = folder_of(
+        "health_costs_wide",
+        "Municipality,X2017,X2018\n0001 Aby,1,2\n2017 is final, checked, signed, sealed",
+        "X2020,Municipality,X2018\n3,0002 Bby,4\nA footnote\n",
+        "",
+    )
+    expected = [("0001 Aby", "1", "2", None), ("0002 Bby", None, "4", "3")]
+    assert_same_rows(costs.select("municipality", "x2017", "x2018", "x2020"), expected)
+
+
+def test_each_semicolon_file_is_read_by_its_own_header(folder_of):
+    usual = "Kommunenavn;Partikode;Antall mandater\nAby;A;1"
+    found = folder_of("election_2015", usual, "Antall mandater;Partikode;;Kommunenavn\n2;H;x;Bby")
+    assert_same_rows(found, [("Aby", "A", 1), ("Bby", "H", 2)])
+    with pytest.raises(tables.MissingColumnsError, match="Partikode"):
+        folder_of("election_2015", usual, "Kommunenavn;Parti;Antall mandater\nCby;A;1")
+
+
+def test_a_line_with_a_field_too_many_is_refused_whatever_is_read(folder_of):
+    ledger = folder_of("invoice_ledger", f"{LEDGER_HEADER}\n{ledger_line(revenue='1,50')}")
+    with pytest.raises(Exception, match="MALFORMED"):
+        supplier_sales(market_lines(ledger)).collect()
+    costs = folder_of("health_costs_wide", "Municipality,2017,2018\n0001 Aby,1,5,2")
+    with pytest.raises(Exception, match="MALFORMED"):
+        costs.select("municipality").collect()
+
+
+def test_ledger_lines_have_numbers_of_their_own_across_imports(spark, tmp_path):
+    for name in ("first", "second"):
+        path = tmp_path / f"{name}.csv"
+        path.write_text("\n".join([LEDGER_HEADER, *[ledger_line(supplier=name)] * 3]))
+        cli.main(["import", "invoice_ledger", str(path), str(tmp_path / "apart" / name)])
+        cli.main(["import", "invoice_ledger", str(path), str(tmp_path / "joint"), "--append"])
+    for pattern in ("apart/*", "joint"):
+        lines = tables.INVOICE_LEDGER.read(spark, f"{tmp_path}/{pattern}")
+        assert lines.select("line_no").distinct().count() == 6
+    assert [row.supplier for row in lines.orderBy("line_no").take(4)] == ["first"] * 3 + ["second"]
+
+
 @pytest.mark.parametrize("name", ingest.EXPORTS)
 def test_files_with_other_columns_are_refused(spark, tmp_path, name):
     (tmp_path / "other.csv").write_text("a,b\n1,2\n")
