@@ -133,8 +133,7 @@ def goodness_of_fit(rows: DataFrame, fits: Mapping[str, WithinFit]) -> DataFrame
         "try_divide((tss - rss) / n_terms, rss / df_residual) AS f_statistic",
     ).withColumn("f_p_value", f_upper_tail(*map(F.col, ("f_statistic", "n_terms", "df_residual"))))
     columns = (fit.residual().alias(name) for name, fit in fits.items())
-    # Computed again after a lost executor, a residual's last bits, and so its place, could differ.
-    scored = materialize(_demean_for(rows, fits).select(_entity(fits), *columns))
+    scored = _demean_for(rows, fits).select(_entity(fits), *columns)
     residuals = scored.unpivot(_entity(fits), list(fits), "model", "residual")
     quartiles = exact_quantiles(residuals, ["model"], "residual", RESIDUAL_QUANTILES)
     return tests.drop("n_terms").join(quartiles, "model")
@@ -193,6 +192,9 @@ def _entity(fits: Mapping[str, WithinFit]) -> str:
 
 
 def _demean_for(rows: DataFrame, fits: Mapping[str, WithinFit]) -> DataFrame:
-    """Demean, in one window, all variables that any of the fits uses."""
+    """Demean all variables that any of the fits uses, unless the caller has stored them so."""
     variables = dict.fromkeys(name for fit in fits.values() for name in fit.model.variables)
-    return demean(rows, [_entity(fits)], list(variables))
+    if set(deviation_names(variables)) <= set(rows.columns):
+        return rows
+    # Computed again after a lost executor, a residual's last bits, and so its rank, could differ.
+    return materialize(demean(rows, [_entity(fits)], list(variables)))

@@ -159,15 +159,21 @@ class PanelMoments:
 
 
 def panel_moments(rows: DataFrame, model: PanelModel, between: Sequence[str] = ()) -> PanelMoments:
-    """Reduce a panel to its moments. Name in ``between`` the variables of random or pooled fits.
+    """Reduce a panel to its moments. Name in ``between`` the variables of random or pooled fits."""
+    return demeaned_moments(demean(rows, [model.entity], model.variables), model, between)
 
-    Those fits weight an entity only by its number of periods. Grouping by that number, which
-    gives at most one row per period, lets them all be solved without another pass.
+
+def demeaned_moments(
+    demeaned: DataFrame, model: PanelModel, between: Sequence[str] = ()
+) -> PanelMoments:
+    """``panel_moments`` of rows that ``demean`` has already been applied to.
+
+    Random and pooled fits weight an entity only by its number of periods. Grouping by that number,
+    which gives at most one row per period, lets them all be solved without another pass.
     """
     means = [f"`mean_{name}`" for name in between]
     found = (
-        demean(rows, [model.entity], model.variables)
-        .groupBy("n_periods")
+        demeaned.groupBy("n_periods")
         .agg(
             F.count("*").alias("n_rows"),
             *cross_products(deviation_names(model.variables)),

@@ -98,19 +98,39 @@ def random_coefficient_table(spark: SparkSession, fit: RandomFit | None) -> Data
     return report_table(spark, rows, "term string, estimate double, std_error double")
 
 
+def hausman_statistic(fit: RandomFit) -> tuple[float, int, bool] | None:
+    """Chi-squared, its degrees of freedom, and whether the covariance difference is definite.
+
+    There is none without slopes, or if that difference is singular.
+    """
+    if not fit.within.terms:
+        return None
+    scale = fit.within.std_errors
+    gap = (fit.within.estimates - fit.slopes) / scale
+    variance = (fit.within.covariance - fit.covariance) / np.outer(scale, scale)
+    eigenvalues = np.linalg.eigvalsh(variance)
+    if np.abs(eigenvalues).min() <= TOLERANCE:
+        return None
+    return abs(gap @ np.linalg.solve(variance, gap)), len(gap), bool(eigenvalues.min() > 0)
+
+
+def obstacles(moments: PanelMoments, within: WithinFit, fit: RandomFit | None) -> dict[str, str]:
+    """Why the ``random`` model or the ``hausman`` test has no result, for those that have none."""
+    if fit is None:
+        determined = _entity_variance(moments, within) is not None
+        reason = "regressors collinear" if determined else "variance components not determined"
+        return {"random": reason, "hausman": "no random-effects fit"}
+    if hausman_statistic(fit) is None:
+        return {"hausman": "covariance difference singular" if within.terms else "no slopes"}
+    return {}
+
+
 def hausman_table(spark: SparkSession, fit: RandomFit | None) -> DataFrame:
     """Hausman's (1978) test of the gap between the fixed- and random-effects slopes."""
-    rows = []
-    if fit and fit.within.terms:
-        scale = fit.within.std_errors
-        gap = (fit.within.estimates - fit.slopes) / scale
-        variance = (fit.within.covariance - fit.covariance) / np.outer(scale, scale)
-        eigenvalues = np.linalg.eigvalsh(variance)
-        if np.abs(eigenvalues).min() > TOLERANCE:
-            statistic = abs(gap @ np.linalg.solve(variance, gap))
-            rows.append((statistic, len(gap), bool(eigenvalues.min() > 0)))
-        else:
-            log.warning("cannot run the Hausman test: the covariance difference is singular")
+    found = fit and hausman_statistic(fit)
+    if fit and not found:
+        log.warning("cannot run the Hausman test: the covariance difference is singular")
+    rows = [found] if found else []
     test = report_table(spark, rows, "chi_squared double, df int, positive_definite boolean")
     p_value = chi_squared_upper_tail(F.col("chi_squared"), F.col("df"))
     return test.select("chi_squared", "df", p_value.alias("p_value"), "positive_definite")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendpanel.models.diagnostics import residual_tests
 from spendpanel.models.fixed_effects import (
     WithinFit,
     clustered_errors,
@@ -12,11 +13,12 @@ from spendpanel.models.fixed_effects import (
     goodness_of_fit,
     score,
 )
-from spendpanel.models.panel import panel_moments, with_period_effects
+from spendpanel.models.panel import demean, demeaned_moments, panel_moments, with_period_effects
 from spendpanel.models.random_effects import (
     RandomFit,
     fit_random,
     hausman_table,
+    obstacles,
     random_coefficient_table,
     variance_table,
 )
@@ -44,8 +46,9 @@ class StudyFits:
         ``with_between`` also gathers the moments that pooled and random-effects fits need.
         """
         between = LOYALTY_MODEL.variables if with_between else ()
-        self.rows, model = with_period_effects(rows, LOYALTY_MODEL)
-        self.moments = panel_moments(self.rows, model, between)
+        dated, model = with_period_effects(rows, LOYALTY_MODEL)
+        self.rows = materialize(demean(dated, [model.entity], model.variables))
+        self.moments = demeaned_moments(self.rows, model, between)
         self.within = fit_within(self.moments, LOYALTY_MODEL.regressors)
         self.within_year = fit_within(self.moments)
 
@@ -90,7 +93,8 @@ def run_models(store: Store) -> DataFrame:
 
 
 def _notes(spark: SparkSession, fits: StudyFits, random: RandomFit | None) -> DataFrame:
-    notes = [] if random else [("random", "all", "variance components not determined")]
+    missing = obstacles(fits.moments, fits.within, random)
+    notes = [(name, "all", reason) for name, reason in missing.items()]
     for name, fit in fits.by_name.items():
         if fit.df_residual < 1:
             notes.append((name, "all", "too few rows"))
@@ -191,6 +195,17 @@ def fitted_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumnRenamed("effect", "municipality_effect")
 
 
+def residual_diagnostics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the classical standard errors can be trusted, by three tests of the residuals.
+
+    A small p-value points to unequal variance, to correlation over the years or to shocks shared
+    between municipalities. ``clustered_standard_errors`` allows for the first two, and year effects
+    absorb much of the third.
+    """
+    rows = materialize(read_estimation_rows(spark, data_dir))
+    return residual_tests(rows, fit_within(panel_moments(rows, LOYALTY_MODEL)))
+
+
 def clustered_standard_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Standard errors that hold even if a municipality's years are not independent.
 

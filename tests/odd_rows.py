@@ -86,6 +86,7 @@ ODD_ROWS = {
         _share("Tie", 2022, "C", ".5", math.nan),
         {},
     ],
+    "former_population_wide": [_wide("TIE ", 0, None, 4), _wide("tie", None, None, 2)],
     "population_wide": [
         _wide("Tie", 10, 0, None, -3),
         _wide(" tie", None, 7),

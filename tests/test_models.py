@@ -4,7 +4,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from spendpanel.models import fixed_effects, kmeans, random_effects, refits, two_way
+from spendpanel.models import diagnostics, fixed_effects, kmeans, random_effects, refits, two_way
 from spendpanel.models.descriptives import describe
 from spendpanel.models.logistic import fit_logistic
 from spendpanel.models.panel import (
@@ -104,6 +104,7 @@ def test_panels_that_determine_no_slope_give_empty_reports(spark, table, rows):
         fixed_effects.score(panel, within),
         fixed_effects.goodness_of_fit(panel, {"within": within}),
         fixed_effects.clustered_errors(panel, {"within": within}),
+        diagnostics.residual_tests(panel, within),
         random_effects.hausman_table(spark, random),
         refits.leave_each_out(panel, within.model),
         refits.bootstrap(panel, within.model),

@@ -9,9 +9,9 @@ from spendpanel.plans.covariates import costs, results
 from spendpanel.plans.elections import blocs
 from spendpanel.plans.loyalty import audit as share_audit
 from spendpanel.plans.loyalty import flows, panel, reported, variants
-from spendpanel.plans.market import audit, ledger, shares, structure, suppliers
+from spendpanel.plans.market import audit, ledger, shares, structure, suppliers, vintages
 from spendpanel.plans.names import lineage, matching
-from spendpanel.plans.study import frame
+from spendpanel.plans.study import area_statistics, frame
 from tests.helpers import assert_same_rows, connect_duckdb, physical_plan
 
 JOBS = [
@@ -54,6 +54,8 @@ JOBS = [
     matching.name_coverage,
     lineage.municipality_lineage,
     lineage.supplier_identity,
+    vintages.ledger_vintages,
+    area_statistics.merged_area_statistics,
     frame.model_frame,
     frame.panel_key_violations,
     frame.panel_dimensions,
@@ -81,5 +83,5 @@ def test_ledger_panel_is_the_panel_of_the_ledgers_own_shares(spark, data_dir, tm
         """)
         result = panel.ledger_loyalty_panel(spark, data_dir, str(tmp_path))
         assert_same_rows(result, duck.sql(definition("loyalty_panel")))
-    handed_over = next((tmp_path / "market_share_csv").glob("*/*.csv")).read_text(encoding="utf-8")
+    handed_over = next((tmp_path / "market_share_csv").glob("*.csv")).read_text(encoding="utf-8")
     assert handed_over.startswith("supplier,fiscal_year,municipality,revenue,total_revenue,")
