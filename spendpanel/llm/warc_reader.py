@@ -12,6 +12,7 @@ Tasks read byte ranges through ``pyarrow.fs``, so archives must be on a file sys
 import re
 from collections.abc import Iterator
 from typing import NamedTuple
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -93,7 +94,8 @@ def _reachable(starts: DataFrame, pointers: DataFrame, max_hops: int) -> DataFra
 
 
 def _open(file: str) -> pa.NativeFile:
-    system, path = pyarrow.fs.FileSystem.from_uri(re.sub("^s3[an]:", "s3:", file))
+    address = quote(re.sub("^s3[an]:", "s3:", file), safe="%/:@")
+    system, path = pyarrow.fs.FileSystem.from_uri(address)
     return system.open_input_file(path)
 
 

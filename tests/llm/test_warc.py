@@ -53,7 +53,7 @@ FORGED = [
 @pytest.mark.parametrize("range_bytes", [97, 1 << 20])
 def test_only_records_on_the_chain_are_read(spark, tmp_path, range_bytes):
     blocks = [*FORGED, b"", bytes(range(256)), *(b"x" * n for n in range(20))]
-    files = {"a b%.warc": b"".join(map(record, blocks)), "c.warc": record(b"c"), "d.warc": b""}
+    files = {"å b%.warc": b"".join(map(record, blocks)), "c.warc": record(b"c"), "d.warc": b""}
     for name, data in files.items():
         (tmp_path / name).write_bytes(data)
     found = read_warc(spark, str(tmp_path), range_bytes).select("offset", "payload")
