@@ -3,7 +3,7 @@
 All patterns of up to three lengths that fill a sequence exactly are listed, and their repeat counts
 are fitted to the histogram by non-negative least squares (Krell et al., "Efficient Sequence Packing
 without Cross-contamination", 2021). The counts are rounded, and what they leave is packed by best
-fit. The work depends on the sequence length and not on the number of pieces.
+fit. The work grows with the square of the sequence length, and not with the number of pieces.
 """
 
 from bisect import bisect_left, insort
@@ -11,7 +11,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-_PRICING_ROUNDS, _GRADIENT_STEPS = 30, 100
+_ACTIVE_SETS, _GRADIENT_STEPS = 30, 100
 _TOLERANCE = 1e-3
 
 
@@ -59,7 +59,7 @@ def fit_repeats(patterns: np.ndarray, histogram: np.ndarray) -> np.ndarray:
         return repeats
     _, firsts, family = np.unique(patterns[0], return_index=True, return_inverse=True)
     active = np.empty(0, np.intp)
-    for _ in range(_PRICING_ROUNDS):
+    for _ in range(_ACTIVE_SETS):
         missing = weights * (histogram - _pieces(patterns[:, active], repeats[active], histogram))
         descent = missing[patterns].sum(axis=0)
         steepest = np.maximum(np.maximum.reduceat(descent, firsts), _TOLERANCE)
