@@ -1,51 +1,28 @@
-"""Reading uncompressed WARC archives in parallel, without trusting the look of a record.
+"""Reading WARC archives in parallel, without trusting the look of a record.
 
 A task that starts in the middle of a file cannot tell a record from a copy of one inside a payload.
 So tasks only report candidates, each with the offset at which its successor must start. The real
 records are those that this chain reaches from the start of the file. Pointer jumping finds them:
 first inside each byte range, then across ranges in a number of joins that is logarithmic in the
 ranges of one file. Only offsets are shuffled, and payloads are read once the chain is known.
-
-Tasks read byte ranges through ``pyarrow.fs``, so archives must be on a file system that it opens.
 """
 
-import re
 from collections.abc import Iterator
-from typing import NamedTuple
-from urllib.parse import quote
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendpanel.llm.warc_ranges import read_range, scan_range
 from spendpanel.runtime import materialize_as_table
 
-# A record with a longer header is reported as damage. Payloads may have any length.
-MAX_HEADER_BYTES = 1 << 20
-
-_VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
-_FIELD_LINES = re.compile(rb"(?:(?:[\w-]++:|[ \t])[^\r\n]*+\r\n)*+\r\n")
-_CONTENT_LENGTH = re.compile(rb"\ncontent-length:[ \t]*(\d{1,18})[ \t]*\r", re.IGNORECASE)
-_BLANK_LINE = b"\r\n\r\n"
-_BATCH_BYTES = 4 << 20
-
-
-class DamagedArchiveError(ValueError):
-    """The chain of records leads to a place where no whole record stands."""
-
-
-class _Candidate(NamedTuple):
-    block_start: int
-    successor: int
-
 
 def read_warc(
     spark: SparkSession, path: str, range_bytes: int = 8 << 20, strict: bool = True
 ) -> DataFrame:
     """One row per record of the archives at ``path``, which is a file, a folder or a pattern.
 
+    Archives are plain, or gzipped record by record and named ``*.gz``, as web crawls publish them.
     Rows have ``file``, ``offset``, ``record_type``, ``record_id``, ``refers_to``, ``url``, all
     ``fields`` by lower-case name (the first of a repeated one), the ``http_header`` if there is
     one, and the ``payload`` after it. Missing fields are null, and empty files have no records. A
@@ -59,12 +36,12 @@ def read_warc(
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                yield _scan_range(row["file"], row["size"], row["start"], range_bytes)
+                yield scan_range(row["file"], row["start"], range_bytes)
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                yield from _read_range(row["file"], row["offset"], range_bytes, strict)
+                yield from read_range(row["file"], row["offset"], range_bytes, strict)
 
     tasks = ranges.repartition(n_ranges)
     pointers = tasks.mapInArrow(scan, "file string, offset long, target long")
@@ -93,62 +70,6 @@ def _reachable(starts: DataFrame, pointers: DataFrame, max_hops: int) -> DataFra
     return reached
 
 
-def _open(file: str) -> pa.NativeFile:
-    address = quote(re.sub("^s3[an]:", "s3:", file), safe="%/:@")
-    system, path = pyarrow.fs.FileSystem.from_uri(address)
-    return system.open_input_file(path)
-
-
-def _candidate(data: bytes, at: int) -> _Candidate | None:
-    """Where the block and the next record would start, if a record header stands at ``at``."""
-    version = _VERSION_LINE.match(data, at)
-    fields = version and _FIELD_LINES.match(data, version.end(), at + MAX_HEADER_BYTES)
-    length = fields and _CONTENT_LENGTH.search(data, at, fields.end())
-    return length and _Candidate(fields.end(), fields.end() + int(length[1]) + len(_BLANK_LINE))
-
-
-def _scan_range(file: str, size: int, start: int, range_bytes: int) -> pa.RecordBatch:
-    """Each candidate of a range, with the first of its successors that lies in a later range."""
-    with _open(file) as source:
-        data = source.read_at(min(range_bytes + MAX_HEADER_BYTES, size - start), start)
-    marks = (mark.start() for mark in _VERSION_LINE.finditer(data))
-    found = ((at, _candidate(data, at)) for at in marks if at < range_bytes)
-    links = [(at, candidate.successor) for at, candidate in found if candidate]
-    offsets, targets = np.array(links, np.int64).reshape(-1, 2).T
-    while (inside := np.isin(targets, offsets)).any():
-        targets[inside] = targets[np.searchsorted(offsets, targets[inside])]
-    leaving = (targets >= range_bytes) & (start + targets < size)
-    columns = [pa.repeat(file, leaving.sum()), start + offsets[leaving], start + targets[leaving]]
-    return pa.record_batch(columns, ["file", "offset", "target"])
-
-
-def _read_range(file: str, entry: int, range_bytes: int, strict: bool) -> Iterator[pa.RecordBatch]:
-    """The records from a verified offset up to the last one that starts in its range."""
-    rows, at, sent = [], 0, 0
-    with _open(file) as source:
-        left = source.size() - entry
-        span = min(range_bytes - entry % range_bytes, left)
-        data = source.read_at(min(span + MAX_HEADER_BYTES, left), entry)
-        while at < span:
-            record = _candidate(data, at)
-            if record and len(data) < record.successor <= left:
-                data += source.read_at(record.successor - len(data), entry + len(data))
-            block_end = record and record.successor - len(_BLANK_LINE)
-            if not record or not data.startswith(_BLANK_LINE, block_end):
-                if strict:
-                    raise DamagedArchiveError(f"no whole record at byte {entry + at} of {file}")
-                break
-            header = data[at : record.block_start].decode(errors="replace")
-            block = data[record.block_start : block_end]
-            rows.append({"file": file, "offset": entry + at, "header": header, "block": block})
-            at = record.successor
-            if at - sent > _BATCH_BYTES:
-                yield pa.RecordBatch.from_pylist(rows)
-                rows, sent = [], at
-    if rows:
-        yield pa.RecordBatch.from_pylist(rows)
-
-
 def _parsed(records: DataFrame) -> DataFrame:
     lines = records.withColumn("lines", F.regexp_replace("header", r"\r\n[ \t]+", " ")).withColumns(
         {

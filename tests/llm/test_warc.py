@@ -1,6 +1,7 @@
 """Archives give back their pages, whatever the payloads imitate and wherever ranges are cut."""
 
 import base64
+import gzip
 import hashlib
 
 import pytest
@@ -60,6 +61,18 @@ def test_only_records_on_the_chain_are_read(spark, tmp_path, range_bytes):
     assert_same_rows(found, [row for data in files.values() for row in plain_records(data)])
 
 
+def test_gzip_members_inside_payloads_are_not_records(spark, tmp_path):
+    # Without compression, the members inside these payloads stand in the file as they are.
+    blocks = [gzip.compress(record(b"inner")) * n for n in (0, 1, 40, 400)] + [b"\x1f\x8b\x08"]
+    members = [gzip.compress(record(block), level) for level in (0, 9) for block in blocks]
+    (tmp_path / "a.warc.gz").write_bytes(b"".join(members))
+    found = read_warc(spark, str(tmp_path / "a.warc.gz"), 4096)
+    assert_same_rows(found[["payload"]], zip(blocks * 2))
+    (tmp_path / "whole.warc.gz").write_bytes(gzip.compress(record(b"one") + record(b"two")))
+    with pytest.raises(PythonException, match="no whole record at byte 0"):
+        read_warc(spark, str(tmp_path / "whole.warc.gz")).collect()
+
+
 def test_fields_are_unfolded_and_binary_payloads_kept(spark, tmp_path):
     fields = b"X-Note: one\r\n two\r\nX-Note: again\r\nCONTENT-TYPE: application/http\r\n"
     payload = b"\xff\xfe\r\n\r\n\xc3" * 300_000
