@@ -5,9 +5,13 @@ WITH split AS (
         [line FOR line IN string_split(body, chr(10))
             IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
     FROM documents
+), phrases AS (
+    SELECT doc_id, start, string_agg(word, ' ')
+        OVER (PARTITION BY doc_id ORDER BY start ROWS BETWEEN 0 PRECEDING AND 7 FOLLOWING) AS phrase
+    FROM (SELECT doc_id, unnest(words) AS word, unnest(range(len(words))) AS start FROM split)
+    QUALIFY start + 8 <= count(*) OVER (PARTITION BY doc_id)
 ), windows AS (
-    SELECT doc_id, start, count(*) OVER (PARTITION BY doc_id, words[start:start + 7]) AS times
-    FROM split, unnest(range(1, len(words) - 6)) AS starts(start)
+    SELECT doc_id, start, count(*) OVER (PARTITION BY doc_id, phrase) AS times FROM phrases
 ), repeats AS (
     SELECT doc_id, count(DISTINCT start + step) AS n
     FROM windows, range(8) AS steps(step) WHERE times > 1 GROUP BY doc_id
