@@ -79,7 +79,7 @@ def folded_characters(
 
     Characters that ``keep`` refuses become 0, and every text has a 0 before and after it.
     """
-    padded = [f"\0{text}\0" for text in texts.to_pylist()]
+    padded = [f"\0{text.decode(errors='replace')}\0" for text in texts.cast("binary").to_pylist()]
     points = np.frombuffer("".join(padded).encode("utf-32-le"), np.uint32).astype(np.intp)
     seen = np.bincount(points)
     folded = np.zeros(len(seen), np.uint32)

@@ -16,9 +16,11 @@ _SMALL_INPUT_BYTES = 256 << 20
 def texts(documents: DataFrame) -> DataFrame:
     """The ``doc_id`` and ``text`` of each row, with null texts as empty ones.
 
+    Bytes that are not UTF-8 become replacement characters, so that one such row stops no job.
     A small table in fewer files than there are cores is dealt out, so that all cores work on it.
     """
-    rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    text = F.make_valid_utf8(F.coalesce("text", F.lit("")))
+    rows = documents.select("doc_id", text.alias("text"))
     cores = rows.sparkSession.sparkContext.defaultParallelism
     estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     if estimate < _SMALL_INPUT_BYTES and 0 < len(rows.inputFiles()) < cores / 2:
