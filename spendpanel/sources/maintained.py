@@ -60,6 +60,7 @@ class MaintainedTable:
         self.spark = spark
         self.path = path
         self._blank = _Contents(list(keys), buckets)
+        self._known = 0
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -121,7 +122,7 @@ class MaintainedTable:
         self, contents: _Contents, rows: DataFrame, rewritten: Collection[str], batch_id: int | None
     ) -> "MaintainedTable":
         """Add ``rows``, which hold all that is left of the ``rewritten`` partitions."""
-        number = max(self._started(), default=0) + 1
+        number = self._last_started() + 1
         folder = self._folder(number)
         placed = rows.withColumn(_PART, contents.partition())
         # Rebalancing gives a partition one file, or several if a hot key makes it large.
@@ -151,11 +152,17 @@ class MaintainedTable:
     def _folder(self, number: int) -> str:
         return f"{self.path}/{number:09d}"
 
-    def _started(self) -> list[int]:
-        return [int(path[-9:]) for path in list_paths(self.spark, f"{self.path}/{'[0-9]' * 9}")]
+    def _last_started(self) -> int:
+        """The highest folder number. A stream lists the table once and then only looks ahead."""
+        if not self._known:
+            folders = list_paths(self.spark, f"{self.path}/{'[0-9]' * 9}")
+            self._known = max((int(folder[-9:]) for folder in folders), default=0)
+        while exists(self.spark, self._folder(self._known + 1)):
+            self._known += 1
+        return self._known
 
     def _contents(self) -> _Contents:
-        for number in sorted(self._started(), reverse=True):
+        for number in range(self._last_started(), 0, -1):
             note = f"{self._folder(number)}/{_CONTENTS_FILE}"
             if exists(self.spark, note):
                 return _Contents(**json.loads(read_note(self.spark, note)))
