@@ -18,9 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spendpanel.llm.blocks import folded_characters, limit_batches, starts_of, text_blocks
-from spendpanel.llm.corpus import by_identity, select_rows, texts
+from spendpanel.llm.corpus import broadcast_if_few, by_identity, select_rows, texts
 from spendpanel.operators.joins import join_on
-from spendpanel.runtime import materialize_as_table
 
 # The filter has at most 2 ** 22 words of 64 bits (32 MB). A benchmark of tens of millions of seeds
 # only makes it less selective.
@@ -78,7 +77,7 @@ def benchmark_overlaps(
     give their stretches once. If either table is empty, so is the result.
     """
     items = benchmark.select("item_id", "text").distinct()
-    tests = materialize_as_table(_seed_rows(items, seeds))
+    tests = broadcast_if_few(_seed_rows(items, seeds))
     candidates = _seed_rows(texts(documents), seeds, _seed_filter(tests)).drop("n_words")
     hits = candidates.join(
         tests.withColumnsRenamed({"position": "item_position", "context": "item_context"}), "seed"
@@ -156,9 +155,8 @@ def _word_hashes(block: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     # Each sum is raised to one common power, so that a word's hash does not depend on its place.
     common = np.uint64(pow(_MULTIPLIER, -len(characters), 1 << 64))
     hashes = np.add.reduceat(characters * powers, starts) * powers[::-1][starts] * common
-    return hashes ^ hashes >> np.uint64(29) | np.uint64(1), np.repeat(
-        np.arange(len(block)), np.diff(np.searchsorted(starts, text_starts))
-    )
+    owners = np.repeat(np.arange(len(block)), np.diff(np.searchsorted(starts, text_starts)))
+    return (hashes ^ (hashes >> np.uint64(29))) | np.uint64(1), owners
 
 
 def _seed_filter(tests: DataFrame) -> Broadcast:
