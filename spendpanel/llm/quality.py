@@ -7,8 +7,9 @@ therefore does not reject a document that the others speak for.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -185,28 +186,37 @@ def _logit(probability: float) -> float:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sorting a text's windows puts equal ones side by side; texts without any skip the sort."""
+    """Windows are first sifted by a hash of half their words; only suspects are written out."""
+
+    def sketch(start: Column) -> Column:
+        return F.xxhash64(*(words[start + step] for step in range(0, REPEAT_WINDOW, 2)))
 
     def window(start: Column) -> Column:
         return F.concat_ws(" ", *(words[start + step] for step in range(REPEAT_WINDOW)))
 
-    def repeated_starts(ordered: Column) -> Column:
-        def has_twin(entry: Column, place: Column) -> Column:
-            neighbours = (F.get(ordered, place + side)["window"] for side in (-1, 1))
-            return entry["window"].isin(*neighbours)
-
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
-
     def covered(starts: Column) -> Column:
         def added(start: Column, place: Column) -> Column:
             return F.least(start - F.get(starts, place - 1), F.lit(REPEAT_WINDOW))
 
         return F.aggregate(F.transform(starts, added), F.lit(0), lambda total, more: total + more)
 
-    def count(windows: Column) -> Column:
-        placed = F.transform(windows, lambda w, k: F.struct(w.alias("window"), k.alias("start")))
-        repeats = F.size(F.array_distinct(windows)) < F.size(windows)
-        return F.when(repeats, let(let(F.sort_array(placed), repeated_starts), covered))
+    last = F.size(words) - REPEAT_WINDOW
+    suspects = _having_twins(F.when(last > 0, F.sequence(F.lit(0), last)), sketch)
+    return F.coalesce(let(F.sort_array(_having_twins(suspects, window)), covered), F.lit(0))
+
+
+def _having_twins(places: Column, key: Callable[[Column], Column]) -> Column:
+    """The places whose key another place has too, or null if there are none."""
+
+    def beside_an_equal(ordered: Column) -> Column:
+        def has_twin(entry: Column, rank: Column) -> Column:
+            return entry["key"].isin(*(F.get(ordered, rank + side)["key"] for side in (-1, 1)))
+
+        return F.filter(ordered, has_twin)["place"]
+
+    def search(listed: Column, keys: Column) -> Column:
+        entries = F.arrays_zip(keys.alias("key"), listed.alias("place"))
+        repeats = F.size(F.array_distinct(keys)) < F.size(keys)
+        return F.when(repeats, let(F.sort_array(entries), beside_an_equal))
 
-    windows = F.transform(F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW), window)
-    return F.coalesce(F.when(F.size(words) > REPEAT_WINDOW, let(windows, count)), F.lit(0))
+    return let(places, lambda listed: let(F.transform(listed, key), partial(search, listed)))
