@@ -5,6 +5,7 @@ A machine that only has to part two close languages can spend all its weight on
 them (Goutte et al., "The NRC System for Discriminating Similar Languages", 2014).
 """
 
+from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -12,7 +13,7 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendpanel.llm.blocks import folded_characters, per_text, share, starts_of
@@ -32,6 +33,7 @@ FAMILIES = {
     "malayic": ("id", "ms"),
 }
 
+_STEPS_PER_DOUBLING = 16
 _LONGEST_NGRAM = 3
 _HASH_MULTIPLIER = 0x9E3779B1
 _MAX_EPOCHS, _TOLERANCE = 50, 0.01
@@ -153,21 +155,26 @@ def keep_languages(
 
 
 def _sample(labelled: DataFrame, size: int) -> tuple[list[str], DataFrame]:
-    """The languages, and of each the ``size`` distinct texts with the smallest hashes.
+    """The languages, and of each up to ``size`` distinct texts with the smallest hashes.
 
-    The cut-off is found on hashes alone, so that only the chosen texts are ever shuffled.
+    The cut-off comes from a histogram of the hashes' magnitudes. No task therefore gathers a
+    language, and only the chosen texts are ever shuffled.
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    drawn = usable.select("lang", "text", F.xxhash64("text").alias("draw"))
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    smallest = drawn.drop("text").distinct().withColumn("place", place).where(f"place <= {size}")
-    cutoffs = dict(smallest.groupBy("lang").agg(F.max("draw")).take(MAX_LANGUAGES + 1))
+    drawn = usable.select("lang", "text", F.shiftrightunsigned(F.xxhash64("text"), 2).alias("draw"))
+    magnitude = F.floor(_STEPS_PER_DOUBLING * F.log2(F.col("draw") + 1))
+    histogram = drawn.drop("text").distinct().groupBy("lang", magnitude).count()
+    cutoffs, totals = {}, Counter()
+    for language, step, count in sorted(histogram.take(MAX_LANGUAGES * 64 * _STEPS_PER_DOUBLING)):
+        totals[language] += count
+        if totals[language] <= size or language not in cutoffs:
+            cutoffs[language] = step
     if len(cutoffs) > MAX_LANGUAGES:
         raise ValueError(f"more than {MAX_LANGUAGES} different values of lang")
     cutoff = F.lit(None)
     if cutoffs:
         cutoff = F.map_from_arrays(F.lit([*cutoffs]), F.lit([*cutoffs.values()]))[F.col("lang")]
-    return sorted(cutoffs), drawn.where(F.col("draw") <= cutoff).distinct()
+    return list(cutoffs), drawn.where(magnitude <= cutoff).distinct()
 
 
 def _features(block: pa.Array) -> np.ndarray:
