@@ -14,15 +14,16 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendpanel.llm.corpus import broadcast_if_few, let
+from spendpanel.llm.corpus import broadcast_if_few, join_salted, let
+from spendpanel.operators.joins import join_on
 from spendpanel.operators.ranking import with_rank
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 SYSTEM, ASSISTANT = "system", "assistant"
 # The two markers and two line ends of a turn.
 TEMPLATE_TOKENS = 4
-# So many consecutive turn numbers of a conversation are put in order by one task.
-RUN_TURNS = 4096
+# A conversation with more turns is put in order by many tasks instead of one.
+MAX_TASK_TURNS = 4096
 
 _LINE_END_IN_ROLE = "<|newline|>"
 
@@ -65,19 +66,21 @@ def format_windows(
     another turn. An empty table gives no windows.
     """
 
-    def tokens_of(turn: Column) -> Column:
-        return count_tokens(turn["role"]) + count_tokens(turn["text"]) + TEMPLATE_TOKENS
+    def windows(placed: DataFrame) -> DataFrame:
+        rendered = F.transform(_spans(budget, history_turns, history_tokens), _render)
+        return _segments(placed, segment_turns, history_turns).select("conv_id", F.inline(rendered))
 
     role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
     written_role = F.replace(escape(role), F.lit("\n"), F.lit(_LINE_END_IN_ROLE))
+    tokens = count_tokens(F.col("role")) + count_tokens(F.col("text")) + TEMPLATE_TOKENS
     turns = conversations.select(
         "conv_id", "turn", written_role.alias("role"), escape(text).alias("text")
-    )
-    placed = _with_places(turns.withColumn("tokens", tokens_of(F.struct("role", "text"))))
-    segments = _segments(placed, segment_turns, history_turns)
-    segments = segments.withColumn("system_tokens", tokens_of(F.col("system")))
-    windows = F.transform(_spans(budget, history_turns, history_tokens), _render)
-    return segments.select("conv_id", F.inline(windows))
+    ).withColumn("tokens", tokens)
+    long = broadcast_if_few(turns.groupBy("conv_id").count().where(f"count > {MAX_TASK_TURNS}"))
+    if long.count() == 0:
+        return windows(_placed_by_conversation(turns))
+    usual, others = (join_on(turns, long, ["conv_id"], how) for how in ("left_anti", "left_semi"))
+    return windows(_placed_by_conversation(usual)).union(windows(_placed_across_tasks(others)))
 
 
 def read_back(windows: DataFrame) -> DataFrame:
@@ -100,38 +103,31 @@ def read_back(windows: DataFrame) -> DataFrame:
     )
 
 
-def _with_places(turns: DataFrame) -> DataFrame:
-    """Add each turn's ``place`` in its conversation, and that conversation's ``system`` turn.
+def _turn_order() -> list[Column]:
+    return [F.asc_nulls_last("turn"), F.asc("role"), F.asc("text")]
+
+
+def _as_system() -> Column:
+    return F.when(F.col("role") == SYSTEM, F.struct("role", "text", "tokens"))
+
+
+def _placed_by_conversation(turns: DataFrame) -> DataFrame:
+    """Add each turn's ``place`` and its conversation's ``system`` turn.
 
-    Turns are counted within runs of turn numbers and then over the runs' totals, so no window
-    function holds a whole conversation.
+    This is the only shuffle that these turns take, since all later groups lie within it.
     """
-    block = F.floor(F.col("turn") / RUN_TURNS).alias("block")
-    turns = turns.withColumn("run", F.struct("conv_id", block))
-    opening = f"min(struct(turn, role, IF(role = '{SYSTEM}', text, '') AS text)) AS opening"
-    totals = turns.groupBy("run").agg(F.count("*").alias("n"), F.expr(opening))
-    runs = Window.partitionBy("run.conv_id").orderBy(F.asc_nulls_last("run.block"))
-    first = F.first("opening").over(runs)
-    offsets = totals.select(
-        "run",
-        (F.sum("n").over(runs) - F.col("n")).alias("earlier"),
-        F.when(first["role"] == SYSTEM, first).alias("system"),
+    ordered = Window.partitionBy("conv_id").orderBy(*_turn_order())
+    return turns.withColumns(
+        {"place": F.row_number().over(ordered) - 1, "system": F.first(_as_system()).over(ordered)}
     )
-    placed = _ranked_in_runs(turns).join(offsets, "run")
-    return placed.withColumn("place", F.expr("earlier + rank - 1"))
 
 
-def _ranked_in_runs(turns: DataFrame) -> DataFrame:
-    """Add ``rank``. A run that repeated or missing numbers have swollen is sorted across tasks."""
-    order = ["turn", "role", "text"]
-    swollen = broadcast_if_few(turns.groupBy("run").count().where(f"count > {2 * RUN_TURNS}"))
-    rank = F.row_number().over(Window.partitionBy("run").orderBy(*order))
-    if swollen.count() == 0:
-        return turns.withColumn("rank", rank)
-    tied = turns.join(swollen, "run", "left_semi").withColumn("copy", F.spark_partition_id())
-    spread = with_rank(tied, [*map(F.asc, order), F.asc("copy")], "rank", within=["run"])
-    others = turns.join(swollen, "run", "left_anti").withColumn("rank", rank)
-    return others.unionByName(spread.drop("copy"))
+def _placed_across_tasks(turns: DataFrame) -> DataFrame:
+    """The same by a distributed sort, which spreads even equal rows of one conversation."""
+    marked = turns.withColumns({"copy": F.spark_partition_id(), "key": F.struct("conv_id")})
+    ranked = with_rank(marked, [*_turn_order(), F.asc("copy")], "rank", within=["conv_id"])
+    systems = ranked.where("rank = 1").select("key", _as_system().alias("system"))
+    return join_salted(ranked, systems, "key", "rank").withColumn("place", F.col("rank") - 1)
 
 
 def _segments(placed: DataFrame, size: int, history: int) -> DataFrame:
@@ -162,7 +158,7 @@ def _repeats_system(start: Column) -> Column:
 def _cost(start: Column, last: Column) -> Column:
     """The tokens of a window over these turns of a segment, from their prefix sums."""
     turns = F.col("turns")
-    system = F.when(_repeats_system(start), F.col("system_tokens")).otherwise(0)
+    system = F.when(_repeats_system(start), F.col("system.tokens")).otherwise(0)
     return system + turns[last]["before"] + turns[last]["tokens"] - turns[start]["before"]
 
 
@@ -217,7 +213,7 @@ def _render(span: Column) -> Column:
         mask = F.aggregate(places, F.struct(F.length(lead).alias("length"), no_spans), add)
         text = F.concat_ws("", lead, F.transform(places, lambda place: written(turns[place])))
         return F.struct(
-            turns[new]["place"].alias("first_turn"),
+            turns[new]["place"].cast("long").alias("first_turn"),
             text.alias("text"),
             _cost(start, span["last"]).alias("n_tokens"),
             (new - start + _repeats_system(start).cast("int")).alias("n_repeated"),

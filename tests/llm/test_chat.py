@@ -63,8 +63,12 @@ def plain_windows(turns, budget, history_turns, history_tokens, segment_turns):
     return [(new, sorted(places), cost(places)) for new, places in windows]
 
 
-@pytest.mark.parametrize("options", [(120, 2, 50, 7), (90, 0, 0, 256), (150, 5, 150, 3)])
-def test_windows_match_a_plain_loop(table, options):
+@pytest.mark.parametrize(
+    ("options", "task_turns"),
+    [((120, 2, 50, 7), 15), ((90, 0, 0, 256), 4096), ((150, 5, 150, 3), 4096)],
+)
+def test_windows_match_a_plain_loop(table, monkeypatch, options, task_turns):
+    monkeypatch.setattr("spendpanel.llm.chat.MAX_TASK_TURNS", task_turns)
     chance, roles = random.Random(0), ["system"] + ["user", "assistant"] * 20
     rows = [
         (conv, 700 * k - 900, role, "é" * chance.choice([0, 3, 10, 20, 35, 200]))
@@ -92,7 +96,7 @@ def test_odd_and_hostile_turns_come_back_unchanged(table):
     rows += [(3, 0, "system", "be brief"), (3, 0, "system", "be kind"), (3, 1, "user", "a" * 10**6)]
     rows += [(4, k, ["system", "assistant"][k > 0], f"turn {k}") for k in range(9000)]
     rows += [(5, k % 2, ["user", "assistant"][k % 2], f"copy {k % 6}") for k in range(9000)]
-    clashing = dict.fromkeys(["tokens", "run", "system", "place", "turns"], F.lit("x"))
+    clashing = dict.fromkeys(["tokens", "key", "system", "place", "turns"], F.lit("x"))
     windows = format_windows(table(TURNS, rows).withColumns(clashing), budget=200)
     digests = window_digests(windows)
     assert_same_rows(digests.drop("formatted_chars", "n_windows"), list(plain_digests(rows)))
