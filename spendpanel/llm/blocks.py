@@ -10,16 +10,17 @@ from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
-BLOCK_BYTES = 1 << 20
-BLOCK_ROWS = 512
+BLOCK_BYTES, BATCH_BYTES = 1 << 20, 1 << 22
 
+# Operators also hold a few kilobytes for every text, however short it is.
+_LEAST_ROW_BYTES = 1 << 11
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def limit_batches(spark: SparkSession) -> None:
     """Have Spark hand texts to Python a few megabytes at a time, unless the user chose a size."""
     if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, 4 * BLOCK_BYTES)
+        spark.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
 
 
 class _WithCode:
@@ -37,24 +38,26 @@ def share(model: object) -> Broadcast:
     return SparkSession.active().sparkContext.broadcast(_WithCode(model))
 
 
-def text_blocks(texts: pa.Array) -> Iterator[tuple[int, pa.Array]]:
+def text_blocks(texts: pa.Array, size: int = BLOCK_BYTES) -> Iterator[tuple[int, pa.Array]]:
     """Cut a batch into runs of whole texts, null as empty, each with the row it starts at."""
     texts = texts.fill_null("")
     bounds = starts_of(pc.binary_length(texts).to_numpy())
     first = 0
     while first < len(texts):
-        fitting = int(np.searchsorted(bounds, bounds[first] + BLOCK_BYTES, "right")) - 1
-        last = min(max(fitting, first + 1), first + BLOCK_ROWS)
+        fitting = int(np.searchsorted(bounds, bounds[first] + size, "right")) - 1
+        last = min(max(fitting, first + 1), first + size // _LEAST_ROW_BYTES)
         yield first, texts[first:last]
         first = last
 
 
-def per_text(work: Callable[[pa.Array], pa.Array], text: Column, result_type: str) -> Column:
+def per_text(
+    work: Callable[[pa.Array], pa.Array], text: Column, result_type: str, size: int = BLOCK_BYTES
+) -> Column:
     """A column computed by ``work``, which maps a block of texts to one value for each."""
     limit_batches(SparkSession.active())
 
     def apply(batch: pa.Array) -> pa.Array:
-        return pa.concat_arrays([work(block) for _, block in text_blocks(batch)])
+        return pa.concat_arrays([work(block) for _, block in text_blocks(batch, size)])
 
     return F.arrow_udf(apply, result_type)(text)
 

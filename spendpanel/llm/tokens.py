@@ -5,8 +5,9 @@ Ids are held as bytes, four for each id in little-endian order, which trainers c
 
 import os
 import struct
+from collections.abc import Iterator, Sequence
 from functools import cached_property
-from itertools import islice
+from itertools import islice, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -16,13 +17,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from spendpanel.llm.blocks import per_text, share, split_words, starts_of
+from spendpanel.llm.blocks import BATCH_BYTES, per_text, share, split_words, starts_of
 from spendpanel.llm.corpus import texts
 
 ID_BYTES = 4
 
 # These bound what a worker remembers. Any other word is encoded again when it comes up.
-_CACHED_WORDS, _CACHED_WORD_CHARS = 400_000, 40
+_CACHED_WORDS, _CACHED_WORD_CHARS = 500_000, 40
+_WORDS_PER_CALL = 256
 
 
 def tokenize_pieces(
@@ -39,12 +41,12 @@ def tokenize_pieces(
     A null or empty text is ``end_id`` alone. Every row is encoded, whether its id is null or
     repeated, and an empty table has no pieces.
 
-    Set ``by_word`` if the tokenizer splits at white space and drops it. Each distinct word is then
-    encoded once, which gives the same ids several times faster.
+    Set ``by_word`` if the tokenizer ignores case, drops white space and parts letters from
+    punctuation. Workers then remember the words they have seen, and give the same ids much faster.
     """
     shared = share(_Encoder(Path(tokenizer_path).read_text(encoding="utf-8"), by_word))
-    ids = per_text(lambda block: shared.value.encode(block), F.col("text"), "binary")
-    ended = F.concat(ids, F.lit(struct.pack("<I", end_id))).alias("all_ids")
+    ids = per_text(lambda block: shared.value.encode(block), F.col("text"), "binary", BATCH_BYTES)
+    ended = F.concat(ids, F.lit(_as_bytes([end_id]))).alias("all_ids")
     size = ID_BYTES * max_length
     cuts = f"sequence(0, int((length(all_ids) - 1) DIV {size}))"
     pieces = f"transform({cuts}, cut -> substring(all_ids, cut * {size} + 1, {size}))"
@@ -81,19 +83,47 @@ class _Encoder:
 
     def encode(self, block: pa.Array) -> pa.Array:
         if not self._by_word:
-            return pa.array(self._ids(block.to_pylist()), pa.binary())
+            whole = self._tokenizer.encode_batch_fast(block.to_pylist(), add_special_tokens=False)
+            return pa.array([_as_bytes(encoding.ids) for encoding in whole], pa.binary())
         words, owners = split_words(block)
         coded = words.dictionary_encode()
-        distinct, known = coded.dictionary.to_numpy(zero_copy_only=False), self._known
-        missing = [word for word in distinct if word not in known]
-        fresh = dict(zip(missing, self._ids(missing), strict=True))
-        ids = [fresh[word] if word in fresh else known[word] for word in distinct]
-        short = (entry for entry in fresh.items() if len(entry[0]) <= _CACHED_WORD_CHARS)
-        known.update(islice(short, _CACHED_WORDS - len(known)))
+        parts = map(self._look_up, _stems_and_endings(coded.dictionary))
+        in_order = pc.binary_join_element_wise(*parts, b"").take(coded.indices)
         bounds = starts_of(np.bincount(owners, minlength=len(block)))
-        in_order = pa.array(ids, pa.binary()).take(coded.indices)
         return pc.binary_join(pa.ListArray.from_arrays(bounds, in_order), b"")
 
-    def _ids(self, strings: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(strings, add_special_tokens=False)
-        return [struct.pack(f"<{len(encoding)}I", *encoding.ids) for encoding in encodings]
+    def _look_up(self, words: pa.Array) -> pa.Array:
+        coded = words.dictionary_encode()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
+        ids = np.fromiter(map(self._known.get, distinct), object, len(distinct))
+        missing = np.flatnonzero(np.equal(ids, None))
+        for at in range(0, len(missing), _WORDS_PER_CALL):
+            places = missing[at : at + _WORDS_PER_CALL]
+            ids[places] = np.fromiter(self._encode_words(distinct[places]), object)
+        fresh = zip(distinct[missing], ids[missing], strict=True)
+        short = (entry for entry in fresh if len(entry[0]) <= _CACHED_WORD_CHARS)
+        self._known.update(islice(short, _CACHED_WORDS - len(self._known)))
+        return pa.array(ids, pa.binary()).take(coded.indices)
+
+    def _encode_words(self, words: Sequence[str]) -> Iterator[bytes]:
+        """Each word's ids, from one call for them all, since a call costs as much as a word."""
+        encoding = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
+        spaces = starts_of([len(word) + 1 for word in words]) - 1
+        cuts = ID_BYTES * np.searchsorted([start for start, _ in encoding.offsets], spaces)
+        ids = _as_bytes(encoding.ids)
+        return (ids[start:end] for start, end in pairwise(cuts.tolist()))
+
+
+def _as_bytes(ids: Sequence[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
+def _stems_and_endings(words: pa.Array) -> tuple[pa.Array, pa.Array]:
+    """Cut ``Word,`` into ``word`` and ``,``, so that it is known in more of its forms.
+
+    Only words of Latin-1 letters are cut. Some other letters normalise to a letter and a mark, and
+    that mark would join the punctuation.
+    """
+    plain = pc.extract_regex(words, "^(?P<stem>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<ending>[.,]*)$")
+    stems, endings = plain.flatten()
+    return pc.coalesce(pc.ascii_lower(stems), words), endings.fill_null("")

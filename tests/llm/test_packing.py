@@ -1,6 +1,7 @@
 """Pieces hold exactly the tokenizer's ids, and sequences are gapless and nearly full."""
 
 import os
+import random
 import struct
 from collections import Counter
 
@@ -47,6 +48,15 @@ def test_pieces_are_the_tokenizers_ids(documents, name, by_word):
     assert_same_rows(pieces, list(plain_pieces(rows, tokenizer_path(name), 16)))
 
 
+def test_remembering_words_changes_no_id_in_scrambled_unicode(documents):
+    chance = random.Random(0)
+    signs = [*"  ..,,'aAWsÅßİΣ1~\n", "\u030a", "\u0344", "\u0323", "\xa0", "\u1100", "\u1161", "😀"]
+    signs += ["<|endoftext|>", "\u0f73", "\u2000", "\x1c"]
+    rows = [(n, "".join(chance.choices(signs, k=n % 60))) for n in range(3000)]
+    pieces = tokenize_pieces(documents(rows), tokenizer_path(), 0, by_word=True)
+    assert_same_rows(pieces, list(plain_pieces(rows, tokenizer_path(), 2048)))
+
+
 def test_the_fit_meets_the_conditions_of_a_least_squares_optimum():
     histogram = np.append(0, np.random.default_rng(0).integers(0, 500, 40))
     patterns = packing_plan.list_patterns(histogram)
