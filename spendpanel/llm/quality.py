@@ -48,18 +48,18 @@ class Rule:
         return F.when(F.expr(self.bad), -1).when(F.expr(self.good), 1).otherwise(0)
 
 
+_BLEMISHES = "n_sign_words + n_capital_words + n_stutters"
 RULES = (
-    Rule("plain_words", "n_plain_words < 0.65 * n_words", "n_plain_words > 0.8 * n_words"),
+    Rule("plain_words", f"{_BLEMISHES} > 0.35 * n_words", f"{_BLEMISHES} < 0.2 * n_words"),
     Rule("function_words", "n_function_words < 0.06 * n_words", "n_function_words > 0.2 * n_words"),
     Rule("finished_lines", "n_finished_lines < 0.3 * n_lines", "n_finished_lines > 0.8 * n_lines"),
     Rule("symbols", "n_symbols > 0.1 * n_words"),
-    Rule("capitals", "n_capital_runs > 0.25 * n_words"),
+    Rule("capitals", "n_capital_words > 0.25 * n_words"),
     Rule("punctuation_runs", "n_punctuation_runs > 0.2 * n_words"),
     Rule("word_length", "word_chars < 3 * n_words OR word_chars > 12 * n_words"),
     Rule("repeated_lines", "n_dup_lines > 0.3 * n_lines"),
     Rule("repeated_words", "n_repeat_words > 0.2 * n_words"),
     Rule("stutter", "n_stutters > 0.2 * n_words"),
-    Rule("variety", "n_distinct_words < 2 * sqrt(n_words)"),
 )
 
 
@@ -149,33 +149,34 @@ def text_measures(documents: DataFrame) -> DataFrame:
 
     Words are runs of anything but ASCII white space, and only lines with a word count as lines.
     ``n_dup_lines`` equal an earlier line. ``n_repeat_words`` lie in an eight-word window that the
-    text has more than once. ``n_stutters`` equal the word before them.
+    text has more than once. ``n_stutters`` equal the word before them. ``n_sign_words`` have a
+    character that plain prose can do without, such as a digit, a symbol or a bracket.
     """
-    text, words, lines = F.col("text"), F.col("words"), F.col("lines")
+    text, words, signs, lines = map(F.col, ("text", "words", "signs", "lines"))
     split = texts(documents).withColumns(
         {
             "words": F.regexp_extract_all(text, F.lit(r"\S+"), 0),
+            "signs": F.regexp_extract_all(text, F.lit(r"[^a-z .,'’\s\p{L}\p{M}-]\S*"), 0),
             "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(r"\S")),
         }
     )
 
-    def matches(pattern: str) -> Column:
-        return F.regexp_count(text, F.lit(pattern))
+    def is_finished(line: Column) -> Column:
+        return F.substring(F.rtrim(line), -4, 4).rlike(r"(?<![.!?])[.!?。][\"'”’»)]?\s*$")
 
     measures = {
         "n_words": F.size(words),
         "word_chars": F.length(F.concat_ws("", words)),
-        "n_symbols": matches(r"[#*$%&|<>]"),
+        "n_symbols": F.regexp_count(F.concat_ws("", signs), F.lit("[#*$%&|<>]")),
         "n_dup_lines": F.size(lines) - F.size(F.array_distinct(lines)),
         "n_repeat_words": _repeated_words(words),
-        "n_distinct_words": F.size(F.array_distinct(words)),
         "n_stutters": F.size(F.filter(words, lambda word, k: word == F.get(words, k - 1))),
         "n_lines": F.size(lines),
-        "n_finished_lines": matches(r"[.!?。](?<![.!?]{2})[\"'”’»)]?[^\S\n]*+(?:\n|\z)"),
-        "n_plain_words": matches(r"(?<!\S)\p{P}?\p{L}[\p{Ll}\p{Lo}\p{M}'’-]*+\p{P}?(?!\S)"),
+        "n_finished_lines": F.size(F.filter(lines, is_finished)),
         "n_function_words": F.size(F.filter(words, lambda word: word.isin(FUNCTION_WORDS))),
-        "n_capital_runs": matches(r"\p{Lu}\p{Lu}++"),
-        "n_punctuation_runs": matches(r"\p{Punct}\p{Punct}++"),
+        "n_capital_words": F.regexp_count(text, F.lit(r"\p{Lu}\p{Lu}\S*")),
+        "n_sign_words": F.size(signs),
+        "n_punctuation_runs": F.size(F.filter(signs, lambda run: run.rlike(r"\p{Punct}{2}"))),
     }
     counts = (value.cast("long").alias(name) for name, value in measures.items())
     return split.select("doc_id", *counts)
