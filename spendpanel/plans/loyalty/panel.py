@@ -20,7 +20,7 @@ from spendpanel.plans.loyalty.reported import (
 from spendpanel.plans.market.ledger import read_staffing_sales
 from spendpanel.plans.market.shares import MARKET_SHARE_SCHEMA, market_shares
 from spendpanel.sources.store import Store
-from spendpanel.sources.tables import POPULATION, REPORTED_SHARES
+from spendpanel.sources.tables import POPULATION, REPORTED_SHARES, read_all
 
 MIN_VALID_YEARS = 2
 
@@ -92,8 +92,7 @@ def select_sample(panel: DataFrame, min_valid_years: int = MIN_VALID_YEARS) -> D
 
 def read_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The loyalty panel of the share report and population table in ``data_dir``."""
-    population = POPULATION.read(spark, data_dir)
-    return panel_from_report(REPORTED_SHARES.read(spark, data_dir), population)
+    return panel_from_report(*read_all(spark, data_dir, [REPORTED_SHARES, POPULATION]))
 
 
 def population_long(spark: SparkSession, data_dir: str) -> DataFrame:

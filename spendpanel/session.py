@@ -12,6 +12,8 @@ RECOMMENDED_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # One study compiles several hundred code fragments, and its stages share many of them.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Aggregates here are wide and have many keys, so a first-level map only adds code to compile.
+    "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     # Recording a Python call site for every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
