@@ -16,8 +16,15 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
     # Recording a Python call site for every column expression slows down plan building.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # No job adds classes of its own, so generated code can be compiled without asking for any.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
+# Batch jobs want throughput, not short pauses. A cluster's own choice of options is left alone.
+LOCAL_JVM_OPTIONS = (
+    "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages"
+    " -XX:InitialRAMPercentage=10 -XX:MetaspaceSize=512m"
+)
 
 
 def build_session(
@@ -27,4 +34,6 @@ def build_session(
     builder = SparkSession.builder.appName("spendpanel")
     if master:
         builder = builder.master(master)
+        if master.startswith("local"):
+            builder = builder.config("spark.driver.extraJavaOptions", LOCAL_JVM_OPTIONS)
     return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
