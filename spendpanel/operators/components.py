@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendpanel.operators.joins import join_on, with_group_values
-from spendpanel.runtime import materialize_as_table
+from spendpanel.runtime import Passes
 
 
 def with_component(nodes: DataFrame, node: str, links: DataFrame, name: str) -> DataFrame:
@@ -24,9 +24,10 @@ def _stars(links: DataFrame) -> DataFrame:
     log n passes, and no step gathers a node's neighbours in one place.
     """
     ordered = links.toDF("a", "b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
-    edges = materialize_as_table(ordered.where("high > low").distinct())
+    passes = Passes()
+    edges = passes.store(ordered.where("high > low").distinct())
     while not _is_forest_of_stars(edges):
-        edges = materialize_as_table(_small_star(_large_star(edges)))
+        edges = passes.store(_small_star(_large_star(edges)))
     return edges
 
 

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from spendpanel.sources.folders import remove
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 _SMALLEST_SPREAD_BYTES = 64 * 1024
@@ -53,9 +55,27 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
     A checkpoint inherits its plan's size estimate, and a join is estimated at the product of its
     sides. In a loop of self-joins that number soon has millions of digits and stalls planning.
     """
-    folder = new_run_folder(rows.sparkSession)
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return _store(rows, new_run_folder(rows.sparkSession))
+
+
+class Passes:
+    """Scratch tables that are each computed from the one before, of which only the last is kept.
+
+    However many passes a job makes, it needs room for two. Only folders that this object has named
+    and written are ever removed.
+    """
+
+    def __init__(self):
+        self._folder: str | None = None
+
+    def store(self, rows: DataFrame) -> DataFrame:
+        """Like ``materialize_as_table``. Once that succeeds, the pass before cannot be read."""
+        folder = new_run_folder(rows.sparkSession)
+        stored = _store(rows, folder)
+        if self._folder:
+            remove(rows.sparkSession, self._folder)
+        self._folder = folder
+        return stored
 
 
 def spread(rows: DataFrame, *keys: str) -> DataFrame:
@@ -84,3 +104,8 @@ def report_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     struct = StructType.fromDDL(schema)
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+
+
+def _store(rows: DataFrame, new_folder: str) -> DataFrame:
+    rows.write.parquet(new_folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(new_folder)

@@ -23,6 +23,12 @@ def move(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not move {source} to {target}")
 
 
+def remove(spark: SparkSession, scratch_folder: str) -> None:
+    """Delete a folder that the caller made in this run."""
+    system, path = _resolve(spark, scratch_folder)
+    system.delete(path, True)
+
+
 def read_note(spark: SparkSession, location: str) -> str:
     """The text of a small file."""
     system, path = _resolve(spark, location)
