@@ -13,7 +13,7 @@ from spendpanel.llm.language import fit_languages, keep_languages
 from spendpanel.llm.packing import pack_pieces
 from spendpanel.llm.quality import drop_low_quality
 from spendpanel.llm.simhash import drop_near_duplicates
-from spendpanel.runtime import materialize_as_table
+from spendpanel.runtime import Passes
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,8 +58,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, storing each result in the shared folder."""
-    docs = DOCUMENTS.read(spark, sf_dir)
+    """Apply the stages to the folder's documents, storing each result in the shared folder.
+
+    A result is freed once the next is complete, so at most two copies of the corpus lie there.
+    """
+    docs, passes = DOCUMENTS.read(spark, sf_dir), Passes()
     for _, stage in STAGES:
-        docs = materialize_as_table(stage(spark, docs, sf_dir))
+        docs = passes.store(stage(spark, docs, sf_dir))
     return docs
