@@ -147,20 +147,30 @@ def keep_languages(
     languages: Collection[str] | None = None,
     min_score: float = 0.5,
 ) -> DataFrame:
-    """The rows that are in one of ``languages`` (default: any learned) with ``min_score``."""
+    """The rows that are in one of ``languages`` (default: any learned) with ``min_score``.
+
+    Null texts and those without a letter always go. A model that learned nothing has no ground to
+    reject any other, so they all stay unless ``languages`` are named.
+    """
+    if languages is None and not model.families:
+        return documents.where(_has_letter())
     found = model.predict(F.col("text"))
     language = found["lang_pred"]
     wanted = language != UNDETERMINED if languages is None else language.isin(list(languages))
     return documents.where(wanted & (found["score"] >= min_score))
 
 
+def _has_letter() -> Column:
+    return F.col("text").rlike(r"\p{L}")
+
+
 def _sample(labelled: DataFrame, size: int) -> tuple[list[str], DataFrame]:
     """The languages, and of each up to ``size`` distinct texts with the smallest hashes.
 
     The cut-off comes from a histogram of the hashes' magnitudes. No task therefore gathers a
     language, and only the chosen texts are ever shuffled.
     """
-    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    usable = labelled.where(F.col("lang").isNotNull() & _has_letter())
     drawn = usable.select("lang", "text", F.shiftrightunsigned(F.xxhash64("text"), 2).alias("draw"))
     magnitude = F.floor(_STEPS_PER_DOUBLING * F.log2(F.col("draw") + 1))
     histogram = drawn.drop("text").distinct().groupBy("lang", magnitude).count()
