@@ -50,14 +50,23 @@ def salt(rows: DataFrame, *columns: str) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(partitions))
 
 
-def join_salted(rows: DataFrame, facts: DataFrame, key: str, split_by: str) -> DataFrame:
-    """Left-join one row of ``facts`` per ``key``, splitting hot keys by the column ``split_by``.
+def join_salted(
+    rows: DataFrame, facts: DataFrame, key: str, split_by: str, how: str = "left"
+) -> DataFrame:
+    """Join the ``facts`` of each row's ``key``, splitting hot keys by the column ``split_by``.
 
     A fact is copied only to the salts that its key's rows have, so rare keys cost nothing extra.
     """
     salted = rows.withColumn("_salt", salt(rows, split_by))
     copies = salted.select(key, "_salt").distinct().join(facts, key)
-    return salted.join(copies, [key, "_salt"], "left").drop("_salt")
+    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+
+
+def join_stored(rows: DataFrame, stored: DataFrame, key: str, split_by: str) -> DataFrame:
+    """Inner-join a stored table of fixed-width rows: by broadcast if they are few, else salted."""
+    if stored.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(stored), key)
+    return join_salted(materialize_as_table(rows), stored, key, split_by, "inner")
 
 
 def row_identity() -> Column:

@@ -3,7 +3,8 @@
 A mask hashes some positions of a run of words and ignores the others, so a replaced word spoils
 only the seeds that look at it (Ma, Tromp and Li, "PatternHunter", 2002). Benchmark and corpus seeds
 are joined, and the words around each hit are compared. Corpus seeds first pass a bit filter of the
-benchmark's seeds, so only a tiny part of them is shuffled; the filter never loses a hit.
+benchmark's seeds, so only a tiny part of them is shuffled; the filter never loses a hit. A small
+benchmark is broadcast; with a large one, the seeds of a much-copied passage are split over tasks.
 """
 
 from collections.abc import Iterator
@@ -18,8 +19,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spendpanel.llm.blocks import folded_characters, limit_batches, starts_of, text_blocks
-from spendpanel.llm.corpus import broadcast_if_few, by_identity, select_rows, texts
+from spendpanel.llm.corpus import by_identity, join_stored, select_rows, texts
 from spendpanel.operators.joins import join_on
+from spendpanel.runtime import materialize_as_table
 
 # The filter has at most 2 ** 22 words of 64 bits (32 MB). A benchmark of tens of millions of seeds
 # only makes it less selective.
@@ -77,12 +79,10 @@ def benchmark_overlaps(
     give their stretches once. If either table is empty, so is the result.
     """
     items = benchmark.select("item_id", "text").distinct()
-    tests = broadcast_if_few(_seed_rows(items, seeds))
+    tests = materialize_as_table(_seed_rows(items, seeds))
     candidates = _seed_rows(texts(documents), seeds, _seed_filter(tests)).drop("n_words")
-    hits = candidates.join(
-        tests.withColumnsRenamed({"position": "item_position", "context": "item_context"}), "seed"
-    )
-    return _merge(_verify(hits, seeds))
+    tests = tests.withColumnsRenamed({"position": "item_position", "context": "item_context"})
+    return _merge(_verify(join_stored(candidates, tests, "seed", "doc_id"), seeds))
 
 
 def flag_contaminated(

@@ -75,6 +75,16 @@ def test_short_items_must_be_whole_and_no_overlap_spans_two_rows(documents, tabl
     assert_same_rows(kept, documents(clean))
 
 
+def test_a_benchmark_too_large_to_broadcast_finds_every_copy(documents, table, monkeypatch):
+    monkeypatch.setattr("spendpanel.llm.corpus.MAX_BROADCAST_ROWS", -1)
+    benchmark = table(ITEMS, [(7, prose(7, 30)), (8, prose(7, 30)), (9, prose(9, 30))])
+    clean = [(n, prose(n, 40)) for n in range(300, 320)]
+    copies = [(n, f"two words {prose(7, 30)}") for n in (*range(200), None)]
+    overlaps = benchmark_overlaps(documents(clean + copies), benchmark)
+    assert_same_rows(overlaps, [(n, item, 2, 32, 0) for n, _ in copies for item in (7, 8)])
+    assert_same_rows(drop_contaminated(documents(clean + copies), benchmark), documents(clean))
+
+
 def test_an_empty_benchmark_flags_nothing(documents, table):
     flags = flag_contaminated(documents(ODD_DOCUMENTS), table(ITEMS, []))
     assert_same_rows(flags, [(doc_id, False, 0, 0) for doc_id, _ in ODD_DOCUMENTS])
