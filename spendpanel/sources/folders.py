@@ -15,6 +15,15 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def make_folder(spark: SparkSession, location: str) -> str:
+    """Create a folder that does not exist yet, and return its full name, with the file system."""
+    system, path = _resolve(spark, location)
+    if system.exists(path):
+        raise FileExistsError(f"{location} already exists")
+    system.mkdirs(path)
+    return system.makeQualified(path).toString()
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a name that is not taken yet."""
     (system, old), (_, new) = _resolve(spark, source), _resolve(spark, target)
