@@ -178,13 +178,15 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def archived_pages(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def archived_pages(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, gzip_level: int | None = None
+) -> DataFrame:
     """Archive all pages in ``out_dir``, and list what the archives hold for each when read back.
 
     A revisit has the size and digest of the payload that its response really contains.
     """
     folder = out_dir or new_run_folder(spark)
-    write_warc(PAGES.read(spark, data_dir), folder, UNKNOWN_CAPTURE_TIME)
+    write_warc(PAGES.read(spark, data_dir), folder, UNKNOWN_CAPTURE_TIME, gzip_level=gzip_level)
     records = read_warc(spark, folder).select(
         F.col("fields")[PAGE_ID_FIELD.lower()].cast("long").alias("page_id"),
         F.length("payload").cast("long").alias("payload_bytes"),

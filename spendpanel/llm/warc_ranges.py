@@ -40,6 +40,11 @@ class _Record(NamedTuple):
     successor: int
 
 
+def locate(uri: str) -> tuple[FileSystem, str]:
+    """The file system and path by which a task reaches a file that Spark has named."""
+    return FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", uri), safe="%/:@"))
+
+
 def scan_range(file: str, start: int, range_bytes: int) -> pa.RecordBatch:
     """Each candidate of a range, with the first of its successors that lies in a later range."""
     with _open(file) as source:
@@ -123,7 +128,7 @@ class _View:
 
 
 def _open(file: str) -> pa.NativeFile:
-    system, path = FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", file), safe="%/:@"))
+    system, path = locate(file)
     return system.open_input_file(path)
 
 

@@ -1,14 +1,24 @@
 """Writing web pages as WARC 1.1 archives, storing each repeated payload once."""
 
+import uuid
+import zlib
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendpanel.llm.blocks import limit_batches
 from spendpanel.llm.corpus import broadcast_if_few, salt
+from spendpanel.llm.warc_ranges import locate
 from spendpanel.operators.joins import with_group_values
+from spendpanel.sources.folders import make_folder, move, write_note
 
 PAGE_ID_FIELD = "WARC-Page-ID"
 
 _LINE_END = "\r\n"
+_RECORD_END = 2 * _LINE_END
+_GZIP_FORMAT = zlib.MAX_WBITS | 16
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -26,11 +36,18 @@ def payload_digest(payload: Column) -> Column:
     )
 
 
-def write_warc(pages: DataFrame, folder: str, captured_at: str, min_revisit_bytes: int = 0) -> None:
+def write_warc(
+    pages: DataFrame,
+    folder: str,
+    captured_at: str,
+    min_revisit_bytes: int = 0,
+    gzip_level: int | None = None,
+) -> None:
     """Write a record for each row of ``page_id``, ``url`` and ``html`` to a new folder.
 
-    Each task writes one uncompressed archive through Spark's file committer, so a lost task leaves
-    no partial file. ``captured_at`` is the records' date, such as ``2024-01-31T12:00:00Z``.
+    Each task writes one archive, which readers see only once it is complete. It is plain or, with a
+    ``gzip_level``, a ``.warc.gz`` file of one gzip member per record, as web crawls publish them.
+    ``captured_at`` is the records' date, such as ``2024-01-31T12:00:00Z``.
 
     The payload is the html in UTF-8, empty if null. Among equal payloads of at least
     ``min_revisit_bytes``, the page with the largest id is the response and the others are revisits
@@ -43,8 +60,33 @@ def write_warc(pages: DataFrame, folder: str, captured_at: str, min_revisit_byte
         {"digest": payload_digest(F.col("payload")), "salt": salt(rows, "page_id")}
     )
     large = rows.where(F.octet_length("payload") >= min_revisit_bytes)
-    records = rows.join(_shared_payloads(large), ["digest", "salt"], "left")
-    records.select(_record(captured_at)).write.text(folder, "none", lineSep=2 * _LINE_END)
+    marked = rows.join(_shared_payloads(large), ["digest", "salt"], "left")
+    records = marked.select(_record(captured_at).alias("record"))
+    if gzip_level is None:
+        records.write.text(folder, "none", lineSep=_RECORD_END)
+    else:
+        _write_gzipped(records, folder, gzip_level)
+
+
+def _write_gzipped(records: DataFrame, folder: str, level: int) -> None:
+    """Every attempt of a task writes a hidden draft; only those that Spark accepts get a name."""
+    spark = records.sparkSession
+    folder = make_folder(spark, folder)
+    limit_batches(spark)
+
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        draft = f"{folder}/_draft-{uuid.uuid4().hex}"
+        system, path = locate(draft.replace("%", "%25"))
+        with system.open_output_stream(path) as archive:
+            for batch in batches:
+                plain = batch[0].to_pylist()
+                archive.write(b"".join(zlib.compress(one, level, _GZIP_FORMAT) for one in plain))
+        yield pa.record_batch({"draft": [draft]})
+
+    ended = records.select(F.concat("record", F.lit(_RECORD_END)).cast("binary").alias("record"))
+    for number, (draft,) in enumerate(ended.mapInArrow(write, "draft string").collect()):
+        move(spark, draft, f"{folder}/part-{number:05}.warc.gz")
+    write_note(spark, f"{folder}/_SUCCESS", "")
 
 
 def _shared_payloads(rows: DataFrame) -> DataFrame:

@@ -88,17 +88,19 @@ def test_damage_is_an_error_or_ends_the_file(spark, tmp_path):
     assert_same_rows(read_warc(spark, str(tmp_path), 64, strict=False)[["payload"]], [(b"whole",)])
 
 
-def test_pages_come_back_with_each_payload_stored_once(spark, table, tmp_path):
+@pytest.mark.parametrize("gzip_level", [None, 1])
+def test_pages_come_back_with_each_payload_stored_once(spark, table, tmp_path, gzip_level):
     rows = [(n, f"http://a.test/{n}", html.decode()) for n, html in enumerate(FORGED * 2, 1)]
     rows += [(20, None, None), (21, "http://a.test/\r\nWARC-Type: x\r\n\r\n", ""), (22, "", "å😀")]
     rows += [(22, "", "å😀"), (None, "u", "å😀"), (None, "u", "alone"), (23, "u", "long " * 500_000)]
     rows += [(n, "u", "common") for n in range(100, 400)]
     clashing = dict.fromkeys(["digest", "payload", "salt", "response_id"], F.lit("x"))
     table(PAGES, rows).withColumns(clashing).write.parquet(str(tmp_path / "pages.parquet"))
-    listing = archived_pages(spark, str(tmp_path), str(tmp_path / "out"))
+    listing = archived_pages(spark, str(tmp_path), str(tmp_path / "out"), gzip_level)
     assert_same_rows(listing, list(plain_listing(rows)))
 
     data = b"".join(path.read_bytes() for path in (tmp_path / "out").glob("part-*"))
+    data = data if gzip_level is None else gzip.decompress(data)
     assert len(list(plain_records(data))) == len(rows)
     assert data.count(b"common") == 1
 
@@ -109,3 +111,15 @@ def test_small_payloads_can_be_left_as_responses(spark, table, tmp_path):
     found = read_warc(spark, str(tmp_path / "out")).select("record_type", "url", "payload")
     expected = [("revisit", "u%0A", b""), ("response", "about:blank", b"abc")]
     assert_same_rows(found, [("response", "u", b"ab")] * 2 + expected)
+
+
+@pytest.mark.parametrize("rows", [[], [(1, "u", "ab"), (2, "u", "cd")]])
+def test_gzipped_archives_hide_drafts_and_replace_nothing(spark, table, tmp_path, rows):
+    folder = tmp_path / "å b%20c"
+    write_warc(table(PAGES, rows), str(folder), CAPTURED_AT, gzip_level=6)
+    # Made up: what a task leaves behind when its executor is lost.
+    (folder / "_draft-lost").write_bytes(gzip.compress(record(b"ab"))[:-9])
+    expected = [(html.encode(),) for *_, html in rows]
+    assert_same_rows(read_warc(spark, str(folder))[["payload"]], expected)
+    with pytest.raises(FileExistsError):
+        write_warc(table(PAGES, rows), str(folder), CAPTURED_AT, gzip_level=6)
