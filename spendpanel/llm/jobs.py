@@ -179,7 +179,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def archived_pages(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, gzip_level: int | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, gzip_level: int | None = 1
 ) -> DataFrame:
     """Archive all pages in ``out_dir``, and list what the archives hold for each when read back.
 
