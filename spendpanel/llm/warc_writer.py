@@ -3,6 +3,7 @@
 import uuid
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -53,7 +54,7 @@ def write_warc(
     ``min_revisit_bytes``, the page with the largest id is the response and the others are revisits
     of it; a repeated row is written again, as the same record. A null id is the smallest and is
     left out of the header. A null URL becomes ``about:blank``, and line ends in one are
-    percent-encoded. An empty table gives an archive without records.
+    percent-encoded. An empty table gives a folder without records.
     """
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("payload"))
     rows = rows.withColumns(
@@ -75,10 +76,12 @@ def _write_gzipped(records: DataFrame, folder: str, level: int) -> None:
     limit_batches(spark)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if (first := next(batches, None)) is None:
+            return
         draft = f"{folder}/_draft-{uuid.uuid4().hex}"
         system, path = locate(draft.replace("%", "%25"))
         with system.open_output_stream(path) as archive:
-            for batch in batches:
+            for batch in chain([first], batches):
                 plain = batch[0].to_pylist()
                 archive.write(b"".join(zlib.compress(one, level, _GZIP_FORMAT) for one in plain))
         yield pa.record_batch({"draft": [draft]})

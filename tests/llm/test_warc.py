@@ -117,6 +117,7 @@ def test_small_payloads_can_be_left_as_responses(spark, table, tmp_path):
 def test_gzipped_archives_hide_drafts_and_replace_nothing(spark, table, tmp_path, rows):
     folder = tmp_path / "å b%20c"
     write_warc(table(PAGES, rows), str(folder), CAPTURED_AT, gzip_level=6)
+    assert all(archive.stat().st_size for archive in folder.glob("*.warc.gz"))
     # Made up: what a task leaves behind when its executor is lost.
     (folder / "_draft-lost").write_bytes(gzip.compress(record(b"ab"))[:-9])
     expected = [(html.encode(),) for *_, html in rows]
