@@ -11,6 +11,8 @@ from spendpanel.runtime import materialize_as_table
 MAX_BROADCAST_ROWS = 250_000
 
 _SMALL_INPUT_BYTES = 256 << 20
+# The smallest share of rows that Spark's search for frequent items accepts.
+_LEAST_SUPPORT = 1e-4
 
 
 def texts(documents: DataFrame) -> DataFrame:
@@ -46,8 +48,7 @@ def broadcast_if_few(rows: DataFrame) -> DataFrame:
 
 def salt(rows: DataFrame, *columns: str) -> Column:
     """A number that splits the rows of any one key over as many groups as there are partitions."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return F.pmod(F.xxhash64(*columns), F.lit(partitions))
+    return F.pmod(F.xxhash64(*columns), F.lit(_partitions(rows)))
 
 
 def join_salted(
@@ -62,6 +63,22 @@ def join_salted(
     return salted.join(copies, [key, "_salt"], how).drop("_salt")
 
 
+def salt_hot_keys(
+    rows: DataFrame, facts: DataFrame, key: str, split_by: str
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a ``_salt`` to join on, for keys that are too many for ``join_salted``.
+
+    A pass of bounded memory, without shuffling rows, names every key that could fill a partition
+    alone. Only such keys' rows are split by ``split_by``, and only their facts are copied.
+    """
+    partitions, hashed = _partitions(rows), F.xxhash64(key)
+    support = max(1 / partitions, _LEAST_SUPPORT)
+    hot = hashed.isin(rows.select(hashed.alias("key")).freqItems(["key"], support).first()[0])
+    own = F.when(hot, salt(rows, split_by).cast("int")).otherwise(0)
+    every = F.explode(F.sequence(F.lit(0), F.when(hot, partitions - 1).otherwise(0)))
+    return rows.withColumn("_salt", own), facts.withColumn("_salt", every)
+
+
 def join_stored(rows: DataFrame, stored: DataFrame, key: str, split_by: str) -> DataFrame:
     """Inner-join a stored table of fixed-width rows: by broadcast if they are few, else salted."""
     if stored.count() <= MAX_BROADCAST_ROWS:
@@ -85,3 +102,7 @@ def select_rows(documents: DataFrame, listed: DataFrame, keep: bool) -> DataFram
     identities = broadcast_if_few(listed.select(F.col("doc_id").alias("identity")))
     how = "left_semi" if keep else "left_anti"
     return documents.join(identities, row_identity() == identities["identity"], how)
+
+
+def _partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -28,7 +28,7 @@ from spendpanel.llm.blocks import (
     starts_of,
     text_blocks,
 )
-from spendpanel.llm.corpus import texts
+from spendpanel.llm.corpus import salt_hot_keys, texts
 from spendpanel.runtime import materialize_as_table
 
 # The token that ends each text and is the context of its first word. No word is empty.
@@ -201,17 +201,18 @@ def score_texts(documents: DataFrame, tree: SuffixTree) -> DataFrame:
     used. A null or empty text is just its end. Every row is scored on its own, whether its id is
     null or repeated, and an empty table gives an empty result.
 
-    Frequent tokens are scored where they stand. Only rare ones are joined to the vocabulary, so
-    the common words of a corpus never pile up in one task.
+    Frequent tokens are scored where they stand. Only rare ones are joined to the vocabulary, and
+    one that was rare in training but is common in these texts is split over tasks.
     """
     states = share(tree.states)
     parts = per_text(lambda block: states.value.score(block), F.col("text"), _PARTIAL_SCORE)
     scored = texts(documents).select("doc_id", parts.alias("parts")).select("doc_id", "parts.*")
     scored = materialize_as_table(scored.withColumn("row", F.monotonically_increasing_id()))
+    token = F.explode(F.split("rare_words", " ")).alias("token")
+    asked = scored.where("rare_words != ''").select("row", token)
+    asked, vocabulary = salt_hot_keys(asked, tree.vocabulary, "token", "row")
     rare = (
-        scored.where("rare_words != ''")
-        .select("row", F.explode(F.split("rare_words", " ")).alias("token"))
-        .join(tree.vocabulary, "token")
+        asked.join(vocabulary, ["token", "_salt"])
         .groupBy("row")
         .agg(F.expr("count(*) AS rare_known"), F.expr("sum(log10(count + 1)) AS rare_log_counts"))
     )

@@ -7,6 +7,7 @@ from functools import cache
 
 import pytest
 
+from spendpanel.llm.corpus import salt_hot_keys
 from spendpanel.llm.suffix_tree import END, fit_suffix_tree, score_texts
 from tests.helpers import assert_same_rows, records
 from tests.llm.samples import ODD_DOCUMENTS, prose, words
@@ -96,6 +97,22 @@ def test_long_contexts_tell_right_from_wrong_and_long_texts_are_scored_whole(doc
     assert long["n_tokens"] == long["n_known"] == 500_001
 
 
+def test_a_word_that_was_rare_in_training_may_fill_the_scored_texts(documents, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    training = ["a a a seldom", "a a a once"]
+    tree, plain = fit_suffix_tree(documents(list(enumerate(training)))), PlainTree(training)
+    rows = [(n, f"seldom unseen a seldom w{n}") for n in range(100)] + [(None, "once")]
+    scores = score_texts(documents(rows), tree).drop("mean_context")
+    assert_same_rows(scores, [(doc_id, *plain.score(text)) for doc_id, text in rows])
+
+
+def test_a_key_with_a_third_of_the_rows_is_split_and_few_facts_are_copied(spark):
+    rows = spark.range(3000).selectExpr("id", "IF(id % 3 = 0, 0, id) AS token")
+    rows, facts = salt_hot_keys(rows, spark.range(3000).toDF("token"), "token", "id")
+    assert rows.groupBy("token", "_salt").count().selectExpr("max(count)").first()[0] < 200
+    assert facts.count() < 3100 and rows.join(facts, ["token", "_salt"]).count() == 3000
+
+
 def test_independent_words_leave_no_context(documents):
     chance = random.Random(0)
     rows = [(n, " ".join(chance.choices("abcdefgh", k=300))) for n in range(30)]
