@@ -4,134 +4,82 @@ As in Ron, Singer and Tishby, "The Power of Amnesia" (1996), contexts grow one w
 frequent context becomes a state only if what follows it diverges from what its shorter suffix
 predicts, and a token is scored by the longest state that its history ends in.
 
-The root is an add-one distribution over the whole vocabulary and one unknown word. It grows with
-the corpus and stays a table. A deeper state lists the tokens that passed the divergence test, with
-counts smoothed towards its suffix, and shares the remaining probability out as its suffix does.
+The root is an add-one distribution over the whole vocabulary and one unknown word. A deeper state
+lists the tokens that passed the divergence test, with counts smoothed towards its suffix, and
+shares the remaining probability out as its suffix does.
+
+Each state thus multiplies its suffix's probability by a factor, so a text's log probability is a
+sum of weights over the runs of tokens in it. The weights grow with the corpus and stay a table.
 """
 
 import math
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendpanel.llm.blocks import (
-    limit_batches,
-    per_text,
-    share,
-    split_words,
-    starts_of,
-    text_blocks,
-)
+from spendpanel.llm.blocks import BATCH_BYTES, limit_batches, per_text, share, split_words
 from spendpanel.llm.corpus import salt_hot_keys, texts
-from spendpanel.runtime import materialize_as_table
-
-# The token that ends each text and is the context of its first word. No word is empty.
-END = ""
+from spendpanel.llm.word_runs import END, Sieve, Tokens, as_lines, count_runs
+from spendpanel.operators.joins import stack
+from spendpanel.runtime import Passes, materialize_as_table
 
-_END_SYMBOL, _RARE = 0, -1
-_PENDING_RUNS = 1 << 22
-_PARTIAL_SCORE = """struct<n_tokens: long, n_known: long, log_counts: double, gain: double,
-    context_words: long, rare_words: string>"""
+# What a run adds to a text each time it occurs there.
+_WEIGHTS = ("n_known", "log_counts", "gain", "context_words")
+_PARTIAL_SCORE = """struct<n_tokens: long, n_known: double, log_counts: double, gain: double,
+    context_words: double, rare_runs: string>"""
 
 
 @dataclass(frozen=True)
-class _Level:
-    """The contexts of one length, which are the frequent runs of the level before.
-
-    ``runs`` holds ``context * alphabet size + symbol`` for each frequent continuation. ``gain`` is
-    the log10 of a run's probability over the root's, NaN unless its state lists it. ``escape`` is
-    the log10 weight that a context gives its suffix, NaN unless the context is a state.
-    """
+class _CommonRuns:
+    """The runs whose weights every task holds, and a sieve of all weighted runs beyond words."""
 
-    runs: pd.Index
-    gain: np.ndarray
-    escape: np.ndarray
-
-
-@dataclass(frozen=True)
-class _States:
-    """The frequent tokens with their counts, and the levels of contexts made of them."""
-
-    alphabet: pa.Array
-    counts: np.ndarray
-    levels: tuple[_Level, ...] = ()
-
-    def encode(self, block: pa.Array) -> tuple[np.ndarray, np.ndarray, pa.Array]:
-        """An end and then all texts' symbols, each text's number of tokens, and the rare words."""
-        words, owners = split_words(pc.ascii_lower(block))
-        known = pc.index_in(words, self.alphabet)
-        sizes = np.bincount(owners, minlength=len(block))
-        symbols = np.insert(known.fill_null(_RARE).to_numpy(), starts_of(sizes), _END_SYMBOL)
-        return symbols.astype(np.int64), sizes + 1, words.filter(known.is_null())
-
-    def walk(self, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Per level: the places that follow a frequent context, that context, and their run."""
-        runs = symbols
-        for depth, level in enumerate(self.levels):
-            places = _continuations(symbols, runs, depth)
-            contexts, symbol = runs[places - 1], symbols[places]
-            keys = np.where(symbol == _RARE, -1, contexts * len(self.alphabet) + symbol)
-            runs = np.full(len(symbols), _RARE)
-            runs[places] = level.runs.get_indexer(keys)
-            yield places, contexts, runs
-
-    def longer_runs(self, block: pa.Array) -> np.ndarray:
-        """The keys of the next level's runs, where both shorter runs within them are frequent."""
-        symbols = self.encode(block)[0]
-        runs = [symbols, *(found for _, _, found in self.walk(symbols))][-1]
-        places = _continuations(symbols, runs, len(self.levels))
-        places = places[runs[places] != _RARE]
-        return runs[places - 1] * len(self.alphabet) + symbols[places]
+    runs: pa.Array
+    weights: dict[str, np.ndarray]
+    weighted: Sieve
+    longest: int
 
     def score(self, block: pa.Array) -> pa.Array:
-        """All of each text's score that does not need the counts of its rare words."""
-        symbols, sizes, rare_words = self.encode(block)
-        gain, settled = np.zeros(len(symbols)), np.zeros(len(symbols), bool)
-        longest = np.zeros(len(symbols), np.int64)
-        for depth, (places, contexts, runs) in reversed(list(enumerate(self.walk(symbols)))):
-            level = self.levels[depth]
-            in_state = ~np.isnan(level.escape[contexts]) & ~settled[places]
-            places, contexts = places[in_state], contexts[in_state]
-            listed = np.where(runs[places] == _RARE, np.nan, level.gain[runs[places]])
-            settled[places] = ~np.isnan(listed)
-            gain[places] += np.where(settled[places], listed, level.escape[contexts])
-            longest[places] = np.maximum(longest[places], depth + 1)
-
-        def by_text(values: np.ndarray) -> np.ndarray:
-            return np.add.reduceat(values[1:], starts_of(sizes)[:-1])
-
-        counts = np.where(symbols == _RARE, 0, self.counts[symbols])
-        rare = pa.ListArray.from_arrays(starts_of(by_text(symbols == _RARE)), rare_words)
-        parts = {
-            "n_tokens": sizes,
-            "n_known": by_text(counts > 0),
-            "log_counts": by_text(np.log10(counts + 1)),
-            "gain": by_text(gain),
-            "context_words": by_text(longest),
-            "rare_words": pc.binary_join(rare, " "),
-        }
+        """Each text's sums over its common runs, and the other runs in it that may have weights."""
+        tokens, runs, owners = Tokens(block), [], []
+        for length in range(1, self.longest + 1):
+            places = tokens.places(length)
+            if length > 1:
+                places = places[self.weighted.passes(tokens.hashes(length)[places])]
+            runs.append(tokens.spell(places, length))
+            owners.append(tokens.owners[places])
+        runs, owners = pa.concat_arrays(runs), np.concatenate(owners)
+        found = pc.index_in(runs, self.runs).fill_null(-1).to_numpy()
+        rare = np.flatnonzero(found < 0)
+        rare = rare[np.argsort(owners[rare], kind="stable")]
+        holders, common = owners[found >= 0], found[found >= 0]
+
+        parts = {"n_tokens": tokens.sizes}
+        for name, weights in self.weights.items():
+            parts[name] = np.bincount(holders, weights[common], len(block))
+        sizes = np.bincount(owners[rare], minlength=len(block))
+        parts["rare_runs"] = as_lines(runs.take(rare), sizes)
         return pa.StructArray.from_arrays(list(parts.values()), list(parts))
 
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """A fitted model: every training ``token`` with its ``count``, their totals, and the states."""
+    """A fitted model: every training ``token`` with its ``count``, their totals, and the weights.
+
+    ``states_by_depth`` tells how many contexts of one, two and more words became states.
+    """
 
     vocabulary: DataFrame
     n_tokens: int
     n_distinct: int
-    states: _States
-
-    @property
-    def states_by_depth(self) -> list[int]:
-        """How many contexts of one, two and more words passed the divergence test."""
-        return [int(np.isfinite(level.escape).sum()) for level in self.states.levels]
+    states_by_depth: list[int]
+    common: _CommonRuns
+    rare: DataFrame
 
 
 def fit_suffix_tree(
@@ -145,52 +93,55 @@ def fit_suffix_tree(
     """Learn from every row's whole ``text``, with one exact count of the corpus per depth.
 
     Tokens are runs of anything but ASCII white space, with A-Z lower-cased, and then ``END``; a
-    null text is an empty one. A run of tokens is frequent if it occurs ``min_count`` times and
-    makes up ``min_share`` of all positions, so no level has more than ``1 / min_share`` of them.
+    null text is an empty one. Every run of tokens that occurs ``min_count`` times is tested.
     A context is retained if, for some token, its count times the Kullback-Leibler divergence from
     its suffix reaches ``min_divergence`` nats. ``smoothing`` is the weight of the suffix's
     distribution, in observations. Repeated rows count again, and an empty table gives a model to
     which all words are unknown.
+
+    ``min_share`` changes no score. Runs that make up this share of all positions, at most
+    ``1 / min_share`` of each length, are broadcast for scoring, and the others are joined.
     """
     spark, corpus = documents.sparkSession, texts(documents).select("text")
     limit_batches(spark)
     counted = corpus.mapInArrow(_count_tokens, "token string, count long")
     vocabulary = materialize_as_table(counted.groupBy("token").agg(F.sum("count").alias("count")))
     n_tokens, n_distinct = vocabulary.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
-    frequent = F.col("count") >= max(min_count, math.ceil(min_share * n_tokens))
-    common = vocabulary.where(frequent | (F.col("token") == END)).toArrow().sort_by("token")
-    if not n_tokens:
-        common = pa.table({"token": [END], "count": [0]})
-    states = _States(common["token"].combine_chunks(), common["count"].to_numpy())
-
-    size = len(states.alphabet)
-    root = (states.counts + 1) / (n_tokens + n_distinct + 1)
-    counts, probabilities, suffixes = states.counts, root, None
-    for _ in range(max_context):
-        found = _count_runs(corpus, states).where(frequent).toArrow().sort_by("run")
-        if not len(found):
+    root, count = vocabulary.withColumnRenamed("token", "run"), F.col("count")
+    words = root.selectExpr("run", "count", "1D", "log10(count + 1)", "0D", "0D")
+    parts = [words.toDF("run", "count", *_WEIGHTS)]
+
+    probability = (count + 1) / (n_tokens + n_distinct + 1)
+    shorter, sieve = root.where(count >= min_count).withColumn("probability", probability), None
+    levels, passes = [], Passes()
+    for depth in range(1, max_context + 1):
+        runs = passes.store(count_runs(corpus, depth + 1, min_count, n_tokens, sieve))
+        if runs.isEmpty():
             break
-        runs, run_counts = found["run"].to_numpy(), found["count"].to_numpy()
-        contexts, symbols = np.divmod(runs, size)
-        if states.levels:
-            suffixes = states.levels[-1].runs.get_indexer(suffixes[contexts] * size + symbols)
-        else:
-            suffixes = symbols
-        expected, seen = probabilities[suffixes], counts[contexts]
-        listed = seen * _divergence(run_counts / seen, expected) >= min_divergence
-        smoothed = (run_counts + smoothing * expected) / (seen + smoothing)
-        taken, replaced, entries = (
-            np.bincount(contexts, listed * mass, len(counts)) for mass in (smoothed, expected, 1)
-        )
-        escape = (1 - taken) / (1 - replaced)
-        counts, probabilities = run_counts, np.where(listed, smoothed, escape[contexts] * expected)
-        level = _Level(
-            pd.Index(runs),
-            np.where(listed, np.log10(smoothed / root[symbols]), np.nan),
-            np.where(entries > 0, np.log10(escape), np.nan),
-        )
-        states = _States(states.alphabet, states.counts, (*states.levels, level))
-    return SuffixTree(vocabulary, n_tokens, n_distinct, states)
+        tested = passes.store(_test_runs(runs, shorter, depth, min_divergence, smoothing))
+        states = materialize_as_table(_states(tested))
+        level = materialize_as_table(_with_probabilities(tested, states))
+        parts.append(level.where("listed").select("run", "count", "gain"))
+        levels.append(states.withColumn("depth", F.lit(depth)))
+        if depth < max_context:
+            shorter, sieve = level, Sieve.of(level)
+    if levels:
+        parts.append(_state_weights(stack(levels)))
+
+    sums = (F.expr(f"coalesce(sum({name}), 0D) AS {name}") for name in _WEIGHTS)
+    weights = passes.store(stack(parts).groupBy("run").agg(F.max("count").alias("count"), *sums))
+    is_common = (count >= max(min_count, math.ceil(min_share * n_tokens))) | (F.col("run") == END)
+    held = weights.where(is_common).drop("count").toArrow()
+    if not n_tokens:
+        held = pa.table({"run": [END], **dict.fromkeys(_WEIGHTS, [0.0])})
+    common = _CommonRuns(
+        held["run"].combine_chunks(),
+        {name: held[name].to_numpy() for name in _WEIGHTS},
+        Sieve.of(weights.where("n_known = 0")),
+        len(levels) + 1,
+    )
+    sizes = [states.count() for states in levels]
+    return SuffixTree(vocabulary, n_tokens, n_distinct, sizes, common, weights.where(~is_common))
 
 
 def score_texts(documents: DataFrame, tree: SuffixTree) -> DataFrame:
@@ -201,45 +152,106 @@ def score_texts(documents: DataFrame, tree: SuffixTree) -> DataFrame:
     used. A null or empty text is just its end. Every row is scored on its own, whether its id is
     null or repeated, and an empty table gives an empty result.
 
-    Frequent tokens are scored where they stand. Only rare ones are joined to the vocabulary, and
-    one that was rare in training but is common in these texts is split over tasks.
+    Common runs are scored where they stand. Only rare ones are joined to their weights, and one
+    that was rare in training but is common in these texts is split over tasks.
     """
-    states = share(tree.states)
-    parts = per_text(lambda block: states.value.score(block), F.col("text"), _PARTIAL_SCORE)
+    common = share(tree.common)
+    parts = per_text(
+        lambda block: common.value.score(block), F.col("text"), _PARTIAL_SCORE, BATCH_BYTES // 2
+    )
     scored = texts(documents).select("doc_id", parts.alias("parts")).select("doc_id", "parts.*")
     scored = materialize_as_table(scored.withColumn("row", F.monotonically_increasing_id()))
-    token = F.explode(F.split("rare_words", " ")).alias("token")
-    asked = scored.where("rare_words != ''").select("row", token)
-    asked, vocabulary = salt_hot_keys(asked, tree.vocabulary, "token", "row")
+    run = F.explode(F.split("rare_runs", "\n")).alias("run")
+    asked = scored.where("rare_runs != ''").select("row", run)
     rare = (
-        asked.join(vocabulary, ["token", "_salt"])
+        _join_split(asked, tree.rare, "run", "row")
         .groupBy("row")
-        .agg(F.expr("count(*) AS rare_known"), F.expr("sum(log10(count + 1)) AS rare_log_counts"))
+        .agg(*(F.sum(name).alias(f"rare_{name}") for name in _WEIGHTS))
     )
-    log_total = math.log10(tree.n_tokens + tree.n_distinct + 1)
-    base = f"log_counts + coalesce(rare_log_counts, 0) - n_tokens * {log_total}D"
-    return scored.join(rare, "row", "left").selectExpr(
+    totals = {name: F.expr(f"{name} + coalesce(rare_{name}, 0)") for name in _WEIGHTS}
+    summed = scored.join(rare, "row", "left").withColumns(totals)
+    base = f"log_counts - n_tokens * {math.log10(tree.n_tokens + tree.n_distinct + 1)}D"
+    return summed.selectExpr(
         "doc_id",
         "n_tokens",
-        "n_known + coalesce(rare_known, 0) AS n_known",
+        "bigint(n_known) AS n_known",
         f"{base} AS base_score",
         f"{base} + gain AS score",
         "context_words / n_tokens AS mean_context",
     )
 
 
-def _continuations(symbols: np.ndarray, runs: np.ndarray, depth: int) -> np.ndarray:
-    """The places right after a frequent run. Of the text before, only the end is a context."""
-    usable = runs[:-1] != _RARE
-    if depth:
-        usable &= symbols[:-1] != _END_SYMBOL
-    return np.flatnonzero(usable) + 1
+def _test_runs(
+    runs: DataFrame, shorter: DataFrame, depth: int, min_divergence: float, smoothing: float
+) -> DataFrame:
+    """Whether each run's last token is ``listed``, for diverging from what the suffix expects."""
+    context, suffix = (F.substring_index("run", " ", words) for words in (depth, -depth))
+    runs = runs.withColumns({"context": context, "suffix": suffix})
+    contexts = shorter.selectExpr("run AS context", "count AS seen")
+    suffixes = shorter.selectExpr("run AS suffix", "probability AS expected")
+    # Both salts are found before either join, so that neither join is computed twice.
+    runs, suffixes = (
+        side.withColumnRenamed("_salt", "suffix_salt")
+        for side in salt_hot_keys(runs, suffixes, "suffix", "run")
+    )
+    joined = _join_split(runs, contexts, "context", "run").join(suffixes, ["suffix", "suffix_salt"])
+    count, seen, expected = F.col("count"), F.col("seen"), F.col("expected")
+    listed = (seen * _divergence(count / seen, expected) >= min_divergence).alias("listed")
+    smoothed = ((count + smoothing * expected) / (seen + smoothing)).alias("smoothed")
+    return joined.select("run", "context", count, seen, expected, listed, smoothed)
+
+
+def _states(tested: DataFrame) -> DataFrame:
+    """Each ``context`` that lists a token, and the weight it gives its suffix, as ``escape``."""
+    escape = _rest(F.sum("smoothed")) / _rest(F.sum("expected"))
+    return tested.where("listed").groupBy("context", "seen").agg(escape.alias("escape"))
+
+
+def _with_probabilities(tested: DataFrame, states: DataFrame) -> DataFrame:
+    """Each run's ``probability``, and the log10 ``gain`` of a listed one over escaping."""
+    runs = _join_split(tested, states.drop("seen"), "context", "run", "left")
+    escaped = "coalesce(`escape`, 1) * expected"
+    return runs.selectExpr(
+        "run",
+        "count",
+        "listed",
+        f"IF(listed, smoothed, {escaped}) AS probability",
+        f"IF(listed, log10(smoothed / ({escaped})), 0) AS gain",
+    )
+
+
+def _state_weights(states: DataFrame) -> DataFrame:
+    """Each state's log10 escape, and its words beyond the longest other state that it ends in."""
+    endings = "explode(transform(sequence(1, depth), n -> substring_index(context, ' ', -n)))"
+    asked = states.withColumn("ending", F.expr(endings)).where("ending != context")
+    known = states.selectExpr("context AS ending", "depth AS covered")
+    found = _join_split(asked.select("context", "ending"), known, "ending", "context")
+    return (
+        stack([states, found.select("context", "covered")])
+        .groupBy(F.col("context").alias("run"))
+        .agg(
+            F.max("seen").alias("count"),
+            F.log10(F.max("escape")).alias("gain"),
+            F.expr("double(max(depth) - coalesce(max(covered), 0)) AS context_words"),
+        )
+    )
+
+
+def _join_split(
+    rows: DataFrame, facts: DataFrame, key: str, split_by: str, how: str = "inner"
+) -> DataFrame:
+    rows, facts = salt_hot_keys(rows, facts, key, split_by)
+    return rows.join(facts, [key, "_salt"], how).drop("_salt")
+
 
+def _rest(probability: Column) -> Column:
+    return F.greatest(1 - probability, F.lit(sys.float_info.min))
 
-def _divergence(observed: np.ndarray, expected: np.ndarray) -> np.ndarray:
+
+def _divergence(observed: Column, expected: Column) -> Column:
     """Kullback-Leibler divergence of "this token or another", in nats per observation."""
-    others = np.maximum(1 - observed, np.finfo(float).tiny)
-    return observed * np.log(observed / expected) + others * np.log(others / (1 - expected))
+    others = _rest(observed)
+    return observed * F.ln(observed / expected) + others * F.ln(others / _rest(expected))
 
 
 def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -247,25 +259,3 @@ def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         counted = pc.value_counts(split_words(pc.ascii_lower(batch["text"]))[0])
         yield pa.record_batch(counted.flatten(), ["token", "count"])
         yield pa.record_batch({"token": [END], "count": [len(batch)]})
-
-
-def _count_runs(corpus: DataFrame, states: _States) -> DataFrame:
-    """Count the runs that are one token longer than those of the last level."""
-    shared = share(states)
-
-    def tally(keys: list[np.ndarray]) -> pa.RecordBatch:
-        counted = np.unique(np.concatenate(keys), return_counts=True)
-        return pa.record_batch(list(counted), ["run", "count"])
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending = []
-        for batch in batches:
-            pending += [shared.value.longer_runs(block) for _, block in text_blocks(batch["text"])]
-            if sum(map(len, pending)) > _PENDING_RUNS:
-                yield tally(pending)
-                pending = []
-        if pending:
-            yield tally(pending)
-
-    counted = corpus.mapInArrow(count, "run long, count long")
-    return counted.groupBy("run").agg(F.sum("count").alias("count"))

@@ -55,6 +55,14 @@ class PlainTree:
         )
         return len(places), sum(self.counts[tokens[k],] > 0 for k in places), base, full
 
+    def mean_context(self, text):
+        tokens = (END, *words(text))
+        longest = (
+            max(n for n in range(min(k, 3) + 1) if not n or self.listed(tokens[k - n : k]))
+            for k in range(1, len(tokens) + 1)
+        )
+        return sum(longest) / len(tokens)
+
 
 def sentences(seed, n):
     """Made-up text in which the last word of a phrase depends on the one three places before."""
@@ -84,6 +92,23 @@ def test_scores_match_a_plain_tree(documents, training, tree):
         assert sum(plain.probability(context, token) for token in outcomes) == pytest.approx(1)
 
 
+@pytest.mark.parametrize("min_share", [0.01, 1.0])
+def test_runs_with_a_tiny_share_of_the_corpus_are_learned_too(documents, training, min_share):
+    training = training + [(200 + n, "a passage that only five texts share") for n in range(5)]
+    plain = PlainTree(text for _, text in training)
+    assert "that" in plain.listed(("passage",))
+    tree = fit_suffix_tree(documents(training), min_share=min_share)
+    rows = training + [(300, "so a passage that only six texts share"), (301, sentences(100, 50))]
+    expected = [(doc_id, *plain.score(text), plain.mean_context(text)) for doc_id, text in rows]
+    assert_same_rows(score_texts(documents(rows), tree), expected)
+
+
+def test_an_overfull_sieve_changes_no_score(documents, training, tree, monkeypatch):
+    monkeypatch.setattr("spendpanel.llm.word_runs.MAX_SIEVE_CELLS", 1)
+    rows = documents(training)
+    assert_same_rows(score_texts(rows, fit_suffix_tree(rows)), score_texts(rows, tree))
+
+
 def test_long_contexts_tell_right_from_wrong_and_long_texts_are_scored_whole(documents, tree):
     rows = [
         (0, "red and then green so blue and then gold"),
