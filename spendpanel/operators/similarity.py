@@ -8,7 +8,8 @@ therefore tends to put similar ones side by side, and every member can contribut
 Neighbours in such an order are candidates, and candidates are compared by their true overlap. A
 vector has the same few neighbours however many share its samples, so a member that everyone holds
 is neither a hot key nor a reason to leave anyone out. The number of orders is doubled until new
-ones stop finding better peers.
+ones stop finding better peers. That is judged for each class of like vectors on its own, so the
+many that find a peer at once cannot end the search for those that need longer.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,12 +19,14 @@ from spendpanel.functions.arithmetic import or_zero
 from spendpanel.operators.joins import join_on, with_group_values
 from spendpanel.runtime import materialize_as_table, spread
 
-# The search ends when doubling it gains more than GAIN for fewer than UNSETTLED of the entities.
+# A class is settled when a doubling gains more than GAIN for at most UNSETTLED of its entities.
 GAIN, UNSETTLED = 0.04, 0.04
 
 _FIRST_ORDERS = 8
 _SAMPLES_PER_ORDER = 6
 _NEIGHBOURS_PER_SIDE = 2
+_OVERLAP_BANDS = 4
+_HASH_BITS = 57
 _VECTOR = ["scope", "id"]
 
 
@@ -40,11 +43,15 @@ def nearest_by_overlap(
     orders = range(_FIRST_ORDERS)
     pairs = _heaviest_holders(vectors).union(_neighbours(vectors, orders))
     best = materialize_as_table(_choose(_measure(pairs, vectors)))
-    while best.select(F.avg(F.col("gained").cast("int")) > UNSETTLED).first()[0]:
+    unsettled = best.select(*_VECTOR)
+    while not unsettled.isEmpty():
         orders = range(orders.stop, 2 * orders.stop)
-        offers = _measure(_neighbours(vectors, orders), vectors)
-        held = best.drop("gained").withColumn("is_new", F.lit(False))
+        # A peer may be of any class, so a scope is searched whole while any of it is unsettled.
+        searched = join_on(vectors, unsettled.select("scope").distinct(), ["scope"], "left_semi")
+        offers = _measure(_neighbours(searched, orders), vectors)
+        held = best.drop("held").withColumn("is_new", F.lit(False))
         best = materialize_as_table(_choose(offers.unionByName(held)))
+        unsettled = materialize_as_table(_gaining(join_on(best, unsettled, _VECTOR, "left_semi")))
 
     entities = vectors.select("entity", *_VECTOR).distinct()
     chosen = join_on(entities, best, _VECTOR, "left")
@@ -59,7 +66,8 @@ def nearest_by_overlap(
 def _with_ids(vectors: DataFrame) -> DataFrame:
     """Add an ``id`` whose top bits are the order of magnitude of the vector's length."""
     sized = with_group_values(vectors, ["entity", "scope"], size=F.count("*"))
-    number = "shiftleft(ceil(log2(size)), 57) | shiftrightunsigned(xxhash64(entity), 7)"
+    hashed = f"shiftrightunsigned(xxhash64(entity), {64 - _HASH_BITS})"
+    number = f"shiftleft(ceil(log2(size)), {_HASH_BITS}) | {hashed}"
     return sized.withColumn("id", F.expr(number)).drop("size")
 
 
@@ -120,12 +128,25 @@ def _measure(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
 
 
 def _choose(offers: DataFrame) -> DataFrame:
-    """Each vector's best offer, and whether it has ``gained`` much over the one it held."""
+    """Each vector's best offer, and the overlap that it ``held`` before the new ones."""
     # Rounding keeps the last bits of a sum, which vary from run to run, out of the choice.
     best = F.max(F.struct(F.round("overlap", 12), "peer_id", "overlap"))
     held = F.max(F.when(F.col("is_new"), 0).otherwise(F.col("overlap")))
     return offers.groupBy(*_VECTOR).agg(
         best["peer_id"].alias("peer_id"),
         best["overlap"].alias("overlap"),
-        (best["overlap"] - held > GAIN).alias("gained"),
+        held.alias("held"),
     )
+
+
+def _gaining(best: DataFrame) -> DataFrame:
+    """The vectors of the classes that the last doubling did not settle.
+
+    A class shares a scope, a magnitude of length and a band of the overlap held. The band parts
+    vectors that have a near twin from equally long ones whose peers are all distant.
+    """
+    band = F.ceil(F.round("held", 12) * _OVERLAP_BANDS)
+    classed = best.withColumns({"length": F.shiftright("id", _HASH_BITS), "band": band})
+    gained = F.avg((F.col("overlap") - F.col("held") > GAIN).cast("int"))
+    judged = with_group_values(classed, ["scope", "length", "band"], gained=gained)
+    return judged.where(F.col("gained") > UNSETTLED).select(*_VECTOR)

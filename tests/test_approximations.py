@@ -115,3 +115,21 @@ def test_peers_are_nearly_the_best_however_spending_is_spread(table, shape):
         shortfalls.append(shared.sum(axis=1).max() - overlap)
     assert len(shortfalls) == len(weights)
     assert np.quantile(shortfalls, 0.95) <= 0.05
+
+
+def test_many_easy_buyers_do_not_end_the_search_for_diversified_ones(table):
+    chance, n_diversified, n_concentrated = np.random.default_rng(0), 1200, 8000
+    revenue = np.vstack([spread_out(chance, 30, 200) for _ in range(n_diversified // 400)])
+    weights = revenue / revenue.sum(axis=1, keepdims=True)
+    rows = [(str(b), str(s), 2020, revenue[b, s]) for b, s in np.argwhere(revenue)]
+    rows += [(f"small {n}", f"local {n // 2}", 2020, 1.0) for n in range(n_concentrated)]
+    purchases = table("municipality string, supplier string, fiscal_year int, revenue double", rows)
+    found = {buyer: overlap for buyer, _, _, overlap in tuples(peers.nearest_buyers(purchases))}
+    assert len(found) == n_diversified + n_concentrated
+    assert all(found[f"small {n}"] == pytest.approx(1) for n in range(n_concentrated))
+    shortfalls = [
+        np.delete(np.minimum(weights, own).sum(axis=1), buyer).max() - found[str(buyer)]
+        for buyer, own in enumerate(weights)
+    ]
+    near_best = np.mean(np.array(shortfalls) <= 0.05)
+    assert near_best >= 0.95
