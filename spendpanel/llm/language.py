@@ -3,6 +3,9 @@
 Both steps are votes of one-versus-one linear support vector machines on hashed character n-grams.
 A machine that only has to part two close languages can spend all its weight on what differs between
 them (Goutte et al., "The NRC System for Discriminating Similar Languages", 2014).
+
+A vote has a winner even if the text is in none of the learned languages. Filtering therefore also
+asks whether the text's n-grams are about as likely in the winning language as its examples' were.
 """
 
 from collections import Counter
@@ -21,7 +24,7 @@ from spendpanel.llm.corpus import texts
 from spendpanel.runtime import report_table
 
 UNDETERMINED = "und"
-# These bound a model to 64 MB. Anything larger is refused, not cut down.
+# These bound a model to 72 MB. Anything larger is refused, not cut down.
 MAX_LANGUAGES, MAX_MACHINES, FEATURE_BITS = 256, 2048, 13
 
 # ISO 639-1 codes of languages that are easily confused. Any other is a family of its own.
@@ -39,25 +42,51 @@ _HASH_MULTIPLIER = 0x9E3779B1
 _MAX_EPOCHS, _TOLERANCE = 50, 0.01
 # Turns a margin into a confidence: 0 gives 0.5, and the 1 that training aims for gives 0.98.
 _MARGIN_SLOPE = 4.0
+# A language's floor lies below this quantile of its examples, by this part of the way to chance.
+_LOW_QUANTILE, _SLACK = 0.1, 0.4
+# A few odd words, such as names, prove nothing, so every text is forgiven this many unseen n-grams.
+_FORGIVEN_NGRAMS = 100
+_UNIFORM = 2.0**-FEATURE_BITS
 
 _Side = tuple[str, ...]
 
 
+@dataclass(frozen=True)
+class _Profile:
+    """A language's n-gram probabilities, and the mean log probability that most examples reach."""
+
+    probabilities: np.ndarray
+    usual: float
+
+    def margins(self, other: "_Profile") -> np.ndarray:
+        """Each n-gram's log probability over the floor, in this language or mixed with another."""
+        if other is self:
+            floor = self.usual - _SLACK * abs(self.usual - np.log(_UNIFORM))
+        else:
+            # Mixing at worst halves a probability. More slack would let third languages in.
+            floor = (self.usual + other.usual) / 2 - np.log(2)
+        return np.log((self.probabilities + other.probabilities) / 2) - float(floor)
+
+
 @dataclass(frozen=True)
 class LanguageModel:
-    """The learned languages by family, and the weights that part each pair of rivals."""
+    """The learned languages by family, the weights that part rivals, and each one's profile."""
 
     families: dict[str, _Side]
     machines: dict[tuple[_Side, _Side], np.ndarray]
+    profiles: dict[str, _Profile]
 
     def predict(self, text: Column) -> Column:
-        """A struct of ``lang_pred``, ``score`` (0 to 1) and ``family`` for each whole text."""
+        """A struct of ``lang_pred``, ``score`` (0 to 1) and ``family`` for each whole text.
+
+        Its field ``familiar`` tells whether the text resembles that language at all.
+        """
         shared = share(self)
-        result_type = "struct<lang_pred: string, score: double, family: string>"
+        result_type = "struct<lang_pred: string, score: double, family: string, familiar: boolean>"
         return per_text(lambda block: shared.value._predict_block(block), text, result_type)
 
     def _predict_block(self, block: pa.Array) -> pa.Array:
-        features = _features(block)
+        features, sizes = _features(block)
         language = np.full(len(block), UNDETERMINED, object)
         family = np.full(len(block), None, object)
         score = np.zeros(len(block))
@@ -70,7 +99,22 @@ class LanguageModel:
                 language[rows], family[rows] = np.array(members, object)[winner], name
                 score[rows] = confidence[rows] * within
         columns = [pa.array(language, pa.string()), pa.array(score), pa.array(family, pa.string())]
-        return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "family"])
+        columns.append(pa.array(self._familiar(features, sizes, language)))
+        return pa.StructArray.from_arrays(columns, ["lang_pred", "score", "family", "familiar"])
+
+    def _familiar(self, features: np.ndarray, sizes: np.ndarray, winners: np.ndarray) -> np.ndarray:
+        """Whether each text fits its winner, alone or with passages in another learned language."""
+        familiar = np.zeros(len(features), bool)
+        for language, own in self.profiles.items():
+            rows = np.flatnonzero(winners == language)
+            for other in (own, *self.profiles.values()):
+                if not len(rows):
+                    break
+                margins = own.margins(other)
+                evidence = sizes[rows] * (features[rows] ** 2 @ margins)
+                familiar[rows] = evidence >= _FORGIVEN_NGRAMS * min(margins.min(), 0)
+                rows = rows[~familiar[rows]]
+        return familiar
 
     def _vote(self, features: np.ndarray, sides: Sequence[_Side]) -> tuple[np.ndarray, np.ndarray]:
         """The side that wins most duels, and the confidence of its closest; that breaks ties."""
@@ -92,7 +136,7 @@ def fit_languages(
     families: Mapping[str, Collection[str]] = FAMILIES,
     cost: float = 10.0,
 ) -> LanguageModel:
-    """Learn from ``text`` and ``lang``, with one Spark task for each machine.
+    """Learn from ``text`` and ``lang``, with one Spark task for each machine and profile.
 
     Each language is represented by at most ``texts_per_language`` distinct whole texts, chosen by
     hash, so neither copies nor row order matter. Rows without a language or a letter are ignored.
@@ -109,8 +153,8 @@ def fit_languages(
         duels += combinations([(member,) for member in members], 2)
     if len(duels) > MAX_MACHINES:
         raise ValueError(f"{len(duels)} machines are too many; group more languages into families")
-    if not duels:
-        return LanguageModel(learned, {})
+    if not languages:
+        return LanguageModel(learned, {}, {})
 
     roles = [
         (number, language, label)
@@ -118,16 +162,31 @@ def fit_languages(
         for side, label in zip(duel, (1, -1), strict=True)
         for language in side
     ]
-    entrants = report_table(labelled.sparkSession, roles, "duel int, lang string, label int")
+    roles += [(number, language, 0) for number, language in enumerate(languages, len(duels))]
+    entrants = report_table(labelled.sparkSession, roles, "task int, lang string, label int")
     sparse = per_text(_sparse_features, F.col("text"), "array<struct<slot: int, value: float>>")
     examples = sample.select("lang", "draw", sparse.alias("features"))
+
+    def fit(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("draw", "ascending"), ("lang", "ascending")])
+        is_duel = rows["label"][0].as_py() != 0
+        weights, usual = (_fit_machine(rows, cost), 0.0) if is_duel else _fit_profile(rows)
+        fitted = {"task": rows["task"][:1], "weights": [weights.tobytes()], "usual": [usual]}
+        return pa.table(fitted)
+
     fits = (
         examples.join(F.broadcast(entrants), "lang")
-        .groupBy("duel")
-        .applyInArrow(lambda rows: _fit_machine(rows, cost), "duel int, weights binary")
+        .groupBy("task")
+        .applyInArrow(fit, "task int, weights binary, usual double")
     )
-    machines = {duels[duel]: np.frombuffer(weights, np.float32) for duel, weights in fits.collect()}
-    return LanguageModel(learned, machines)
+    machines, profiles = {}, {}
+    for task, stored, usual in sorted(fits.collect()):
+        weights = np.frombuffer(stored, np.float32)
+        if task < len(duels):
+            machines[duels[task]] = weights
+        else:
+            profiles[languages[task - len(duels)]] = _Profile(weights, usual)
+    return LanguageModel(learned, machines, profiles)
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -138,7 +197,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     are passed through, and an empty table gives an empty result.
     """
     found = texts(documents).select("doc_id", model.predict(F.col("text")).alias("found"))
-    return found.select("doc_id", "found.*")
+    return found.select("doc_id", "found.lang_pred", "found.score", "found.family")
 
 
 def keep_languages(
@@ -149,6 +208,7 @@ def keep_languages(
 ) -> DataFrame:
     """The rows that are in one of ``languages`` (default: any learned) with ``min_score``.
 
+    A text that does not resemble the winning language goes, however few rivals that had.
     Null texts and those without a letter always go. A model that learned nothing has no ground to
     reject any other, so they all stay unless ``languages`` are named.
     """
@@ -157,7 +217,7 @@ def keep_languages(
     found = model.predict(F.col("text"))
     language = found["lang_pred"]
     wanted = language != UNDETERMINED if languages is None else language.isin(list(languages))
-    return documents.where(wanted & (found["score"] >= min_score))
+    return documents.where(wanted & found["familiar"] & (found["score"] >= min_score))
 
 
 def _has_letter() -> Column:
@@ -187,8 +247,8 @@ def _sample(labelled: DataFrame, size: int) -> tuple[list[str], DataFrame]:
     return list(cutoffs), drawn.where(magnitude <= cutoff).distinct()
 
 
-def _features(block: pa.Array) -> np.ndarray:
-    """Per text, the roots of its n-gram frequencies: a unit vector, or zeros without a letter."""
+def _features(block: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Per text, the roots of its n-gram frequencies (zeros without a letter), and their number."""
     letters, starts = folded_characters(block, str.isalpha)
     row_slots = np.repeat(np.arange(len(block)) << FEATURE_BITS, np.diff(starts))
     counts = np.zeros(len(block) << FEATURE_BITS, np.float32)
@@ -203,24 +263,39 @@ def _features(block: pa.Array) -> np.ndarray:
         counts += np.bincount(row_slots[: len(slots)] + slots, minlength=len(counts))
     counts = counts.reshape(len(block), -1)
     counts[:, 0] = 0
-    counts /= np.maximum(counts.sum(axis=1, keepdims=True), 1)
-    return np.sqrt(counts, out=counts)
+    sizes = counts.sum(axis=1)
+    counts /= np.maximum(sizes, 1)[:, None]
+    return np.sqrt(counts, out=counts), sizes
 
 
 def _sparse_features(block: pa.Array) -> pa.Array:
-    features = _features(block)
+    features, _ = _features(block)
     rows, slots = np.nonzero(features)
     entries = [slots.astype(np.int32), features[rows, slots]]
     bounds = starts_of(np.bincount(rows, minlength=len(block)))
     return pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(entries, ["slot", "value"]))
 
 
-def _fit_machine(examples: pa.Table, cost: float) -> pa.Table:
+def _fit_profile(examples: pa.Table) -> tuple[np.ndarray, float]:
+    """A language's n-gram probabilities, smoothed by one uniform text, and its usual likeness.
+
+    Each example is judged by the others alone, as an unseen text would be.
+    """
+    features = examples["features"].combine_chunks()
+    slots = features.values.field("slot").to_numpy()
+    frequencies = features.values.field("value").to_numpy().astype(float) ** 2
+    totals = np.bincount(slots, frequencies, 1 << FEATURE_BITS) + _UNIFORM
+    by_others = frequencies * np.log((totals[slots] - frequencies) / len(features))
+    likeness = np.bincount(features.value_parent_indices().to_numpy(), by_others, len(features))
+    usual = float(np.quantile(likeness, _LOW_QUANTILE))
+    return (totals / (len(features) + 1)).astype(np.float32), usual
+
+
+def _fit_machine(examples: pa.Table, cost: float) -> np.ndarray:
     """Fit a squared-hinge machine by dual coordinate descent (Hsieh et al., 2008).
 
     Each side's errors are weighted so that both sides count the same, however many texts they have.
     """
-    examples = examples.sort_by([("draw", "ascending"), ("lang", "ascending")])
     features = examples["features"].combine_chunks()
     by_example = partial(np.split, indices_or_sections=features.offsets.to_numpy()[1:-1])
     slots = by_example(features.values.field("slot").to_numpy())
@@ -241,4 +316,4 @@ def _fit_machine(examples: pa.Table, cost: float) -> pa.Table:
                 largest = max(largest, abs(step))
         if largest < _TOLERANCE:
             break
-    return pa.table({"duel": examples["duel"][:1], "weights": [weights.tobytes()]})
+    return weights

@@ -63,6 +63,21 @@ def test_only_wanted_languages_are_kept(model, documents):
     assert_same_rows(keep_languages(mixed, model, ["nb"]), documents(rows[1:2]))
 
 
+@pytest.mark.parametrize("known", [["da"], ["da", "nb"], ["da", "el"], ["da", "nb", "el"]])
+def test_an_unlearned_language_goes_however_few_were_learned(table, documents, known):
+    labelled = [row for row in labelled_rows(range(40)) if row[1] in known]
+    model = fit_languages(table("text string, lang string", labelled))
+    held_out = list(enumerate(labelled_rows(range(100, 120))))
+    clean = [(n, text) for n, (text, lang) in held_out if lang in known]
+    foreign = [(n, text) for n, (text, lang) in held_out if lang in ("es", "pt")]
+    assert_same_rows(keep_languages(documents(clean + foreign), model), documents(clean))
+
+
+def test_a_long_passage_in_another_learned_language_is_not_foreign(model, documents):
+    rows = documents([(1, prose(1, 400, SYLLABLES["da"]) + " " + prose(2, 250, SYLLABLES["el"]))])
+    assert_same_rows(keep_languages(rows, model, min_score=0), rows)
+
+
 @pytest.mark.parametrize(("known", "result"), [([], ("und", 0.0)), (["xx"], ("xx", 1.0))])
 def test_models_of_no_language_and_of_one(table, documents, known, result):
     model = fit_languages(table("text string, lang string", [("abc", lang) for lang in known]))
