@@ -66,6 +66,11 @@ def _study(spark: SparkSession, options: argparse.Namespace) -> None:
     describe_stages(run_study(spark, options.data_dir, options.out_dir)).show(truncate=False)
 
 
+def _recover(spark: SparkSession, options: argparse.Namespace) -> None:
+    for name in Store(spark, options.out_dir).recover():
+        print(name)
+
+
 def _import(spark: SparkSession, options: argparse.Namespace) -> None:
     import_csv(
         spark, options.table, options.csv_path, options.data_dir, options.multi_line, options.append
@@ -101,6 +106,10 @@ def _parser() -> argparse.ArgumentParser:
     study.add_argument("out_dir", help="folder for the stages")
     study.set_defaults(action=_study)
 
+    recover = commands.add_parser("recover", help="finish the replacements that a stop left open")
+    recover.add_argument("out_dir", help="folder of stored tables")
+    recover.set_defaults(action=_recover)
+
     load = commands.add_parser("import", help="store a CSV export as an input table")
     load.add_argument("table", choices=EXPORTS)
     load.add_argument("csv_path", help="a CSV file, or a folder of them")

@@ -69,7 +69,7 @@ def run_models(store: Store) -> DataFrame:
     Keys that are set aside for being repeated are stored as ``panel_key_violations``. Dropped
     regressors and models that could not be fitted are stored as ``model_notes``.
     """
-    spark = store.spark
+    spark, basis = store.spark, store.versions(*Prepared._fields)
     columns = (*MODEL_KEY, "n_rows", "n_names", *LOYALTY_MODEL.variables)
     index = materialize(index_frame(Prepared.load(store)).select(*columns))
     fits = StudyFits(estimation_rows(index), with_between=True)
@@ -77,8 +77,8 @@ def run_models(store: Store) -> DataFrame:
     statistics, *_ = run_together(
         spark,
         fits.statistics,
-        lambda: store["panel_key_violations"].replace(repeated_keys(index)),
-        lambda: store["model_notes"].replace(_notes(spark, fits, random)),
+        lambda: store["panel_key_violations"].ensure(lambda: repeated_keys(index), basis),
+        lambda: store["model_notes"].ensure(lambda: _notes(spark, fits, random), basis),
     )
     reports = [
         ("panel", frame_dimensions(index)),

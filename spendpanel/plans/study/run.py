@@ -1,6 +1,5 @@
 """The whole study, from raw tables to model results, as a run that can be stopped and resumed."""
 
-from collections.abc import Callable
 from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +21,7 @@ from spendpanel.plans.study.frame import Prepared, join_covariates
 from spendpanel.plans.study.regressions import run_models
 from spendpanel.runtime import materialize, report_table, run_together
 from spendpanel.sources import tables
-from spendpanel.sources.store import Store, StoredTable
+from spendpanel.sources.store import Store
 
 STAGES = (
     "ledger_market_share",
@@ -54,19 +53,27 @@ def run_study(
     """Store every stage that ``out_dir`` does not have yet.
 
     Finished stages are kept and a half-written one counts as missing, so after any stop the same
-    call completes the run. To start afresh, use a new folder.
+    call completes the run. A stage is also redone if one that it was computed from has been
+    replaced since. To start afresh, use a new folder.
     """
     store = Store(spark, out_dir)
     _prepare(store, data_dir)
     if not stop_before_models:
-        run_together(
-            spark,
-            lambda: _stage(store, "model_frame", lambda: join_covariates(Prepared.load(store))),
-            lambda: _stage(store, "loyalty_study", lambda: run_models(store)),
-        )
+        run_together(spark, partial(ensure_model_frame, store), partial(ensure_results, store))
     return store
 
 
+def ensure_model_frame(store: Store) -> None:
+    """Make the stored ``model_frame`` that of the stored prepared tables."""
+    basis = store.versions(*Prepared._fields)
+    store["model_frame"].ensure(lambda: join_covariates(Prepared.load(store)), basis)
+
+
+def ensure_results(store: Store) -> None:
+    """Make the stored ``loyalty_study`` that of the stored prepared tables."""
+    store["loyalty_study"].ensure(lambda: run_models(store), store.versions(*Prepared._fields))
+
+
 def _prepare(store: Store, data_dir: str) -> None:
     """The eight stages that read the inputs, as five independent branches."""
     spark = store.spark
@@ -80,14 +87,16 @@ def _prepare(store: Store, data_dir: str) -> None:
         return materialize(supplier_sales(market_lines(ledger)))
 
     def market_stages() -> None:
-        _stage(store, "ledger_market_share", lambda: in_report_order(market_shares(sales())))
         shares = store["ledger_market_share"]
-        _stage(store, "supplier_ranking", lambda: ranked_suppliers(sales()))
-        _stage(store, "watchlist_market_share", lambda: followed(shares.read(), watchlist))
+        shares.ensure(lambda: in_report_order(market_shares(sales())))
+        store["supplier_ranking"].ensure(lambda: ranked_suppliers(sales()))
+        basis = store.versions("ledger_market_share")
+        store["watchlist_market_share"].ensure(lambda: followed(shares.read(), watchlist), basis)
 
     def loyalty_stages() -> None:
-        panel = _stage(store, "loyalty_panel", lambda: panel_from_report(reported, population))
-        _stage(store, "analysis_sample", lambda: select_sample(panel.read()))
+        panel = store["loyalty_panel"].ensure(lambda: panel_from_report(reported, population))
+        basis = store.versions("loyalty_panel")
+        store["analysis_sample"].ensure(lambda: select_sample(panel.read()), basis)
 
     def cost_features() -> DataFrame:
         return costs_from_wide(costs).orderBy(*NAME_YEAR)
@@ -99,17 +108,12 @@ def _prepare(store: Store, data_dir: str) -> None:
         spark,
         market_stages,
         loyalty_stages,
-        partial(_stage, store, "cost_features", cost_features),
-        partial(_stage, store, "operating_result_features", result_features),
-        partial(_stage, store, "bloc_change", lambda: compare_elections(earlier, later)),
+        partial(store["cost_features"].ensure, cost_features),
+        partial(store["operating_result_features"].ensure, result_features),
+        partial(store["bloc_change"].ensure, lambda: compare_elections(earlier, later)),
     )
 
 
-def _stage(store: Store, name: str, compute: Callable[[], DataFrame]) -> StoredTable:
-    table = store[name]
-    return table if table.exists() else table.replace(compute())
-
-
 def describe_stages(store: Store) -> DataFrame:
     """The number of rows and of distinct years in each stored stage."""
     stored = dict(zip(STAGES, run_together(store.spark, *(store[name].read for name in STAGES))))

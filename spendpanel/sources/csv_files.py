@@ -10,31 +10,6 @@ from pyspark.sql.types import StringType, StructField, StructType
 ORIGIN = "_origin"
 
 _MALFORMED = "_malformed"
-_HAND_OVER = {
-    "header": True,
-    "escape": '"',
-    "lineSep": "\n",
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-# Null is written as nothing and empty text as "". Spark's reader merges the two unless it is given
-# another null marker, so it gets two Unicode noncharacters, which are not valid in exchanged text.
-_UNUSED_NULL_MARKER = "\ufdd0\ufdd1"
-
-
-def write_csv(rows: DataFrame, path: str) -> None:
-    """Write comma CSV with a header to a new folder, keeping padding, empty text and nulls."""
-    rows.write.options(**_HAND_OVER).csv(path)
-
-
-def read_typed_csv(
-    spark: SparkSession, path: str | list[str], schema: StructType | str
-) -> DataFrame:
-    """Read back what ``write_csv`` wrote. A wrong header or a malformed line is an error."""
-    reader = spark.read.schema(schema).options(**_HAND_OVER)
-    return reader.csv(
-        path, multiLine=True, nullValue=_UNUSED_NULL_MARKER, enforceSchema=False, mode="FAILFAST"
-    )
 
 
 def files_by_header(spark: SparkSession, path: str) -> list[list[str]]:

@@ -1,80 +1,201 @@
-"""Result tables at fixed paths, as plain folders that any tool can read."""
+"""Result tables at fixed paths, as plain folders that any tool can read.
 
+A table is replaced in three steps: the new rows are written to a draft under ``history``, the old
+table is retired to ``history``, and the draft is published at the table's path. The first step
+decides. A stop before it ends leaves the old table in place. After that, whoever opens the table
+next takes the remaining steps, so rows that were fully written are never computed again.
+"""
+
+import json
+import logging
+import threading
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from spendpanel.functions.text import fingerprint
 from spendpanel.runtime import new_run_folder, run_together
-from spendpanel.sources.csv_files import read_typed_csv, write_csv
-from spendpanel.sources.folders import exists, move, write_note
+from spendpanel.sources.folders import exists, list_paths, move, read_note, write_note
+from spendpanel.sources.hand_over import read_typed_csv, write_csv
 from spendpanel.sources.maintained import MaintainedTable
 
-FINISHED_MARKER = "_FINISHED"
+log = logging.getLogger(__name__)
+
+WRITTEN, RETIRED, PUBLISHED = STEPS = ("written", "retired", "published")
 HISTORY_FOLDER = "history"
 
+_NOTE = "_VERSION"
+# Spark adds this file as the last act of a write, so no further step can be lost after it.
+_COMPLETE, _COMPLETE_OPTION = "_SUCCESS", "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
+
+def log_step(name: str, step: str) -> None:
+    """Report that a table's replacement has passed one of the ``STEPS``."""
+    log.debug("%s is %s", name, step)
+
+
+class RehearsedStop(Exception):
+    """A run was stopped on purpose, to try out its recovery."""
+
+
+def stop_after(name: str, step: str) -> Callable[[str, str], None]:
+    """A listener for a ``Store`` that stops the run once this table has passed this step."""
+
+    def listen(*passed: str) -> None:
+        if passed == (name, step):
+            raise RehearsedStop(f"stopped when {name} was {step}")
+
+    return listen
+
+
+def content_version(rows: DataFrame) -> str:
+    """A short text that changes with the rows, but not with their order or partitioning."""
+    hashed = F.xxhash64(fingerprint(rows.columns)).cast("decimal(38,0)")
+    return "{}:{}".format(*rows.agg(F.count("*"), F.coalesce(F.sum(hashed), F.lit(0))).first())
+
 
 class StoredTable:
     """A table that is only ever replaced whole, by one writer at a time.
 
-    New rows are written to a folder under ``history`` and take the table's path when they are
-    complete, so the path never shows a stopped write or two runs at once. The rows they replace go
-    back to their own folder under ``history``: nothing is deleted, and a run can be undone.
+    Its path never shows a stopped write or two runs at once, and nothing is deleted. Each table
+    notes its ``version`` and its ``basis``: the versions of whatever it was computed from.
     """
 
-    def __init__(self, spark: SparkSession, root: str, name: str):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        name: str,
+        on_step: Callable[[str, str], None] = log_step,
+    ):
         self.spark = spark
         self.path = f"{root}/{name}"
         self._history = f"{root}/{HISTORY_FOLDER}/{name}"
+        self._passed = partial(on_step, name)
         self._schema: StructType | None = None
+        self._moving = threading.Lock()
 
     def exists(self) -> bool:
-        """Whether a finished table stands at the path."""
-        return exists(self.spark, f"{self.path}/{FINISHED_MARKER}")
+        """Whether there is a whole table, after finishing a replacement that was stopped."""
+        with self._moving:
+            for version in self._complete_drafts():
+                log.warning("finishing the stopped replacement of %s", self.path)
+                self._publish(version)
+            return exists(self.spark, f"{self.path}/{_NOTE}")
 
     def read(self) -> DataFrame:
         """The current rows."""
+        self._open()
+        return self._scan(self.path, self._schema)
+
+    def version(self) -> str:
+        """A name for the current rows, which every replacement changes."""
+        return self._note()["version"]
+
+    def previous(self) -> DataFrame:
+        """The rows that the current ones replaced."""
+        folder = self._retired(self.version())
+        if not exists(self.spark, folder):
+            raise FileNotFoundError(f"{self.path} has no earlier version")
+        return self._scan(folder, None)
+
+    def replace(self, rows: DataFrame, basis: Mapping[str, str] | None = None) -> "StoredTable":
+        """Make ``rows`` the whole table. Anything at the path that no store wrote is refused."""
+        if not self.exists():
+            self._refuse_foreign_folder()
+        version = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+        note = json.dumps({"version": version, "basis": dict(basis or {})})
+        write_note(self.spark, f"{self._draft(version)}/{_NOTE}", note)
+        self._save(rows, self._draft(version))
+        self._passed(WRITTEN)
+        with self._moving:
+            self._publish(version)
+        return self
+
+    def ensure(
+        self, compute: Callable[[], DataFrame], basis: Mapping[str, str] | None = None
+    ) -> "StoredTable":
+        """Compute the table unless it is stored already, and from this ``basis``."""
+        if self.exists() and (basis or {}).items() <= self._note()["basis"].items():
+            return self
+        return self.replace(compute(), basis)
+
+    def _open(self) -> None:
         if not self.exists():
             raise FileNotFoundError(f"no finished table at {self.path}")
-        return self._scan()
 
-    def replace(self, rows: DataFrame) -> "StoredTable":
-        """Make ``rows`` the whole table. Anything at the path that no store wrote is refused."""
-        replacing = self.exists()
-        if not replacing and exists(self.spark, self.path):
+    def _note(self) -> dict:
+        self._open()
+        return json.loads(read_note(self.spark, f"{self.path}/{_NOTE}"))
+
+    def _complete_drafts(self) -> list[str]:
+        markers = list_paths(self.spark, f"{self._draft('*')}/{_COMPLETE}")
+        return sorted(marker.split("/")[-2].removesuffix("-new") for marker in markers)
+
+    def _publish(self, version: str) -> None:
+        """Take the steps that are left. Another process may be taking them at the same time."""
+        draft = self._draft(version)
+        # Looked at in this order, a table at the path cannot be the draft itself.
+        occupied = exists(self.spark, self.path)
+        if not exists(self.spark, draft):
+            return
+        if occupied:
+            self._refuse_foreign_folder()
+            self._move_once(self.path, self._retired(version))
+        self._passed(RETIRED)
+        self._move_once(draft, self.path)
+        self._passed(PUBLISHED)
+
+    def _move_once(self, source: str, target: str) -> None:
+        try:
+            move(self.spark, source, target)
+        except (OSError, Py4JJavaError):
+            if not exists(self.spark, f"{target}/{_NOTE}"):
+                raise
+
+    def _refuse_foreign_folder(self) -> None:
+        if not exists(self.spark, f"{self.path}/{_NOTE}") and exists(self.spark, self.path):
             raise FileExistsError(f"{self.path} is not a stored table; choose another folder")
-        run = f"{self._history}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-        self._save(rows, f"{run}-new")
-        write_note(self.spark, f"{run}-new/{FINISHED_MARKER}", "")
-        if replacing:
-            move(self.spark, self.path, f"{run}-replaced")
-        move(self.spark, f"{run}-new", self.path)
-        return self
 
-    def _save(self, rows: DataFrame, folder: str) -> None:
-        rows.write.parquet(folder)
+    def _draft(self, version: str) -> str:
+        return f"{self._history}/{version}-new"
+
+    def _retired(self, version: str) -> str:
+        return f"{self._history}/{version}-replaced"
+
+    def _save(self, rows: DataFrame, draft: str) -> None:
+        _draft_writer(rows).parquet(draft)
         self._schema = rows.schema
 
-    def _scan(self) -> DataFrame:
-        reader = self.spark.read.schema(self._schema) if self._schema else self.spark.read
-        return reader.parquet(self.path)
+    def _scan(self, folder: str, schema: StructType | None) -> DataFrame:
+        return (self.spark.read.schema(schema) if schema else self.spark.read).parquet(folder)
 
 
 class CsvTable(StoredTable):
     """A table that is handed over as comma CSV with a header."""
 
-    def __init__(self, spark: SparkSession, root: str, name: str, schema: str):
-        super().__init__(spark, root, name)
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        name: str,
+        schema: str,
+        on_step: Callable[[str, str], None] = log_step,
+    ):
+        super().__init__(spark, root, name, on_step)
         self._schema = StructType.fromDDL(schema)
 
-    def _save(self, rows: DataFrame, folder: str) -> None:
-        write_csv(rows.select(*self._schema.names), folder)
+    def _save(self, rows: DataFrame, draft: str) -> None:
+        write_csv(_draft_writer(rows.select(*self._schema.names)), draft)
 
-    def _scan(self) -> DataFrame:
-        return read_typed_csv(self.spark, self.path, self._schema)
+    def _scan(self, folder: str, schema: StructType | None) -> DataFrame:
+        return read_typed_csv(self.spark, folder, self._schema)
 
 
 class Store:
@@ -82,27 +203,50 @@ class Store:
 
     Without ``root``, a new folder below the cluster's shared folder is used. ``buckets`` is the
     number of partitions per year that new maintained tables get; by default it follows the
-    session's shuffle partitions.
+    session's shuffle partitions. ``on_step`` hears a table's name after each of the ``STEPS``.
     """
 
-    def __init__(self, spark: SparkSession, root: str | None = None, buckets: int | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str | None = None,
+        buckets: int | None = None,
+        on_step: Callable[[str, str], None] = log_step,
+    ):
         self.spark = spark
         self.root = str(root).rstrip("/") if root else new_run_folder(spark)
         self.buckets = buckets or max(int(spark.conf.get("spark.sql.shuffle.partitions")) // 32, 2)
+        self._on_step = on_step
         self._tables: dict[str, StoredTable] = {}
 
     def __getitem__(self, name: str) -> StoredTable:
-        return self._tables.setdefault(name, StoredTable(self.spark, self.root, name))
+        table = StoredTable(self.spark, self.root, name, self._on_step)
+        return self._tables.setdefault(name, table)
 
     def csv(self, name: str, schema: str) -> CsvTable:
         """The CSV table of that name, read with the declared ``schema``."""
-        return CsvTable(self.spark, self.root, name, schema)
+        return CsvTable(self.spark, self.root, name, schema, self._on_step)
 
     def maintained(self, name: str, keys: Sequence[str] = ()) -> MaintainedTable:
         """The table of that name that merges or streams change; a new one is split by ``keys``."""
         return MaintainedTable(self.spark, f"{self.root}/maintained/{name}", keys, self.buckets)
 
+    def versions(self, *names: str) -> dict[str, str]:
+        """The basis of a table that is computed from these stored ones."""
+        return {name: self[name].version() for name in names}
+
     def replace_all(self, **tables: DataFrame) -> None:
         """Replace several independent tables side by side."""
         writes = [partial(self[name].replace, rows) for name, rows in tables.items()]
         run_together(self.spark, *writes)
+
+    def recover(self) -> list[str]:
+        """Finish every stopped replacement, for tools that only know the paths; name the tables."""
+        markers = list_paths(self.spark, f"{self.root}/{HISTORY_FOLDER}/*/*-new/{_COMPLETE}")
+        names = sorted({marker.split("/")[-3] for marker in markers})
+        return [name for name in names if self[name].exists()]
+
+
+def _draft_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer for a folder that holds nothing but its note."""
+    return rows.write.mode("append").option(_COMPLETE_OPTION, "true")

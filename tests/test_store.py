@@ -2,12 +2,23 @@
 
 from types import SimpleNamespace
 
+import pyarrow.parquet as pq
 import pytest
 
-from spendpanel.runtime import materialize, shared_folder
+from spendpanel import cli
+from spendpanel.runtime import materialize, run_together, shared_folder
 from spendpanel.sources import maintained
-from spendpanel.sources.store import Store
-from tests.helpers import assert_same_rows
+from spendpanel.sources.store import (
+    PUBLISHED,
+    RETIRED,
+    STEPS,
+    WRITTEN,
+    RehearsedStop,
+    Store,
+    content_version,
+    stop_after,
+)
+from tests.helpers import assert_same_rows, tuples
 from tests.odd_rows import AWKWARD_NAMES
 
 SCHEMA = "key string, n int"
@@ -34,6 +45,101 @@ def test_a_rerun_replaces_and_a_half_written_table_is_not_seen(spark, table, tmp
     assert (emptied.dtypes, emptied.count()) == ([("key", "string"), ("n", "int")], 0)
 
 
+def stopped_replace(spark, root, step, rows, basis=None):
+    with pytest.raises(RehearsedStop):
+        Store(spark, root, on_step=stop_after("t", step))["t"].replace(rows, basis)
+
+
+def never():
+    raise AssertionError("computed again")
+
+
+@pytest.mark.parametrize("step", STEPS)
+@pytest.mark.parametrize("is_first", [True, False])
+def test_the_next_open_finishes_a_stopped_replacement(spark, table, tmp_path, step, is_first):
+    if not is_first:
+        Store(spark, tmp_path)["t"].replace(table(SCHEMA, [("old", 1)]))
+    stopped_replace(spark, tmp_path, step, table(SCHEMA, [("new", 2)]), {"input": "2"})
+    assert (tmp_path / "t").exists() == (step == PUBLISHED or (step == WRITTEN and not is_first))
+    written = sorted(file.name for file in tmp_path.rglob("*.parquet"))
+
+    reopened = Store(spark, tmp_path)["t"].ensure(never, {"input": "2"})
+    assert sorted(file.name for file in tmp_path.rglob("*.parquet")) == written
+    assert pq.read_table(tmp_path / "t").to_pylist() == [{"key": "new", "n": 2}]
+    if is_first:
+        with pytest.raises(FileNotFoundError, match="no earlier version"):
+            reopened.previous()
+    else:
+        assert_same_rows(reopened.previous(), [("old", 1)])
+
+
+def test_recovery_can_itself_be_stopped_and_a_later_write_wins(spark, table, tmp_path):
+    Store(spark, tmp_path)["t"].replace(table(SCHEMA, [("a", 1)]))
+    stopped_replace(spark, tmp_path, WRITTEN, table(SCHEMA, [("a", 2)]))
+    stopped_replace(spark, tmp_path, RETIRED, table(SCHEMA, [("never written", 0)]))
+    stored = Store(spark, tmp_path)["t"].replace(table(SCHEMA, [("a", 3)]))
+    assert_same_rows(Store(spark, tmp_path)["t"].read(), [("a", 3)])
+    assert_same_rows(stored.previous(), [("a", 2)])
+
+
+@pytest.mark.parametrize("moment", STEPS)
+def test_a_reader_may_open_the_table_while_its_writer_is_at_work(spark, table, tmp_path, moment):
+    seen = []
+
+    def read_meanwhile(name, step):
+        if step == moment:
+            seen.extend(tuples(Store(spark, tmp_path)[name].read()))
+
+    for n in (1, 2):
+        Store(spark, tmp_path, on_step=read_meanwhile)["t"].replace(table(SCHEMA, [("a", n)]))
+    assert seen == [("a", 1), ("a", 2)]
+    assert_same_rows(Store(spark, tmp_path)["t"].previous(), [("a", 1)])
+
+
+def test_threads_that_open_a_stopped_table_together_all_get_it(spark, table, tmp_path):
+    Store(spark, tmp_path)["t"].replace(table(SCHEMA, [("a", 1)]))
+    stopped_replace(spark, tmp_path, WRITTEN, table(SCHEMA, [("a", 2)]))
+    store = Store(spark, tmp_path)
+    assert run_together(spark, *[lambda: tuples(store["t"].read())] * 6) == [[("a", 2)]] * 6
+
+
+def test_the_command_line_recovers_tables_for_other_tools(spark, table, tmp_path, capsys):
+    store = Store(spark, tmp_path, on_step=stop_after("hand_over", RETIRED))
+    store["whole"].replace(table(SCHEMA, [("a", 1)]))
+    with pytest.raises(RehearsedStop):
+        store.csv("hand_over", SCHEMA).replace(table(SCHEMA, [("a", 2)]).coalesce(1))
+    cli.main(["recover", str(tmp_path)])
+    assert capsys.readouterr().out == "hand_over\n"
+    assert next(tmp_path.glob("hand_over/*.csv")).read_text() == "key,n\na,2\n"
+
+
+def test_a_table_is_computed_again_only_when_its_basis_changes(spark, table):
+    store = Store(spark)
+
+    def doubled():
+        return store["input"].read().selectExpr("key", "2 * n AS n")
+
+    for n in (1, 2):
+        store["input"].replace(table(SCHEMA, [("a", n)]))
+        store["t"].ensure(doubled, store.versions("input")).ensure(never, store.versions("input"))
+        assert_same_rows(store["t"].ensure(never).read(), [("a", 2 * n)])
+
+
+def test_a_content_version_ignores_order_but_not_repeats_or_the_place_of_nulls(table):
+    rows = [("a", None), (None, "b")]
+    variants = [rows, rows[::-1], rows * 2, [(None, "a"), ("b", None)], []]
+    first, *others = (content_version(table("x string, y string", some)) for some in variants)
+    assert first == others[0] and len(set(others)) == 4
+
+
+def test_a_folder_that_appears_during_a_stop_is_left_alone(spark, table, tmp_path):
+    stopped_replace(spark, tmp_path, RETIRED, table(SCHEMA, [("a", 1)]))
+    (tmp_path / "t").mkdir()
+    with pytest.raises(FileExistsError):
+        Store(spark, tmp_path)["t"].read()
+    assert not any((tmp_path / "t").iterdir())
+
+
 def test_a_folder_that_no_store_wrote_is_left_alone(spark, table, tmp_path):
     (tmp_path / "t").mkdir()
     (tmp_path / "t" / "notes.txt").write_text("mine")
