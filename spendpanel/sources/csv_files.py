@@ -1,75 +1,192 @@
-"""CSV files on storage: the sources' two dialects, and a lossless hand-over format."""
+"""CSV files on storage in the sources' two dialects, each file read by its own header.
 
-import re
-from urllib.parse import unquote
+Spark's CSV reader applies one header to all files. Here the headers are a table, in which the place
+of each wanted column is looked up per file, and the lines get those places by a join. One scan
+therefore serves any number of differing headers.
+"""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+
+from spendpanel.functions.text import trim_padding
+from spendpanel.operators.ranking import with_rank
+from spendpanel.runtime import materialize_as_table
+from spendpanel.sources.delivered import (
+    QUOTED_TEXT,
+    header_position,
+    missing_as_null,
+    split_fields,
+    unquote,
+)
+from spendpanel.sources.tables import MissingColumnsError
+from spendpanel.sources.text_files import is_blank, scan_files
 
 ORIGIN = "_origin"
 
-_MALFORMED = "_malformed"
 
+@dataclass(frozen=True)
+class Dialect:
+    """How fields are separated, and whether the spaces and tabs around them are padding.
 
-def files_by_header(spark: SparkSession, path: str) -> list[list[str]]:
-    """The non-empty files at ``path``, in groups that have the same first line."""
-    lines = spark.read.text(path)
-    if len(lines.inputFiles()) < 2:
-        return [[path]]
-    opening = lines.where("_metadata.file_block_start = 0 AND trim(value) != ''").select(
-        F.col("_metadata.file_path").alias("file"), "value", F.monotonically_increasing_id()
-    )
-    headers = opening.toDF("file", "line", "place").groupBy("file").agg(F.min_by("line", "place"))
-    groups: dict[str, list[str]] = {}
-    for file, header in sorted(headers.collect()):
-        # Spark reports a file as an encoded address, but opens it by a glob pattern.
-        groups.setdefault(header, []).append(re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(file)))
-    return list(groups.values()) if len(groups) > 1 else [[path]]
-
-
-def read_text_csv(
-    spark: SparkSession,
-    files: list[str],
-    separator: str = ",",
-    multi_line: bool = False,
-    has_footnotes: bool = False,
-) -> DataFrame:
-    """Read one of ``files_by_header`` as text columns, in which ``NA`` and empty fields are null.
-
-    Types are never guessed, as that would turn ``12.500`` into 12.5 and ``0301`` into 301. Fields
-    of semicolon files are trimmed. ``multi_line`` allows line breaks inside quotes, at the price
-    of one task per file. A last column, ``ORIGIN``, says where each line stood.
-
-    A line with the wrong number of fields is an error, whichever columns a query goes on to use.
-    With ``has_footnotes``, such a line is left out instead if none of its fields is a figure.
+    A field may be double-quoted, with inner quotes doubled. A quote inside any other field is text.
     """
-    options = {
-        "sep": separator,
-        "header": True,
-        "escape": '"',
-        "nullValue": "NA",
-        "emptyValue": "NA",
-        "ignoreLeadingWhiteSpace": separator == ";",
-        "ignoreTrailingWhiteSpace": separator == ";",
-        "multiLine": multi_line,
-        # A parser that skips unused fields cannot count them.
-        "columnPruning": False,
-    }
-    origin = F.expr(
-        "struct(_metadata.file_path, _metadata.file_block_start,"
-        " _metadata.file_modification_time AS modified)"
+
+    separator: str
+    trims: bool
+
+    def split(self, line: Column) -> Column:
+        """The line's fields as they are written, or null if its quoting is broken."""
+        padding = self.padding
+        field = rf'{padding}"{QUOTED_TEXT}"{padding}|(?!{padding}")[^\r\n{self.separator}]*+'
+        return split_fields(line, self.separator, field)
+
+    def text(self, field: Column) -> Column:
+        """What a field says, or null if it is empty or ``NA``."""
+        bare = trim_padding(unquote(trim_padding(field))) if self.trims else unquote(field)
+        return missing_as_null(bare)
+
+    @property
+    def padding(self) -> str:
+        """The pattern of what may stand between a separator and a quote."""
+        return r"[ \t]*+" if self.trims else ""
+
+
+COMMA = Dialect(",", trims=False)
+SEMICOLON = Dialect(";", trims=True)
+
+
+class CsvFiles:
+    """The CSV files at or below a path. Empty files and blank lines are passed over.
+
+    ``headers`` has each ``file``'s trimmed column names, as the array ``header``. With
+    ``multi_line``, quoted fields may hold line breaks; a large file is still read by many tasks.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, dialect: Dialect = COMMA, multi_line: bool = False
+    ):
+        self.dialect = dialect
+        join_lines = partial(_join_quoted_breaks, dialect=dialect) if multi_line else None
+        self._files = scan_files(spark, path, not multi_line, join_lines)
+        fields = dialect.split(F.col("header_text"))
+        names = F.transform(fields, lambda name: trim_padding(unquote(trim_padding(name))))
+        headed = self._files.headers.where("header_text IS NOT NULL")
+        self.headers = headed.withColumn("header", names).drop("header_text")
+
+    def require(self, names: Sequence[str] = (), width: int | None = None) -> "CsvFiles":
+        """Refuse the files unless each has these columns and, if given, this number of columns."""
+        missing = F.array_except(F.lit(list(names)).cast("array<string>"), "header")
+        fault = (
+            F.when(F.col("header").isNull(), "has broken quoting in its header")
+            .when(F.size(missing) > 0, F.concat(F.lit("lacks "), F.array_join(missing, ", ")))
+            .when(F.size("header") != width, f"must have {width} columns")
+        )
+        faults = self.headers.select(F.concat("file", F.lit(" "), fault).alias("fault"))
+        n_files, n_faulty, first = faults.selectExpr("count(*)", "count(fault)", "min(fault)").first()
+        if not n_files:
+            raise MissingColumnsError("no file has a header")
+        if n_faulty:
+            raise MissingColumnsError(f"{n_faulty} of {n_files} files do not fit: {first}")
+        return self
+
+    def year_positions(self) -> dict[int, Column]:
+        """For each year that any file names a column after, in order, the first such column.
+
+        Years have four digits, so at most 10,000 leave the cluster.
+        """
+        years = F.transform(
+            "header",
+            lambda name: F.when(name.rlike(r"\A[xX]?[0-9]{4}\z"), F.right(name, F.lit(4)).cast("int")),
+        )
+        found = self.headers.select(F.explode(years)).dropna().distinct().collect()
+        return {year: F.nullif(F.array_position(years, year), F.lit(0)) for (year,) in sorted(found)}
+
+    def read(
+        self, positions: Mapping[str, Column] | Sequence[str], has_footnotes: bool = False
+    ) -> DataFrame:
+        """Text columns, picked by their names or by their places (from 1) in each ``header``.
+
+        Of equally named columns the first counts, and one that a file lacks is null. Types are
+        never guessed, as that would turn ``12.500`` into 12.5 and ``0301`` into 301. A last column,
+        ``ORIGIN``, has each line's ``file``, ``file_line``, unique ``place`` and time ``modified``.
+
+        A line with broken quoting or another number of fields than its header is an error,
+        whichever columns or rows a query goes on to use. With ``has_footnotes``, such a line is
+        left out instead if none of its later fields is a figure.
+        """
+        if not isinstance(positions, Mapping):
+            positions = {name: header_position(name) for name in positions}
+        layouts = self.headers.withColumns(
+            {"width": F.size("header"), "places": F.array(*positions.values()).cast("array<int>")}
+        )
+        line, separator = F.col("raw_text"), self.dialect.separator
+        lines = (
+            self._files.lines_with(layouts.drop("header"))
+            .where((F.col("file_line") > F.col("header_line")) & ~is_blank(line))
+            .withColumn("fields", self.dialect.split(line))
+        )
+        picked = F.transform("places", lambda place: F.try_element_at("fields", place))
+        texts = F.transform(picked, lambda field: self.dialect.text(field))
+        figure = rf"{separator}[^\p{{L}}\d{separator}]*+\d\P{{L}}*?({separator}|$)"
+        is_data = line.rlike(figure) if has_footnotes else F.lit(True)
+        # Spark can neither prune a generator nor move a filter on its output below it.
+        row = F.when(F.size("fields") == F.col("width"), F.array(texts)).when(is_data, _refusal())
+        origin = F.struct("file", "file_line", "place", "modified").alias(ORIGIN)
+        return lines.select(F.explode(row).alias("texts"), origin).select(
+            *(F.get("texts", place).alias(name) for place, name in enumerate(positions)), ORIGIN
+        )
+
+
+def _refusal() -> Column:
+    counted = F.format_string("%d fields instead of %d", F.size("fields"), "width")
+    fault = F.when(F.col("fields").isNull(), "broken quoting").otherwise(counted)
+    message = "MALFORMED: line %d of %s has %s: %.200s"
+    return F.raise_error(F.format_string(message, "file_line", "file", fault, "raw_text"))
+
+
+def _join_quoted_breaks(lines: DataFrame, dialect: Dialect) -> DataFrame:
+    """Merge each line that leaves a quote open with those up to the one that closes it.
+
+    Both have an odd number of quotes, so such lines are paired in their order within a file, and
+    only the lines of these spans are shuffled. A pair that does not open and close a field stays
+    apart, and is refused later.
+    """
+    line, separator, padding = F.col("raw_text"), dialect.separator, dialect.padding
+    n_quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    ends = lines.where(n_quotes % 2 == 1).select(
+        "file",
+        "file_line",
+        line.rlike(rf'(?:\A|{separator}){padding}"{QUOTED_TEXT}\z').alias("opens"),
+        line.rlike(rf'\A{QUOTED_TEXT}"{padding}(?:{separator}|\r?\z)').alias("closes"),
+    )
+    ends = materialize_as_table(ends.where("opens OR closes"))
+    if ends.isEmpty():
+        return lines
+    spans = (
+        with_rank(ends, [F.asc("file_line")], "rank", ["file"])
+        .groupBy("file", F.expr("(rank + 1) DIV 2"))
+        .agg(
+            F.min("file_line").alias("first_line"),
+            F.max("file_line").alias("last_line"),
+            F.expr("min_by(opens, file_line) AND max_by(closes, file_line) AS sound"),
+        )
+        .where("sound")
+    )
+    members = materialize_as_table(
+        spans.selectExpr("file", "first_line", "explode(sequence(first_line, last_line)) file_line")
+    )
+    parts = "sort_array(collect_list(struct(file_line, raw_text)))"
+    merged = (
+        lines.join(members, ["file", "file_line"])
+        .groupBy("file", "first_line")
+        .agg(
+            *(F.min_by(name, "file_line").alias(name) for name in ("file_line", "block", "place")),
+            F.expr(rf"array_join({parts}.raw_text, '\n') AS raw_text"),
+        )
     )
-    # A filter that is pushed into the parser would drop a shifted line before it is refused. Spark
-    # moves no filter past this one, as it is not deterministic.
-    unfiltered = F.spark_partition_id() >= 0
-    lines = spark.read.options(**options).csv(files, mode="FAILFAST")
-    if not has_footnotes:
-        return lines.withColumn(ORIGIN, origin).where(unfiltered)
-    schema = StructType([*lines.schema, StructField(_MALFORMED, StringType())])
-    lines = spark.read.options(**options).csv(files, schema, columnNameOfCorruptRecord=_MALFORMED)
-    malformed = F.col(_MALFORMED)
-    has_figure = malformed.rlike(rf"{separator}[^\p{{L}}\d{separator}]*+\d\P{{L}}*?({separator}|$)")
-    refusal = F.raise_error(F.concat(F.lit("MALFORMED: wrong number of fields in "), malformed))
-    is_sound = F.when(has_figure, refusal).otherwise(malformed.isNull())
-    return lines.withColumn(ORIGIN, origin).where(is_sound & unfiltered).drop(_MALFORMED)
+    single = lines.join(members, ["file", "file_line"], "left_anti")
+    return single.unionByName(merged.drop("first_line"))

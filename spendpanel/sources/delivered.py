@@ -12,14 +12,21 @@ from spendpanel.functions.text import trim_padding
 from spendpanel.runtime import materialize, spread
 
 QUARANTINE_COLUMNS = ["file_id", "file_name", "file_line", "reason", "raw_text"]
+QUOTED_TEXT = '(?:[^"]++|"")*+'
 
 
-def split_fields(line: Column, separator: str) -> Column:
-    """The line's fields, still quoted, or null if its quoting is broken."""
-    field = f'(?:"(?:[^"]++|"")*+"|[^"{separator}]*+)'
+def split_fields(line: Column, separator: str, field: str | None = None) -> Column:
+    """The line's fields, still quoted, or null if its quoting is broken.
+
+    ``field`` is the pattern of one field. By default, only a quoted field may hold a quote.
+    """
+    field = field or f'"{QUOTED_TEXT}"|[^"{separator}]*+'
     closed = F.concat(line, F.lit(separator))
-    sound = closed.rlike(rf"\A(?:{field}[{separator}])*+\z")
-    return F.when(sound, F.regexp_extract_all(closed, F.lit(f"({field})[{separator}]"), 1))
+    sound = closed.rlike(rf"\A(?:(?:{field})[{separator}])*+\z")
+    is_plain = ~line.contains('"') & ~line.contains("\r")
+    return F.when(is_plain, F.split(line, separator)).when(
+        sound, F.regexp_extract_all(closed, F.lit(f"({field})[{separator}]"), 1)
+    )
 
 
 def unquote(field: Column) -> Column:
@@ -33,11 +40,15 @@ def missing_as_null(text: Column) -> Column:
     return F.when(~text.isin("", "NA"), text)
 
 
+def header_names(line: Column, separator: str) -> Column:
+    """The unquoted and trimmed names in a header line; null for broken quoting."""
+    return F.transform(split_fields(line, separator), lambda name: trim_padding(unquote(name)))
+
+
 def with_header(files: DataFrame, separator: str) -> DataFrame:
-    """Add ``header``, the trimmed names in each file's first line; null for broken quoting."""
+    """Add ``header``, the ``header_names`` of each file's first line."""
     first_line = F.regexp_extract("file_text", r"(?s)\A\x{FEFF}?(.*?)(?:\r?\n|\z)", 1)
-    fields = split_fields(first_line, separator)
-    return files.withColumn("header", F.transform(fields, lambda name: trim_padding(unquote(name))))
+    return files.withColumn("header", header_names(first_line, separator))
 
 
 def header_position(name: str) -> Column:
@@ -68,15 +79,19 @@ def checked_lines(files: DataFrame, separator: str, width: Column, file_fault: C
         .withColumn("file_line", F.col("index") + 1)
         .drop("file_text", "header", "index")
     )
-    parsed = spread(lines, "file_id", "file_line").withColumn(
-        "fields", split_fields(F.col("raw_text"), separator)
-    )
+    fields = split_fields(F.col("raw_text"), separator)
+    return materialize(judge_lines(spread(lines, "file_id", "file_line"), fields))
+
+
+def judge_lines(lines: DataFrame, fields: Column) -> DataFrame:
+    """Trade each line's ``width`` and ``file_fault`` for its ``fields`` and a ``reason``, if any."""
     line_fault = F.when(F.col("fields").isNull(), "broken quoting").when(
         F.size("fields") != F.col("width"), "wrong number of fields"
     )
+    parsed = lines.withColumn("fields", fields)
     checked = parsed.withColumn("reason", F.coalesce("file_fault", line_fault))
     raw_text = F.when(F.col("reason").isNotNull(), F.col("raw_text"))
-    return materialize(checked.withColumn("raw_text", raw_text).drop("width", "file_fault"))
+    return checked.withColumn("raw_text", raw_text).drop("width", "file_fault")
 
 
 def accepted(lines: DataFrame) -> DataFrame:

@@ -1,85 +1,68 @@
 """Turning the sources' CSV exports into the input tables that the jobs read."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendpanel.functions.numbers import decimal_comma_number, decimal_point_number, whole_number
-from spendpanel.operators.joins import stack
 from spendpanel.operators.ranking import with_rank
 from spendpanel.operators.reshape import year_columns
 from spendpanel.sources import tables
-from spendpanel.sources.csv_files import ORIGIN, files_by_header, read_text_csv
+from spendpanel.sources.csv_files import COMMA, ORIGIN, SEMICOLON, CsvFiles, Dialect
+from spendpanel.sources.delivered import header_position
 from spendpanel.sources.folders import exists
 
 SHARE_HEADERS = ("Municipality", "Name", "Year", "Revenue", "TotalRevenue", "MarketShare")
 ELECTION_HEADERS = ("Kommunenavn", "Partikode", "Antall mandater")
 
 
-def _ledger(export: DataFrame) -> DataFrame:
+def _ledger(files: CsvFiles) -> DataFrame:
     """Name the 23 columns by position, and take the file's time for the time of arrival."""
     types = tables.LEDGER_SOURCE_COLUMNS
-    if len(export.drop(ORIGIN).columns) != len(types):
-        raise tables.MissingColumnsError(f"a ledger export must have {len(types)} columns")
+    positions = {name: F.lit(place) for place, name in enumerate(types, 1)}
+    lines = files.require(width=len(types)).read(positions)
     numbers = {name: whole_number(name, kind) for name, kind in types.items() if kind != "string"}
     received_at = F.col(ORIGIN)["modified"].cast("timestamp_ntz")
-    return export.toDF(*types, ORIGIN).withColumns(numbers | {"received_at": received_at})
+    return lines.withColumns(numbers | {"received_at": received_at})
 
 
-def _shares(export: DataFrame) -> DataFrame:
-    lines = _with_headers(export, SHARE_HEADERS)
-    typed = lines.select(
-        ORIGIN,
-        "Municipality",
-        "Name",
-        decimal_point_number("Year").try_cast("int"),
-        decimal_point_number("Revenue"),
-        decimal_point_number("TotalRevenue"),
-        "MarketShare",
-        "SharePct" if "SharePct" in lines.columns else F.lit(None).cast("string"),
-    )
-    return typed.toDF(ORIGIN, *list(tables.REPORTED_SHARES.columns)[1:])
+def _shares(files: CsvFiles) -> DataFrame:
+    lines = files.require(SHARE_HEADERS).read([*SHARE_HEADERS, "SharePct"])
+    numbers = {name: decimal_point_number(name) for name in ("Revenue", "TotalRevenue")}
+    typed = lines.withColumns(numbers | {"Year": decimal_point_number("Year").try_cast("int")})
+    return typed.toDF(*list(tables.REPORTED_SHARES.columns)[1:], ORIGIN)
 
 
-def _statistics(export: DataFrame) -> DataFrame:
+def _statistics(files: CsvFiles, has_footnotes: bool = True) -> DataFrame:
     """Keep a wide table's labels, and its year columns as text named ``x<year>``."""
-    wide = _with_headers(export, ["Municipality"])
-    years = year_columns(wide.columns)
-    names = ["municipality", *(f"x{year}" for year in years)]
-    return wide.select("Municipality", *years.values()).toDF(*names)
+    years = files.require(["Municipality"]).year_positions()
+    positions = {"municipality": header_position("Municipality")}
+    positions |= {f"x{year}": position for year, position in years.items()}
+    return files.read(positions, has_footnotes).drop(ORIGIN)
 
 
-def _population(export: DataFrame) -> DataFrame:
+def _population(files: CsvFiles) -> DataFrame:
     """Read a wide table of inhabitants. Fractions are cut off, and unreadable cells are null."""
-    wide = _statistics(export).where("municipality IS NOT NULL")
+    wide = _statistics(files, has_footnotes=False).where("municipality IS NOT NULL")
     cells = year_columns(wide.columns).values()
     return wide.withColumns({name: decimal_point_number(name).try_cast("int") for name in cells})
 
 
-def _election(export: DataFrame) -> DataFrame:
-    results = _with_headers(export, ELECTION_HEADERS)
+def _election(files: CsvFiles) -> DataFrame:
+    results = files.require(ELECTION_HEADERS).read(ELECTION_HEADERS)
     seats = decimal_comma_number("Antall mandater").try_cast("int")
     return results.select("Kommunenavn", "Partikode", seats).toDF(*tables.ELECTION_2015.columns)
 
 
-def _watchlist(export: DataFrame) -> DataFrame:
-    return _with_headers(export, ["Name"]).selectExpr("Name AS supplier").dropna()
-
-
-def _with_headers(export: DataFrame, needed: Iterable[str]) -> DataFrame:
-    """Trim the headers, and refuse a file that lacks any of those needed."""
-    headers = [name.strip() for name in export.columns]
-    if missing := [name for name in needed if name not in headers]:
-        raise tables.MissingColumnsError(f"the export lacks {', '.join(missing)}")
-    return export.toDF(*headers)
+def _watchlist(files: CsvFiles) -> DataFrame:
+    return files.require(["Name"]).read(["Name"]).selectExpr("Name AS supplier").dropna().distinct()
 
 
 class _Export(NamedTuple):
-    convert: Callable[[DataFrame], DataFrame]
-    separator: str = ","
-    has_footnotes: bool = False
+    convert: Callable[[CsvFiles], DataFrame]
+    dialect: Dialect = COMMA
 
 
 EXPORTS = {
@@ -87,10 +70,10 @@ EXPORTS = {
     tables.REPORTED_SHARES.name: _Export(_shares),
     tables.POPULATION.name: _Export(_population),
     tables.FORMER_POPULATION.name: _Export(_population),
-    tables.HEALTH_COSTS.name: _Export(_statistics, has_footnotes=True),
-    tables.OPERATING_RESULTS.name: _Export(_statistics, has_footnotes=True),
-    tables.ELECTION_2015.name: _Export(_election, ";"),
-    tables.ELECTION_2019.name: _Export(_election, ";"),
+    tables.HEALTH_COSTS.name: _Export(_statistics),
+    tables.OPERATING_RESULTS.name: _Export(_statistics),
+    tables.ELECTION_2015.name: _Export(_election, SEMICOLON),
+    tables.ELECTION_2019.name: _Export(_election, SEMICOLON),
     tables.SUPPLIER_WATCHLIST.name: _Export(_watchlist),
 }
 
@@ -107,23 +90,20 @@ def read_export(
     Every file is read by its own header, and a line with the wrong number of fields is an error.
     Line numbers start above ``after_line``. Share lines are numbered in the order of file names
     and within files. Ledger lines only need numbers of their own: without ``after_line`` they start
-    at a 62-bit hash of the files' names, sizes and times, which keeps separate imports apart.
+    at a 62-bit hash of the files' names and times, which keeps separate imports apart.
     """
-    convert, separator, has_footnotes = EXPORTS[name]
-    rows = stack(
-        convert(read_text_csv(spark, files, separator, multi_line, has_footnotes))
-        for files in files_by_header(spark, path)
-    )
+    convert, dialect = EXPORTS[name]
+    files = CsvFiles(spark, path, dialect, multi_line)
+    rows = convert(files)
     if name == tables.INVOICE_LEDGER.name:
-        start = _delivery_number(spark, path) if after_line is None else after_line + 1
-        numbered = rows.withColumn("line_no", F.monotonically_increasing_id() + start)
+        start = _delivery_number(files) if after_line is None else after_line + 1
+        numbered = rows.withColumn("line_no", F.col(ORIGIN)["place"] + start)
         return numbered.select(*tables.INVOICE_LEDGER.columns)
     if name == tables.REPORTED_SHARES.name:
-        placed = rows.withColumn("place", F.monotonically_increasing_id())
-        ranked = with_rank(placed, [F.asc(ORIGIN), F.asc("place")], "rank")
+        ranked = with_rank(rows, [F.asc(ORIGIN)], "rank")
         numbered = ranked.withColumn("line_no", F.col("rank") + (after_line or 0))
         return numbered.select(*tables.REPORTED_SHARES.columns)
-    return rows.distinct() if name == tables.SUPPLIER_WATCHLIST.name else rows
+    return rows
 
 
 def import_csv(
@@ -147,6 +127,5 @@ def import_csv(
     rows.write.parquet(target, mode="append" if append else "error")
 
 
-def _delivery_number(spark: SparkSession, path: str) -> int:
-    files = spark.read.format("binaryFile").load(path)
-    return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0] % 2**62
+def _delivery_number(files: CsvFiles) -> int:
+    return files.headers.selectExpr("bit_xor(xxhash64(file, modified))").first()[0] % 2**62
