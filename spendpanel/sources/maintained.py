@@ -1,75 +1,82 @@
-"""Tables that merges and streams change a little at a time, as partitioned Parquet.
+"""Tables that merges and streams change a little at a time, as a log in partitioned Parquet.
 
-A table is partitioned by fiscal year and by a hash bucket of its other keys. A change reads and
-writes only the partitions that its keys fall in. It goes to a new numbered folder and counts once
-that has its ``_contents.json``, which lists the folders of all partitions. A stopped change is
-therefore never seen, and nothing is deleted.
+A table is an ordinary folder of ``batch=/year=/bucket=`` partitions, and every change adds one
+batch. It holds the new rows and, for each key whose rows it replaces, a row with ``retracts`` set.
+Nothing is rewritten or deleted, and any reader gets the current rows with one query::
+
+    SELECT * FROM log AS old WHERE NOT retracts AND NOT EXISTS (
+        SELECT 1 FROM log AS new
+        WHERE new.retracts AND new.batch > old.batch AND new.key IS NOT DISTINCT FROM old.key)
+
+A batch is written under a hidden name and then renamed, so a stopped change is never seen.
 """
 
 import json
-from collections.abc import Collection, Sequence
-from dataclasses import asdict, dataclass, field, replace
+import uuid
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from spendpanel.operators.joins import join_on, stack
-from spendpanel.runtime import materialize, report_table
-from spendpanel.sources.folders import exists, list_paths, read_note, write_note
+from spendpanel.runtime import materialize
+from spendpanel.sources.folders import list_paths, move, read_note, write_note
 
-# A partition that has been appended to this often is written out afresh with the next append.
-MAX_PENDING_APPENDS = 16
-
-_CONTENTS_FILE = "_contents.json"
-_PART, _YEAR = "key_partition", "fiscal_year"
+_COMMIT_MARKER = "_COMMIT"
+_LOG_COLUMNS = ("retracts", "batch", "year", "bucket")
+_YEAR = "fiscal_year"
 
 
 @dataclass(frozen=True)
-class _Contents:
-    """A table's layout, its last batch, and the numbered folders that hold each partition."""
+class _Commit:
+    """What a batch's marker says. Batches before ``first_live`` hold no current row."""
 
     keys: Sequence[str]
     buckets: int
-    schema: dict | None = None
-    last_batch: int = -1
-    parts: dict[str, list[int]] = field(default_factory=dict)
-
-    def partition(self) -> Column:
-        """A row's partition. Years count modulo 100, which bounds the number of partitions."""
-        hashed = [key for key in self.keys if key != _YEAR]
-        year = [F.pmod(_YEAR, F.lit(100)).cast("string")] if _YEAR in self.keys else []
-        bucket = F.pmod(F.xxhash64(F.lit(0), *hashed), F.lit(self.buckets)).cast("string")
-        return F.concat_ws("_", *year, bucket)
-
-    def touched_by(self, rows: DataFrame) -> set[str]:
-        return {part for (part,) in rows.select(self.partition()).distinct().collect()}
+    batch: int = 0
+    first_live: int = 1
+    has_upserts: bool = False
+    batch_id: int = -1
+
+    def partition(self) -> dict[str, Column]:
+        """A row's year and bucket. Implausible years share year 0, which bounds the partitions."""
+        year = F.col(_YEAR) if _YEAR in self.keys else F.lit(0)
+        hashed = F.xxhash64(F.lit(0), *(key for key in self.keys if key != _YEAR))
+        return {
+            "year": F.when(year.between(1900, 2099), year).otherwise(0),
+            "bucket": F.pmod(hashed, F.lit(self.buckets)).cast("int"),
+        }
+
+    def touched_by(self, rows: DataFrame) -> Column:
+        """A partition filter for the keys of ``rows``."""
+        number = F.col("year") * self.buckets + F.col("bucket")
+        found = rows.withColumns(self.partition()).select(number).distinct().collect()
+        return number.isin([touched for (touched,) in found])
 
     def has(self, batch_id: int | None) -> bool:
-        return batch_id is not None and batch_id <= self.last_batch
+        return batch_id is not None and batch_id <= self.batch_id
 
 
 class MaintainedTable:
     """One such table, for one writer at a time. It keeps the keys and buckets it was made with.
 
-    ``batch_id`` makes a streaming write happen once: when a micro-batch is replayed after a stop,
-    a table that already has it is left alone.
+    ``batch_id`` makes a write happen once: when a numbered piece of work, such as a micro-batch, is
+    replayed after a stop, a table that already has it is left alone.
     """
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], buckets: int):
         self.spark = spark
         self.path = path
-        self._blank = _Contents(list(keys), buckets)
-        self._known = 0
+        self._blank = _Commit(list(keys), buckets)
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return self._contents() is not self._blank
+        return self._last() is not self._blank
 
-    def folders(self) -> list[str]:
-        """The folders that make up the current table, for readers outside this library."""
-        contents = self._contents()
-        return self._folders(contents, contents.parts)
+    def last_batch_id(self) -> int:
+        """The highest ``batch_id`` that was written, or -1."""
+        return self._last().batch_id
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that agree with a row of ``matching`` in its columns.
@@ -77,26 +84,33 @@ class MaintainedTable:
         ``matching`` must have the table's keys and be cheap to compute twice. Only the partitions
         that it names are read.
         """
-        contents = self._contents()
-        if contents is self._blank:
+        last = self._last()
+        if last is self._blank:
             raise FileNotFoundError(f"no finished table at {self.path}")
-        if matching is None:
-            return self._scan(contents, contents.parts)
-        stored = self._scan(contents, contents.touched_by(matching))
-        return join_on(stored, matching, matching.columns, "left_semi")
+        log = self._scan(last, F.lit(True) if matching is None else last.touched_by(matching))
+        rows = log.where("NOT retracts")
+        if matching is not None:
+            rows = join_on(rows, matching, matching.columns, "left_semi")
+        if last.has_upserts:
+            ends = log.where("retracts").groupBy(*last.keys).agg(F.max("batch").alias("_end"))
+            rows = join_on(rows, ends, last.keys, "left").where("batch >= coalesce(_end, 0)")
+        return rows.drop("_end", *_LOG_COLUMNS)
 
     def replace(self, rows: DataFrame) -> "MaintainedTable":
         """Make ``rows`` the whole table."""
-        return self._commit(replace(self._contents(), parts={}), rows, (), None)
+        last = self._last()
+        old_keys = None if last is self._blank else self.read().select(*last.keys)
+        fresh = replace(last, first_live=last.batch + 1, has_upserts=False)
+        return self._commit(fresh, rows, old_keys, None)
+
+    def compact(self) -> "MaintainedTable":
+        """Write the current rows as one batch, so that reads need none of the earlier ones."""
+        return self.replace(self.read())
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> "MaintainedTable":
         """Add ``rows`` to the table."""
-        contents = self._contents()
-        if contents.has(batch_id):
-            return self
-        long = [part for part, held in contents.parts.items() if len(held) > MAX_PENDING_APPENDS]
-        rows = stack([self._scan(contents, long), rows]) if long else rows
-        return self._commit(contents, rows, long, batch_id)
+        last = self._last()
+        return self if last.has(batch_id) else self._commit(last, rows, None, batch_id)
 
     def upsert(
         self, rows: DataFrame, replaced: DataFrame | None = None, batch_id: int | None = None
@@ -106,64 +120,51 @@ class MaintainedTable:
         By default those are the rows with the same keys. ``replaced`` is like ``matching`` in
         ``read``, and may name keys that ``rows`` has nothing for, which deletes them.
         """
-        contents = self._contents()
-        if contents.has(batch_id):
-            return self
-        if contents is self._blank:
-            return self._commit(contents, rows, (), batch_id)
+        last = self._last()
+        if last is self._blank or last.has(batch_id):
+            return self.append(rows, batch_id)
         if replaced is None:
             rows = materialize(rows)
-            replaced = rows.select(*contents.keys).distinct()
-        touched = contents.touched_by(replaced)
-        kept = join_on(self._scan(contents, touched), replaced, replaced.columns, "left_anti")
-        return self._commit(contents, stack([kept, rows]), touched, batch_id)
+            replaced = rows.select(*last.keys)
+        keys = replaced.select(*last.keys)
+        if len(replaced.columns) > len(last.keys):
+            rows = stack([join_on(self.read(keys), replaced, replaced.columns, "left_anti"), rows])
+        return self._commit(replace(last, has_upserts=True), rows, keys, batch_id)
 
     def _commit(
-        self, contents: _Contents, rows: DataFrame, rewritten: Collection[str], batch_id: int | None
+        self, last: _Commit, rows: DataFrame, retracted: DataFrame | None, batch_id: int | None
     ) -> "MaintainedTable":
-        """Add ``rows``, which hold all that is left of the ``rewritten`` partitions."""
-        number = self._last_started() + 1
-        folder = self._folder(number)
-        placed = rows.withColumn(_PART, contents.partition())
+        """Add a batch that has all columns of the live ones before it."""
+        parts = [rows.withColumn("retracts", F.lit(False))]
+        if last.first_live <= last.batch:
+            parts.insert(0, self.spark.read.parquet(self._folder(last.batch)).limit(0))
+        if retracted is not None:
+            parts.append(retracted.withColumn("retracts", F.lit(True)).distinct())
+        log, draft = stack(parts), f"{self.path}/_draft-{uuid.uuid4().hex}"
+        log = log.withColumns(last.partition())
         # Rebalancing gives a partition one file, or several if a hot key makes it large.
-        placed = placed.hint("rebalance", _PART) if contents.keys else placed
-        placed.write.partitionBy(_PART).parquet(folder)
-        parts = {part: held for part, held in contents.parts.items() if part not in rewritten}
-        for path in list_paths(self.spark, f"{folder}/{_PART}=*"):
-            part = path.rpartition("=")[2]
-            parts[part] = [*parts.get(part, []), number]
-        last_batch = contents.last_batch if batch_id is None else batch_id
-        changed = replace(
-            contents, schema=rows.schema.jsonValue(), last_batch=last_batch, parts=parts
-        )
-        write_note(self.spark, f"{folder}/{_CONTENTS_FILE}", json.dumps(asdict(changed)))
+        placed = log.hint("rebalance", "year", "bucket") if last.keys else log
+        placed.write.partitionBy("year", "bucket").parquet(draft)
+        if not list_paths(self.spark, f"{draft}/year=*"):
+            log.drop("year", "bucket").limit(0).write.parquet(f"{draft}/year=0/bucket=0")
+        batch_id = last.batch_id if batch_id is None else batch_id
+        commit = replace(last, batch=last.batch + 1, batch_id=batch_id)
+        write_note(self.spark, f"{draft}/{_COMMIT_MARKER}", json.dumps(asdict(commit)))
+        move(self.spark, draft, self._folder(commit.batch))
         return self
 
-    def _scan(self, contents: _Contents, parts: Collection[str]) -> DataFrame:
-        schema, folders = StructType.fromJson(contents.schema), self._folders(contents, parts)
+    def _scan(self, last: _Commit, partitions: Column) -> DataFrame:
+        reader = self.spark.read.option("basePath", self.path)
+        newest = reader.parquet(self._folder(last.batch))
+        live = map(self._folder, range(last.first_live, last.batch + 1))
+        return reader.schema(newest.schema).parquet(*live).where(partitions)
+
+    def _folder(self, batch: int | str) -> str:
+        return f"{self.path}/batch={batch}"
+
+    def _last(self) -> _Commit:
+        folders = list_paths(self.spark, self._folder("*"))
         if not folders:
-            return report_table(self.spark, [], schema.toNullable().toDDL())
-        return self.spark.read.schema(schema).parquet(*folders)
-
-    def _folders(self, contents: _Contents, parts: Collection[str]) -> list[str]:
-        held = ((number, part) for part in sorted(parts) for number in contents.parts.get(part, []))
-        return [f"{self._folder(number)}/{_PART}={part}" for number, part in held]
-
-    def _folder(self, number: int) -> str:
-        return f"{self.path}/{number:09d}"
-
-    def _last_started(self) -> int:
-        """The highest folder number. A stream lists the table once and then only looks ahead."""
-        if not self._known:
-            folders = list_paths(self.spark, f"{self.path}/{'[0-9]' * 9}")
-            self._known = max((int(folder[-9:]) for folder in folders), default=0)
-        while exists(self.spark, self._folder(self._known + 1)):
-            self._known += 1
-        return self._known
-
-    def _contents(self) -> _Contents:
-        for number in range(self._last_started(), 0, -1):
-            note = f"{self._folder(number)}/{_CONTENTS_FILE}"
-            if exists(self.spark, note):
-                return _Contents(**json.loads(read_note(self.spark, note)))
-        return self._blank
+            return self._blank
+        folder = self._folder(max(int(name.rpartition("=")[2]) for name in folders))
+        return _Commit(**json.loads(read_note(self.spark, f"{folder}/{_COMMIT_MARKER}")))

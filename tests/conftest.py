@@ -9,7 +9,7 @@ from spendpanel.definitions import definition
 from spendpanel.runtime import report_table
 from spendpanel.session import build_session
 from spendpanel.sources.maintained import MaintainedTable
-from tests.helpers import connect_duckdb
+from tests.helpers import connect_duckdb, physical_plan, tuples
 from tests.odd_rows import copy_with_odd_rows
 
 
@@ -63,12 +63,13 @@ def table(spark):
 
 @pytest.fixture
 def scanned_partitions(monkeypatch):
-    """The partitions of maintained tables whose files Spark has been given to read."""
+    """The years and buckets that pass the partition filters of maintained tables' scans."""
     scan, seen = MaintainedTable._scan, set()
 
     def recording(*arguments):
         rows = scan(*arguments)
-        seen.update(Path(file).parent.name for file in rows.inputFiles())
+        assert "DataFilters: [(" not in physical_plan(rows)
+        seen.update(tuples(rows.selectExpr("'year=' || year", "'bucket=' || bucket").distinct()))
         return rows
 
     monkeypatch.setattr(MaintainedTable, "_scan", recording)

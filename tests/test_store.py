@@ -2,6 +2,7 @@
 
 from types import SimpleNamespace
 
+import duckdb
 import pyarrow.parquet as pq
 import pytest
 
@@ -148,6 +149,17 @@ def test_a_folder_that_no_store_wrote_is_left_alone(spark, table, tmp_path):
     assert (tmp_path / "t" / "notes.txt").read_text() == "mine"
 
 
+def assert_others_read(spark, stored, expected):
+    """Plain Spark and DuckDB find the rows with the query that the module documents."""
+    [documented] = [part for part in maintained.__doc__.split("\n\n") if "SELECT" in part]
+    query = f"SELECT key, n FROM ({documented})"
+    spark.read.parquet(stored.path).createOrReplaceTempView("log")
+    assert_same_rows(spark.sql(query), expected)
+    with duckdb.connect() as duck:
+        duck.execute(f"CREATE VIEW log AS FROM '{stored.path}/batch=*/*/*/*.parquet'")
+        assert_same_rows(duck.sql(query), expected)
+
+
 @pytest.mark.parametrize("buckets", [1, 64])
 def test_upserts_replace_whole_groups(spark, table, tmp_path, buckets):
     stored = Store(spark, tmp_path, buckets).maintained("t", ["key"])
@@ -159,18 +171,20 @@ def test_upserts_replace_whole_groups(spark, table, tmp_path, buckets):
     reopened = Store(spark, tmp_path).maintained("t").upsert(table(SCHEMA, [("b", 9)]))
     expected = [("a", 6), (None, 8), ("b", 9), ("d", 7), ("e", 0)]
     assert_same_rows(reopened.read(), expected)
-    assert_same_rows(spark.read.parquet(*stored.folders()), expected)
+    assert_others_read(spark, stored, expected)
     assert_same_rows(stored.read(table("key string", [(None,), ("c",)])), [(None, 8)])
-    assert len(stored.folders()) <= buckets
+    assert_others_read(spark, stored.replace(table(SCHEMA, [("a", 0)])), [("a", 0)])
+    emptied = stored.replace(table(SCHEMA, [])).append(table(f"{SCHEMA}, note string", [])).read()
+    assert (emptied.columns, emptied.count()) == (["key", "n", "note"], 0)
 
 
-def test_a_batch_is_written_once_even_across_a_rewrite(spark, table, monkeypatch):
-    monkeypatch.setattr(maintained, "MAX_PENDING_APPENDS", 1)
+def test_a_batch_is_written_once_even_across_a_rewrite(spark, table):
     stored = Store(spark).maintained("t")
-    for batch_id in (0, 0, 1, 1, 2, 2):
+    for batch_id in (0, 0, 1, 1, 2):
         stored.append(table(SCHEMA, [("a", batch_id)]), batch_id)
+    stored.compact().append(table(SCHEMA, [("a", 2)]), 2)
     assert_same_rows(stored.read(), [("a", 0), ("a", 1), ("a", 2)])
-    assert len(stored.folders()) == 1
+    assert {file.split("/")[-4] for file in stored.read().inputFiles()} == {"batch=4"}
 
 
 def test_csv_hand_over_loses_nothing(spark, table):

@@ -97,6 +97,11 @@ def test_a_late_line_reaches_across_a_year_that_the_panel_skips(
     assert_same_rows(store.maintained("loyalty_panel").read(), expected)
 
 
+def filled_partitions(root):
+    files = root.rglob("bucket=*/*.parquet")
+    return {file.parent for file in files if pq.read_metadata(file).num_rows}
+
+
 @pytest.mark.parametrize(
     ("name", "most_partitions"), [("market_share", 1), ("resent_lines", 1), ("loyalty_panel", 3)]
 )
@@ -110,12 +115,12 @@ def test_a_one_line_batch_touches_only_its_own_partitions(
     (tmp_path / "inbox").mkdir()
     for number, batch in enumerate([lines, late[:1].set_column(0, "line_no", [[10**9]])]):
         scanned_partitions.clear()
-        before = set(tmp_path.rglob("key_partition=*"))
+        before = filled_partitions(tmp_path)
         pq.write_table(batch, tmp_path / "inbox" / f"{number}.parquet")
         stream = source.stream(spark, str(tmp_path / "inbox"))
         maintain(stream, *fixed, Store(spark, tmp_path / "out", buckets=3)).awaitTermination()
-    written = {folder.name for folder in set(tmp_path.rglob("key_partition=*")) - before}
-    assert len({folder.name for folder in before}) >= 24
+    written = {folder.parts[-2:] for folder in filled_partitions(tmp_path) - before}
+    assert len({folder.parts[-2:] for folder in before}) >= 24
     assert written and 1 <= len(scanned_partitions | written) <= most_partitions
 
 
