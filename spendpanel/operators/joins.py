@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendpanel.runtime import spread
+
 
 def join_on(
     left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner"
@@ -23,6 +25,24 @@ def join_on(
     return joined.drop(*renamed.values())
 
 
+def join_in_tiles(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], left_id: str, right_id: str
+) -> DataFrame:
+    """Inner-join groups that are large on both sides, as a square of tiles for separate tasks.
+
+    Both sides give a group's number of tiles per side as ``n_tiles``, and are dealt by their ids.
+    """
+    tile, every = [*keys, "_row", "_column"], F.expr("explode(sequence(0L, n_tiles - 1))")
+
+    def dealt(rows: DataFrame, by: str, own: str, other: str) -> DataFrame:
+        placed = rows.withColumn(own, F.pmod(F.xxhash64(by), "n_tiles")).withColumn(other, every)
+        return spread(placed.withColumn("_tile", F.struct(*tile)).drop("n_tiles", *tile), "_tile")
+
+    rows, columns = dealt(left, left_id, "_row", "_column"), dealt(right, right_id, "_column", "_row")
+    joined = rows.join(columns.hint("merge"), "_tile")
+    return joined.withColumns({key: F.col("_tile")[key] for key in keys}).drop("_tile")
+
+
 def with_group_values(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
     """Put aggregates of each group beside the group's rows.
 

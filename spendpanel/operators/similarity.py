@@ -10,13 +10,16 @@ vector has the same few neighbours however many share its samples, so a member t
 is neither a hot key nor a reason to leave anyone out. The number of orders is doubled until new
 ones stop finding better peers. That is judged for each class of like vectors on its own, so the
 many that find a peer at once cannot end the search for those that need longer.
+
+An exact search goes on from there, and compares every pair that could still beat the peer found.
 """
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendpanel.functions.arithmetic import or_zero
-from spendpanel.operators.joins import join_on, with_group_values
+from spendpanel.operators.joins import join_in_tiles, join_on, with_group_values
+from spendpanel.operators.ranking import with_running_sum
 from spendpanel.runtime import materialize_as_table, spread
 
 # A class is settled when a doubling gains more than GAIN for at most UNSETTLED of its entities.
@@ -27,16 +30,20 @@ _SAMPLES_PER_ORDER = 6
 _NEIGHBOURS_PER_SIDE = 2
 _OVERLAP_BANDS = 4
 _HASH_BITS = 57
+_HOLDERS_PER_TILE = 1000
 _VECTOR = ["scope", "id"]
 
 
 def nearest_by_overlap(
-    weights: DataFrame, entity: str, scope: str, member: str, weight: str
+    weights: DataFrame, entity: str, scope: str, member: str, weight: str, exact: bool = False
 ) -> DataFrame:
     """For each entity, a ``peer`` in the same ``scope`` with nearly the largest ``overlap``.
 
     Weights must be positive. The overlap is exact for the chosen peer, and at least the best that
     any other entity has through one member. The peer is null only if no member is shared.
+
+    With ``exact``, no other entity has a larger overlap. For entities that spread their weight over
+    popular members, that takes work that grows with the square of their number.
     """
     named = weights.select(entity, scope, F.xxhash64(member), weight)
     vectors = materialize_as_table(_with_ids(named.toDF("entity", "scope", "member", "weight")))
@@ -52,6 +59,9 @@ def nearest_by_overlap(
         held = best.drop("held").withColumn("is_new", F.lit(False))
         best = materialize_as_table(_choose(offers.unionByName(held)))
         unsettled = materialize_as_table(_gaining(join_on(best, unsettled, _VECTOR, "left_semi")))
+    if exact:
+        offers = _measure(_possibly_better(vectors, best), vectors)
+        best = _choose(offers.unionByName(best.drop("held").withColumn("is_new", F.lit(False))))
 
     entities = vectors.select("entity", *_VECTOR).distinct()
     chosen = join_on(entities, best, _VECTOR, "left")
@@ -108,6 +118,27 @@ def _neighbours(vectors: DataFrame, orders: range) -> DataFrame:
     return beside.select(*_VECTOR, F.explode("before").alias("other"))
 
 
+def _possibly_better(vectors: DataFrame, best: DataFrame) -> DataFrame:
+    """Pair each vector with all that could overlap it more than its ``best`` peer does.
+
+    Its most popular members are passed over, as long as their weights add up to no more than that
+    overlap: a better peer must hold one of the others too.
+    """
+    counted = with_group_values(vectors.drop("entity"), ["scope", "member"], n_holders=F.count("*"))
+    n_tiles = F.ceil(F.col("n_holders") / _HOLDERS_PER_TILE)
+    shared = materialize_as_table(counted.where("n_holders > 1").withColumn("n_tiles", n_tiles))
+    popular_first = shared.withColumn("rarity", -F.col("n_holders"))
+    summed = with_running_sum(popular_first, "weight", ["rarity", "member"], "reach", _VECTOR)
+    probes = join_on(summed, best, _VECTOR).where("reach > overlap + 1e-12")
+    return join_in_tiles(
+        probes.select(*_VECTOR, "member", "n_tiles"),
+        shared.selectExpr("scope", "id AS other", "member", "n_tiles"),
+        ["scope", "member"],
+        "id",
+        "other",
+    )
+
+
 def _measure(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
     """Offer each side of a pair the other, with their true overlap if that is positive.
 

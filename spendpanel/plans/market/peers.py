@@ -7,15 +7,16 @@ from spendpanel.operators.similarity import nearest_by_overlap
 from spendpanel.plans.market.ledger import MARKET, read_purchases
 
 
-def nearest_buyers(purchases: DataFrame) -> DataFrame:
+def nearest_buyers(purchases: DataFrame, exact: bool = False) -> DataFrame:
     """For each municipality and year, a peer and the part of their supplier mix that they share."""
     weights = with_weight(purchases, MARKET, "revenue", "weight")
-    return nearest_by_overlap(weights, "municipality", "fiscal_year", "supplier", "weight")
+    return nearest_by_overlap(weights, "municipality", "fiscal_year", "supplier", "weight", exact)
 
 
-def approx_nearest_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_nearest_buyers(spark: SparkSession, data_dir: str, exact: bool = False) -> DataFrame:
     """A benchmark for each municipality and year: another with much the same suppliers.
 
-    ``overlap`` is the part of their spending that the two distribute alike, from 0 to 1.
+    ``overlap`` is the part of their spending that the two distribute alike, from 0 to 1. With
+    ``exact`` the peer is certainly the best one, at a cost that grows faster than the input.
     """
-    return nearest_buyers(read_purchases(spark, data_dir))
+    return nearest_buyers(read_purchases(spark, data_dir), exact)

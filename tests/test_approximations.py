@@ -117,6 +117,23 @@ def test_peers_are_nearly_the_best_however_spending_is_spread(table, shape):
     assert np.quantile(shortfalls, 0.95) <= 0.05
 
 
+def test_the_exact_search_equals_comparing_all_pairs(table, monkeypatch):
+    # A search that stops at once leaves the exact step most to do, in several tiles.
+    monkeypatch.setattr("spendpanel.operators.similarity._FIRST_ORDERS", 1)
+    monkeypatch.setattr("spendpanel.operators.similarity.UNSETTLED", 1)
+    monkeypatch.setattr("spendpanel.operators.similarity._HOLDERS_PER_TILE", 40)
+    rows, expected = [("alone", "own", 2020, 1.0)], [("alone", 2020, 0.0)]
+    for year, shape in enumerate(("30 of 200", "one shared by all"), 2020):
+        revenue = MARKET_SHAPES[shape](np.random.default_rng(0))[:300]
+        weights = revenue / revenue.sum(axis=1, keepdims=True)
+        rows += [(str(b), str(s), year, revenue[b, s]) for b, s in np.argwhere(revenue)]
+        for buyer, own in enumerate(weights):
+            best = np.delete(np.minimum(weights, own).sum(axis=1), buyer).max()
+            expected.append((str(buyer), year, float(best)))
+    purchases = table("municipality string, supplier string, fiscal_year int, revenue double", rows)
+    assert_same_rows(peers.nearest_buyers(purchases, exact=True).drop("peer"), expected)
+
+
 def test_many_easy_buyers_do_not_end_the_search_for_diversified_ones(table):
     chance, n_diversified, n_concentrated = np.random.default_rng(0), 1200, 8000
     revenue = np.vstack([spread_out(chance, 30, 200) for _ in range(n_diversified // 400)])
