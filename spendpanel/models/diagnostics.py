@@ -7,15 +7,14 @@ from pyspark.sql import functions as F
 from spendpanel.functions.distributions import chi_squared_upper_tail
 from spendpanel.models.fixed_effects import WithinFit
 from spendpanel.models.least_squares import as_matrix, cell, index_pairs, solve
-from spendpanel.models.panel import ROUNDING_NOISE, demean, periods
+from spendpanel.models.panel import ROUNDING_NOISE, demean
+from spendpanel.operators.joins import join_in_tiles, join_on
 from spendpanel.operators.series import history
-from spendpanel.runtime import materialize, report_table, run_together
-
-# The test of dependence looks at every subset of an entity's periods, and refuses longer panels.
-MAX_DEPENDENCE_PERIODS = 16
+from spendpanel.runtime import materialize, materialize_as_table, report_table, run_together
 
 _MIN_COMMON_PERIODS = 3
 _MIN_SPAN = 1e-9
+_PATTERNS_PER_TILE = 500
 
 
 def residual_tests(rows: DataFrame, fit: WithinFit) -> DataFrame:
@@ -77,43 +76,44 @@ def cross_dependence(residuals: DataFrame) -> float | None:
     """Pesaran's (2004) statistic over all pairs of entities, without forming any pair of them.
 
     Over given common periods, a correlation is the dot product of two standardised series. Those
-    are summed over the entities that have the same periods, and only such sums are multiplied.
-    Their number depends on the length of the panel, not on its entities.
+    are summed over the entities that have the same pattern of periods, and only such sums are
+    multiplied. Their number depends on the patterns that occur, not on the entities or periods.
     """
-    sums = materialize(_standardised_sums(residuals))
-    paired = sums.alias("a").join(sums.alias("b"), ["common", "place"])
-    # Ordered pairs count each pair twice, and within one set of periods each entity meets itself.
-    itself = "IF(a.own = b.own, a.n, 0)"
-    totals = paired.where("a.own & b.own = common").selectExpr(
-        f"sum((a.total * b.total - {itself} / a.size) * sqrt(a.size)) / 2 AS correlations",
-        f"sum((double(a.n) * b.n - {itself}) / a.size) / 2 AS n_pairs",
+    points = F.sort_array(F.collect_list(F.struct("time", "e"))).alias("points")
+    series = residuals.groupBy("entity").agg(points).selectExpr("points.time AS own", "points")
+    series = materialize(series.where(F.size("own") >= _MIN_COMMON_PERIODS))
+    overlaps = materialize_as_table(_overlaps(series.select("own").distinct()))
+    needed = materialize_as_table(overlaps.select("own", "common").distinct())
+    sums = materialize_as_table(_standardised_sums(join_on(series, needed, ["own"])))
+    theirs = sums.toDF("other", "common", "place", "other_total", "other_n")
+    paired = overlaps.join(sums, ["own", "common"]).join(theirs, ["other", "common", "place"])
+    # Ordered pairs count each pair twice, and within one pattern each entity meets itself.
+    itself, size = "IF(own = other, n, 0)", "size(common)"
+    totals = paired.selectExpr(
+        f"sum((total * other_total - {itself} / {size}) * sqrt({size})) / 2 AS correlations",
+        f"sum((double(n) * other_n - {itself}) / {size}) / 2 AS n_pairs",
     )
     return totals.selectExpr("try_divide(correlations, sqrt(n_pairs))").first()[0]
 
 
-def _standardised_sums(residuals: DataFrame) -> DataFrame:
-    """Per set of ``own`` periods, subset ``common`` and ``place`` in it, a ``total`` of ``n``.
+def _overlaps(patterns: DataFrame) -> DataFrame:
+    """The periods that an ``own`` and an ``other`` pattern have in ``common``, if enough."""
+    patterns = materialize_as_table(patterns)
+    own = patterns.withColumn("n_tiles", F.lit(patterns.count() // _PATTERNS_PER_TILE + 1))
+    met = join_in_tiles(own, own.withColumnRenamed("own", "other"), [], "own", "other")
+    common = met.withColumn("common", F.array_intersect("own", "other"))
+    return common.where(F.size("common") >= _MIN_COMMON_PERIODS)
 
-    Sets of periods are bit masks.
-    """
-    times = periods(residuals, "time")
-    if len(times) > MAX_DEPENDENCE_PERIODS:
-        raise ValueError(f"the panel has more than {MAX_DEPENDENCE_PERIODS} periods")
-    rank = F.array_position(F.lit(times).cast("array<long>"), F.col("time"))
-    series = (
-        residuals.withColumn("rank", rank.cast("int"))
-        .withColumn("bit", F.expr("shiftleft(1, rank - 1)"))
-        .groupBy("entity")
-        .agg(F.expr("bit_or(bit) AS own"), F.expr("sort_array(collect_list((bit, e))) AS points"))
-    )
-    usable = f"part & own = part AND bit_count(part) >= {_MIN_COMMON_PERIODS}"
+
+def _standardised_sums(series: DataFrame) -> DataFrame:
+    """Per ``own`` pattern, ``common`` part of it and ``place`` in that, a ``total`` of ``n``."""
+    chosen = "filter(points, point -> array_contains(common, point.time)).e"
     return (
-        series.withColumn("common", F.expr(f"explode(filter(sequence(0, own), part -> {usable}))"))
-        .withColumn("e", F.expr("filter(points, point -> point.bit & common != 0).e"))
+        series.withColumn("e", F.expr(chosen))
         .withColumn("mean", F.expr("aggregate(e, 0D, (s, x) -> s + x) / size(e)"))
         .withColumn("norm", F.expr("sqrt(aggregate(e, 0D, (s, x) -> s + (x - mean) * (x - mean)))"))
         .where(f"array_max(e) - array_min(e) > {_MIN_SPAN}")
         .selectExpr("own", "common", "mean", "norm", "posexplode(e) AS (place, value)")
-        .groupBy("own", "common", "place", F.bit_count("common").alias("size"))
+        .groupBy("own", "common", "place")
         .agg(F.expr("sum((value - mean) / norm) AS total"), F.count("*").alias("n"))
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendpanel.models.diagnostics import residual_tests
+from spendpanel.models.dynamic import dynamic_coefficient_table, fit_dynamic
 from spendpanel.models.fixed_effects import (
     WithinFit,
     clustered_errors,
@@ -152,6 +153,16 @@ def year_effects_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     return coefficient_table(spark, fit_within(moments))
 
 
+def loyalty_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of last year's loyalty carries over, apart from a municipality's lasting habits.
+
+    The term ``loyalty_lag1`` is that part; the main model's regressors follow it. There are no rows,
+    and a warning says why, unless all four can be estimated.
+    """
+    rows = materialize(read_estimation_rows(spark, data_dir))
+    return dynamic_coefficient_table(spark, fit_dynamic(rows, LOYALTY_MODEL, "loyalty_lag1"))
+
+
 def variance_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much unexplained loyalty belongs to the municipality, and how much to the year.
 

@@ -76,6 +76,26 @@ def random_effects(rows: pd.DataFrame, within: DenseFit) -> tuple[tuple, DenseFi
     return (sigma2_e, sigma2_u, theta.min(), theta.max()), fit
 
 
+def difference_gmm(rows: pd.DataFrame, regressors: list[str]) -> tuple[np.ndarray, np.ndarray, int]:
+    """One-step Arellano-Bond estimates, their clustered errors and the number of equations."""
+    keys = zip(rows.mun_key, rows.fiscal_year, strict=True)
+    at = dict(zip(keys, rows[["loyalty_adj", *regressors]].to_numpy(float), strict=True))
+    used = [(e, t) for e, t in at if (e, t - 1) in at and (e, t - 2) in at]
+    years = sorted(set(rows.fiscal_year))
+    pairs = [(t, s) for t in years for s in years if s <= t - 2]
+    now, before = (np.array([at[e, t - k] - at[e, t - k - 1] for e, t in used]) for k in (0, 1))
+    levels = [[at.get((e, s), [0])[0] * (t == year) for year, s in pairs] for e, t in used]
+    y, x, z = now[:, 0], np.hstack([before[:, :1], now[:, 1:]]), np.hstack([now[:, 1:], levels])
+    entity, year = map(np.array, zip(*used, strict=True))
+    same = entity[:, None] == entity
+    h = 2 * np.eye(len(used)) - same * (abs(year[:, None] - year) == 1)
+    weighted = x.T @ z @ np.linalg.pinv(z.T @ h @ z, rcond=1e-12) @ z.T
+    influence = np.linalg.solve(weighted @ x, weighted)
+    residuals = y - x @ (influence @ y)
+    covariance = influence @ (same * np.outer(residuals, residuals)) @ influence.T
+    return influence @ y, np.sqrt(np.diag(covariance)), len(used)
+
+
 def _upper_tail(log_density, statistic: float) -> float:
     """Integrate a density upwards from the statistic, by Simpson's rule on a log scale."""
     u, step = np.linspace(math.log(statistic), math.log(statistic) + 60, 200_001, retstep=True)

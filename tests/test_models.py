@@ -1,11 +1,14 @@
 """Estimators on small and degenerate panels."""
 
+from itertools import combinations
+
 import numpy as np
 import pandas as pd
 import pytest
 
 from spendpanel.models import diagnostics, fixed_effects, kmeans, random_effects, refits, two_way
 from spendpanel.models.descriptives import describe
+from spendpanel.models.dynamic import dynamic_coefficient_table, fit_dynamic
 from spendpanel.models.logistic import fit_logistic
 from spendpanel.models.panel import (
     PanelModel,
@@ -16,7 +19,7 @@ from spendpanel.models.panel import (
     with_period_effects,
 )
 from spendpanel.models.two_way import two_way_effects
-from tests.brute_force import dummy_fit
+from tests.brute_force import difference_gmm, dummy_fit
 from tests.helpers import assert_same_rows, records, tuples
 
 MODEL = PanelModel(entity="e", time="t", response="y", regressors=("x",))
@@ -188,3 +191,61 @@ def test_kmeans_moves_a_centre_that_has_no_points(table, monkeypatch):
     points = table("x double", zip([0.0, 0.1, 1.0, 1.1, 9.0]))
     found = points.withColumn("label", kmeans.cluster(points, ["x"], 3))
     assert_same_rows(found, [(0.0, 0), (0.1, 0), (1.0, 1), (1.1, 1), (9.0, 2)])
+
+
+def test_dependence_in_a_panel_of_25_years_matches_the_pairs_of_entities(table, monkeypatch):
+    monkeypatch.setattr(diagnostics, "_PATTERNS_PER_TILE", 10)
+    chance = np.random.default_rng(0)
+    series = chance.normal(size=(60, 25)) + chance.normal(size=25) / 3
+    series[20:][chance.random((40, 25)) < np.linspace(0.02, 0.9, 40)[:, None]] = np.nan
+    series[0] = 0.5
+    weighted = []
+    for one, other in combinations(series[1:], 2):
+        common = ~np.isnan(one + other)
+        if common.sum() >= 3:
+            weighted.append(np.corrcoef(one[common], other[common])[0, 1] * common.sum() ** 0.5)
+    rows = [(int(e), int(t), series[e, t]) for e, t in np.argwhere(~np.isnan(series))]
+    found = diagnostics.cross_dependence(table("entity int, time int, e double", rows))
+    assert found == pytest.approx(sum(weighted) / len(weighted) ** 0.5, rel=1e-9)
+
+
+def persistent_panel(n_entities, n_periods):
+    """Half of each response carries over, and the regressor goes with the entity's effect."""
+    chance = np.random.default_rng(0)
+    effects = chance.normal(size=n_entities)
+    y, rows = 2 * effects, []
+    for t in range(-20, n_periods):
+        x = effects + chance.normal(size=n_entities)
+        y = 0.5 * y + 2 * x + effects + chance.normal(size=n_entities)
+        kept = np.flatnonzero(chance.random(n_entities) < 0.85) if t >= 0 else []
+        rows += [(str(e), t, x[e], y[e]) for e in kept]
+    return rows
+
+
+def test_the_dynamic_model_finds_the_true_persistence(table):
+    fit = fit_dynamic(table(SCHEMA, persistent_panel(3000, 7)), MODEL, "lag")
+    errors = np.sqrt(np.diag(fit.covariance))
+    assert (abs(fit.estimates - [0.5, 2]) < 3 * errors).all() and errors.max() < 0.03
+
+
+def test_the_dynamic_model_copes_with_more_instruments_than_entities_and_a_skipped_period(table):
+    rows = [row for row in persistent_panel(9, 16) if row[1] != 6]
+    fit = fit_dynamic(table(SCHEMA, rows), MODEL, "lag")
+    frame = pd.DataFrame(rows, columns=["mun_key", "fiscal_year", "x", "loyalty_adj"])
+    estimates, errors, n_equations = difference_gmm(frame, ["x"])
+    assert fit.n_equations == n_equations
+    assert [*fit.estimates, *np.diag(fit.covariance) ** 0.5] == pytest.approx([*estimates, *errors])
+
+
+@pytest.mark.parametrize(
+    ("rows", "reason"),
+    [
+        ([], "no three consecutive periods"),
+        ([("a", t, t, t * t) for t in (1, 2, 4, 5)], "no three consecutive periods"),
+        ([(e, t, 1, y) for e, t, _, y in ROWS], "x not identified"),
+        ([(e, t, x, 1) for e, t, x, _ in ROWS], "lag not identified"),
+    ],
+)
+def test_a_dynamic_model_that_cannot_be_fitted_is_reported(spark, table, caplog, rows, reason):
+    fit = fit_dynamic(table(SCHEMA, rows), MODEL, "lag")
+    assert reason in caplog.text and dynamic_coefficient_table(spark, fit).collect() == []
