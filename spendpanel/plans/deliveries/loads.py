@@ -1,6 +1,6 @@
 """Loading delivered files into typed tables, with bad lines set aside in quarantine tables."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -38,7 +38,7 @@ def check_ledger_files(files: DataFrame) -> DataFrame:
     return checked_lines(files, ",", F.lit(len(LEDGER_SOURCE_COLUMNS)), file_fault=F.lit(None))
 
 
-def ledger_rows(lines: DataFrame) -> DataFrame:
+def ledger_rows(lines: DataFrame, file_key: Sequence[str] = ("file_id",)) -> DataFrame:
     """One row per accepted line of checked ledger files, named and typed by position."""
     texts = F.transform("fields", lambda field: missing_as_null(unquote(field)))
     columns = []
@@ -46,14 +46,13 @@ def ledger_rows(lines: DataFrame) -> DataFrame:
         text = F.get("texts", place)
         value = text if data_type == "string" else whole_number(text, data_type)
         columns.append(value.alias(name))
-    return accepted(lines).withColumn("texts", texts).select("file_id", "file_line", *columns)
+    return accepted(lines).withColumn("texts", texts).select(*file_key, "file_line", *columns)
 
 
-def check_cost_files(files: DataFrame) -> DataFrame:
-    """The checked lines of wide cost files, each with the layout that its own header gives."""
-    layouts = (
-        with_header(files, ",")
-        .withColumn("header_years", F.transform("header", _header_year))
+def with_cost_layout(files: DataFrame) -> DataFrame:
+    """Add the places of the label and of each year in a cost file's ``header``."""
+    return (
+        files.withColumn("header_years", F.transform("header", header_year))
         .withColumns(
             {
                 "label_position": header_position("Municipality"),
@@ -64,15 +63,19 @@ def check_cost_files(files: DataFrame) -> DataFrame:
         )
         .drop("header_years")
     )
+
+
+def check_cost_files(files: DataFrame) -> DataFrame:
+    """The checked lines of wide cost files, each with the layout that its own header gives."""
     fault = _broken_header().when(F.col("label_position").isNull(), "no Municipality column")
-    return checked_lines(layouts, ",", F.size("header"), fault)
+    return checked_lines(with_cost_layout(with_header(files, ",")), ",", F.size("header"), fault)
 
 
-def cost_rows(lines: DataFrame) -> DataFrame:
+def cost_rows(lines: DataFrame, file_key: Sequence[str] = ("file_id",)) -> DataFrame:
     """One row of raw text per accepted line and year column of checked cost files."""
     cells = accepted(lines).select("*", F.inline("year_positions"))
     return cells.select(
-        "file_id",
+        *file_key,
         "file_line",
         "fiscal_year",
         missing_as_null(field_at(F.col("label_position"))).alias("label"),
@@ -80,16 +83,19 @@ def cost_rows(lines: DataFrame) -> DataFrame:
     )
 
 
+def with_election_layout(files: DataFrame) -> DataFrame:
+    """Add the places of the wanted columns in an election file's ``header``."""
+    headers = ELECTION_TEXTS | ELECTION_NUMBERS
+    return files.withColumn("positions", F.array(*map(header_position, headers.values())))
+
+
 def check_election_files(files: DataFrame) -> DataFrame:
     """The checked lines of election files, each with the places of the wanted columns."""
-    headers = ELECTION_TEXTS | ELECTION_NUMBERS
-    layouts = with_header(files, ";").withColumn(
-        "positions", F.array(*map(header_position, headers.values()))
-    )
+    layouts = with_election_layout(with_header(files, ";"))
     return checked_lines(layouts, ";", F.size("header"), _broken_header())
 
 
-def election_rows(lines: DataFrame) -> DataFrame:
+def election_rows(lines: DataFrame, file_key: Sequence[str] = ("file_id",)) -> DataFrame:
     """One typed row per accepted line of checked election files."""
     texts = F.transform("positions", lambda place: missing_as_null(trim_padding(field_at(place))))
     columns = []
@@ -97,15 +103,16 @@ def election_rows(lines: DataFrame) -> DataFrame:
         text = F.get("texts", place)
         value = decimal_comma_number(text) if name in ELECTION_NUMBERS else text
         columns.append(value.alias(name))
-    return accepted(lines).withColumn("texts", texts).select("file_id", "file_line", *columns)
+    return accepted(lines).withColumn("texts", texts).select(*file_key, "file_line", *columns)
 
 
-def _broken_header() -> Column:
-    return F.when(F.col("header").isNull(), "broken quoting in the header")
+def header_year(name: Column) -> Column:
+    """The year that a cost file's column is named after, or null."""
+    return F.when(name.rlike(r"\AX?[0-9]{4}\z"), F.substring(name, -4, 4).try_cast("int"))
 
 
-def _header_year(name: Column) -> Column:
-    return F.when(name.rlike(r"\AX?[0-9]{4}\z"), F.substring(name, -4, 4).try_cast("int"))
+def _broken_header() -> Column:
+    return F.when(F.col("header").isNull(), "broken quoting in the header")
 
 
 def _year_and_position(year: Column) -> Column:

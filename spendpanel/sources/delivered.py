@@ -99,6 +99,6 @@ def accepted(lines: DataFrame) -> DataFrame:
     return lines.where("reason IS NULL")
 
 
-def rejected(lines: DataFrame) -> DataFrame:
-    """The checked lines that belong in quarantine."""
-    return lines.where("reason IS NOT NULL").select(*QUARANTINE_COLUMNS)
+def rejected(lines: DataFrame, *leading: str) -> DataFrame:
+    """The checked lines that belong in quarantine, after any ``leading`` columns."""
+    return lines.where("reason IS NOT NULL").select(*leading, *QUARANTINE_COLUMNS)

@@ -47,7 +47,7 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
     scan = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
     filled = scan.select(_address(F.col("_metadata.file_path")), "modificationTime")
     # Scans skip empty files, but the listing that Spark planned them from has them too.
-    listing = spark._jvm.java.util.Arrays.asList(scan._jdf.inputFiles())
+    listing = spark._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toSeq()
     strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
     listed = DataFrame(spark._jsparkSession.createDataset(listing, strings).toDF(), spark)
     files = listed.select(_address(F.col("value"))).join(filled, "file", "left")

@@ -1,9 +1,12 @@
 """A slow, character-by-character reader of delivered files, to check the loads against."""
 
+import math
 import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+BOM = "\N{ZERO WIDTH NO-BREAK SPACE}"
+
 
 @dataclass
 class Line:
@@ -44,22 +47,67 @@ def split_line(line: str, separator: str) -> list[str] | None:
     return None if state == "quoted" else fields
 
 
+def read_text(file_id: int, text: str, separator: str) -> tuple[list[str] | None, list[Line]]:
+    first, *rest = text.removeprefix(BOM).replace("\r\n", "\n").split("\n")
+    header = split_line(first, separator)
+    header = header and [field.strip(" \t") for field in header]
+    filled = ((number, raw) for number, raw in enumerate(rest, 2) if raw)
+    return header, [Line(file_id, n, raw, header, split_line(raw, separator)) for n, raw in filled]
+
+
+def texts_of(duck, name: str) -> list[tuple[int, str]]:
+    return duck.sql(f"SELECT file_id, coalesce(file_text, '') FROM {name}").fetchall()
+
+
 def read_files(duck, name: str, separator: str) -> Iterator[Line]:
-    files = duck.sql(f"SELECT file_id, coalesce(file_text, '') FROM {name}")
-    for file_id, text in files.fetchall():
-        first, *rest = text.removeprefix("\ufeff").replace("\r\n", "\n").split("\n")
-        header = split_line(first, separator)
-        header = header and [field.strip(" \t") for field in header]
-        for number, raw in enumerate(rest, 2):
-            if raw:
-                yield Line(file_id, number, raw, header, split_line(raw, separator))
+    for file_id, text in texts_of(duck, name):
+        yield from read_text(file_id, text, separator)[1]
 
 
-def election_rows(duck) -> list[tuple]:
-    def number(text):
-        plain = (text or "").replace(".", "").replace(",", ".")
-        return float(plain) if re.fullmatch(r"[+-]?(?=.*[0-9])[0-9]*\.?[0-9]*", plain) else None
+def number(text: str | None) -> float | None:
+    plain = (text or "").replace(".", "").replace(",", ".")
+    return float(plain) if re.fullmatch(r"[+-]?(?=.*[0-9])[0-9]*\.?[0-9]*", plain) else None
+
+
+def amount(text: str) -> float | None:
+    figure = re.sub("[^0-9,. -]", "", re.sub("[\\s\N{ZERO WIDTH SPACE}]", " ", text)).strip()
+    if re.search(r"\.[0-9]{1,2}$", figure):
+        figure = figure.replace(",", "").replace(".", ",")
+    elif not re.search(",[0-9]{1,2}$", figure):
+        figure = re.sub("[ ,]", "", figure)
+    return number(figure)
 
+
+def account_for(text: str) -> tuple[str, int, int, float]:
+    """A file's kind, its numbers of accepted and rejected lines, and its control total."""
+    header, lines = read_text(0, text, ";")
+    if {"Kommunenavn", "Partikode", "Antall mandater"} <= set(header or ()):
+        kind, places = "election", [header.index("Antall mandater")]
+    else:
+        header, lines = read_text(0, text, ",")
+        years = [re.fullmatch("X?[0-9]{4}", name) and name[-4:] for name in header or ()]
+        if any(years) and "Municipality" in header:
+            kind, places = "cost", {years.index(year) for year in years if year}
+        elif len(years) == 23:
+            kind, places = "ledger", [9]
+        else:
+            return "unknown", 0, len(lines), 0.0
+    read = {
+        "election": lambda field: number(field.strip(" \t")),
+        "cost": lambda field: number(re.sub(r"\s", "", field)),
+        "ledger": amount,
+    }[kind]
+    sound = [line.fields for line in lines if line.fits_header]
+    total = math.fsum(read(fields[place]) or 0 for fields in sound for place in places)
+    return kind, len(sound), len(lines) - len(sound), total
+
+
+def account_of(duck) -> list[tuple]:
+    names = ("ledger_files", "cost_files", "election_files")
+    return [(name, n, *account_for(text)) for name in names for n, text in texts_of(duck, name)]
+
+
+def election_rows(duck) -> list[tuple]:
     rows = []
     for line in read_files(duck, "election_files", ";"):
         if line.fits_header:

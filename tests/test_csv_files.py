@@ -22,10 +22,10 @@ from spendpanel.sources import text_files
 from spendpanel.sources.csv_files import COMMA, ORIGIN, SEMICOLON, CsvFiles
 from spendpanel.sources.ingest import read_export
 from spendpanel.sources.tables import MissingColumnsError
+from tests.delivered_files import BOM
 from tests.helpers import assert_same_rows, final_plan, shuffle_sizes, tuples
 from tests.odd_rows import ledger_line
 
-BOM = "\N{ZERO WIDTH NO-BREAK SPACE}"
 SMALL_BLOCKS = {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "1"}
 
 
