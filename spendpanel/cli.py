@@ -8,8 +8,11 @@ import pkgutil
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spendpanel import plans
+from spendpanel.plans.deliveries.intake import heap_in_folder, take_in
+from spendpanel.plans.study.refresh import FIGURE_KEY, refresh_costs, result_changes
 from spendpanel.plans.study.run import describe_stages, run_study
 from spendpanel.session import build_session
 from spendpanel.sources import tables
@@ -66,6 +69,25 @@ def _study(spark: SparkSession, options: argparse.Namespace) -> None:
     describe_stages(run_study(spark, options.data_dir, options.out_dir)).show(truncate=False)
 
 
+def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
+    store, inputs = Store(spark, options.out_dir), (tables.HEALTH_COSTS, tables.COST_FILES)
+    if not store["loyalty_study"].exists():
+        raise SystemExit(f"there is no finished study in {options.out_dir}")
+    refresh_costs(store, *tables.read_all(spark, options.data_dir, inputs))
+    result_changes(store).orderBy(*FIGURE_KEY).show(options.rows, truncate=False)
+
+
+def _intake(spark: SparkSession, options: argparse.Namespace) -> None:
+    heap = heap_in_folder(spark, options.inbox, options.source)
+    account = take_in(Store(spark, options.out_dir), heap)
+    sums = (F.sum(name).alias(name) for name in ("n_accepted", "n_rejected", "control_total"))
+    account.groupBy("kind").agg(F.count("*").alias("n_files"), *sums).orderBy("kind").show()
+
+
+def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
+    Store(spark, options.out_dir).maintained(options.table).compact()
+
+
 def _recover(spark: SparkSession, options: argparse.Namespace) -> None:
     for name in Store(spark, options.out_dir).recover():
         print(name)
@@ -106,6 +128,23 @@ def _parser() -> argparse.ArgumentParser:
     study.add_argument("out_dir", help="folder for the stages")
     study.set_defaults(action=_study)
 
+    refresh = commands.add_parser("refresh", help="apply revised costs to a stored study")
+    refresh.add_argument("data_dir", help="folder of the published costs and the cost files")
+    refresh.add_argument("out_dir", help="folder of the stages")
+    refresh.add_argument("--rows", type=int, default=200, help="figures to show")
+    refresh.set_defaults(action=_refresh)
+
+    intake = commands.add_parser("intake", help="recognise and load a folder's new CSV deliveries")
+    intake.add_argument("inbox", help="folder of delivered files of any kind")
+    intake.add_argument("out_dir", help="folder for the loaded tables and their account")
+    intake.add_argument("--source", default="inbox", help="the folder's name in the account")
+    intake.set_defaults(action=_intake)
+
+    compact = commands.add_parser("compact", help="write a maintained table's rows as one batch")
+    compact.add_argument("table")
+    compact.add_argument("out_dir", help="folder of stored tables")
+    compact.set_defaults(action=_compact)
+
     recover = commands.add_parser("recover", help="finish the replacements that a stop left open")
     recover.add_argument("out_dir", help="folder of stored tables")
     recover.set_defaults(action=_recover)

@@ -50,20 +50,24 @@ def store_cost_tables(store: Store, cells: DataFrame) -> None:
     store.maintained("cost_features", ["mun_name"]).replace(build_cost_features(stored))
 
 
-def revise_costs(store: Store, files: DataFrame) -> DataFrame:
-    """Apply cost files to the maintained ``cost_cells``, and return the new ``cost_features``.
-
-    The last readable figure for a code, name and year wins. All years of a revised name are
-    recomputed, because lags and volatility reach forward.
-    """
-    delivered = rows_from(files, load_files(store, COST_DELIVERY, files))
+def winning_revisions(delivered: DataFrame) -> DataFrame:
+    """The last readable ``cost`` of each code, name and year in loaded cost files, and its file."""
     revisions = split_coded_labels(delivered, "label").withColumn("cost", european_number("cell"))
-    offers = (
+    return (
         revisions.where("cost IS NOT NULL")
         .groupBy(*CELL_KEY)
         .agg(F.max(F.struct("file_id", "file_line", "cost")).alias("last"))
         .select(*CELL_KEY, "last.file_id", "last.cost")
     )
+
+
+def revise_costs(store: Store, files: DataFrame) -> DataFrame:
+    """Apply cost files to the maintained ``cost_cells``, and return the new ``cost_features``.
+
+    The last readable figure for a code, name and year wins. All years of a revised name are
+    recomputed, because lags and volatility reach forward.
+    """
+    offers = winning_revisions(rows_from(files, load_files(store, COST_DELIVERY, files)))
     changed = _record_winners(store.maintained("revising_files", CELL_KEY), offers, CELL_KEY)
     cells, features = store.maintained("cost_cells"), store.maintained("cost_features")
     cells.upsert(changed.drop("file_id").withColumn("revised", F.lit(True)), changed[CELL_KEY])

@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 from spendpanel.definitions import definition
 from spendpanel.plans.covariates import costs
 from spendpanel.plans.deliveries import loads, merges
+from spendpanel.plans.study import refresh
+from spendpanel.plans.study.frame import Prepared, join_covariates
+from spendpanel.plans.study.regressions import run_models
+from spendpanel.plans.study.run import STAGES
 from spendpanel.sources.store import Store
 from spendpanel.sources.tables import COST_FILES, LEDGER_FILES, LEDGER_SOURCE_COLUMNS, as_ddl
 from tests.delivered_files import election_rows, read_files
@@ -139,14 +143,40 @@ def test_cost_revisions_refresh_later_years(spark, data_dir, revised_costs):
     assert_same_rows(merges.cost_revision_merge(spark, data_dir), revised_costs)
 
 
+def test_a_stopped_refresh_ends_with_the_study_of_the_revised_costs(
+    spark, data_dir, table, revised_costs, tmp_path
+):
+    changes = records(refresh.study_revision_refresh(spark, data_dir, str(tmp_path)))
+    features = [row[:-1] for row in revised_costs]
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/cost_features"), features)
+    rewritten = {path.parts[-2] for path in tmp_path.glob("history/*/*")} & set(STAGES)
+    assert rewritten == {"cost_features", "model_frame", "loyalty_study"}
+    assert len(list(tmp_path.glob("history/model_frame/*"))) == 1
+
+    before = Prepared.from_inputs(spark, data_dir)
+    after = before._replace(cost_features=table(before.cost_features.schema.toDDL(), features))
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/model_frame"), join_covariates(after))
+    for column, prepared in (("value_before", before), ("value_after", after)):
+        store = Store(spark)
+        prepared.stored_in(store)
+        found = [(*map(row.get, refresh.FIGURE_KEY), row[column]) for row in changes]
+        assert_same_rows(found, run_models(store))
+    assert any(row["value_before"] != pytest.approx(row["value_after"]) for row in changes)
+
+
 def test_a_delivery_is_compared_only_with_the_winners_of_its_own_markets(
-    spark, data_dir, table, tmp_path
+    spark, data_dir, table, tmp_path, settings
 ):
+    settings({"spark.sql.maxMetadataStringLength": "1000"})
     merges.market_share_restatement(spark, data_dir, str(tmp_path))
-    # With the files of all other years made unreadable, touching any of them would fail.
-    for file in tmp_path.rglob("key_partition=*_*/*.parquet"):
-        if not file.parent.name.startswith("key_partition=20_"):
-            file.write_bytes(b"deliberately corrupted")
+    # The rows of all other years are deliberately corrupted, so that reading any would fail. The
+    # footers stay, as Spark takes the table's columns from one of them.
+    for file in tmp_path.rglob("year=2???/*/*.parquet"):
+        if file.parts[-3] != "year=2020":
+            content = file.read_bytes()
+            footer = content[-8 - int.from_bytes(content[-8:-4], "little") :]
+            file.write_bytes(footer.rjust(len(content), b"x"))
+            file.with_name(f".{file.name}.crc").unlink()
     text = "header\n" + ledger_line(supplier="New")
     files = table(as_ddl(LEDGER_FILES.columns), [(10**6, "late.csv", text)])
     store = Store(spark, tmp_path)
@@ -154,6 +184,8 @@ def test_a_delivery_is_compared_only_with_the_winners_of_its_own_markets(
     market = table("fiscal_year int, municipality string", [(2020, "Tie")])
     restated = store.maintained("ledger_market_share").read(market)
     assert_same_rows(restated, [("New", 2020, "Tie", 5.0, 5.0, 1.0, True)])
+    change = pq.read_table(tmp_path / "maintained" / "ledger_market_share" / "batch=3")
+    assert sorted(change["retracts"].to_pylist()) == [False, True]
     plan = physical_plan(loads.rows_from(files, store.maintained("ledger_rows")))
     assert "GreaterThanOrEqual(file_id,1000000)" in plan
 
