@@ -36,6 +36,14 @@ def with_rank(
     return _ranked(rows, order, within).select(*rows.columns, F.col("_rank").alias(name))
 
 
+def with_rank_and_size(
+    rows: DataFrame, order: Sequence[Column | str], rank: str, size: str, within: Sequence[str]
+) -> DataFrame:
+    """Like ``with_rank``, and also add the number of rows in each row's group."""
+    added = F.col("_rank").alias(rank), F.col("_group_size").alias(size)
+    return _ranked(rows, order, within).select(*rows.columns, *added)
+
+
 def with_running_sum(
     rows: DataFrame, value: str, order: Sequence[str], name: str, within: Sequence[str] = ()
 ) -> DataFrame:
