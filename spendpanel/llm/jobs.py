@@ -3,7 +3,7 @@
 import os
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendpanel.llm.chat import format_windows, read_back
@@ -11,10 +11,13 @@ from spendpanel.llm.corpus import fold, join_salted
 from spendpanel.llm.decontamination import flag_contaminated
 from spendpanel.llm.language import fit_languages, identify_languages
 from spendpanel.llm.licenses import scan_licenses
+from spendpanel.llm.merkle import build_manifest, leaf_hash
 from spendpanel.llm.packing import pack_pieces
 from spendpanel.llm.quality import judge_quality
+from spendpanel.llm.resampling import resample
 from spendpanel.llm.simhash import near_duplicate_groups
 from spendpanel.llm.suffix_tree import fit_suffix_tree, score_texts
+from spendpanel.llm.token_counts import count_tokens
 from spendpanel.llm.tokens import tokenize_pieces
 from spendpanel.llm.urls import ALLOW, BLOCK, filter_urls
 from spendpanel.llm.warc_reader import read_warc
@@ -40,6 +43,8 @@ CONVERSATIONS = InputTable(
 
 SEQUENCE_TOKENS = 2048
 TOKENIZER_FILE, END_OF_DOCUMENT_ID = "word_bpe_49k.json", 0
+COUNTING_TOKENIZER_FILE, TOKEN_LIMIT = "byte_bpe_50k.json", 512
+LEAF_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
 # The crawl policy: host, path and verdict.
 URL_RULES = (
@@ -145,7 +150,7 @@ def suffix_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def training_pieces(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Documents as pieces of token ids. The tokenizer's folder defaults to ``$TOKENIZER_DIR``."""
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
+    path = _tokenizer_path(tokenizer_dir, TOKENIZER_FILE)
     return tokenize_pieces(documents, path, END_OF_DOCUMENT_ID, SEQUENCE_TOKENS, by_word=True)
 
 
@@ -202,6 +207,29 @@ def archived_pages(
     return responses.unionByName(resolved, allowMissingColumns=True).drop("response")
 
 
+def manifest_of(documents: DataFrame, *carried: Column) -> DataFrame:
+    """The documents' Merkle manifest, with a subtree per language and any ``carried`` columns."""
+    leaves = documents.select("doc_id", "lang", leaf_hash(LEAF_FIELDS).alias("leaf"), *carried)
+    return build_manifest(leaves, group="lang", order="doc_id")
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One root hash that pins all documents, and each one's proof that it belongs to that root."""
+    return manifest_of(DOCUMENTS.read(spark, data_dir))
+
+
+def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's size in bytes and tokens, and whether it is over the limit of 512 tokens."""
+    path = _tokenizer_path(tokenizer_dir, COUNTING_TOKENIZER_FILE)
+    counts = count_tokens(DOCUMENTS.read(spark, data_dir), path)
+    return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
+
+
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's likeness to the benchmark, with a rank for the quarter that is drawn."""
+    return resample(DOCUMENTS.read(spark, data_dir), BENCHMARK.read(spark, data_dir))
+
+
 JOBS = (
     license_scan,
     chat_windows,
@@ -213,9 +241,16 @@ JOBS = (
     simhash_groups,
     quality_verdicts,
     archived_pages,
+    dataset_manifest,
+    token_counts,
+    importance_sample,
 )
 
 
+def _tokenizer_path(folder: str | None, name: str) -> str:
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def _literal_table(spark: SparkSession, rows: Iterable[Sequence], names: list[str]) -> DataFrame:
     """A few rows of strings, as constants of the plan."""
     values = F.array(*(F.lit(list(row)) for row in rows)).cast("array<array<string>>")
