@@ -147,9 +147,9 @@ def _score_products(
     )
     names = [f"score_{term}" for term in range(len(estimates))]
     scores = (
-        equations.selectExpr("entity", f"vector[0].value - ({fitted}) AS residual", "inline(vector)")
+        equations.selectExpr("entity", f"vector[0].value - ({fitted}) AS e", "inline(vector)")
         .join(F.broadcast(effects), "place")
         .groupBy("entity")
-        .agg(*(F.expr(f"sum(residual * value * effect[{k}]) {name}") for k, name in enumerate(names)))
+        .agg(*(F.expr(f"sum(e * value * effect[{k}]) AS {name}") for k, name in enumerate(names)))
     )
     return as_matrix(scores.agg(*cross_products(names)).first(), len(names))

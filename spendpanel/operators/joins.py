@@ -38,7 +38,8 @@ def join_in_tiles(
         placed = rows.withColumn(own, F.pmod(F.xxhash64(by), "n_tiles")).withColumn(other, every)
         return spread(placed.withColumn("_tile", F.struct(*tile)).drop("n_tiles", *tile), "_tile")
 
-    rows, columns = dealt(left, left_id, "_row", "_column"), dealt(right, right_id, "_column", "_row")
+    rows = dealt(left, left_id, "_row", "_column")
+    columns = dealt(right, right_id, "_column", "_row")
     joined = rows.join(columns.hint("merge"), "_tile")
     return joined.withColumns({key: F.col("_tile")[key] for key in keys}).drop("_tile")
 

@@ -70,7 +70,8 @@ def heap_in_folder(spark: SparkSession, path: str, source: str = "inbox") -> Hea
 
     def read(wanted: DataFrame) -> TextFiles:
         [oldest] = wanted.agg(F.min(F.unix_micros("modified"))).first()
-        files = scan_files(spark, path, modified_since=F.timestamp_micros(F.lit(oldest).cast("long")))
+        since = F.timestamp_micros(F.lit(oldest).cast("long"))
+        files = scan_files(spark, path, modified_since=since)
         named = wanted.withColumn("file", F.col("file_name"))
         headers = named.join(files.headers.drop("modified"), "file", "left")
         return TextFiles(headers, files.blocks, files.lines)
@@ -161,7 +162,8 @@ def _load(store: Store, files: TextFiles, intake: int) -> None:
         F.when(F.col("kind") == "unknown", "unknown kind of file").alias("file_fault"),
     )
     layouts = materialize_as_table(layouts)
-    lines = files.lines_with(layouts).where("raw_text != '' AND (file_line > 1 OR kind = 'unknown')")
+    lines = files.lines_with(layouts).where("raw_text != ''")
+    lines = lines.where("file_line > 1 OR kind = 'unknown'")
     fields = _by_dialect(*(split_fields(F.col("raw_text"), separator) for separator in ",;"))
     checked = materialize_as_table(judge_lines(lines, fields).drop("file", "block", "place"))
     typed = {

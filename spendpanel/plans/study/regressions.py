@@ -156,7 +156,7 @@ def year_effects_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
 def loyalty_persistence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of last year's loyalty carries over, apart from a municipality's lasting habits.
 
-    The term ``loyalty_lag1`` is that part; the main model's regressors follow it. There are no rows,
+    The term ``loyalty_lag1`` is that part; the main model's regressors follow. There are no rows,
     and a warning says why, unless all four can be estimated.
     """
     rows = materialize(read_estimation_rows(spark, data_dir))

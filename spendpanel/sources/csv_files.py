@@ -86,7 +86,8 @@ class CsvFiles:
             .when(F.size("header") != width, f"must have {width} columns")
         )
         faults = self.headers.select(F.concat("file", F.lit(" "), fault).alias("fault"))
-        n_files, n_faulty, first = faults.selectExpr("count(*)", "count(fault)", "min(fault)").first()
+        summary = faults.selectExpr("count(*)", "count(fault)", "min(fault)")
+        n_files, n_faulty, first = summary.first()
         if not n_files:
             raise MissingColumnsError("no file has a header")
         if n_faulty:
@@ -100,10 +101,11 @@ class CsvFiles:
         """
         years = F.transform(
             "header",
-            lambda name: F.when(name.rlike(r"\A[xX]?[0-9]{4}\z"), F.right(name, F.lit(4)).cast("int")),
+            lambda name: F.regexp_extract(name, r"\A[xX]?([0-9]{4})\z", 1).try_cast("int"),
         )
         found = self.headers.select(F.explode(years)).dropna().distinct().collect()
-        return {year: F.nullif(F.array_position(years, year), F.lit(0)) for (year,) in sorted(found)}
+        places = {year: F.array_position(years, year) for (year,) in sorted(found)}
+        return {year: F.nullif(place, F.lit(0)) for year, place in places.items()}
 
     def read(
         self, positions: Mapping[str, Column] | Sequence[str], has_footnotes: bool = False

@@ -84,7 +84,7 @@ def checked_lines(files: DataFrame, separator: str, width: Column, file_fault: C
 
 
 def judge_lines(lines: DataFrame, fields: Column) -> DataFrame:
-    """Trade each line's ``width`` and ``file_fault`` for its ``fields`` and a ``reason``, if any."""
+    """Trade each line's ``width`` and ``file_fault`` for its ``fields`` and any ``reason``."""
     line_fault = F.when(F.col("fields").isNull(), "broken quoting").when(
         F.size("fields") != F.col("width"), "wrong number of fields"
     )

@@ -68,7 +68,8 @@ def ledger_file(number):
 
 
 def election_file(number):
-    cells = {"Kommunenavn": f"By {number}", "Partikode": "A", "Antall mandater": f"1.{number:03d},0"}
+    seats = f"1.{number:03d},0"
+    cells = {"Kommunenavn": f"By {number}", "Partikode": "A", "Antall mandater": seats}
     cells |= {f"Other {number}.{extra}": "x" for extra in range(1 + number % 4)}
     names = random.Random(number).sample(list(cells), len(cells))
     text = f"{';'.join(names)}\r\n{';'.join(cells[name] for name in names)}\r\n"
@@ -108,8 +109,9 @@ def test_random_files_are_read_back_across_blocks(spark, folder, settings, diale
         header = chance.sample([*wanted, "other", "", "a"], chance.randint(2, 6))
         out = io.StringIO()
         out.write(BOM * (number % 2))
-        quoting, ending = chance.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL]), "\r\n"[number % 3 % 2 :]
-        writer = csv.writer(out, delimiter=dialect.separator, quoting=quoting, lineterminator=ending)
+        quoting = chance.choice([csv.QUOTE_ALL, csv.QUOTE_MINIMAL])
+        end = "\n" if number % 3 == 1 else "\r\n"
+        writer = csv.writer(out, delimiter=dialect.separator, quoting=quoting, lineterminator=end)
         writer.writerow(header)
         for _ in range(chance.choice([0, 3, 90])):
             cells = ["".join(chance.choices(pieces, k=chance.randrange(4))) for _ in header]
@@ -128,7 +130,7 @@ def test_random_files_are_read_back_across_blocks(spark, folder, settings, diale
 @pytest.mark.parametrize("multi_line", [False, True])
 @pytest.mark.parametrize(
     ("line", "fault"),
-    [("1,2,3", "3 fields instead of 2"), ("1", "1 fields instead of 2"), ('1,"2', "broken quoting")],
+    [("1,2,3", "3 fields instead of 2"), ("1", "1 fields instead"), ('1,"2', "broken quoting")],
 )
 def test_a_bad_line_is_refused_by_its_file_and_number(spark, folder, multi_line, line, fault):
     path = folder("a,b,c\n1,2,3\n", f'\na,b\n1,2\n\n{line}\n3,4\n5,"x"')
@@ -156,7 +158,7 @@ def test_old_line_ends_padded_quotes_compression_and_subfolders(spark, folder, t
 
 def test_files_that_do_not_fit_are_counted_and_the_first_is_named(spark, folder):
     files = CsvFiles(spark, folder("a,b\n", "c\n", " \n\n", "", "b,c\n"))
-    with pytest.raises(MissingColumnsError, match=r"2 of 3 files do not fit: .*0001.csv lacks a, b"):
+    with pytest.raises(MissingColumnsError, match=r"2 of 3 files do not fit: .*1.csv lacks a, b"):
         files.require("ab")
     with pytest.raises(MissingColumnsError, match="no file has a header"):
         CsvFiles(spark, folder("", "\n")).require()

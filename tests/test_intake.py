@@ -18,12 +18,15 @@ from tests.odd_rows import ledger_line
 
 TEXTS = "source string, file_id long, file_name string, file_text string"
 LEDGER_HEADER = ",".join("x" * 23)
+LEDGER = f"{LEDGER_HEADER}\n{ledger_line(revenue='0.10')}\n{ledger_line(revenue='0.20')}"
+ELECTION = f'{BOM}Partikode;"\tAntall mandater";Kommunenavn\r\nA;1.000,5;Aby\r\n\r\nH;2'
+COSTS = 'X2020,Municipality,2020,2019\n"1,5",Sum,100,1 000\n.,0001 Aby,100,NA\n"a,b,c,d'
 # Each file's text, kind, accepted lines, rejected lines and control total.
 HEAP = [
     ("", "unknown", 0, 0, 0.0),
-    (f'{BOM}Partikode;"\tAntall mandater";Kommunenavn\r\nA;1.000,5;Aby\r\n\r\nH;2', "election", 1, 1, 1000.5),
-    ('X2020,Municipality,2020,2019\n"1,5",Sum,100,1 000\n.,0001 Aby,100,NA\n"a,b,c,d', "cost", 2, 1, 1001.5),
-    (f"{LEDGER_HEADER}\n{ledger_line(revenue='0.10')}\n{ledger_line(revenue='0.20')}", "ledger", 2, 0, 0.3),
+    (ELECTION, "election", 1, 1, 1000.5),
+    (COSTS, "cost", 2, 1, 1001.5),
+    (LEDGER, "ledger", 2, 0, 0.3),
     (f"Municipality,2019{',' * 21}\n0001 Aby,7{',' * 21}", "cost", 1, 0, 7.0),
     ("Municipality,2019,;Kommunenavn;Partikode;Antall mandater\n", "election", 0, 0, 0.0),
     ("Municipality,x2019\n0001 Aby,1", "unknown", 0, 1, 0.0),
@@ -65,7 +68,8 @@ def test_a_heap_worked_by_hand(spark, table, tmp_path, settings, monkeypatch, on
         return store.maintained(f"intake_{name}").read().drop("source", "file_name")
 
     assert_same_rows(stored("election"), [(2, 2, "Aby", "A", None, None, 1000.5)])
-    cells = [(3, 2, 2020, "Sum", "1,5"), (3, 2, 2019, "Sum", "1 000"), (5, 2, 2019, "0001 Aby", "7")]
+    cells = [(3, 2, 2020, "Sum", "1,5"), (3, 2, 2019, "Sum", "1 000")]
+    cells += [(5, 2, 2019, "0001 Aby", "7")]
     cells += [(3, 3, 2020, "0001 Aby", "."), (3, 3, 2019, "0001 Aby", None)]
     assert_same_rows(stored("cost"), cells)
     lines = stored("ledger").select("file_id", "file_line", "fiscal_year", "revenue")

@@ -75,5 +75,6 @@ def test_figures_that_come_or_go_are_null_on_the_other_side(spark, table):
     earlier = [("m", "kept", "s", 1.0), ("m", "gone", "s", 2.0), ("m", "undefined", "s", None)]
     later = [("m", "kept", "s", 3.0), ("m", "new", "s", 4.0)]
     store["loyalty_study"].replace(table(schema, earlier)).replace(table(schema, later))
-    expected = [("kept", 1.0, 3.0), ("gone", 2.0, None), ("new", None, 4.0), ("undefined", None, None)]
+    expected = [("kept", 1.0, 3.0), ("gone", 2.0, None), ("new", None, 4.0)]
+    expected += [("undefined", None, None)]
     assert_same_rows(result_changes(store).drop("model", "statistic"), expected)
