@@ -1,8 +1,9 @@
 """Document tables: reading their texts, joining facts to them and taking rows out."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendpanel.runtime import materialize_as_table
@@ -11,8 +12,7 @@ from spendpanel.runtime import materialize_as_table
 MAX_BROADCAST_ROWS = 250_000
 
 _SMALL_INPUT_BYTES = 256 << 20
-# The smallest share of rows that Spark's search for frequent items accepts.
-_LEAST_SUPPORT = 1e-4
+_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def texts(documents: DataFrame) -> DataFrame:
@@ -40,6 +40,17 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Have Spark drop each action's shuffle files as it ends, in a job that stores every step."""
+    before = spark.conf.get(_CLEANUP_SETTING)
+    spark.conf.set(_CLEANUP_SETTING, True)
+    try:
+        yield
+    finally:
+        spark.conf.set(_CLEANUP_SETTING, before)
+
+
 def broadcast_if_few(rows: DataFrame) -> DataFrame:
     """Store fixed-width rows and mark them for broadcast if they are few; else joins shuffle."""
     stored = materialize_as_table(rows)
@@ -63,22 +74,6 @@ def join_salted(
     return salted.join(copies, [key, "_salt"], how).drop("_salt")
 
 
-def salt_hot_keys(
-    rows: DataFrame, facts: DataFrame, key: str, split_by: str
-) -> tuple[DataFrame, DataFrame]:
-    """Both sides with a ``_salt`` to join on, for keys that are too many for ``join_salted``.
-
-    A pass of bounded memory, without shuffling rows, names every key that could fill a partition
-    alone. Only such keys' rows are split by ``split_by``, and only their facts are copied.
-    """
-    partitions, hashed = _partitions(rows), F.xxhash64(key)
-    support = max(1 / partitions, _LEAST_SUPPORT)
-    hot = hashed.isin(rows.select(hashed.alias("key")).freqItems(["key"], support).first()[0])
-    own = F.when(hot, salt(rows, split_by).cast("int")).otherwise(0)
-    every = F.explode(F.sequence(F.lit(0), F.when(hot, partitions - 1).otherwise(0)))
-    return rows.withColumn("_salt", own), facts.withColumn("_salt", every)
-
-
 def join_stored(rows: DataFrame, stored: DataFrame, key: str, split_by: str) -> DataFrame:
     """Inner-join a stored table of fixed-width rows: by broadcast if they are few, else salted."""
     if stored.count() <= MAX_BROADCAST_ROWS:

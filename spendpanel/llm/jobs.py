@@ -136,12 +136,12 @@ def suffix_tree_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's log10 probability, under a model that never saw the held-out seventh."""
     documents, held_out = DOCUMENTS.read(spark, data_dir), fold(7) == 2
     tree = fit_suffix_tree(documents.where(~held_out))
-    return score_texts(documents, tree).select(
+    return score_texts(documents.where(held_out), tree, with_training=True).select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",
         "n_known",
-        F.lit(tree.n_tokens).cast("long").alias("train_tokens"),
+        F.lit(tree.vocabulary.n_tokens).cast("long").alias("train_tokens"),
         "base_score",
         "score",
         "mean_context",

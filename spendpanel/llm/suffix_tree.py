@@ -14,72 +14,37 @@ sum of weights over the runs of tokens in it. The weights grow with the corpus a
 
 import math
 import sys
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendpanel.llm.blocks import BATCH_BYTES, limit_batches, per_text, share, split_words
-from spendpanel.llm.corpus import salt_hot_keys, texts
-from spendpanel.llm.word_runs import END, Sieve, Tokens, as_lines, count_runs
+from spendpanel.llm import word_ids, word_runs
+from spendpanel.llm.corpus import shuffles_freed
+from spendpanel.llm.key_table import KeyTable
+from spendpanel.llm.run_weights import RunWeights, sum_weights
+from spendpanel.llm.word_ids import Vocabulary, encode, learn_vocabulary
+from spendpanel.llm.word_runs import ID_BYTES, CommonRuns, Sieve, count_runs
 from spendpanel.operators.joins import stack
-from spendpanel.runtime import Passes, materialize_as_table
+from spendpanel.runtime import Passes, materialize_as_table, report_table
 
-# What a run adds to a text each time it occurs there.
-_WEIGHTS = ("n_known", "log_counts", "gain", "context_words")
-_PARTIAL_SCORE = """struct<n_tokens: long, n_known: double, log_counts: double, gain: double,
-    context_words: double, rare_runs: string>"""
+END = word_ids.END
 
-
-@dataclass(frozen=True)
-class _CommonRuns:
-    """The runs whose weights every task holds, and a sieve of all weighted runs beyond words."""
-
-    runs: pa.Array
-    weights: dict[str, np.ndarray]
-    weighted: Sieve
-    longest: int
-
-    def score(self, block: pa.Array) -> pa.Array:
-        """Each text's sums over its common runs, and the other runs in it that may have weights."""
-        tokens, runs, owners = Tokens(block), [], []
-        for length in range(1, self.longest + 1):
-            places = tokens.places(length)
-            if length > 1:
-                places = places[self.weighted.passes(tokens.hashes(length)[places])]
-            runs.append(tokens.spell(places, length))
-            owners.append(tokens.owners[places])
-        runs, owners = pa.concat_arrays(runs), np.concatenate(owners)
-        found = pc.index_in(runs, self.runs).fill_null(-1).to_numpy()
-        rare = np.flatnonzero(found < 0)
-        rare = rare[np.argsort(owners[rare], kind="stable")]
-        holders, common = owners[found >= 0], found[found >= 0]
-
-        parts = {"n_tokens": tokens.sizes}
-        for name, weights in self.weights.items():
-            parts[name] = np.bincount(holders, weights[common], len(block))
-        sizes = np.bincount(owners[rare], minlength=len(block))
-        parts["rare_runs"] = as_lines(runs.take(rare), sizes)
-        return pa.StructArray.from_arrays(list(parts.values()), list(parts))
+_WEIGHT_COLUMNS = "run binary, count long, gain double, context_words double"
 
 
 @dataclass(frozen=True)
 class SuffixTree:
-    """A fitted model: every training ``token`` with its ``count``, their totals, and the weights.
+    """A fitted model, and its ``training`` texts as ids.
 
     ``states_by_depth`` tells how many contexts of one, two and more words became states.
     """
 
-    vocabulary: DataFrame
-    n_tokens: int
-    n_distinct: int
+    vocabulary: Vocabulary
     states_by_depth: list[int]
-    common: _CommonRuns
-    rare: DataFrame
+    weights: RunWeights
+    training: DataFrame
 
 
 def fit_suffix_tree(
@@ -100,77 +65,53 @@ def fit_suffix_tree(
     which all words are unknown.
 
     ``min_share`` changes no score. Runs that make up this share of all positions, at most
-    ``1 / min_share`` of each length, are broadcast for scoring, and the others are joined.
+    ``1 / min_share`` of each length, are broadcast, as are that many words. The others are joined.
     """
-    spark, corpus = documents.sparkSession, texts(documents).select("text")
-    limit_batches(spark)
-    counted = corpus.mapInArrow(_count_tokens, "token string, count long")
-    vocabulary = materialize_as_table(counted.groupBy("token").agg(F.sum("count").alias("count")))
-    n_tokens, n_distinct = vocabulary.selectExpr("coalesce(sum(count), 0)", "count(*)").first()
-    root, count = vocabulary.withColumnRenamed("token", "run"), F.col("count")
-    words = root.selectExpr("run", "count", "1D", "log10(count + 1)", "0D", "0D")
-    parts = [words.toDF("run", "count", *_WEIGHTS)]
-
-    probability = (count + 1) / (n_tokens + n_distinct + 1)
-    shorter, sieve = root.where(count >= min_count).withColumn("probability", probability), None
-    levels, passes = [], Passes()
-    for depth in range(1, max_context + 1):
-        runs = passes.store(count_runs(corpus, depth + 1, min_count, n_tokens, sieve))
-        if runs.isEmpty():
-            break
-        tested = passes.store(_test_runs(runs, shorter, depth, min_divergence, smoothing))
-        states = materialize_as_table(_states(tested))
-        level = materialize_as_table(_with_probabilities(tested, states))
-        parts.append(level.where("listed").select("run", "count", "gain"))
-        levels.append(states.withColumn("depth", F.lit(depth)))
-        if depth < max_context:
-            shorter, sieve = level, Sieve.of(level)
-    if levels:
-        parts.append(_state_weights(stack(levels)))
-
-    sums = (F.expr(f"coalesce(sum({name}), 0D) AS {name}") for name in _WEIGHTS)
-    weights = passes.store(stack(parts).groupBy("run").agg(F.max("count").alias("count"), *sums))
-    is_common = (count >= max(min_count, math.ceil(min_share * n_tokens))) | (F.col("run") == END)
-    held = weights.where(is_common).drop("count").toArrow()
-    if not n_tokens:
-        held = pa.table({"run": [END], **dict.fromkeys(_WEIGHTS, [0.0])})
-    common = _CommonRuns(
-        held["run"].combine_chunks(),
-        {name: held[name].to_numpy() for name in _WEIGHTS},
-        Sieve.of(weights.where("n_known = 0")),
-        len(levels) + 1,
-    )
-    sizes = [states.count() for states in levels]
-    return SuffixTree(vocabulary, n_tokens, n_distinct, sizes, common, weights.where(~is_common))
-
-
-def score_texts(documents: DataFrame, tree: SuffixTree) -> DataFrame:
+    spark = documents.sparkSession
+    with shuffles_freed(spark):
+        vocabulary = learn_vocabulary(documents, min_count, math.ceil(1 / min_share))
+        encoded = encode(documents, vocabulary)
+        floor = max(min_count, math.ceil(min_share * vocabulary.n_tokens))
+        is_common, common_words = F.col("count") >= floor, vocabulary.counts.ids_reaching(floor)
+        tables, held = [KeyTable(common_words[:, np.newaxis])], vocabulary.counts
+        parts = [report_table(spark, [], _WEIGHT_COLUMNS)]
+        shorter, sieve, sizes, passes = None, None, [], Passes()
+        for depth in range(1, max_context + 1):
+            runs = passes.store(count_runs(encoded, depth + 1, vocabulary, held, sieve))
+            if not (n_runs := runs.count()):
+                break
+            held = CommonRuns.of(runs.where(is_common), depth + 1)
+            tables.append(held.table)
+            sieve = Sieve.of(runs, "hash", n_runs) if depth < max_context else None
+
+            expecting = _with_expectation(runs, shorter, vocabulary, is_common)
+            tested = _test_runs(expecting, min_divergence, smoothing)
+            tested = passes.store(tested if depth < max_context else tested.where("listed"))
+            tested = tested.withColumn("context", F.substring("run", 1, ID_BYTES * depth))
+            states = materialize_as_table(_states(tested, depth))
+            shorter = materialize_as_table(_with_probabilities(tested, states, depth))
+            parts += [_listed_weights(shorter), _state_weights(states)]
+            sizes.append(states.count())
+        common, rare = (stack(parts).where(kind).drop("count") for kind in (is_common, ~is_common))
+        return SuffixTree(vocabulary, sizes, RunWeights.of(common, rare, tables), encoded)
+
+
+def score_texts(documents: DataFrame, tree: SuffixTree, with_training: bool = False) -> DataFrame:
     """Per row: ``doc_id`` and the log10 probability of its whole ``text``, as ``score``.
 
     ``base_score`` is the same under the root alone. ``n_tokens`` includes the end, ``n_known``
     counts the tokens seen in training, and ``mean_context`` is the average length of the states
-    used. A null or empty text is just its end. Every row is scored on its own, whether its id is
-    null or repeated, and an empty table gives an empty result.
-
-    Common runs are scored where they stand. Only rare ones are joined to their weights, and one
-    that was rare in training but is common in these texts is split over tasks.
+    used. A null or empty text is just its end. Every row is scored on its own, however long it is
+    and whether its id is null or repeated. Other columns are ignored, and an empty table gives an
+    empty result. ``with_training`` adds the rows that the tree was learned from, which need not be
+    read again.
     """
-    common = share(tree.common)
-    parts = per_text(
-        lambda block: common.value.score(block), F.col("text"), _PARTIAL_SCORE, BATCH_BYTES // 2
-    )
-    scored = texts(documents).select("doc_id", parts.alias("parts")).select("doc_id", "parts.*")
-    scored = materialize_as_table(scored.withColumn("row", F.monotonically_increasing_id()))
-    run = F.explode(F.split("rare_runs", "\n")).alias("run")
-    asked = scored.where("rare_runs != ''").select("row", run)
-    rare = (
-        _join_split(asked, tree.rare, "run", "row")
-        .groupBy("row")
-        .agg(*(F.sum(name).alias(f"rare_{name}") for name in _WEIGHTS))
-    )
-    totals = {name: F.expr(f"{name} + coalesce(rare_{name}, 0)") for name in _WEIGHTS}
-    summed = scored.join(rare, "row", "left").withColumns(totals)
-    base = f"log_counts - n_tokens * {math.log10(tree.n_tokens + tree.n_distinct + 1)}D"
+    with shuffles_freed(documents.sparkSession):
+        encoded = encode(documents, tree.vocabulary)
+        if with_training:
+            encoded = encoded.union(tree.training.withColumn("block", F.bitwise_not("block")))
+        summed = sum_weights(encoded, tree.weights, tree.vocabulary.counts)
+    base = f"log_counts - n_tokens * {math.log10(_root_total(tree.vocabulary))}D"
     return summed.selectExpr(
         "doc_id",
         "n_tokens",
@@ -181,67 +122,75 @@ def score_texts(documents: DataFrame, tree: SuffixTree) -> DataFrame:
     )
 
 
-def _test_runs(
-    runs: DataFrame, shorter: DataFrame, depth: int, min_divergence: float, smoothing: float
+def _root_total(vocabulary: Vocabulary) -> int:
+    return vocabulary.n_tokens + vocabulary.n_distinct + 1
+
+
+def _with_expectation(
+    runs: DataFrame, shorter: DataFrame | None, vocabulary: Vocabulary, is_common: Column
 ) -> DataFrame:
-    """Whether each run's last token is ``listed``, for diverging from what the suffix expects."""
-    context, suffix = (F.substring_index("run", " ", words) for words in (depth, -depth))
-    runs = runs.withColumns({"context": context, "suffix": suffix})
-    contexts = shorter.selectExpr("run AS context", "count AS seen")
-    suffixes = shorter.selectExpr("run AS suffix", "probability AS expected")
-    # Both salts are found before either join, so that neither join is computed twice.
-    runs, suffixes = (
-        side.withColumnRenamed("_salt", "suffix_salt")
-        for side in salt_hot_keys(runs, suffixes, "suffix", "run")
+    """Add the probability that is ``expected`` from a run's suffix, by a state ``covered`` long."""
+    if shorter is None:
+        expected = (F.col("suffix_count") + 1) / _root_total(vocabulary)
+        return runs.withColumns({"expected": expected, "covered": F.lit(0)})
+    suffixes = shorter.select(
+        F.col("run").alias("suffix"),
+        F.when(is_common, F.col("count")).otherwise(0).alias("suffix_count"),
+        F.col("probability").alias("expected"),
+        "covered",
     )
-    joined = _join_split(runs, contexts, "context", "run").join(suffixes, ["suffix", "suffix_salt"])
+    runs = runs.withColumn("suffix", F.substr("run", F.lit(ID_BYTES + 1)))
+    return _join_split(runs, suffixes, "suffix", "suffix_count")
+
+
+def _test_runs(runs: DataFrame, min_divergence: float, smoothing: float) -> DataFrame:
+    """Whether each run's last token is ``listed``, for diverging from what the suffix expects."""
     count, seen, expected = F.col("count"), F.col("seen"), F.col("expected")
-    listed = (seen * _divergence(count / seen, expected) >= min_divergence).alias("listed")
-    smoothed = ((count + smoothing * expected) / (seen + smoothing)).alias("smoothed")
-    return joined.select("run", "context", count, seen, expected, listed, smoothed)
+    listed = seen * _divergence(count / seen, expected) >= min_divergence
+    smoothed = F.when(listed, (count + smoothing * expected) / (seen + smoothing)).alias("smoothed")
+    return runs.select("run", count, seen, expected, "covered", listed.alias("listed"), smoothed)
 
 
-def _states(tested: DataFrame) -> DataFrame:
-    """Each ``context`` that lists a token, and the weight it gives its suffix, as ``escape``."""
+def _states(tested: DataFrame, depth: int) -> DataFrame:
+    """Each ``context`` that lists a token, and the weight it gives its suffix, as ``escape``.
+
+    ``added_words`` are its words beyond the longest other state that it ends in.
+    """
     escape = _rest(F.sum("smoothed")) / _rest(F.sum("expected"))
-    return tested.where("listed").groupBy("context", "seen").agg(escape.alias("escape"))
+    added = depth - F.max("covered")
+    contexts = tested.where("listed").groupBy("context", "seen")
+    return contexts.agg(escape.alias("escape"), added.alias("added_words"))
 
 
-def _with_probabilities(tested: DataFrame, states: DataFrame) -> DataFrame:
+def _with_probabilities(tested: DataFrame, states: DataFrame, depth: int) -> DataFrame:
     """Each run's ``probability``, and the log10 ``gain`` of a listed one over escaping."""
-    runs = _join_split(tested, states.drop("seen"), "context", "run", "left")
     escaped = "coalesce(`escape`, 1) * expected"
-    return runs.selectExpr(
+    return _join_split(tested, states, "context", "seen", "left").selectExpr(
         "run",
         "count",
-        "listed",
+        f"IF(`escape` IS NULL, covered, {depth}) AS covered",
         f"IF(listed, smoothed, {escaped}) AS probability",
-        f"IF(listed, log10(smoothed / ({escaped})), 0) AS gain",
+        f"log10(smoothed / ({escaped})) AS gain",
     )
 
 
+def _listed_weights(level: DataFrame) -> DataFrame:
+    return level.where("gain IS NOT NULL").selectExpr("run", "count", "gain", "0D AS context_words")
+
+
 def _state_weights(states: DataFrame) -> DataFrame:
-    """Each state's log10 escape, and its words beyond the longest other state that it ends in."""
-    endings = "explode(transform(sequence(1, depth), n -> substring_index(context, ' ', -n)))"
-    asked = states.withColumn("ending", F.expr(endings)).where("ending != context")
-    known = states.selectExpr("context AS ending", "depth AS covered")
-    found = _join_split(asked.select("context", "ending"), known, "ending", "context")
-    return (
-        stack([states, found.select("context", "covered")])
-        .groupBy(F.col("context").alias("run"))
-        .agg(
-            F.max("seen").alias("count"),
-            F.log10(F.max("escape")).alias("gain"),
-            F.expr("double(max(depth) - coalesce(max(covered), 0)) AS context_words"),
-        )
-    )
+    weights = states.selectExpr("context", "seen", "log10(`escape`)", "double(added_words)")
+    return weights.toDF("run", "count", "gain", "context_words")
 
 
 def _join_split(
-    rows: DataFrame, facts: DataFrame, key: str, split_by: str, how: str = "inner"
+    runs: DataFrame, facts: DataFrame, key: str, count: str, how: str = "inner"
 ) -> DataFrame:
-    rows, facts = salt_hot_keys(rows, facts, key, split_by)
-    return rows.join(facts, [key, "_salt"], how).drop("_salt")
+    """Join on a shorter run. Both sides know its ``count``, and so how far to split its rows."""
+    n_parts = F.expr(f"{count} DIV {word_runs.RUNS_PER_BUCKET} + 1")
+    parted = runs.withColumn("part", F.pmod(F.xxhash64("run"), n_parts))
+    copied = facts.withColumn("part", F.explode(F.sequence(F.lit(0), n_parts - 1))).drop(count)
+    return parted.join(copied, [key, "part"], how).drop("part")
 
 
 def _rest(probability: Column) -> Column:
@@ -252,10 +201,3 @@ def _divergence(observed: Column, expected: Column) -> Column:
     """Kullback-Leibler divergence of "this token or another", in nats per observation."""
     others = _rest(observed)
     return observed * F.ln(observed / expected) + others * F.ln(others / _rest(expected))
-
-
-def _count_tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        counted = pc.value_counts(split_words(pc.ascii_lower(batch["text"]))[0])
-        yield pa.record_batch(counted.flatten(), ["token", "count"])
-        yield pa.record_batch({"token": [END], "count": [len(batch)]})

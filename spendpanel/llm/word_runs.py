@@ -1,153 +1,159 @@
-"""Runs of consecutive tokens: finding them in texts and counting them exactly.
+"""Runs of consecutive tokens, and their exact counts.
 
-A run is spelled as its tokens with a space between them, and is identified by that spelling alone.
-Hashes only deal runs out to tasks and rule out those that cannot matter.
+In a table, a run is its tokens' ids at five bytes each, and is identified by those alone. Hashes
+only deal runs out to tasks and rule out those that cannot matter.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendpanel.llm.blocks import BATCH_BYTES, share, split_words, starts_of, text_blocks
+from spendpanel.llm.blocks import share
+from spendpanel.llm.bundles import deal, unpack
+from spendpanel.llm.key_table import KeyTable, hash_keys
+from spendpanel.llm.word_ids import Tokens, Vocabulary, WordCounts, each_block
 
-# The token that ends each text and is the context of its first word. No word is empty.
-END = ""
+ID_BYTES = 5
+# What one task holds at a time.
+RUNS_PER_BUCKET = 1 << 18
 # 16 MB. A sieve of more runs than suit its size lets more others through, but never loses one.
 MAX_SIEVE_CELLS = 1 << 21
 
 _RUNS_PER_CELL = 4
-_RUNS_PER_BUCKET = 1 << 18
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
-
-
-class Tokens:
-    """The tokens of a block of texts, with an ``END`` before and after each text."""
-
-    def __init__(self, block: pa.Array):
-        words, owners = split_words(pc.ascii_lower(block))
-        self.sizes = np.bincount(owners, minlength=len(block)) + 1
-        self.owners = np.repeat(np.arange(len(block)), self.sizes + 1)
-        self._before = np.arange(len(self.owners)) - starts_of(self.sizes + 1)[self.owners]
-        encoded = pc.dictionary_encode(words)
-        self._distinct = pa.concat_arrays([pa.array([END], words.type), encoded.dictionary])
-        self._symbols = np.zeros(len(self.owners), np.int32)
-        self._symbols[np.arange(len(words)) + 2 * owners + 1] = encoded.indices.to_numpy() + 1
-        self._hashes = _hash_tokens(self._distinct)[self._symbols]
-
-    def places(self, length: int) -> np.ndarray:
-        """Where runs of this length end. The ``END`` before a text is no run by itself."""
-        return np.flatnonzero(self._before >= max(length - 1, 1))
-
-    def hashes(self, length: int) -> np.ndarray:
-        """The hash of the run that ends at each place."""
-        hashes = self._hashes
-        for _ in range(length - 1):
-            hashes = np.roll(hashes, 1) * _MULTIPLIER + self._hashes
-        return hashes
-
-    def spell(self, places: np.ndarray, length: int) -> pa.Array:
-        """The runs that end at these places."""
-        tokens = [self._distinct.take(self._symbols[places - back]) for back in range(length)]
-        return pc.binary_join_element_wise(*reversed(tokens), pa.scalar(" ", self._distinct.type))
+_SIEVE_FIELDS = (40, 46, 52, 58)
 
 
 @dataclass(frozen=True)
 class Sieve:
-    """A Bloom filter of runs, with all of a run's bits in one cell."""
+    """A Bloom filter of 64-bit hashes, with all of a hash's bits in one cell."""
 
     cells: np.ndarray
 
     @staticmethod
-    def of(runs: DataFrame) -> "Sieve":
-        """A sieve that passes every ``run`` of a stored table."""
-        size = min(runs.count() // _RUNS_PER_CELL + 1, MAX_SIEVE_CELLS)
-
-        def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield pa.record_batch([*_marks(_hash_runs(batch["run"]), size)], ["cell", "bits"])
-
-        marks = runs.select("run").mapInArrow(mark, "cell int, bits long")
-        merged = marks.groupBy("cell").agg(F.bit_or("bits").alias("bits")).toArrow()
+    def of(stored: DataFrame, column: str, n_rows: int) -> "Sieve":
+        """A sieve that passes every hash in a column of a table."""
+        size = min(n_rows // _RUNS_PER_CELL + 1, MAX_SIEVE_CELLS)
+        bits = " | ".join(f"shiftleft(1L, int({column} >> {at} & 63))" for at in _SIEVE_FIELDS)
+        cell = F.expr(f"int(({column} >> 8 & {2**32 - 1}) * {size} >> 32)")
+        merged = stored.groupBy(cell).agg(F.expr(f"bit_or({bits})")).toArrow()
         cells = np.zeros(size, np.int64)
-        cells[merged["cell"].to_numpy()] = merged["bits"].to_numpy()
+        cells[merged[0].to_numpy()] = merged[1].to_numpy()
         return Sieve(cells)
 
     def passes(self, hashes: np.ndarray) -> np.ndarray:
-        """False only for runs that are certainly not in the sieve."""
-        cells, bits = _marks(hashes, len(self.cells))
-        return self.cells[cells] & bits == bits
+        """False only for hashes that are certainly not in the sieve."""
+        hashes = hashes.view(np.int64)
+        cells, present = self.cells[(hashes >> 8 & 2**32 - 1) * len(self.cells) >> 32], 1
+        for at in _SIEVE_FIELDS:
+            present &= cells >> (hashes >> at & 63)
+        return present.astype(bool)
+
+
+@dataclass(frozen=True)
+class CommonRuns:
+    """The runs of one length that every task holds, and their counts followed by a 0."""
+
+    table: KeyTable
+    counts: np.ndarray
+
+    @staticmethod
+    def of(runs: DataFrame, length: int) -> "CommonRuns":
+        """From a table of ``run`` and ``count``, whose size the caller must bound."""
+        held = runs.select("run", "count").toArrow()
+        table = KeyTable(ids_of(held["run"], length))
+        return CommonRuns(table, np.append(held["count"].to_numpy(), 0))
+
+    def count(self, runs: np.ndarray) -> np.ndarray:
+        """Each run's count, or 0 if it is not held."""
+        return self.counts[self.table.find(runs)]
 
 
 def count_runs(
-    corpus: DataFrame, length: int, min_count: int, n_tokens: int, shorter: Sieve | None
+    encoded: DataFrame,
+    length: int,
+    vocabulary: Vocabulary,
+    shorter: CommonRuns | WordCounts,
+    sieve: Sieve | None,
 ) -> DataFrame:
     """Every ``run`` of ``length`` tokens that occurs ``min_count`` times, with its ``count``.
 
-    ``shorter`` must pass all such runs of one token less, as only those can be part of one. Most
-    runs occur once, so they are tallied per block and shuffled in bundles rather than row by row.
+    ``seen`` is the count of its context, which is all but its last token. ``suffix_count`` is that
+    of all but its first, if ``shorter`` holds it. ``sieve`` must pass the ``hash`` of every such
+    run of one token less, as only those can be part of a longer one.
+
+    Runs are tallied per block and shuffled in bundles. A context's runs meet in one bucket, which
+    adds them up to ``seen``, unless ``shorter`` knows that count: a hot context is thus spread.
     """
-    partitions = int(corpus.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_buckets, sieve = max(n_tokens // _RUNS_PER_BUCKET, 8 * partitions), share(shorter)
-
-    def bundle(tokens: Tokens) -> pa.RecordBatch:
-        places = tokens.places(length)
-        if sieve.value is not None:
-            possible = sieve.value.passes(tokens.hashes(length - 1))
-            places = places[possible[places] & possible[places - 1]]
-        runs = pc.dictionary_encode(tokens.spell(places, length))
-        numbers = runs.indices.to_numpy()
-        counts = np.bincount(numbers).astype(np.int32)
-        buckets = np.empty_like(counts)
-        buckets[numbers] = tokens.hashes(length)[places] % np.uint64(n_buckets)
-        order = np.argsort(buckets)
-        used, sizes = np.unique(buckets[order], return_counts=True)
-        spelled = as_lines(runs.dictionary.take(order), sizes)
-        counted = pa.ListArray.from_arrays(starts_of(sizes), counts[order])
-        return pa.record_batch([used, spelled, counted], ["bucket", "runs", "counts"])
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, block in text_blocks(batch["text"], BATCH_BYTES):
-                yield bundle(Tokens(block))
-
-    def add_up(bundles: pa.Table) -> pa.Table:
-        runs = pc.split_pattern(bundles["runs"].combine_chunks(), "\n").flatten()
-        runs, parts = pc.dictionary_encode(runs), pc.list_flatten(bundles["counts"]).to_numpy()
-        counts = np.bincount(runs.indices.to_numpy(), parts).astype(np.int64)
-        return pa.table({"run": runs.dictionary, "count": counts}).filter(counts >= min_count)
-
-    dealt = corpus.mapInArrow(deal, "bucket int, runs string, counts array<int>")
-    return dealt.groupBy("bucket").applyInArrow(add_up, "run string, count long")
-
-
-def as_lines(runs: pa.Array, sizes: np.ndarray) -> pa.Array:
-    """One string for each group of consecutive runs, with a run on each line."""
-    groups = pa.ListArray.from_arrays(starts_of(sizes), runs)
-    return pc.binary_join(groups, pa.scalar("\n", runs.type))
-
-
-def _hash_tokens(tokens: pa.Array) -> np.ndarray:
-    return pd.util.hash_array(tokens.to_numpy(zero_copy_only=False), categorize=False)
-
-
-def _hash_runs(runs: pa.Array) -> np.ndarray:
-    """What ``Tokens.hashes`` gives for these runs where they stand in a text."""
-    lists = pc.split_pattern(runs, " ")
-    tokens, bounds = pc.dictionary_encode(lists.flatten()), lists.offsets.to_numpy()
-    after = np.repeat(bounds[1:], np.diff(bounds)) - 1 - np.arange(len(tokens))
-    hashes = _hash_tokens(tokens.dictionary)[tokens.indices.to_numpy()]
-    return np.add.reduceat(hashes * _MULTIPLIER ** after.astype(np.uint64), bounds[:-1])
-
-
-def _marks(hashes: np.ndarray, n_cells: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each hash's cell in a sieve, and its four bits there."""
-    bits = np.zeros_like(hashes)
-    for shift in (40, 46, 52, 58):
-        bits |= np.uint64(1) << (hashes >> np.uint64(shift) & np.uint64(63))
-    return (hashes.astype(np.uint32) % np.uint32(n_cells)).astype(np.int32), bits.view(np.int64)
+    min_count, n_buckets = vocabulary.min_count, bucket_count(encoded, vocabulary.n_tokens)
+    known, sifting = share(shorter), share(sieve)
+
+    def bundles(tokens: Tokens) -> pa.RecordBatch:
+        possible = tokens.ids >= min_count
+        if sifting.value:
+            possible &= sifting.value.passes(hash_keys(tokens.runs(length - 1)))
+        places = np.flatnonzero((tokens.n_before[1:] >= length - 1) & possible[:-1]) + 1
+        runs = tokens.runs(length)[places]
+        # A run that cannot be frequent only adds to its context's count, under the next token 0.
+        runs[:, -1] *= possible[places]
+        runs, numbers = distinct_runs(runs)
+        is_spread = known.value.count(runs[:, :-1]) > 0
+        hashes = np.where(is_spread, hash_keys(runs), hash_keys(runs[:, :-1]))
+        needed = np.flatnonzero(~is_spread | (runs[:, -1] > 0))
+        records = np.column_stack([runs, np.bincount(numbers)]).take(needed, axis=0)
+        return deal(records, hashes[needed].view(np.int64) % n_buckets)
+
+    def add_up(bucket: pa.Table) -> pa.Table:
+        records = unpack(bucket["bundle"])[0].reshape(-1, length + 1)
+        runs, numbers = distinct_runs(records[:, :-1])
+        counts = np.bincount(numbers, records[:, -1]).astype(np.int64)
+        frequent = np.flatnonzero(counts >= min_count)
+        frequent = frequent[(runs[frequent] >= min_count).all(axis=1)]
+        found = runs[frequent]
+        seen = known.value.count(found[:, :-1])
+        if not seen.all():
+            _, contexts = distinct_runs(runs[:, :-1])
+            summed = np.bincount(contexts, counts).astype(np.int64)
+            seen = np.where(seen > 0, seen, summed[contexts[frequent]])
+        columns = {"run": keys_of(found), "hash": hash_keys(found).view(np.int64)}
+        columns |= {"count": counts[frequent], "seen": seen}
+        return pa.table(columns | {"suffix_count": known.value.count(found[:, 1:])})
+
+    dealt = encoded.select("sizes", "ids").mapInArrow(
+        lambda batches: (bundles(Tokens(block)) for block in each_block(batches)),
+        "bucket long, bundle binary",
+    )
+    schema = "run binary, hash long, count long, seen long, suffix_count long"
+    return dealt.groupBy("bucket").applyInArrow(add_up, schema)
+
+
+def bucket_count(rows: DataFrame, n_runs: int) -> int:
+    """Enough buckets for this many runs, and for all of the session's partitions."""
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(n_runs // RUNS_PER_BUCKET, 4 * partitions)
+
+
+def distinct_runs(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct rows of a matrix of ids, and which of those each row is."""
+    n_runs, length = runs.shape
+    buffers = [None, pa.py_buffer(runs.tobytes())]
+    coded = pa.Array.from_buffers(pa.binary(8 * length), n_runs, buffers).dictionary_encode()
+    distinct = np.frombuffer(coded.dictionary.buffers()[1], "i8", len(coded.dictionary) * length)
+    return distinct.reshape(-1, length), coded.indices.to_numpy()
+
+
+def keys_of(runs: np.ndarray) -> pa.Array:
+    """The rows of a matrix of ids, as they stand in a table."""
+    n_runs, length = runs.shape
+    data = pa.py_buffer(runs.astype("<i8").reshape(-1, 1).view(np.uint8)[:, :ID_BYTES].tobytes())
+    keys = pa.Array.from_buffers(pa.binary(ID_BYTES * length), n_runs, [None, data])
+    return keys.cast(pa.binary())
+
+
+def ids_of(keys: pa.Array | pa.ChunkedArray, length: int) -> np.ndarray:
+    """The inverse of ``keys_of``."""
+    wide = np.zeros((len(keys) * length, 8), np.uint8)
+    wide[:, :ID_BYTES] = np.frombuffer(b"".join(keys.to_pylist()), np.uint8).reshape(-1, ID_BYTES)
+    return wide.view("<i8").reshape(-1, length)

@@ -5,11 +5,12 @@ import random
 from collections import Counter
 from functools import cache
 
+import numpy as np
 import pytest
 
-from spendpanel.llm.corpus import salt_hot_keys
+from spendpanel.llm.bundles import pack, unpack
 from spendpanel.llm.suffix_tree import END, fit_suffix_tree, score_texts
-from tests.helpers import assert_same_rows, records
+from tests.helpers import assert_same_rows, records, shuffle_sizes
 from tests.llm.samples import ODD_DOCUMENTS, prose, words
 
 
@@ -131,11 +132,25 @@ def test_a_word_that_was_rare_in_training_may_fill_the_scored_texts(documents, s
     assert_same_rows(scores, [(doc_id, *plain.score(text)) for doc_id, text in rows])
 
 
-def test_a_key_with_a_third_of_the_rows_is_split_and_few_facts_are_copied(spark):
-    rows = spark.range(3000).selectExpr("id", "IF(id % 3 = 0, 0, id) AS token")
-    rows, facts = salt_hot_keys(rows, spark.range(3000).toDF("token"), "token", "id")
-    assert rows.groupBy("token", "_salt").count().selectExpr("max(count)").first()[0] < 200
-    assert facts.count() < 3100 and rows.join(facts, ["token", "_salt"]).count() == 3000
+def test_hot_contexts_and_a_stem_that_fills_the_texts_are_split(
+    documents, training, monkeypatch, settings
+):
+    monkeypatch.setattr("spendpanel.llm.word_runs.RUNS_PER_BUCKET", 150)
+    monkeypatch.setattr("spendpanel.llm.word_ids.BATCH_BYTES", 4096)
+    monkeypatch.setattr("spendpanel.llm.word_ids._TABLED_IDS", 10)
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plain = PlainTree(text for _, text in training)
+    flood = [(1000 + n, "so " * 300) for n in range(80)]
+    tree = fit_suffix_tree(documents(training), min_share=0.1)
+    scores = score_texts(documents(flood), tree, with_training=True).drop("mean_context")
+    assert_same_rows(scores.collect(), [(n, *plain.score(text)) for n, text in training + flood])
+    assert all(max(sizes) < 0.5 * sum(sizes) for sizes in shuffle_sizes(scores))
+
+
+def test_bundles_give_back_integers_of_every_width():
+    values = np.array([(1 << bits) + step for bits in range(62) for step in (-1, 0)])
+    found, sizes = unpack(pack(values, np.array([0, 0, 15, len(values)])))
+    assert found.tolist() == values.tolist() and sizes.tolist() == [0, 15, len(values) - 15]
 
 
 def test_independent_words_leave_no_context(documents):
