@@ -14,15 +14,13 @@ import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
 
-# A record with a longer header is reported as damage. Payloads may have any length.
-MAX_HEADER_BYTES = 1 << 20
-
 _GZIP_MAGIC = re.compile(b"\x1f\x8b\x08")
 _VERSION_LINE = re.compile(rb"WARC/1\.[01]\r\n")
-_FIELD_LINES = re.compile(rb"(?:(?:[\w-]++:|[ \t])[^\r\n]*+\r\n)*+\r\n")
+_FIELD_LINES = re.compile(rb"(?:(?:[\w-]++:|[ \t])[^\r\n]*+\r\n)*+")
+_OPEN_LINE = re.compile(rb"[^\r\n]*+\r?\Z")
 _CONTENT_LENGTH = re.compile(rb"\ncontent-length:[ \t]*(\d{1,18})[ \t]*\r", re.IGNORECASE)
 _BLANK_LINE = b"\r\n\r\n"
-_INFLATE_BYTES, _BATCH_BYTES = 1 << 14, 1 << 22
+_INFLATE_BYTES, _READ_AHEAD_BYTES, _BATCH_BYTES = 1 << 14, 1 << 20, 1 << 22
 
 
 class DamagedArchiveError(ValueError):
@@ -93,23 +91,31 @@ class _View:
 
     def successor(self, at: int) -> int | None:
         """Where the next record would start. A plain record tells this by its header alone."""
-        found = self.record(at) if self._zipped else _frame(self._data, at)
+        found = self.record(at) if self._zipped else self._plain_frame(at)
         return found and found[-1]
 
     def record(self, at: int) -> _Record | None:
         """The whole record at that place, if there is one."""
         if self._zipped:
             return self._inflate(at)
-        frame = _frame(self._data, at)
+        frame = self._plain_frame(at)
         if frame and frame.end <= self.left:
             self._load(frame.end)
         return frame and _cut(self._data, at, frame, frame.end)
 
+    def _plain_frame(self, at: int) -> _Frame | None:
+        """Read on for as long as a header does."""
+        while not (frame := _frame(self._data, at)):
+            if len(self._data) == self.left or not _is_open_header(self._data, at):
+                return None
+            self._load(2 * len(self._data) - at)
+        return frame
+
     def _inflate(self, at: int) -> _Record | None:
         inflater, content, frame = zlib.decompressobj(zlib.MAX_WBITS | 16), bytearray(), None
-        # A member is given up as soon as it is longer than the one record that it may hold.
-        while at < self.left and len(content) <= (frame.end if frame else MAX_HEADER_BYTES):
-            end = min(at + _INFLATE_BYTES, self.left)
+        # A member is given up as soon as it cannot be the one record that it may hold.
+        while at < self.left and (len(content) <= frame.end if frame else _may_open(content)):
+            end = min(at + max(_INFLATE_BYTES, 0 if frame else len(content) // 4), self.left)
             self._load(end)
             try:
                 content += inflater.decompress(self._data[at:end])
@@ -123,7 +129,7 @@ class _View:
     def _load(self, end: int) -> None:
         loaded = len(self._data)
         if loaded < end:
-            size = min(end + MAX_HEADER_BYTES, self.left) - loaded
+            size = min(end + _READ_AHEAD_BYTES, self.left) - loaded
             self._data += self._source.read_at(size, self._start + loaded)
 
 
@@ -132,12 +138,27 @@ def _open(file: str) -> pa.NativeFile:
     return system.open_input_file(path)
 
 
+def _fields_end(data: bytearray, at: int) -> int | None:
+    """Where the whole field lines after a version line end."""
+    version = _VERSION_LINE.match(data, at)
+    return version and _FIELD_LINES.match(data, version.end()).end()
+
+
 def _frame(data: bytearray, at: int) -> _Frame | None:
     """Where the block starts and the record ends, if a record header stands at ``at``."""
-    version = _VERSION_LINE.match(data, at)
-    fields = version and _FIELD_LINES.match(data, version.end(), at + MAX_HEADER_BYTES)
-    length = fields and _CONTENT_LENGTH.search(data, at, fields.end())
-    return length and _Frame(fields.end(), fields.end() + int(length[1]) + len(_BLANK_LINE))
+    end = _fields_end(data, at)
+    length = end and data.startswith(b"\r\n", end) and _CONTENT_LENGTH.search(data, at, end)
+    return _Frame(end + 2, end + 2 + int(length[1]) + len(_BLANK_LINE)) if length else None
+
+
+def _is_open_header(data: bytearray, at: int) -> bool:
+    """Whether all from ``at`` onwards is the beginning of a header."""
+    end = _fields_end(data, at)
+    return bool(end and _OPEN_LINE.match(data, end))
+
+
+def _may_open(content: bytearray) -> bool:
+    return len(content) < _INFLATE_BYTES or _is_open_header(content, 0)
 
 
 def _cut(data: bytearray, at: int, frame: _Frame, successor: int) -> _Record | None:

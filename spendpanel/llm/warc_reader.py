@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendpanel.llm.chains import reachable
 from spendpanel.llm.warc_ranges import read_range, scan_range
 from spendpanel.runtime import materialize_as_table
 
@@ -27,11 +28,12 @@ def read_warc(
     ``fields`` by lower-case name (the first of a repeated one), the ``http_header`` if there is
     one, and the ``payload`` after it. Missing fields are null, and empty files have no records. A
     cut or damaged record is an error, or with ``strict`` off the end of what is read from its file.
+    Headers, like payloads, may have any length.
     """
     files = spark.read.format("binaryFile").load(path).where("length > 0")
     files = files.selectExpr("_metadata.file_path AS file", "length AS size")
     ranges = files.withColumn("start", F.expr(f"explode(sequence(0, size - 1, {range_bytes}))"))
-    n_ranges, last_start = ranges.selectExpr("greatest(count(*), 1)", "max(start)").first()
+    n_ranges = max(ranges.count(), 1)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -46,30 +48,11 @@ def read_warc(
     tasks = ranges.repartition(n_ranges)
     pointers = tasks.mapInArrow(scan, "file string, offset long, target long")
     starts = files.selectExpr("file", "0L AS offset")
-    entries = _reachable(starts, materialize_as_table(pointers), (last_start or 0) // range_bytes)
+    entries = reachable(starts, materialize_as_table(pointers))
     columns = "file string, offset long, header string, block binary"
     return _parsed(entries.repartition(n_ranges).mapInArrow(read, columns))
 
 
-def _reachable(starts: DataFrame, pointers: DataFrame, max_hops: int) -> DataFrame:
-    """The offsets that pointers lead to from ``starts``: the first real record of each range.
-
-    Each pass doubles both the reached stretch of a file and the distance that pointers span.
-    """
-    place = ["file", "offset"]
-    landings = pointers.selectExpr("file", "target AS offset").union(starts).distinct()
-    pointers, reached = pointers.join(landings, place, "left_semi"), starts
-    for done in range(max_hops.bit_length()):
-        if done:
-            onward = pointers.toDF("file", "target", "further")
-            pointers = pointers.join(onward, ["file", "target"])
-            pointers = pointers.selectExpr(*place, "further AS target")
-        pointers = materialize_as_table(pointers)
-        jumped = reached.join(pointers, place).selectExpr("file", "target AS offset")
-        reached = reached.union(materialize_as_table(jumped))
-    return reached
-
-
 def _parsed(records: DataFrame) -> DataFrame:
     lines = records.withColumn("lines", F.regexp_replace("header", r"\r\n[ \t]+", " ")).withColumns(
         {

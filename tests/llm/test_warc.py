@@ -3,6 +3,7 @@
 import base64
 import gzip
 import hashlib
+import random
 
 import pytest
 from pyspark.errors import PythonException
@@ -124,3 +125,13 @@ def test_gzipped_archives_hide_drafts_and_replace_nothing(spark, table, tmp_path
     assert_same_rows(read_warc(spark, str(folder))[["payload"]], expected)
     with pytest.raises(FileExistsError):
         write_warc(table(PAGES, rows), str(folder), CAPTURED_AT, gzip_level=6)
+
+
+@pytest.mark.parametrize("gzip_level", [None, 1])
+def test_a_header_of_megabytes_is_read_back(spark, table, tmp_path, gzip_level):
+    long_url = f"https://example.org/{random.Random(0).randbytes(1_500_000).hex()}"
+    rows = [(1, "https://example.org/", "a"), (2, long_url, "b"), (3, "https://example.org/", "c")]
+    pages = table(PAGES, rows).coalesce(1)
+    write_warc(pages, f"{tmp_path}/out", CAPTURED_AT, gzip_level=gzip_level)
+    found = read_warc(spark, f"{tmp_path}/out", 400_000).where("record_type = 'response'")
+    assert_same_rows(found.selectExpr("url", "string(payload)"), [row[1:] for row in rows])
