@@ -10,27 +10,45 @@ gets one more backslash there. Reading back takes it out again.
 
 import re
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from spendpanel.llm.chains import reachable
 from spendpanel.llm.corpus import broadcast_if_few, join_salted, let
 from spendpanel.operators.joins import join_on
 from spendpanel.operators.ranking import with_rank
+from spendpanel.runtime import materialize_as_table
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>\n"
 SYSTEM, ASSISTANT = "system", "assistant"
 # The two markers and two line ends of a turn.
 TEMPLATE_TOKENS = 4
-# A conversation with more turns is put in order by many tasks instead of one.
-MAX_TASK_TURNS = 4096
+# A conversation with more turns is cut into the same windows by many tasks instead of one.
+MAX_TASK_TURNS = 512
 
 _LINE_END_IN_ROLE = "<|newline|>"
 
 
+class _Limits(NamedTuple):
+    budget: int
+    history_turns: int
+    history_tokens: int
+
+    @property
+    def most_turns(self) -> int:
+        """More new turns than this fit in no window."""
+        return max(self.budget // TEMPLATE_TOKENS, 1)
+
+
 def estimate_tokens(text: Column) -> Column:
-    """A stand-in for a subword count: four letters make a token, as does any other sign."""
-    return F.regexp_count(text, F.lit(r"\p{L}{1,4}|\S"))
+    """A subword count that errs high: two ASCII letters, or any other byte but a space, make one.
+
+    No byte-level tokenizer can exceed ``octet_length``, which wastes more room.
+    """
+    further_bytes = F.octet_length(text) - F.length(text)
+    return F.regexp_count(text, F.lit("[A-Za-z]{2}|[^ ]")) + further_bytes
 
 
 def escape(text: Column) -> Column:
@@ -48,7 +66,6 @@ def format_windows(
     budget: int = 2048,
     history_turns: int = 2,
     history_tokens: int = 512,
-    segment_turns: int = 256,
     count_tokens: Callable[[Column], Column] = estimate_tokens,
 ) -> DataFrame:
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into windows of ``budget`` tokens.
@@ -57,30 +74,26 @@ def format_windows(
     ``n_tokens``, ``n_repeated`` (leading turns that an earlier window had) and ``loss_spans``
     (``start`` and exclusive ``end`` of each new assistant text, in code points). It takes as many
     new turns as fit after the conversation's opening system turn, if any, and up to
-    ``history_turns`` earlier turns of at most ``history_tokens`` in all. A turn that does not fit
-    even without history is never cut: it gets a window to itself, over the budget.
+    ``history_turns`` earlier turns of at most ``history_tokens`` in all. An answer keeps the turn
+    before it whenever both fit, however long that is. A turn that does not fit even without history
+    is never cut: it gets a window to itself, over the budget.
 
-    A window also starts at every ``segment_turns``-th turn, so that one conversation of any length
-    is spread over tasks. Null roles and texts are empty, and null is a ``conv_id`` like any other.
-    Turns without a number come last, ties are ordered by role and text, and a repeated row is
-    another turn. An empty table gives no windows.
+    Null roles and texts are empty, and null is a ``conv_id`` like any other. Turns without a number
+    come last, ties are ordered by role and text, and a repeated row is another turn. Other columns
+    are ignored, and an empty table gives no windows.
     """
-
-    def windows(placed: DataFrame) -> DataFrame:
-        rendered = F.transform(_spans(budget, history_turns, history_tokens), _render)
-        return _segments(placed, segment_turns, history_turns).select("conv_id", F.inline(rendered))
-
+    limits = _Limits(budget, history_turns, history_tokens)
     role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
     written_role = F.replace(escape(role), F.lit("\n"), F.lit(_LINE_END_IN_ROLE))
     tokens = count_tokens(F.col("role")) + count_tokens(F.col("text")) + TEMPLATE_TOKENS
     turns = conversations.select(
         "conv_id", "turn", written_role.alias("role"), escape(text).alias("text")
-    ).withColumn("tokens", tokens)
+    ).withColumns({"tokens": tokens, "is_answer": F.col("role") == ASSISTANT})
     long = broadcast_if_few(turns.groupBy("conv_id").count().where(f"count > {MAX_TASK_TURNS}"))
     if long.count() == 0:
-        return windows(_placed_by_conversation(turns))
+        return _windows_by_conversation(turns, limits)
     usual, others = (join_on(turns, long, ["conv_id"], how) for how in ("left_anti", "left_semi"))
-    return windows(_placed_by_conversation(usual)).union(windows(_placed_across_tasks(others)))
+    return _windows_by_conversation(usual, limits).union(_windows_across_tasks(others, limits))
 
 
 def read_back(windows: DataFrame) -> DataFrame:
@@ -111,44 +124,70 @@ def _as_system() -> Column:
     return F.when(F.col("role") == SYSTEM, F.struct("role", "text", "tokens"))
 
 
-def _placed_by_conversation(turns: DataFrame) -> DataFrame:
-    """Add each turn's ``place`` and its conversation's ``system`` turn.
+def _listed(placed: DataFrame, keys: list[str], *fields: str) -> DataFrame:
+    """One row per group, with its ``system`` turn and its ``turns`` in order.
 
-    This is the only shuffle that these turns take, since all later groups lie within it.
+    Each turn has its ``fields`` and the prefix sum of the tokens ``before`` it in that list.
     """
-    ordered = Window.partitionBy("conv_id").orderBy(*_turn_order())
-    return turns.withColumns(
-        {"place": F.row_number().over(ordered) - 1, "system": F.first(_as_system()).over(ordered)}
-    )
+    so_far = F.sum("tokens").over(Window.partitionBy(*keys).orderBy("place"))
+    turn = F.struct("place", "before", "tokens", "is_answer", *fields)
+    turns = F.sort_array(F.collect_list(turn))
+    groups = placed.withColumn("before", so_far - F.col("tokens")).groupBy(*keys)
+    return groups.agg(turns.alias("turns"), F.expr("any_value(system, true) AS system"))
 
 
-def _placed_across_tasks(turns: DataFrame) -> DataFrame:
-    """The same by a distributed sort, which spreads even equal rows of one conversation."""
-    marked = turns.withColumns({"copy": F.spark_partition_id(), "key": F.struct("conv_id")})
-    ranked = with_rank(marked, [*_turn_order(), F.asc("copy")], "rank", within=["conv_id"])
-    systems = ranked.where("rank = 1").select("key", _as_system().alias("system"))
-    return join_salted(ranked, systems, "key", "rank").withColumn("place", F.col("rank") - 1)
+def _windows_by_conversation(turns: DataFrame, limits: _Limits) -> DataFrame:
+    """Shuffle each conversation into one row, and walk along it."""
+
+    def add(spans: Column, turn: Column) -> Column:
+        is_covered = turn <= F.element_at(spans, -1)["last"]
+        return F.when(is_covered, spans).otherwise(F.array_append(spans, _span(turn, limits)))
+
+    place = F.row_number().over(Window.partitionBy("conv_id").orderBy(*_turn_order())) - 1
+    system = F.when(F.col("place") == 0, _as_system())
+    placed = turns.withColumn("place", place).withColumn("system", system)
+    spans = F.aggregate(F.col("turns.place"), F.array(_span(F.lit(0), limits)), add)
+    whole = _listed(placed, ["conv_id"], "role", "text")
+    return whole.select("conv_id", F.inline(F.transform(spans, _render)))
 
 
-def _segments(placed: DataFrame, size: int, history: int) -> DataFrame:
-    """One row per ``size`` turns, which its ``turns`` list after ``borrowed`` earlier ones.
+def _windows_across_tasks(turns: DataFrame, limits: _Limits) -> DataFrame:
+    """Choose the spans from token counts alone, and only then bring each one's texts together.
 
-    Each turn has the prefix sum of the tokens ``before`` it in that list.
+    Overlapping segments work out the span that would open at each of their turns. That points to
+    the next, and the windows are those that the pointers lead to from the first turn.
     """
-    reached = f"explode(sequence(place DIV {size}, (place + {history}) DIV {size}))"
-    so_far = F.sum("tokens").over(Window.partitionBy("conv_id", "segment").orderBy("place"))
-    return (
-        placed.withColumn("system", F.expr(f"IF(place % {size} = 0, system, NULL)"))
-        .withColumn("segment", F.expr(reached))
-        .withColumn("before", so_far - F.col("tokens"))
-        .groupBy("conv_id", "segment")
-        .agg(
-            F.expr("sort_array(collect_list(struct(place, before, tokens, role, text))) AS turns"),
-            F.expr(f"int(count_if(place DIV {size} < segment)) AS borrowed"),
-            F.expr("any_value(system, true) AS system"),
+    marked = turns.withColumns({"copy": F.spark_partition_id(), "key": F.struct("conv_id")})
+    ranked = with_rank(marked, [*_turn_order(), F.asc("copy")], "place", within=["conv_id"])
+    placed = materialize_as_table(ranked.withColumn("place", F.col("place") - 1))
+    systems = placed.where("place = 0").select("key", _as_system().alias("system"))
+
+    size, key = limits.most_turns, ["key", "place"]
+    last_segment = f"(place + {limits.history_turns}) DIV {size}"
+    reached = f"sequence(greatest(place DIV {size} - 1, 0), {last_segment})"
+    weighed = systems.withColumn("system", F.col("system").dropFields("role", "text"))
+    counts = join_salted(placed.select(*key, "tokens", "is_answer"), weighed, "key", "place")
+    segments = _listed(counts.withColumn("segment", F.explode(F.expr(reached))), ["key", "segment"])
+
+    def placed_span(new: Column) -> Column:
+        shift = F.expr("turns[0].place")
+        return let(_span(new, limits), lambda span: span.withField("shift", shift))
+
+    own = f"filter(sequence(0, size(turns) - 1), at -> turns[at].place DIV {size} = segment)"
+    spans = materialize_as_table(
+        segments.select("key", F.inline(F.transform(F.expr(own), placed_span))).selectExpr(
+            "key", "new + shift AS place", "start + shift AS start", "last + shift AS last"
         )
-        .where("size(turns) > borrowed")
     )
+    chosen = reachable(systems.selectExpr("key", "0L AS place"), spans.selectExpr(*key, "last + 1"))
+    members = (
+        join_salted(materialize_as_table(spans.join(chosen, key)), systems, "key", "place")
+        .selectExpr("key", "place AS new", "system", "explode(sequence(start, last)) AS place")
+        .withColumn("system", F.expr("IF(place = new, system, NULL)"))
+    )
+    span = F.expr("struct(0 AS start, int(new - turns[0].place) AS new, size(turns) - 1 AS last)")
+    windows = _listed(members.join(placed, key), ["conv_id", "new"], "role", "text")
+    return windows.select("conv_id", F.inline(F.transform(F.array(span), _render)))
 
 
 def _repeats_system(start: Column) -> Column:
@@ -156,40 +195,37 @@ def _repeats_system(start: Column) -> Column:
 
 
 def _cost(start: Column, last: Column) -> Column:
-    """The tokens of a window over these turns of a segment, from their prefix sums."""
+    """The tokens of a window over these of a row's ``turns``, from their prefix sums."""
     turns = F.col("turns")
     system = F.when(_repeats_system(start), F.col("system.tokens")).otherwise(0)
     return system + turns[last]["before"] + turns[last]["tokens"] - turns[start]["before"]
 
 
-def _spans(budget: int, history_turns: int, history_tokens: int) -> Column:
-    """A segment's windows: where in ``turns`` each has its ``start``, ``new`` and ``last`` turn."""
+def _span(new: Column, limits: _Limits) -> Column:
+    """Where in ``turns`` a window has its ``start`` and ``last`` turn, given its first ``new``."""
     turns = F.col("turns")
 
-    def opened_at(new: Column) -> Column:
-        def fits(start: Column) -> Column:
-            history = turns[new]["before"] - turns[start]["before"]
-            return (history <= history_tokens) & (_cost(start, new) <= budget)
+    def may_start(start: Column) -> Column:
+        history = turns[new]["before"] - turns[start]["before"]
+        is_question = (start == new - 1) & turns[new]["is_answer"]
+        is_wanted = (history <= limits.history_tokens) | is_question
+        return is_wanted & (_cost(start, new) <= limits.budget)
 
-        starts = F.filter(F.sequence(F.greatest(new - history_turns, F.lit(0)), new), fits)
-        start = F.coalesce(F.array_min(starts), new)
-        return F.struct(start.alias("start"), new.alias("new"), new.alias("last"))
+    def from_start(start: Column) -> Column:
+        def advance(last: Column, step: Column) -> Column:
+            further = F.least(last + step, F.size(turns) - 1)
+            return F.when(_cost(start, further) <= limits.budget, further).otherwise(last)
 
-    def add(spans: Column, turn: Column) -> Column:
-        current = F.element_at(spans, -1)
-        extended = F.array_append(
-            F.slice(spans, 1, F.size(spans) - 1), current.withField("last", turn)
-        )
-        fits = _cost(current["start"], turn) <= budget
-        return F.when(fits, extended).otherwise(F.array_append(spans, opened_at(turn)))
+        halving = F.lit([1 << bit for bit in reversed(range(limits.most_turns.bit_length()))])
+        last = F.aggregate(halving, new, advance)
+        return F.struct(start.alias("start"), new.alias("new"), last.alias("last"))
 
-    first = F.col("borrowed")
-    others = F.array_remove(F.sequence(first, F.size(turns) - 1), first)
-    return F.aggregate(others, F.array(opened_at(first)), add)
+    starts = F.filter(F.sequence(F.greatest(new - limits.history_turns, F.lit(0)), new), may_start)
+    return let(F.coalesce(F.array_min(starts), new), from_start)
 
 
 def _render(span: Column) -> Column:
-    """The columns of the window over one of a segment's ``_spans``."""
+    """The columns of the window over a ``_span`` of a row's ``turns``."""
     turns, start, new = F.col("turns"), span["start"], span["new"]
 
     def written(turn: Column) -> Column:
@@ -203,7 +239,7 @@ def _render(span: Column) -> Column:
             target = F.struct(
                 (text_end - F.length(turn["text"])).alias("start"), text_end.alias("end")
             )
-            learned = (place >= new) & (turn["role"] == ASSISTANT)
+            learned = (place >= new) & turn["is_answer"]
             spans = state["spans"]
             spans = F.when(learned, F.array_append(spans, target)).otherwise(spans)
             return F.struct(end.alias("length"), spans.alias("spans"))

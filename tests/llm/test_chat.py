@@ -6,10 +6,12 @@ import re
 
 import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from spendpanel.llm.chat import format_windows
 from spendpanel.llm.jobs import window_digests
 from tests.helpers import assert_same_rows, final_plan, records
+from tests.llm.test_packing import tokenizer_path
 
 TURNS = "conv_id long, turn long, role string, text string"
 
@@ -41,7 +43,7 @@ def plain_digests(rows):
         yield conv_id, len(turns), whole_digest, len(loss), loss_digest
 
 
-def plain_windows(turns, budget, history_turns, history_tokens, segment_turns):
+def plain_windows(turns, budget, history_turns, history_tokens):
     """Each window as (first new turn, all its turns), counting a token per character."""
     system = {0} if turns[0][0] == "system" else set()
 
@@ -50,14 +52,15 @@ def plain_windows(turns, budget, history_turns, history_tokens, segment_turns):
 
     windows = []
     for new in range(len(turns)):
-        if new % segment_turns and cost(windows[-1][1] | {new}) <= budget:
+        if windows and cost(windows[-1][1] | {new}) <= budget:
             windows[-1][1].add(new)
             continue
         histories = (set(range(start, new)) for start in range(max(new - history_turns, 0), new))
         usable = (
             history
             for history in histories
-            if cost(history) <= history_tokens and cost(system | history | {new}) <= budget
+            if cost(history) <= history_tokens or (len(history), turns[new][0]) == (1, "assistant")
+            if cost(system | history | {new}) <= budget
         )
         windows.append((new, system | next(usable, set()) | {new}))
     return [(new, sorted(places), cost(places)) for new, places in windows]
@@ -65,7 +68,7 @@ def plain_windows(turns, budget, history_turns, history_tokens, segment_turns):
 
 @pytest.mark.parametrize(
     ("options", "task_turns"),
-    [((120, 2, 50, 7), 15), ((90, 0, 0, 256), 4096), ((150, 5, 150, 3), 4096)],
+    [((120, 2, 30), 15), ((90, 0, 0), 4096), ((150, 5, 150), 4096), ((44, 3, 20), 0)],
 )
 def test_windows_match_a_plain_loop(table, monkeypatch, options, task_turns):
     monkeypatch.setattr("spendpanel.llm.chat.MAX_TASK_TURNS", task_turns)
@@ -89,6 +92,25 @@ def test_windows_match_a_plain_loop(table, monkeypatch, options, task_turns):
     assert_same_rows(format_windows(table(TURNS, rows), *options, F.length), expected)
 
 
+def test_only_the_budget_starts_a_window(table):
+    rows = [(conv, k, "user", "hi") for conv in (300, 600) for k in range(conv)]
+    windows = format_windows(table(TURNS, rows), budget=32_768)
+    assert_same_rows(windows.select("conv_id", "first_turn"), [(300, 0), (600, 0)])
+
+
+def test_long_conversations_of_the_sample_turns_keep_their_budget_in_real_tokens(table, duck):
+    joined = duck.sql("""
+        SELECT conv_id % 3, row_number() OVER (ORDER BY conv_id, turn), role, text
+        FROM conversations
+    """)
+    tokenizer, sizes = Tokenizer.from_file(tokenizer_path()), []
+    for window in records(format_windows(table(TURNS, joined.fetchall()))):
+        plain, n_markers = re.subn(r"<\|im_\w+\|>", " ", window["text"])
+        if n_markers > 2 * (window["n_repeated"] + 1):
+            sizes.append(len(tokenizer.encode(plain, add_special_tokens=False)) + 2 * n_markers)
+    assert len(sizes) > 20 and 1200 < max(sizes) <= 2048
+
+
 def test_odd_and_hostile_turns_come_back_unchanged(table):
     rows = [(1, k, ["user", "assistant"][k % 2], text) for k, text in enumerate(HOSTILE * 2)]
     rows += [(2, k, role, "hi") for k, role in enumerate([*HOSTILE, "assistant\n", "system"])]
