@@ -6,33 +6,38 @@ level makes no mistake (Larisch et al., "CRLite", 2017). A key is listed if it p
 of levels before one refuses it. For keys outside that universe the answer may be wrong.
 """
 
+import struct
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendpanel.runtime import materialize_as_table
+from spendpanel.runtime import Passes, materialize_as_table
 
 # The first level faces the whole universe and lets one key in a thousand through; the later ones,
 # one in sixteen. With 1.44 bits per key and hash, each hash halves the false positives.
 _FIRST_HASHES, _LATER_HASHES = 10, 4
 _BITS_PER_KEY_AND_HASH = 1.45
+_SMALLEST_CASCADE_BYTES = 64
 
 
 @dataclass(frozen=True)
 class BloomLevel:
-    """One filter, as 64-bit words. Its ``depth`` seeds its hashes."""
+    """One filter, which reaches executors as a binary constant. ``depth`` seeds its hashes."""
 
     depth: int
     hashes: int
-    words: tuple[int, ...]
+    bits: bytes
 
     def passes(self, key: Column) -> Column:
-        """Whether all the key's bits are set."""
-        # The optimiser folds this into one array literal, which reaches executors with the plan.
-        words = F.split(F.lit(",".join(map(str, self.words))), ",").cast("array<long>")
-        bits = _bits(key, self.depth, self.hashes, len(self.words))
-        return F.forall(bits, lambda bit: F.getbit(words[F.shiftright(bit, 6)], bit % 64) == 1)
+        """Whether all the key's bits are set. The first that is not ends the test."""
+
+        def is_set(number: Column) -> Column:
+            bit = _bit(key, self.depth, number, len(self.bits))
+            byte = F.substring(F.lit(self.bits), F.shiftright(bit, 3).cast("int") + 1, 1)
+            return F.getbit(F.conv(F.hex(byte), 16, 10).cast("int"), (bit % 8).cast("int")) == 1
+
+        return F.forall(F.sequence(F.lit(1), F.lit(self.hashes)), is_set)
 
 
 @dataclass(frozen=True)
@@ -49,18 +54,37 @@ class BloomCascade:
         return answer
 
 
+def keep_listed(rows: DataFrame, column: str, listed: DataFrame, max_bytes: int) -> DataFrame:
+    """Reduce each row's array in ``column`` to the elements that are a ``key`` of ``listed``.
+
+    If their cascade would exceed ``max_bytes``, the keys are halved by hash until each shard's
+    fits. Every shard then gets a pass over the rows, so lists of any length need no join.
+    """
+    shards, passes = [(0, 1)], Passes()
+    while shards:
+        shard, n_shards = shards.pop()
+        sifted = _sift_shard(rows, column, listed, max_bytes, shard, n_shards)
+        if sifted is None:
+            shards += [(shard, 2 * n_shards), (shard + n_shards, 2 * n_shards)]
+        else:
+            rows = passes.store(sifted) if shards else sifted
+    return rows
+
+
 def build_cascade(listed: DataFrame, universe: DataFrame, max_bytes: int) -> BloomCascade | None:
     """Build the cascade for two tables of non-null ``key``, or None if it exceeds ``max_bytes``.
 
     The universe is scanned once, and only its few false positives are shuffled.
     """
+    if max_bytes < _SMALLEST_CASCADE_BYTES:
+        raise ValueError(f"a cascade needs at least {_SMALLEST_CASCADE_BYTES} bytes")
     levels, held, others = [], materialize_as_table(listed.distinct()), universe
     while n_keys := held.count():
         hashes = _LATER_HASHES if levels else _FIRST_HASHES
-        n_words = int(n_keys * hashes * _BITS_PER_KEY_AND_HASH) // 64 + 1
-        if 8 * (n_words + sum(len(level.words) for level in levels)) > max_bytes:
+        n_bytes = 8 * (int(n_keys * hashes * _BITS_PER_KEY_AND_HASH) // 64 + 1)
+        if n_bytes + sum(len(level.bits) for level in levels) > max_bytes:
             return None
-        level = _fill(held, len(levels), hashes, n_words)
+        level = _fill(held, len(levels), hashes, n_bytes)
         mistaken = others.where(level.passes(F.col("key")))
         if not levels:
             mistaken = _unlisted(mistaken, held)
@@ -69,17 +93,31 @@ def build_cascade(listed: DataFrame, universe: DataFrame, max_bytes: int) -> Blo
     return BloomCascade(tuple(levels))
 
 
-def _bits(key: Column, depth: int, hashes: int, n_words: int) -> Column:
-    def bit(number: Column) -> Column:
-        return F.pmod(F.xxhash64(F.lit(depth), number, key), F.lit(64 * n_words)).cast("int")
+def _sift_shard(
+    rows: DataFrame, column: str, listed: DataFrame, max_bytes: int, shard: int, n_shards: int
+) -> DataFrame | None:
+    def belongs(key: Column) -> Column:
+        return F.lit(n_shards == 1) | (F.pmod(F.xxhash64(key), F.lit(n_shards)) == shard)
+
+    universe, own = rows.select(F.explode(column).alias("key")), belongs(F.col("key"))
+    cascade = build_cascade(listed.where(own), universe.where(own), max_bytes)
+    if cascade is None:
+        return None
+    return rows.withColumn(column, F.filter(column, lambda k: ~belongs(k) | cascade.contains(k)))
+
 
-    return F.transform(F.sequence(F.lit(1), F.lit(hashes)), bit)
+def _bit(key: Column, depth: int, number: Column, n_bytes: int) -> Column:
+    return F.pmod(F.xxhash64(F.lit(depth), number, key), F.lit(8 * n_bytes))
 
 
-def _fill(keys: DataFrame, depth: int, hashes: int, n_words: int) -> BloomLevel:
-    bits = keys.select(F.explode(_bits(F.col("key"), depth, hashes, n_words)).alias("bit"))
-    filled = dict(bits.groupBy(F.expr("bit >> 6")).agg(F.expr("bit_or(1L << bit % 64)")).collect())
-    return BloomLevel(depth, hashes, tuple(filled.get(place, 0) for place in range(n_words)))
+def _fill(keys: DataFrame, depth: int, hashes: int, n_bytes: int) -> BloomLevel:
+    numbered = keys.withColumn("number", F.expr(f"explode(sequence(1, {hashes}))"))
+    bits = numbered.select(_bit(F.col("key"), depth, F.col("number"), n_bytes).alias("bit"))
+    filled = bytearray(n_bytes)
+    words = bits.groupBy(F.expr("bit >> 6")).agg(F.expr("bit_or(1L << bit % 64)"))
+    for at, word in words.collect():
+        struct.pack_into("<q", filled, 8 * at, word)
+    return BloomLevel(depth, hashes, bytes(filled))
 
 
 def _unlisted(keys: DataFrame, listed: DataFrame) -> DataFrame:

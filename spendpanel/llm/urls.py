@@ -1,19 +1,22 @@
 """URL filtering by host-and-path rules and a domain blocklist, in DataFrame functions only.
 
-Rules and blocked domains become keys of one Bloom filter cascade, built over every key that the
-corpus's URLs can ask for. Judging a page is then an exact test inside the scan, so pages are never
+Hosts and rules become the keys of two Bloom filter cascades, each built over every key that the
+corpus's URLs can ask for. A URL's host suffixes are tested first, and path prefixes are formed only
+for those that have rules. Judging a page is an exact test inside the scan, so pages are never
 shuffled and a host with a third of them costs nothing extra.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendpanel.llm.bloom_cascade import build_cascade
-from spendpanel.llm.corpus import join_salted
+from spendpanel.llm.bloom_cascade import keep_listed
+from spendpanel.llm.corpus import let
 
 ALLOW, BLOCK = "allow", "block"
 
-_BLOCKLIST = "list"
+_BLOCKLIST, _HAS_RULES = "list", "ruled"
 
 
 def filter_urls(
@@ -29,24 +32,48 @@ def filter_urls(
 
     Entries with a null or empty host, or a verdict other than allow and block, are ignored, and a
     null path fits all. Null and repeated page ids are passed through, and any table may be empty.
-    Lists too long for ``max_cascade_bytes`` (some nine million entries) are joined instead.
+    No cascade exceeds ``max_cascade_bytes``; more than some nine million entries take more passes.
     """
     entries = _entries(rules, blocklist)
+    # Neither set can have more members than the longest entry has characters.
+    n_labels, path_lengths = entries.selectExpr(
+        "collect_set(size(split(host, '[.]')))",
+        f"collect_set(length(path)) FILTER (WHERE kind != '{_BLOCKLIST}')",
+    ).first()
     after_scheme = F.regexp_extract(F.coalesce("url", F.lit("")), "://([^?#]*)", 1)
     parsed = pages.select(
         "page_id",
         _ascii_lower(F.substring_index(after_scheme, "/", 1)).alias("host"),
         F.regexp_extract(after_scheme, "(?s)/.*", 0).alias("path"),
     )
-    asking = parsed.withColumn("asked", _candidates(entries))
-    asked = asking.select(F.explode("asked").alias("key"))
-    cascade = build_cascade(entries, asked, max_cascade_bytes)
-    if cascade:
-        matched = asking.withColumn("found", F.filter("asked", lambda key: cascade.contains(key)))
-    else:
-        matched = _found_by_join(asking, entries)
-
-    rule, domain = _longest(ALLOW, BLOCK), _longest(_BLOCKLIST)
+    kind, host, path = map(F.col, ("kind", "host", "path"))
+
+    def host_keys(labels: Column) -> Column:
+        suffix = F.call_function("substring_index", host, F.lit("."), -labels)
+        return F.array(*(_key(F.lit(own), suffix, F.lit("")) for own in (_BLOCKLIST, _HAS_RULES)))
+
+    def rule_keys(ruled: Column) -> Column:
+        def cut(length: Column) -> Column:
+            start = F.left(path, length)
+            return F.array(*(_key(F.lit(own), ruled["host"], start) for own in (ALLOW, BLOCK)))
+
+        return _for_sizes(path_lengths, F.length(path), cut)
+
+    host_kind = F.when(kind == _BLOCKLIST, kind).otherwise(_HAS_RULES)
+    hosted = keep_listed(
+        parsed.withColumn("hosts", _for_sizes(n_labels, F.size(F.split(host, r"\.")), host_keys)),
+        "hosts",
+        entries.select(_key(host_kind, host, F.lit("")).alias("key")),
+        max_cascade_bytes,
+    )
+    matched = keep_listed(
+        hosted.withColumn("rules", F.flatten(F.transform(_hosts_of_kind(_HAS_RULES), rule_keys))),
+        "rules",
+        entries.where(kind != _BLOCKLIST).select(_key(kind, host, path).alias("key")),
+        max_cascade_bytes,
+    )
+
+    rule, domain = _longest(F.col("rules")), _longest(_hosts_of_kind(_BLOCKLIST))
     fallback = F.when(domain.isNull(), ALLOW).otherwise(BLOCK)
     return matched.select(
         "page_id",
@@ -67,42 +94,29 @@ def _key(kind: Column, host: Column, path: Column) -> Column:
 
 
 def _entries(rules: DataFrame, blocklist: DataFrame) -> DataFrame:
-    """Rules and blocked domains as one table of ``key``."""
+    """Rules and blocked domains as one table of ``kind``, ``host`` and ``path``."""
     ruled = rules.where(F.col("verdict").isin(ALLOW, BLOCK)).select("verdict", "host", "path")
     listed = blocklist.select(F.lit(_BLOCKLIST), "domain", F.lit(""))
-    key = _key(F.col("verdict"), _ascii_lower(F.col("host")), F.coalesce("path", F.lit("")))
-    return ruled.union(listed).where("host != ''").select(key.alias("key"))
-
-
-def _candidates(entries: DataFrame) -> Column:
-    """A URL's keys: its host and path cut to each number of labels and length that entries have.
-
-    However long the lists are, they have few such shapes, and a long URL has no more keys than a
-    short one.
-    """
-    shape = "concat_ws(' ', key.kind, size(split(key.host, '[.]')), length(key.path))"
-    shapes = sorted(found for (found,) in entries.selectExpr(shape).distinct().collect())
+    columns = ("verdict", _ascii_lower(F.col("host")), F.coalesce("path", F.lit("")))
+    return ruled.union(listed).where("host != ''").select(*columns).toDF("kind", "host", "path")
 
-    def cut(kind: str, labels: str, length: str) -> Column:
-        host = F.substring_index("host", ".", -int(labels))
-        return _key(F.lit(kind), host, F.substring("path", 1, int(length)))
 
-    keys = F.array(*(cut(*shape.split()) for shape in shapes))
-    return keys.cast("array<struct<kind: string, host: string, path: string>>")
+def _for_sizes(sizes: list[int], largest: Column, keys: Callable[[Column], Column]) -> Column:
+    """The ``keys`` for each size that entries have and a URL reaches."""
+    known = F.lit(sorted(sizes)).cast("array<int>")
+    reached = let(largest, lambda limit: F.filter(known, lambda size: size <= limit))
+    return F.flatten(F.transform(reached, keys))
 
 
-def _found_by_join(asking: DataFrame, entries: DataFrame) -> DataFrame:
-    questions = asking.select("asked").distinct().withColumn("key", F.explode("asked"))
-    listed = entries.distinct().withColumn("listed", F.lit(True))
-    answers = join_salted(questions, listed, "key", "asked").where("listed").groupBy("asked")
-    return join_salted(asking, answers.agg(F.expr("collect_set(key) AS found")), "asked", "page_id")
+def _hosts_of_kind(kind: str) -> Column:
+    return F.filter("hosts", lambda key: key["kind"] == kind)
 
 
-def _longest(*kinds: str) -> Column:
-    """The ``name`` and ``kind`` of the longest found entry of these kinds, or null."""
+def _longest(found: Column) -> Column:
+    """The ``name`` and ``kind`` of the longest of these keys, or null."""
 
     def ranked(key: Column) -> Column:
         name = F.concat(key["host"], key["path"])
         return F.struct(F.length(name), key["kind"].alias("kind"), name.alias("name"))
 
-    return F.array_max(F.transform(F.filter("found", lambda key: key["kind"].isin(*kinds)), ranked))
+    return F.array_max(F.transform(found, ranked))

@@ -22,6 +22,11 @@ RULES = [
     (None, "/", "block"),
     ("com", "/", None),
 ]
+MANY_SHAPES = [
+    ("a." * labels + "spam1.com", "/en/1/and/so/on/for/a/long/while"[:length], "block")
+    for labels in range(14)
+    for length in range(2, 33)
+]
 DOMAINS = ["bad.example.org", "test", None, "", *(f"spam{n}.com" for n in range(0, 400, 2))]
 ODD_URLS = [
     None,
@@ -69,7 +74,8 @@ def test_a_cascade_makes_no_mistake_where_its_first_filter_does(spark):
 
 
 @pytest.mark.parametrize(
-    ("rules", "domains", "max_bytes"), [(RULES, DOMAINS, 1 << 20), (RULES, DOMAINS, 8), ([], [], 8)]
+    ("rules", "domains", "max_bytes"),
+    [(RULES + MANY_SHAPES, DOMAINS, 1 << 20), (RULES, DOMAINS, 200), ([], [], 64)],
 )
 def test_verdicts_match_trying_every_rule(table, rules, domains, max_bytes):
     chance = random.Random(0)
@@ -90,5 +96,4 @@ def test_verdicts_match_trying_every_rule(table, rules, domains, max_bytes):
         max_bytes,
     )
     assert_same_rows(judged, [(n, *plain_verdict(url, rules, domains)) for n, url in rows])
-    if max_bytes > 8:
-        assert not re.search("Join|Exchange|Python", final_plan(judged))
+    assert not re.search("Join|Exchange|Python", final_plan(judged))
