@@ -7,7 +7,7 @@ benchmark's seeds, so only a tiny part of them is shuffled; the filter never los
 benchmark is broadcast; with a large one, the seeds of a much-copied passage are split over tasks.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from dataclasses import dataclass
 from itertools import combinations
 
@@ -23,13 +23,23 @@ from spendpanel.llm.corpus import by_identity, join_stored, select_rows, texts
 from spendpanel.operators.joins import join_on
 from spendpanel.runtime import materialize_as_table
 
+# A shorter item, such as "yes or no", is found in clean texts by chance.
+TELLING_WORDS = 5
+
 # The filter has at most 2 ** 22 words of 64 bits (32 MB). A benchmark of tens of millions of seeds
 # only makes it less selective.
 _FILTER_ADDRESS_BITS = (16, 22)
 # A seed sets the bits of its filter word that these six-bit fields of its hash name.
 _FILTER_FIELDS = (16, 22, 28, 34)
 _MULTIPLIER = 0x9E3779B97F4A7C15
-_SEED_COLUMNS = "seed long, position long, n_words long, context array<long>"
+# Where the ranges of kana and of Han characters begin and end. They are written without spaces.
+_UNSPACED_BOUNDS = np.ravel(
+    [(0x3040, 0x3100), (0x3400, 0xA000), (0xF900, 0xFB00), (0xFF66, 0xFFA0), (0x20000, 0x40000)]
+)
+_SEED_COLUMNS = "mask string, seed long, position long, n_words long, context array<long>"
+
+# Each mask, with the lengths of the texts that it is for, up to a window; None stands for all.
+_Masks = Mapping[str, list[int] | None]
 
 
 @dataclass(frozen=True)
@@ -37,7 +47,8 @@ class SpacedSeeds:
     """An overlap is ``window`` aligned words of which at most ``substitutions`` differ.
 
     In a mask, ``#`` is hashed and ``-`` ignored. The masks are refused unless every such overlap
-    is certain to be hit by one of them.
+    is certain to be hit by one of them. An item that is shorter than the window must occur whole,
+    with proportionally fewer substitutions, and has masks of its own.
     """
 
     masks: tuple[str, ...] = ("#######", "###-#--###", "##--###-#-#")
@@ -49,48 +60,75 @@ class SpacedSeeds:
             raise ValueError("masks must start and end with #, and the window must be short")
         placements = [
             {shift + place for place in places}
-            for places in self.hashed_places
+            for places in map(_hashed_places, self.masks)
             for shift in range(self.window - places[-1])
         ]
         for replaced in combinations(range(self.window), self.substitutions):
             if not any(placement.isdisjoint(replaced) for placement in placements):
                 raise ValueError(f"no mask survives substitutions at {replaced}")
 
-    @property
-    def hashed_places(self) -> list[list[int]]:
-        """For each mask, the positions that it looks at."""
-        return [[place for place, sign in enumerate(mask) if sign == "#"] for mask in self.masks]
-
     @property
     def reach(self) -> int:
         """How far before a seed a window that holds it can start."""
-        return self.window - min(map(len, self.masks))
+        return max(self.window - min(map(len, self.masks)), 2 * self.substitutions)
+
+    def masks_for(self, n_words: int) -> list[str]:
+        """The masks of an item of this length.
+
+        A short item's positions are dealt in turn to some classes. For t substitutions, each mask
+        ignores t of 2 t + 1 classes, so one of them ignores all that differs.
+        """
+        if n_words >= self.window:
+            return list(self.masks)
+        allowed = n_words * self.substitutions // self.window
+        period = 2 * allowed + 1
+        return [
+            "".join("-" if at % period in ignored else "#" for at in range(n_words)).strip("-")
+            for ignored in combinations(range(period), allowed)
+        ]
+
+
+def _hashed_places(mask: str) -> list[int]:
+    return [place for place, sign in enumerate(mask) if sign == "#"]
 
 
 def benchmark_overlaps(
-    documents: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()
+    documents: DataFrame,
+    benchmark: DataFrame,
+    seeds: SpacedSeeds = SpacedSeeds(),
+    min_words: int = 1,
 ) -> DataFrame:
-    """Every stretch of a document's ``text`` that overlaps a benchmark item's ``text``.
+    """Every stretch of a document's whole ``text`` that overlaps a benchmark item's ``text``.
 
     Rows are ``doc_id``, ``item_id``, ``start``, ``end`` (exclusive) and ``item_start``, counted in
-    words: runs of letters and digits, compared without case by 64-bit hash. An item too short for
-    a window must occur whole, and one shorter than every mask is too short to tell from chance and
-    matches nothing, like null and empty texts. Null is an id like any other, and repeated rows
-    give their stretches once. If either table is empty, so is the result.
+    words: runs of letters and digits, or single Han and kana characters, compared without case by
+    64-bit hash. Items of ``min_words`` or more are sought; null and empty texts match nothing. Null
+    is an id like any other, and repeated rows give their stretches once. Other columns are ignored.
+    If either table is empty, so is the result.
     """
-    items = benchmark.select("item_id", "text").distinct()
-    tests = materialize_as_table(_seed_rows(items, seeds))
-    candidates = _seed_rows(texts(documents), seeds, _seed_filter(tests)).drop("n_words")
+    lengths: dict[str, list[int]] = {}
+    for n_words in range(min(max(min_words, 1), seeds.window), seeds.window + 1):
+        for mask in seeds.masks_for(n_words):
+            lengths.setdefault(mask, []).append(n_words)
+    items = _seed_rows(benchmark.select("item_id", "text").distinct(), seeds, lengths)
+    tests = materialize_as_table(items.where(F.col("n_words") >= min_words))
+    used = {mask: None for (mask,) in tests.select("mask").distinct().collect()}
+    candidates = _seed_rows(texts(documents), seeds, used, _seed_filter(tests))
     tests = tests.withColumnsRenamed({"position": "item_position", "context": "item_context"})
-    return _merge(_verify(join_stored(candidates, tests, "seed", "doc_id"), seeds))
+    hits = join_stored(candidates.drop("mask", "n_words"), tests.drop("mask"), "seed", "doc_id")
+    return _merge(_verify(hits, seeds))
 
 
 def flag_contaminated(
-    documents: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()
+    documents: DataFrame,
+    benchmark: DataFrame,
+    seeds: SpacedSeeds = SpacedSeeds(),
+    min_words: int = TELLING_WORDS,
 ) -> DataFrame:
     """Per row: ``doc_id``, ``contaminated``, ``n_items`` and ``longest_overlap`` in words.
 
-    This sums up ``benchmark_overlaps``. Rows that share an id share their figures.
+    This sums up all ``benchmark_overlaps``, but only one of ``min_words`` makes a row contaminated.
+    Rows that share an id share their figures.
     """
     found = benchmark_overlaps(documents, benchmark, seeds).groupBy("doc_id")
     figures = found.agg(
@@ -98,21 +136,26 @@ def flag_contaminated(
     )
     return join_on(documents.select("doc_id"), figures, ["doc_id"], "left").selectExpr(
         "doc_id",
-        "n_items IS NOT NULL AS contaminated",
+        f"coalesce(longest >= {min_words}, false) AS contaminated",
         "coalesce(n_items, 0) AS n_items",
         "coalesce(longest, 0) AS longest_overlap",
     )
 
 
 def drop_contaminated(
-    documents: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds = SpacedSeeds()
+    documents: DataFrame,
+    benchmark: DataFrame,
+    seeds: SpacedSeeds = SpacedSeeds(),
+    min_words: int = TELLING_WORDS,
 ) -> DataFrame:
-    """The rows whose own text has no ``benchmark_overlaps``, with all their columns."""
-    overlaps = benchmark_overlaps(by_identity(documents), benchmark, seeds)
+    """The rows whose own text overlaps no item of ``min_words``, with all their columns."""
+    overlaps = benchmark_overlaps(by_identity(documents), benchmark, seeds, min_words)
     return select_rows(documents, overlaps, keep=False)
 
 
-def _seed_rows(rows: DataFrame, seeds: SpacedSeeds, wanted: Broadcast | None = None) -> DataFrame:
+def _seed_rows(
+    rows: DataFrame, seeds: SpacedSeeds, masks: _Masks, wanted: Broadcast | None = None
+) -> DataFrame:
     """From rows of an id and a text, the seeds that pass ``wanted``, with the words around each."""
     limit_batches(rows.sparkSession)
     schema = StructType([rows.schema[0], *StructType.fromDDL(_SEED_COLUMNS)])
@@ -120,37 +163,45 @@ def _seed_rows(rows: DataFrame, seeds: SpacedSeeds, wanted: Broadcast | None = N
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, block in text_blocks(batch["text"]):
-                for owners, *columns in _block_seeds(block, seeds, wanted and wanted.value):
+                for owners, *columns in _block_seeds(block, seeds, masks, wanted and wanted.value):
                     yield pa.record_batch([batch[0].take(first + owners), *columns], schema.names)
 
     return rows.mapInArrow(emit, schema)
 
 
-def _block_seeds(block: pa.Array, seeds: SpacedSeeds, wanted: np.ndarray | None) -> Iterator[tuple]:
+def _block_seeds(
+    block: pa.Array, seeds: SpacedSeeds, masks: _Masks, wanted: np.ndarray | None
+) -> Iterator[tuple]:
     words, owners = _word_hashes(block)
     sizes = np.bincount(owners, minlength=len(block))
     positions = np.arange(len(words)) - starts_of(sizes)[owners]
-    padded = np.append(words, np.zeros(max(map(len, seeds.masks)), np.uint64))
+    padded = np.append(words, np.zeros(max(map(len, masks), default=0), np.uint64))
     around = np.arange(-seeds.reach, seeds.window)
-    for number, places in enumerate(seeds.hashed_places):
-        hashes = np.full(len(words), number, np.uint64)
+    for mask, lengths in masks.items():
+        places = _hashed_places(mask)
+        hashes = np.full(len(words), sum(1 << place for place in places), np.uint64)
         for place in places:
             hashes += padded[place : place + len(words)]
             hashes *= np.uint64(_MULTIPLIER)
         at = np.arange(len(words)) if wanted is None else _passing(hashes, wanted)
         at = at[positions[at] + places[-1] < sizes[owners[at]]]
+        if lengths:
+            at = at[np.isin(np.minimum(sizes[owners[at]], seeds.window), lengths)]
         near, size = positions[at, None] + around, sizes[owners[at]]
         inside = (near >= 0) & (near < size[:, None])
         context = (words.take(at[:, None] + around, mode="clip") * inside).view(np.int64)
         contexts = pa.ListArray.from_arrays(np.arange(len(at) + 1) * len(around), context.ravel())
-        yield owners[at], hashes[at].view(np.int64), positions[at], size, contexts
+        found = hashes[at].view(np.int64)
+        yield owners[at], pa.repeat(mask, len(at)), found, positions[at], size, contexts
 
 
 def _word_hashes(block: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """A polynomial hash of each word, never 0, and the row that the word comes from."""
     characters, text_starts = folded_characters(block, str.isalnum)
     in_word = characters != 0
-    starts = np.flatnonzero(in_word[1:] & ~in_word[:-1]) + 1
+    joins, wide = in_word.copy(), np.flatnonzero(characters >= _UNSPACED_BOUNDS[0])
+    joins[wide] = np.searchsorted(_UNSPACED_BOUNDS, characters[wide], "right") % 2 == 0
+    starts = np.flatnonzero(in_word[1:] & ~(joins[1:] & joins[:-1])) + 1
     powers = np.full(len(characters), _MULTIPLIER, np.uint64).cumprod()
     # Each sum is raised to one common power, so that a word's hash does not depend on its place.
     common = np.uint64(pow(_MULTIPLIER, -len(characters), 1 << 64))
@@ -186,7 +237,8 @@ def _verify(hits: DataFrame, seeds: SpacedSeeds) -> DataFrame:
         transform(context, (word, k) -> IF(word = item_context[k] AND word != 0, 1L << k, 0L)),
         0L, (bits, bit) -> bits | bit)"""
     windows = ", ".join(f"{(1 << seeds.window) - 1 << shift}L" for shift in range(seeds.reach + 1))
-    needed = f"least(n_words, {seeds.window - seeds.substitutions})"
+    compared = f"least(n_words, {seeds.window})"
+    needed = f"{compared} - {compared} * {seeds.substitutions} DIV {seeds.window}"
     verified_bits = f"""aggregate(
         array({windows}), 0L,
         (bits, span) -> bits | IF(bit_count(equal & span) >= {needed}, equal & span, 0L))"""

@@ -19,7 +19,7 @@ ITEMS = "item_id long, text string"
 
 
 def plain_alignments(rows, items):
-    """The (doc_id, item_id, shift) at which 11 of some 13 words agree."""
+    """The (doc_id, item_id, shift) at which 11 of 13 words agree, or as many of fewer."""
     found = set()
     for doc_id, text in rows:
         for item_id, item in items:
@@ -27,7 +27,8 @@ def plain_alignments(rows, items):
             for shift in range(-len(theirs), len(ours)):
                 same = [ours[k + shift : k + shift + 1] == [word] for k, word in enumerate(theirs)]
                 same = same[max(-shift, 0) :]
-                if any(sum(same[at : at + 13]) >= 11 for at in range(len(same))):
+                needed = min(len(theirs) - (len(theirs) >= 7), 11)
+                if any(sum(same[at : at + 13]) >= needed for at in range(len(same))):
                     found.add((doc_id, item_id, shift))
     return found
 
@@ -59,6 +60,32 @@ def test_alignments_match_sliding_each_item_along_each_text(documents, table):
     assert {(doc, item, start - at) for doc, item, start, _, at in overlaps} == expected
 
 
+def test_items_of_one_to_twelve_words_are_found_with_their_share_of_substitutions(documents, table):
+    items, texts = [], []
+    for size in range(1, 13):
+        item = [f"s{size}w{k}" for k in range(size)]
+        items.append((size, " ".join(item)))
+        for places in (own for n in range(3) for own in combinations(range(size), n)):
+            copied = " ".join("other" if k in places else word for k, word in enumerate(item))
+            texts.append(f"before {copied} after" if len(texts) % 2 else copied)
+    rows = list(enumerate(texts))
+    overlaps = tuples(benchmark_overlaps(documents(rows), table(ITEMS, items)))
+    expected = plain_alignments(rows, items)
+    assert len(expected) == 12 + sum(range(7, 13))
+    assert {(doc, item, start - at) for doc, item, start, _, at in overlaps} == expected
+
+
+def test_short_and_unspaced_questions_count_and_stock_phrases_are_only_reported(documents, table):
+    # Made-up benchmark questions.
+    chinese = "在下列四个选项之中哪一个最能说明光合作用对于地球生态系统的重要意义"
+    benchmark = table(ITEMS, enumerate(["Who painted the Sistine Chapel ceiling?", chinese, "yes"]))
+    texts = ["So who painted the Sistine Chapel ceiling", f"问题{chinese.replace('四', '五')}答案"]
+    rows = documents(enumerate([*texts, "Well, yes.", "光合作用很重要", prose(0, 200)]))
+    expected = [(0, True, 1, 6), (1, True, 1, len(chinese)), (2, False, 1, 1)]
+    assert_same_rows(flag_contaminated(rows, benchmark).where("n_items > 0"), expected)
+    assert_same_rows(drop_contaminated(rows, benchmark), rows.where("doc_id > 1"))
+
+
 def test_stretches_are_merged_and_found_at_the_end_of_a_long_text(documents, table):
     item = [f"Wörd{n}" for n in range(40)]
     gapped = item[:15] + ["x"] * 10 + item[25:]
@@ -69,7 +96,7 @@ def test_stretches_are_merged_and_found_at_the_end_of_a_long_text(documents, tab
 
 def test_short_items_must_be_whole_and_no_overlap_spans_two_rows(documents, table):
     benchmark = table(ITEMS, [(1, "a b c d e f g h"), (2, "yes or no")])
-    clean = [(1, "a b c d"), (2, "e f g h"), (3, "a b c d e f g x"), (4, "yes or no"), (None, None)]
+    clean = [(1, "a b c d"), (2, "e f g h"), (3, "a b c x e f g x"), (4, "yes or no"), (None, None)]
     dirty = [(4, "so a b c d e f g h"), (None, "A b c d e f g h!")]
     kept = drop_contaminated(documents(clean + dirty).coalesce(1), benchmark)
     assert_same_rows(kept, documents(clean))
