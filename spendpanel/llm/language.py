@@ -8,6 +8,7 @@ A vote has a winner even if the text is in none of the learned languages. Filter
 asks whether the text's n-grams are about as likely in the winning language as its examples' were.
 """
 
+import math
 from collections import Counter
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
@@ -21,13 +22,12 @@ from pyspark.sql import functions as F
 
 from spendpanel.llm.blocks import folded_characters, per_text, share, starts_of
 from spendpanel.llm.corpus import texts
-from spendpanel.runtime import report_table
+from spendpanel.runtime import materialize_as_table, report_table
 
 UNDETERMINED = "und"
-# These bound a model to 72 MB. Anything larger is refused, not cut down.
-MAX_LANGUAGES, MAX_MACHINES, FEATURE_BITS = 256, 2048, 13
+FEATURE_BITS = 13
 
-# ISO 639-1 codes of languages that are easily confused. Any other is a family of its own.
+# ISO 639-1 codes of languages that are easily confused. The families of all others are learned.
 FAMILIES = {
     "germanic": ("af", "da", "de", "en", "is", "nb", "nl", "nn", "no", "sv"),
     "romance": ("ca", "es", "fr", "gl", "it", "pt", "ro"),
@@ -135,15 +135,26 @@ def fit_languages(
     texts_per_language: int = 1000,
     families: Mapping[str, Collection[str]] = FAMILIES,
     cost: float = 10.0,
+    max_languages: int = 1000,
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang``, with one Spark task for each machine and profile.
 
     Each language is represented by at most ``texts_per_language`` distinct whole texts, chosen by
     hash, so neither copies nor row order matter. Rows without a language or a letter are ignored.
+    Languages that ``families`` does not list are grouped by the likeness of their profiles.
     ``cost`` is the machines' penalty for margin errors.
+
+    The model is broadcast, and takes some 15 MB for 100 languages and 330 MB for 1,000. More values
+    of ``lang`` than ``max_languages`` are therefore refused, and not cut down.
     """
-    languages, sample = _sample(labelled, texts_per_language)
+    languages, sample = _sample(labelled, texts_per_language, max_languages)
+    sparse = per_text(_sparse_features, F.col("text"), "array<struct<slot: int, value: float>>")
+    examples = sample.select("lang", "draw", sparse.alias("features"))
     family_of = {language: name for name, members in families.items() for language in members}
+    unlisted = [language for language in languages if language not in family_of]
+    if len(unlisted) > 2:
+        examples = materialize_as_table(examples)
+        family_of |= _learn_families(_fit(examples, [], unlisted, cost)[1])
     learned: dict[str, _Side] = {}
     for language in languages:
         name = family_of.get(language, language)
@@ -151,42 +162,7 @@ def fit_languages(
     duels = list(combinations(learned.values(), 2))
     for members in learned.values():
         duels += combinations([(member,) for member in members], 2)
-    if len(duels) > MAX_MACHINES:
-        raise ValueError(f"{len(duels)} machines are too many; group more languages into families")
-    if not languages:
-        return LanguageModel(learned, {}, {})
-
-    roles = [
-        (number, language, label)
-        for number, duel in enumerate(duels)
-        for side, label in zip(duel, (1, -1), strict=True)
-        for language in side
-    ]
-    roles += [(number, language, 0) for number, language in enumerate(languages, len(duels))]
-    entrants = report_table(labelled.sparkSession, roles, "task int, lang string, label int")
-    sparse = per_text(_sparse_features, F.col("text"), "array<struct<slot: int, value: float>>")
-    examples = sample.select("lang", "draw", sparse.alias("features"))
-
-    def fit(rows: pa.Table) -> pa.Table:
-        rows = rows.sort_by([("draw", "ascending"), ("lang", "ascending")])
-        is_duel = rows["label"][0].as_py() != 0
-        weights, usual = (_fit_machine(rows, cost), 0.0) if is_duel else _fit_profile(rows)
-        fitted = {"task": rows["task"][:1], "weights": [weights.tobytes()], "usual": [usual]}
-        return pa.table(fitted)
-
-    fits = (
-        examples.join(F.broadcast(entrants), "lang")
-        .groupBy("task")
-        .applyInArrow(fit, "task int, weights binary, usual double")
-    )
-    machines, profiles = {}, {}
-    for task, stored, usual in sorted(fits.collect()):
-        weights = np.frombuffer(stored, np.float32)
-        if task < len(duels):
-            machines[duels[task]] = weights
-        else:
-            profiles[languages[task - len(duels)]] = _Profile(weights, usual)
-    return LanguageModel(learned, machines, profiles)
+    return LanguageModel(learned, *_fit(examples, duels, languages, cost))
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -220,11 +196,70 @@ def keep_languages(
     return documents.where(wanted & found["familiar"] & (found["score"] >= min_score))
 
 
+def _fit(
+    examples: DataFrame, duels: Sequence[tuple[_Side, _Side]], languages: Sequence[str], cost: float
+) -> tuple[dict[tuple[_Side, _Side], np.ndarray], dict[str, _Profile]]:
+    """The machines of these duels and the profiles of these languages, in one shuffle."""
+    machines, profiles = {}, {}
+    if not languages:
+        return machines, profiles
+    roles = [
+        (number, language, label)
+        for number, duel in enumerate(duels)
+        for side, label in zip(duel, (1, -1), strict=True)
+        for language in side
+    ]
+    roles += [(number, language, 0) for number, language in enumerate(languages, len(duels))]
+    entrants = report_table(examples.sparkSession, roles, "task int, lang string, label int")
+
+    def fit(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by([("draw", "ascending"), ("lang", "ascending")])
+        is_duel = rows["label"][0].as_py() != 0
+        weights, usual = (_fit_machine(rows, cost), 0.0) if is_duel else _fit_profile(rows)
+        fitted = {"task": rows["task"][:1], "weights": [weights.tobytes()], "usual": [usual]}
+        return pa.table(fitted)
+
+    fits = (
+        examples.join(F.broadcast(entrants), "lang")
+        .groupBy("task")
+        .applyInArrow(fit, "task int, weights binary, usual double")
+    )
+    for task, stored, usual in sorted(fits.collect()):
+        weights = np.frombuffer(stored, np.float32)
+        if task < len(duels):
+            machines[duels[task]] = weights
+        else:
+            profiles[languages[task - len(duels)]] = _Profile(weights, usual)
+    return machines, profiles
+
+
+def _learn_families(profiles: Mapping[str, _Profile]) -> dict[str, str]:
+    """Each language's family, named after its first member, by average-linkage clustering.
+
+    Groups are merged down to the number that needs the fewest machines. None may grow beyond twice
+    the even size, and likeness is the Bhattacharyya coefficient of the n-gram probabilities.
+    """
+    roots = np.sqrt([profile.probabilities for profile in profiles.values()])
+    n_families = math.ceil((len(roots) ** 2 / 2) ** (1 / 3))
+    likeness, sizes, family = roots @ roots.T, np.ones(len(roots)), np.arange(len(roots))
+    for _ in range(len(roots) - n_families):
+        pairs = np.triu(np.outer(sizes, sizes), 1)
+        pairs[np.add.outer(sizes, sizes) > 2 * len(roots) / n_families] = 0
+        average = np.where(pairs > 0, likeness / np.maximum(pairs, 1), -1)
+        first, second = np.unravel_index(average.argmax(), average.shape)
+        likeness[first] += likeness[second]
+        likeness[:, first] += likeness[:, second]
+        sizes[first], sizes[second] = sizes[first] + sizes[second], 0
+        family[family == second] = first
+    names = list(profiles)
+    return {name: names[first] for name, first in zip(names, family, strict=True)}
+
+
 def _has_letter() -> Column:
     return F.col("text").rlike(r"\p{L}")
 
 
-def _sample(labelled: DataFrame, size: int) -> tuple[list[str], DataFrame]:
+def _sample(labelled: DataFrame, size: int, most: int) -> tuple[list[str], DataFrame]:
     """The languages, and of each up to ``size`` distinct texts with the smallest hashes.
 
     The cut-off comes from a histogram of the hashes' magnitudes. No task therefore gathers a
@@ -235,12 +270,12 @@ def _sample(labelled: DataFrame, size: int) -> tuple[list[str], DataFrame]:
     magnitude = F.floor(_STEPS_PER_DOUBLING * F.log2(F.col("draw") + 1))
     histogram = drawn.drop("text").distinct().groupBy("lang", magnitude).count()
     cutoffs, totals = {}, Counter()
-    for language, step, count in sorted(histogram.take(MAX_LANGUAGES * 64 * _STEPS_PER_DOUBLING)):
+    for language, step, count in sorted(histogram.take(most * 64 * _STEPS_PER_DOUBLING)):
         totals[language] += count
         if totals[language] <= size or language not in cutoffs:
             cutoffs[language] = step
-    if len(cutoffs) > MAX_LANGUAGES:
-        raise ValueError(f"more than {MAX_LANGUAGES} different values of lang")
+    if len(cutoffs) > most:
+        raise ValueError(f"more than {most} different values of lang; raise max_languages")
     cutoff = F.lit(None)
     if cutoffs:
         cutoff = F.map_from_arrays(F.lit([*cutoffs]), F.lit([*cutoffs.values()]))[F.col("lang")]

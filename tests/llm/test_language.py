@@ -1,5 +1,10 @@
 """Close languages are told apart on held-out texts, and odd rows get their defined result."""
 
+import random
+from dataclasses import replace
+from itertools import combinations
+
+import numpy as np
 import pytest
 
 from spendpanel.llm.language import fit_languages, identify_languages, keep_languages
@@ -39,6 +44,68 @@ def test_held_out_texts_are_identified(model, documents):
     assert all(0.5 < row["score"] <= 1 for row in found)
 
 
+def plain_features(text):
+    """The roots of the frequencies of hashed runs of one to three characters."""
+    points = [0, *(ord(sign.casefold()[0]) if sign.isalpha() else 0 for sign in text), 0]
+    counts = np.zeros(1 << 13)
+    for start in range(len(points)):
+        hashed = 0
+        for point in points[start : start + 3]:
+            hashed = (hashed + point) * 0x9E3779B1 % 2**32
+            counts[hashed >> 19 or 1] += hashed > 0
+    return np.sqrt(counts / counts.sum())
+
+
+def plain_vote(features, sides, machines):
+    """The side with most won duels, then with the best worst duel, and that duel's confidence."""
+    duels = {side: [] for side in sides}
+    for first, second in combinations(sides, 2):
+        confidence = 1 / (1 + np.exp(-4 * features @ machines[first, second]))
+        duels[first].append(confidence)
+        duels[second].append(1 - confidence)
+    standing = {
+        side: (sum(confidence > 0.5 for confidence in own), min(own, default=1))
+        for side, own in duels.items()
+    }
+    winner = max(sides, key=standing.get)
+    return winner, standing[winner][1]
+
+
+def test_predictions_match_plain_features_and_votes(model, documents):
+    chance, expected = random.Random(0), []
+    parts = " ".join(SYLLABLES.values()).upper().split() + [" ", " ", "7"]
+    rows = [(n, "a" + "".join(chance.choices(parts, k=n % 30))) for n in range(200)]
+    for doc_id, text in rows:
+        features = plain_features(text)
+        family, between = plain_vote(features, list(model.families.values()), model.machines)
+        (language,), within = plain_vote(features, list(zip(family)), model.machines)
+        expected.append((doc_id, language, float(between * within)))
+    assert {language for _, language, _ in expected} == set(SYLLABLES)
+    assert_same_rows(identify_languages(documents(rows), model).drop("family"), expected, 1e-5)
+
+
+def test_an_exact_tie_goes_to_the_language_that_sorts_first(model, documents):
+    undecided = replace(model, machines={duel: 0 * own for duel, own in model.machines.items()})
+    found = identify_languages(documents([(1, "lhão")]), undecided)
+    assert_same_rows(found, [(1, "da", 0.25, "germanic")])
+
+
+def test_a_hundred_unlisted_languages_are_told_apart_through_learned_families(table, documents):
+    chance, syllables = random.Random(0), {}
+    pool = [first + second for first in "bdfgjklmnprsvwxz" for second in "aeiouyáéíóúäöü"]
+    for family in range(20):
+        shared = chance.sample(pool, 8)
+        for member in range(5):
+            syllables[f"x{family:02d}{member}"] = " ".join(shared + chance.sample(pool, 3))
+    rows = [(prose(n, 80, own), lang) for lang, own in syllables.items() for n in range(6)]
+    model = fit_languages(table("text string, lang string", rows))
+    assert len(model.machines) < 500
+    assert sum(len({lang[:3] for lang in members}) for members in model.families.values()) == 20
+    held_out = documents(enumerate(prose(99, 150, own) for own in syllables.values()))
+    found = identify_languages(held_out, model).select("doc_id", "lang_pred")
+    assert_same_rows(found, list(enumerate(syllables)))
+
+
 def test_the_whole_text_decides_and_neighbours_do_not(model, documents):
     long = prose(1, 2_000, SYLLABLES["da"]) + " " + prose(2, 200_000, SYLLABLES["pt"])
     rows = [(1, "lhão"), (2, long), (3, "12 + 3 = 15 ½"), (1, "lhão"), *ODD_DOCUMENTS]
