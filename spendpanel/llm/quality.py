@@ -49,10 +49,27 @@ class Rule:
 
 
 _BLEMISHES = "n_sign_words + n_capital_words + n_stutters"
+# Prose in any language repeats some words, but neither nearly all nor hardly any.
+_ODD_VARIETY = """n_distinct_words < 0.5 * usual_distinct_words OR (
+    n_words - usual_distinct_words >= 10
+    AND n_words - n_distinct_words < 0.1 * (n_words - usual_distinct_words))"""
+_UNPRONOUNCEABLE = "n_vowelless_words > 0.3 * n_words"
+# Tidy form speaks for a text only if it could be language at all.
+_LIKE_PROSE = f"NOT ({_ODD_VARIETY} OR {_UNPRONOUNCEABLE})"
 RULES = (
-    Rule("plain_words", f"{_BLEMISHES} > 0.35 * n_words", f"{_BLEMISHES} < 0.2 * n_words"),
+    Rule(
+        "plain_words",
+        bad=f"{_BLEMISHES} > 0.35 * n_words",
+        good=f"{_BLEMISHES} < 0.2 * n_words AND {_LIKE_PROSE}",
+    ),
     Rule("function_words", "n_function_words < 0.06 * n_words", "n_function_words > 0.2 * n_words"),
-    Rule("finished_lines", "n_finished_lines < 0.3 * n_lines", "n_finished_lines > 0.8 * n_lines"),
+    Rule(
+        "finished_lines",
+        bad="n_finished_lines < 0.3 * n_lines",
+        good=f"n_finished_lines > 0.8 * n_lines AND {_LIKE_PROSE}",
+    ),
+    Rule("variety", _ODD_VARIETY),
+    Rule("vowels", _UNPRONOUNCEABLE),
     Rule("symbols", "n_symbols > 0.1 * n_words"),
     Rule("capitals", "n_capital_words > 0.25 * n_words"),
     Rule("punctuation_runs", "n_punctuation_runs > 0.2 * n_words"),
@@ -92,7 +109,7 @@ def judge_quality(
     """
     if len(rules) > MAX_RULES:
         raise ValueError(f"at most {MAX_RULES} rules can vote")
-    measured = materialize_as_table(text_measures(documents))
+    measured = _with_usual_variety(materialize_as_table(text_measures(documents)))
     votes = F.array(*(rule.vote() for rule in rules))
     patterns = measured.groupBy(votes).count().collect()
     model = fit_label_model(sorted((tuple(cast), count) for cast, count in patterns), len(rules))
@@ -151,6 +168,7 @@ def text_measures(documents: DataFrame) -> DataFrame:
     ``n_dup_lines`` equal an earlier line. ``n_repeat_words`` lie in an eight-word window that the
     text has more than once. ``n_stutters`` equal the word before them. ``n_sign_words`` have a
     character that plain prose can do without, such as a digit, a symbol or a bracket.
+    ``n_vowelless_words`` follow a space and are four or more small ASCII consonants.
     """
     text, words, signs, lines = map(F.col, ("text", "words", "signs", "lines"))
     split = texts(documents).withColumns(
@@ -176,12 +194,27 @@ def text_measures(documents: DataFrame) -> DataFrame:
         "n_function_words": F.size(F.filter(words, lambda word: word.isin(FUNCTION_WORDS))),
         "n_capital_words": F.regexp_count(text, F.lit(r"\p{Lu}\p{Lu}\S*")),
         "n_sign_words": F.size(signs),
+        "n_distinct_words": F.size(F.array_distinct(words)),
+        "n_vowelless_words": F.regexp_count(text, F.lit(r" [b-df-hj-np-tv-xz]{4,}+(?!\p{L})")),
         "n_punctuation_runs": F.size(F.filter(signs, lambda run: run.rlike(r"\p{Punct}{2}"))),
     }
     counts = (value.cast("long").alias(name) for name, value in measures.items())
     return split.select("doc_id", *counts)
 
 
+def _with_usual_variety(measured: DataFrame) -> DataFrame:
+    """Add ``usual_distinct_words``, from the corpus's type-token ratio in texts of like length.
+
+    Texts with the same counts are taken once, so that a flood of copies does not set the norm.
+    """
+    length_class = F.expr("int(2 * log2(n_words + 1))")
+    different = measured.select("n_words", "n_distinct_words", "word_chars").distinct()
+    ratio = F.expr("sum(n_distinct_words) / greatest(sum(n_words), 1)")
+    ratios = dict(different.groupBy(length_class).agg(ratio).collect())
+    usual = F.lit([ratios.get(own, 0.0) for own in range(max(ratios, default=0) + 1)])
+    return measured.withColumn("usual_distinct_words", usual[length_class] * F.col("n_words"))
+
+
 def _logit(probability: float) -> float:
     return math.log(probability / (1 - probability))
 

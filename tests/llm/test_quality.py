@@ -1,8 +1,12 @@
 """Quality measures match a plain count, and the label model finds accuracies and junk."""
 
 import random
+import re
+import string
 from collections import Counter
+from itertools import pairwise
 
+import duckdb
 import numpy as np
 import pytest
 
@@ -34,6 +38,77 @@ def test_measures_match_a_plain_count(documents):
     assert "Python" not in final_plan(measures)
 
 
+def plain_signals(text):
+    found, lines = words(text, lower=False), [own for own in (text or "").split("\n") if words(own)]
+    plain_starts = (re.match(r"(?:[^\W\d_]|[.,'’-])*", word).end() for word in found)
+    signs = [word[at:] for word, at in zip(found, plain_starts, strict=True) if word[at:]]
+    letters = re.findall(r" ([^\W\d_]{4,})", text or "")
+    return {
+        "n_stutters": sum(word == following for word, following in pairwise(found)),
+        "n_lines": len(lines),
+        "n_finished_lines": sum(bool(re.search(r'(?<![.!])[.!]"? *$', line)) for line in lines),
+        "n_function_words": sum(word in quality.FUNCTION_WORDS for word in found),
+        "n_capital_words": sum(bool(re.search("[A-ZÄ]{2}", word)) for word in found),
+        "n_sign_words": len(signs),
+        "n_distinct_words": len(set(found)),
+        "n_vowelless_words": sum(set(word) <= set("bcdfghjklmnpqrstvwxz") for word in letters),
+        "n_punctuation_runs": sum(
+            any({a, b} <= set(string.punctuation) for a, b in pairwise(own)) for own in signs
+        ),
+    }
+
+
+def plain_posterior(votes):
+    """Expectation-maximisation document by document."""
+    share, accuracies = 0.7, np.full(votes.shape[1], 0.7)
+    for _ in range(500):
+        good, bad = (
+            np.select([votes == side, votes == -side], [accuracies, 1 - accuracies], 1).prod(axis=1)
+            for side in (1, -1)
+        )
+        posterior = share * good / (share * good + (1 - share) * bad)
+        right = posterior @ (votes == 1) + (1 - posterior) @ (votes == -1)
+        accuracies = np.maximum((right + 7) / ((votes != 0).sum(axis=0) + 10), 0.5)
+        share = (posterior.sum() + 7) / (len(votes) + 10)
+    return posterior
+
+
+def test_signals_votes_and_posterior_match_plain_versions(documents):
+    chance = random.Random(0)
+    pieces = [*'    \n.,!"#7-', "the ", "ab", "ÄB", "Z", "xkcd", "é", "so so "]
+    texts = ["".join(chance.choices(pieces, k=2 * n)) for n in range(60)]
+    texts += [prose(n, 25 + n) for n in range(120)]
+    judged = quality.judge_quality(documents(enumerate(texts))).orderBy("doc_id").toArrow()
+    assert judged.select(list(plain_signals(""))).to_pylist() == list(map(plain_signals, texts))
+    cases = (f"IF({rule.bad}, -1, IF({rule.good}, 1, 0))" for rule in quality.RULES)
+    votes = np.array(duckdb.from_arrow(judged).select(", ".join(cases)).fetchall())
+    assert judged["votes"].to_pylist() == votes.tolist()
+    assert judged["good_probability"].to_pylist() == pytest.approx(plain_posterior(votes), abs=1e-6)
+
+
+def test_tidy_gibberish_and_spam_go_while_prose_in_an_unlisted_language_stays(documents):
+    chance = random.Random(0)
+
+    def tidy(drawn):
+        sentences = (" ".join(drawn[at : at + 10]) for at in range(0, len(drawn), 10))
+        return " ".join(f"{sentence.capitalize()}." for sentence in sentences)
+
+    # All three are made up: random letters, keyword spam and a Russian paragraph.
+    alphabets = ("bcdfghjklmnpqrstvwxz", string.ascii_lowercase)
+    junk = [tidy(["".join(chance.choices(own, k=6)) for _ in range(120)]) for own in alphabets]
+    keywords = "buy cheap pills best casino bonus free online".split()
+    junk.append(tidy(chance.choices(keywords, k=120)))
+    russian = (
+        "Утром мы вышли из дома и пошли к реке. На берегу было тихо, и только ветер шумел в траве."
+        " Старый рыбак сидел в лодке и смотрел на воду. Он сказал, что рыба сегодня не клюёт, но"
+        " уходить он не хочет. Мы сели рядом и стали ждать. К вечеру небо потемнело, и мы вернулись"
+        " в деревню по той же дороге."
+    )
+    clean = [*(prose(n, 40 + n) for n in range(150)), russian]
+    kept = quality.drop_low_quality(documents(enumerate(clean + junk)))
+    assert_same_rows(kept, documents(enumerate(clean)))
+
+
 def test_the_label_model_recovers_accuracies_without_labels():
     chance = np.random.default_rng(0)
     accuracies, coverage = np.array([0.95, 0.8, 0.7, 0.6, 0.9]), [0.9, 0.5, 0.8, 0.7, 0.2]
