@@ -1,5 +1,7 @@
 """The licence sentences that a scan knows, and the rules that name a licence from them."""
 
+import re
+from collections.abc import Iterator
 from typing import NamedTuple
 
 
@@ -19,43 +21,81 @@ CUES = (
     "licen copyright © under governed reserved permission redistribut warrant liable software"
     " domain gnu mpl"
 ).split()
+# A text is given one of these categories only if nothing in it casts doubt on that.
+FREE_CATEGORIES = ("permissive", "public_domain")
 
 # Patterns see a sentence in lower case, with "licence" as "license", "v" or "version" dropped
 # before a number, and single spaces for all punctuation but the dots inside numbers.
-_UNDER = (
+INTRODUCTION = (
     r"(?:(?:licensed|released|distributed|published|available|provided|it) under|governed by"
-    r"|^license|spdx license identifier) (?:the terms of )?(?:the |an? )?"
+    r"|subject to|^license|spdx license identifier) (?:either )?(?:the terms of )?(?:the |an? )?"
+    r"|^(?=(?:gnu|mozilla) (?:\w+ ){1,3}license \d)"
 )
 _GPL = r"(?:general public license|gpl)"
-_VERSION = r"(?: as published by the free software foundation)?(?: either)? "
+_BEFORE_VERSION = r"(?: as published by the free software foundation)?(?: either)? "
 _CC_BY = r"(?:cc by|creative commons attribution)"
-_NC, _SA, _ND = r"(?:nc|non ?commercial)", r"(?:sa|share ?alike)", r"(?:nd|no ?deriv\w*)"
+_NC, _SA, _ND = r"(?:nc|non ?commercial)", r"(?:sa|share ?alike)", r"(?:nd|no ?deriv\w*(?: works)?)"
+_CC_VERSIONS = "1.0 2.0 2.5 3.0 4.0"
 
-# Phrases from the licences' standard notices. Where several start at one place, the first counts.
-SENTENCES = {
-    "denial": r"(?:not|never|no longer) (?:be |been )?" + _UNDER + r"\w+",
-    "agpl_3": _UNDER + rf"(?:gnu )?(?:affero {_GPL}|agpl)",
-    "lgpl_3": _UNDER + rf"(?:gnu )?(?:lesser {_GPL}|lgpl){_VERSION}3",
-    "lgpl_2_1": _UNDER + rf"(?:gnu )?(?:lesser {_GPL}|lgpl){_VERSION}2\.1",
-    "lgpl": _UNDER + rf"(?:gnu )?(?:(?:lesser|library) {_GPL}|lgpl)",
-    "gpl_3": _UNDER + rf"(?:gnu )?{_GPL}{_VERSION}3",
-    "gpl_2": _UNDER + rf"(?:gnu )?{_GPL}{_VERSION}2",
-    "gpl": _UNDER + rf"(?:gnu )?{_GPL}",
+# Licences that have versions, the most restrictive first: name, category, pattern and versions.
+_VERSIONED = (
+    ("CC-BY-NC-ND", "non_commercial", f"{_CC_BY} {_NC} {_ND}", _CC_VERSIONS),
+    ("CC-BY-NC-SA", "non_commercial", f"{_CC_BY} {_NC} {_SA}", _CC_VERSIONS),
+    ("CC-BY-NC", "non_commercial", f"{_CC_BY} {_NC}", _CC_VERSIONS),
+    ("CC-BY-ND", "no_derivatives", f"{_CC_BY} {_ND}", _CC_VERSIONS),
+    ("AGPL", "copyleft", f"(?:gnu )?(?:affero {_GPL}|agpl)", "1.0 3.0"),
+    ("GPL", "copyleft", f"(?:gnu )?{_GPL}", "1.0 2.0 3.0"),
+    ("LGPL", "copyleft", f"(?:gnu )?(?:(?:lesser|library) {_GPL}|lgpl)", "2.0 2.1 3.0"),
+    ("GFDL", "copyleft", "(?:gnu )?(?:free documentation license|g?fdl)", "1.1 1.2 1.3"),
+    ("MPL", "copyleft", "(?:mozilla public license|mpl)", "1.0 1.1 2.0"),
+    ("CC-BY-SA", "copyleft", f"{_CC_BY} {_SA}", _CC_VERSIONS),
+    ("CC-BY", "permissive", _CC_BY, _CC_VERSIONS),
+)
+
+
+def _editions() -> Iterator[tuple[LicenseRule, str]]:
+    """A rule and a pattern for each version, and for the bare name if no known version follows."""
+    for name, category, pattern, versions in _VERSIONED:
+        endings = {
+            f"{name}-{version}": _BEFORE_VERSION
+            + rf"(?:{re.escape(version)}|{re.escape(version.removesuffix('.0'))})(?![.\d])"
+            for version in reversed(versions.split())
+        }
+        for edition, ending in (endings | {name: ""}).items():
+            identifier = re.sub(r"\W", "_", edition.removesuffix(".0").lower())
+            yield LicenseRule(edition, category, identifier), pattern + ending
+
+
+# What may follow an introduction. Where several start at one place, the first counts.
+NAMES = {
+    **{rule.sentences: pattern for rule, pattern in _editions()},
+    "apache_2": r"apache (?:software )?(?:license )?2(?:\.0)?",
+    "mit": r"mit",
+    "isc": r"isc",
+    "bsd_3": r"bsd 3 clause|3 clause bsd|(?:new|modified) bsd",
+    "bsd_2": r"bsd 2 clause|2 clause bsd|simplified bsd",
+    "cc_zero": r"cc0|creative commons zero",
+}
+# Words that deny or qualify a statement that follows in their sentence.
+NEGATIONS = r"not|\w+n t|cannot|never|no|none|nothing|neither|nor|formerly|previously|if|whether"
+# Words that, beside a recognised statement, point to further terms.
+OTHER_TERMS = (
+    r"[al]?gpl|mpl|public license|cc by|proprietary|(?:non ?)?commercial\w*|commons clause"
+    r"|no ?deriv\w*|share ?alike"
+    r"|(?:personal|private|research|academic|educational) (?:use|purposes?)"
+)
+
+# Phrases from the licences' standard notices.
+PHRASES = {
     "gpl_warranty": r"distributed in the hope that it will be useful but without any warranty",
     "gpl_details": r"see the gnu (?:lesser |affero |library )?general public license for more",
     "gpl_copy": r"you should have received a copy of the gnu",
-    "apache_2": _UNDER + r"apache (?:software )?(?:license )?2",
     "apache_copy": r"you may obtain a copy of the license at",
     "apache_as_is": r"software distributed under the license is distributed on an as is basis",
     "apache_details": r"see the license for the specific language governing permissions",
-    "mpl_2": rf"(?:subject to the terms of the |{_UNDER})(?:mozilla public license|mpl) 2",
-    "mit": _UNDER + r"mit",
     "mit_grant": r"permission is hereby granted free of charge to any person obtaining a copy",
     "mit_condition": r"the above copyright notice and this permission notice shall be included",
-    "isc": _UNDER + r"isc",
     "isc_grant": r"permission to use copy modify and (?:or )?distribute this software for any",
-    "bsd_3": _UNDER + r"(?:bsd 3 clause|3 clause bsd|(?:new|modified) bsd)",
-    "bsd_2": _UNDER + r"(?:bsd 2 clause|2 clause bsd|simplified bsd)",
     "bsd_grant": r"redistribution and use in source and binary forms with or without modification",
     "bsd_source": r"redistributions of source code must retain the above copyright notice",
     "bsd_binary": r"redistributions in binary form must reproduce the above copyright notice",
@@ -63,13 +103,6 @@ SENTENCES = {
     "bsd_endorsement": r"be used to endorse or promote products derived from this software",
     "as_is": r"software is provided (?:by (?:\w+ ){1,12}?)?as is",
     "no_liability": r"in no event shall (?:\w+ ){1,12}?be liable",
-    "cc_by_nc_sa": _UNDER + rf"{_CC_BY} {_NC} {_SA} 4",
-    "cc_by_nc_nd": _UNDER + rf"{_CC_BY} {_NC} {_ND} 4",
-    "cc_by_nc": _UNDER + rf"{_CC_BY} {_NC} 4",
-    "cc_by_sa": _UNDER + rf"{_CC_BY} {_SA} 4",
-    "cc_by_nd": _UNDER + rf"{_CC_BY} {_ND} 4",
-    "cc_by": _UNDER + rf"{_CC_BY} 4",
-    "cc_zero": _UNDER + r"(?:cc0|creative commons zero)",
     "unlicense": r"free and unencumbered software released into the public domain",
     "public_domain": r"(?:is in|placed in|released into|dedicated to) the public domain",
     "rights_reserved": r"all rights reserved",
@@ -79,20 +112,7 @@ SENTENCES = {
 # Earlier rules use up their sentences first, so longer forms stand before those they contain, and
 # a bare reservation of rights, which opens many free licences too, stands last. Names follow SPDX.
 RULES = (
-    LicenseRule("CC-BY-NC-ND-4.0", "non_commercial", "cc_by_nc_nd"),
-    LicenseRule("CC-BY-NC-SA-4.0", "non_commercial", "cc_by_nc_sa"),
-    LicenseRule("CC-BY-NC-4.0", "non_commercial", "cc_by_nc"),
-    LicenseRule("CC-BY-ND-4.0", "no_derivatives", "cc_by_nd"),
-    LicenseRule("AGPL-3.0", "copyleft", "agpl_3 gpl_warranty? gpl_details? gpl_copy?"),
-    LicenseRule("GPL-3.0", "copyleft", "gpl_3 gpl_warranty? gpl_details? gpl_copy?"),
-    LicenseRule("GPL-2.0", "copyleft", "gpl_2 gpl_warranty? gpl_details? gpl_copy?"),
-    LicenseRule("GPL", "copyleft", "gpl gpl_warranty? gpl_details? gpl_copy?"),
-    LicenseRule("LGPL-3.0", "copyleft", "lgpl_3 gpl_warranty? gpl_details? gpl_copy?"),
-    LicenseRule("LGPL-2.1", "copyleft", "lgpl_2_1 gpl_warranty? gpl_details? gpl_copy?"),
-    LicenseRule("LGPL", "copyleft", "lgpl gpl_warranty? gpl_details? gpl_copy?"),
-    LicenseRule("MPL-2.0", "copyleft", "mpl_2"),
-    LicenseRule("CC-BY-SA-4.0", "copyleft", "cc_by_sa"),
-    LicenseRule("CC-BY-4.0", "permissive", "cc_by"),
+    *(rule for rule, _ in _editions()),
     LicenseRule("Apache-2.0", "permissive", "apache_2 apache_copy? apache_as_is? apache_details?"),
     LicenseRule(
         "BSD-4-Clause",

@@ -14,12 +14,28 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendpanel.llm.corpus import let, texts
-from spendpanel.llm.license_rules import CUES, RULES, SENTENCES, LicenseRule
+from spendpanel.llm.license_rules import (
+    CUES,
+    FREE_CATEGORIES,
+    INTRODUCTION,
+    NAMES,
+    NEGATIONS,
+    OTHER_TERMS,
+    PHRASES,
+    RULES,
+    LicenseRule,
+)
 
 NO_LICENSE, UNKNOWN_LICENSE = "NONE", "UNKNOWN"
 
 _COMMENT_LEADER = r"(?m)^[ \t]*+(?:[/*#;%!-]++|<!--)"
-_SENTENCE_BREAK = r"(?<=[.!?])(?<!\b(?:[vV]|Inc|Ltd|Co)\.)\s++|\n\s*\n"
+_SPDX_LINE = r"SPDX-License-Identifier:.*"
+_SENTENCE_BREAK = (
+    r"(?<=[.!?])(?<!\b(?:[vV]|Inc|Ltd|Co)\.)\s++|\n\s*\n|\n(?=\s*+(?:Licen|Released|This|SPDX))"
+)
+# In an SPDX expression, each of these leads to another licence. An exception only grants more.
+_SPDX_OPERATOR = r"\b(?:and|or(?! later)|with(?! (?:\S+ ){0,3}exception))\b"
+_DOUBT = "doubt"
 _NORMAL_FORM = (
     ("©", " copyright "),
     ("licenc", "licens"),
@@ -31,7 +47,8 @@ _NORMAL_FORM = (
 
 def scan_licenses(
     documents: DataFrame,
-    sentences: Mapping[str, str] = SENTENCES,
+    names: Mapping[str, str] = NAMES,
+    phrases: Mapping[str, str] = PHRASES,
     rules: Sequence[LicenseRule] = RULES,
     cues: Sequence[str] = CUES,
 ) -> DataFrame:
@@ -40,8 +57,12 @@ def scan_licenses(
     The whole ``text`` is read. ``sentence_ids`` has ``text`` for a run of ordinary sentences, which
     no rule reaches across, and ``unknown`` for any other sentence about a licence or copyright.
     ``licenses`` lists each matched licence once, in the order of the rules, and ``license`` is the
-    first, or ``UNKNOWN`` if no rule fits. A null, empty or wholly ordinary text has ``NONE`` and no
-    identifiers. Null and repeated ids are passed through, and an empty table gives no rows.
+    first, which is the most restrictive even if the text offers a choice. It is ``UNKNOWN`` if no
+    rule fits, or in place of a free licence if a sentence casts ``doubt``: one that denies a
+    statement, names a licence that is not known, or adds other terms.
+
+    A null, empty or wholly ordinary text has ``NONE`` and no identifiers. Null and repeated ids are
+    passed through, other columns are ignored, and an empty table gives no rows.
     """
 
     def has_cue(text: Column) -> Column:
@@ -51,11 +72,12 @@ def scan_licenses(
         return let(F.lower(text), mentions)
 
     def identify(sentence: Column) -> Column:
-        known = let(_normalised(sentence), lambda normal: _identifiers(normal, sentences))
+        known = let(_normalised(sentence), lambda normal: _identifiers(normal, names, phrases))
         return F.when(has_cue(sentence), known).when(sentence.rlike(r"\p{L}{2}"), "text")
 
     text = F.col("text")
-    split = F.split(F.regexp_replace(text, _COMMENT_LEADER, ""), _SENTENCE_BREAK)
+    bare = F.regexp_replace(F.regexp_replace(text, _COMMENT_LEADER, ""), _SPDX_LINE, "$0\n\n")
+    split = F.split(bare, _SENTENCE_BREAK)
     sequence = F.when(has_cue(text), F.concat_ws(" ", F.transform(split, identify))).otherwise("")
     sequence = F.regexp_replace(sequence, r"^(?:text ?)++$|\btext (?=text\b)", "")
     identified = texts(documents).select("doc_id", sequence.alias("sequence"))
@@ -63,7 +85,9 @@ def scan_licenses(
     silent = F.col("sequence") == ""
     matched = F.when(silent, F.array()).otherwise(_apply_rules(F.col("sequence"), rules))
     unmatched = F.when(silent, NO_LICENSE).otherwise(UNKNOWN_LICENSE)
-    first = F.coalesce(F.get("licenses", 0), unmatched)
+    free = [rule.license for rule in rules if rule.category in FREE_CATEGORIES]
+    is_doubtful = F.get("licenses", 0).isin(free) & F.col("sequence").contains(_DOUBT)
+    first = F.coalesce(F.when(~is_doubtful, F.get("licenses", 0)), unmatched)
     category_of = {rule.license: rule.category for rule in rules}
     categories = F.map_from_arrays(F.lit([*category_of]), F.lit([*category_of.values()]))
     return identified.withColumn("licenses", matched).select(
@@ -81,27 +105,51 @@ def _normalised(sentence: Column) -> Column:
     )
 
 
-def _identifiers(normal: Column, sentences: Mapping[str, str]) -> Column:
+def _identifiers(normal: Column, names: Mapping[str, str], phrases: Mapping[str, str]) -> Column:
     """The identifiers of a sentence, in order. Lines without a full stop can give it several."""
-
-    def name(phrase: Column) -> Column:
-        tries = (F.when(phrase.rlike(f"^(?:{known})$"), key) for key, known in sentences.items())
-        return F.coalesce(*tries)
-
-    phrases = F.regexp_extract_all(normal, F.lit(rf"\b(?:{'|'.join(sentences.values())})\b"), 0)
-    unmatched = F.when(normal.rlike("licens|copyright"), "unknown").otherwise("text")
-    return F.regexp_replace(F.concat_ws(" ", F.transform(phrases, name)), F.lit("^$"), unmatched)
+    any_name = "|".join(names.values())
+    stated = rf"\b(?:{INTRODUCTION})(?:{any_name})\b"
+    known = rf"{stated}|\b(?:{'|'.join(phrases.values())})\b"
+    denied = rf"\b(?:{NEGATIONS}) (?:\S+ ){{0,30}}?(?:{stated}|public domain)"
+
+    def identify(found: Column) -> Column:
+        def first_fitting(text: Column, patterns: Mapping[str, str]) -> Column:
+            tries = (F.when(text.rlike(f"^(?:{own})$"), key) for key, own in patterns.items())
+            return F.coalesce(*tries)
+
+        name = F.regexp_replace(found, f"^(?:{INTRODUCTION})", "")
+        named = let(name, lambda own: first_fitting(own, names))
+        return F.coalesce(first_fitting(found, phrases), named)
+
+    def read(sentence: Column) -> Column:
+        rest = F.regexp_replace(sentence, known, "|")
+        has_more = rest.rlike(rf"\b(?:{OTHER_TERMS})\b") & sentence.rlike(f"{stated}|public domain")
+        doubt = F.when(has_more | rest.rlike("licensed under|spdx license identifier"), _DOUBT)
+        found = F.transform(F.regexp_extract_all(sentence, F.lit(known), 0), identify)
+        unmatched = F.when(sentence.rlike("licens|copyright"), "unknown").otherwise("text")
+        return F.regexp_replace(F.concat_ws(" ", found, doubt), F.lit("^$"), unmatched)
+
+    # Each further licence of an expression gets an introduction of its own.
+    further = rf"\b(?:and|or)(?: under)?(?= (?:the )?(?:{any_name})\b)"
+    spelled_out = (
+        F.when(normal.contains("spdx"), F.regexp_replace(normal, _SPDX_OPERATOR, "licensed under"))
+        .when(normal.rlike(stated), F.regexp_replace(normal, further, "licensed under"))
+        .otherwise(normal)
+    )
+    return F.when(normal.rlike(denied), _DOUBT).otherwise(let(spelled_out, read))
 
 
 def _apply_rules(sequence: Column, rules: Sequence[LicenseRule]) -> Column:
     """Let each rule in turn replace the identifiers that it matches by its own number."""
+    patterns = F.lit([re.sub(r" ?(\w+)", r"(?: \1\\b)", rule.sentences) for rule in rules])
+    needed = F.lit([re.search(r"\b\w+\b(?!\?)", rule.sentences)[0] for rule in rules])
 
-    def pattern(rule: LicenseRule) -> str:
-        return re.sub(r" ?(\w+)", r"(?: \1\\b)", rule.sentences)
+    def apply(marked: Column, number: Column) -> Column:
+        replaced = F.regexp_replace(marked, patterns[number], F.format_string(" #%d", number))
+        return F.when(marked.contains(needed[number]), replaced).otherwise(marked)
 
-    marked = F.concat(F.lit(" "), sequence)
-    for number, rule in enumerate(rules):
-        marked = F.regexp_replace(marked, pattern(rule), f" #{number}")
+    in_turn = F.sequence(F.lit(0), F.lit(len(rules) - 1))
+    marked = F.aggregate(in_turn, F.concat(F.lit(" "), sequence), apply)
     numbers = F.sort_array(F.regexp_extract_all(marked, F.lit(r"#(\d+)")).cast("array<int>"))
     names = F.lit([rule.license for rule in rules])
     return F.array_distinct(F.transform(numbers, lambda number: names[number]))

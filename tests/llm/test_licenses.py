@@ -1,6 +1,8 @@
 """Licence notices are recognised by their sentences and the order of those."""
 
-from spendpanel.llm.license_rules import RULES, SENTENCES
+import random
+
+from spendpanel.llm.license_rules import FREE_CATEGORIES, NAMES, PHRASES, RULES
 from spendpanel.llm.licenses import scan_licenses
 from tests.helpers import assert_same_rows, records
 from tests.llm.samples import ODD_DOCUMENTS, prose
@@ -57,6 +59,66 @@ def test_notices_are_named_by_their_sentences(documents):
     assert found[-1]["sentence_ids"] == ["text", "mit"]
 
 
+def test_nothing_doubtful_is_called_free_and_versions_are_read(documents):
+    expected = {
+        "SPDX-License-Identifier: MIT AND GPL-3.0-only": "GPL-3.0",
+        "SPDX-License-Identifier: (GPL-2.0-or-later OR MIT)\nif a and b: pass": "GPL-2.0",
+        "SPDX-License-Identifier: MIT AND LicenseRef-Other": "UNKNOWN",
+        "SPDX-License-Identifier: Apache-2.0 WITH LLVM-exception\nif a and b: pass": "Apache-2.0",
+        "SPDX-License-Identifier: Apache-2.0 WITH Commons-Clause": "UNKNOWN",
+        "Released under the MIT License and the GNU GPL v2.": "GPL-2.0",
+        "Released under the MIT License, for non-commercial use only.": "UNKNOWN",
+        "Released under the MIT License. The images are licensed under other terms.": "UNKNOWN",
+        "This file isn't licensed under the MIT License.": "UNKNOWN",
+        "Nothing here is in the public domain. All rights reserved.": RULES[-1].license,
+        "Licensed under the Apache License 2.0; you may not use it otherwise.": "Apache-2.0",
+        "Licensed under the GNU Affero General Public License version 1.": "AGPL-1.0",
+        "Licensed under the GNU Affero General Public License.": "AGPL",
+        "Licensed under CC BY-SA 3.0.": "CC-BY-SA-3.0",
+        "Licensed under a Creative Commons Attribution-NonCommercial 2.5 licence.": "CC-BY-NC-2.5",
+        "Licensed under CC BY 2.0.": "CC-BY-2.0",
+        "GNU LESSER GENERAL PUBLIC LICENSE\n Version 3, 29 June 2007": "LGPL-3.0",
+        "GNU Free Documentation License\n Version 1.3, 3 November 2008": "GFDL-1.3",
+        "MOZILLA PUBLIC LICENSE\n Version 1.1\n\nSome terms. All Rights Reserved.": "MPL-1.1",
+    }
+    found = scan_licenses(documents(enumerate(expected))).select("doc_id", "license")
+    assert_same_rows(found, list(enumerate(expected.values())))
+
+
+def plain_licenses(identifiers):
+    """Slide each rule in turn along the identifiers, and use up those that it matches."""
+    left, found = list(identifiers), {}
+    for rule in RULES:
+        for start in range(len(left)):
+            end = start
+            for wanted in rule.sentences.split():
+                if left[end : end + 1] == [wanted.rstrip("?")]:
+                    end += 1
+                elif not wanted.endswith("?"):
+                    break
+            else:
+                left[start:end] = [None] * (end - start)
+                found[rule.license] = rule.category
+    first, category = next(iter(found.items()), ("UNKNOWN", None))
+    return "UNKNOWN" if category in FREE_CATEGORIES and "doubt" in left else first, list(found)
+
+
+def test_shuffled_sentences_match_a_plain_matcher(documents):
+    names = "bsd_grant bsd_source bsd_binary bsd_endorsement as_is mit_grant mit_condition".split()
+    sentences = {"rights_reserved": "All rights reserved.", **dict(zip(names, BSD[1:] + MIT))}
+    sentences |= {"text": "Nice weather today.", "doubt": "It is not released under the GPL."}
+    sentences |= {"isc": "Released under the ISC licence.", "cc_by_nd_3": "License: CC BY-ND 3.0."}
+    chance, rows, expected = random.Random(0), [], []
+    for doc_id in range(300):
+        order = sorted(enumerate(sentences), key=lambda own: chance.gauss(own[0], doc_id % 4 / 2))
+        chosen = [name for _, name in order if chance.random() < 0.75]
+        rows.append((doc_id, "\n".join(map(sentences.get, chosen))))
+        expected.append((doc_id, *plain_licenses(chosen)))
+    assert len({tuple(licenses) for *_, licenses in expected}) > 20
+    found = scan_licenses(documents(rows))
+    assert_same_rows(found.select("doc_id", "license", "licenses"), expected)
+
+
 def test_ordinary_texts_have_no_licence(documents):
     rows = [*ODD_DOCUMENTS, (1, "The software is simple. It runs under water. Seats are reserved.")]
     expected = [(doc_id, "NONE", "none", [], []) for doc_id, _ in rows]
@@ -64,4 +126,5 @@ def test_ordinary_texts_have_no_licence(documents):
 
 
 def test_rules_name_only_known_sentences():
-    assert {name.rstrip("?") for rule in RULES for name in rule.sentences.split()} <= set(SENTENCES)
+    named = {name.rstrip("?") for rule in RULES for name in rule.sentences.split()}
+    assert named <= {*NAMES, *PHRASES}
