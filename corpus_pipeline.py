@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage works on all that the one before kept. The four filters return the rows they keep, with
-all their columns. Null ids, repeated rows and empty tables pass through every stage.
+all their columns, whatever those are called. Every stage reads whole texts, however long. Null ids,
+repeated rows and empty tables pass through every stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,18 +31,25 @@ def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row, with the smallest id, of each group of exact and near copies."""
+    """Keep one row, with the smallest id, of each group of exact and near copies.
+
+    Null, empty and blank texts form one group. Of rows with the same id, the text's hash decides.
+    """
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a passage of the folder's benchmark. Null and empty texts stay."""
+    """Drop documents that hold a passage of the folder's benchmark. Null and empty texts stay.
+
+    Items of under five words, which clean texts hold by chance, drop nothing.
+    """
     return drop_contaminated(docs, BENCHMARK.read(spark, sf_dir))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document: its token ``ids``, their checksum and their place.
 
+    A null or empty text is one piece of just the end token, and only an overlong one is cut.
     ``spendpanel.llm.packing.assemble_sequences`` joins the pieces into one row per sequence.
     """
     pieces = training_pieces(docs).withColumn("ids_crc32", F.crc32("ids"))
