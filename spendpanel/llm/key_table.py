@@ -1,12 +1,16 @@
 """A compact hash table that looks up whole arrays of keys at once, inside tasks."""
 
+from itertools import chain
+
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 _FREE = -1
+# Working arrays for this many keys stay in the processor's cache.
+_KEYS_PER_STEP = 1 << 14
 
 Keys = pa.Array | np.ndarray
 
@@ -30,14 +34,19 @@ class KeyTable:
 
     def find(self, keys: Keys) -> np.ndarray:
         """Each key's position in ``self.keys``, or -1."""
-        found, asking, at = np.full(len(keys), -1), np.arange(len(keys)), self._first_slots(keys)
+        found = np.full(len(keys), _FREE)
+        for first in range(0, len(keys) if len(self.keys) else 0, _KEYS_PER_STEP):
+            step = slice(first, first + _KEYS_PER_STEP)
+            found[step] = self._probe(keys[step])
+        return found
+
+    def _probe(self, keys: Keys) -> np.ndarray:
+        found, asking, at = np.empty(len(keys), int), np.arange(len(keys)), self._first_slots(keys)
         while len(asking):
-            entries = self._slots[at]
-            taken = np.flatnonzero(entries != _FREE)
-            asking, at, entries = asking[taken], at[taken], entries[taken]
-            hit = _equal(keys, asking, self.keys, entries)
-            found[asking[hit]] = entries[hit]
-            asking, at = asking[~hit], (at[~hit] + 1) % len(self._slots)
+            found[asking] = entries = self._slots.take(at, mode="wrap")
+            held = _take(self.keys, np.maximum(entries, 0))
+            further = np.flatnonzero((entries != _FREE) & differ(keys, held))
+            keys, asking, at = _take(keys, further), asking[further], at[further] + 1
         return found
 
     def _first_slots(self, keys: Keys) -> np.ndarray:
@@ -47,7 +56,10 @@ class KeyTable:
 def hash_keys(keys: Keys) -> np.ndarray:
     """A 64-bit hash of each string or row, which is the same in every process."""
     if isinstance(keys, pa.Array):
-        return pd.util.hash_array(keys.to_numpy(zero_copy_only=False), categorize=False)
+        steps = (keys[at : at + _KEYS_PER_STEP] for at in range(0, len(keys), _KEYS_PER_STEP))
+        encoded = (step.cast(pa.large_binary()).to_numpy(zero_copy_only=False) for step in steps)
+        hashes = map(xxhash.xxh3_64_intdigest, chain.from_iterable(encoded))
+        return np.fromiter(hashes, np.uint64, len(keys))
     hashes = np.ones(len(keys), np.uint64)
     for column in keys.T:
         hashes += column.astype(np.uint64)
@@ -56,10 +68,15 @@ def hash_keys(keys: Keys) -> np.ndarray:
     return hashes * _MULTIPLIER
 
 
-def _equal(keys: Keys, places: np.ndarray, others: Keys, other_places: np.ndarray) -> np.ndarray:
+def differ(keys: Keys, others: Keys) -> np.ndarray:
+    """Whether each string or row is unlike the other at its place."""
     if isinstance(keys, pa.Array):
-        return pc.equal(keys.take(places), others.take(other_places)).to_numpy(zero_copy_only=False)
-    same = np.ones(len(places), bool)
+        return pc.not_equal(keys, others).to_numpy(zero_copy_only=False)
+    unlike = np.zeros(len(keys), bool)
     for column, other in zip(keys.T, others.T, strict=True):
-        same &= column[places] == other[other_places]
-    return same
+        unlike |= column != other
+    return unlike
+
+
+def _take(keys: Keys, places: np.ndarray) -> Keys:
+    return keys.take(places) if isinstance(keys, pa.Array) else keys.take(places, axis=0)

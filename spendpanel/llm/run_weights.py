@@ -21,7 +21,7 @@ from spendpanel.llm.blocks import share
 from spendpanel.llm.bundles import deal, unpack
 from spendpanel.llm.corpus import broadcast_if_few
 from spendpanel.llm.key_table import KeyTable, hash_keys
-from spendpanel.llm.word_ids import Tokens, WordCounts, as_one_list, each_block
+from spendpanel.llm.word_ids import IdRange, Tokens, WordCounts, as_one_list, each_block
 from spendpanel.llm.word_runs import ID_BYTES, Sieve, bucket_count, distinct_runs, ids_of
 from spendpanel.runtime import materialize_as_table
 
@@ -35,7 +35,7 @@ _PLACES_PER_PROBE = 251
 class _Held:
     """For each length from 1, a table of runs and a matrix with a row for each of ``WEIGHTS``."""
 
-    tables: list[KeyTable]
+    tables: list[KeyTable | IdRange]
     weights: list[np.ndarray]
 
     def walk(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -44,7 +44,7 @@ class _Held:
         places = np.flatnonzero(tokens.n_before)
         for length, (table, weights) in enumerate(zip(self.tables, self.weights, strict=True), 1):
             places = places[tokens.n_before[places] >= length - 1]
-            runs = tokens.runs(length)[places]
+            runs = tokens.runs(length, places)
             found = table.find(runs)
             missed, hit = np.flatnonzero(found < 0), np.flatnonzero(found >= 0)
             left.append(places[missed])
@@ -64,7 +64,7 @@ class RunWeights:
     sieve: Sieve
 
     @staticmethod
-    def of(common: DataFrame, rare: DataFrame, tables: list[KeyTable]) -> "RunWeights":
+    def of(common: DataFrame, rare: DataFrame, tables: list[KeyTable | IdRange]) -> "RunWeights":
         """From rows of a ``run`` and its weights, which add up if a run has several.
 
         ``tables`` hold all common runs of each length, whether or not they have weights.
@@ -116,7 +116,7 @@ def sum_weights(encoded: DataFrame, weights: RunWeights, counts: WordCounts) ->
         asking = np.flatnonzero(sieve.passes(stems))
         places = places[asking]
         inside = np.arange(longest)[::-1] <= tokens.n_before[places, None]
-        records = np.column_stack([tokens.runs(longest)[places] * inside, tokens.owners[places]])
+        records = np.column_stack([tokens.runs(longest, places) * inside, tokens.owners[places]])
         dealt = deal(records, stems[asking] % n_buckets)
         return dealt.append_column("block", pa.repeat(block["block"][0], len(dealt)))
 

@@ -16,13 +16,11 @@ import math
 import sys
 from dataclasses import dataclass
 
-import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendpanel.llm import word_ids, word_runs
 from spendpanel.llm.corpus import shuffles_freed
-from spendpanel.llm.key_table import KeyTable
 from spendpanel.llm.run_weights import RunWeights, sum_weights
 from spendpanel.llm.word_ids import Vocabulary, encode, learn_vocabulary
 from spendpanel.llm.word_runs import ID_BYTES, CommonRuns, Sieve, count_runs
@@ -72,8 +70,8 @@ def fit_suffix_tree(
         vocabulary = learn_vocabulary(documents, min_count, math.ceil(1 / min_share))
         encoded = encode(documents, vocabulary)
         floor = max(min_count, math.ceil(min_share * vocabulary.n_tokens))
-        is_common, common_words = F.col("count") >= floor, vocabulary.counts.ids_reaching(floor)
-        tables, held = [KeyTable(common_words[:, np.newaxis])], vocabulary.counts
+        is_common = F.col("count") >= floor
+        tables, held = [vocabulary.counts.ids_reaching(floor)], vocabulary.counts
         parts = [report_table(spark, [], _WEIGHT_COLUMNS)]
         shorter, sieve, sizes, passes = None, None, [], Passes()
         for depth in range(1, max_context + 1):

@@ -37,6 +37,18 @@ _TALLY_ROWS = 1 << 20
 _TABLED_IDS = 1 << 20
 
 
+@dataclass(frozen=True)
+class IdRange:
+    """Consecutive ids, which answer like a ``KeyTable`` of single tokens but need no hashing."""
+
+    keys: range
+
+    def find(self, runs: np.ndarray) -> np.ndarray:
+        """Each id's position in the range, or -1."""
+        places = runs.ravel() - self.keys.start
+        return (places + 1) * ((places >= 0) & (places < len(self.keys))) - 1
+
+
 @dataclass(frozen=True)
 class WordCounts:
     """Each count that a word has, the first id with each, and lastly where the ids end."""
@@ -51,10 +63,11 @@ class WordCounts:
         found[beyond] = self._search(ids[beyond])
         return found
 
-    def ids_reaching(self, count: int) -> np.ndarray:
+    def ids_reaching(self, count: int) -> IdRange:
         """The ids of the words that were seen this often, which must be ``min_count`` or more."""
         steps = np.flatnonzero(self.counts >= count)
-        return np.arange(*self.first_ids[[steps[0], steps[-1] + 1]]) if len(steps) else steps
+        ends = self.first_ids[[steps[0], steps[-1] + 1]] if len(steps) else (0, 0)
+        return IdRange(range(*ends))
 
     @cached_property
     def _tabled(self) -> np.ndarray:
@@ -85,8 +98,11 @@ class Tokens:
         self.owners = np.repeat(np.arange(len(self.sizes)), self.sizes + 1)
         self.n_before = np.arange(len(self.ids)) - starts_of(self.sizes + 1)[self.owners]
 
-    def runs(self, length: int) -> np.ndarray:
-        """A view of the ids that end at each place, whether or not they are of one text."""
+    def runs(self, length: int, places: np.ndarray | None = None) -> np.ndarray:
+        """The ids that end at these places, or at all, whether or not they are of one text."""
+        if places is not None:
+            behind = (places - back for back in reversed(range(length)))
+            return np.column_stack([self.ids.take(at, mode="clip") for at in behind])
         padded = np.concatenate([np.zeros(length - 1, np.int64), self.ids])
         return np.lib.stride_tricks.sliding_window_view(padded, length)
 

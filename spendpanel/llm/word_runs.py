@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from spendpanel.llm.blocks import share
 from spendpanel.llm.bundles import deal, unpack
-from spendpanel.llm.key_table import KeyTable, hash_keys
+from spendpanel.llm.key_table import KeyTable, differ, hash_keys
 from spendpanel.llm.word_ids import Tokens, Vocabulary, WordCounts, each_block
 
 ID_BYTES = 5
@@ -95,7 +95,7 @@ def count_runs(
         if sifting.value:
             possible &= sifting.value.passes(hash_keys(tokens.runs(length - 1)))
         places = np.flatnonzero((tokens.n_before[1:] >= length - 1) & possible[:-1]) + 1
-        runs = tokens.runs(length)[places]
+        runs = tokens.runs(length, places)
         # A run that cannot be frequent only adds to its context's count, under the next token 0.
         runs[:, -1] *= possible[places]
         runs, numbers = distinct_runs(runs)
@@ -136,12 +136,23 @@ def bucket_count(rows: DataFrame, n_runs: int) -> int:
 
 
 def distinct_runs(runs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct rows of a matrix of ids, and which of those each row is."""
-    n_runs, length = runs.shape
-    buffers = [None, pa.py_buffer(runs.tobytes())]
-    coded = pa.Array.from_buffers(pa.binary(8 * length), n_runs, buffers).dictionary_encode()
-    distinct = np.frombuffer(coded.dictionary.buffers()[1], "i8", len(coded.dictionary) * length)
-    return distinct.reshape(-1, length), coded.indices.to_numpy()
+    """The distinct rows of a matrix of ids, and which of those each row is.
+
+    Sorting by hash brings equal rows together. If two rows share a hash, all are sorted by value.
+    """
+    place_bits = len(runs).bit_length()
+    hashes = hash_keys(runs).view(np.int64) >> place_bits
+    keys = np.sort(hashes << place_bits | np.arange(len(runs)))
+    order = keys & (1 << place_bits) - 1
+    ordered, is_first = runs.take(order, axis=0), np.ones(len(runs), bool)
+    is_first[1:] = differ(ordered[1:], ordered[:-1])
+    if (is_first[1:] & (np.diff(keys >> place_bits) == 0)).any():
+        order = np.lexsort(runs.T)
+        ordered = runs.take(order, axis=0)
+        is_first[1:] = differ(ordered[1:], ordered[:-1])
+    numbers = np.empty(len(runs), np.int32)
+    numbers[order] = np.cumsum(is_first, dtype=np.int32) - 1
+    return ordered.take(np.flatnonzero(is_first), axis=0), numbers
 
 
 def keys_of(runs: np.ndarray) -> pa.Array:

@@ -8,6 +8,7 @@ from functools import cache
 import numpy as np
 import pytest
 
+from spendpanel.llm import word_runs
 from spendpanel.llm.bundles import pack, unpack
 from spendpanel.llm.suffix_tree import END, fit_suffix_tree, score_texts
 from tests.helpers import assert_same_rows, records, shuffle_sizes
@@ -147,6 +148,13 @@ def test_hot_contexts_and_a_stem_that_fills_the_texts_are_split(
     assert all(max(sizes) < 0.5 * sum(sizes) for sizes in shuffle_sizes(scores))
 
 
+def test_runs_are_told_apart_even_if_all_hashes_collide(monkeypatch):
+    monkeypatch.setattr(word_runs, "hash_keys", lambda runs: np.zeros(len(runs), np.uint64))
+    runs = np.array([[1, 2], [2, 1], [1, 2], [1, 1], [2, 1]])
+    distinct, numbers = word_runs.distinct_runs(runs)
+    assert len(distinct) == 3 and (distinct[numbers] == runs).all()
+
+
 def test_bundles_give_back_integers_of_every_width():
     values = np.array([(1 << bits) + step for bits in range(62) for step in (-1, 0)])
     found, sizes = unpack(pack(values, np.array([0, 0, 15, len(values)])))
