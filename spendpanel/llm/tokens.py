@@ -17,14 +17,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from spendpanel.llm.blocks import BATCH_BYTES, per_text, share, split_words, starts_of
+from spendpanel.llm.blocks import per_text, share, split_words, starts_of
 from spendpanel.llm.corpus import texts
 
 ID_BYTES = 4
 
 # These bound what a worker remembers. Any other word is encoded again when it comes up.
-_CACHED_WORDS, _CACHED_WORD_CHARS = 500_000, 40
+_CACHED_WORDS, _CACHED_WORD_CHARS = 220_000, 40
 _WORDS_PER_CALL = 256
+_BLOCK_BYTES = 1 << 21
 
 
 def tokenize_pieces(
@@ -45,7 +46,13 @@ def tokenize_pieces(
     punctuation. Workers then remember the words they have seen, and give the same ids much faster.
     """
     shared = share(_Encoder(Path(tokenizer_path).read_text(encoding="utf-8"), by_word))
-    ids = per_text(lambda block: shared.value.encode(block), F.col("text"), "binary", BATCH_BYTES)
+
+    def encode(block: pa.Array) -> pa.Array:
+        # Arrow keeps the memory of earlier blocks otherwise, on top of the remembered words.
+        pa.default_memory_pool().release_unused()
+        return shared.value.encode(block)
+
+    ids = per_text(encode, F.col("text"), "binary", _BLOCK_BYTES)
     ended = F.concat(ids, F.lit(_as_bytes([end_id]))).alias("all_ids")
     size = ID_BYTES * max_length
     cuts = f"sequence(0, int((length(all_ids) - 1) DIV {size}))"
