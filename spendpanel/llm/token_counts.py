@@ -23,7 +23,7 @@ from spendpanel.llm.pre_tokens import Counter, load_counter
 # Neither tier keeps longer pre-tokens, which bounds their memory.
 MAX_KEPT_BYTES = 32
 
-_SURVEY_TASKS = 8
+_PREVIEW_TASKS = 8
 _CACHE_GENERATION = 250_000
 
 
@@ -31,7 +31,7 @@ def count_tokens(
     documents: DataFrame,
     tokenizer_path: str,
     table_size: int = 1 << 17,
-    survey_bytes: int = 1 << 26,
+    preview_bytes: int = 1 << 26,
 ) -> DataFrame:
     """Per row: ``doc_id``, and ``n_bytes`` (UTF-8) and ``n_tokens`` of its whole ``text``.
 
@@ -40,12 +40,12 @@ def count_tokens(
     0 of both. Every row is counted on its own, however long it is and whether or not its id is null
     or repeated. Other columns are ignored, and an empty table gives an empty result.
 
-    The broadcast table has at most ``table_size`` entries, picked from about ``survey_bytes`` of
+    The broadcast table has at most ``table_size`` entries, picked from about ``preview_bytes`` of
     text. Only byte-level tokenizers have known pre-tokens; others encode each distinct text.
     """
     rows, counter = texts(documents), load_counter(tokenizer_path)
     limit_batches(rows.sparkSession)
-    frequent = _frequent_pre_tokens(rows, share(counter), table_size, survey_bytes)
+    frequent = _frequent_pre_tokens(rows, share(counter), table_size, preview_bytes)
     tiers = share(TwoTiers(counter, frequent))
     text = F.col("text")
     n_tokens = per_text(lambda block: tiers.value.count(block), text, "long", BATCH_BYTES)
@@ -90,13 +90,13 @@ class TwoTiers:
 
 
 def _frequent_pre_tokens(
-    rows: DataFrame, counter: Broadcast, table_size: int, survey_bytes: int
+    rows: DataFrame, counter: Broadcast, table_size: int, preview_bytes: int
 ) -> pa.Table:
     """A few tasks each read a bounded amount of text, and report their commonest pre-tokens."""
     schema = "piece string, count long, length int"
 
-    def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tallies, unread = [], survey_bytes // _SURVEY_TASKS
+    def preview(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        tallies, unread = [], preview_bytes // _PREVIEW_TASKS
         for batch in batches:
             counted = pc.value_counts(counter.value.cut(batch["text"])[0])
             tally = pa.table(counted.flatten(), ["piece", "count"])
@@ -110,7 +110,7 @@ def _frequent_pre_tokens(
             columns = [top["piece"].cast(pa.string()), top["count"], lengths]
             yield from pa.table(columns, ["piece", "count", "length"]).to_batches()
 
-    reports = rows.select("text").coalesce(_SURVEY_TASKS).mapInArrow(survey, schema)
+    reports = rows.select("text").coalesce(_PREVIEW_TASKS).mapInArrow(preview, schema)
     return _most_frequent(reports.toArrow(), table_size)
 
 

@@ -66,7 +66,7 @@ def test_only_what_both_tiers_miss_is_encoded(monkeypatch):
 @pytest.mark.parametrize("name", [BYTE_LEVEL, "word_bpe_49k.json", "piece_bpe_32k.model"])
 def test_odd_and_long_texts_are_counted_without_a_shuffle(documents, name):
     rows = [*ODD_DOCUMENTS, *enumerate([*jumbles(200), prose(0, 60_000), "x" * 20_000, " " * 5000])]
-    counts = count_tokens(documents(rows), tokenizer_path(name), table_size=500, survey_bytes=1)
+    counts = count_tokens(documents(rows), tokenizer_path(name), table_size=500, preview_bytes=1)
     expected = zip(rows, plain_counts([text for _, text in rows], name), strict=True)
     assert_same_rows(counts, [(key, len((text or "").encode()), n) for (key, text), n in expected])
     assert "Exchange" not in final_plan(counts)
