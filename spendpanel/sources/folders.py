@@ -24,6 +24,19 @@ def make_folder(spark: SparkSession, location: str) -> str:
     return system.makeQualified(path).toString()
 
 
+def mark(spark: SparkSession, location: str) -> None:
+    """Leave an empty folder as a sign. It does no harm if it is there already."""
+    system, path = _resolve(spark, location)
+    if not system.mkdirs(path):
+        raise OSError(f"could not create {location}")
+
+
+def names_in(spark: SparkSession, folder: str) -> set[str]:
+    """The names of what lies directly in a folder."""
+    system, path = _resolve(spark, folder)
+    return {status.getPath().getName() for status in system.listStatus(path)}
+
+
 def move(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a name that is not taken yet."""
     (system, old), (_, new) = _resolve(spark, source), _resolve(spark, target)

@@ -4,10 +4,14 @@ A table is replaced in three steps: the new rows are written to a draft under ``
 table is retired to ``history``, and the draft is published at the table's path. The first step
 decides. A stop before it ends leaves the old table in place. After that, whoever opens the table
 next takes the remaining steps, so rows that were fully written are never computed again.
+
+An object store moves a folder file by file, so a stop there can also tear a step. The next open
+then moves the files that are left. On such a store, let only one process open a table at a time.
 """
 
 import json
 import logging
+import re
 import threading
 import uuid
 from collections.abc import Callable, Mapping, Sequence
@@ -21,7 +25,15 @@ from pyspark.sql.types import StructType
 
 from spendpanel.functions.text import fingerprint
 from spendpanel.runtime import new_run_folder, run_together
-from spendpanel.sources.folders import exists, list_paths, move, read_note, write_note
+from spendpanel.sources.folders import (
+    exists,
+    list_paths,
+    mark,
+    move,
+    names_in,
+    read_note,
+    write_note,
+)
 from spendpanel.sources.hand_over import read_typed_csv, write_csv
 from spendpanel.sources.maintained import MaintainedTable
 
@@ -33,6 +45,8 @@ HISTORY_FOLDER = "history"
 _NOTE = "_VERSION"
 # Spark adds this file as the last act of a write, so no further step can be lost after it.
 _COMPLETE, _COMPLETE_OPTION = "_SUCCESS", "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+# All files of one write have the same identifier in their names.
+_PART_FILE = re.compile(r"part-\d+-([0-9a-f-]{36})")
 
 
 def log_step(name: str, step: str) -> None:
@@ -77,6 +91,7 @@ class StoredTable:
         self.spark = spark
         self.path = f"{root}/{name}"
         self._history = f"{root}/{HISTORY_FOLDER}/{name}"
+        self._signs = f"{root}/{HISTORY_FOLDER}/_cleared"
         self._passed = partial(on_step, name)
         self._schema: StructType | None = None
         self._moving = threading.Lock()
@@ -84,11 +99,17 @@ class StoredTable:
     def exists(self) -> bool:
         """Whether there is a whole table, after finishing a replacement that was stopped."""
         with self._moving:
-            for version in self._complete_drafts():
+            for version in self.unfinished():
                 log.warning("finishing the stopped replacement of %s", self.path)
                 self._publish(version)
             return exists(self.spark, f"{self.path}/{_NOTE}")
 
+    def unfinished(self) -> list[str]:
+        """The versions that are fully written, but not yet wholly at the table's path."""
+        drafts = list_paths(self.spark, self._draft("*"))
+        versions = sorted(draft.split("/")[-1].removesuffix("-new") for draft in drafts)
+        return [version for version in versions if self._is_written(version)]
+
     def read(self) -> DataFrame:
         """The current rows."""
         self._open()
@@ -134,24 +155,43 @@ class StoredTable:
         self._open()
         return json.loads(read_note(self.spark, f"{self.path}/{_NOTE}"))
 
-    def _complete_drafts(self) -> list[str]:
-        markers = list_paths(self.spark, f"{self._draft('*')}/{_COMPLETE}")
-        return sorted(marker.split("/")[-2].removesuffix("-new") for marker in markers)
+    def _is_written(self, version: str) -> bool:
+        signs = (f"{self._draft(version)}/{_COMPLETE}", self._cleared(version))
+        return any(exists(self.spark, sign) for sign in signs)
 
     def _publish(self, version: str) -> None:
-        """Take the steps that are left. Another process may be taking them at the same time."""
-        draft = self._draft(version)
-        # Looked at in this order, a table at the path cannot be the draft itself.
-        occupied = exists(self.spark, self.path)
-        if not exists(self.spark, draft):
-            return
-        if occupied:
-            self._refuse_foreign_folder()
-            self._move_once(self.path, self._retired(version))
+        """Take the steps that are left. Another process may be taking them at the same time.
+
+        A move is torn if its target and its source both exist. They are looked at in that order,
+        and before the sign that the path was cleared, so that a whole move never seems torn.
+        """
+        draft, retired = self._draft(version), self._retired(version)
+        is_begun, is_occupied = exists(self.spark, retired), exists(self.spark, self.path)
+        if is_occupied and not exists(self.spark, self._cleared(version)):
+            if is_begun:
+                self._mend_move(self.path, retired)
+            else:
+                self._refuse_foreign_folder()
+                self._move_once(self.path, retired)
+        mark(self.spark, self._cleared(version))
         self._passed(RETIRED)
-        self._move_once(draft, self.path)
+        if not exists(self.spark, self.path):
+            self._move_once(draft, self.path)
+        elif exists(self.spark, draft):
+            self._mend_move(draft, self.path)
         self._passed(PUBLISHED)
 
+    def _mend_move(self, source: str, target: str) -> None:
+        """Finish a torn move. Files that it left at both ends are kept in the history."""
+        waiting, arrived = names_in(self.spark, source), names_in(self.spark, target)
+        parts = [_PART_FILE.match(name) for name in (waiting | arrived) - {_NOTE, _COMPLETE}]
+        if not arrived or not all(parts) or len({part[1] for part in parts}) > 1:
+            raise self._foreign_folder()
+        for name in sorted(waiting - arrived):
+            move(self.spark, f"{source}/{name}", f"{target}/{name}")
+        if exists(self.spark, source):
+            move(self.spark, source, f"{self._history}/{uuid.uuid4().hex}-copies")
+
     def _move_once(self, source: str, target: str) -> None:
         try:
             move(self.spark, source, target)
@@ -161,7 +201,10 @@ class StoredTable:
 
     def _refuse_foreign_folder(self) -> None:
         if not exists(self.spark, f"{self.path}/{_NOTE}") and exists(self.spark, self.path):
-            raise FileExistsError(f"{self.path} is not a stored table; choose another folder")
+            raise self._foreign_folder()
+
+    def _foreign_folder(self) -> FileExistsError:
+        return FileExistsError(f"{self.path} is not a stored table; choose another folder")
 
     def _draft(self, version: str) -> str:
         return f"{self._history}/{version}-new"
@@ -169,6 +212,10 @@ class StoredTable:
     def _retired(self, version: str) -> str:
         return f"{self._history}/{version}-replaced"
 
+    def _cleared(self, version: str) -> str:
+        """The sign that the old table has left the path, so that any files there are new ones."""
+        return f"{self._signs}/{version}"
+
     def _save(self, rows: DataFrame, draft: str) -> None:
         _draft_writer(rows).parquet(draft)
         self._schema = rows.schema
@@ -242,9 +289,9 @@ class Store:
 
     def recover(self) -> list[str]:
         """Finish every stopped replacement, for tools that only know the paths; name the tables."""
-        markers = list_paths(self.spark, f"{self.root}/{HISTORY_FOLDER}/*/*-new/{_COMPLETE}")
-        names = sorted({marker.split("/")[-3] for marker in markers})
-        return [name for name in names if self[name].exists()]
+        drafts = list_paths(self.spark, f"{self.root}/{HISTORY_FOLDER}/*/*-new")
+        names = sorted({draft.split("/")[-2] for draft in drafts})
+        return [name for name in names if self[name].unfinished() and self[name].exists()]
 
 
 def _draft_writer(rows: DataFrame) -> DataFrameWriter:
