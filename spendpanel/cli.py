@@ -16,7 +16,8 @@ from spendpanel.plans.study.refresh import FIGURE_KEY, refresh_costs, result_cha
 from spendpanel.plans.study.run import describe_stages, run_study
 from spendpanel.session import build_session
 from spendpanel.sources import tables
-from spendpanel.sources.ingest import EXPORTS, import_csv
+from spendpanel.sources.encodings import WINDOWS_WESTERN
+from spendpanel.sources.ingest import EXPORTS, Tolerance, import_csv
 from spendpanel.sources.store import Store
 from spendpanel.streaming import elections, ledger, loyalty
 
@@ -94,8 +95,17 @@ def _recover(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _import(spark: SparkSession, options: argparse.Namespace) -> None:
+    if options.max_rejected and not options.report_dir:
+        raise SystemExit("--max-rejected needs --report-dir, where the rejected lines are kept")
     import_csv(
-        spark, options.table, options.csv_path, options.data_dir, options.multi_line, options.append
+        spark,
+        options.table,
+        options.csv_path,
+        options.data_dir,
+        options.multi_line,
+        options.append,
+        options.legacy_encoding,
+        Tolerance(options.report_dir, options.max_rejected) if options.report_dir else None,
     )
 
 
@@ -155,6 +165,9 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("data_dir", help="folder of input tables")
     load.add_argument("--multi-line", action="store_true", help="allow line breaks inside quotes")
     load.add_argument("--append", action="store_true", help="add to the ledger or share table")
+    load.add_argument("--legacy-encoding", default=WINDOWS_WESTERN, help="for files not in UTF-8")
+    load.add_argument("--report-dir", help="list all bad lines and cells in this folder")
+    load.add_argument("--max-rejected", type=float, default=0.0, help="share of bad lines allowed")
     load.set_defaults(action=_import)
 
     stream = commands.add_parser("stream", help="keep a table current as files arrive")

@@ -12,6 +12,7 @@ resumed after a stop, without loading anything twice.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from functools import partial
 from typing import NamedTuple
 
@@ -65,7 +66,7 @@ def heap_in_folder(spark: SparkSession, path: str, source: str = "inbox") -> Hea
     """The files at or below ``path``, known by their address and time of change.
 
     Files that are older than all new ones are not opened again. Let a file appear whole, by
-    uploading it under a name that starts with ``_``.
+    uploading it under a name that starts with ``_``. Files may be UTF-8 or Windows-1252.
     """
 
     def read(wanted: DataFrame) -> TextFiles:
@@ -73,8 +74,8 @@ def heap_in_folder(spark: SparkSession, path: str, source: str = "inbox") -> Hea
         since = F.timestamp_micros(F.lit(oldest).cast("long"))
         files = scan_files(spark, path, modified_since=since)
         named = wanted.withColumn("file", F.col("file_name"))
-        headers = named.join(files.headers.drop("modified"), "file", "left")
-        return TextFiles(headers, files.blocks, files.lines)
+        headers = named.join(files.headers.drop("modified", "encoding"), "file", "left")
+        return replace(files, headers=headers)
 
     listed = list_files(spark, path).toDF("file_name", "modified")
     listing = materialize(listed.withColumn("source", F.lit(source)))

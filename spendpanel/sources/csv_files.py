@@ -16,16 +16,18 @@ from spendpanel.functions.text import trim_padding
 from spendpanel.operators.ranking import with_rank
 from spendpanel.runtime import materialize_as_table
 from spendpanel.sources.delivered import (
+    INVALID_BYTES,
     QUOTED_TEXT,
     header_position,
     missing_as_null,
     split_fields,
     unquote,
 )
+from spendpanel.sources.encodings import WINDOWS_WESTERN
 from spendpanel.sources.tables import MissingColumnsError
 from spendpanel.sources.text_files import is_blank, scan_files
 
-ORIGIN = "_origin"
+ORIGIN, FAULT = "_origin", "_fault"
 
 
 @dataclass(frozen=True)
@@ -64,27 +66,31 @@ class CsvFiles:
 
     ``headers`` has each ``file``'s trimmed column names, as the array ``header``. With
     ``multi_line``, quoted fields may hold line breaks; a large file is still read by many tasks.
+    A file's ``encoding`` is UTF-8 or, if its bytes rule that out, the one-byte ``legacy_encoding``.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, dialect: Dialect = COMMA, multi_line: bool = False
+        self,
+        spark: SparkSession,
+        path: str,
+        dialect: Dialect = COMMA,
+        multi_line: bool = False,
+        legacy_encoding: str = WINDOWS_WESTERN,
     ):
         self.dialect = dialect
         join_lines = partial(_join_quoted_breaks, dialect=dialect) if multi_line else None
-        self._files = scan_files(spark, path, not multi_line, join_lines)
+        self._files = scan_files(
+            spark, path, not multi_line, join_lines, legacy_encoding=legacy_encoding
+        )
         fields = dialect.split(F.col("header_text"))
         names = F.transform(fields, lambda name: trim_padding(unquote(trim_padding(name))))
         headed = self._files.headers.where("header_text IS NOT NULL")
-        self.headers = headed.withColumn("header", names).drop("header_text")
+        parsed = {"header": names, "has_zero_bytes": F.col("header_text").contains("\0")}
+        self.headers = headed.withColumns(parsed).drop("header_text")
 
     def require(self, names: Sequence[str] = (), width: int | None = None) -> "CsvFiles":
         """Refuse the files unless each has these columns and, if given, this number of columns."""
-        missing = F.array_except(F.lit(list(names)).cast("array<string>"), "header")
-        fault = (
-            F.when(F.col("header").isNull(), "has broken quoting in its header")
-            .when(F.size(missing) > 0, F.concat(F.lit("lacks "), F.array_join(missing, ", ")))
-            .when(F.size("header") != width, f"must have {width} columns")
-        )
+        fault = header_fault(names, width)
         faults = self.headers.select(F.concat("file", F.lit(" "), fault).alias("fault"))
         summary = faults.selectExpr("count(*)", "count(fault)", "min(fault)")
         n_files, n_faulty, first = summary.first()
@@ -94,16 +100,18 @@ class CsvFiles:
             raise MissingColumnsError(f"{n_faulty} of {n_files} files do not fit: {first}")
         return self
 
-    def year_positions(self) -> dict[int, Column]:
+    def year_positions(self, among: Column | bool = True) -> dict[int, Column]:
         """For each year that any file names a column after, in order, the first such column.
 
-        Years have four digits, so at most 10,000 leave the cluster.
+        ``among`` picks the headers that count. Years have four digits, so at most 10,000 leave the
+        cluster.
         """
         years = F.transform(
             "header",
             lambda name: F.regexp_extract(name, r"\A[xX]?([0-9]{4})\z", 1).try_cast("int"),
         )
-        found = self.headers.select(F.explode(years)).dropna().distinct().collect()
+        named = self.headers.where(F.lit(among)).select(F.explode(years))
+        found = named.dropna().distinct().collect()
         places = {year: F.array_position(years, year) for (year,) in sorted(found)}
         return {year: F.nullif(place, F.lit(0)) for year, place in places.items()}
 
@@ -116,14 +124,40 @@ class CsvFiles:
         never guessed, as that would turn ``12.500`` into 12.5 and ``0301`` into 301. A last column,
         ``ORIGIN``, has each line's ``file``, ``file_line``, unique ``place`` and time ``modified``.
 
-        A line with broken quoting or another number of fields than its header is an error,
-        whichever columns or rows a query goes on to use. With ``has_footnotes``, such a line is
-        left out instead if none of its later fields is a figure.
+        A line with invalid bytes, broken quoting or another number of fields than its header is an
+        error, whichever columns or rows a query goes on to use. With ``has_footnotes``, such a line
+        is left out instead if none of its later fields is a figure.
         """
+        return self._read(positions, has_footnotes, F.lit(None), _refusal()).drop(FAULT)
+
+    def read_leniently(
+        self,
+        positions: Mapping[str, Column] | Sequence[str],
+        has_footnotes: bool,
+        file_fault: Column,
+    ) -> DataFrame:
+        """Like ``read``, but a bad line is a row of nulls with a ``FAULT`` instead of an error.
+
+        That has the ``reason`` and the ``raw_text``. A ``file_fault`` holds for all a file's lines.
+        """
+        nulls = F.array(F.lit(None).cast("array<string>"))
+        return self._read(positions, has_footnotes, file_fault, nulls)
+
+    def _read(
+        self,
+        positions: Mapping[str, Column] | Sequence[str],
+        has_footnotes: bool,
+        file_fault: Column,
+        if_faulty: Column,
+    ) -> DataFrame:
         if not isinstance(positions, Mapping):
             positions = {name: header_position(name) for name in positions}
         layouts = self.headers.withColumns(
-            {"width": F.size("header"), "places": F.array(*positions.values()).cast("array<int>")}
+            {
+                "width": F.size("header"),
+                "places": F.array(*positions.values()).cast("array<int>"),
+                "file_fault": F.concat(F.lit("file "), file_fault),
+            }
         )
         line, separator = F.col("raw_text"), self.dialect.separator
         lines = (
@@ -136,18 +170,39 @@ class CsvFiles:
         figure = rf"{separator}[^\p{{L}}\d{separator}]*+\d\P{{L}}*?({separator}|$)"
         is_data = line.rlike(figure) if has_footnotes else F.lit(True)
         # Spark can neither prune a generator nor move a filter on its output below it.
-        row = F.when(F.size("fields") == F.col("width"), F.array(texts)).when(is_data, _refusal())
+        row = F.when(_reason().isNull(), F.array(texts)).when(is_data, if_faulty)
         origin = F.struct("file", "file_line", "place", "modified").alias(ORIGIN)
-        return lines.select(F.explode(row).alias("texts"), origin).select(
-            *(F.get("texts", place).alias(name) for place, name in enumerate(positions)), ORIGIN
-        )
+        details = F.struct(_reason().alias("reason"), F.make_valid_utf8(line).alias("raw_text"))
+        fault = F.when(F.col("texts").isNull(), details).alias(FAULT)
+        cells = (F.get("texts", place).alias(name) for place, name in enumerate(positions))
+        return lines.withColumn("texts", F.explode(row)).select(*cells, origin, fault)
+
+
+def header_fault(names: Sequence[str] = (), width: int | None = None) -> Column:
+    """Why a row of ``CsvFiles.headers`` lacks these columns or this width; null if it has them."""
+    missing = F.array_except(F.lit(list(names)).cast("array<string>"), "header")
+    return (
+        F.when(F.col("has_zero_bytes"), "is binary or UTF-16")
+        .when(F.col("header").isNull(), "has broken quoting in its header")
+        .when(F.size(missing) > 0, F.concat(F.lit("lacks "), F.array_join(missing, ", ")))
+        .when(F.size("header") != width, f"must have {width} columns")
+    )
 
 
-def _refusal() -> Column:
+def _reason() -> Column:
+    """What is wrong with a split line; null if nothing is."""
     counted = F.format_string("%d fields instead of %d", F.size("fields"), "width")
-    fault = F.when(F.col("fields").isNull(), "broken quoting").otherwise(counted)
+    return F.coalesce(
+        "file_fault",
+        F.when(~F.is_valid_utf8("raw_text"), INVALID_BYTES)
+        .when(F.col("fields").isNull(), "broken quoting")
+        .when(F.size("fields") != F.col("width"), counted),
+    )
+
+
+def _refusal() -> Column:
     message = "MALFORMED: line %d of %s has %s: %.200s"
-    return F.raise_error(F.format_string(message, "file_line", "file", fault, "raw_text"))
+    return F.raise_error(F.format_string(message, "file_line", "file", _reason(), "raw_text"))
 
 
 def _join_quoted_breaks(lines: DataFrame, dialect: Dialect) -> DataFrame:

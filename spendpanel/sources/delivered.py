@@ -13,6 +13,7 @@ from spendpanel.runtime import materialize, spread
 
 QUARANTINE_COLUMNS = ["file_id", "file_name", "file_line", "reason", "raw_text"]
 QUOTED_TEXT = '(?:[^"]++|"")*+'
+INVALID_BYTES = "invalid UTF-8"
 
 
 def split_fields(line: Column, separator: str, field: str | None = None) -> Column:
@@ -85,12 +86,14 @@ def checked_lines(files: DataFrame, separator: str, width: Column, file_fault: C
 
 def judge_lines(lines: DataFrame, fields: Column) -> DataFrame:
     """Trade each line's ``width`` and ``file_fault`` for its ``fields`` and any ``reason``."""
-    line_fault = F.when(F.col("fields").isNull(), "broken quoting").when(
-        F.size("fields") != F.col("width"), "wrong number of fields"
+    line_fault = (
+        F.when(~F.is_valid_utf8("raw_text"), INVALID_BYTES)
+        .when(F.col("fields").isNull(), "broken quoting")
+        .when(F.size("fields") != F.col("width"), "wrong number of fields")
     )
     parsed = lines.withColumn("fields", fields)
     checked = parsed.withColumn("reason", F.coalesce("file_fault", line_fault))
-    raw_text = F.when(F.col("reason").isNotNull(), F.col("raw_text"))
+    raw_text = F.when(F.col("reason").isNotNull(), F.make_valid_utf8("raw_text"))
     return checked.withColumn("raw_text", raw_text).drop("width", "file_fault")
 
 

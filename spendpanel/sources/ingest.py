@@ -1,80 +1,106 @@
 """Turning the sources' CSV exports into the input tables that the jobs read."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendpanel.functions.numbers import decimal_comma_number, decimal_point_number, whole_number
 from spendpanel.operators.ranking import with_rank
-from spendpanel.operators.reshape import year_columns
 from spendpanel.sources import tables
-from spendpanel.sources.csv_files import COMMA, ORIGIN, SEMICOLON, CsvFiles, Dialect
+from spendpanel.sources.csv_files import COMMA, ORIGIN, SEMICOLON, CsvFiles, Dialect, header_fault
 from spendpanel.sources.delivered import header_position
+from spendpanel.sources.encodings import WINDOWS_WESTERN
 from spendpanel.sources.folders import exists
+from spendpanel.sources.screening import Layout, Screened, screen
+from spendpanel.sources.store import Store
 
 SHARE_HEADERS = ("Municipality", "Name", "Year", "Revenue", "TotalRevenue", "MarketShare")
 ELECTION_HEADERS = ("Kommunenavn", "Partikode", "Antall mandater")
+LABEL_HEADER = "Municipality"
 
 
-def _ledger(files: CsvFiles) -> DataFrame:
-    """Name the 23 columns by position, and take the file's time for the time of arrival."""
+class TooManyRejectsError(ValueError):
+    """A delivery is too damaged to be imported without its bad lines."""
+
+
+class Tolerance(NamedTuple):
+    """The folder for an import's reports, and the largest share of all lines that it may reject."""
+
+    report_dir: str
+    max_rejected_share: float = 0.0
+
+
+def _cut_off(read: Callable[[Column], Column]) -> Callable[[Column], Column]:
+    """Read a count, dropping any fraction."""
+    return lambda text: read(text).try_cast("int")
+
+
+def _ledger(files: CsvFiles) -> Layout:
+    """The 23 columns are named by position."""
     types = tables.LEDGER_SOURCE_COLUMNS
-    positions = {name: F.lit(place) for place, name in enumerate(types, 1)}
-    lines = files.require(width=len(types)).read(positions)
-    numbers = {name: whole_number(name, kind) for name, kind in types.items() if kind != "string"}
-    received_at = F.col(ORIGIN)["modified"].cast("timestamp_ntz")
-    return lines.withColumns(numbers | {"received_at": received_at})
+    whole = {name: kind for name, kind in types.items() if kind != "string"}
+    return Layout(
+        {name: F.lit(place) for place, name in enumerate(types, 1)},
+        {name: partial(whole_number, data_type=kind) for name, kind in whole.items()},
+    )
 
 
-def _shares(files: CsvFiles) -> DataFrame:
-    lines = files.require(SHARE_HEADERS).read([*SHARE_HEADERS, "SharePct"])
-    numbers = {name: decimal_point_number(name) for name in ("Revenue", "TotalRevenue")}
-    typed = lines.withColumns(numbers | {"Year": decimal_point_number("Year").try_cast("int")})
-    return typed.toDF(*list(tables.REPORTED_SHARES.columns)[1:], ORIGIN)
+def _shares(files: CsvFiles) -> Layout:
+    amounts = dict.fromkeys(("Revenue", "TotalRevenue"), decimal_point_number)
+    return Layout([*SHARE_HEADERS, "SharePct"], amounts | {"Year": _cut_off(decimal_point_number)})
 
 
-def _statistics(files: CsvFiles, has_footnotes: bool = True) -> DataFrame:
-    """Keep a wide table's labels, and its year columns as text named ``x<year>``."""
-    years = files.require(["Municipality"]).year_positions()
-    positions = {"municipality": header_position("Municipality")}
-    positions |= {f"x{year}": position for year, position in years.items()}
-    return files.read(positions, has_footnotes).drop(ORIGIN)
+def _statistics(files: CsvFiles) -> Layout:
+    """A wide table's labels, and its year columns as text named ``x<year>``."""
+    label = header_position(LABEL_HEADER)
+    years = files.year_positions(among=label.isNotNull())
+    positions = {"municipality": label} | {f"x{year}": place for year, place in years.items()}
+    return Layout(positions, {}, has_footnotes=True)
 
 
-def _population(files: CsvFiles) -> DataFrame:
-    """Read a wide table of inhabitants. Fractions are cut off, and unreadable cells are null."""
-    wide = _statistics(files, has_footnotes=False).where("municipality IS NOT NULL")
-    cells = year_columns(wide.columns).values()
-    return wide.withColumns({name: decimal_point_number(name).try_cast("int") for name in cells})
+def _population(files: CsvFiles) -> Layout:
+    _, *years = positions = _statistics(files).positions
+    return Layout(positions, dict.fromkeys(years, _cut_off(decimal_point_number)))
 
 
-def _election(files: CsvFiles) -> DataFrame:
-    results = files.require(ELECTION_HEADERS).read(ELECTION_HEADERS)
-    seats = decimal_comma_number("Antall mandater").try_cast("int")
-    return results.select("Kommunenavn", "Partikode", seats).toDF(*tables.ELECTION_2015.columns)
+def _election(files: CsvFiles) -> Layout:
+    return Layout(ELECTION_HEADERS, {"Antall mandater": _cut_off(decimal_comma_number)})
 
 
-def _watchlist(files: CsvFiles) -> DataFrame:
-    return files.require(["Name"]).read(["Name"]).selectExpr("Name AS supplier").dropna().distinct()
+def _watchlist(files: CsvFiles) -> Layout:
+    return Layout({"supplier": header_position("Name")}, {})
 
 
 class _Export(NamedTuple):
-    convert: Callable[[CsvFiles], DataFrame]
+    """What is read from a table's files, what their headers must have, and a last step."""
+
+    layout: Callable[[CsvFiles], Layout]
+    required: Sequence[str] = ()
+    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows
     dialect: Dialect = COMMA
+    width: int | None = None
+
 
+_STATISTICS = _Export(_statistics, [LABEL_HEADER])
+_POPULATION = _Export(_population, [LABEL_HEADER], lambda rows: rows.dropna(subset="municipality"))
+_ELECTION = _Export(
+    _election, ELECTION_HEADERS, lambda rows: rows.toDF(*tables.ELECTION_2015.columns), SEMICOLON
+)
+_WATCHLIST = _Export(_watchlist, ["Name"], lambda rows: rows.dropna().distinct())
 
 EXPORTS = {
-    tables.INVOICE_LEDGER.name: _Export(_ledger),
-    tables.REPORTED_SHARES.name: _Export(_shares),
-    tables.POPULATION.name: _Export(_population),
-    tables.FORMER_POPULATION.name: _Export(_population),
-    tables.HEALTH_COSTS.name: _Export(_statistics),
-    tables.OPERATING_RESULTS.name: _Export(_statistics),
-    tables.ELECTION_2015.name: _Export(_election, SEMICOLON),
-    tables.ELECTION_2019.name: _Export(_election, SEMICOLON),
-    tables.SUPPLIER_WATCHLIST.name: _Export(_watchlist),
+    tables.INVOICE_LEDGER.name: _Export(_ledger, width=len(tables.LEDGER_SOURCE_COLUMNS)),
+    tables.REPORTED_SHARES.name: _Export(_shares, SHARE_HEADERS),
+    tables.POPULATION.name: _POPULATION,
+    tables.FORMER_POPULATION.name: _POPULATION,
+    tables.HEALTH_COSTS.name: _STATISTICS,
+    tables.OPERATING_RESULTS.name: _STATISTICS,
+    tables.ELECTION_2015.name: _ELECTION,
+    tables.ELECTION_2019.name: _ELECTION,
+    tables.SUPPLIER_WATCHLIST.name: _WATCHLIST,
 }
 
 
@@ -84,26 +110,37 @@ def read_export(
     path: str,
     multi_line: bool = False,
     after_line: int | None = None,
+    legacy_encoding: str = WINDOWS_WESTERN,
 ) -> DataFrame:
     """Read a CSV file, or a folder of them, as the input table ``name``.
 
     Every file is read by its own header, and a line with the wrong number of fields is an error.
+    Unreadable numbers are null. A ledger line's time of arrival is the time of its file.
+
     Line numbers start above ``after_line``. Share lines are numbered in the order of file names
     and within files. Ledger lines only need numbers of their own: without ``after_line`` they start
     at a 62-bit hash of the files' names and times, which keeps separate imports apart.
     """
-    convert, dialect = EXPORTS[name]
-    files = CsvFiles(spark, path, dialect, multi_line)
-    rows = convert(files)
-    if name == tables.INVOICE_LEDGER.name:
-        start = _delivery_number(files) if after_line is None else after_line + 1
-        numbered = rows.withColumn("line_no", F.col(ORIGIN)["place"] + start)
-        return numbered.select(*tables.INVOICE_LEDGER.columns)
-    if name == tables.REPORTED_SHARES.name:
-        ranked = with_rank(rows, [F.asc(ORIGIN)], "rank")
-        numbered = ranked.withColumn("line_no", F.col("rank") + (after_line or 0))
-        return numbered.select(*tables.REPORTED_SHARES.columns)
-    return rows
+    export = EXPORTS[name]
+    files = CsvFiles(spark, path, export.dialect, multi_line, legacy_encoding)
+    layout = export.layout(files.require(export.required, export.width))
+    lines = files.read(layout.positions, layout.has_footnotes).withColumns(layout.typed())
+    return _as_table(name, lines, files, after_line)
+
+
+def screen_export(
+    spark: SparkSession,
+    name: str,
+    path: str,
+    multi_line: bool = False,
+    after_line: int | None = None,
+    legacy_encoding: str = WINDOWS_WESTERN,
+) -> Screened:
+    """Like ``read_export``, but bad lines and files that do not fit are reported, not refused."""
+    export = EXPORTS[name]
+    files = CsvFiles(spark, path, export.dialect, multi_line, legacy_encoding)
+    screened = screen(files, export.layout(files), header_fault(export.required, export.width))
+    return screened._replace(rows=_as_table(name, screened.rows, files, after_line))
 
 
 def import_csv(
@@ -113,19 +150,55 @@ def import_csv(
     data_dir: str,
     multi_line: bool = False,
     append: bool = False,
+    legacy_encoding: str = WINDOWS_WESTERN,
+    tolerance: Tolerance | None = None,
 ) -> None:
     """Store an export in ``data_dir`` as the input table ``name``, which must not exist yet.
 
     With ``append``, ledger or share lines are added to the table and numbered after its last.
+    With a ``tolerance``, the files are screened, and the reports ``<name>_problems`` and
+    ``<name>_account`` are stored first. If too many lines are rejected, nothing else is written.
     """
     target, after_line = tables.table_path(data_dir, name), None
     if append and name not in (tables.INVOICE_LEDGER.name, tables.REPORTED_SHARES.name):
         raise ValueError(f"{name} has no numbered lines to append to")
     if append and exists(spark, target):
         [after_line] = spark.read.parquet(target).agg(F.max("line_no")).first()
-    rows = read_export(spark, name, path, multi_line, after_line)
+    given = (spark, name, path, multi_line, after_line, legacy_encoding)
+    rows = _tolerated(name, screen_export(*given), tolerance) if tolerance else read_export(*given)
     rows.write.parquet(target, mode="append" if append else "error")
 
 
+def _tolerated(name: str, screened: Screened, tolerance: Tolerance) -> DataFrame:
+    """Store the reports, and hand out the rows only if the delivery is sound enough."""
+    reports = Store(screened.rows.sparkSession, tolerance.report_dir)
+    problems, account = f"{name}_problems", f"{name}_account"
+    reports.replace_all(**{problems: screened.problems, account: screened.account})
+    totals = ("count_if(header_fault IS NULL)", "sum(n_lines)", "sum(n_rejected)")
+    n_fitting, n_lines, n_rejected = reports[account].read().selectExpr(*totals).first()
+    if not n_fitting:
+        raise tables.MissingColumnsError(f"no file has the header of {name}")
+    if n_lines and n_rejected / n_lines > tolerance.max_rejected_share:
+        raise TooManyRejectsError(
+            f"{n_rejected} of {n_lines} lines are rejected; {reports[problems].path} lists them"
+        )
+    return screened.rows
+
+
+def _as_table(name: str, lines: DataFrame, files: CsvFiles, after_line: int | None) -> DataFrame:
+    """Give typed lines the columns of their table, numbering them if it has line numbers."""
+    origin = F.col(ORIGIN)
+    if name == tables.INVOICE_LEDGER.name:
+        start = _delivery_number(files) if after_line is None else after_line + 1
+        received_at = origin["modified"].cast("timestamp_ntz")
+        added = {"line_no": origin["place"] + start, "received_at": received_at}
+        return lines.withColumns(added).select(*tables.INVOICE_LEDGER.columns)
+    if name == tables.REPORTED_SHARES.name:
+        ranked = with_rank(lines, [origin.asc()], "rank")
+        numbered = ranked.select(F.col("rank") + (after_line or 0), *lines.drop(ORIGIN).columns)
+        return numbered.toDF(*tables.REPORTED_SHARES.columns)
+    return EXPORTS[name].finish(lines.drop(ORIGIN))
+
+
 def _delivery_number(files: CsvFiles) -> int:
-    return files.headers.selectExpr("bit_xor(xxhash64(file, modified))").first()[0] % 2**62
+    return (files.headers.selectExpr("bit_xor(xxhash64(file, modified))").first()[0] or 0) % 2**62

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from spendpanel.runtime import materialize_as_table, spread
+from spendpanel.sources.encodings import UTF_8, WINDOWS_WESTERN, decode_one_byte, utf8_vote
 
 # A block's facts are its file's address and a few positions: some tens of megabytes in all.
 MAX_BROADCAST_BLOCKS = 100_000
@@ -24,19 +25,22 @@ _LINES_PER_BLOCK = 100_000
 class TextFiles:
     """``headers`` has a row per ``file``, with its ``header_text`` and that line's number.
 
-    A line's number is its ``place`` plus the ``offset`` of its block.
+    A line's number is its ``place`` plus the ``offset`` of its block. Given a ``legacy_encoding``,
+    blocks also tell whether their file ``is_legacy``, and ``lines`` has such a file's own bytes.
     """
 
     headers: DataFrame
     blocks: DataFrame
     lines: DataFrame
+    legacy_encoding: str | None = None
 
     def lines_with(self, facts: DataFrame) -> DataFrame:
         """Each line's ``file_line``, ``raw_text`` and ``place``, beside its ``file``'s facts.
 
         Files without a row in ``facts`` are left out.
         """
-        return _numbered(self.lines, self.blocks.join(facts, "file"))
+        lines = _numbered(self.lines, self.blocks.join(facts, "file"))
+        return _decoded(lines, "raw_text", self.legacy_encoding) if self.legacy_encoding else lines
 
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
@@ -60,6 +64,7 @@ def scan_files(
     lone_returns_end_lines: bool = False,
     join_lines: Callable[[DataFrame], DataFrame] | None = None,
     modified_since: Column | None = None,
+    legacy_encoding: str = WINDOWS_WESTERN,
 ) -> TextFiles:
     """Read the files at or below ``path``, plain or compressed, in one scan.
 
@@ -67,6 +72,9 @@ def scan_files(
     line that is not blank; files without one have a null header, and empty files no row at all.
     Headers also tell when their file was ``modified``, and no two lines have the same ``place``.
 
+    A file's ``encoding`` is the legacy one if more of its lines rule UTF-8 out than speak for it.
+    A few damaged lines therefore do not garble the rest of a UTF-8 file; they stay invalid.
+
     ``join_lines`` may merge numbered lines into longer ones, keeping the first's other columns.
     Files older than ``modified_since`` are not opened. The lines are kept in the shared folder, so
     their numbers hold even if the files change or would be split differently in a second scan.
@@ -84,24 +92,29 @@ def scan_files(
             F.col("value").alias("raw_text"),
             modified.alias("modified"),
             (~is_blank(F.col("value"))).alias("filled"),
+            utf8_vote(F.col("value")).alias("vote"),
         )
     )
     blocks = _blocks(stored)
-    offsets, lines = blocks.select(*_BLOCK, "offset"), stored.drop("modified", "filled")
+    offsets = blocks.select(*_BLOCK, "offset", "is_legacy")
+    lines = stored.drop("modified", "filled", "vote")
     if join_lines:
-        lines = join_lines(_numbered(lines, offsets)).select(lines.columns)
+        lines = join_lines(_numbered(lines, offsets.drop("is_legacy"))).select(lines.columns)
     raw = F.col("raw_text")
-    bare = F.when(raw.endswith("\r"), F.left(raw, F.length(raw) - 1)).otherwise(raw)
-    lines = lines.withColumn("raw_text", bare)
+    but_last_byte = F.left(raw.cast("binary"), F.octet_length(raw) - 1).cast("string")
+    lines = lines.withColumn("raw_text", F.when(raw.endswith("\r"), but_last_byte).otherwise(raw))
 
     files = blocks.groupBy("file").agg(
         F.max("modified").alias("modified"),
+        F.max("is_legacy").alias("is_legacy"),
+        F.when(F.max("is_legacy"), legacy_encoding).otherwise(UTF_8).alias("encoding"),
         F.expr("min(first_filled + offset) AS header_line"),
         F.expr("min_by(first_filled, first_filled + offset) AS place"),
     )
     texts = lines.join(_sized(files.select("place")), "place")
     headers = files.join(texts.selectExpr("file", "raw_text AS header_text"), "file", "left")
-    return TextFiles(materialize_as_table(headers.drop("place")), offsets, lines)
+    headers = _decoded(headers.drop("place"), "header_text", legacy_encoding)
+    return TextFiles(materialize_as_table(headers), offsets, lines, legacy_encoding)
 
 
 def split_texts(files: DataFrame) -> TextFiles:
@@ -125,15 +138,23 @@ def is_blank(line: Column) -> Column:
 
 
 def _blocks(stored: DataFrame) -> DataFrame:
-    """Each block's ``offset``, from the sizes of the blocks before it in its file."""
+    """Each block's ``offset``, from the blocks before it, and whether its file ``is_legacy``."""
     blocks = stored.groupBy(*_BLOCK).agg(
         F.count("*").alias("size"),
+        F.sum("vote").alias("votes"),
         F.max("place").alias("last_place"),
         F.max("modified").alias("modified"),
         F.expr("min(place) FILTER (WHERE filled) AS first_filled"),
     )
-    last_line = F.sum("size").over(Window.partitionBy("file").orderBy("block"))
-    return materialize_as_table(blocks.withColumn("offset", last_line - F.col("last_place")))
+    file = Window.partitionBy("file")
+    offset = F.sum("size").over(file.orderBy("block")) - F.col("last_place")
+    is_legacy = F.sum("votes").over(file) < 0
+    return materialize_as_table(blocks.withColumns({"offset": offset, "is_legacy": is_legacy}))
+
+
+def _decoded(rows: DataFrame, text: str, legacy_encoding: str) -> DataFrame:
+    legacy = F.when(F.col("is_legacy"), decode_one_byte(F.col(text), legacy_encoding))
+    return rows.withColumn(text, legacy.otherwise(F.col(text))).drop("is_legacy")
 
 
 def _numbered(lines: DataFrame, blocks: DataFrame) -> DataFrame:
