@@ -2,8 +2,10 @@
 
 import json
 import os
+import re
 import sys
 from functools import cached_property
+from itertools import product
 from pathlib import Path
 
 import numpy as np
@@ -12,13 +14,20 @@ import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from spendpanel.llm.blocks import starts_of
+from spendpanel.llm.blocks import split_words, starts_of
 
 _UNSEEN, _LETTER, _NUMBER, _OTHER, _SPACE = range(5)
 # A character belongs to the class whose sample it joins in one pre-token, and else is white space.
 _CLASS_SAMPLES = ((_LETTER, "a"), (_NUMBER, "1"), (_OTHER, "!"))
 _PIECES_PER_CALL = 256
 
+# The sign that sentence-piece models write for a space.
+_SPACE_SIGN = "▁"
+# Steps of a tokenizer that treat a word alike whether or not other words surround it.
+_WORDWISE_NORMALIZERS = {"NFC", "NFD", "NFKC", "NFKD", "Lowercase", "StripAccents"}
+_WORDWISE_SPLITTERS = {"Whitespace", "WhitespaceSplit", "BertPreTokenizer", "Split", "ByteLevel"}
+_SQUEEZE_SPACES = {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}
+
 
 class Counter:
     """Counts tokens with the library of a ``.json`` or ``.model`` file, whose content it carries.
@@ -119,11 +128,44 @@ class ByteLevelCounter(Counter):
         return np.full(sys.maxunicode + 1, _UNSEEN, np.uint8)
 
 
+class WordCounter(Counter):
+    """For tokenizers that drop white space: a piece is a run of anything but ASCII white space."""
+
+    def cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """All pieces in order, and where each text's pieces start and lastly end."""
+        words, rows = split_words(texts.cast(pa.large_string()))
+        return words, np.searchsorted(rows, np.arange(len(texts) + 1))
+
+
+class LeadingSpaceCounter(Counter):
+    """For sentence-piece models whose tokens have spaces only in front.
+
+    Texts are cut at the first space after each word. That space is left out, as the model puts one
+    before every piece. A space that ends a text stays, since an empty piece would get none.
+    """
+
+    def cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """All pieces in order, and where each text's pieces start and lastly end."""
+        spaced = pc.replace_substring(texts, _SPACE_SIGN, " ").cast(pa.large_binary())
+        data = np.frombuffer(b"".join(spaced.to_pylist()), np.uint8)
+        bounds, is_space = starts_of(pc.binary_length(spaced)), data == ord(" ")
+        is_cut = np.zeros(len(data) + 1, bool)
+        is_cut[1:-1] = is_space[1:] & ~is_space[:-1]
+        is_cut[bounds] = is_cut[bounds - 1] = False
+        cuts = np.flatnonzero(is_cut)
+        starts = np.union1d(bounds, cuts + 1)
+        offsets = starts - np.searchsorted(cuts, starts)
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data[~is_cut[:-1]])]
+        pieces = pa.Array.from_buffers(pa.large_string(), len(starts) - 1, buffers)
+        return pieces, np.searchsorted(starts, bounds)
+
+
 def load_counter(tokenizer_path: str) -> Counter:
     """The counter for a tokenizer file, which cuts as finely as its settings allow."""
     definition = Path(tokenizer_path).read_bytes()
     if not tokenizer_path.endswith(".json"):
-        return Counter(definition, is_json=False)
+        kind = LeadingSpaceCounter if _has_only_leading_spaces(definition) else Counter
+        return kind(definition, is_json=False)
     settings = json.loads(definition)
     splitter, added = settings["pre_tokenizer"] or {}, settings["added_tokens"]
     is_plain_byte_level = (
@@ -135,7 +177,37 @@ def load_counter(tokenizer_path: str) -> Counter:
     )
     if is_plain_byte_level:
         return ByteLevelCounter(definition, [token["content"] for token in added])
-    return Counter(definition, is_json=True)
+    kind = WordCounter if _drops_white_space(definition, settings) else Counter
+    return kind(definition, is_json=True)
+
+
+def _has_only_leading_spaces(definition: bytes) -> bool:
+    """Whether a model alters no character, adds one space in front and never joins two words."""
+    model = SentencePieceProcessor(model_proto=definition)
+    vocabulary = model.id_to_piece(list(range(model.vocab_size())))
+    joins_words = re.compile(f"[^{_SPACE_SIGN}]{_SPACE_SIGN}").search
+    points = (point for point in range(1, 0x10000) if not 0xD800 <= point < 0xE000)
+    probe = f"  {''.join(map(chr, points))}  "
+    is_unaltered = model.normalize(probe) == f" {probe}".replace(" ", _SPACE_SIGN)
+    return is_unaltered and _SPACE_SIGN in vocabulary and not any(map(joins_words, vocabulary))
+
+
+def _drops_white_space(definition: bytes, settings: dict) -> bool:
+    """Whether all steps work word by word, and white space parts any two kinds of character."""
+    normalizer, splitter = settings["normalizer"], settings["pre_tokenizer"]
+    if not splitter or any(re.search(r"\s", own["content"]) for own in settings["added_tokens"]):
+        return False
+    for step in normalizer.get("normalizers", [normalizer]) if normalizer else []:
+        if step["type"] not in _WORDWISE_NORMALIZERS and step != _SQUEEZE_SPACES:
+            return False
+    if {step["type"] for step in splitter.get("pretokenizers", [splitter])} - _WORDWISE_SPLITTERS:
+        return False
+    split = Tokenizer.from_buffer(definition).pre_tokenizer.pre_tokenize_str
+    return all(
+        [piece for piece, _ in split(left + gap + right)]
+        == [piece for piece, _ in split(left) + split(right)]
+        for left, gap, right in product("aZ1!'é", [*" \t\n\v\f\r", "  ", "\n\n"], "sZ1!'é")
+    )
 
 
 def _keep_whole(begins: np.ndarray, is_space: np.ndarray, content: bytes, special: bytes) -> None:

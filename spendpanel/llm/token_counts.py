@@ -41,7 +41,8 @@ def count_tokens(
     or repeated. Other columns are ignored, and an empty table gives an empty result.
 
     The broadcast table has at most ``table_size`` entries, picked from about ``preview_bytes`` of
-    text. Only byte-level tokenizers have known pre-tokens; others encode each distinct text.
+    text. Pre-tokens are known for byte-level tokenizers, for those that drop white space and for
+    sentence-piece models that never join words. Any other encodes each distinct text whole.
     """
     rows, counter = texts(documents), load_counter(tokenizer_path)
     limit_batches(rows.sparkSession)

@@ -1,7 +1,9 @@
 """Counts equal the library's on whole texts, whatever the table and the caches hold."""
 
+import json
 import random
 import sys
+from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -11,13 +13,14 @@ from tokenizers import Tokenizer
 
 from spendpanel.llm import key_table, token_counts
 from spendpanel.llm.key_table import KeyTable
-from spendpanel.llm.pre_tokens import load_counter
+from spendpanel.llm.pre_tokens import Counter, load_counter
 from spendpanel.llm.token_counts import TwoTiers, count_tokens
 from tests.helpers import assert_same_rows, final_plan
 from tests.llm.samples import ODD_DOCUMENTS, prose
 from tests.llm.test_packing import tokenizer_path
 
-BYTE_LEVEL = "byte_bpe_50k.json"
+BYTE_LEVEL, WORD_LEVEL = "byte_bpe_50k.json", "word_bpe_49k.json"
+SENTENCE_PIECES = "piece_bpe_32k.model"
 NO_ENTRIES = pa.schema({"piece": pa.string(), "length": pa.int32()}).empty_table()
 
 
@@ -32,19 +35,46 @@ def plain_counts(texts, name=BYTE_LEVEL):
 def jumbles(n_texts):
     """Made-up texts that put every kind of boundary next to every other."""
     parts = [*"  ''\n\r\t.!<|>aZs1é中٣²😀\0", "'ll", "'re", "the", "<|endoftext|>", "<|endof"]
+    parts += ["▁", "Σ", "İ", "\v", "\f", "<s>", "<|startoftext|>"]
     parts += map(chr, [0x1C, 0x85, 0xA0, 0x301, 0x180E, 0x2003, 0x200B, 0x2028, 0x3000, 0xFEFF])
     chance = random.Random(0)
     return ["".join(chance.choices(parts, k=chance.randrange(12))) for _ in range(n_texts)]
 
 
-def test_every_boundary_is_cut_safely_while_the_cache_turns_over(monkeypatch):
+@pytest.mark.parametrize("name", [BYTE_LEVEL, WORD_LEVEL, SENTENCE_PIECES])
+def test_every_boundary_is_cut_safely_while_the_cache_turns_over(monkeypatch, name):
     monkeypatch.setattr(token_counts, "_CACHE_GENERATION", 3000)
-    tiers, texts = TwoTiers(load_counter(tokenizer_path(BYTE_LEVEL)), NO_ENTRIES), jumbles(40_000)
+    tiers, texts = TwoTiers(load_counter(tokenizer_path(name)), NO_ENTRIES), jumbles(40_000)
+    texts += [""] * 1000
     blocks = (pa.array(texts)[at : at + 1000] for at in range(0, len(texts), 1000))
-    assert [n for block in blocks for n in tiers.count(block).to_pylist()] == plain_counts(texts)
+    counts = [n for block in blocks for n in tiers.count(block).to_pylist()]
+    assert counts == plain_counts(texts, name)
     assert tiers._old and len(tiers._young) < 3000
 
 
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [(WORD_LEVEL, ["a", "b.", "c", "d"]), (SENTENCE_PIECES, [" a", " b.\nc", "d "])],
+)
+def test_other_tokenizers_are_looked_up_word_by_word(name, expected):
+    pieces, bounds = load_counter(tokenizer_path(name)).cut(pa.array(["", " a  b.\nc d "]))
+    assert (pieces.to_pylist(), bounds.tolist()) == (expected, [0, 0, len(expected)])
+
+
+@pytest.mark.parametrize(
+    "change",
+    [
+        {"pre_tokenizer": None},
+        {"pre_tokenizer": {"type": "ByteLevel", "add_prefix_space": True, "trim_offsets": True}},
+        {"normalizer": {"type": "Replace", "pattern": {"String": "a b"}, "content": "c"}},
+    ],
+)
+def test_texts_stay_whole_if_a_tokenizer_may_join_words(tmp_path, change):
+    settings = json.loads(Path(tokenizer_path(WORD_LEVEL)).read_bytes()) | change
+    (tmp_path / "changed.json").write_text(json.dumps(settings))
+    assert type(load_counter(str(tmp_path / "changed.json"))) is Counter
+
+
 def test_pieces_are_the_tokenizers_own_pre_tokens_all_over_unicode():
     points = [point for point in range(0, sys.maxunicode, 53) if not 0xD800 <= point < 0xE000]
     text = "".join(f"a{chr(point)}1{chr(point)}!  {chr(point)}\n" for point in points)
@@ -63,7 +93,7 @@ def test_only_what_both_tiers_miss_is_encoded(monkeypatch):
     assert encoded == [" rare", " new"]
 
 
-@pytest.mark.parametrize("name", [BYTE_LEVEL, "word_bpe_49k.json", "piece_bpe_32k.model"])
+@pytest.mark.parametrize("name", [BYTE_LEVEL, WORD_LEVEL, SENTENCE_PIECES])
 def test_odd_and_long_texts_are_counted_without_a_shuffle(documents, name):
     rows = [*ODD_DOCUMENTS, *enumerate([*jumbles(200), prose(0, 60_000), "x" * 20_000, " " * 5000])]
     counts = count_tokens(documents(rows), tokenizer_path(name), table_size=500, preview_bytes=1)
