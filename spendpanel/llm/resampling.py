@@ -25,7 +25,7 @@ from spendpanel.llm.blocks import (
     starts_of,
     text_blocks,
 )
-from spendpanel.llm.corpus import texts
+from spendpanel.llm.corpus import by_identity, select_rows, texts
 from spendpanel.llm.hashed_features import FeatureHasher
 from spendpanel.operators.joins import stack
 from spendpanel.operators.ranking import with_rank
@@ -108,21 +108,36 @@ def resample(
     are drawn or left one by one. An empty target is spread evenly over the buckets, no documents
     give no rows, and other columns of either table are ignored.
     """
-    if not 0 <= percent <= 100:
-        raise ValueError("percent must be from 0 to 100")
+    _check_percent(percent)
     weights = importance_weights(documents, fit_gains(documents, target, n_buckets))
-    noisy = {"score": F.col("weight") + gumbel_noise(seed), "row": F.monotonically_increasing_id()}
-    scored = materialize_as_table(weights.withColumns(noisy))
-    is_eligible = F.col("n_words") >= min_words
-    eligible = scored.where(is_eligible)
-    n_eligible = eligible.count()
-    is_drawn = is_eligible & among_best(eligible, n_eligible * percent // 100, n_eligible)
+    scored, is_drawn = _draw(weights, percent, min_words, seed)
     ranked = with_rank(scored.where(is_drawn), _order(), "rank")
     return stack([ranked, scored.where(~is_drawn)]).select(
         "doc_id", "n_features", "weight", "score", "rank", "n_words"
     )
 
 
+def keep_drawn(
+    documents: DataFrame,
+    target: DataFrame,
+    percent: int = 25,
+    min_words: int = 20,
+    seed: int = 7,
+    n_buckets: int = 10_000,
+) -> DataFrame:
+    """The rows that ``resample`` draws, with all their columns, whatever those are called.
+
+    As no ranks are needed, nothing but the bracket is sorted. Rows with the same id and text all
+    stay if one of them is drawn, while another text under that id is decided on its own.
+    """
+    _check_percent(percent)
+    weights = importance_weights(by_identity(documents), fit_gains(documents, target, n_buckets))
+    known = weights.withColumns({"identity": F.col("doc_id"), "doc_id": F.col("doc_id.doc_id")})
+    scored, is_drawn = _draw(known, percent, min_words, seed)
+    drawn = scored.where(is_drawn).selectExpr("identity AS doc_id")
+    return select_rows(documents, drawn.distinct(), keep=True)
+
+
 def among_best(scored: DataFrame, n_best: int, n_rows: int) -> Column:
     """A condition that exactly the ``n_best`` first of these ``n_rows`` stored rows meet."""
     if not n_best:
@@ -151,6 +166,21 @@ def find_bracket(scored: DataFrame, n_best: int, n_rows: int) -> tuple[int, int,
         margin = 4 * max(margin, 1 / n_rows)
 
 
+def _check_percent(percent: int) -> None:
+    if not 0 <= percent <= 100:
+        raise ValueError("percent must be from 0 to 100")
+
+
+def _draw(weights: DataFrame, percent: int, min_words: int, seed: int) -> tuple[DataFrame, Column]:
+    """The stored rows with their ``score``, and the condition that the drawn ones meet."""
+    noisy = {"score": F.col("weight") + gumbel_noise(seed), "row": F.monotonically_increasing_id()}
+    scored = materialize_as_table(weights.withColumns(noisy))
+    is_eligible = F.col("n_words") >= min_words
+    eligible = scored.where(is_eligible)
+    n_eligible = eligible.count()
+    return scored, is_eligible & among_best(eligible, n_eligible * percent // 100, n_eligible)
+
+
 def _order() -> list[Column]:
     """Best first. The stored ``row`` number parts repeated rows, so that no two tie."""
     doc_id = F.col("doc_id")

@@ -13,7 +13,7 @@ import pytest
 
 from spendpanel.llm import resampling
 from spendpanel.llm.hashed_features import FeatureHasher
-from spendpanel.llm.resampling import among_best, find_bracket, resample
+from spendpanel.llm.resampling import among_best, find_bracket, keep_drawn, resample
 from tests.helpers import assert_same_rows, tuples
 from tests.llm.samples import ODD_DOCUMENTS, prose
 
@@ -68,6 +68,17 @@ def test_the_draw_matches_a_full_sort(documents, table, percent, min_words):
     assert_same_rows(drawn, plain_resample(rows, target, percent, min_words))
 
 
+def test_the_drawn_documents_are_kept_whole_even_if_ids_repeat(documents, table):
+    target = [prose(n, 60, TARGET_SYLLABLES) for n in range(40)]
+    rows = [(n, prose(n, 15 + n % 20)) for n in range(80)] + ODD_DOCUMENTS
+    rows += [(n, prose(n or 0, 50, TARGET_SYLLABLES)) for n in (*range(1, 12), None, None)]
+    ranks = [row[4] for row in plain_resample(rows, target)]
+    drawn = {row for row, rank in zip(rows, ranks, strict=True) if rank}
+    kept = keep_drawn(documents(rows), table("text string", zip(target)))
+    assert_same_rows(kept, documents([row for row in rows if row in drawn]))
+    assert keep_drawn(documents([]), documents([])).isEmpty()
+
+
 def test_an_empty_target_still_gives_a_draw(documents):
     rows = [(n, prose(n, 30)) for n in range(9)]
     assert_same_rows(resample(documents(rows), documents([])), plain_resample(rows, []))
