@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendpanel import plans
+from spendpanel.operators.differences import table_changes
 from spendpanel.plans.deliveries.intake import heap_in_folder, take_in
 from spendpanel.plans.study.refresh import FIGURE_KEY, refresh_costs, result_changes
 from spendpanel.plans.study.run import describe_stages, run_study
 from spendpanel.session import build_session
 from spendpanel.sources import tables
 from spendpanel.sources.encodings import WINDOWS_WESTERN
-from spendpanel.sources.ingest import EXPORTS, Tolerance, import_csv
+from spendpanel.sources.ingest import EXPORTS, Tolerance, header_search, import_csv
 from spendpanel.sources.store import Store
 from spendpanel.streaming import elections, ledger, loyalty
 
@@ -59,7 +60,15 @@ def main(arguments: Sequence[str] | None = None) -> None:
 def _run(spark: SparkSession, options: argparse.Namespace) -> None:
     job = find_jobs()[options.job]
     stores_tables = "out_dir" in inspect.signature(job).parameters
-    result = job(spark, options.data_dir, *([options.out_dir] if stores_tables else []))
+    _deliver(job(spark, options.data_dir, *([options.out_dir] if stores_tables else [])), options)
+
+
+def _diff(spark: SparkSession, options: argparse.Namespace) -> None:
+    stored = Store(spark, options.out_dir)[options.table]
+    _deliver(table_changes(stored.previous(), stored.read(), options.keys), options)
+
+
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.save:
         result.write.parquet(options.save)
     else:
@@ -97,6 +106,7 @@ def _recover(spark: SparkSession, options: argparse.Namespace) -> None:
 def _import(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.max_rejected and not options.report_dir:
         raise SystemExit("--max-rejected needs --report-dir, where the rejected lines are kept")
+    searches = options.find_header or options.alias
     import_csv(
         spark,
         options.table,
@@ -106,6 +116,7 @@ def _import(spark: SparkSession, options: argparse.Namespace) -> None:
         options.append,
         options.legacy_encoding,
         Tolerance(options.report_dir, options.max_rejected) if options.report_dir else None,
+        header_search(options.table, dict(options.alias)) if searches else None,
     )
 
 
@@ -159,6 +170,14 @@ def _parser() -> argparse.ArgumentParser:
     recover.add_argument("out_dir", help="folder of stored tables")
     recover.set_defaults(action=_recover)
 
+    diff = commands.add_parser("diff", help="list what a stored table's last replacement changed")
+    diff.add_argument("table")
+    diff.add_argument("out_dir", help="folder of stored tables")
+    diff.add_argument("--keys", nargs="+", required=True, help="columns that identify a row")
+    diff.add_argument("--save", help="write the changes to this new Parquet folder")
+    diff.add_argument("--rows", type=int, default=100, help="changes to show when not saving")
+    diff.set_defaults(action=_diff)
+
     load = commands.add_parser("import", help="store a CSV export as an input table")
     load.add_argument("table", choices=EXPORTS)
     load.add_argument("csv_path", help="a CSV file, or a folder of them")
@@ -166,6 +185,15 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--multi-line", action="store_true", help="allow line breaks inside quotes")
     load.add_argument("--append", action="store_true", help="add to the ledger or share table")
     load.add_argument("--legacy-encoding", default=WINDOWS_WESTERN, help="for files not in UTF-8")
+    load.add_argument("--find-header", action="store_true", help="allow titles and any separator")
+    load.add_argument(
+        "--alias",
+        nargs=2,
+        action="append",
+        default=[],
+        metavar=("SPELLING", "NAME"),
+        help="another name for a column; implies --find-header",
+    )
     load.add_argument("--report-dir", help="list all bad lines and cells in this folder")
     load.add_argument("--max-rejected", type=float, default=0.0, help="share of bad lines allowed")
     load.set_defaults(action=_import)

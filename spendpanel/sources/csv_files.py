@@ -5,8 +5,8 @@ of each wanted column is looked up per file, and the lines get those places by a
 therefore serves any number of differing headers.
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,6 +24,7 @@ from spendpanel.sources.delivered import (
     unquote,
 )
 from spendpanel.sources.encodings import WINDOWS_WESTERN
+from spendpanel.sources.header_search import SEPARATORS, YEAR_NAME, HeaderSearch
 from spendpanel.sources.tables import MissingColumnsError
 from spendpanel.sources.text_files import is_blank, scan_files
 
@@ -51,10 +52,21 @@ class Dialect:
         bare = trim_padding(unquote(trim_padding(field))) if self.trims else unquote(field)
         return missing_as_null(bare)
 
+    def names(self, line: Column) -> Column:
+        """The trimmed names in a header line, or null if its quoting is broken."""
+        return F.transform(self.split(line), lambda name: trim_padding(unquote(trim_padding(name))))
+
+    def has_figure(self, line: Column) -> Column:
+        """Whether any field after the first has a digit and no letter."""
+        separator = self.separator
+        return line.rlike(rf"{separator}[^\p{{L}}\d{separator}]*+\d\P{{L}}*?({separator}|$)")
+
     @property
     def padding(self) -> str:
         """The pattern of what may stand between a separator and a quote."""
-        return r"[ \t]*+" if self.trims else ""
+        if not self.trims:
+            return ""
+        return " *+" if "\t" in self.separator else r"[ \t]*+"
 
 
 COMMA = Dialect(",", trims=False)
@@ -67,6 +79,9 @@ class CsvFiles:
     ``headers`` has each ``file``'s trimmed column names, as the array ``header``. With
     ``multi_line``, quoted fields may hold line breaks; a large file is still read by many tasks.
     A file's ``encoding`` is UTF-8 or, if its bytes rule that out, the one-byte ``legacy_encoding``.
+
+    With a ``search``, each file has a ``separator`` of its own and may have titles above its
+    header. The dialect's separator is preferred where several fit equally well.
     """
 
     def __init__(
@@ -76,16 +91,25 @@ class CsvFiles:
         dialect: Dialect = COMMA,
         multi_line: bool = False,
         legacy_encoding: str = WINDOWS_WESTERN,
+        search: HeaderSearch | None = None,
     ):
+        separators = "".join(dict.fromkeys(dialect.separator + (SEPARATORS if search else "")))
         self.dialect = dialect
-        join_lines = partial(_join_quoted_breaks, dialect=dialect) if multi_line else None
+        self._variants = [replace(dialect, separator=separator) for separator in separators]
+        at_any = replace(dialect, separator=separators)
+        join_lines = partial(_join_quoted_breaks, dialect=at_any) if multi_line else None
         self._files = scan_files(
             spark, path, not multi_line, join_lines, legacy_encoding=legacy_encoding
         )
-        fields = dialect.split(F.col("header_text"))
-        names = F.transform(fields, lambda name: trim_padding(unquote(trim_padding(name))))
-        headed = self._files.headers.where("header_text IS NOT NULL")
-        parsed = {"header": names, "has_zero_bytes": F.col("header_text").contains("\0")}
+        text = F.col("header_text")
+        parsed = {"header": dialect.names(text), "has_zero_bytes": text.contains("\0")}
+        if search:
+            best = partial(_best_reading, search, self._variants)
+            self._files = self._files.with_headers_at(
+                lambda line: F.when(search.is_worth_splitting(line), best(line)["fits"])
+            )
+            parsed |= {name: best(text)[name] for name in ("header", "separator")}
+        headed = self._files.headers.where(text.isNotNull())
         self.headers = headed.withColumns(parsed).drop("header_text")
 
     def require(self, names: Sequence[str] = (), width: int | None = None) -> "CsvFiles":
@@ -106,10 +130,8 @@ class CsvFiles:
         ``among`` picks the headers that count. Years have four digits, so at most 10,000 leave the
         cluster.
         """
-        years = F.transform(
-            "header",
-            lambda name: F.regexp_extract(name, r"\A[xX]?([0-9]{4})\z", 1).try_cast("int"),
-        )
+        years = F.transform("header", lambda own: F.regexp_extract(own, YEAR_NAME, 1))
+        years = years.try_cast("array<int>")
         named = self.headers.where(F.lit(among)).select(F.explode(years))
         found = named.dropna().distinct().collect()
         places = {year: F.array_position(years, year) for (year,) in sorted(found)}
@@ -126,7 +148,8 @@ class CsvFiles:
 
         A line with invalid bytes, broken quoting or another number of fields than its header is an
         error, whichever columns or rows a query goes on to use. With ``has_footnotes``, such a line
-        is left out instead if none of its later fields is a figure.
+        is left out instead if none of its later fields is a figure. A line above the header is a
+        title, unless it has the header's width and a figure: that too is an error.
         """
         return self._read(positions, has_footnotes, F.lit(None), _refusal()).drop(FAULT)
 
@@ -159,16 +182,17 @@ class CsvFiles:
                 "file_fault": F.concat(F.lit("file "), file_fault),
             }
         )
-        line, separator = F.col("raw_text"), self.dialect.separator
+        line = F.col("raw_text")
         lines = (
             self._files.lines_with(layouts.drop("header"))
-            .where((F.col("file_line") > F.col("header_line")) & ~is_blank(line))
-            .withColumn("fields", self.dialect.split(line))
+            .where((F.col("file_line") != F.col("header_line")) & ~is_blank(line))
+            .withColumn("fields", self._by_separator(lambda own: own.split(line)))
         )
         picked = F.transform("places", lambda place: F.try_element_at("fields", place))
         texts = F.transform(picked, lambda field: self.dialect.text(field))
-        figure = rf"{separator}[^\p{{L}}\d{separator}]*+\d\P{{L}}*?({separator}|$)"
-        is_data = line.rlike(figure) if has_footnotes else F.lit(True)
+        has_figure = self._by_separator(lambda own: own.has_figure(line))
+        is_data = F.when(_is_above_header(), has_figure & (F.size("fields") == F.col("width")))
+        is_data = is_data.otherwise(has_figure if has_footnotes else True)
         # Spark can neither prune a generator nor move a filter on its output below it.
         row = F.when(_reason().isNull(), F.array(texts)).when(is_data, if_faulty)
         origin = F.struct("file", "file_line", "place", "modified").alias(ORIGIN)
@@ -177,6 +201,12 @@ class CsvFiles:
         cells = (F.get("texts", place).alias(name) for place, name in enumerate(positions))
         return lines.withColumn("texts", F.explode(row)).select(*cells, origin, fault)
 
+    def _by_separator(self, value: Callable[[Dialect], Column]) -> Column:
+        chosen = value(self.dialect)
+        for other in self._variants[1:]:
+            chosen = F.when(F.col("separator") == other.separator, value(other)).otherwise(chosen)
+        return chosen
+
 
 def header_fault(names: Sequence[str] = (), width: int | None = None) -> Column:
     """Why a row of ``CsvFiles.headers`` lacks these columns or this width; null if it has them."""
@@ -189,12 +219,33 @@ def header_fault(names: Sequence[str] = (), width: int | None = None) -> Column:
     )
 
 
+def _best_reading(search: HeaderSearch, dialects: Sequence[Dialect], line: Column) -> Column:
+    """A line's ``header`` at the ``separator`` that ``fits``, or else gives the most names."""
+
+    def judged(header: Column, place: Column) -> Column:
+        return F.struct(
+            search.fits(header).alias("fits"),
+            F.array_size(header).alias("width"),
+            (-place).alias("preference"),
+            F.lit([dialect.separator for dialect in dialects])[place].alias("separator"),
+            header.alias("header"),
+        )
+
+    headers = F.array(*(search.respelled(dialect.names(line)) for dialect in dialects))
+    return F.array_max(F.transform(headers, judged))
+
+
+def _is_above_header() -> Column:
+    return F.col("file_line") < F.col("header_line")
+
+
 def _reason() -> Column:
     """What is wrong with a split line; null if nothing is."""
     counted = F.format_string("%d fields instead of %d", F.size("fields"), "width")
     return F.coalesce(
         "file_fault",
         F.when(~F.is_valid_utf8("raw_text"), INVALID_BYTES)
+        .when(_is_above_header(), "figures above the header")
         .when(F.col("fields").isNull(), "broken quoting")
         .when(F.size("fields") != F.col("width"), counted),
     )
@@ -212,7 +263,7 @@ def _join_quoted_breaks(lines: DataFrame, dialect: Dialect) -> DataFrame:
     only the lines of these spans are shuffled. A pair that does not open and close a field stays
     apart, and is refused later.
     """
-    line, separator, padding = F.col("raw_text"), dialect.separator, dialect.padding
+    line, separator, padding = F.col("raw_text"), f"[{dialect.separator}]", dialect.padding
     n_quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
     ends = lines.where(n_quotes % 2 == 1).select(
         "file",

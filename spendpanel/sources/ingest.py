@@ -1,6 +1,6 @@
 """Turning the sources' CSV exports into the input tables that the jobs read."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 from typing import NamedTuple
 
@@ -14,6 +14,7 @@ from spendpanel.sources.csv_files import COMMA, ORIGIN, SEMICOLON, CsvFiles, Dia
 from spendpanel.sources.delivered import header_position
 from spendpanel.sources.encodings import WINDOWS_WESTERN
 from spendpanel.sources.folders import exists
+from spendpanel.sources.header_search import HeaderSearch
 from spendpanel.sources.screening import Layout, Screened, screen
 from spendpanel.sources.store import Store
 
@@ -104,6 +105,16 @@ EXPORTS = {
 }
 
 
+def header_search(name: str, aliases: Mapping[str, str] | None = None) -> HeaderSearch:
+    """The ``search`` for files of the input table ``name`` that vary in titles and separators.
+
+    ``aliases`` maps other spellings of column names to the usual ones. Numbers are still read in
+    the table's own format, whatever a file's separator is.
+    """
+    export = EXPORTS[name]
+    return HeaderSearch(export.required, aliases or {}, export in (_STATISTICS, _POPULATION))
+
+
 def read_export(
     spark: SparkSession,
     name: str,
@@ -111,6 +122,7 @@ def read_export(
     multi_line: bool = False,
     after_line: int | None = None,
     legacy_encoding: str = WINDOWS_WESTERN,
+    search: HeaderSearch | None = None,
 ) -> DataFrame:
     """Read a CSV file, or a folder of them, as the input table ``name``.
 
@@ -122,7 +134,7 @@ def read_export(
     at a 62-bit hash of the files' names and times, which keeps separate imports apart.
     """
     export = EXPORTS[name]
-    files = CsvFiles(spark, path, export.dialect, multi_line, legacy_encoding)
+    files = CsvFiles(spark, path, export.dialect, multi_line, legacy_encoding, search)
     layout = export.layout(files.require(export.required, export.width))
     lines = files.read(layout.positions, layout.has_footnotes).withColumns(layout.typed())
     return _as_table(name, lines, files, after_line)
@@ -135,10 +147,11 @@ def screen_export(
     multi_line: bool = False,
     after_line: int | None = None,
     legacy_encoding: str = WINDOWS_WESTERN,
+    search: HeaderSearch | None = None,
 ) -> Screened:
     """Like ``read_export``, but bad lines and files that do not fit are reported, not refused."""
     export = EXPORTS[name]
-    files = CsvFiles(spark, path, export.dialect, multi_line, legacy_encoding)
+    files = CsvFiles(spark, path, export.dialect, multi_line, legacy_encoding, search)
     screened = screen(files, export.layout(files), header_fault(export.required, export.width))
     return screened._replace(rows=_as_table(name, screened.rows, files, after_line))
 
@@ -152,6 +165,7 @@ def import_csv(
     append: bool = False,
     legacy_encoding: str = WINDOWS_WESTERN,
     tolerance: Tolerance | None = None,
+    search: HeaderSearch | None = None,
 ) -> None:
     """Store an export in ``data_dir`` as the input table ``name``, which must not exist yet.
 
@@ -164,7 +178,7 @@ def import_csv(
         raise ValueError(f"{name} has no numbered lines to append to")
     if append and exists(spark, target):
         [after_line] = spark.read.parquet(target).agg(F.max("line_no")).first()
-    given = (spark, name, path, multi_line, after_line, legacy_encoding)
+    given = (spark, name, path, multi_line, after_line, legacy_encoding, search)
     rows = _tolerated(name, screen_export(*given), tolerance) if tolerance else read_export(*given)
     rows.write.parquet(target, mode="append" if append else "error")
 

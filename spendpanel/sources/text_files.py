@@ -6,7 +6,7 @@ neither many files nor one huge file holds anything up.
 """
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -42,6 +42,19 @@ class TextFiles:
         lines = _numbered(self.lines, self.blocks.join(facts, "file"))
         return _decoded(lines, "raw_text", self.legacy_encoding) if self.legacy_encoding else lines
 
+    def with_headers_at(self, is_header: Callable[[Column], Column]) -> "TextFiles":
+        """Move each file's header to its first line that passes a test, if it has such a line."""
+        line = F.col("raw_text")
+        lines = self.lines_with(self.headers.select("file"))
+        passing = lines.where(~is_blank(line) & is_header(line))
+        found = passing.groupBy("file").agg(F.min(F.struct("file_line", line)).alias("found"))
+        moved = {
+            "header_line": F.coalesce("found.file_line", "header_line"),
+            "header_text": F.coalesce("found.raw_text", "header_text"),
+        }
+        headers = self.headers.join(found, "file", "left").withColumns(moved).drop("found")
+        return replace(self, headers=materialize_as_table(headers))
+
 
 def list_files(spark: SparkSession, path: str) -> DataFrame:
     """The address of each ``file`` at or below ``path``, and when it was ``modified``.

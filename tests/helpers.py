@@ -21,6 +21,15 @@ def write_input(folder: Path, table: InputTable, rows: list[dict]) -> None:
     pq.write_table(pa.Table.from_pylist(numbered, schema), table_path(folder, table.name))
 
 
+def write_files(folder: Path, *contents: str | bytes) -> str:
+    """Write bytes, or texts in UTF-8, as the numbered CSV files of a folder."""
+    folder.mkdir(exist_ok=True)
+    for number, content in enumerate(contents):
+        data = content.encode() if isinstance(content, str) else content
+        (folder / f"{number}.csv").write_bytes(data)
+    return str(folder)
+
+
 def connect_duckdb(data_dir: str):
     """A DuckDB connection with a view for each table in the folder."""
     connection = duckdb.connect()
