@@ -20,6 +20,7 @@ from spendpanel.runtime import materialize_as_table
 
 MAX_TILE_ROWS = 4096
 
+_DIGEST_CHARS = 64
 _STEP = "struct<before: string, after: string>"
 _TILE = ["group", "tile"]
 
@@ -90,12 +91,15 @@ def audit_copy(leaves: DataFrame, manifest: DataFrame, key: str, trusted_root: s
 
     That is ``added``, ``missing`` or ``changed``. Only entries whose proof leads to the trusted
     root are believed, so an entry that was forged to match a changed row makes that row ``added``.
-    Repeats count, and null is a key like any other.
+    Repeated rows count, while an entry counts once for its place in the tree, however often it is
+    listed. Null is a key like any other. A row that was taken out together with its entry has no
+    key left to name; ``manifest_gaps`` finds those, and a copy is intact if both find nothing.
     """
-    believed = manifest.where(fold_proof("leaf") == trusted_root)
+    keyed = F.col(key).alias("key"), "leaf"
+    places = _believed(manifest, trusted_root).select(*keyed, _n_siblings("before")).distinct()
     signed = (
-        rows.select(F.col(key).alias("key"), "leaf", F.lit(sign).alias("surplus"))
-        for rows, sign in ((leaves, 1), (believed, -1))
+        rows.select("key", "leaf", F.lit(sign).alias("surplus"))
+        for rows, sign in ((leaves.select(*keyed), 1), (places, -1))
     )
     surplus = stack(signed).groupBy("key", "leaf").agg(F.sum("surplus").alias("surplus"))
     status = F.when(F.min("surplus") > 0, "added").when(F.max("surplus") < 0, "missing")
@@ -103,6 +107,45 @@ def audit_copy(leaves: DataFrame, manifest: DataFrame, key: str, trusted_root: s
     return differing.toDF(key, "status")
 
 
+def manifest_gaps(manifest: DataFrame, trusted_root: str) -> DataFrame:
+    """Where a manifest lacks entries; empty exactly if every leaf under the trusted root has one.
+
+    Each ``path`` lists child numbers, from 0, down from the root to a subtree whose first leaf has
+    no entry that leads to that root. More of that subtree may be missing. An empty manifest lacks
+    the root's own first leaf, whose path is empty.
+
+    The first leaf under a node vouches that the node's later children exist, and the first leaf of
+    each must answer for it. That is one claim and one answer per leaf, met in one aggregate.
+    """
+    slots, own_depth = F.col("slots"), F.col("own_depth")
+    turns = F.transform(slots, lambda slot, depth: F.when(slot > 0, depth + 1))
+    entries = (
+        _believed(manifest, trusted_root)
+        .select(_n_siblings("before").alias("slots"), _n_siblings("after").alias("later"))
+        .withColumn("own_depth", F.coalesce(F.array_max(turns), F.lit(0)))
+    )
+    claims = (
+        entries.select("*", F.posexplode("later").alias("depth", "n_later"))
+        .where("depth >= own_depth AND n_later > 0")
+        .selectExpr("slice(slots, 1, depth) AS parent", "explode(sequence(1, n_later)) AS child")
+        .selectExpr("array_append(parent, child) AS path")
+    )
+    of_root = manifest.sparkSession.range(1).selectExpr("CAST(array() AS array<int>) AS path")
+    answers = entries.select(F.slice(slots, 1, own_depth).alias("path"), F.lit(1).alias("answer"))
+    met = stack([claims, of_root, answers]).groupBy("path").agg(F.max("answer").alias("answer"))
+    return met.where("answer IS NULL").select("path")
+
+
+def _believed(manifest: DataFrame, trusted_root: str) -> DataFrame:
+    return manifest.where(fold_proof("leaf") == trusted_root)
+
+
+def _n_siblings(side: str) -> Column:
+    """How many siblings a proof has on one side of its node, on each level from the root down."""
+    counts = F.transform("proof", lambda step: F.length(step[side]) / _DIGEST_CHARS)
+    return F.reverse(counts.cast("array<int>"))
+
+
 def _numbered(nodes: DataFrame, order: Sequence[str]) -> DataFrame:
     """Each ``node`` and its ``row``, with its ``position`` in its group and that one's ``size``."""
     ranked = with_rank_and_size(nodes, order, "rank", "size", ["group"])

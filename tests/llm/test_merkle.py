@@ -7,7 +7,15 @@ import pytest
 from pyspark.sql import functions as F
 
 from spendpanel.llm import merkle
-from spendpanel.llm.merkle import audit_copy, build_manifest, leaf_hash, proof_digest, verify_leaves
+from spendpanel.llm.merkle import (
+    audit_copy,
+    build_manifest,
+    leaf_hash,
+    manifest_gaps,
+    proof_digest,
+    verify_leaves,
+)
+from spendpanel.runtime import materialize_as_table
 from tests.helpers import assert_same_rows, final_plan, shuffle_sizes
 from tests.llm.samples import ODD_DOCUMENTS, prose
 
@@ -101,3 +109,29 @@ def test_a_group_of_identical_rows_is_spread_over_tasks(spark, monkeypatch, sett
     assert "SinglePartition" not in final_plan(manifest)
     large = [sizes for sizes in shuffle_sizes(manifest) if sum(sizes) > 9999]
     assert large and all(max(sizes) < 0.4 * sum(sizes) for sizes in large)
+
+
+@pytest.mark.parametrize(
+    ("fan_out", "paths"),
+    [
+        (2, [[], [0, 0, 0, 1], [0, 0, 1], [0, 0, 1, 1], [0, 1], [1]]),
+        (3, [[], [0, 0, 1], [0, 0, 2], [0, 1], [0, 1, 1], [1]]),
+    ],
+)
+def test_a_row_cannot_be_taken_out_together_with_its_entry(table, fan_out, paths):
+    # Five equal leaves in one group, and a lone one in another.
+    leaves = [(n // 5, n, plain_leaf(n // 5)) for n in range(6)]
+    rows = table("path int, slots int, leaf string", leaves)
+    manifest = materialize_as_table(build_manifest(rows, "path", "slots", fan_out))
+    root = manifest.first().root
+    assert manifest_gaps(manifest.union(manifest), root).isEmpty()
+    for lost, path in enumerate(paths):
+        assert_same_rows(manifest_gaps(manifest.where(f"slots != {lost}"), root), [(path,)])
+    assert_same_rows(manifest_gaps(manifest, digest("another root")), [([],)])
+
+
+def test_a_row_cannot_be_repeated_together_with_its_entry(table):
+    rows = table("doc_id long, leaf string", [(n, plain_leaf(n)) for n in (1, 1, 2)])
+    manifest = materialize_as_table(build_manifest(rows, "doc_id", "doc_id"))
+    padded = (own.union(own.where("doc_id = 2")) for own in (rows, manifest))
+    assert_same_rows(audit_copy(*padded, "doc_id", manifest.first().root), [(2, "added")])
