@@ -1,5 +1,6 @@
 """Cutting texts into the pieces that a tokenizer encodes independently of each other."""
 
+import base64
 import json
 import os
 import re
@@ -12,6 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from sentencepiece import SentencePieceProcessor
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 
 from spendpanel.llm.blocks import split_words, starts_of
@@ -21,6 +23,12 @@ _UNSEEN, _LETTER, _NUMBER, _OTHER, _SPACE = range(5)
 _CLASS_SAMPLES = ((_LETTER, "a"), (_NUMBER, "1"), (_OTHER, "!"))
 _PIECES_PER_CALL = 256
 
+# The split pattern of the public 50k byte-level vocabularies, whose rank files do not carry it.
+RANK_FILE_PATTERN = (
+    r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+)
+# The bytes with which white space can begin in UTF-8.
+_WHITE_SPACE_LEADS = list(b"\t\n\v\f\r \xc2\xe1\xe2\xe3")
 # The sign that sentence-piece models write for a space.
 _SPACE_SIGN = "▁"
 # Steps of a tokenizer that treat a word alike whether or not other words surround it.
@@ -160,9 +168,37 @@ class LeadingSpaceCounter(Counter):
         return pieces, np.searchsorted(starts, bounds)
 
 
+class RankFileCounter(Counter):
+    """For ``.tiktoken`` files that are split by ``RANK_FILE_PATTERN``. They have no special tokens.
+
+    By that pattern, a space before anything but white space always begins a pre-token.
+    """
+
+    def cut(self, texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+        """All pieces in order, and where each text's pieces start and lastly end."""
+        content = b"".join(texts.cast(pa.large_binary()).to_pylist())
+        data, bounds = np.frombuffer(content, np.uint8), starts_of(pc.binary_length(texts))
+        spaces = np.flatnonzero(data[:-1] == ord(" "))
+        offsets = np.union1d(bounds, spaces[~np.isin(data[spaces + 1], _WHITE_SPACE_LEADS)])
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(content)]
+        pieces = pa.Array.from_buffers(pa.large_string(), len(offsets) - 1, buffers)
+        return pieces, np.searchsorted(offsets, bounds)
+
+    def _count_together(self, pieces: list[str]) -> list[int]:
+        return [len(self._library.encode_ordinary(piece)) for piece in pieces]
+
+    @cached_property
+    def _library(self) -> Encoding:
+        lines = (line.split() for line in self._definition.splitlines() if line)
+        ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
+        return Encoding("own", pat_str=RANK_FILE_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
 def load_counter(tokenizer_path: str) -> Counter:
     """The counter for a tokenizer file, which cuts as finely as its settings allow."""
     definition = Path(tokenizer_path).read_bytes()
+    if tokenizer_path.endswith(".tiktoken"):
+        return RankFileCounter(definition, is_json=False)
     if not tokenizer_path.endswith(".json"):
         kind = LeadingSpaceCounter if _has_only_leading_spaces(definition) else Counter
         return kind(definition, is_json=False)

@@ -35,6 +35,8 @@ def count_tokens(
 ) -> DataFrame:
     """Per row: ``doc_id``, and ``n_bytes`` (UTF-8) and ``n_tokens`` of its whole ``text``.
 
+    The tokenizer is a ``.json``, ``.model`` or ``.tiktoken`` file.
+
     Counts are those of the tokenizer's library, without added special tokens, truncation or
     padding. Special strings in a text count as the library counts them. Null and empty texts have
     0 of both. Every row is counted on its own, however long it is and whether or not its id is null
