@@ -138,6 +138,20 @@ def keep_drawn(
     return select_rows(documents, drawn.distinct(), keep=True)
 
 
+def divergence_reduction(
+    documents: DataFrame, drawn: DataFrame, target: DataFrame, n_buckets: int = 10_000
+) -> float:
+    """How much nearer to the target the ``drawn`` texts are than all ``documents``, in nats.
+
+    This is the paper's KL reduction, by which draws can be compared before anything is trained:
+    the divergence from the target's add-one bucket shares to the documents', less that to the drawn
+    ones'. It is negative for a draw that moves away. An empty table has equal shares.
+    """
+    counts = (bucket_counts(rows, n_buckets) + 1.0 for rows in (documents, drawn, target))
+    raw, chosen, wanted = (own / own.sum() for own in counts)
+    return float(wanted @ np.log(chosen / raw))
+
+
 def among_best(scored: DataFrame, n_best: int, n_rows: int) -> Column:
     """A condition that exactly the ``n_best`` first of these ``n_rows`` stored rows meet."""
     if not n_best:

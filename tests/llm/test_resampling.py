@@ -13,7 +13,13 @@ import pytest
 
 from spendpanel.llm import resampling
 from spendpanel.llm.hashed_features import FeatureHasher
-from spendpanel.llm.resampling import among_best, find_bracket, keep_drawn, resample
+from spendpanel.llm.resampling import (
+    among_best,
+    divergence_reduction,
+    find_bracket,
+    keep_drawn,
+    resample,
+)
 from tests.helpers import assert_same_rows, tuples
 from tests.llm.samples import ODD_DOCUMENTS, prose
 
@@ -79,6 +85,27 @@ def test_the_drawn_documents_are_kept_whole_even_if_ids_repeat(documents, table)
     assert keep_drawn(documents([]), documents([])).isEmpty()
 
 
+def plain_divergence(target, texts, n_buckets):
+    t, s = (Counter(chain(*(plain_buckets(x, n_buckets) for x in own))) for own in (target, texts))
+    n_target, n_raw = t.total() + n_buckets, s.total() + n_buckets
+    shares = (((t[k] + 1) / n_target, (s[k] + 1) / n_raw) for k in range(n_buckets))
+    return sum(p * math.log(p / q) for p, q in shares)
+
+
+def test_the_draw_comes_nearer_to_the_target_and_the_rest_moves_away(documents, table):
+    texts = [prose(n, 60, TARGET_SYLLABLES) for n in range(100, 300)]
+    rows = [(n, prose(n, 60, TARGET_SYLLABLES) if n % 4 == 0 else prose(n, 60)) for n in range(200)]
+    corpus, target = documents(rows + ODD_DOCUMENTS), table("text string", zip(texts))
+    drawn = keep_drawn(corpus, target)
+    before, after = (
+        plain_divergence(texts, chain(*tuples(own[["text"]])), 5000) for own in (corpus, drawn)
+    )
+    assert after < before
+    assert divergence_reduction(corpus, drawn, target, 5000) == pytest.approx(before - after)
+    assert divergence_reduction(corpus, corpus.exceptAll(drawn), target, 5000) < 0
+    assert divergence_reduction(*[documents([])] * 3) == 0
+
+
 def test_an_empty_target_still_gives_a_draw(documents):
     rows = [(n, prose(n, 30)) for n in range(9)]
     assert_same_rows(resample(documents(rows), documents([])), plain_resample(rows, []))
