@@ -127,6 +127,11 @@ def recognise(headers: DataFrame) -> DataFrame:
     )
 
 
+def fields_by_kind() -> Column:
+    """A line's fields, split at the separator of its file's ``kind``; null if that is unknown."""
+    return _by_dialect(*(split_fields(F.col("raw_text"), separator) for separator in ",;"))
+
+
 def _by_dialect(at_commas: Column, at_semicolons: Column) -> Column:
     kind = F.col("kind")
     return F.when(kind == "election", at_semicolons).when(kind != "unknown", at_commas)
@@ -165,8 +170,8 @@ def _load(store: Store, files: TextFiles, intake: int) -> None:
     layouts = materialize_as_table(layouts)
     lines = files.lines_with(layouts).where("raw_text != ''")
     lines = lines.where("file_line > 1 OR kind = 'unknown'")
-    fields = _by_dialect(*(split_fields(F.col("raw_text"), separator) for separator in ",;"))
-    checked = materialize_as_table(judge_lines(lines, fields).drop("file", "block", "place"))
+    judged = judge_lines(lines, fields_by_kind())
+    checked = materialize_as_table(judged.drop("file", "block", "place"))
     typed = {
         kind: rows(checked.where(F.col("kind") == kind), FILE_KEY)
         for kind, rows in ROWS_BY_KIND.items()

@@ -5,6 +5,7 @@ from contextlib import suppress
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendpanel.operators.differences import table_changes
 from spendpanel.operators.joins import join_on, stack
 from spendpanel.plans.covariates.costs import CELL_KEY, NAME_YEAR, build_cost_features, parse_costs
 from spendpanel.plans.deliveries.loads import COST_DELIVERY, load_files
@@ -16,6 +17,7 @@ from spendpanel.sources import tables
 from spendpanel.sources.store import RETIRED, RehearsedStop, Store, content_version, stop_after
 
 FIGURE_KEY = ["model", "term", "statistic"]
+REVISED_STAGES = ("cost_features", "model_frame")
 
 _INPUTS = (
     tables.REPORTED_SHARES,
@@ -43,6 +45,11 @@ def refresh_costs(store: Store, published: DataFrame, files: DataFrame) -> None:
     before it. Only stages that are out of date are computed, so after a stop the same call finishes
     the refresh, and files that bring no new figure change nothing.
     """
+    _revise_stages(store, published, files)
+    ensure_results(store)
+
+
+def _revise_stages(store: Store, published: DataFrame, files: DataFrame) -> None:
     delivered = load_files(store, COST_DELIVERY, files).read()
     revisions = materialize_as_table(winning_revisions(delivered).drop("file_id"))
 
@@ -52,7 +59,16 @@ def refresh_costs(store: Store, published: DataFrame, files: DataFrame) -> None:
 
     store["cost_features"].ensure(revised_features, {"revisions": content_version(revisions)})
     ensure_model_frame(store)
-    ensure_results(store)
+
+
+def stage_changes(store: Store) -> DataFrame:
+    """The ``table_changes`` of each ``stage`` that costs go into, from its last replacement."""
+
+    def changes(stage: str) -> DataFrame:
+        found = table_changes(store[stage].previous(), store[stage].read(), NAME_YEAR)
+        return found.select(F.lit(stage).alias("stage"), "*")
+
+    return stack(map(changes, REVISED_STAGES))
 
 
 def result_changes(store: Store) -> DataFrame:
@@ -80,3 +96,17 @@ def study_revision_refresh(
     restarted = Store(spark, root)
     refresh_costs(restarted, costs, files)
     return result_changes(restarted)
+
+
+def revision_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every cell of the saved cost features and model frame that the delivered revisions change.
+
+    One revised cost also moves the lags and volatility of later years, and can add a row to the
+    frame or take one away. This traces a change in the study's results back to those rows.
+    """
+    reported, population, costs, results, files = tables.read_all(spark, data_dir, _INPUTS)
+    store = Store(spark, out_dir)
+    save_prepared(store, reported, population, costs, results)
+    ensure_model_frame(store)
+    _revise_stages(store, costs, files)
+    return stage_changes(store)

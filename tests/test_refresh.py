@@ -1,5 +1,6 @@
 """A refresh of the stored study survives a stop at any step, and computes nothing twice."""
 
+import statistics
 from collections import Counter
 from contextlib import suppress
 from itertools import product
@@ -8,7 +9,12 @@ import pyarrow.parquet as pq
 import pytest
 
 from spendpanel import cli
-from spendpanel.plans.study.refresh import refresh_costs, result_changes, store_loyalty_study
+from spendpanel.plans.study.refresh import (
+    refresh_costs,
+    result_changes,
+    revision_changes,
+    store_loyalty_study,
+)
 from spendpanel.sources import tables
 from spendpanel.sources.store import STEPS, RehearsedStop, Store, StoredTable, stop_after
 from tests.helpers import assert_same_rows, tuples, write_input
@@ -78,3 +84,18 @@ def test_figures_that_come_or_go_are_null_on_the_other_side(spark, table):
     expected = [("kept", 1.0, 3.0), ("gone", 2.0, None), ("new", None, 4.0)]
     expected += [("undefined", None, None)]
     assert_same_rows(result_changes(store).drop("model", "statistic"), expected)
+
+
+def test_one_revised_cost_is_traced_through_both_stages(spark, inputs, tmp_path):
+    found = revision_changes(spark, str(tmp_path))
+    cells = found.where("stage = 'cost_features'").selectExpr(
+        "mun_name", "fiscal_year", "column", "value_before", "double(value_after)"
+    )
+    revised = {"total_cost": 300.0, "hcpi_diff": 150.0, "hcpi_pct": 1.0, "hcpi_change": 1.0}
+    revised["hcpi_vol3"] = statistics.stdev([100, 150, 300])
+    earlier = {"hcpi_vol3": str(statistics.stdev([100, 150]))}
+    assert_same_rows(cells, [("Aby", 2019, key, earlier.get(key), revised[key]) for key in revised])
+    rows = found.where("stage = 'model_frame'").selectExpr(
+        "fiscal_year", "change", "get_json_object(value_after, '$.hcpi_change')"
+    )
+    assert_same_rows(rows, [(2019, "added", "1.0")])

@@ -6,6 +6,7 @@ import pytest
 
 from spendpanel.definitions import definition
 from spendpanel.plans.covariates import costs, results
+from spendpanel.plans.deliveries import columns
 from spendpanel.plans.elections import blocs
 from spendpanel.plans.loyalty import audit as share_audit
 from spendpanel.plans.loyalty import flows, panel, reported, variants
@@ -47,6 +48,7 @@ JOBS = [
     costs.cost_features,
     results.operating_result_cells,
     results.operating_result_features,
+    columns.delivery_columns,
     blocs.bloc_seats,
     blocs.bloc_change,
     blocs.loyalty_by_bloc_change,
