@@ -9,7 +9,8 @@ Neighbours in such an order are candidates, and candidates are compared by their
 vector has the same few neighbours however many share its samples, so a member that everyone holds
 is neither a hot key nor a reason to leave anyone out. The number of orders is doubled until new
 ones stop finding better peers. That is judged for each class of like vectors on its own, so the
-many that find a peer at once cannot end the search for those that need longer.
+many that find a peer at once cannot end the search for those that need longer. Two settled vectors
+are not compared again.
 
 An exact search goes on from there, and compares every pair that could still beat the peer found.
 """
@@ -53,9 +54,9 @@ def nearest_by_overlap(
     unsettled = best.select(*_VECTOR)
     while not unsettled.isEmpty():
         orders = range(orders.stop, 2 * orders.stop)
-        # A peer may be of any class, so a scope is searched whole while any of it is unsettled.
+        # A peer may be of any class, so a scope is sorted whole while any of it is unsettled.
         searched = join_on(vectors, unsettled.select("scope").distinct(), ["scope"], "left_semi")
-        offers = _measure(_neighbours(searched, orders), vectors)
+        offers = _measure(_touching(_neighbours(searched, orders), unsettled), vectors)
         held = best.drop("held").withColumn("is_new", F.lit(False))
         best = materialize_as_table(_choose(offers.unionByName(held)))
         unsettled = materialize_as_table(_gaining(join_on(best, unsettled, _VECTOR, "left_semi")))
@@ -118,6 +119,12 @@ def _neighbours(vectors: DataFrame, orders: range) -> DataFrame:
     return beside.select(*_VECTOR, F.explode("before").alias("other"))
 
 
+def _touching(pairs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The pairs with a ``wanted`` vector on either side, which is put first."""
+    both_ways = pairs.selectExpr("scope", "stack(2, id, other, other, id) AS (id, other)")
+    return join_on(both_ways.where("id != other"), wanted, _VECTOR, "left_semi")
+
+
 def _possibly_better(vectors: DataFrame, best: DataFrame) -> DataFrame:
     """Pair each vector with all that could overlap it more than its ``best`` peer does.
 

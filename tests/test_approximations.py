@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
+from spendpanel.operators import similarity
 from spendpanel.plans.market import peers, sketches
 from tests.helpers import assert_same_rows, records, tuples
 
@@ -150,3 +151,22 @@ def test_many_easy_buyers_do_not_end_the_search_for_diversified_ones(table):
     ]
     near_best = np.mean(np.array(shortfalls) <= 0.05)
     assert near_best >= 0.95
+
+
+def test_settled_buyers_are_not_compared_with_each_other_again(table, monkeypatch):
+    measure, n_pairs = similarity._measure, []
+
+    def counting(pairs, vectors):
+        n_pairs.append(pairs.count())
+        return measure(pairs, vectors)
+
+    # One buyer stays unsettled for a second doubling, which has two orders.
+    monkeypatch.setattr(similarity, "_FIRST_ORDERS", 1)
+    monkeypatch.setattr(similarity, "_measure", counting)
+    monkeypatch.setattr(
+        similarity, "_gaining", lambda best: best[["scope", "id"]].limit(3 - len(n_pairs))
+    )
+    rows = [(str(n), str(n // 2), 2020, 1.0) for n in range(200)]
+    purchases = table("municipality string, supplier string, fiscal_year int, revenue double", rows)
+    assert peers.nearest_buyers(purchases).where("overlap = 1").count() == 200
+    assert 0 < n_pairs[2] <= 2 * 4 and n_pairs[1] > 200
