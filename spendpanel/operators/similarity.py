@@ -5,30 +5,34 @@ they draw the same weighted MinHash sample with probability s / (2 - s) (Ioffe,
 Sampling, Weighted Minhash and L1 Sketching", 2010). Sorting all vectors by a run of such samples
 therefore tends to put similar ones side by side, and every member can contribute to that.
 
-Neighbours in such an order are candidates, and candidates are compared by their true overlap. A
-vector has the same few neighbours however many share its samples, so a member that everyone holds
-is neither a hot key nor a reason to leave anyone out. The number of orders is doubled until new
-ones stop finding better peers. That is judged for each class of like vectors on its own, so the
-many that find a peer at once cannot end the search for those that need longer. Two settled vectors
-are not compared again.
+Vectors are sorted with their weights, so each is compared with its neighbours where it stands, and
+only the closest of all orders goes on to have its true overlap measured. A vector has the same
+number of neighbours however many share its samples, so a member that everyone holds is neither a
+hot key nor a reason to leave anyone out. Each pass takes new orders and looks further along them,
+until that stops finding better peers. This is judged for each class of like vectors on its own, so
+the many that find a peer at once cannot end the search for those that need longer. Two settled
+vectors are not compared again.
 
 An exact search goes on from there, and compares every pair that could still beat the peer found.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from collections.abc import Iterator
+from functools import partial
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendpanel.functions.arithmetic import or_zero
 from spendpanel.operators.joins import join_in_tiles, join_on, with_group_values
 from spendpanel.operators.ranking import with_running_sum
-from spendpanel.runtime import materialize_as_table, spread
+from spendpanel.operators.sparse_vectors import KEY_BITS, closest_within, with_sort_keys
+from spendpanel.runtime import Passes, materialize_as_table
 
-# A class is settled when a doubling gains more than GAIN for at most UNSETTLED of its entities.
+# A class is settled when a pass gains more than GAIN for at most UNSETTLED of its entities.
 GAIN, UNSETTLED = 0.04, 0.04
 
 _FIRST_ORDERS = 8
-_SAMPLES_PER_ORDER = 6
-_NEIGHBOURS_PER_SIDE = 2
+_NEIGHBOURS_PER_SIDE = (8, 64, 512, 4096)
 _OVERLAP_BANDS = 4
 _HASH_BITS = 57
 _HOLDERS_PER_TILE = 1000
@@ -48,15 +52,16 @@ def nearest_by_overlap(
     """
     named = weights.select(entity, scope, F.xxhash64(member), weight)
     vectors = materialize_as_table(_with_ids(named.toDF("entity", "scope", "member", "weight")))
-    orders = range(_FIRST_ORDERS)
-    pairs = _heaviest_holders(vectors).union(_neighbours(vectors, orders))
-    best = materialize_as_table(_choose(_measure(pairs, vectors)))
+    packed, passes, scratch = materialize_as_table(_packed(vectors)), _passes(), Passes()
+    pairs = _neighbours(packed.withColumn("bar", F.lit(0.0)), *next(passes), scratch)
+    best = materialize_as_table(_choose(_measure(_heaviest_holders(vectors).union(pairs), vectors)))
     unsettled = best.select(*_VECTOR)
     while not unsettled.isEmpty():
-        orders = range(orders.stop, 2 * orders.stop)
         # A peer may be of any class, so a scope is sorted whole while any of it is unsettled.
-        searched = join_on(vectors, unsettled.select("scope").distinct(), ["scope"], "left_semi")
-        offers = _measure(_touching(_neighbours(searched, orders), unsettled), vectors)
+        searched = join_on(packed, unsettled.select("scope").distinct(), ["scope"], "left_semi")
+        bars = join_on(best, unsettled, _VECTOR, "left_semi").selectExpr(*_VECTOR, "overlap AS bar")
+        pairs = _neighbours(join_on(searched, bars, _VECTOR, "left"), *next(passes), scratch)
+        offers = _measure(_touching(pairs, unsettled), vectors)
         held = best.drop("held").withColumn("is_new", F.lit(False))
         best = materialize_as_table(_choose(offers.unionByName(held)))
         unsettled = materialize_as_table(_gaining(join_on(best, unsettled, _VECTOR, "left_semi")))
@@ -88,35 +93,38 @@ def _heaviest_holders(vectors: DataFrame) -> DataFrame:
     return with_group_values(vectors, ["scope", "member"], other=heaviest).select(*_VECTOR, "other")
 
 
-def _sample(number: int) -> Column:
-    """Aggregate: one consistent weighted sample of a vector, as a hash of member and level."""
-
-    def uniform(draw: int) -> str:
-        bits = f"shiftrightunsigned(xxhash64(seed, {5 * number + draw}), 12)"
-        return f"(({bits} + 0.5D) / {2**52}D)"
+def _packed(vectors: DataFrame) -> DataFrame:
+    """Each vector as one row. Members and weights take 32 bits each, enough for estimates."""
+    entry = "struct(hash(member) AS member, float(weight) AS weight)"
+    listed = vectors.groupBy(*_VECTOR).agg(F.expr(f"sort_array(collect_list({entry})) AS entries"))
+    return listed.selectExpr(*_VECTOR, "entries.member AS members", "entries.weight AS weights")
 
-    rate, phase = f"(-ln({uniform(0)} * {uniform(1)}))", uniform(2)
-    level = f"floor(ln(weight) / {rate} + {phase})"
-    cost = f"ln(-ln({uniform(3)} * {uniform(4)})) - {rate} * ({level} - {phase} + 1)"
-    return F.expr(f"min_by(hash(member, {level}), {cost}) AS sample_{number}")
 
-
-def _neighbours(vectors: DataFrame, orders: range) -> DataFrame:
-    """Pair the vectors that stand close in each of these orders."""
-    sampled = (
-        spread(vectors, *_VECTOR)
-        .withColumn("order", F.expr(f"explode(sequence({orders.start}, {orders.stop - 1}))"))
-        .withColumn("seed", F.xxhash64("member", "order"))
-        .groupBy(*_VECTOR, "order")
-        .agg(*map(_sample, range(_SAMPLES_PER_ORDER)))
+def _passes() -> Iterator[tuple[range, int]]:
+    """Each pass's orders and neighbours per side. Sorting costs most, so orders are added last."""
+    orders = range(_FIRST_ORDERS)
+    for reach in _NEIGHBOURS_PER_SIDE[:-1]:
+        yield orders, reach
+        orders = range(orders.stop, orders.stop + len(orders))
+    while True:
+        yield orders, _NEIGHBOURS_PER_SIDE[-1]
+        orders = range(orders.stop, orders.stop + 2 * len(orders))
+
+
+def _neighbours(packed: DataFrame, orders: range, reach: int, scratch: Passes) -> DataFrame:
+    """Pair each vector that has a ``bar`` with its closest neighbour, if that comes up to it."""
+    schema = packed.withColumn("keys", F.lit(None).cast("array<bigint>")).schema
+    keyed = scratch.store(packed.mapInArrow(partial(with_sort_keys, orders=orders), schema))
+    # The top bits keep orders and scopes apart, so that one number decides nearly all of the sort.
+    place = F.expr(f"shiftleft(bigint(hash(scope)) + pos, {KEY_BITS}) | col AS place")
+    placed = keyed.select(*packed.columns, F.posexplode("keys")).select(*packed.columns, place)
+    lined_up = placed.orderBy("place", F.hash("id", "place")).drop("place")
+    found = lined_up.mapInArrow(
+        partial(closest_within, reach=reach),
+        keyed.selectExpr(*_VECTOR, "id AS other", "0D AS estimate").schema,
     )
-    samples = sampled.drop(*_VECTOR, "order").columns
-    ranking = ["order", "scope", *samples, F.xxhash64("id", "order")]
-    sliced = materialize_as_table(sampled).repartitionByRange(*ranking)
-    line = Window.partitionBy("slice", "order", "scope").orderBy(*ranking[2:])
-    before = F.array(*(F.lag("id", k + 1).over(line) for k in range(_NEIGHBOURS_PER_SIDE)))
-    beside = sliced.withColumn("slice", F.spark_partition_id()).withColumn("before", before)
-    return beside.select(*_VECTOR, F.explode("before").alias("other"))
+    closest = F.max(F.struct("estimate", "other"))["other"]
+    return found.groupBy(*_VECTOR).agg(closest.alias("other"))
 
 
 def _touching(pairs: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -178,7 +186,7 @@ def _choose(offers: DataFrame) -> DataFrame:
 
 
 def _gaining(best: DataFrame) -> DataFrame:
-    """The vectors of the classes that the last doubling did not settle.
+    """The vectors of the classes that the last pass did not settle.
 
     A class shares a scope, a magnitude of length and a band of the overlap held. The band parts
     vectors that have a near twin from equally long ones whose peers are all distant.

@@ -2,10 +2,11 @@
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from spendpanel.operators import similarity
+from spendpanel.operators import similarity, sparse_vectors
 from spendpanel.plans.market import peers, sketches
 from tests.helpers import assert_same_rows, records, tuples
 
@@ -170,3 +171,35 @@ def test_settled_buyers_are_not_compared_with_each_other_again(table, monkeypatc
     purchases = table("municipality string, supplier string, fiscal_year int, revenue double", rows)
     assert peers.nearest_buyers(purchases).where("overlap = 1").count() == 200
     assert 0 < n_pairs[2] <= 2 * 4 and n_pairs[1] > 200
+
+
+def test_a_pass_joins_one_candidate_per_buyer_however_far_it_looks(table, monkeypatch):
+    measure, n_pairs = similarity._measure, []
+
+    def counting(pairs, vectors):
+        n_pairs.append(pairs.select(F.sort_array(F.array("id", "other"))).distinct().count())
+        return measure(pairs, vectors)
+
+    monkeypatch.setattr(similarity, "_measure", counting)
+    revenue = MARKET_SHAPES["8 of 24"](np.random.default_rng(0))
+    rows = [(str(b), str(s), 2020, revenue[b, s]) for b, s in np.argwhere(revenue)]
+    purchases = table("municipality string, supplier string, fiscal_year int, revenue double", rows)
+    assert peers.nearest_buyers(purchases).where("overlap > 0").count() == len(revenue)
+    assert 0 < max(n_pairs[1:]) <= len(revenue)
+
+
+@pytest.mark.parametrize("reach", [1, 7, 500])
+def test_the_closest_row_within_reach_is_that_of_a_plain_loop(monkeypatch, reach):
+    monkeypatch.setattr(sparse_vectors, "_CELLS_AT_ONCE", 50)
+    weights = (spread_out(np.random.default_rng(0), 3, 12)[:90] / 4).astype(np.float32)
+    bars = [0.0, None, 0.4] * 30
+    rows, expected = [], []
+    for n, (own, bar) in enumerate(zip(weights, bars, strict=True)):
+        held = {"members": np.flatnonzero(own) - 6, "weights": own[own > 0]}
+        rows.append({"scope": 0, "id": n, "bar": bar} | held)
+        near = [m for m in range(len(bars)) if 0 < abs(m - n) <= reach]
+        overlaps = np.minimum(weights[near], own).sum(axis=1, dtype=float)
+        if bar is not None and overlaps.max() > bar:
+            expected.append((0, n, near[overlaps.argmax()], float(overlaps.max())))
+    found = sparse_vectors.closest_within(pa.Table.from_pylist(rows).to_batches(20), reach)
+    assert_same_rows([row.values() for batch in found for row in batch.to_pylist()], expected)
