@@ -1,5 +1,6 @@
 """The table that the models are fitted on, and an account of what is and is not in it."""
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from spendpanel.plans.loyalty.panel import (
     select_sample,
     with_valid_years,
 )
-from spendpanel.runtime import materialize, run_together
+from spendpanel.runtime import materialize, materialize_as_table, run_together, session_within
 from spendpanel.sources.store import Store
 
 LOYALTY_MODEL = PanelModel(
@@ -35,6 +36,13 @@ SUPPLIER_MEASURES = ("log_num_suppliers", "delta_num_suppliers")
 SURPLUS_MEASURES = ("surplus_lag1", "surplus_ge0_lag1")
 COST_MEASURES = ("hcpi_change", "hcpi_pct", "hcpi_diff", "hcpi_vol3")
 
+# Spark sizes tasks by compressed bytes. On the way to the index, a task aggregates all years side
+# by side, unfolds and sorts them, and aggregates again, which takes up to twenty times as much.
+_SMALL_TASKS = {
+    "spark.sql.files.maxPartitionBytes": 16 * 2**20,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 8 * 2**20,
+}
+
 
 class Prepared(NamedTuple):
     """The three prepared tables that the modelling stage starts from, named as they are stored."""
@@ -182,10 +190,18 @@ def _keyed(prepared: Prepared) -> tuple[DataFrame, DataFrame, DataFrame]:
     )
 
 
+def read_from_index(
+    spark: SparkSession, data_dir: str, pick: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """What ``pick`` makes of the ``index_frame`` of the inputs in ``data_dir``, materialised."""
+    prepared = Prepared.from_inputs(session_within(spark, _SMALL_TASKS), data_dir)
+    return materialize_as_table(pick(index_frame(prepared)), spark)
+
+
 def read_estimation_rows(spark: SparkSession, data_dir: str, *extra: str) -> DataFrame:
-    """The estimation rows of the inputs in ``data_dir``: key, model variables and any ``extra``."""
-    rows = estimation_rows(index_frame(Prepared.from_inputs(spark, data_dir)))
-    return rows.select(*dict.fromkeys([*MODEL_KEY, *LOYALTY_MODEL.variables, *extra]))
+    """The materialised estimation rows of ``data_dir``: key, model variables and any ``extra``."""
+    columns = dict.fromkeys([*MODEL_KEY, *LOYALTY_MODEL.variables, *extra])
+    return read_from_index(spark, data_dir, lambda index: estimation_rows(index).select(*columns))
 
 
 def model_frame(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -202,7 +218,7 @@ def panel_key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
 
     They arise where different spellings share a key. An empty result means a valid panel.
     """
-    return repeated_keys(index_frame(Prepared.from_inputs(spark, data_dir)))
+    return read_from_index(spark, data_dir, repeated_keys)
 
 
 def panel_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -210,7 +226,7 @@ def panel_dimensions(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Repeated keys are already set aside. It is ``balanced`` if no municipality lacks a year.
     """
-    return frame_dimensions(index_frame(Prepared.from_inputs(spark, data_dir)))
+    return read_from_index(spark, data_dir, frame_dimensions)
 
 
 def sample_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
@@ -49,13 +49,28 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_as_table(rows: DataFrame) -> DataFrame:
+def materialize_as_table(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Like ``materialize``, through Parquet, so that Spark knows the true size of the result.
 
     A checkpoint inherits its plan's size estimate, and a join is estimated at the product of its
     sides. In a loop of self-joins that number soon has millions of digits and stalls planning.
+    The result belongs to the session ``reader``, if one is given.
     """
-    return _store(rows, new_run_folder(rows.sparkSession))
+    return _store(rows, new_run_folder(rows.sparkSession), reader)
+
+
+def session_within(spark: SparkSession, ceilings: Mapping[str, int]) -> SparkSession:
+    """A session like ``spark``, in which these sizes or counts are at most the given ones.
+
+    One step can so size its own tasks, without changing the settings of jobs that run beside it.
+    """
+    sibling = spark.newSession()
+    for key, value in spark.conf.getAll.items() - sibling.conf.getAll.items():
+        sibling.conf.set(key, value)
+    as_number = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
+    for key, ceiling in ceilings.items():
+        sibling.conf.set(key, min(as_number(spark.conf.get(key)), ceiling))
+    return sibling
 
 
 class Passes:
@@ -106,6 +121,6 @@ def report_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def _store(rows: DataFrame, new_folder: str) -> DataFrame:
+def _store(rows: DataFrame, new_folder: str, reader: SparkSession | None = None) -> DataFrame:
     rows.write.parquet(new_folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(new_folder)
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(new_folder)

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import SparkRuntimeException
 
-from spendpanel.runtime import Passes, materialize_as_table, shared_folder
+from spendpanel.runtime import Passes, materialize_as_table, session_within, shared_folder
 from tests.helpers import assert_same_rows
 
 
@@ -24,3 +24,13 @@ def test_a_failed_pass_leaves_the_one_before_readable(spark):
     with pytest.raises(SparkRuntimeException, match="stopped"):
         passes.store(first.selectExpr("bigint(raise_error('stopped')) AS id"))
     assert_same_rows(first, [(0,)])
+
+
+def test_ceilings_lower_settings_for_one_step_only(spark, settings):
+    large, small = "spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes"
+    own = {large: "1g", small: "1k", "spark.sql.session.timeZone": "Europe/Oslo"}
+    settings(own)
+    sibling = session_within(spark, {large: 5000, small: 5000})
+    assert [sibling.conf.get(key) for key in own] == ["5000", "1024", "Europe/Oslo"]
+    assert {key: spark.conf.get(key) for key in own} == own
+    assert materialize_as_table(sibling.range(1), spark).sparkSession is spark
