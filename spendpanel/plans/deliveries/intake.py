@@ -30,7 +30,7 @@ from spendpanel.plans.deliveries.loads import (
     with_cost_layout,
     with_election_layout,
 )
-from spendpanel.runtime import materialize, materialize_as_table, run_together
+from spendpanel.runtime import materialize_as_table, run_together
 from spendpanel.sources import tables
 from spendpanel.sources.delivered import header_names, judge_lines, rejected, split_fields
 from spendpanel.sources.ingest import ELECTION_HEADERS
@@ -78,7 +78,7 @@ def heap_in_folder(spark: SparkSession, path: str, source: str = "inbox") -> Hea
         return replace(files, headers=headers)
 
     listed = list_files(spark, path).toDF("file_name", "modified")
-    listing = materialize(listed.withColumn("source", F.lit(source)))
+    listing = listed.withColumn("source", F.lit(source))
     return Heap(listing, listing.columns, read)
 
 

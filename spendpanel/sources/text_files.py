@@ -11,7 +11,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spendpanel.runtime import materialize_as_table, spread
+from spendpanel.runtime import materialize_as_table, session_within, spread
 from spendpanel.sources.encodings import UTF_8, WINDOWS_WESTERN, decode_one_byte, utf8_vote
 
 # A block's facts are its file's address and a few positions: some tens of megabytes in all.
@@ -19,6 +19,8 @@ MAX_BROADCAST_BLOCKS = 100_000
 
 _BLOCK = ["file", "block"]
 _LINES_PER_BLOCK = 100_000
+_OPEN_COST_BYTES = 64 * 1024
+_LISTING_TASKS_PER_CORE = 4
 
 
 @dataclass(frozen=True)
@@ -61,14 +63,15 @@ def list_files(spark: SparkSession, path: str) -> DataFrame:
 
     An empty file has no such time. Names that start with ``.`` or ``_`` are hidden, as in Spark.
     """
-    scan = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    lister = _for_many_files(spark)
+    scan = lister.read.format("binaryFile").load(path, recursiveFileLookup=True)
     filled = scan.select(_address(F.col("_metadata.file_path")), "modificationTime")
     # Scans skip empty files, but the listing that Spark planned them from has them too.
     listing = spark._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toSeq()
     strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
-    listed = DataFrame(spark._jsparkSession.createDataset(listing, strings).toDF(), spark)
+    listed = DataFrame(lister._jsparkSession.createDataset(listing, strings).toDF(), lister)
     files = listed.select(_address(F.col("value"))).join(filled, "file", "left")
-    return files.withColumnRenamed("modificationTime", "modified")
+    return materialize_as_table(files.withColumnRenamed("modificationTime", "modified"), spark)
 
 
 def scan_files(
@@ -93,7 +96,7 @@ def scan_files(
     their numbers hold even if the files change or would be split differently in a second scan.
     """
     line_end = None if lone_returns_end_lines else "\n"
-    text = spark.read.text(path, lineSep=line_end, recursiveFileLookup=True)
+    text = _for_many_files(spark).read.text(path, lineSep=line_end, recursiveFileLookup=True)
     modified = F.col("_metadata.file_modification_time")
     if modified_since is not None:
         text = text.where(modified >= modified_since)
@@ -106,7 +109,8 @@ def scan_files(
             modified.alias("modified"),
             (~is_blank(F.col("value"))).alias("filled"),
             utf8_vote(F.col("value")).alias("vote"),
-        )
+        ),
+        spark,
     )
     blocks = _blocks(stored)
     offsets = blocks.select(*_BLOCK, "offset", "is_legacy")
@@ -150,6 +154,16 @@ def is_blank(line: Column) -> Column:
     return F.btrim(line, F.lit(" \t\r")) == ""
 
 
+def _for_many_files(spark: SparkSession) -> SparkSession:
+    """By default, Spark starts a task for every folder that it lists and every 32 small files."""
+    listing_tasks = _LISTING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    ceilings = {
+        "spark.sql.files.openCostInBytes": _OPEN_COST_BYTES,
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks,
+    }
+    return session_within(spark, ceilings)
+
+
 def _blocks(stored: DataFrame) -> DataFrame:
     """Each block's ``offset``, from the blocks before it, and whether its file ``is_legacy``."""
     blocks = stored.groupBy(*_BLOCK).agg(
