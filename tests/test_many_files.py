@@ -38,3 +38,9 @@ def test_an_intake_takes_no_task_per_folder(spark, inbox, n_files, widest_stage)
     heap = heap_in_folder(spark, inbox)
     assert heap.read(heap.listing).lines.count() == 2 * n_files
     assert widest_stage() <= n_files / 4
+
+
+def test_screening_takes_no_task_per_folder(spark, inbox, n_files, widest_stage):
+    problems = screen_export(spark, "election_2019", inbox).problems
+    assert_same_rows(problems.select("file_line", "text"), [(2, f"x{n}") for n in range(n_files)])
+    assert widest_stage() <= n_files / 4
