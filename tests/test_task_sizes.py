@@ -12,6 +12,7 @@ JOBS = [
     frame.panel_dimensions,
     frame.panel_key_violations,
     robustness.specification_sweep,
+    robustness.bootstrap_intervals,
 ]
 
 
