@@ -2,7 +2,7 @@
 
 import pytest
 
-from spendpanel.plans.study import frame, robustness
+from spendpanel.plans.study import frame, regressions, robustness
 
 TASK_SIZES = (
     "spark.sql.files.maxPartitionBytes",
@@ -13,6 +13,7 @@ JOBS = [
     frame.panel_key_violations,
     robustness.specification_sweep,
     robustness.bootstrap_intervals,
+    regressions.clustered_standard_errors,
 ]
 
 
