@@ -14,6 +14,7 @@ JOBS = [
     robustness.specification_sweep,
     robustness.bootstrap_intervals,
     regressions.clustered_standard_errors,
+    robustness.county_fixed_effects,
 ]
 
 
