@@ -15,6 +15,7 @@ JOBS = [
     robustness.bootstrap_intervals,
     regressions.clustered_standard_errors,
     robustness.county_fixed_effects,
+    regressions.effects_f_tests,
 ]
 
 
