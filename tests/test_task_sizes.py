@@ -16,6 +16,7 @@ JOBS = [
     regressions.clustered_standard_errors,
     robustness.county_fixed_effects,
     regressions.effects_f_tests,
+    regressions.fit_statistics,
 ]
 
 
