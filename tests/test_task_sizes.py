@@ -17,6 +17,7 @@ JOBS = [
     robustness.county_fixed_effects,
     regressions.effects_f_tests,
     regressions.fit_statistics,
+    regressions.fitted_residuals,
 ]
 
 
