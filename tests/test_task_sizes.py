@@ -18,6 +18,7 @@ JOBS = [
     regressions.effects_f_tests,
     regressions.fit_statistics,
     regressions.fitted_residuals,
+    regressions.fixed_effects_coefficients,
 ]
 
 
