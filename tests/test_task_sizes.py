@@ -19,6 +19,7 @@ JOBS = [
     regressions.fit_statistics,
     regressions.fitted_residuals,
     regressions.fixed_effects_coefficients,
+    robustness.fractional_logit_loyalty,
 ]
 
 
