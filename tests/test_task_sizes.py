@@ -20,6 +20,7 @@ JOBS = [
     regressions.fitted_residuals,
     regressions.fixed_effects_coefficients,
     robustness.fractional_logit_loyalty,
+    regressions.hausman_test,
 ]
 
 
