@@ -21,6 +21,7 @@ JOBS = [
     regressions.fixed_effects_coefficients,
     robustness.fractional_logit_loyalty,
     regressions.hausman_test,
+    regressions.loyalty_persistence,
 ]
 
 
