@@ -22,6 +22,7 @@ JOBS = [
     robustness.fractional_logit_loyalty,
     regressions.hausman_test,
     regressions.loyalty_persistence,
+    regressions.variance_components,
 ]
 
 
