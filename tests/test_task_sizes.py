@@ -23,6 +23,7 @@ JOBS = [
     regressions.hausman_test,
     regressions.loyalty_persistence,
     regressions.variance_components,
+    regressions.year_effects_coefficients,
 ]
 
 
