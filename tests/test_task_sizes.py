@@ -25,6 +25,7 @@ JOBS = [
     regressions.variance_components,
     regressions.year_effects_coefficients,
     frame.model_frame_summary,
+    robustness.municipality_influence,
 ]
 
 
