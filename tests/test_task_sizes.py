@@ -26,6 +26,7 @@ JOBS = [
     regressions.year_effects_coefficients,
     frame.model_frame_summary,
     robustness.municipality_influence,
+    regressions.random_effects_coefficients,
 ]
 
 
