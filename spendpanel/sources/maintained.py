@@ -84,17 +84,11 @@ class MaintainedTable:
         ``matching`` must have the table's keys and be cheap to compute twice. Only the partitions
         that it names are read.
         """
-        last = self._last()
-        if last is self._blank:
-            raise FileNotFoundError(f"no finished table at {self.path}")
-        log = self._scan(last, F.lit(True) if matching is None else last.touched_by(matching))
-        rows = log.where("NOT retracts")
-        if matching is not None:
-            rows = join_on(rows, matching, matching.columns, "left_semi")
-        if last.has_upserts:
-            ends = log.where("retracts").groupBy(*last.keys).agg(F.max("batch").alias("_end"))
-            rows = join_on(rows, ends, last.keys, "left").where("batch >= coalesce(_end, 0)")
-        return rows.drop("_end", *_LOG_COLUMNS)
+        return self._current(matching, matching)
+
+    def read_partitions(self, of: DataFrame) -> DataFrame:
+        """All current rows in the partitions of these keys: ``read`` without its join."""
+        return self._current(of, None)
 
     def replace(self, rows: DataFrame) -> "MaintainedTable":
         """Make ``rows`` the whole table."""
@@ -131,6 +125,19 @@ class MaintainedTable:
             rows = stack([join_on(self.read(keys), replaced, replaced.columns, "left_anti"), rows])
         return self._commit(replace(last, has_upserts=True), rows, keys, batch_id)
 
+    def _current(self, keys: DataFrame | None, matching: DataFrame | None) -> DataFrame:
+        last = self._last()
+        if last is self._blank:
+            raise FileNotFoundError(f"no finished table at {self.path}")
+        log = self._scan(last, F.lit(True) if keys is None else last.touched_by(keys))
+        rows = log.where("NOT retracts")
+        if matching is not None:
+            rows = join_on(rows, matching, matching.columns, "left_semi")
+        if last.has_upserts:
+            ends = log.where("retracts").groupBy(*last.keys).agg(F.max("batch").alias("_end"))
+            rows = join_on(rows, ends, last.keys, "left").where("batch >= coalesce(_end, 0)")
+        return rows.drop("_end", *_LOG_COLUMNS)
+
     def _commit(
         self, last: _Commit, rows: DataFrame, retracted: DataFrame | None, batch_id: int | None
     ) -> "MaintainedTable":

@@ -16,11 +16,14 @@ from spendpanel.plans.market.ledger import (
     with_amount,
 )
 from spendpanel.plans.market.shares import with_market_share
-from spendpanel.runtime import materialize
+from spendpanel.runtime import Passes, materialize
 from spendpanel.sources.store import Store
 from spendpanel.sources.tables import LEDGER_SOURCE_COLUMNS
 from spendpanel.streaming.sink import start_merging
 
+# A mark is one number, so a broadcast of this many takes about a hundred megabytes.
+MAX_BROADCAST_MARKS = 2_000_000
+
 # Stored sums keep one type, however often they are added to.
 _RUNNING_SUM = "decimal(38,2)"
 _DAY_KEY = ["received_day", "fiscal_year"]
@@ -92,18 +95,23 @@ def maintain_resent_lines(
 
     Every line that was the earliest of its content on arrival is logged under its fingerprint.
     When one displaces another, the former original is flagged and its copies are pointed anew.
+
+    Short marks of the fingerprints are counted first. A line with a mark of its own has no copy and
+    is logged at once, so only the others are shuffled to be compared by their whole fingerprints.
     """
     originals = store.maintained("original_lines", _CONTENT)
     flagged = store.maintained("resent_lines", _CONTENT)
+    batches, marks = Passes(), Passes()
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        arrived = materialize(batch)
-        lines = arrived.withColumn("logged", F.lit(False))
+        lines = arrived = batches.store(batch).withColumn("logged", F.lit(False))
         if originals.exists():
-            logged = originals.read(arrived.select(*_CONTENT).distinct())
+            logged = originals.read_partitions(arrived)
             lines = lines.union(logged.withColumn("logged", F.lit(True)))
+        shared = _shared_marks(lines, marks)
+        suspects = materialize(_marked(lines).join(shared, "mark", "left_semi"))
         contents = materialize(
-            lines.groupBy(*_CONTENT).agg(
+            suspects.groupBy(*_CONTENT).agg(
                 F.count("*").alias("n_lines"),
                 F.min("line").alias("original"),
                 F.expr("min(line) FILTER (WHERE logged) AS former"),
@@ -112,7 +120,7 @@ def maintain_resent_lines(
         repeated = contents.where("n_lines > 1").select(*_CONTENT, "original")
         displaced = contents.where("former != original")
         copies = [
-            join_on(arrived, repeated, _CONTENT).where("line != original"),
+            join_on(suspects.where("NOT logged"), repeated, _CONTENT).where("line != original"),
             displaced.withColumnRenamed("former", "line"),
         ]
         if flagged.exists():
@@ -122,7 +130,8 @@ def maintain_resent_lines(
         # The originals go last: until they are written, a replay computes the same flags.
         flagged.upsert(flags, flags.drop("original"), batch_id)
         first = contents.where("former IS DISTINCT FROM original")
-        originals.append(first.selectExpr(*_CONTENT, "original AS line"), batch_id)
+        single = _marked(arrived).join(shared, "mark", "left_anti").select(*_CONTENT, "line")
+        originals.append(single.union(first.select(*_CONTENT, "original")), batch_id)
 
     arrivals = ledger.select(
         "fiscal_year",
@@ -132,6 +141,19 @@ def maintain_resent_lines(
     return start_merging(arrivals, store, "resent_lines", merge, every)
 
 
+def _marked(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("mark", F.xxhash64("fingerprint"))
+
+
+def _shared_marks(lines: DataFrame, scratch: Passes) -> DataFrame:
+    """The marks that an arriving line shares with any other, broadcast only if they are few."""
+    counted = _marked(lines).groupBy("mark").agg(
+        F.expr("count(*) > 1 AND NOT bool_and(logged) AS is_shared")
+    )
+    shared = scratch.store(counted.where("is_shared").select("mark"))
+    return shared.hint("broadcast" if shared.count() <= MAX_BROADCAST_MARKS else "shuffle_hash")
+
+
 def current_resent_lines(store: Store) -> DataFrame:
     """The lines that ``maintain_resent_lines`` has flagged, each with its original."""
     return store.maintained("resent_lines").read().selectExpr(

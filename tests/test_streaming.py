@@ -146,6 +146,43 @@ def test_an_original_that_arrives_last_takes_over_its_copies(deliver, read_input
     assert_same_rows(ledger.current_resent_lines(store), flagged)
 
 
+def two_copies_among_many_lines(schema):
+    """Two batches, with one copy inside the first and one across both, and what is flagged."""
+    day, names = datetime(2020, 1, 1), {7: "3", 150: "20"}
+    rows = [
+        {"line_no": n, "received_at": day, "supplier": names.get(n, str(n))} for n in range(200)
+    ]
+    lines = pa.Table.from_pylist(rows, schema)
+    return [lines[:100], lines[100:]], [(7, day, 3, day), (150, day, 20, day)]
+
+
+def test_lines_without_a_copy_are_logged_without_being_compared(deliver, read_input, monkeypatch):
+    keep, sizes = ledger.materialize, []
+
+    def counting(rows):
+        kept = keep(rows)
+        sizes.append(kept.count())
+        return kept
+
+    monkeypatch.setattr(ledger, "materialize", counting)
+    batches, flagged = two_copies_among_many_lines(read_input(tables.INVOICE_LEDGER).schema)
+    store = deliver(tables.INVOICE_LEDGER, ledger.maintain_resent_lines, batches)
+    assert_same_rows(ledger.current_resent_lines(store), flagged)
+    assert store.maintained("original_lines").read().count() == 198
+    assert max(sizes) == 2
+
+
+def test_equal_marks_alone_flag_nothing_and_need_no_broadcast(deliver, read_input, monkeypatch):
+    monkeypatch.setattr(ledger, "MAX_BROADCAST_MARKS", 0)
+    monkeypatch.setattr(
+        ledger, "_marked", lambda lines: lines.selectExpr("*", "hash(fingerprint) % 50 AS mark")
+    )
+    batches, flagged = two_copies_among_many_lines(read_input(tables.INVOICE_LEDGER).schema)
+    store = deliver(tables.INVOICE_LEDGER, ledger.maintain_resent_lines, batches)
+    assert_same_rows(ledger.current_resent_lines(store), flagged)
+    assert store.maintained("original_lines").read().count() == 198
+
+
 def test_the_latest_election_file_counts_whenever_it_arrives(deliver, read_input):
     schema = read_input(tables.ELECTION_FILES).schema
 
