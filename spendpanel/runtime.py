@@ -64,9 +64,7 @@ def session_within(spark: SparkSession, ceilings: Mapping[str, int]) -> SparkSes
 
     One step can so size its own tasks, without changing the settings of jobs that run beside it.
     """
-    sibling = spark.newSession()
-    for key, value in spark.conf.getAll.items() - sibling.conf.getAll.items():
-        sibling.conf.set(key, value)
+    sibling = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
     as_number = getattr(spark._jvm, "org.apache.spark.network.util.JavaUtils").byteStringAsBytes
     for key, ceiling in ceilings.items():
         sibling.conf.set(key, min(as_number(spark.conf.get(key)), ceiling))

@@ -4,6 +4,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import SparkRuntimeException
+from pyspark.sql import SparkSession
 
 from spendpanel.runtime import Passes, materialize_as_table, session_within, shared_folder
 from tests.helpers import assert_same_rows
@@ -34,3 +35,9 @@ def test_ceilings_lower_settings_for_one_step_only(spark, settings):
     assert [sibling.conf.get(key) for key in own] == ["5000", "1024", "Europe/Oslo"]
     assert {key: spark.conf.get(key) for key in own} == own
     assert materialize_as_table(sibling.range(1), spark).sparkSession is spark
+
+
+def test_a_step_keeps_a_shared_folder_that_was_named_after_the_start(spark, tmp_path):
+    options = {"spark.checkpoint.dir": str(tmp_path)}
+    later = SparkSession(spark.sparkContext, spark._jsparkSession.newSession(), options)
+    assert shared_folder(session_within(later, {})) == str(tmp_path)
