@@ -27,6 +27,7 @@ JOBS = [
     frame.model_frame_summary,
     robustness.municipality_influence,
     regressions.random_effects_coefficients,
+    regressions.residual_diagnostics,
 ]
 
 
