@@ -19,8 +19,11 @@ MAX_BROADCAST_BLOCKS = 100_000
 
 _BLOCK = ["file", "block"]
 _LINES_PER_BLOCK = 100_000
+_OPEN_COST_SETTING = "spark.sql.files.openCostInBytes"
 _OPEN_COST_BYTES = 64 * 1024
 _LISTING_TASKS_PER_CORE = 4
+_PLAIN_NAME = r"(?i)\.(csv|tsv|txt)\z"
+_LATIN_1 = "ISO-8859-1"
 
 
 @dataclass(frozen=True)
@@ -95,18 +98,13 @@ def scan_files(
     Files older than ``modified_since`` are not opened. The lines are kept in the shared folder, so
     their numbers hold even if the files change or would be split differently in a second scan.
     """
-    line_end = None if lone_returns_end_lines else "\n"
-    text = _for_many_files(spark).read.text(path, lineSep=line_end, recursiveFileLookup=True)
-    modified = F.col("_metadata.file_modification_time")
-    if modified_since is not None:
-        text = text.where(modified >= modified_since)
+    text = _read_lines(_for_many_files(spark), path, lone_returns_end_lines, modified_since)
     stored = materialize_as_table(
         text.select(
-            _address(F.col("_metadata.file_path")),
-            F.col("_metadata.file_block_start").alias("block"),
+            *_BLOCK,
             F.monotonically_increasing_id().alias("place"),
             F.col("value").alias("raw_text"),
-            modified.alias("modified"),
+            "modified",
             (~is_blank(F.col("value"))).alias("filled"),
             utf8_vote(F.col("value")).alias("vote"),
         ),
@@ -158,12 +156,44 @@ def _for_many_files(spark: SparkSession) -> SparkSession:
     """By default, Spark starts a task for every folder that it lists and every 32 small files."""
     listing_tasks = _LISTING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
     ceilings = {
-        "spark.sql.files.openCostInBytes": _OPEN_COST_BYTES,
+        _OPEN_COST_SETTING: _OPEN_COST_BYTES,
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": listing_tasks,
     }
     return session_within(spark, ceilings)
 
 
+def _read_lines(
+    session: SparkSession, path: str, lone_returns_end_lines: bool, modified_since: Column | None
+) -> DataFrame:
+    """Each line's ``value``, ``file``, ``block`` and time ``modified``, in order within blocks.
+
+    Spark's line reader takes longer to set up than a small file takes to read. Plain files below
+    the cost of opening one are therefore fetched whole, and only the others go through it.
+    """
+    line_end = None if lone_returns_end_lines else "\n"
+    by_line = session.read.text(path, lineSep=line_end, recursiveFileLookup=True)
+    whole = session.read.format("binaryFile").load(path, recursiveFileLookup=True)
+    modified = F.col("_metadata.file_modification_time")
+    is_wanted = F.lit(True) if modified_since is None else modified >= modified_since
+    is_small = F.col("_metadata.file_size") < int(session.conf.get(_OPEN_COST_SETTING))
+    is_fetched = is_small & F.col("_metadata.file_name").rlike(_PLAIN_NAME)
+    origin = (
+        _address(F.col("_metadata.file_path")),
+        F.col("_metadata.file_block_start").alias("block"),
+        modified.alias("modified"),
+    )
+    # Latin-1 has a character for every byte, so patterns leave invalid UTF-8 as it is.
+    content = F.regexp_replace(F.decode("content", _LATIN_1), r"\A\xEF\xBB\xBF", "")
+    line = r"([^\r\n]*+)\r?\n?" if lone_returns_end_lines else r"([^\n]*+)\n?"
+    lines = F.explode(F.regexp_extract_all(content, F.lit(rf"(?!\z){line}"), 1))
+    return (
+        whole.where(is_wanted & is_fetched)
+        .select(*origin, lines.alias("value"))
+        .withColumn("value", F.encode("value", _LATIN_1).cast("string"))
+        .union(by_line.where(is_wanted & ~is_fetched).select(*origin, "value"))
+    )
+
+
 def _blocks(stored: DataFrame) -> DataFrame:
     """Each block's ``offset``, from the blocks before it, and whether its file ``is_legacy``."""
     blocks = stored.groupBy(*_BLOCK).agg(

@@ -1,10 +1,15 @@
 """Many small files in many folders are listed and read by few tasks. The files are made up."""
 
+import gzip
+from itertools import product
+
 import pytest
+from pyspark.sql import DataFrameReader
 
 from spendpanel.plans.deliveries.intake import heap_in_folder
 from spendpanel.sources.ingest import screen_export
-from tests.helpers import assert_same_rows, write_files
+from spendpanel.sources.text_files import scan_files
+from tests.helpers import assert_same_rows, tuples, write_files
 
 
 @pytest.fixture
@@ -44,3 +49,31 @@ def test_screening_takes_no_task_per_folder(spark, inbox, n_files, widest_stage)
     problems = screen_export(spark, "election_2019", inbox).problems
     assert_same_rows(problems.select("file_line", "text"), [(2, f"x{n}") for n in range(n_files)])
     assert widest_stage() <= n_files / 4
+
+
+def test_small_files_need_no_line_reader(spark, inbox, n_files, monkeypatch):
+    text, refusal = DataFrameReader.text, "assert_true(value IS NULL) IS NULL"
+    monkeypatch.setattr(
+        DataFrameReader, "text", lambda *given, **more: text(*given, **more).where(refusal)
+    )
+    assert screen_export(spark, "election_2019", inbox).problems.count() == n_files
+
+
+@pytest.mark.parametrize("lone_returns_end_lines", [False, True])
+def test_small_files_give_the_line_readers_bytes(spark, tmp_path, settings, lone_returns_end_lines):
+    # Made-up damage: stray byte order marks, zero bytes and invalid UTF-8 around every line end.
+    pieces = [b"", b"\xef\xbb\xbf", b"\r", b"\n", "å ".encode(), b"\x00\x85\xd8"]
+    path = write_files(tmp_path, *sorted(set(map(b"".join, product(pieces, repeat=4)))))
+    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(b"a\nb"))
+    (tmp_path / "large.csv").write_bytes(b"x" * 70_000 + b"\r\ny")
+    (tmp_path / "odd name 5%.TXT").write_bytes(bytes(range(256)))
+
+    def lines():
+        files = scan_files(spark, path, lone_returns_end_lines)
+        assert files.lines.count() == files.lines.select("place").distinct().count()
+        columns = ("file", "file_line", "hex(raw_text)", "header_line", "encoding", "modified")
+        return files.lines_with(files.headers).selectExpr(*columns)
+
+    fetched = lines()
+    settings({"spark.sql.files.openCostInBytes": "1"})
+    assert_same_rows(fetched, tuples(lines()))
