@@ -20,7 +20,15 @@ from spendpanel.plans.loyalty.panel import (
     select_sample,
     with_valid_years,
 )
-from spendpanel.runtime import materialize, materialize_as_table, run_together, session_within
+from spendpanel.runtime import (
+    materialize,
+    materialize_as_table,
+    raise_partitions,
+    run_together,
+    session_within,
+)
+from spendpanel.sources import tables
+from spendpanel.sources.folders import stored_bytes
 from spendpanel.sources.store import Store
 
 LOYALTY_MODEL = PanelModel(
@@ -42,6 +50,8 @@ _SMALL_TASKS = {
     "spark.sql.files.maxPartitionBytes": 16 * 2**20,
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": 8 * 2**20,
 }
+_INPUT_BYTES_PER_PARTITION = 4 * 2**20
+_INPUTS = (tables.REPORTED_SHARES, tables.POPULATION, tables.HEALTH_COSTS, tables.OPERATING_RESULTS)
 
 
 class Prepared(NamedTuple):
@@ -190,11 +200,19 @@ def _keyed(prepared: Prepared) -> tuple[DataFrame, DataFrame, DataFrame]:
     )
 
 
+def sized_session(spark: SparkSession, data_dir: str) -> SparkSession:
+    """A session like ``spark``, in which larger inputs give more tasks instead of larger ones."""
+    size = sum(stored_bytes(spark, tables.table_path(data_dir, table.name)) for table in _INPUTS)
+    session = session_within(spark, _SMALL_TASKS)
+    raise_partitions(session, size // _INPUT_BYTES_PER_PARTITION)
+    return session
+
+
 def read_from_index(
     spark: SparkSession, data_dir: str, pick: Callable[[DataFrame], DataFrame]
 ) -> DataFrame:
     """What ``pick`` makes of the ``index_frame`` of the inputs in ``data_dir``, materialised."""
-    prepared = Prepared.from_inputs(session_within(spark, _SMALL_TASKS), data_dir)
+    prepared = Prepared.from_inputs(sized_session(spark, data_dir), data_dir)
     return materialize_as_table(pick(index_frame(prepared)), spark)
 
 
@@ -204,6 +222,14 @@ def read_estimation_rows(spark: SparkSession, data_dir: str, *extra: str) -> Dat
     return read_from_index(spark, data_dir, lambda index: estimation_rows(index).select(*columns))
 
 
+def read_model_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The estimation rows in a ``sized_session``, so that the steps on them take small tasks too.
+
+    What is computed from them belongs to that session until it is handed back to ``spark``.
+    """
+    return read_estimation_rows(sized_session(spark, data_dir), data_dir)
+
+
 def model_frame(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The regression table: loyalty with supplier count, lagged surplus and cost change.
 

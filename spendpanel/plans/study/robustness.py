@@ -20,8 +20,9 @@ from spendpanel.plans.study.frame import (
     SUPPLIER_MEASURES,
     SURPLUS_MEASURES,
     read_estimation_rows,
+    read_model_rows,
 )
-from spendpanel.runtime import materialize, report_table, run_together
+from spendpanel.runtime import as_report, materialize, report_table, run_together
 from spendpanel.sources.tables import INVOICE_LEDGER
 
 # A new council first sets the budget of the year after its election.
@@ -158,10 +159,10 @@ def bootstrap_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
     They come from 1,000 resamples of whole municipalities, and are the same on every run.
     """
-    rows = read_estimation_rows(spark, data_dir)
+    rows = read_model_rows(spark, data_dir)
     fit = fit_within(panel_moments(rows, LOYALTY_MODEL))
     estimates = coefficient_table(spark, fit).select("term", "estimate")
-    return estimates.join(bootstrap(rows, fit.model), "term")
+    return estimates.join(as_report(spark, bootstrap(rows, fit.model)), "term")
 
 
 def fractional_logit_loyalty(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,10 @@ from spendpanel.sources.folders import remove
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_PARTITION_SETTINGS = (
+    "spark.sql.shuffle.partitions",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum",
+)
 _SMALLEST_SPREAD_BYTES = 64 * 1024
 _FEWEST_SPREAD_PARTITIONS = 8
 _setup_lock = threading.Lock()
@@ -71,6 +75,16 @@ def session_within(spark: SparkSession, ceilings: Mapping[str, int]) -> SparkSes
     return sibling
 
 
+def raise_partitions(session: SparkSession, at_least: int) -> None:
+    """Start a session's shuffles with at least this many partitions.
+
+    Adaptive execution merges small partitions, but never splits those of an aggregate or a window.
+    """
+    for key in _PARTITION_SETTINGS:
+        if configured := session.conf.get(key):
+            session.conf.set(key, max(int(configured), at_least))
+
+
 class Passes:
     """Scratch tables that are each computed from the one before, of which only the last is kept.
 
@@ -119,6 +133,11 @@ def report_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def as_report(spark: SparkSession, figures: DataFrame) -> DataFrame:
+    """Compute a few figures in their own session, and give them as a table of ``spark``."""
+    return report_table(spark, figures.collect(), figures.schema.toDDL())
+
+
 def _store(rows: DataFrame, new_folder: str, reader: SparkSession | None = None) -> DataFrame:
     rows.write.parquet(new_folder)
     return (reader or rows.sparkSession).read.schema(rows.schema).parquet(new_folder)

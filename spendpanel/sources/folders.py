@@ -15,6 +15,13 @@ def exists(spark: SparkSession, location: str) -> bool:
     return system.exists(path)
 
 
+def stored_bytes(spark: SparkSession, pattern: str) -> int:
+    """The size of all files at or below the paths that match a glob pattern."""
+    system, path = _resolve(spark, pattern)
+    found = system.globStatus(path) or []
+    return sum(system.getContentSummary(status.getPath()).getLength() for status in found)
+
+
 def make_folder(spark: SparkSession, location: str) -> str:
     """Create a folder that does not exist yet, and return its full name, with the file system."""
     system, path = _resolve(spark, location)

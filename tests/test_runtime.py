@@ -6,7 +6,13 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import SparkSession
 
-from spendpanel.runtime import Passes, materialize_as_table, session_within, shared_folder
+from spendpanel.runtime import (
+    Passes,
+    materialize_as_table,
+    raise_partitions,
+    session_within,
+    shared_folder,
+)
 from tests.helpers import assert_same_rows
 
 
@@ -41,3 +47,15 @@ def test_a_step_keeps_a_shared_folder_that_was_named_after_the_start(spark, tmp_
     options = {"spark.checkpoint.dir": str(tmp_path)}
     later = SparkSession(spark.sparkContext, spark._jsparkSession.newSession(), options)
     assert shared_folder(session_within(later, {})) == str(tmp_path)
+
+
+def test_partition_counts_are_raised_where_set_and_never_lowered(spark):
+    fixed = "spark.sql.shuffle.partitions"
+    initial = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    session = session_within(spark, {})
+    session.conf.unset(fixed)
+    raise_partitions(session, 300)
+    assert (session.conf.get(fixed), session.conf.get(initial)) == ("300", None)
+    session.conf.set(initial, 10)
+    raise_partitions(session, 20)
+    assert (session.conf.get(fixed), session.conf.get(initial)) == ("300", "20")

@@ -1,9 +1,13 @@
 """The models' rows are prepared in small tasks, however large the session would make them."""
 
+from pathlib import Path
+
 import pytest
 
 from spendpanel.plans.study import frame, regressions, robustness
 
+PARTITIONS = "spark.sql.shuffle.partitions"
+INPUTS = ("reported_shares", "population_wide", "health_costs_wide", "operating_results_wide")
 TASK_SIZES = (
     "spark.sql.files.maxPartitionBytes",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes",
@@ -29,6 +33,9 @@ JOBS = [
     regressions.random_effects_coefficients,
     regressions.residual_diagnostics,
 ]
+MODEL_JOBS = [
+    robustness.bootstrap_intervals,
+]
 
 
 class PlannedError(Exception):
@@ -47,3 +54,51 @@ def test_the_index_is_built_in_small_tasks(spark, data_dir, settings, monkeypatc
     scanned, shuffled = map(int, planned.value.args)
     assert scanned <= 16 * 2**20 and shuffled <= 8 * 2**20
     assert {spark.conf.get(key) for key in TASK_SIZES} == {str(2**30)}
+
+
+@pytest.fixture
+def inputs_worth(data_dir, monkeypatch):
+    """Let the sample tables count as inputs that fill this many partitions."""
+    paths = [Path(data_dir, f"{name}.parquet") for name in INPUTS]
+    files = [file for path in paths for file in (path, *path.rglob("*")) if file.is_file()]
+    size = sum(file.stat().st_size for file in files)
+    return lambda count: monkeypatch.setattr(frame, "_INPUT_BYTES_PER_PARTITION", size // count)
+
+
+@pytest.fixture(scope="module")
+def estimation_files(spark, data_dir):
+    return frame.read_estimation_rows(spark, data_dir).inputFiles()
+
+
+@pytest.mark.parametrize(("filled", "expected"), [(2, 8), (20, 20), (60, 60)])
+def test_larger_inputs_give_the_index_more_partitions(
+    spark, data_dir, inputs_worth, monkeypatch, filled, expected
+):
+    def stop(prepared):
+        raise PlannedError(prepared.analysis_sample.sparkSession.conf.get(PARTITIONS))
+
+    inputs_worth(filled)
+    monkeypatch.setattr(frame, "index_frame", stop)
+    with pytest.raises(PlannedError, match=f"^{expected}$"):
+        frame.read_estimation_rows(spark, data_dir)
+    assert spark.conf.get(PARTITIONS) == "8"
+
+
+@pytest.mark.parametrize("job", MODEL_JOBS)
+def test_models_are_fitted_in_small_tasks_and_handed_back(
+    spark, data_dir, estimation_files, inputs_worth, monkeypatch, job
+):
+    sessions = []
+
+    def stored(session, *_):
+        sessions.append(session)
+        return session.read.parquet(*estimation_files)
+
+    inputs_worth(12)
+    monkeypatch.setattr(frame, "read_from_index", stored)
+    result = job(spark, data_dir)
+    [used] = sessions
+    scanned, shuffled, partitions = (int(used.conf.get(key)) for key in (*TASK_SIZES, PARTITIONS))
+    assert scanned <= 16 * 2**20 and shuffled <= 8 * 2**20 and partitions == 12
+    assert result.sparkSession is spark and not result.isEmpty()
+    assert not set(result.inputFiles()) & set(estimation_files)
