@@ -22,7 +22,13 @@ from spendpanel.plans.study.frame import (
     read_estimation_rows,
     read_model_rows,
 )
-from spendpanel.runtime import as_report, materialize, report_table, run_together
+from spendpanel.runtime import (
+    as_report,
+    materialize,
+    materialize_as_table,
+    report_table,
+    run_together,
+)
 from spendpanel.sources.tables import INVOICE_LEDGER
 
 # A new council first sets the budget of the year after its election.
@@ -113,10 +119,10 @@ def county_fixed_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     A municipality belongs to the county on most of its ledger lines. Counties with too few rows are
     left out.
     """
-    counties = usual_counties(INVOICE_LEDGER.read(spark, data_dir))
-    rows = read_estimation_rows(spark, data_dir).join(counties, "mun_key")
-    fits = fit_per_group(rows, ["county"], LOYALTY_MODEL)
-    return fits.withColumnRenamed("n_entities", "n_municipalities")
+    rows = read_model_rows(spark, data_dir)
+    counties = usual_counties(INVOICE_LEDGER.read(rows.sparkSession, data_dir))
+    fits = fit_per_group(rows.join(counties, "mun_key"), ["county"], LOYALTY_MODEL)
+    return materialize_as_table(fits.withColumnRenamed("n_entities", "n_municipalities"), spark)
 
 
 def _read_flip_rows(spark: SparkSession, data_dir: str) -> DataFrame:
