@@ -177,4 +177,4 @@ def fractional_logit_loyalty(spark: SparkSession, data_dir: str) -> DataFrame:
     Municipality means of the regressors take the place of fixed effects. A fit that does not
     converge gives a warning and no rows.
     """
-    return fractional_logit(read_estimation_rows(spark, data_dir), LOYALTY_MODEL)
+    return as_report(spark, fractional_logit(read_model_rows(spark, data_dir), LOYALTY_MODEL))
