@@ -21,6 +21,7 @@ from spendpanel.plans.loyalty.panel import (
     with_valid_years,
 )
 from spendpanel.runtime import (
+    as_report,
     materialize,
     materialize_as_table,
     raise_partitions,
@@ -272,4 +273,4 @@ def model_frame_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A fixed-effects model can only use ``within_sd``, so a small one warns of an imprecise slope.
     """
-    return describe(read_estimation_rows(spark, data_dir), LOYALTY_MODEL)
+    return as_report(spark, describe(read_model_rows(spark, data_dir), LOYALTY_MODEL))
